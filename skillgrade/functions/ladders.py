@@ -5,6 +5,8 @@ the highest rung of a ladder whose counters all meet their minimum. Rungs are no
 higher one can hold while a lower one fails.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,12 +79,15 @@ def overall_ladder(quorum: Column) -> Ladder:
     }
 
 
-def highest_rung(ladder: Ladder, otherwise: int | None = 0) -> Column:
-    """The highest level whose minimums are all met. A null minimum is never met."""
+def highest_rung(ladder: Ladder, otherwise: int | None = 0, counters: Mapping[str, Column] | None = None) -> Column:
+    """The highest level whose minimums are all met. A null minimum is never met.
+
+    The counters are the columns of those names, unless ``counters`` gives other values to try.
+    """
     reached = []
     for level, minimums in sorted(ladder.items(), reverse=True):
         holds = F.lit(True)
         for counter, minimum in minimums.items():
-            holds &= F.col(counter) >= minimum
+            holds &= (counters[counter] if counters else F.col(counter)) >= minimum
         reached.append(F.when(holds, level))
     return F.coalesce(*reached, F.lit(otherwise))

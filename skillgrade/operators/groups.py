@@ -5,12 +5,13 @@ a third of a load. These operators cut each group into slices, aggregate the sli
 over the few slice rows only, and join the result back slice by slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skillgrade.operators.joins import join_null_safe
+from skillgrade.sources.workspace import materialize
 
 SALT = "_salt"
 SALTS = 4096
@@ -37,12 +38,20 @@ def shared(rows: DataFrame) -> DataFrame:
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column], spread_by: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Column],
+    spread_by: Sequence[str],
+    **combine: Callable[[str], Column],
 ) -> DataFrame:
-    """Add each group's additive ``measures`` to all its rows. Null keys form a group of their own."""
+    """Add each group's ``measures`` to all its rows. Null keys form a group of their own.
+
+    The slices' values are summed, unless ``combine`` names another aggregate for a measure.
+    """
     sliced = salted(rows, spread_by)
     group = Window.partitionBy(*keys)
-    totals = aggregate(sliced, [*keys, SALT], measures).withColumns({name: F.sum(name).over(group) for name in measures})
+    combined = {name: combine.get(name, F.sum)(name).over(group) for name in measures}
+    totals = aggregate(sliced, [*keys, SALT], measures).withColumns(combined)
     return join_null_safe(sliced, totals, [*keys, SALT]).drop(SALT)
 
 
@@ -66,6 +75,15 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return numbered.withColumn("position", F.col("_offset") + in_block - 1).drop("_block", "_offset")
 
 
+def with_sorted_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``with_positions`` for an order without a natural coarse form: the blocks are sampled ranges.
+
+    Sampling is not repeatable, so the ranges are stored before anything depends on them.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    return with_positions(materialize(ranges, "ranges"), keys, order, F.col("_range")).drop("_range")
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in column ``rank``.
 

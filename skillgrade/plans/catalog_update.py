@@ -15,7 +15,10 @@ from skillgrade.sources.tables import read_table
 from skillgrade.sources.workspace import new_folder
 
 MERGED = {**INPUTS["f_capacidad_categoria"], "action": "string"}
-REJECTED = {**INPUTS["hoja_categoria"], "reason": "string"}
+REJECTED = {
+    "row_index": "bigint",
+    **dict.fromkeys(("rol", "chapter", "capacidad", "subcategoria_capacidad", "reason"), "string"),
+}
 
 # The last day of the versions that the bundled catalog queries close, unless told otherwise.
 DEFAULT_END_DATE = 20241231
@@ -63,15 +66,23 @@ def merge_edition(resolved: DataFrame, versions: DataFrame, end_date: int) -> Da
     return stack([reviewed, added]).select(*MERGED)
 
 
+def _catalog_table(spark: SparkSession, folder: str) -> PublishedTable:
+    return PublishedTable(spark, f"{folder}/f_capacidad_categoria", MERGED)
+
+
+def stored_versions(catalog: Catalog, folder: str) -> DataFrame:
+    """The versions that the last merge into ``folder`` left; before the first merge, those of ``catalog``."""
+    stored = _catalog_table(catalog.versions.sparkSession, folder)
+    return catalog.versions if stored.mark() is None else stored.read().drop("action")
+
+
 def update_catalog(edition: DataFrame, catalog: Catalog, folder: str, end_date: int) -> DataFrame:
     """Merge an edition into the catalog stored in ``folder``, and return that catalog as stored.
 
-    The first merge starts from ``catalog``'s versions. The edition's rejected rows go to
-    ``rejected_rows`` in the same folder.
+    The edition's rejected rows go to ``rejected_rows`` in the same folder.
     """
     spark = edition.sparkSession
-    stored = PublishedTable(spark, f"{folder}/f_capacidad_categoria", MERGED)
-    versions = catalog.versions if stored.mark() is None else stored.read().drop("action")
+    stored, versions = _catalog_table(spark, folder), stored_versions(catalog, folder)
     resolved = resolve_edition(edition, catalog)
     together(
         spark,

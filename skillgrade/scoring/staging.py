@@ -102,6 +102,10 @@ class Standing(Staging):
 
     periods: tuple[int, ...]
 
+    @staticmethod
+    def open(spark: SparkSession, data_dir: str) -> "Standing":
+        return Staging.open(spark, data_dir).standing()
+
     def step_of(self, period: str) -> Column:
         """The place of a period among the standing ones, from 0."""
         return (F.array_position(self._calendar(), F.col(period)) - 1).cast("int")
@@ -122,9 +126,7 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> tuple[Staging, Catalog
 
 def open_standing(spark: SparkSession, data_dir: str) -> tuple[Standing, Catalog]:
     """The standing loads of a data folder, and its catalog."""
-    standing, catalog = together(
-        spark, lambda: Staging.open(spark, data_dir).standing(), lambda: Catalog.open(spark, data_dir)
-    )
+    standing, catalog = together(spark, lambda: Standing.open(spark, data_dir), lambda: Catalog.open(spark, data_dir))
     return standing, catalog
 
 

@@ -72,13 +72,21 @@ class KeyedRatings:
         behaviours = _as_evidence(self.behaviours).selectExpr(*WAREHOUSE.assessment_key, "behaviour_level", "is_domain")
         return stack([self.capability_evidence(), behaviours])
 
+    def capability_tallies(self) -> DataFrame:
+        """Each assessment's own capability counters and requirements, before any pooling."""
+        return tally(self.capability_evidence(), WAREHOUSE.assessment_key, WAREHOUSE)
+
+    def tallies(self) -> DataFrame:
+        """Each assessment's own counters of both kinds, before any pooling."""
+        return tally(self.evidence(), WAREHOUSE.assessment_key, WAREHOUSE)
+
     def domain_scores(self) -> DataFrame:
-        """One row per assessment that rated capabilities, with its counters and ``domain_level``."""
-        return score_assessments(tally(self.capability_evidence(), WAREHOUSE.assessment_key, WAREHOUSE), WAREHOUSE)
+        """One row per assessment that rated capabilities, with the person's counters and ``domain_level``."""
+        return score_assessments(self.capability_tallies(), WAREHOUSE)
 
     def scores(self) -> DataFrame:
         """One row per assessment with ``domain_level``, null without capabilities, and ``overall_level``."""
-        scored = score_assessments(tally(self.evidence(), WAREHOUSE.assessment_key, WAREHOUSE), WAREHOUSE)
+        scored = score_assessments(self.tallies(), WAREHOUSE)
         return scored.selectExpr(*WAREHOUSE.assessment_key, "domain_level", "overall_level")
 
     def people(self) -> DataFrame:
