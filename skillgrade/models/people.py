@@ -81,7 +81,7 @@ def cluster_profiles(standing: Standing, catalog: Catalog, k: int = 6, seed: int
     if not found["n"]:
         return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*MEANS)))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01).fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.01, solver="row").fit(vectors)
     strengths = [float(centre.sum()) for centre in model.clusterCenters()]
     by_strength = sorted(range(len(strengths)), key=strengths.__getitem__)
     numbers = [by_strength.index(cluster) for cluster in range(len(strengths))]

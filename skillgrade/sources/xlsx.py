@@ -165,5 +165,5 @@ def read_stamp(stream: BinaryIO) -> str | None:
     """The stamp that ``write_workbook`` left; None for a file that is no archive."""
     try:
         return zipfile.ZipFile(stream).comment.decode(errors="replace")
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, ValueError):
         return None

@@ -1,13 +1,18 @@
 """Helpers that the tests share: DuckDB over a data folder, and comparing results as multisets."""
 
+import io
 import math
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skillgrade.schemas import INPUTS
+from skillgrade.sources.tables import literal_table
+from skillgrade.statements import statement
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -20,6 +25,46 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated(connection: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
+    """The result of the library's SQL statement of that name."""
+    return connection.sql(statement(name)).to_arrow_table()
+
+
+def put(connection: duckdb.DuckDBPyConnection, name: str, rows: Iterable[Mapping]) -> None:
+    """Replace the rows of an input table in DuckDB. Columns that the rows lack are null."""
+    table = pa.Table.from_pylist(list(rows), connection.sql(f"FROM {name} LIMIT 0").to_arrow_table().schema)
+    connection.register("replacement", table)
+    connection.execute(f"CREATE OR REPLACE TABLE {name} AS FROM replacement")
+
+
+def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+    """An input table in Spark. Columns that the rows lack are null."""
+    return literal_table(spark, [dict.fromkeys(INPUTS[name]) | dict(row) for row in rows], INPUTS[name])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on ``result``, the one that adaptive execution ended with."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order that tiny floating-point differences do not disturb."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
