@@ -1,29 +1,35 @@
 """Patterns in the sets of capabilities that people master."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import COMPETENT, LEVELS
 from skillgrade.functions.text import fold
-from skillgrade.operators.joins import stack
 from skillgrade.operators.neighbours import nearest_sets
 from skillgrade.scoring.staging import Standing
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.session import together
+from skillgrade.sources.workspace import materialize
 
 
-def _mastered(ratings: DataFrame, holder: Sequence[str], from_level: int) -> tuple[DataFrame, DataFrame]:
-    """Each holder's sorted ``items``, and each ``item`` with its folded ``name`` and number of ``holders``.
-
-    Items are numbered from the rarest up. A set has at most one entry per capability name, however
-    many ratings its holder has.
-    """
+def _mastered(ratings: DataFrame, holder: Sequence[str], from_level: int) -> DataFrame:
+    """The stored, distinct pairs of a holder and the folded ``name`` of a capability rated at least so high."""
     strong = ratings.where(F.col("n_nivel").between(from_level, LEVELS[-1])).dropna(subset=["matricula", "capacidad"])
-    held = materialize(strong.select(*holder, fold("capacidad").alias("name")).distinct(), "mastered")
-    counted = held.groupBy("name").agg(F.count("*").alias("holders"))
-    names = materialize(counted.orderBy("holders", "name").withColumn("item", F.monotonically_increasing_id()), "names")
-    return held.join(names, "name").groupBy(*holder).agg(F.sort_array(F.collect_list("item")).alias("items")), names
+    return materialize(strong.select(*holder, fold("capacidad").alias("name")).distinct(), "mastered")
+
+
+def _numbered(mastered: DataFrame) -> DataFrame:
+    """Each ``name`` with its number of ``holders`` and an ``item`` number, from the rarest up."""
+    counted = mastered.groupBy("name").agg(F.count("*").alias("holders"))
+    return materialize(counted.orderBy("holders", "name").withColumn("item", F.monotonically_increasing_id()), "names")
+
+
+def _as_sets(mastered: DataFrame, names: DataFrame, holder: Sequence[str]) -> DataFrame:
+    """Each holder's sorted ``items``. A set has at most one entry per name, however many ratings its holder has."""
+    return mastered.join(names, "name").groupBy(*holder).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
 def find_stand_ins(
@@ -33,26 +39,18 @@ def find_stand_ins(
 
     See ``nearest_sets`` for what ``quality`` guarantees.
     """
-    people, _ = _mastered(ratings, ["matricula"], COMPETENT + 1)
-    members = people.where(F.size("items") >= min_strengths).withColumnRenamed("matricula", "member")
-    neighbours = nearest_sets(materialize(members, "strengths"), top, threshold, quality)
+    mastered = _mastered(ratings, ["matricula"], COMPETENT + 1)
+    people = _as_sets(mastered, _numbered(mastered), ["matricula"]).where(F.size("items") >= min_strengths)
+    neighbours = nearest_sets(materialize(people.toDF("member", "items"), "strengths"), top, threshold, quality)
     return neighbours.toDF("matricula", "similar_id", "similar_rank", "similarity")
 
 
-def mine_rules(ratings: DataFrame, min_confidence: float = 0.6, min_baskets: int = 10, min_per_mille: int = 2) -> DataFrame:
-    """Rules from one or two mastered capabilities to another. A basket is one person in one period.
+def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a, b`` and triples ``a, b, c`` of items that lie in at least ``support`` baskets.
 
-    Sets grow level by level as in Apriori: only frequent items form pairs, and only frequent pairs
-    are extended. Equal baskets are counted once, with a weight.
+    Sets grow level by level as in Apriori, so only frequent pairs are extended. Equal baskets are
+    expanded once, with a weight.
     """
-    sets, names = _mastered(ratings, ["fecha", "matricula"], COMPETENT)
-    weighted = sets.groupBy("items").agg(F.count("*").alias("weight"))
-    baskets, found = materialize_measured(weighted, "baskets", total=F.expr("coalesce(sum(weight), 0)"))
-    support = max(min_baskets, -(-found["total"] * min_per_mille // 1000))
-
-    # Items are numbered by frequency, so the frequent ones are those from some number on.
-    (first_frequent,) = names.where(F.col("holders") >= support).agg(F.min("item")).first()
-    trimmed = baskets.withColumn("items", F.filter("items", lambda item: item >= F.lit(first_frequent)))
 
     def extend(rows: DataFrame, item: str) -> DataFrame:
         picked = rows.selectExpr("*", f"posexplode(items) AS (place, {item})")
@@ -61,28 +59,39 @@ def mine_rules(ratings: DataFrame, min_confidence: float = 0.6, min_baskets: int
     def frequent(rows: DataFrame, *items: str) -> DataFrame:
         return rows.groupBy(*items).agg(F.sum("weight").alias("n_baskets")).where(F.col("n_baskets") >= support)
 
-    with_pairs = extend(extend(trimmed, "a"), "b")
+    weighted = materialize(baskets.groupBy("items").agg(F.count("*").alias("weight")), "baskets")
+    with_pairs = extend(extend(weighted, "a"), "b")
     pairs = materialize(frequent(with_pairs, "a", "b"), "pairs")
     with_triples = extend(with_pairs.join(pairs, ["a", "b"], "left_semi"), "c")
-    triples = frequent(with_triples.join(pairs.selectExpr("a", "b AS c"), ["a", "c"], "left_semi"), "a", "b", "c")
+    return pairs, frequent(with_triples.join(pairs.selectExpr("a", "b AS c"), ["a", "c"], "left_semi"), "a", "b", "c")
 
-    rules = stack(
-        [
-            pairs.selectExpr("stack(2, a, a, b, b, b, a) AS (one, another, outcome)", "n_baskets"),
-            triples.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (one, another, outcome)", "n_baskets"),
-        ]
+
+def mine_rules(
+    ratings: DataFrame, min_confidence: float = 0.6, min_baskets: int = 10, min_share: Fraction = Fraction(2, 1000)
+) -> DataFrame:
+    """Rules from one or two mastered capabilities to another. A basket is one person in one period."""
+    basket = ["fecha", "matricula"]
+    mastered = _mastered(ratings, basket, COMPETENT)
+    names, total = together(ratings.sparkSession, lambda: _numbered(mastered), mastered.select(*basket).distinct().count)
+    support = max(min_baskets, math.ceil(total * min_share))
+    names = names.where(F.col("holders") >= support)
+    pairs, triples = _frequent_sets(_as_sets(mastered, names, basket), support)
+
+    # A rule from a single capability names it as both ``one`` and ``another``.
+    rules = pairs.selectExpr("stack(2, a, a, b, b, b, a) AS (one, another, outcome)", "n_baskets").union(
+        triples.selectExpr("stack(3, a, b, c, a, c, b, b, c, a)", "n_baskets")
     )
     premises = names.select("item", "item", "holders").union(pairs).toDF("one", "another", "n_given")
     rules = rules.join(premises, ["one", "another"]).withColumn("confidence", F.col("n_baskets") / F.col("n_given"))
-    for role in ("one", "another", "outcome"):
-        rules = rules.join(names.selectExpr(f"item AS {role}", f"name AS {role}_name", f"holders AS {role}_holders"), role)
+    for part in ("one", "another", "outcome"):
+        rules = rules.join(names.toDF(f"{part}_name", f"{part}_holders", part), part)
     return rules.where(F.col("confidence") >= min_confidence).selectExpr(
         "least(one_name, another_name) AS given_a",
         "if(one = another, NULL, greatest(one_name, another_name)) AS given_b",
         "outcome_name AS then_c",
         "n_baskets",
         "confidence",
-        f"confidence * {found['total']} / outcome_holders AS lift",
+        f"confidence * {total} / outcome_holders AS lift",
     )
 
 

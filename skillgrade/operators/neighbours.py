@@ -14,7 +14,7 @@ _MAX_LANES = 64
 def nearest_sets(members: DataFrame, k: int, threshold: float, quality: float) -> DataFrame:
     """For each ``member``, up to ``k`` others whose ``items`` have a similarity of at least ``threshold``.
 
-    ``items`` is a sorted array of distinct ids from 0, in which rare items should have the low ids.
+    ``items`` is a sorted array of distinct numbers, in which rare items should have the low ones.
     The result has ``member``, ``neighbour``, ``rank`` and the exact ``similarity``. The similarities
     are guaranteed to sum to at least ``quality`` times those of the true best neighbours.
 
@@ -22,71 +22,73 @@ def nearest_sets(members: DataFrame, k: int, threshold: float, quality: float) -
     and bounds what it can have missed. The larger the data, the nearer the neighbours, and that bound
     alone then proves the quality. Otherwise the sets that fall short get an exact search as well.
     """
-    # Whoever asks, the first k + 1 members of a set hold k others.
-    firsts = top_per_group(members, ["items"], ["member"], k + 1, "place")
-    sets = materialize(firsts.groupBy("items").agg(F.sort_array(F.collect_list("member")).alias("members")), "sets")
-
-    # A set that the near search missed differs by three items on one side.
-    ceiling = f"if(size(items) + 2 > {_LARGEST_NEAR_SET}, 1D, size(items) / (size(items) + 3))"
-    similarities = [f"coalesce(-get(best, {place}).distance, 0D)" for place in range(1, k + 1)]
-    bounded = _best(_near_candidates(sets, k + 1), k + 1, threshold).selectExpr(
-        "*",
-        f"{' + '.join(similarities)} AS found",
-        f"{' + '.join(f'greatest({similarity}, {ceiling})' for similarity in similarities)} AS possible",
+    sets = materialize(_distinct_sets(members, k + 1), "sets")
+
+    # A set that the near search missed differs by at least three items on one side.
+    ceiling = f"if(size + 2 > {_LARGEST_NEAR_SET}, 1D, size / (size + 3))"
+    found = [f"coalesce(-get(best, {place}).negated, 0D)" for place in range(1, k + 1)]
+    surplus = F.expr(" + ".join(f"{value} - {quality} * greatest({value}, {ceiling})" for value in found))
+    near, totals = materialize_measured(
+        _best(_near_pairs(sets, k + 1), sets, k + 1, threshold).join(sets, "id").withColumn("surplus", surplus),
+        "near",
+        surplus=F.expr("coalesce(sum(copies * surplus), 0D)"),
     )
-    copies = members.groupBy("items").count()
-    surplus = F.col("found") - quality * F.col("possible")
-    near, totals = materialize_measured(bounded.join(copies, "items"), "near", surplus=F.sum(F.col("count") * surplus))
 
     best = near.select("items", "best")
-    if (totals["surplus"] or 0) < 0:
-        searched = _best(_exact_candidates(near.where(surplus < 0), sets, threshold), k + 1, threshold)
-        best = near.where(surplus >= 0).select("items", "best").unionByName(searched)
+    if totals["surplus"] < 0:
+        searched = _best(_possible_pairs(near.where("surplus < 0"), sets, threshold), sets, k + 1, threshold)
+        best = near.where("surplus >= 0").select("items", "best").union(searched.join(sets, "id").select("items", "best"))
     others = F.expr(f"slice(filter(best, entry -> entry.neighbour != member), 1, {k})")
     ranked = members.join(best, "items").select("member", F.posexplode(others).alias("place", "entry"))
-    return ranked.selectExpr("member", "entry.neighbour", "place + 1 AS rank", "-entry.distance AS similarity")
+    return ranked.selectExpr("member", "entry.neighbour", "place + 1 AS rank", "-entry.negated AS similarity")
 
 
-def _near_candidates(sets: DataFrame, keep: int) -> DataFrame:
+def _distinct_sets(members: DataFrame, keep: int) -> DataFrame:
+    """Each set with its ``size``, its number of ``copies`` and its ``firsts``, of which the first is its ``id``."""
+    firsts = top_per_group(members, ["items"], ["member"], keep, "place")
+    named = firsts.groupBy("items").agg(F.sort_array(F.collect_list("member")).alias("firsts"))
+    counted = named.join(members.groupBy("items").count(), "items")
+    return counted.selectExpr("firsts[0] AS id", "items", "size(items) AS size", "firsts", "count AS copies")
+
+
+def _near_pairs(sets: DataFrame, keep: int) -> DataFrame:
     """Pair sets that become equal when each loses up to two items.
 
     Of all sets around one common part, the smallest are the most similar to any of them. Keeping only
-    the first ``keep`` by size and member therefore loses no neighbour, however crowded the part is.
+    the first ``keep`` by size and id therefore loses no neighbour, however crowded the part is.
     """
-    last = f"if(size(items) > {_LARGEST_NEAR_SET}, -1, size(items) - 1)"
+    rest = "array_except(items, array(get(items, one), get(items, another)))"
     parts = (
-        sets.selectExpr("*", f"explode(sequence(-1, {last})) AS one")
+        sets.selectExpr("*", f"explode(sequence(-1, if(size > {_LARGEST_NEAR_SET}, -1, size - 1))) AS one")
         .selectExpr("*", "explode(sequence(-1, greatest(one - 1, -1))) AS another")
-        .selectExpr("items", "members", "xxhash64(array_except(items, array(get(items, one), get(items, another)))) AS part")
+        .selectExpr("id", "size", f"xxhash64({rest}) AS part")
     )
-    smallest = top_per_group(parts, ["part"], [F.size("items"), F.col("members")[0]], keep, "place")
-    return parts.select("part", "items").join(smallest.selectExpr("part", "items AS others", "members"), "part")
+    smallest = top_per_group(parts, ["part"], ["size", "id"], keep, "place")
+    return parts.join(smallest.selectExpr("part", "id AS other_id"), "part")
 
 
-def _exact_candidates(wanted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _possible_pairs(wanted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Pair sets of compatible size that share one of their rarest items, as any similar enough pair must.
 
     The wanted sets are dealt into lanes and the index is repeated in each, so a common item is split.
     """
     tasks = sets.sparkSession.sparkContext.defaultParallelism
     lanes = min(tasks, _MAX_LANES)
-    rarest = f"posexplode(slice(items, 1, size(items) - int(ceil(size(items) * {threshold})) + 1))"
-    probes = wanted.selectExpr("items", f"pmod(hash(items), {lanes}) AS lane", f"{rarest} AS (place, item)")
-    index = sets.selectExpr("items AS others", "members", f"{rarest} AS (other_place, item)")
-    in_lanes = index.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    rarest = f"posexplode(slice(items, 1, size - int(ceil(size * {threshold})) + 1))"
+    probes = wanted.selectExpr("id", "size", f"pmod(hash(id), {lanes}) AS lane", f"{rarest} AS (place, item)")
+    index = sets.selectExpr("id AS other_id", "size AS other_size", f"{rarest} AS (other_place, item)")
+    in_lanes = index.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     # From their first common item on, both sets must have enough items left to reach the threshold.
-    can_reach = (
-        f"least(size(items) - place, size(others) - other_place) * (1 + {threshold})"
-        f" >= (size(items) + size(others)) * {threshold}"
-    )
+    can_reach = f"least(size - place, other_size - other_place) * (1 + {threshold}) >= (size + other_size) * {threshold}"
     return probes.repartition(tasks, "item", "lane").join(in_lanes, ["item", "lane"]).where(can_reach)
 
 
-def _best(candidates: DataFrame, keep: int, threshold: float) -> DataFrame:
+def _best(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:
     """Per set, its ``best`` entries of negated similarity and neighbour. The first is a member of its own."""
+    others = sets.selectExpr("id AS other_id", "items AS others", "firsts")
+    compared = pairs.select("id", "other_id").distinct().join(others, "other_id").join(sets.select("id", "items"), "id")
     common = F.size(F.array_intersect("items", "others"))
-    similarity = common / (F.size("items") + F.size("others") - common)
-    close = candidates.select("items", "members", (-similarity).alias("distance")).where(F.col("distance") <= -threshold)
-    closest = top_per_group(close.distinct(), ["items"], ["distance", F.col("members")[0]], keep, "place")
-    entries = F.flatten(F.collect_list(F.expr("transform(members, id -> named_struct('distance', distance, 'neighbour', id))")))
-    return closest.groupBy("items").agg(F.slice(F.sort_array(entries), 1, keep).alias("best"))
+    measured = compared.withColumn("negated", -common / (F.size("items") + F.size("others") - common))
+    closest = top_per_group(measured, ["id"], ["negated", "other_id"], keep, "place").where(f"negated <= -{threshold}")
+    entries = closest.selectExpr("id", "negated", "explode(firsts) AS neighbour").groupBy("id")
+    return entries.agg(F.slice(F.sort_array(F.collect_list(F.struct("negated", "neighbour"))), 1, keep).alias("best"))

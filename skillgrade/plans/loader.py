@@ -65,9 +65,9 @@ class Loader:
         """
         staging = self.staging if before is None else self.staging.where(F.col("id_carga") < before)
         loads = staging.validate()
-        for load in loads:
-            if load.verdict != ACCEPTED:
-                log.warning("%s", LoadRefused(load))
+        if refused := {str(load.id_carga): load.verdict for load in loads if load.verdict != ACCEPTED}:
+            log.warning("refused loads: %s", refused)
+            self.store.refusals.update(refused)
         self.publish([Change(LOAD, load.fk_fecha, load.id_carga) for load in loads if load.standing])
         return loads
 

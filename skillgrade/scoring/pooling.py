@@ -93,10 +93,14 @@ def attach_slices(rows: DataFrame, slices: DataFrame, profile: Profile) -> DataF
 
 
 def score_assessments(tallies: DataFrame, profile: Profile, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per assessment tally with the person's pooled counters and levels, and its own ``keep``."""
+    """One row per assessment tally with the person's pooled counters and levels, and its own ``keep``.
+
+    An assessment without capability ratings has no domain level, even if others in its slice do.
+    """
     tallies = shared(tallies)
-    own = dict.fromkeys([*profile.assessment_key, *standard_key(profile), *keep])
-    return attach_slices(tallies.selectExpr(*own), pool_slices(tallies, profile), profile)
+    own = dict.fromkeys([*profile.assessment_key, *standard_key(profile), "n_domain_rows", *keep])
+    scored = attach_slices(tallies.selectExpr(*own), pool_slices(tallies, profile), profile)
+    return scored.withColumn("domain_level", F.expr("if(n_domain_rows > 0, domain_level, NULL)"))
 
 
 def score_people(evidence: DataFrame, profile: Profile) -> DataFrame:

@@ -31,12 +31,16 @@ class Change(NamedTuple):
 
 
 class FactStore:
-    """The tables ``f_resultado_<fact>`` under one folder, each replaceable by period."""
+    """The tables ``f_resultado_<fact>`` under one folder, each replaceable by period.
+
+    ``refusals`` gives the reason for each load that a backfill left out.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._journal = Register(spark, f"{path}/_journal")
+        self.refusals = Register(spark, f"{path}/refused_loads")
         self.tables = {}
         for fact, schema in FACTS.items():
             split = {"origin": "string"} if fact == BEHAVIOUR else {}

@@ -57,7 +57,7 @@ class LiveLevels:
         if is_applied(self._table, batch_id):
             return
         arrived, loads = stage_batch(tally(evidence, WAREHOUSE.assessment_key, WAREHOUSE))
-        stored, people = self._table.read(loads), arrived.select(*WAREHOUSE.person_key).distinct().hint("rebalance")
+        stored, people = self._table.read(loads), arrived.select(*WAREHOUSE.person_key).distinct()
         mentioned, others = (join_null_safe(stored, people, WAREHOUSE.person_key, how) for how in ("left_semi", "left_anti"))
 
         of_assessment = {name: F.max(name) for name in (*REQUIREMENTS, "n_domain_rows")}

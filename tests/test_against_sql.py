@@ -22,6 +22,12 @@ def test_query_matches_its_statement(spark, rough_dir, rough_db, name):
     assert_same_rows(QUERIES[name](spark, rough_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["warehouse_load", "behaviour_counters", "workbook_export", "rater_pooling_effect"])
+def test_results_hold_when_assessments_share_a_salt(spark, rough_dir, rough_db, monkeypatch, name):
+    monkeypatch.setattr("skillgrade.operators.groups.SALTS", 2)
+    assert_same_rows(QUERIES[name](spark, rough_dir), stated(rough_db, name))
+
+
 def test_rescoring_equals_a_backfill_under_the_merged_catalog(spark, rough_dir, rough_db):
     before = rows_of(stated(rough_db, "warehouse_backfill"))
     put(rough_db, "f_capacidad_categoria", stated(rough_db, "catalog_version_merge").to_pylist())
