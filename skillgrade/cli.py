@@ -93,7 +93,9 @@ def resume(spark: SparkSession, args: Arguments) -> None:
 def merge_catalog(spark: SparkSession, args: Arguments) -> None:
     """Merge the catalog workbook into the versioned catalog."""
     edition, _ = read_catalog(spark, args.catalog_file)
-    update_catalog(edition, Catalog.open(spark, args.data), args.catalog_store, args.end_date).groupBy("action").count().show()
+    update_catalog(
+        edition, Catalog.open(spark, args.data), args.catalog_store, args.end_date
+    ).groupBy("action").count().show()
 
 
 def current_levels(spark: SparkSession, args: Arguments) -> None:
@@ -169,7 +171,9 @@ def _parser() -> argparse.ArgumentParser:
     add(watch_workbooks, ["inputs", "catalog-file", "output"], ["every"])
     add(watch_levels, ["data", "landing", "output"], ["catalog-store", "every"])
     add(watch_progress, ["landing", "output"], ["every"])
-    add(query, ["data"], ["output"]).add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
+    add(query, ["data"], ["output"]).add_argument(
+        "name", choices=QUERIES, metavar="name", help="see the queries command"
+    )
     commands.add_parser("queries", help="List the queries.").set_defaults(run=None)
     return parser
 

@@ -36,18 +36,26 @@ class LevelModel:
 
     @classmethod
     def fit(cls, cells: DataFrame, mean: float) -> "LevelModel":
-        by_period = cells.groupBy("fk_fecha", "matricula").agg(F.count("*").alias("n"), F.sum(F.col("actual") - mean).alias("excess"))
+        by_period = cells.groupBy("fk_fecha", "matricula").agg(
+            F.count("*").alias("n"), F.sum(F.col("actual") - mean).alias("excess")
+        )
         person = Window.partitionBy("matricula")
         usual = F.sum("excess").over(person) / (F.sum("n").over(person) + _PERSON_PRIOR)
         ability = (F.col("excess") + _PERIOD_PRIOR * usual) / (F.col("n") + _PERIOD_PRIOR)
         abilities = materialize(by_period.select("fk_fecha", "matricula", ability.alias("ability")), "abilities")
 
         ease = F.sum(F.col("actual") - mean - F.col("ability")) / (F.count("*") + _CAPABILITY_PRIOR)
-        return cls(mean, abilities, cells.join(abilities, ["fk_fecha", "matricula"]).groupBy("fk_capacidad").agg(ease.alias("ease")))
+        return cls(
+            mean,
+            abilities,
+            cells.join(abilities, ["fk_fecha", "matricula"]).groupBy("fk_capacidad").agg(ease.alias("ease")),
+        )
 
     def predict(self, cells: DataFrame, catalog: Catalog) -> DataFrame:
         """Add ``predicted``. An unseen person or capability counts as an average one."""
-        known = cells.join(self.abilities, ["fk_fecha", "matricula"], "left").join(catalog.lookup(self.ease), "fk_capacidad", "left")
+        known = cells.join(self.abilities, ["fk_fecha", "matricula"], "left").join(
+            catalog.lookup(self.ease), "fk_capacidad", "left"
+        )
         estimate = self.mean + F.coalesce("ability", F.lit(0.0)) + F.coalesce("ease", F.lit(0.0))
         return known.select(*cells.columns, clamp_to_scale(estimate).alias("predicted"))
 

@@ -28,7 +28,9 @@ def rating_profiles(standing: Standing, catalog: Catalog) -> DataFrame:
     for kind, weight in _WEIGHTS.items():
         measures[f"{kind}_mean"] = F.expr(f"try_divide(sum({weight} * n_nivel), sum({weight}))")
         measures[f"{kind}_lowest"] = F.expr(f"min(if({weight} > 0, n_nivel, NULL))")
-    return aggregate(stack([KeyedRatings.from_staging(valid, catalog).weighted(), behaviours]), ["fk_fecha", "matricula"], measures)
+    return aggregate(
+        stack([KeyedRatings.from_staging(valid, catalog).capabilities, behaviours]), ["fk_fecha", "matricula"], measures
+    )
 
 
 def _headroom() -> Column:
@@ -49,15 +51,24 @@ def forecast_rises(standing: Standing, catalog: Catalog) -> DataFrame:
 
     A logistic regression learns from all earlier moves. ``rose`` says what then happened.
     """
-    people = published_people(standing, catalog).join(rating_profiles(standing, catalog), ["fk_fecha", "matricula"], "left")
+    people = published_people(standing, catalog).join(
+        rating_profiles(standing, catalog), ["fk_fecha", "matricula"], "left"
+    )
     timeline = Window.partitionBy("matricula").orderBy("step")
     next_level = F.when(F.lead("step").over(timeline) == F.col("step") + 1, F.lead("overall_level").over(timeline))
     described = people.withColumn("step", standing.step_of("fk_fecha")).select(
-        "fk_fecha", "matricula", "overall_level", (next_level > F.col("overall_level")).alias("rose"), "step", _headroom().alias("signs")
+        "fk_fecha",
+        "matricula",
+        "overall_level",
+        (next_level > F.col("overall_level")).alias("rose"),
+        "step",
+        _headroom().alias("signs"),
     )
     is_past = F.col("step") < len(standing.periods) - 2
     examples, past = materialize_measured(
-        described.where(F.isnotnull("rose") & (F.col("overall_level") < LEVELS[-1]) & F.lit(len(standing.periods) >= 3)),
+        described.where(
+            F.isnotnull("rose") & (F.col("overall_level") < LEVELS[-1]) & F.lit(len(standing.periods) >= 3)
+        ),
         "examples",
         moves=F.count_if(is_past),
         rises=F.count_if(is_past & F.col("rose")),
@@ -71,7 +82,9 @@ def forecast_rises(standing: Standing, catalog: Catalog) -> DataFrame:
     else:
         # With one outcome or none to learn from, the rule of succession is all there is.
         probability = F.lit((past["rises"] + 1) / (past["moves"] + 2))
-    return examples.where(~is_past).select("fk_fecha", "matricula", "overall_level", "rose", probability.alias("probability"))
+    return examples.where(~is_past).select(
+        "fk_fecha", "matricula", "overall_level", "rose", probability.alias("probability")
+    )
 
 
 def cluster_profiles(standing: Standing, catalog: Catalog, k: int = 6, seed: int = 7) -> DataFrame:

@@ -10,35 +10,56 @@ from pyspark.sql import functions as F
 from skillgrade.functions.levels import on_scale
 from skillgrade.operators.groups import shared, with_group_totals
 from skillgrade.operators.joins import stack
-from skillgrade.operators.linear import solve
+from skillgrade.operators.linear import approach_solution
 from skillgrade.scoring.staging import Standing
 from skillgrade.sources.workspace import materialize_measured, new_folder, save
 
 _PERSON = ["fecha", "matricula"]
+_RATER = "matricula_calificador"
 _FEW_RATERS = 8
+_NEGLIGIBLE = 1e-10
 
 
-def adjust_for_raters(ratings: DataFrame, effects_path: str, penalty: float = 5.0, tolerance: float = 1e-4) -> DataFrame:
-    """Each person's mean level per period, raw and free of their raters' effects, to within ``tolerance``.
+def adjust_for_raters(
+    ratings: DataFrame, effects_path: str, penalty: float = 5.0, accuracy: float = 0.001
+) -> DataFrame:
+    """Each person's mean level per period, raw and free of their raters' effects.
 
-    The raters' effects are stored as a new table at ``effects_path``.
+    Every adjusted level is within the share ``accuracy`` of its exact value. The raters' effects are
+    stored as a new table at ``effects_path``.
     """
-    usable = ratings.where(on_scale()).dropna(subset=[*_PERSON, "matricula_calificador"])
-    given = usable.groupBy(*_PERSON, "matricula_calificador").agg(F.count("*").alias("n"), F.sum("n_nivel").alias("total"))
+    usable = ratings.where(on_scale()).dropna(subset=[*_PERSON, _RATER])
+    given = usable.groupBy(*_PERSON, _RATER).agg(F.count("*").alias("n"), F.sum("n_nivel").alias("total"))
     of_person = {"n_raters": F.count("*"), "person_n": F.sum("n"), "person_total": F.sum("total")}
-    pairs, found = materialize_measured(
-        with_group_totals(shared(given), _PERSON, of_person, ["matricula_calificador"]),
+    pairs, overall = materialize_measured(
+        with_group_totals(shared(given), _PERSON, of_person, [_RATER]),
         "pairs",
         mean=F.expr("coalesce(try_divide(sum(total), sum(n)), 0D)"),
     )
-    mean = found["mean"]
 
-    solved = solve(*_normal_equations(pairs, mean, penalty), tolerance)
-    of_raters = solved.where("startswith(unknown, 'r')")
-    effects = save(of_raters.selectExpr("substr(unknown, 2) AS matricula_calificador", "solution AS effect"), effects_path)
+    # No level is further off than the raters' effects are, so the level nearest to zero sets the tolerance.
+    tolerance = accuracy / 4
+    for solved, error in approach_solution(*_normal_equations(pairs, overall["mean"], penalty)):
+        if error > tolerance:
+            continue
+        effects = solved.where("startswith(unknown, 'r')").selectExpr(
+            f"substr(unknown, 2) AS {_RATER}", "solution AS effect"
+        )
+        levels, found = materialize_measured(
+            _levels(pairs, effects, overall["mean"], penalty),
+            "levels",
+            smallest=F.expr("coalesce(min(abs(adjusted_level)), 0D)"),
+        )
+        tolerance = max(accuracy * (found["smallest"] - error), error / 100, _NEGLIGIBLE)
+        if error <= tolerance:
+            break
+    save(effects, effects_path)
+    return levels
 
+
+def _levels(pairs: DataFrame, effects: DataFrame, mean: float, penalty: float) -> DataFrame:
     unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("effect")))
-    return pairs.join(effects, "matricula_calificador").groupBy(*_PERSON).agg(
+    return pairs.join(effects, _RATER).groupBy(*_PERSON).agg(
         F.sum("n").alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("raw_mean"),
         (mean + unexplained / (F.sum("n") + penalty)).alias("adjusted_level"),
@@ -53,7 +74,7 @@ def _normal_equations(pairs: DataFrame, mean: float, penalty: float) -> tuple[Da
     """
     terms = pairs.withColumns(
         {
-            "rater": F.concat(F.lit("r"), "matricula_calificador"),
+            "rater": F.concat(F.lit("r"), _RATER),
             "person": F.concat_ws("|", F.lit("p"), *_PERSON),
             "n": F.col("n").cast("double"),
             "excess": F.col("total") - mean * F.col("n"),

@@ -72,7 +72,9 @@ def mine_rules(
     """Rules from one or two mastered capabilities to another. A basket is one person in one period."""
     basket = ["fecha", "matricula"]
     mastered = _mastered(ratings, basket, COMPETENT)
-    names, total = together(ratings.sparkSession, lambda: _numbered(mastered), mastered.select(*basket).distinct().count)
+    names, total = together(
+        ratings.sparkSession, lambda: _numbered(mastered), mastered.select(*basket).distinct().count
+    )
     support = max(min_baskets, math.ceil(total * min_share))
     names = names.where(F.col("holders") >= support)
     pairs, triples = _frequent_sets(_as_sets(mastered, names, basket), support)

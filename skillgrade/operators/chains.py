@@ -25,14 +25,24 @@ def roll_up_chains(links: DataFrame, nodes_per_block: int = _LOOP_NODES_PER_BLOC
         F.coalesce(F.sum("weight"), F.lit(0)).alias("own_weight"),
         F.count("is_child").alias("n_direct"),
     )
-    start = ("parent AS jump", "node AS lowest", "0L AS to_lowest", "1L AS size", "own_weight AS weight", "0L AS height")
+    start = (
+        "parent AS jump",
+        "node AS lowest",
+        "0L AS to_lowest",
+        "1L AS size",
+        "own_weight AS weight",
+        "0L AS height",
+    )
     state = materialize(nodes.selectExpr("*", *start), "chains")
 
     # The nodes that jumps land on dwindle until only those on loops are left.
     span, landed_before = 1, None
     while True:
         state, found = materialize_measured(
-            _double(state, span), "chains", landed=F.count_if("landed_on"), moved=F.expr("count_if(landed_on AND moved)")
+            _double(state, span),
+            "chains",
+            landed=F.count_if("landed_on"),
+            moved=F.expr("count_if(landed_on AND moved)"),
         )
         if found["landed"] in (0, landed_before) and not found["moved"]:
             break
@@ -93,7 +103,9 @@ def _loop_totals(state: DataFrame, nodes_per_block: int) -> DataFrame:
     )
     loop = Window.partitionBy("lowest")
     earlier_blocks = loop.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_nodes = Window.partitionBy("lowest", "block").orderBy("to_lowest").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_nodes = (
+        Window.partitionBy("lowest", "block").orderBy("to_lowest").rowsBetween(Window.unboundedPreceding, -1)
+    )
     blocks = on_loops.groupBy("lowest", "block").agg(
         F.sum(F.count("*")).over(loop).alias("length"),
         F.sum(F.expr("sum(size + 1)")).over(loop).alias("loop_size"),

@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER
     """
     merges = []
     for seed in count():
-        stars = edges.select("a", "b").mapInArrow(lambda batches: _stars(batches, batches_per_chunk), "node string, root string")
+        stars = edges.select("a", "b").mapInArrow(
+            lambda batches: _stars(batches, batches_per_chunk), "node string, root string"
+        )
         by_priority = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "root")
         chosen = {"component": F.first("root").over(by_priority), "is_first": F.row_number().over(by_priority) == 1}
         is_link = F.col("root") != F.col("component")

@@ -68,7 +68,9 @@ def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
         *keys,
         "_block",
         (F.sum("count").over(group) - F.col("count")).alias("_offset"),
-        F.sum("count").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
+        F.sum("count")
+        .over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("group_size"),
     )
     in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(*order))
     numbered = join_null_safe(blocked, offsets, [*keys, "_block"])

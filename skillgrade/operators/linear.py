@@ -1,23 +1,26 @@
 """Solve a large sparse system whose matrix and unknowns both stay distributed."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillgrade.operators.joins import stack
 from skillgrade.sources.workspace import materialize, materialize_measured
 
+_MAX_PASSES = 1_000
 _VECTORS = ("diagonal", "margin", "solution", "residual", "direction", "direction_image")
 
 
-def solve(entries: DataFrame, targets: DataFrame, tolerance: float, max_passes: int = 500) -> DataFrame:
-    """The ``solution`` for each ``unknown`` of a symmetric, strictly diagonally dominant system.
+def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[DataFrame, float]]:
+    """Ever closer values of ``solution`` per ``unknown``, each with a bound on its largest error.
 
-    ``entries`` has ``unknown``, ``other`` and ``value``, and ``targets`` has ``unknown`` and ``value``.
-    Repeated positions add up.
+    The system must be symmetric and strictly diagonally dominant. ``entries`` has ``unknown``,
+    ``other`` and ``value``, and ``targets`` has ``unknown`` and ``value``. Repeated positions add up.
 
     This is the conjugate gradient method with diagonal scaling, in the form of Chronopoulos and Gear
     (1989), whose sums can all be taken while a pass is written. Dominance bounds every error by the
-    largest ratio of a row's residual to its margin, so ``tolerance`` is a guarantee and not a hope.
+    largest ratio of a row's residual to its margin, so the caller can stop on a guarantee.
     """
     matrix = materialize(entries.groupBy("unknown", "other").agg(F.sum("value").alias("value")), "matrix")
     couplings = matrix.where("unknown != other")
@@ -30,7 +33,7 @@ def solve(entries: DataFrame, targets: DataFrame, tolerance: float, max_passes:
     state = materialize(start, "unknowns")
 
     last_fit = last_step = None
-    for _ in range(max_passes):
+    for _ in range(_MAX_PASSES):
         scaled = state.selectExpr("unknown AS other", "residual / diagonal AS scaled")
         from_others = couplings.join(scaled, "other").selectExpr("unknown", "value * scaled AS image")
         terms = stack([state.selectExpr("unknown", *_VECTORS, "residual AS image"), from_others])
@@ -41,8 +44,7 @@ def solve(entries: DataFrame, targets: DataFrame, tolerance: float, max_passes:
             curvature=F.expr("sum(image * residual / diagonal)"),
             error=F.expr("coalesce(max(abs(residual) / margin), 0D)"),
         )
-        if found["error"] <= tolerance:
-            return state.select("unknown", "solution")
+        yield state.select("unknown", "solution"), found["error"]
 
         fit = found["fit"]
         carry = fit / last_fit if last_fit else 0.0
@@ -59,4 +61,4 @@ def solve(entries: DataFrame, targets: DataFrame, tolerance: float, max_passes:
                 "residual": F.col("residual") - step * F.col("direction_image"),
             }
         )
-    raise ArithmeticError(f"no solution within {tolerance} after {max_passes} passes")
+    raise ArithmeticError(f"no close enough solution after {_MAX_PASSES} passes")

@@ -37,7 +37,9 @@ def nearest_sets(members: DataFrame, k: int, threshold: float, quality: float) -
     best = near.select("items", "best")
     if totals["surplus"] < 0:
         searched = _best(_possible_pairs(near.where("surplus < 0"), sets, threshold), sets, k + 1, threshold)
-        best = near.where("surplus >= 0").select("items", "best").union(searched.join(sets, "id").select("items", "best"))
+        best = (
+            near.where("surplus >= 0").select("items", "best").union(searched.join(sets, "id").select("items", "best"))
+        )
     others = F.expr(f"slice(filter(best, entry -> entry.neighbour != member), 1, {k})")
     ranked = members.join(best, "items").select("member", F.posexplode(others).alias("place", "entry"))
     return ranked.selectExpr("member", "entry.neighbour", "place + 1 AS rank", "-entry.negated AS similarity")
@@ -79,7 +81,9 @@ def _possible_pairs(wanted: DataFrame, sets: DataFrame, threshold: float) -> Dat
     index = sets.selectExpr("id AS other_id", "size AS other_size", f"{rarest} AS (other_place, item)")
     in_lanes = index.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
     # From their first common item on, both sets must have enough items left to reach the threshold.
-    can_reach = f"least(size - place, other_size - other_place) * (1 + {threshold}) >= (size + other_size) * {threshold}"
+    can_reach = (
+        f"least(size - place, other_size - other_place) * (1 + {threshold}) >= (size + other_size) * {threshold}"
+    )
     return probes.repartition(tasks, "item", "lane").join(in_lanes, ["item", "lane"]).where(can_reach)
 
 

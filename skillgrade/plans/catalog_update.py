@@ -87,7 +87,9 @@ def update_catalog(edition: DataFrame, catalog: Catalog, folder: str, end_date:
     together(
         spark,
         lambda: stored.replace(merge_edition(resolved, versions, end_date), mark=end_date),
-        lambda: PublishedTable(spark, f"{folder}/rejected_rows", REJECTED).replace(resolved.where("reason IS NOT NULL")),
+        lambda: PublishedTable(spark, f"{folder}/rejected_rows", REJECTED).replace(
+            resolved.where("reason IS NOT NULL")
+        ),
     )
     return stored.read()
 
@@ -113,4 +115,6 @@ def warehouse_rescore(spark: SparkSession, data_dir: str, end_date: int = DEFAUL
     merged, _ = together(
         spark, lambda: update_catalog(edition, loader.catalog, new_folder(spark, "catalog"), end_date), loader.backfill
     )
-    return rescore_and_compare(Loader(loader.staging, loader.catalog.with_versions(merged.drop("action")), loader.store))
+    return rescore_and_compare(
+        Loader(loader.staging, loader.catalog.with_versions(merged.drop("action")), loader.store)
+    )

@@ -10,7 +10,13 @@ from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.workspace import new_folder
 
-PERSON_LEVEL = {"matricula": "string", "fk_fecha": "int", "id_carga": "bigint", "domain_level": "int", "overall_level": "int"}
+PERSON_LEVEL = {
+    "matricula": "string",
+    "fk_fecha": "int",
+    "id_carga": "bigint",
+    "domain_level": "int",
+    "overall_level": "int",
+}
 
 
 class CurrentLevels:

@@ -45,8 +45,12 @@ def serve(loader: Loader, requests: DataFrame) -> DataFrame:
     last_request = dict(collect_control_rows(last_requests, "requested loads"))
     loads = loader.staging.only(last_request).validate()
 
-    accepted = sorted((load for load in loads if load.verdict == ACCEPTED), key=lambda load: last_request[load.id_carga])
-    winners = {load.fk_fecha: Change(LOAD, load.fk_fecha, load.id_carga, last_request[load.id_carga]) for load in accepted}
+    accepted = sorted(
+        (load for load in loads if load.verdict == ACCEPTED), key=lambda load: last_request[load.id_carga]
+    )
+    winners = {
+        load.fk_fecha: Change(LOAD, load.fk_fecha, load.id_carga, last_request[load.id_carga]) for load in accepted
+    }
     stored = loader.store.changes()
     loader.publish([change for period, change in winners.items() if _is_due(change, stored.get(period))])
 

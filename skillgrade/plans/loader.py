@@ -108,7 +108,9 @@ class Loader:
             return
         rated = self.store.tables[BEHAVIOUR].read(wanted).where(F.col("origin") == RATED)
         with self.store.changing([change._replace(action=RESCORE) for change in changes]):
-            self._store_levels(KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog), [], [])
+            self._store_levels(
+                KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog), [], []
+            )
 
     def resume(self) -> list[Change]:
         """Finish every change that the journal shows as begun but not finished, and return them."""

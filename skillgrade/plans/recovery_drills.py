@@ -57,7 +57,7 @@ def workbook_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     share = restore_share(spark, data_dir, "archivos", "archivo_catalogo")
     stopped = WorkbookBatch.in_share(spark, share)
     before = materialize(list_files(spark, stopped.output_dir), "files")
-    stopped.write(stopped.reserve().sample(0.5, seed=1))
+    stopped.begin().write(stopped.manifest.read().sample(0.5, seed=1), stopped.stamp())
 
     manifest = WorkbookBatch.in_share(spark, share, stopped.run_dir).run()
     appeared = list_files(spark, stopped.output_dir).join(before, "name", "left_anti")

@@ -68,7 +68,9 @@ class ResultExport:
         behaviours, behaviour_extras = _pack_extras(sheets.behaviours, BEHAVIOUR_SHEET)
         catalog, catalog_extras = _pack_extras(sheets.catalog, CATALOG_SHEET)
         names = stack([capabilities, behaviours]).select("source_file").distinct()
-        files = names.withColumns({"capability_extras": _texts(capability_extras), "behaviour_extras": _texts(behaviour_extras)})
+        files = names.withColumns(
+            {"capability_extras": _texts(capability_extras), "behaviour_extras": _texts(behaviour_extras)}
+        )
         return cls(Sheets.of(capabilities, behaviours, catalog), files, catalog_extras)
 
     def plan(self, output_dir: str) -> DataFrame:
@@ -78,7 +80,9 @@ class ResultExport:
         """
         spark = self.files.sparkSession
         totals = (F.sum("n_capability_rows"), F.expr("sum(n_domain_rows + n_behaviour_ratings)"), F.count("*"))
-        lengths = self._tallies.groupBy("source_file").agg(*(total.alias(name) for name, total in zip(SHEET_LENGTHS, totals)))
+        lengths = self._tallies.groupBy("source_file").agg(
+            *(total.alias(name) for name, total in zip(SHEET_LENGTHS, totals))
+        )
         manifest = (
             choose_output_names(self.files, list_files(spark, output_dir))
             .withColumn("path", F.concat(F.lit(f"{Folder(spark, output_dir).uri}/"), "output_name"))
@@ -120,7 +124,9 @@ class ResultExport:
 
     def _headers(self) -> DataFrame:
         def marked(names: Column, others: Column, suffix: str) -> Column:
-            return F.transform(names, lambda name: F.concat(name, F.when(F.array_contains(others, name), suffix).otherwise("")))
+            return F.transform(
+                names, lambda name: F.concat(name, F.when(F.array_contains(others, name), suffix).otherwise(""))
+            )
 
         rated, listed = F.col("capability_extras"), _texts(["SUBCATEGORIA_CAPACIDAD", *self._catalog_extras])
         first, second, third = (_texts(sheet.required) for sheet in RESULT_SHEETS)
@@ -142,7 +148,9 @@ def _texts(values: Sequence[str]) -> Column:
 
 
 def _extra_cells(name: str) -> Column:
-    return F.expr(f"coalesce(transform({name}, cell -> named_struct('text', cell.text, 'is_number', cell.is_number)), array())")
+    return F.expr(
+        f"coalesce(transform({name}, cell -> named_struct('text', cell.text, 'is_number', cell.is_number)), array())"
+    )
 
 
 def _pack_extras(rows: DataFrame, sheet: SheetSpec) -> tuple[DataFrame, list[str]]:

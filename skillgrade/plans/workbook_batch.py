@@ -1,7 +1,6 @@
 """The workbook batch: score a folder of rating workbooks and write a numbered result for each."""
 
 import logging
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +47,9 @@ class WorkbookBatch:
     reserved names. A new ``run_dir`` is a new run, which adds a further numbered result per input.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, catalog_file: str, output_dir: str, run_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, input_dir: str, catalog_file: str, output_dir: str, run_dir: str | None = None
+    ):
         self.spark = spark
         self.input_dir = input_dir
         self.catalog_file = catalog_file
@@ -64,44 +65,47 @@ class WorkbookBatch:
 
     def run(self) -> DataFrame:
         """Start or resume the run, and return its manifest once every result exists."""
-        if self.manifest.mark() is None:
-            self.write(self.reserve())
+        if self.stamp() is None:
+            export, targets = self.begin(), self.manifest.read()
         else:
-            log.info("resuming the run in %s", self.run_dir)
-            self.write(self._missing())
+            export, targets = self._what_is_left()
+        export.write(targets, self.stamp())
         return self.manifest.read()
 
-    def reserve(self) -> DataFrame:
-        """Read the inputs and store the manifest, marked with the stamp that this run's files will carry."""
-        self.manifest.replace(self._export.plan(self.output_dir), mark=uuid4().hex)
-        log.info("the manifest of this run is in %s", self.run_dir)
-        return self.manifest.read()
+    def stamp(self) -> str | None:
+        """What marks a file as written by this run; None until the run has begun."""
+        return self.manifest.mark()
 
-    def write(self, targets: DataFrame) -> None:
-        """Write the results of some rows of the manifest."""
-        self._export.write(targets, self.manifest.mark())
+    def begin(self) -> ResultExport:
+        """Read the inputs, store the unusable ones and the manifest, and return the export that is due."""
+        inbox, export = self._read()
+        manifest, _ = together(
+            self.spark, lambda: export.plan(self.output_dir), lambda: self.unusable.replace(inbox.unusable())
+        )
+        self.manifest.replace(manifest, mark=uuid4().hex)
+        log.info("the manifest of this run is in %s", self.run_dir)
+        return export
 
-    def _missing(self) -> DataFrame:
-        missing = materialize(still_unwritten(spread(self.manifest.read(), None), self.manifest.mark()), "missing")
-        lost = missing.join(self._export.files, "source_file", "left_anti").first()
-        if lost:
+    def _what_is_left(self) -> tuple[ResultExport, DataFrame]:
+        log.info("resuming the run in %s", self.run_dir)
+        missing = materialize(still_unwritten(spread(self.manifest.read()), self.stamp()), "missing")
+        _, export = self._read(only=missing)
+        if lost := missing.join(export.files, "source_file", "left_anti").first():
             raise FileNotFoundError(f"{lost.source_file} is no longer a usable input, so the run cannot be finished")
-        return missing
+        return export, missing
 
-    @cached_property
-    def _export(self) -> ResultExport:
+    def _read(self, only: DataFrame | None = None) -> tuple[Inbox, ResultExport]:
         inbox, (catalog, catalog_extras) = together(
-            self.spark, lambda: Inbox.read(self.spark, self.input_dir), lambda: read_catalog(self.spark, self.catalog_file)
+            self.spark,
+            lambda: Inbox.read(self.spark, self.input_dir, only=only),
+            lambda: read_catalog(self.spark, self.catalog_file),
         )
         scan = inbox.scan
         sheets = Sheets.of(ratings_in(scan, CAPABILITY_SHEET), ratings_in(scan, BEHAVIOUR_SHEET), catalog)
         files = scan.extra_headers(CAPABILITY_SHEET, "capability_extras").join(
             scan.extra_headers(BEHAVIOUR_SHEET, "behaviour_extras"), "source_file"
         )
-        export, _ = together(
-            self.spark, lambda: ResultExport(sheets, files, catalog_extras), lambda: self.unusable.replace(inbox.unusable())
-        )
-        return export
+        return inbox, ResultExport(sheets, files, catalog_extras)
 
 
 def count_result_rows(files: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ def audit_roles(staging: Staging, catalog: Catalog) -> DataFrame:
     usage = rated.groupBy(fold("chapter").alias("chapter_key"), fold("rol").alias("rol_key")).agg(
         F.sum("count").alias("n_ratings"), F.count_distinct("matricula").alias("n_people")
     )
-    listed = catalog.entries().dropna(subset=list(ROLE)).groupBy(*ROLE, "capacidad_key").count()
+    listed = catalog.entries.dropna(subset=list(ROLE)).groupBy(*ROLE, "capacidad_key").count()
     listing = listed.groupBy(*ROLE).agg(
         F.expr("count_if(capacidad_key IS NOT NULL AND count > 1) AS n_repeated"),
         F.expr("sum(if(capacidad_key IS NULL, count, 0)) AS n_nameless"),
     )
-    roles = listing.join(catalog.requirements(), list(ROLE)).join(usage, list(ROLE), "full")
+    roles = listing.join(catalog.requirements, list(ROLE)).join(usage, list(ROLE), "full")
 
     listed_as = {weight: F.col(name) for name, weight in REQUIREMENTS.items()}
     nothing = dict.fromkeys(CAPABILITY_COUNTERS, F.lit(0))
@@ -37,7 +37,10 @@ def audit_roles(staging: Staging, catalog: Catalog) -> DataFrame:
     return roles.select(
         F.col("chapter_key").alias("chapter"),
         F.col("rol_key").alias("rol"),
-        F.when(F.isnull("n_cores"), "uncatalogued").when(F.isnull("n_ratings"), "unused").otherwise("used").alias("status"),
+        F.when(F.isnull("n_cores"), "uncatalogued")
+        .when(F.isnull("n_ratings"), "unused")
+        .otherwise("used")
+        .alias("status"),
         *(F.coalesce(name, F.lit(0)).alias(name) for name in ("n_ratings", "n_people", "n_repeated", "n_nameless")),
         highest_rung(domain_ladder(), counters=nothing).alias("floor_level"),
         highest_rung(domain_ladder(), counters=everything).alias("ceiling_level"),

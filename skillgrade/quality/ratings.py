@@ -18,7 +18,8 @@ RATING = ("kind", "id_carga", "fecha", *NAMED_ASSESSMENT, "item")
 def _known_names(catalog: Catalog) -> DataFrame:
     """One row per ``dimension`` and folded ``name``, with its lowest ``key`` and that key's ``spelling``."""
     rows = stack(
-        catalog.dimension(name).toDF("key", "spelling", "name").withColumn("dimension", F.lit(name)) for name in DIMENSIONS
+        catalog.dimension(name).toDF("key", "spelling", "name").withColumn("dimension", F.lit(name))
+        for name in DIMENSIONS
     )
     lowest = (F.min("key").alias("key"), F.min_by("spelling", "key").alias("spelling"))
     return rows.where("name IS NOT NULL").groupBy("dimension", "name").agg(*lowest)
@@ -60,17 +61,23 @@ def suggest_names(staging: Staging, catalog: Catalog, max_edits: int = 3) -> Dat
     used = staging.ratings().selectExpr("stack(2, 'chapter', chapter, kind, item) AS (dimension, raw_name)")
     counted = used.where("raw_name IS NOT NULL").groupBy("dimension", "raw_name").agg(F.count("*").alias("n_rows"))
     known = _known_names(catalog)
-    unknown = counted.withColumn("name", fold("raw_name")).join(catalog.lookup(known), ["dimension", "name"], "left_anti")
+    unknown = counted.withColumn("name", fold("raw_name")).join(
+        catalog.lookup(known), ["dimension", "name"], "left_anti"
+    )
 
     lengths = F.sequence(F.length("name") - max_edits, F.length("name") + max_edits)
     by_length = known.selectExpr("dimension", "length(name) AS length", "name AS known_name", "key", "spelling")
-    candidates = unknown.withColumn("length", F.explode(lengths)).join(catalog.lookup(by_length), ["dimension", "length"], "left")
+    candidates = unknown.withColumn("length", F.explode(lengths)).join(
+        catalog.lookup(by_length), ["dimension", "length"], "left"
+    )
     measured = candidates.withColumn("edits", F.levenshtein("name", "known_name", max_edits))
     closest = F.min(F.when(F.col("edits") >= 0, F.struct("edits", "key", "spelling")))
     return (
         measured.groupBy("dimension", "raw_name", "n_rows")
         .agg(closest.alias("closest"))
-        .selectExpr("* EXCEPT (closest)", "closest.key AS suggested_key", "closest.spelling AS suggested_name", "closest.edits")
+        .selectExpr(
+            "* EXCEPT (closest)", "closest.key AS suggested_key", "closest.spelling AS suggested_name", "closest.edits"
+        )
     )
 
 
@@ -92,10 +99,11 @@ def find_unrated(staging: Staging, catalog: Catalog) -> DataFrame:
     # Only names on the role's list are gathered, so the sets are no longer than that list.
     is_required = F.col("as_core") + F.col("as_complementary") > 0
     names = {"rated": F.isnotnull("n_nivel"), "blank": F.isnull("n_nivel")}
-    assessments = KeyedRatings.from_staging(staging, catalog).weighted().groupBy("fk_fecha", *KEYED_ASSESSMENT, *ROLE).agg(
+    ratings = KeyedRatings.from_staging(staging, catalog).capabilities
+    assessments = ratings.groupBy("fk_fecha", *KEYED_ASSESSMENT, *ROLE).agg(
         *(F.collect_set(F.when(is_required & has, F.col("capacidad_key"))).alias(name) for name, has in names.items())
     )
-    required = assessments.join(catalog.lookup(catalog.weights().where(is_required).dropna()), list(ROLE))
+    required = assessments.join(catalog.lookup(catalog.weights.where(is_required).dropna()), list(ROLE))
     return required.where("NOT array_contains(rated, capacidad_key)").selectExpr(
         "fk_fecha",
         *KEYED_ASSESSMENT,

@@ -61,7 +61,9 @@ def compare_levels(staging: Staging, catalog: Catalog) -> DataFrame:
     reloaded, sides = _reloads(staging)
     people = _paired(KeyedRatings.from_staging(reloaded.identified(), catalog).people(), sides)
     is_new = F.col("is_new").cast("int")
-    compared = people.groupBy(*_PAIR, "fk_fecha", "matricula").agg(*_before_and_after("overall_level", 1 - is_new, is_new))
+    compared = people.groupBy(*_PAIR, "fk_fecha", "matricula").agg(
+        *_before_and_after("overall_level", 1 - is_new, is_new)
+    )
     return compared.where("old_rows != new_rows OR NOT old_level <=> new_level").drop("old_rows", "new_rows")
 
 

@@ -16,6 +16,7 @@ from skillgrade.plans.result_workbooks import workbook_export
 from skillgrade.plans.workbook_batch import workbook_batch, workbook_batch_rerun
 from skillgrade.plans.workbook_staging import workbooks_to_warehouse
 from skillgrade.quality.catalogs import catalog_audit, sheet_match_audit
+from skillgrade.quality.drift import load_drift
 from skillgrade.quality.raters import careless_raters, reciprocal_ratings
 from skillgrade.quality.ratings import missing_required_ratings, rating_quarantine, repeated_ratings, unmatched_names
 from skillgrade.quality.reloads import reload_changes, reload_level_impact
@@ -43,7 +44,12 @@ from skillgrade.scoring.warehouse import (
     domain_level_warehouse,
     overall_level_warehouse,
 )
-from skillgrade.scoring.workbook import behaviour_sheet, domain_level_workbook, overall_level_workbook
+from skillgrade.scoring.workbook import (
+    behaviour_sheet,
+    domain_level_workbook,
+    overall_level_workbook,
+    workbook_counters,
+)
 from skillgrade.sources.rating_workbooks import workbook_read_catalog, workbook_read_ratings, workbook_validation
 from skillgrade.streaming.inbox import stream_workbook_inbox
 from skillgrade.streaming.levels import stream_domain_level, stream_overall_level
@@ -64,6 +70,7 @@ TOPICS = {
         domain_level_workbook,
         behaviour_sheet,
         overall_level_workbook,
+        workbook_counters,
     ),
     "Reading workbooks": (
         workbook_validation,
@@ -93,6 +100,7 @@ TOPICS = {
         missing_required_ratings,
         reload_changes,
         reload_level_impact,
+        load_drift,
         catalog_audit,
         sheet_match_audit,
         careless_raters,

@@ -19,7 +19,9 @@ def rank_low_mark_words(ratings: DataFrame, top: int = 10, min_letters: int = 4,
     )
     # A plain explode would make Spark split every comment a second time, to filter out wordless ones.
     uses = commented.select("chapter", "is_low", F.explode_outer("words").alias("word"))
-    counted = uses.groupBy("chapter", "word").agg(F.count("word").alias("n_comments"), F.count_if("is_low").alias("n_low"))
+    counted = uses.groupBy("chapter", "word").agg(
+        F.count("word").alias("n_comments"), F.count_if("is_low").alias("n_low")
+    )
     common = counted.where((F.col("n_comments") > 0) & (F.col("n_low") >= min_low))
     shares = common.withColumn("low_share", F.col("n_low") / F.col("n_comments"))
     ranked = top_per_group(shares, ["chapter"], [F.desc("low_share"), F.desc("n_low"), "word"], top, "word_rank")

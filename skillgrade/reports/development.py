@@ -38,7 +38,9 @@ def find_level_gaps(standing: Standing, catalog: Catalog) -> DataFrame:
             for counter, minimum in minimums.items()
         ]
 
-    of_target = F.coalesce(*(F.when(target == level, F.array(*conditions(rung))) for level, rung in domain_ladder().items()))
+    of_target = F.coalesce(
+        *(F.when(target == level, F.array(*conditions(rung))) for level, rung in domain_ladder().items())
+    )
     scores = KeyedRatings.from_staging(standing.identified(), catalog).domain_scores()
     checked = scores.select("fk_fecha", *KEYED_ASSESSMENT, target.alias("target_level"), F.inline(of_target))
     return checked.withColumn("n_missing", F.col("n_need") - F.col("n_have")).where("n_missing > 0")
@@ -58,9 +60,12 @@ def rank_roles(standing: Standing, catalog: Catalog, top: int = 3) -> DataFrame:
         .groupBy("matricula", fold("capacidad").alias("capacidad_key"))
         .agg(F.pmod(latest_and_highest, F.lit(len(LEVELS))).alias("capability_level"))
     )
-    listed = catalog.with_requirements(catalog.weights()).where("n_cores > 0 AND as_core + as_complementary > 0")
+    listed = catalog.weights.join(catalog.lookup(catalog.requirements), list(ROLE))
+    listed = listed.where("n_cores > 0 AND as_core + as_complementary > 0")
     # A person has at most one skill per name. Placing them before the join spares shuffling its larger output.
-    useful = skills.where("capability_level >= 2").repartition("matricula").join(catalog.lookup(listed), "capacidad_key")
+    useful = (
+        skills.where("capability_level >= 2").repartition("matricula").join(catalog.lookup(listed), "capacidad_key")
+    )
     counted = aggregate(useful, ["matricula", *ROLE, *REQUIREMENTS], capability_counts())
     fits = counted.withColumn("fit_level", highest_rung(domain_ladder())).where("fit_level > 0")
     best = top_per_group(fits, ["matricula"], [F.desc("fit_level"), *ROLE], top, "fit_rank")
@@ -75,7 +80,9 @@ def assign_mentors(standing: Standing, catalog: Catalog, capacity: int = 3) -> D
     """
     is_mentor = F.col("n_nivel") > COMPETENT
     people = best_core_levels(standing, catalog).where(F.col("n_nivel") != COMPETENT)
-    sides = people.withColumns({"is_mentor": is_mentor, "urgency": F.when(is_mentor, -1).otherwise(1) * F.col("n_nivel")})
+    sides = people.withColumns(
+        {"is_mentor": is_mentor, "urgency": F.when(is_mentor, -1).otherwise(1) * F.col("n_nivel")}
+    )
     lines = with_sorted_positions(sides, [*CORE_SKILL, "is_mentor"], ["urgency", "matricula"])
     mentors = lines.where("is_mentor").selectExpr(*CORE_SKILL, "position AS desk", "matricula AS mentor")
     learners = lines.where("NOT is_mentor").withColumn("desk", F.expr(f"position div {capacity}"))

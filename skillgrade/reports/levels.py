@@ -33,8 +33,10 @@ def summarise_people(standing: Standing, catalog: Catalog) -> DataFrame:
 def count_by_level(standing: Standing, catalog: Catalog) -> DataFrame:
     """People per overall level at the grains role, chapter and period. Nobody counts twice in one row."""
     scores = KeyedRatings.from_staging(standing.identified(), catalog).scores().withColumn("rol", fold("rol"))
-    grains = "stack(3, 'role', fk_chapter, rol, 'chapter', fk_chapter, NULL, 'period', NULL, NULL) AS (grain, fk_chapter, rol)"
-    memberships = scores.selectExpr(grains, "fk_fecha", "matricula", "overall_level").distinct()
+    grains = "stack(3, 'role', fk_chapter, rol, 'chapter', fk_chapter, NULL, 'period', NULL, NULL)"
+    memberships = scores.selectExpr(
+        f"{grains} AS (grain, fk_chapter, rol)", "fk_fecha", "matricula", "overall_level"
+    ).distinct()
     level = F.col("overall_level")
     return memberships.groupBy("grain", "fk_fecha", "fk_chapter", "rol").agg(
         F.count("*").alias("n_people"),
@@ -78,7 +80,11 @@ def draw_sample(people: DataFrame, percent: int = 2, at_least: int = 3) -> DataF
     lined_up = with_positions(hashed, ["fk_fecha", "overall_level"], ["digest"], F.substring("digest", 1, 3))
     quota = F.expr(f"least(group_size, greatest({at_least}, (group_size * {percent} + 99) div 100))")
     return lined_up.where(F.col("position") < quota).select(
-        "fk_fecha", "matricula", "overall_level", F.col("group_size").alias("n_stratum"), (F.col("group_size") / quota).alias("weight")
+        "fk_fecha",
+        "matricula",
+        "overall_level",
+        F.col("group_size").alias("n_stratum"),
+        (F.col("group_size") / quota).alias("weight"),
     )
 
 

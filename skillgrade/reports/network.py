@@ -36,7 +36,10 @@ def find_linked_groups(standing: Standing) -> DataFrame:
     measures = {"smallest": F.min("node"), "group_size": F.count("*")}
     groups = with_group_totals(shared(connected_components(edges)), ["component"], measures, ["node"], smallest=F.min)
     return groups.select(
-        _period_of("node").alias("fecha"), _person_of("node").alias("member_id"), _person_of("smallest").alias("group_id"), "group_size"
+        _period_of("node").alias("fecha"),
+        _person_of("node").alias("member_id"),
+        _person_of("smallest").alias("group_id"),
+        "group_size",
     )
 
 

@@ -13,13 +13,17 @@ from skillgrade.scoring.staging import Standing, open_standing
 
 
 def _timeline(standing: Standing, catalog: Catalog) -> DataFrame:
-    return published_people(standing, catalog).select("matricula", standing.step_of("fk_fecha").alias("step"), "overall_level")
+    return published_people(standing, catalog).select(
+        "matricula", standing.step_of("fk_fecha").alias("step"), "overall_level"
+    )
 
 
 def count_transitions(standing: Standing, catalog: Catalog) -> DataFrame:
     """People per state in one period and state in the next. A state is a level, unscored or absent."""
     states = _timeline(standing, catalog).withColumn("state", F.expr("coalesce(string(overall_level), 'unscored')"))
-    ends = states.selectExpr("matricula", "stack(2, step, state, NULL, step - 1, NULL, state) AS (step, from_state, to_state)")
+    ends = states.selectExpr(
+        "matricula", "stack(2, step, state, NULL, step - 1, NULL, state) AS (step, from_state, to_state)"
+    )
     moves = (
         ends.where(F.col("step").between(0, len(standing.periods) - 2))
         .groupBy("step", "matricula")

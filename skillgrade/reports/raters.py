@@ -18,7 +18,9 @@ _RATER = "matricula_calificador"
 
 def _values(ratings: DataFrame) -> DataFrame:
     usable = ratings.where(on_scale()).dropna(subset=["matricula", _RATER, "capacidad"])
-    return usable.withColumn("capacidad", fold("capacidad")).groupBy(*_UNIT, _RATER).agg(F.max("n_nivel").alias("value"))
+    return (
+        usable.withColumn("capacidad", fold("capacidad")).groupBy(*_UNIT, _RATER).agg(F.max("n_nivel").alias("value"))
+    )
 
 
 def measure_leniency(ratings: DataFrame) -> DataFrame:

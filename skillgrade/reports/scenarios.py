@@ -21,14 +21,21 @@ _ASSESSMENT = ["fk_fecha", *KEYED_ASSESSMENT]
 
 
 def vary_thresholds(
-    standing: Standing, catalog: Catalog, shares_pct: Sequence[int] = (25, 50, 75, 100), min_counts: Sequence[int] = (1, 2, 3)
+    standing: Standing,
+    catalog: Catalog,
+    shares_pct: Sequence[int] = (25, 50, 75, 100),
+    min_counts: Sequence[int] = (1, 2, 3),
 ) -> DataFrame:
     """Assessments per period and domain level under each combination of the ladder's two parameters.
 
     Assessments with equal counters fare alike in every scenario, so each distinct case is scored once.
     """
-    pooled = pool(add_up(KeyedRatings.from_staging(standing, catalog).capability_tallies(), standard_key(WAREHOUSE)), WAREHOUSE)
-    cases = pooled.groupBy("fk_fecha", "domain_level", *REQUIREMENTS, *CAPABILITY_COUNTERS).agg(F.sum("n_domain_rows").alias("n"))
+    pooled = pool(
+        add_up(KeyedRatings.from_staging(standing, catalog).capability_tallies(), standard_key(WAREHOUSE)), WAREHOUSE
+    )
+    cases = pooled.groupBy("fk_fecha", "domain_level", *REQUIREMENTS, *CAPABILITY_COUNTERS).agg(
+        F.sum("n_domain_rows").alias("n")
+    )
     rescored = (
         cases.withColumn("share_pct", F.explode(F.lit(list(shares_pct))))
         .withColumn("min_count", F.explode(F.lit(list(min_counts))))
@@ -73,7 +80,9 @@ def score_both_ways(standing: Standing, catalog: Catalog) -> DataFrame:
     sheets = Sheets(
         named.capabilities.selectExpr(*as_sheet, "capacidad"),
         named.behaviours.selectExpr(*as_sheet, "comportamiento AS competencia"),
-        catalog.entries().selectExpr("rol", "chapter", "capacidad", "upper(rtrim(tipo_capacidad)) AS subcategoria_capacidad"),
+        catalog.entries.selectExpr(
+            "rol", "chapter", "capacidad", "upper(rtrim(tipo_capacidad)) AS subcategoria_capacidad"
+        ),
         catalog.is_small,
     )
     workbook = score_people(sheets.evidence(), WORKBOOK).selectExpr(

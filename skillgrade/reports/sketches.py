@@ -24,7 +24,8 @@ def summarise_coverage(ratings: DataFrame) -> DataFrame:
     """Per period and folded chapter, the number of ratings and HyperLogLog sketches of who took part."""
     # The sketch ignores empty text, which is an id like any other here, so it is fed hashes.
     sketches = (
-        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS).alias(name) for name, column in _IDS.items()
+        F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _HLL_BITS).alias(name)
+        for name, column in _IDS.items()
     )
     return ratings.groupBy("fecha", fold("chapter").alias("chapter")).agg(F.count("*").alias("n_ratings"), *sketches)
 
@@ -33,7 +34,9 @@ def combine_coverage(summaries: DataFrame) -> DataFrame:
     """Distinct people and raters by period and chapter, by either and in all, from any union of summaries."""
     grain = F.get(F.lit(["period_chapter", "period", "chapter", "all"]), F.grouping_id().cast("int"))
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _IDS)
-    combined = summaries.cube("fecha", "chapter").agg(grain.alias("grain"), F.sum("n_ratings").alias("n_ratings"), *estimates)
+    combined = summaries.cube("fecha", "chapter").agg(
+        grain.alias("grain"), F.sum("n_ratings").alias("n_ratings"), *estimates
+    )
     return combined.select("grain", "fecha", "chapter", "n_ratings", *_IDS)
 
 
@@ -43,7 +46,8 @@ def estimate_score_percentiles(ratings: DataFrame, percentiles: tuple[int, ...]
     scores = usable.groupBy("fecha", fold("chapter").alias("chapter"), "matricula").agg(F.avg("n_nivel").alias("score"))
     estimates = F.percentile_approx("score", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
     return scores.groupBy("fecha", "chapter").agg(
-        F.count("*").alias("n_people"), *(estimates[place].alias(f"p{value}") for place, value in enumerate(percentiles))
+        F.count("*").alias("n_people"),
+        *(estimates[place].alias(f"p{value}") for place, value in enumerate(percentiles)),
     )
 
 
@@ -57,10 +61,12 @@ def find_heavy_ids(staging: Staging, share: float = 0.01) -> DataFrame:
     tracked = max(_TRACKED_IDS, int(50 / share))
     columns = _IDS.values()
     lanes = staging.ratings().withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy("lane").agg(
-        F.count("*").alias("n_total"), *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns)
+        F.count("*").alias("n_total"),
+        *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
     )
     frequent = (
-        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {int(1 / cut) + 2}) AS {name}") for name in columns
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {int(1 / cut) + 2}) AS {name}")
+        for name in columns
     )
     merged = lanes.groupBy(F.lit("all")).agg(F.sum("n_total").alias("n_total"), *frequent)
     counts = merged.unpivot("n_total", list(columns), "id_column", "ids").selectExpr(
@@ -71,7 +77,9 @@ def find_heavy_ids(staging: Staging, share: float = 0.01) -> DataFrame:
 
 def approx_people_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct people and raters at four grains, from stored summaries that can be combined."""
-    return combine_coverage(materialize(summarise_coverage(read_table(spark, data_dir, "resultado_capacidad")), "coverage"))
+    return combine_coverage(
+        materialize(summarise_coverage(read_table(spark, data_dir, "resultado_capacidad")), "coverage")
+    )
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ CORE_SKILL = ("fk_fecha", "fk_chapter", "capacidad")
 
 def core_ratings(standing: Standing, catalog: Catalog) -> DataFrame:
     """Valid ratings of known people on capabilities that are core to their role, by folded name."""
-    weighted = KeyedRatings.from_staging(standing.identified().where(on_scale()), catalog).weighted()
+    weighted = KeyedRatings.from_staging(standing.identified().where(on_scale()), catalog).capabilities
     return weighted.where("as_core > 0").withColumn("capacidad", F.col("capacidad_key"))
 
 
@@ -34,7 +34,9 @@ def rank_gaps(standing: Standing, catalog: Catalog) -> DataFrame:
         F.count_if(F.col("n_nivel") < COMPETENT).alias("n_below"),
         F.avg("n_nivel").alias("mean_level"),
     )
-    return gaps.withColumn("gap_rank", F.rank().over(Window.partitionBy("fk_fecha", "fk_chapter").orderBy(F.desc("n_below"))))
+    return gaps.withColumn(
+        "gap_rank", F.rank().over(Window.partitionBy("fk_fecha", "fk_chapter").orderBy(F.desc("n_below")))
+    )
 
 
 def find_thin_teams(standing: Standing, catalog: Catalog, min_members: int = 3) -> DataFrame:
@@ -57,7 +59,9 @@ def find_thin_teams(standing: Standing, catalog: Catalog, min_members: int = 3)
 
 def rank_experts(ratings: DataFrame, top: int = 10) -> DataFrame:
     """The people with the highest mean from other raters, per period and folded capability."""
-    by_others = ratings.where(on_scale() & (F.col("matricula") != F.col("matricula_calificador")) & F.isnotnull("capacidad"))
+    by_others = ratings.where(
+        on_scale() & (F.col("matricula") != F.col("matricula_calificador")) & F.isnotnull("capacidad")
+    )
     means = by_others.groupBy("fecha", fold("capacidad").alias("capacidad"), "matricula").agg(
         F.avg("n_nivel").alias("mean_level"), F.count("*").alias("n_ratings")
     )

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillgrade.functions.ladders import REQUIREMENTS
 from skillgrade.functions.text import fold
+from skillgrade.operators.groups import aggregate
 from skillgrade.operators.joins import broadcast_if, fits_broadcast, join_null_safe
 from skillgrade.sources.tables import read_tables
 
@@ -17,6 +20,7 @@ COMPLEMENTARY = "Complementaria"
 DIMENSIONS = ("chapter", "capacidad", "comportamiento")
 ROLE = ("chapter_key", "rol_key")
 ENTRY = (*ROLE, "capacidad_key")
+WEIGHTS = tuple(REQUIREMENTS.values())
 
 
 @dataclass(frozen=True)
@@ -62,14 +66,8 @@ class Catalog:
         )
 
     def with_keys(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Look names up. An unknown name gives a null key; one under several keys gives a row for each.
-
-        The name column then holds the dimension's own spelling.
-        """
-        for name in names:
-            folded = rows.withColumn(f"{name}_key", fold(name)).drop(name)
-            rows = folded.join(self.lookup(self.dimension(name)), f"{name}_key", "left")
-        return rows
+        """Look names up. An unknown name gives a null key; one under several keys gives a row for each."""
+        return self._with_keys_of_folded(rows.withColumns({f"{name}_key": fold(name) for name in names}), *names)
 
     def with_names(self, rows: DataFrame, *names: str) -> DataFrame:
         """Look keys up. An unknown key gives a null name."""
@@ -77,43 +75,64 @@ class Catalog:
             rows = rows.join(self.lookup(self.dimension(name)), f"fk_{name}", "left")
         return rows
 
+    @cached_property
     def entries(self) -> DataFrame:
         """The rows in force, with names. Repeated rows stay repeated, and count as often."""
-        current = self.versions.where("fk_fecha_fin IS NULL")
-        if self.is_small:
-            # In one partition, the aggregates over a small catalog need no shuffle.
-            current = current.coalesce(1)
-        named = self.with_names(current, "chapter", "capacidad").withColumn("rol_key", fold("rol"))
-        return named.withColumnRenamed("subcategoria_capacidad", "tipo_capacidad")
-
+        named = self.with_names(self._gathered(self.versions.where("fk_fecha_fin IS NULL")), "chapter", "capacidad")
+        category = fold("subcategoria_capacidad")
+        flags = {
+            "as_core": category.eqNullSafe(CORE.lower()).cast("bigint"),
+            "as_complementary": category.eqNullSafe(COMPLEMENTARY.lower()).cast("bigint"),
+        }
+        return named.withColumns({"rol_key": fold("rol"), "tipo_capacidad": F.col("subcategoria_capacidad"), **flags})
+
+    @cached_property
     def weights(self) -> DataFrame:
         """How many times a role lists a capability ``as_core`` and ``as_complementary``."""
-        return self._count_categories(ENTRY, "as_core", "as_complementary")
+        return aggregate(self.entries, [*self.scope, *ENTRY], {weight: F.sum(weight) for weight in WEIGHTS})
 
+    @cached_property
     def requirements(self) -> DataFrame:
         """How many core and complementary rows each role has."""
-        return self._count_categories(ROLE, "n_cores", "n_complementarias")
+        totals = {name: F.sum(weight) for name, weight in REQUIREMENTS.items()}
+        return aggregate(self.entries, [*self.scope, *ROLE], totals)
 
-    def with_weights(self, ratings: DataFrame) -> DataFrame:
-        """Add each rating's two weights, which are 0 if the role does not list the capability."""
-        weighted = ratings.join(self.lookup(self.weights()), [*self.scope, *ENTRY], "left")
-        return weighted.fillna(0, ["as_core", "as_complementary"])
+    def with_standards(self, ratings: DataFrame) -> DataFrame:
+        """Add the weights and the role's requirements to ratings that have the three folded names.
 
-    def with_requirements(self, ratings: DataFrame) -> DataFrame:
-        """Add the role's requirements. They stay null for an uncatalogued role, which then meets no rung."""
-        return ratings.join(self.lookup(self.requirements()), [*self.scope, *ROLE], "left")
+        The weights are 0 if the role does not list the capability. The requirements stay null for an
+        uncatalogued role, which then meets no rung.
+        """
+        weighted = ratings.join(self.lookup(self.weights), [*self.scope, *ENTRY], "left").fillna(0, WEIGHTS)
+        return weighted.join(self.lookup(self.requirements), [*self.scope, *ROLE], "left")
+
+    def resolve(self, ratings: DataFrame) -> DataFrame:
+        """Add keys, folded names, weights and requirements to staged capability ratings.
+
+        Folding three names and looking them up four times is most of the cost of scoring. Nearly all
+        ratings are spelled just like the catalog, and those get every answer from a single lookup.
+        """
+        names = ("chapter", "rol", "capacidad")
+        if not self.is_small:
+            return self.with_standards(
+                self.with_keys(ratings, "chapter", "capacidad").withColumn("rol_key", fold("rol"))
+            )
+        answers = ("fk_chapter", "fk_capacidad", *ENTRY, *WEIGHTS, *REQUIREMENTS)
+        known = self._unambiguous_entries().selectExpr(
+            *self.scope, *names, *(f"{name} AS known_{name}" for name in answers)
+        )
+        tried = ratings.join(self.lookup(known.distinct()), [*self.scope, *names], "left")
+        folded = tried.withColumns({f"{name}_key": F.when(F.isnull("known_as_core"), fold(name)) for name in names})
+        looked_up = self.with_standards(self._with_keys_of_folded(folded, "chapter", "capacidad"))
+        return looked_up.selectExpr(
+            *ratings.columns, *(f"coalesce(known_{name}, {name}) AS {name}" for name in answers)
+        )
 
     def with_categories(self, ratings: DataFrame) -> DataFrame:
-        """One row per rating and matching entry, with ``tipo_capacidad`` and weights of 0 or 1."""
+        """One row per resolved rating and matching entry, with its ``tipo_capacidad`` and weights of 0 or 1."""
         keys = [*self.scope, *ENTRY]
-        category = fold("tipo_capacidad")
-        entries = self.entries().select(
-            *keys,
-            "tipo_capacidad",
-            (category == CORE.lower()).cast("bigint").alias("as_core"),
-            (category == COMPLEMENTARY.lower()).cast("bigint").alias("as_complementary"),
-        )
-        return ratings.join(self.lookup(entries), keys, "left").fillna(0, ["as_core", "as_complementary"])
+        entries = self.lookup(self.entries.select(*keys, "tipo_capacidad", *WEIGHTS))
+        return ratings.drop(*WEIGHTS).join(entries, keys, "left").fillna(0, WEIGHTS)
 
     def as_of(self, periods: Sequence[int]) -> "Catalog":
         """The catalog that gives each of ``periods`` the versions that held at the time.
@@ -131,19 +150,32 @@ class Catalog:
         in_force = by_period.withColumn("fk_fecha_fin", F.lit(None).cast("int"))
         return replace(self.with_versions(in_force), scope=("fk_fecha",))
 
-    def _count_categories(self, keys: Sequence[str], core: str, complementary: str) -> DataFrame:
-        category = fold("tipo_capacidad")
-        return self.entries().groupBy(*self.scope, *keys).agg(
-            F.count_if(category == CORE.lower()).alias(core),
-            F.count_if(category == COMPLEMENTARY.lower()).alias(complementary),
-        )
+    def _with_keys_of_folded(self, rows: DataFrame, *names: str) -> DataFrame:
+        for name in names:
+            rows = rows.join(self.lookup(self.dimension(name).drop(name)), f"{name}_key", "left")
+        return rows
+
+    def _unambiguous_entries(self) -> DataFrame:
+        """The entries whose names each stand under one key only, with their weights and requirements."""
+        entry, role = (Window.partitionBy(*self.scope, *keys) for keys in (ENTRY, ROLE))
+        weights = {weight: F.sum(weight).over(entry) for weight in WEIGHTS}
+        requirements = {name: F.sum(weight).over(role) for name, weight in REQUIREMENTS.items()}
+        entries = self.entries.withColumns(weights | requirements)
+        for name in ("chapter", "capacidad"):
+            repeated = self._gathered(self.dimension(name)).groupBy(f"{name}_key").count().where("count > 1")
+            entries = entries.join(self.lookup(repeated), f"{name}_key", "left_anti")
+        return entries
+
+    def _gathered(self, table: DataFrame) -> DataFrame:
+        """A table that was measured to be small goes into one partition, where grouping needs no shuffle."""
+        return table.coalesce(1) if self.is_small else table
 
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows without an end date, with chapter and capability names in place of keys."""
-    return Catalog.open(spark, data_dir).entries().select("chapter", "rol", "capacidad", "tipo_capacidad")
+    return Catalog.open(spark, data_dir).entries.select("chapter", "rol", "capacidad", "tipo_capacidad")
 
 
 def role_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of core and complementary capabilities of each chapter and role, by folded name."""
-    return Catalog.open(spark, data_dir).requirements().withColumnsRenamed({"chapter_key": "chapter", "rol_key": "rol"})
+    return Catalog.open(spark, data_dir).requirements.withColumnsRenamed({"chapter_key": "chapter", "rol_key": "rol"})

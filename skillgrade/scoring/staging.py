@@ -45,7 +45,9 @@ class Staging:
         return Staging(*read_tables(spark, data_dir, *(f"resultado_{kind}" for kind in KINDS)))
 
     def where(self, condition: Column | str) -> Self:
-        return replace(self, capabilities=self.capabilities.where(condition), behaviours=self.behaviours.where(condition))
+        return replace(
+            self, capabilities=self.capabilities.where(condition), behaviours=self.behaviours.where(condition)
+        )
 
     def only(self, load_ids: Iterable[int | None]) -> Self:
         """The given loads. The ids are literals, so the scan skips the other loads' files."""
@@ -61,7 +63,8 @@ class Staging:
     def ratings(self) -> DataFrame:
         """Both tables as one, with their ``kind`` and the rated name as ``item``."""
         return stack(
-            rows.withColumnRenamed(kind, "item").withColumn("kind", F.lit(kind)) for kind, rows in self.by_kind().items()
+            rows.withColumnRenamed(kind, "item").withColumn("kind", F.lit(kind))
+            for kind, rows in self.by_kind().items()
         )
 
     def verdicts(self) -> DataFrame:

@@ -17,7 +17,7 @@ from skillgrade.functions.text import fold
 from skillgrade.operators.groups import shared, with_group_totals
 from skillgrade.operators.joins import stack
 from skillgrade.schemas import BEHAVIOUR_FACT, CAPABILITY_FACT, OVERALL_FACT
-from skillgrade.scoring.catalog import Catalog
+from skillgrade.scoring.catalog import WEIGHTS, Catalog
 from skillgrade.scoring.pooling import score_assessments, score_people, tally
 from skillgrade.scoring.profiles import WAREHOUSE
 from skillgrade.scoring.staging import Staging, open_warehouse
@@ -25,30 +25,26 @@ from skillgrade.scoring.staging import Staging, open_warehouse
 
 @dataclass(frozen=True)
 class KeyedRatings:
-    """Ratings with their dimension keys, ready to be scored. Each load and period is scored on its own."""
+    """Ratings that are ready to be scored. Each load and period is scored on its own.
+
+    Both kinds have their dimension keys. The capability ratings also have folded names, weights and
+    their role's requirements.
+    """
 
     capabilities: DataFrame
     behaviours: DataFrame
-    catalog: Catalog
 
     @classmethod
     def from_staging(cls, staging: Staging, catalog: Catalog) -> "KeyedRatings":
-        capabilities, behaviours = (
-            catalog.with_keys(rows.withColumnRenamed("fecha", "fk_fecha"), "chapter", kind)
-            for kind, rows in staging.by_kind().items()
-        )
-        return cls(capabilities.withColumn("rol_key", fold("rol")), behaviours, catalog)
+        capabilities, behaviours = (rows.withColumnRenamed("fecha", "fk_fecha") for rows in staging.by_kind().values())
+        return cls(catalog.resolve(capabilities), catalog.with_keys(behaviours, "chapter", "comportamiento"))
 
     @classmethod
     def from_facts(cls, capabilities: DataFrame, behaviours: DataFrame, catalog: Catalog) -> "KeyedRatings":
         """Take the ratings back from stored facts. A stored period holds one load, so its id is left null."""
         no_load = F.lit(None).cast("bigint")
-        named = catalog.with_names(capabilities, "chapter", "capacidad")
-        return cls(
-            named.withColumns({"id_carga": no_load, "rol_key": fold("rol")}),
-            behaviours.withColumn("id_carga", no_load),
-            catalog,
-        )
+        named = catalog.with_names(capabilities, "chapter", "capacidad").withColumn("rol_key", fold("rol"))
+        return cls(*(rows.withColumn("id_carga", no_load) for rows in (catalog.with_standards(named), behaviours)))
 
     def capability_rows(self) -> DataFrame:
         """The rows of the capability fact, with their load."""
@@ -58,13 +54,9 @@ class KeyedRatings:
         """The rows of the behaviour fact that raters gave, with their load."""
         return self.behaviours.withColumn("nivel", rating_label("n_nivel")).select("id_carga", *BEHAVIOUR_FACT)
 
-    def weighted(self) -> DataFrame:
-        """The capability ratings with the number of times each counts as core and as complementary."""
-        return self.catalog.with_weights(self.capabilities)
-
     def capability_evidence(self) -> DataFrame:
-        return self.catalog.with_requirements(self.weighted()).selectExpr(
-            *WAREHOUSE.assessment_key, "n_nivel AS capability_level", *REQUIREMENTS, *REQUIREMENTS.values()
+        return self.capabilities.selectExpr(
+            *WAREHOUSE.assessment_key, "n_nivel AS capability_level", *REQUIREMENTS, *WEIGHTS
         )
 
     def evidence(self) -> DataFrame:
@@ -110,13 +102,13 @@ def domain_rows(scores: DataFrame) -> DataFrame:
     return rows.withColumn("fk_comportamiento", F.lit(DOMAIN_KEY).cast("bigint")).select("id_carga", *BEHAVIOUR_FACT)
 
 
-def explain_capabilities(ratings: KeyedRatings) -> DataFrame:
+def explain_capabilities(ratings: KeyedRatings, catalog: Catalog) -> DataFrame:
     """One row per rating and matching catalog entry, with the requirements and the person's counters."""
-    catalog = ratings.catalog
-    categorised = catalog.with_requirements(catalog.with_categories(ratings.capabilities))
-    evidence = categorised.withColumn("capability_level", F.col("n_nivel"))
-    counted = with_group_totals(evidence, WAREHOUSE.person_key, capability_counts(), WAREHOUSE.assessment)
-    return counted.select(
+    evidence = ratings.capabilities.drop("capacidad").withColumn("capability_level", F.col("n_nivel"))
+    counted = with_group_totals(
+        catalog.with_categories(evidence), WAREHOUSE.person_key, capability_counts(), WAREHOUSE.assessment
+    )
+    return catalog.with_names(counted.drop("capacidad_key"), "capacidad").select(
         *WAREHOUSE.assessment_key, "capacidad", "tipo_capacidad", "n_nivel", *REQUIREMENTS, *CAPABILITY_COUNTERS
     )
 
@@ -139,7 +131,8 @@ def capability_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capability_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence behind each domain level, rating by rating."""
-    return explain_capabilities(_all_loads(spark, data_dir))
+    staging, catalog = open_warehouse(spark, data_dir)
+    return explain_capabilities(KeyedRatings.from_staging(staging, catalog), catalog)
 
 
 def domain_level_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillgrade.functions.ladders import BEHAVIOUR_COUNTERS, CAPABILITY_COUNTERS, REQUIREMENTS
 from skillgrade.functions.levels import DOMAIN_NAME
 from skillgrade.functions.text import sheet_key
 from skillgrade.operators.groups import SALT, with_positions
 from skillgrade.operators.joins import broadcast_if, fits_broadcast, join_null_safe, stack
 from skillgrade.schemas import NAMED_ASSESSMENT
-from skillgrade.scoring.pooling import attach_slices, pool_slices, score_assessments, tally
+from skillgrade.scoring.pooling import add_up, attach_slices, pool, pool_slices, score_assessments, tally
 from skillgrade.scoring.profiles import WORKBOOK
 from skillgrade.sources.tables import read_tables
 
@@ -147,6 +148,19 @@ def in_sheet_order(results: DataFrame) -> DataFrame:
     return numbered.select("source_file", "position", *NAMED_ASSESSMENT, *values)
 
 
+def explain_people(sheets: Sheets) -> DataFrame:
+    """One row per file and person with all the counters that the two ladders read, and the levels they give."""
+    pooled = pool(add_up(sheets.tallies(), WORKBOOK.person_key), WORKBOOK)
+    return pooled.select(
+        *WORKBOOK.person_key, *REQUIREMENTS, *CAPABILITY_COUNTERS, "domain_level", *BEHAVIOUR_COUNTERS, "overall_level"
+    ).fillna(0, list(REQUIREMENTS))
+
+
+def workbook_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence behind each person's two levels in each workbook, which the result sheets leave out."""
+    return explain_people(Sheets.open(spark, data_dir))
+
+
 def domain_level_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's capability ratings with their category and the person's domain level."""
     sheets = Sheets.open(spark, data_dir)

@@ -9,6 +9,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from itertools import batched
+from operator import methodcaller
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -100,16 +101,25 @@ def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> Dat
     return spark.range(1, numPartitions=1).mapInArrow(listing, LISTING)
 
 
+def for_each_partition(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Like ``foreachPartition``, with the rows as Arrow batches. A task may run more than once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
 def unpack(archive: DataFrame, folder: str) -> None:
     """Lay rows of ``ruta`` and ``contenido`` out as files under ``folder``. Existing files are kept."""
     qualified = Folder(archive.sparkSession, folder).uri
 
-    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> None:
         for batch in batches:
             for name, content in zip(batch["ruta"].to_pylist(), batch["contenido"]):
                 if ".." in name.split("/"):
                     raise ValueError(f"{name!r} leads out of the folder")
-                create_file(f"{qualified}/{name}", lambda stream: stream.write(content.as_buffer()))
-            yield batch.select(["ruta"])
+                create_file(f"{qualified}/{name}", methodcaller("write", content.as_buffer()))
 
-    archive.select("ruta", "contenido").mapInArrow(lay_out, "ruta string").write.format("noop").mode("append").save()
+    for_each_partition(archive.select("ruta", "contenido"), lay_out)

@@ -55,12 +55,23 @@ class Inbox:
     scan: WorkbookScan
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, sheets: Sequence[SheetSpec] = RATING_SHEETS) -> "Inbox":
-        """List the folder and read every input once. An unusable file is noted and stops nothing."""
+    def read(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        sheets: Sequence[SheetSpec] = RATING_SHEETS,
+        only: DataFrame | None = None,
+    ) -> "Inbox":
+        """List the folder and read every input once, or ``only`` those named as its ``source_file``.
+
+        An unusable file is noted and stops nothing.
+        """
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"there is no input folder {folder}")
-        input_bytes = F.sum(F.when(is_input("name"), F.col("n_bytes")))
-        files, listed = materialize_measured(list_files(spark, folder, recursive=True), "files", size=input_bytes)
+        listing = list_files(spark, folder, recursive=True)
+        if only is not None:
+            listing = listing.join(only.selectExpr("source_file AS name"), "name", "left_semi")
+        files, listed = materialize_measured(listing, "files", size=F.sum(F.when(is_input("name"), F.col("n_bytes"))))
         inputs = spread(files.where(is_input("name")).withColumnRenamed("name", "source_file"), listed["size"])
         unusable = F.count_if(F.col("status") != OK)
         records, found = materialize_measured(scan_workbooks(inputs, sheets).records, "cells", unusable=unusable)
@@ -86,7 +97,9 @@ def read_catalog(spark: SparkSession, path: str, sheet: SheetSpec = CATALOG_SHEE
     location = Folder(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"there is no catalog workbook {path}")
-    file = literal_table(spark, [{"source_file": path, "path": location.uri}], {"source_file": "string", "path": "string"})
+    file = literal_table(
+        spark, [{"source_file": path, "path": location.uri}], {"source_file": "string", "path": "string"}
+    )
     records, found = materialize_measured(
         scan_workbooks(file, [sheet]).records, "catalog", fault=F.max("reason"), headers=F.to_json(F.max("extras.name"))
     )
@@ -120,7 +133,9 @@ def workbook_read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         ratings_in(inbox.scan, sheet).withColumnRenamed(item, "item").withColumn("sheet", F.lit(sheet.name))
         for sheet, item in zip(sheets, ("capacidad", "competencia"))
     )
-    return rows.select("source_file", "sheet", "row_index", *NAMED_ASSESSMENT, "item", "n_nivel", *map(str.lower, notes))
+    return rows.select(
+        "source_file", "sheet", "row_index", *NAMED_ASSESSMENT, "item", "n_nivel", *map(str.lower, notes)
+    )
 
 
 def workbook_read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,11 @@ OK, UNREADABLE, MISSING_SHEET, MISSING_COLUMN = "ok", "unreadable", "missing_she
 # The undeclared cells of a row, in the order of the sheet's columns.
 EXTRAS = "array<struct<name:string,text:string,is_number:boolean>>"
 
-_SCAN = f"source_file string, status string, reason string, sheet string, row_index bigint, cells array<string>, extras {EXTRAS}"
+# A scan gives one record per file, with its status, and one per sheet row, with its cells.
+_SCAN = (
+    "source_file string, status string, reason string, "
+    f"sheet string, row_index bigint, cells array<string>, extras {EXTRAS}"
+)
 _SCAN_TYPES = {
     **dict.fromkeys(("source_file", "status", "reason", "sheet"), pa.string()),
     "row_index": pa.int64(),
@@ -75,7 +79,7 @@ class WorkbookScan:
         return self.records.where(F.col("sheet") == spec.name)
 
 
-def spread(files: DataFrame, total_bytes: int | None) -> DataFrame:
+def spread(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
     """Deal a list of files out to enough tasks to fill the cluster and keep each task short."""
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total_bytes or 0) / _BYTES_PER_TASK))
     return files.repartition(tasks, "path")
@@ -122,7 +126,9 @@ def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec]) -> Iter
 def _verdict(sheets: dict[str, list[list]], specs: Sequence[SheetSpec]) -> tuple[str, str | None]:
     if absent := [spec.name for spec in specs if spec.name not in sheets]:
         return MISSING_SHEET, f"no sheet {', '.join(absent)}"
-    if absent := [f"{spec.name}.{name}" for spec in specs for name in spec.required if name not in sheets[spec.name][0]]:
+    if absent := [
+        f"{spec.name}.{name}" for spec in specs for name in spec.required if name not in sheets[spec.name][0]
+    ]:
         return MISSING_COLUMN, f"no column {', '.join(absent)}"
     return OK, None
 

@@ -1,6 +1,7 @@
 """A distributed xlsx sink: Spark routes, orders and renders the rows, and tasks only pack them."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -9,23 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrade.session import send_with_tasks
-from skillgrade.sources.files import create_file, open_file
+from skillgrade.sources.files import create_file, for_each_partition, open_file
 from skillgrade.sources.xlsx import MAX_ROWS, read_stamp, write_workbook
 
 send_with_tasks(__name__)
 
 _ROWS_PER_PIECE = 1_000
 
-_COLUMN_LETTERS = """concat(if(place < 702, '', chr(65 + (place - 702) div 676)),
-                            if(place < 26, '', chr(65 + (place - 26) div 26 % 26)),
-                            chr(65 + place % 26))"""
-_ESCAPED_TEXT = r"replace(replace(replace(replace(cell.text, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\r', '&#13;')"
-# Text is always an inline string, so nothing that a rater typed can become a number or a formula.
-_CELL_XML = f"""concat('<c r="', {_COLUMN_LETTERS}, row_label, CASE
-    WHEN cell.is_number THEN concat('"><v>', cell.text, '</v></c>')
-    WHEN cell.text != '' THEN concat('" t="inlineStr"><is><t xml:space="preserve">', {_ESCAPED_TEXT}, '</t></is></c>')
-    END)"""
-_ROW_XML = f"""concat('<row r="', row_label, '">', array_join(transform(cells, (cell, place) -> {_CELL_XML}), ''), '</row>')"""
+# Stands for the row's number until that is known. Escaped text cannot contain it.
+_ROW_NO = "<>"
+
+# For each of a column's up to three letters: the first column that has it, and how many columns share one.
+_LETTERS = ((702, 676), (26, 26), (0, 1))
+
+# XML's own escapes. It cannot hold most control characters at all, so the xlsx format spells those
+# _xHHHH_, and likewise the "_" of any text that could be taken for such a spelling.
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
+_UNWRITABLE = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
 
 
 def text_cell(text: Column | str) -> Column:
@@ -38,45 +39,77 @@ def number_cell(name: str) -> Column:
     return F.expr(f"named_struct('text', CAST(`{name}` AS string), 'is_number', abs(double(`{name}`)) < double('inf'))")
 
 
-def write_workbooks(rows: DataFrame, targets: DataFrame, sheet_names: Sequence[str], order: Sequence[str], stamp: str) -> int:
-    """Write one new workbook per row of ``targets``, and return how many sheet rows that took.
+def _row_xml(cells: str) -> Column:
+    """An array of cells as a ``<row>``. Text is always an inline string, so it never becomes a number or formula."""
+
+    def cell_xml(cell: Column, place: Column) -> Column:
+        letters = F.concat(
+            *(
+                F.when(place >= start, F.char(65 + F.floor((place - start) / run) % 26)).otherwise("")
+                for start, run in _LETTERS
+            )
+        )
+        text = cell["text"]
+        for character, entity in _ENTITIES.items():
+            text = F.replace(text, F.lit(character), F.lit(entity))
+        content = F.when(cell["is_number"], F.concat(F.lit("><v>"), cell["text"], F.lit("</v></c>"))).when(
+            cell["text"] != "",
+            F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is></c>")),
+        )
+        return F.concat(F.lit('<c r="'), letters, F.lit(f'{_ROW_NO}"'), content)
+
+    return F.concat(F.lit(f'<row r="{_ROW_NO}">'), F.array_join(F.transform(cells, cell_xml), ""), F.lit("</row>"))
+
+
+def _spelled_out(xml: Column) -> Column:
+    """Cut the text before each unwritable character, and spell that character by its code."""
 
-    ``targets`` gives each ``source_file`` its ``path``. ``rows`` holds the ``cells`` of every sheet
-    row, headers included, with ``source_file``, ``sheet_no`` from 1 and the ``order`` columns.
+    def spell(piece: Column, place: Column) -> Column:
+        return F.when(place == 0, piece).otherwise(
+            F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
+        )
 
-    A task streams each file's sorted rows into the archive, so its memory does not grow with the
-    file. Meeting a file with the same ``stamp`` means that an earlier attempt finished it; meeting any
-    other file is an error.
+    return F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), spell), "")
+
+
+def write_workbooks(
+    rows: DataFrame, targets: DataFrame, sheet_names: Sequence[str], order: Sequence[str], stamp: str
+) -> None:
+    """Write one new workbook per row of ``targets``, which gives each ``source_file`` its ``path``.
+
+    ``rows`` holds the ``cells`` of every sheet row, headers included, with ``source_file``,
+    ``sheet_no`` from 1 and the ``order`` columns.
+
+    A file is one archive, so one task must write it, but the format bounds its rows. They are rendered
+    before they meet, and the task streams them into the archive in constant memory. Finding a file
+    with the same ``stamp`` means that an earlier attempt finished it; finding any other is an error.
     """
     row_no = F.row_number().over(Window.partitionBy("source_file", "sheet_no").orderBy(*order))
     too_long = F.raise_error(F.format_string(f"a result sheet of %s has more than {MAX_ROWS} rows", "source_file"))
-    rendered = (
-        rows.repartition("source_file")
+    label = F.when(F.col("row_no") > MAX_ROWS, too_long).otherwise(F.col("row_no").cast("string"))
+    lines = (
+        rows.select("source_file", "sheet_no", *order, _spelled_out(_row_xml("cells")).alias("xml"))
+        .repartition("source_file")
         .join(targets.select("source_file", "path"), "source_file")
         .withColumn("row_no", row_no)
-        .withColumn("row_label", F.when(F.col("row_no") > MAX_ROWS, too_long).otherwise(F.col("row_no").cast("string")))
         .sortWithinPartitions("source_file", "sheet_no", *order)
-        .selectExpr("path", "sheet_no", f"{_ROW_XML} AS xml")
+        .select("path", "sheet_no", F.replace("xml", F.lit(_ROW_NO), label))
     )
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = []
-
-        def lines() -> Iterator[tuple]:
-            for batch in batches:
-                sizes.append(batch.num_rows)
-                yield from zip(*(column.to_pylist() for column in batch.columns))
-
-        for path, of_file in groupby(lines(), itemgetter(0)):
+    def pack(batches: Iterator[pa.RecordBatch]) -> None:
+        in_order = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
+        for path, of_file in groupby(in_order, itemgetter(0)):
             sheets = (
                 (sheet_names[sheet_no - 1], map("".join, batched(map(itemgetter(2), of_sheet), _ROWS_PER_PIECE)))
                 for sheet_no, of_sheet in groupby(of_file, itemgetter(1))
             )
-            if not create_file(path, lambda stream: write_workbook(stream, sheets, stamp)) and not _has_stamp(path, stamp):
+            if (
+                not create_file(path, partial(write_workbook, sheets=sheets, stamp=stamp))
+                and not _has_stamp(path, stamp)
+            ):
                 raise FileExistsError(f"{path} was not written by this run and is left as it is")
-        yield pa.record_batch({"n_rows": [sum(sizes)]})
 
-    return rendered.mapInArrow(pack, "n_rows bigint").agg(F.sum("n_rows")).first()[0] or 0
+    for_each_partition(lines, pack)
 
 
 def still_unwritten(targets: DataFrame, stamp: str) -> DataFrame:
@@ -84,7 +117,9 @@ def still_unwritten(targets: DataFrame, stamp: str) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not _has_stamp(path, stamp) for path in batch["path"].to_pylist()], pa.bool_()))
+            yield batch.filter(
+                pa.array([not _has_stamp(path, stamp) for path in batch["path"].to_pylist()], pa.bool_())
+            )
 
     return targets.mapInArrow(check, targets.schema)
 

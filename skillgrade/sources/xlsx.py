@@ -21,7 +21,16 @@ MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
 # What a damaged, encrypted or foreign file raises while it is taken apart in memory.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # Namespaces and content types of Office Open XML (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -29,9 +38,8 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATIONS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
-# Characters that XML cannot hold travel as _xHHHH_, and so does the "_" of text that looks like that.
+# Characters that XML cannot hold are spelled _xHHHH_. Half a surrogate pair is no character, and stays as it is.
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
-_TO_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
 
 
 class Number(str):
@@ -47,39 +55,38 @@ class Workbook:
             raise ValueError(f"{damaged} is damaged")
         main = dict(self._relations("").values())["officeDocument"]
         relations = self._relations(main)
+        book = ElementTree.fromstring(self._archive.read(main))
+        self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("si", "row", "is", "v", "t", "r")}
         self.sheets = {}
-        for sheet in ElementTree.fromstring(self._archive.read(main)).iterfind("{*}sheets/{*}sheet"):
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (relation,) = (value for name, value in sheet.items() if name.endswith("}id"))
             self.sheets[sheet.get("name")] = self._archive.getinfo(relations[relation][1])
         strings = dict(relations.values()).get("sharedStrings")
-        self._strings = [_rich_text(item) for item in self._elements(strings, "}si")] if strings else []
+        self._strings = [self._rich_text(item) for item in self._elements(strings, "si")] if strings else []
 
     def rows(self, sheet: str) -> Iterator[list[str | None]]:
         """The sheet's rows from the first, each up to its last value. Rows left out come as empty lists."""
-        last_row, columns = 0, {}
-        for row in self._elements(self.sheets[sheet], "}row"):
+        last_row, columns = 0, _ColumnIndexes()
+        for row in self._elements(self.sheets[sheet], "row"):
             number = int(row.get("r", last_row + 1))
             if not last_row < number <= MAX_ROWS:
                 raise ValueError(f"row {number} of {sheet} is out of place")
-            yield from ([] for _ in range(last_row + 1, number))
-            last_row, column, values = number, -1, []
-            namespace = row.tag.removesuffix("row")
+            for _ in range(last_row + 1, number):
+                yield []
+            last_row, column, values = number, -1, {}
             for cell in row:
-                letters = cell.get("r", "").rstrip("0123456789")
-                if letters and letters not in columns:
-                    columns[letters] = _column_index(letters)
-                column = columns[letters] if letters else column + 1
-                if value := self._value(cell, namespace):
-                    values += [None] * (column + 1 - len(values))
+                address = cell.get("r")
+                column = columns[address.rstrip("0123456789")] if address else column + 1
+                if value := self._value(cell):
                     values[column] = value
-            yield values
+            yield list(map(values.get, range(max(values, default=-1) + 1)))
 
-    def _value(self, cell: ElementTree.Element, namespace: str) -> str | None:
+    def _value(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            item = cell.find(namespace + "is")
-            return None if item is None else _rich_text(item)
-        stored = cell.findtext(namespace + "v")
+            item = cell.find(self._tags["is"])
+            return None if item is None else self._rich_text(item)
+        stored = cell.findtext(self._tags["v"])
         if not stored or kind == "e":
             return None
         if kind == "s":
@@ -90,10 +97,18 @@ class Workbook:
             return "FALSE" if stored == "0" else "TRUE"
         return _unescape(stored)
 
-    def _elements(self, part: str | zipfile.ZipInfo, tag_end: str) -> Iterator[ElementTree.Element]:
+    def _rich_text(self, item: ElementTree.Element) -> str:
+        """Plain text or the joined runs of rich text, without phonetic hints."""
+        text = item.findtext(self._tags["t"], "")
+        for run in item.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return _unescape(text) if "_x" in text else text
+
+    def _elements(self, part: str | zipfile.ZipInfo, name: str) -> Iterator[ElementTree.Element]:
+        tag = self._tags[name]
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(tag_end):
+                if element.tag == tag:
                     yield element
                     element.clear()
 
@@ -110,26 +125,18 @@ class Workbook:
         }
 
 
-def _column_index(letters: str) -> int:
-    number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
-    if not 1 <= number <= MAX_COLUMNS:
-        raise ValueError(f"there is no column {letters}")
-    return number - 1
-
+class _ColumnIndexes(dict):
+    """Column letters -> the column's place from 0, worked out on first use."""
 
-def _unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    def __missing__(self, letters: str) -> int:
+        number = sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters.upper())))
+        if not 1 <= number <= MAX_COLUMNS:
+            raise ValueError(f"there is no column {letters}")
+        return self.setdefault(letters, number - 1)
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    """Plain text or the joined runs of rich text, without phonetic hints."""
-    text = ""
-    for part in item:
-        if part.tag.endswith("}t"):
-            text += part.text or ""
-        elif part.tag.endswith("}r"):
-            text += part.findtext("{*}t") or ""
-    return _unescape(text)
+def _unescape(text: str) -> str:
+    return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
 
 
 def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]], stamp: str) -> None:
@@ -141,8 +148,7 @@ def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]
             part = f"worksheets/sheet{number}.xml"
             with archive.open(f"xl/{part}", "w") as sheet:
                 sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-                for piece in pieces:
-                    sheet.write(_TO_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", piece).encode())
+                sheet.writelines(piece.encode() for piece in pieces)
                 sheet.write(b"</sheetData></worksheet>")
             listed += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>'
             linked += f'<Relationship Id="rId{number}" Type="{_RELATIONS}/worksheet" Target="{part}"/>'
@@ -152,11 +158,14 @@ def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]
         )
         to_workbook = f'<Relationship Id="rId1" Type="{_RELATIONS}/officeDocument" Target="xl/workbook.xml"/>'
         for part, links in (("_rels/.rels", to_workbook), ("xl/_rels/workbook.xml.rels", linked)):
-            archive.writestr(part, f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>')
+            archive.writestr(
+                part, f'<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">{links}</Relationships>'
+            )
         archive.writestr(
             "[Content_Types].xml",
             f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
             '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            '<Default Extension="xml" ContentType="application/xml"/>'
             f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT}.sheet.main+xml"/>{typed}</Types>',
         )
 

@@ -27,13 +27,20 @@ def read_feed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     return watch(spark).schema(ddl(INPUTS[table])).parquet(f"{landing_dir}/{table}")
 
 
-def start_batches(stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str, every: str | None) -> StreamingQuery:
+def start_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str, every: str | None
+) -> StreamingQuery:
     """Hand a stream to ``apply`` batch by batch, carrying on from the checkpoint kept under ``path``.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it stops once it has caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    return (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{path}/_checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def is_applied(table: PublishedTable, batch_id: int) -> bool:
@@ -45,12 +52,16 @@ def is_applied(table: PublishedTable, batch_id: int) -> bool:
 def stage_batch(rows: DataFrame) -> tuple[DataFrame, list[int]]:
     """Store what a batch was reduced to, and name the loads that it mentions."""
     stored = materialize(rows, "batch")
-    return stored, [row.id_carga for row in collect_control_rows(stored.select("id_carga").distinct(), "loads in a batch")]
+    return (
+        stored, [row.id_carga for row in collect_control_rows(stored.select("id_carga").distinct(), "loads in a batch")]
+    )
 
 
 def in_waves(rows: DataFrame, arrival: Column, waves: int = WAVES) -> list[DataFrame]:
     """Cut all rows into consecutive parts of about equal size, by a numeric ``arrival`` that is never null."""
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", [wave / waves for wave in range(1, waves)], 0.01)
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile(
+        "arrival", [wave / waves for wave in range(1, waves)], 0.01
+    )
     bounds = [float("-inf"), *(cuts or [0.0] * (waves - 1)), float("inf")]
     return [rows.where((arrival > low) & (arrival <= high)) for low, high in pairwise(bounds)]
 

@@ -40,7 +40,13 @@ _TABLES = {
         "extras_y": EXTRAS,
         "n_nivel_expertise": "int",
     },
-    "f_resultado_comportamiento": {**_ROW, "part": "int", "competencia": "string", "n_nivel": "double", "extras": EXTRAS},
+    "f_resultado_comportamiento": {
+        **_ROW,
+        "part": "int",
+        "competencia": "string",
+        "n_nivel": "double",
+        "extras": EXTRAS,
+    },
     "f_resultado_expertise": {**_ROW, "part": "int", "n_nivel": "int"},
     "unusable_workbooks": UNUSABLE,
 }
@@ -64,7 +70,13 @@ class WorkbookStream:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Follow the input folder. Files must appear there whole."""
-        files = watch(self._spark).format("binaryFile").schema(_FILES).option("recursiveFileLookup", True).load(self._input_dir)
+        files = (
+            watch(self._spark)
+            .format("binaryFile")
+            .schema(_FILES)
+            .option("recursiveFileLookup", True)
+            .load(self._input_dir)
+        )
         named = files.select(F.substr("path", F.lit(len(self._input_dir) + 2)).alias("source_file"), "content")
         return start_batches(named.where(is_input("source_file")), self.apply, self._path, every)
 
@@ -77,7 +89,12 @@ class WorkbookStream:
         sheets = Sheets.of(*(ratings_in(scan, sheet) for sheet in RATING_SHEETS), self._catalog)
         tallies = materialize(sheets.tallies(), "tallies")
         unusable = scan.verdicts().where(F.col("status") != OK).unionByName(self._new_empty_files())
-        results = (capability_results(sheets, tallies), behaviour_results(sheets, tallies), overall_results(tallies), unusable)
+        results = (
+            capability_results(sheets, tallies),
+            behaviour_results(sheets, tallies),
+            overall_results(tallies),
+            unusable,
+        )
         batches = {name: rows.withColumn("batch_id", F.lit(batch_id)) for name, rows in zip(_TABLES, results)}
         together(self._spark, *(partial(self.tables[name].replace, batches[name], mark=batch_id) for name in pending))
 

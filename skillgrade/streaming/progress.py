@@ -35,8 +35,12 @@ class CampaignProgress:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._seen = PublishedTable(spark, f"{path}/assessments", _ASSESSMENT | dict.fromkeys(_SEEN, "bigint"), ["id_carga"])
-        self._counts = PublishedTable(spark, f"{path}/progress", _GROUP | dict.fromkeys(_PROGRESS, "bigint"), ["id_carga"])
+        self._seen = PublishedTable(
+            spark, f"{path}/assessments", _ASSESSMENT | dict.fromkeys(_SEEN, "bigint"), ["id_carga"]
+        )
+        self._counts = PublishedTable(
+            spark, f"{path}/progress", _GROUP | dict.fromkeys(_PROGRESS, "bigint"), ["id_carga"]
+        )
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -51,10 +55,14 @@ class CampaignProgress:
         """Add one batch, and count the loads that it mentions again."""
         if is_applied(self._counts, batch_id):
             return
-        arrived, loads = stage_batch(aggregate(ratings, list(_ASSESSMENT), {name: F.expr(sql) for name, sql in _SEEN.items()}))
+        arrived, loads = stage_batch(
+            aggregate(ratings, list(_ASSESSMENT), {name: F.expr(sql) for name, sql in _SEEN.items()})
+        )
         if not is_applied(self._seen, batch_id):
             so_far = self._seen.read(loads).unionByName(arrived)
-            self._seen.replace(aggregate(so_far, list(_ASSESSMENT), {name: F.sum(name) for name in _SEEN}), mark=batch_id)
+            self._seen.replace(
+                aggregate(so_far, list(_ASSESSMENT), {name: F.sum(name) for name in _SEEN}), mark=batch_id
+            )
         counts = aggregate(self._seen.read(loads), list(_GROUP), {name: F.expr(sql) for name, sql in _PROGRESS.items()})
         self._counts.replace(counts, mark=batch_id)
 

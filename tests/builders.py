@@ -20,11 +20,21 @@ CAPABILITIES = CORES + COMPLEMENTARIES
 BEHAVIOURS = ("b1", "b2", "b3", "Domain expertise", "b5")
 WHO = {"rol": "Dev", "matricula_calificador": "lead", "rol_calificador": "LIDER", "chapter": "Data"}
 VERSIONS = [
-    {"fk_chapter": 1, "rol": "Dev", "fk_capacidad": key, "subcategoria_capacidad": "Principal" if name in CORES else "Complementaria"}
+    {
+        "fk_chapter": 1,
+        "rol": "Dev",
+        "fk_capacidad": key,
+        "subcategoria_capacidad": "Principal" if name in CORES else "Complementaria",
+    }
     for key, name in enumerate(CAPABILITIES, 1)
 ]
 ENTRIES = [
-    {"rol": "Dev", "chapter": "Data", "capacidad": name, "subcategoria_capacidad": "PRINCIPAL" if name in CORES else "COMPLEMENTARIA"}
+    {
+        "rol": "Dev",
+        "chapter": "Data",
+        "capacidad": name,
+        "subcategoria_capacidad": "PRINCIPAL" if name in CORES else "COMPLEMENTARIA",
+    }
     for name in CAPABILITIES
 ]
 
@@ -32,27 +42,52 @@ ENTRIES = [
 def rating(person: str | None, item: str | None, level: float | None, **other) -> dict:
     """A rating that can go into either staging table or either sheet."""
     names = dict.fromkeys(("capacidad", "comportamiento", "competencia"), item)
-    return {"id_carga": 1, "fecha": 20240630, "source_file": "a.xlsx", "matricula": person, **WHO, **names, "n_nivel": level} | other
+    return (
+        {
+            "id_carga": 1,
+            "fecha": 20240630,
+            "source_file": "a.xlsx",
+            "matricula": person,
+            **WHO,
+            **names,
+            "n_nivel": level,
+        }
+        | other
+    )
 
 
-def catalog_of(spark: SparkSession, versions: Sequence[Mapping] = VERSIONS, chapters: Sequence[str] = ("Data",)) -> Catalog:
+def catalog_of(
+    spark: SparkSession, versions: Sequence[Mapping] = VERSIONS, chapters: Sequence[str] = ("Data",)
+) -> Catalog:
     dimensions = (
-        table_of(spark, f"d_{dimension}", ({f"pk_{dimension}": key, "descripcion": name} for key, name in enumerate(names, 1)))
+        table_of(
+            spark,
+            f"d_{dimension}",
+            ({f"pk_{dimension}": key, "descripcion": name} for key, name in enumerate(names, 1)),
+        )
         for dimension, names in (("chapter", chapters), ("capacidad", CAPABILITIES), ("comportamiento", BEHAVIOURS))
     )
     return Catalog.of(table_of(spark, "f_capacidad_categoria", versions), *dimensions)
 
 
 def staging_of(spark: SparkSession, capabilities: Sequence[Mapping], behaviours: Sequence[Mapping] = ()) -> Staging:
-    return Staging(table_of(spark, "resultado_capacidad", capabilities), table_of(spark, "resultado_comportamiento", behaviours))
+    return Staging(
+        table_of(spark, "resultado_capacidad", capabilities), table_of(spark, "resultado_comportamiento", behaviours)
+    )
 
 
 def sheets_of(
-    spark: SparkSession, capabilities: Sequence[Mapping], behaviours: Sequence[Mapping] = (), entries: Sequence[Mapping] = ENTRIES
+    spark: SparkSession,
+    capabilities: Sequence[Mapping],
+    behaviours: Sequence[Mapping] = (),
+    entries: Sequence[Mapping] = ENTRIES,
 ) -> Sheets:
     tables = {"hoja_capacidades": capabilities, "hoja_comportamiento": behaviours, "hoja_categoria": entries}
     return Sheets.of(
-        *(table_of(spark, name, ({"row_index": index, **row} for index, row in enumerate(rows))) for name, rows in tables.items())
+        *(
+            table_of(spark, name, ({"row_index": index, **row} for index, row in enumerate(rows)))
+            for name, rows in tables.items()
+        )
     )
 
 
@@ -85,7 +120,10 @@ def xlsx(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
         ("_rels/.rels", [("m", "officeDocument", "book/main.xml")]),
         ("book/_rels/main.xml.rels", [*links, ("t", "sharedStrings", "texts.xml")]),
     ):
-        lines = (f'<Relationship Id="{key}" Type="{_RELATIONS}/{kind}" Target="{target}"/>' for key, kind, target in relations)
+        lines = (
+            f'<Relationship Id="{key}" Type="{_RELATIONS}/{kind}" Target="{target}"/>'
+            for key, kind, target in relations
+        )
         parts[part] = f"<Relationships>{''.join(lines)}</Relationships>"
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -105,7 +143,10 @@ def cells_of(content: bytes) -> dict[str, list[dict]]:
         return "".join(node.data for holder in element.getElementsByTagName(tag) for node in holder.childNodes)
 
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    parts = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     sheets = {}
     for sheet in elements("xl/workbook.xml", "sheet"):
         grid = {}

@@ -44,7 +44,9 @@ def _roughened(rows: list[dict], rng: random.Random) -> list[dict]:
             row["matricula"] = "EXT000000"
         for column, value in row.items():
             if column not in _NEVER_NULL and rng.random() < 0.015:
-                row[column] = rng.choice([None, None, "", " ", f"{value.upper()}  "]) if isinstance(value, str) else None
+                row[column] = (
+                    rng.choice([None, None, "", " ", f"{value.upper()}  "]) if isinstance(value, str) else None
+                )
     return rows if "row_index" in rows[0] else rows + rng.sample(rows, len(rows) // 20)
 
 

@@ -24,15 +24,22 @@ def chain_totals(parents: Mapping, weights: Mapping) -> dict[object, tuple]:
             chain.append(parents[chain[-1]])
             visits.setdefault(chain[-1], []).append((len(chain) - 1, weights[start]))
     direct = Counter(parents.values())
-    return {node: (direct[node], len(seen), max(seen)[0], sum(weight for _, weight in seen)) for node, seen in visits.items()}
+    return {
+        node: (direct[node], len(seen), max(seen)[0], sum(weight for _, weight in seen))
+        for node, seen in visits.items()
+    }
 
 
 def nearest(sets: Mapping[str, set], k: int, threshold: float) -> list[tuple]:
     """Each member's best neighbours with their rank and Jaccard similarity, by comparing all pairs."""
     found = []
     for member, items in sets.items():
-        ranked = sorted((-len(items & others) / len(items | others), other) for other, others in sets.items() if other != member)
-        found += [(member, other, rank, -value) for rank, (value, other) in enumerate(ranked[:k], 1) if -value >= threshold]
+        ranked = sorted(
+            (-len(items & others) / len(items | others), other) for other, others in sets.items() if other != member
+        )
+        found += [
+            (member, other, rank, -value) for rank, (value, other) in enumerate(ranked[:k], 1) if -value >= threshold
+        ]
     return sorted(found)
 
 

@@ -3,6 +3,7 @@
 import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from skillgrade.queries import QUERIES
 from skillgrade.schemas import INPUTS
 from skillgrade.sources.tables import literal_table
 from skillgrade.statements import statement
@@ -42,6 +44,12 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFra
     return literal_table(spark, [dict.fromkeys(INPUTS[name]) | dict(row) for row in rows], INPUTS[name])
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Finished futures of the queries' Arrow tables. Small queries mostly wait, so a few run side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -6,7 +6,7 @@ import pytest
 
 import skillgrade
 from skillgrade.queries import QUERIES
-from tests.support import assert_same_rows, put, rows_of, stated
+from tests.support import assert_same_rows, put, rows_of, run_queries, stated
 
 _STATED = {path.stem for path in Path(skillgrade.__file__).parent.glob("*/sql/*.sql")}
 STATEMENTS = {name: name for name in QUERIES if name in _STATED} | {
@@ -15,17 +15,24 @@ STATEMENTS = {name: name for name in QUERIES if name in _STATED} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, rough_dir):
+    selected = (item for item in request.session.items if item.originalname == "test_query_matches_its_statement")
+    return run_queries(spark, rough_dir, (item.callspec.params["name"] for item in selected))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, rough_dir, rough_db, name):
+def test_query_matches_its_statement(results, rough_db, name):
     expected = stated(rough_db, STATEMENTS[name])
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, rough_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["warehouse_load", "behaviour_counters", "workbook_export", "rater_pooling_effect"])
-def test_results_hold_when_assessments_share_a_salt(spark, rough_dir, rough_db, monkeypatch, name):
+def test_results_hold_when_assessments_share_a_salt(spark, rough_dir, rough_db, monkeypatch):
     monkeypatch.setattr("skillgrade.operators.groups.SALTS", 2)
-    assert_same_rows(QUERIES[name](spark, rough_dir), stated(rough_db, name))
+    names = ["warehouse_load", "behaviour_counters", "workbook_export", "rater_pooling_effect", "rater_leniency"]
+    for name, result in run_queries(spark, rough_dir, names).items():
+        assert_same_rows(result.result(), stated(rough_db, name))
 
 
 def test_rescoring_equals_a_backfill_under_the_merged_catalog(spark, rough_dir, rough_db):
@@ -33,7 +40,10 @@ def test_rescoring_equals_a_backfill_under_the_merged_catalog(spark, rough_dir,
     put(rough_db, "f_capacidad_categoria", stated(rough_db, "catalog_version_merge").to_pylist())
     after = rows_of(stated(rough_db, "warehouse_backfill"))
     assert before != after
-    assert rows_of(QUERIES["warehouse_rescore"](spark, rough_dir)) == [old[:-1] + new[-2:] for old, new in zip(before, after)]
+    assert (
+        rows_of(QUERIES["warehouse_rescore"](spark, rough_dir))
+        == [old[:-1] + new[-2:] for old, new in zip(before, after)]
+    )
 
 
 def _versions_held_in(period: int, versions: list[dict]) -> list[dict]:
@@ -64,7 +74,13 @@ def test_as_of_levels_equal_scoring_each_period_under_its_own_catalog(spark, rou
 def test_profile_comparison_equals_scoring_the_loads_as_sheets(spark, rough_dir, rough_db):
     people = stated(rough_db, "person_levels").to_pylist()
     ratings = [
-        row | {"source_file": str(row["id_carga"]), "row_index": index, "capacidad": row["item"], "competencia": row["item"]}
+        row
+        | {
+            "source_file": str(row["id_carga"]),
+            "row_index": index,
+            "capacidad": row["item"],
+            "competencia": row["item"],
+        }
         for index, row in enumerate(stated(rough_db, "staged_ratings").to_pylist())
     ]
     entries = [

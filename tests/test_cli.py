@@ -25,9 +25,13 @@ def test_a_query_is_written_as_parquet(spark, small_dir, tmp_path):
 
 
 def test_load_merge_rescore_and_withdraw(spark, small_dir, share, tmp_path):
-    loads = sorted(stated(connect(small_dir), "warehouse_load_validation").to_pylist(), key=lambda load: load["id_carga"])
+    loads = sorted(
+        stated(connect(small_dir), "warehouse_load_validation").to_pylist(), key=lambda load: load["id_carga"]
+    )
     good, bad = (next(load for load in loads if (load["verdict"] == "accepted") is wanted) for wanted in (True, False))
-    data, facts, versions = ["--data", small_dir], ["--facts", f"{tmp_path}/facts"], ["--catalog-store", f"{tmp_path}/catalog"]
+    data, facts, versions = (
+        ["--data", small_dir], ["--facts", f"{tmp_path}/facts"], ["--catalog-store", f"{tmp_path}/catalog"]
+    )
     store = FactStore(spark, f"{tmp_path}/facts")
 
     assert main(["load", *data, *facts, "--load-id", str(bad["id_carga"])]) == 1
@@ -35,7 +39,10 @@ def test_load_merge_rescore_and_withdraw(spark, small_dir, share, tmp_path):
     assessments = rows_of(store.read(OVERALL).drop("n_nivel", "nivel"))
     assert {row[0] for row in assessments} == {good["fk_fecha"]}
 
-    assert main(["merge-catalog", *data, *versions, "--catalog-file", f"{share}/{CATALOG_FILE}", "--end-date", "20241231"]) == 0
+    assert (
+        main(["merge-catalog", *data, *versions, "--catalog-file", f"{share}/{CATALOG_FILE}", "--end-date", "20241231"])
+        == 0
+    )
     assert main(["rescore", *data, *facts, *versions]) == 0
     assert rows_of(store.read(OVERALL).drop("n_nivel", "nivel")) == assessments
 

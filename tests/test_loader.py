@@ -24,9 +24,19 @@ JUNE, DECEMBER = 20240630, 20241231
 def inputs(spark):
     """Load 3 reloads June without Bo and without behaviours. Loads 4 to 7 are faulty."""
     rated = [(1, JUNE, "Al", 3), (1, JUNE, "Bo", 5), (2, DECEMBER, "Al", 5), (3, JUNE, "Al", 0), (3, JUNE, "Cy", 4)]
-    capabilities = [rating(who, name, level, id_carga=load, fecha=period) for load, period, who, level in rated for name in CAPABILITIES]
-    capabilities += [rating("Al", "c1", 1, id_carga=load, fecha=period) for load, period in ((4, JUNE), (4, DECEMBER), (5, None), (6, JUNE))]
-    behaviours = [rating("Al", "Domain expertise", 3, id_carga=load, fecha=period) for load, period in ((1, JUNE), (6, None), (7, JUNE))]
+    capabilities = [
+        rating(who, name, level, id_carga=load, fecha=period)
+        for load, period, who, level in rated
+        for name in CAPABILITIES
+    ]
+    capabilities += [
+        rating("Al", "c1", 1, id_carga=load, fecha=period)
+        for load, period in ((4, JUNE), (4, DECEMBER), (5, None), (6, JUNE))
+    ]
+    behaviours = [
+        rating("Al", "Domain expertise", 3, id_carga=load, fecha=period)
+        for load, period in ((1, JUNE), (6, None), (7, JUNE))
+    ]
     return staging_of(spark, capabilities, behaviours), catalog_of(spark)
 
 
@@ -56,7 +66,8 @@ def test_a_reload_replaces_its_whole_period_and_nothing_else(loader, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("load_id", "verdict"), [(4, "several_periods"), (5, "null_period"), (6, "stray_behaviours"), (7, "no_capabilities")]
+    ("load_id", "verdict"),
+    [(4, "several_periods"), (5, "null_period"), (6, "stray_behaviours"), (7, "no_capabilities")],
 )
 def test_a_faulty_load_is_refused_before_any_write(loader, tmp_path, load_id, verdict):
     with pytest.raises(LoadRefused, match=verdict):
@@ -126,7 +137,14 @@ def test_a_staging_table_without_a_required_column_is_an_error(spark, small_dir,
 
 
 def test_current_levels_follow_late_loads_and_dropped_people(spark, tmp_path):
-    rated = [(1, DECEMBER, "Al"), (1, DECEMBER, "Bo"), (1, DECEMBER, "Cy"), (2, JUNE, "Al"), (2, JUNE, "Bo"), (3, DECEMBER, "Al")]
+    rated = [
+        (1, DECEMBER, "Al"),
+        (1, DECEMBER, "Bo"),
+        (1, DECEMBER, "Cy"),
+        (2, JUNE, "Al"),
+        (2, JUNE, "Bo"),
+        (3, DECEMBER, "Al"),
+    ]
     staging = staging_of(spark, [rating(who, "c1", 3, id_carga=load, fecha=period) for load, period, who in rated])
     levels, catalog = CurrentLevels(spark, str(tmp_path)), catalog_of(spark)
     levels.update(staging.only([1, 2]), catalog)
@@ -138,11 +156,17 @@ def test_current_levels_follow_late_loads_and_dropped_people(spark, tmp_path):
 
 def test_merging_an_edition_twice_changes_no_value(spark, tmp_path):
     changed = ENTRIES[1] | {"subcategoria_capacidad": "complementaria "}
-    faulty = [ENTRIES[2] | fault for fault in ({"chapter": "?"}, {"capacidad": None}, {"rol": None}, {"subcategoria_capacidad": "x"})]
+    faulty = [
+        ENTRIES[2] | fault
+        for fault in ({"chapter": "?"}, {"capacidad": None}, {"rol": None}, {"subcategoria_capacidad": "x"})
+    ]
     rows = [ENTRIES[0], ENTRIES[1], changed, *faulty]
     edition = table_of(spark, "hoja_categoria", (row | {"row_index": index} for index, row in enumerate(rows)))
     catalog = catalog_of(spark, VERSIONS[:3])
-    first, second = (rows_of(update_catalog(edition, catalog, str(tmp_path), end).drop("fk_chapter", "rol")) for end in (JUNE, DECEMBER))
+    first, second = (
+        rows_of(update_catalog(edition, catalog, str(tmp_path), end).drop("fk_chapter", "rol"))
+        for end in (JUNE, DECEMBER)
+    )
     assert first == [
         (1, "Principal", None, "kept"),
         (2, "Complementaria", None, "added"),
@@ -151,4 +175,7 @@ def test_merging_an_edition_twice_changes_no_value(spark, tmp_path):
     ]
     assert [row[:-1] for row in second] == [row[:-1] for row in first]
     rejected = PublishedTable(spark, f"{tmp_path}/rejected_rows", REJECTED).read()
-    assert [row[-1] for row in rows_of(rejected)] == ["unknown_chapter", "unknown_capability", "no_role", "unknown_category"]
+    assert (
+        [row[-1] for row in rows_of(rejected)]
+        == ["unknown_chapter", "unknown_capability", "no_role", "unknown_category"]
+    )

@@ -35,7 +35,9 @@ def test_rater_adjustment_reaches_the_exact_minimum(spark, medium_dir, medium_db
         skill = np.bincount(person, excess - leniency[rater]) / (np.bincount(person) + 5)
         leniency = np.bincount(rater, excess - skill[person]) / (np.bincount(rater) + 5)
 
-    found = QUERIES["rater_bias_adjustment"](spark, medium_dir).toPandas().set_index(["fecha", "matricula"]).sort_index()
+    found = (
+        QUERIES["rater_bias_adjustment"](spark, medium_dir).toPandas().set_index(["fecha", "matricula"]).sort_index()
+    )
     assert found.n_ratings.to_dict() == people.size().to_dict()
     assert np.allclose(found.raw_mean, people.mean())
     assert np.allclose(found.adjusted_level, ratings.n_nivel.mean() + skill, rtol=0.001, atol=0)
@@ -48,7 +50,9 @@ def test_similar_people_reach_the_promised_quality(spark, medium_dir, medium_db)
     assert sum(row[-1] for row in found) >= 0.92 * sum(row[-1] for row in plain.nearest(sets, 5, 0.5))
     lists = {}
     for person, other, rank, similarity in found:
-        assert person != other and similarity == len(sets[person] & sets[other]) / len(sets[person] | sets[other]) >= 0.5
+        assert (
+            person != other and similarity == len(sets[person] & sets[other]) / len(sets[person] | sets[other]) >= 0.5
+        )
         lists.setdefault(person, []).append((-similarity, other, rank))
     assert all([rank for *_, rank in sorted(entries)] == [1, 2, 3, 4, 5][: len(entries)] for entries in lists.values())
 
@@ -59,7 +63,11 @@ def test_missing_ratings_beat_the_capability_means(spark, medium_dir, medium_db)
     held_out = (cells.fk_capacidad + cells.matricula.map(lambda person: ord(person[-1]))) % 5 == 0
     training = cells[~held_out]
 
-    found = QUERIES["predict_missing_ratings"](spark, medium_dir).toPandas().sort_values(["fk_fecha", "matricula", "fk_capacidad"])
+    found = (
+        QUERIES["predict_missing_ratings"](spark, medium_dir)
+        .toPandas()
+        .sort_values(["fk_fecha", "matricula", "fk_capacidad"])
+    )
     assert found.drop(columns="predicted").values.tolist() == cells[held_out].values.tolist()
     assert found.predicted.between(0, 5).all()
     baseline = found.fk_capacidad.map(training.groupby("fk_capacidad").n_nivel.mean()).fillna(training.n_nivel.mean())
@@ -75,7 +83,9 @@ def test_estimates_are_stored_for_required_capabilities_without_a_level(spark, t
 
 def test_rises_are_forecast_without_a_look_at_the_last_period(spark, medium_dir, medium_db):
     steps = stated(medium_db, "person_steps").to_pandas().dropna(subset=["overall_level"])
-    before, last = (steps[steps.step == steps.step.max() - back].set_index("matricula").overall_level for back in (1, 0))
+    before, last = (
+        steps[steps.step == steps.step.max() - back].set_index("matricula").overall_level for back in (1, 0)
+    )
     found = QUERIES["predict_level_rise"](spark, medium_dir).toPandas().set_index("matricula")
     assert found.rose.to_dict() == ((last - before[before < 5]).dropna() > 0).to_dict()
     assert found.probability.between(0, 1).all()
@@ -84,16 +94,32 @@ def test_rises_are_forecast_without_a_look_at_the_last_period(spark, medium_dir,
 
     standing, catalog = open_standing(spark, medium_dir)
     rewritten = F.when(F.col("fecha") == standing.periods[-1], 5).otherwise(F.col("n_nivel"))
-    again = forecast_rises(replace(standing, capabilities=standing.capabilities.withColumn("n_nivel", rewritten)), catalog)
+    again = forecast_rises(
+        replace(standing, capabilities=standing.capabilities.withColumn("n_nivel", rewritten)), catalog
+    )
     assert np.allclose(again.toPandas().set_index("matricula").probability[found.index], found.probability, atol=1e-6)
 
 
 def test_clusters_are_tight(spark, medium_dir, medium_db):
-    found = QUERIES["skill_profile_clusters"](spark, medium_dir).toPandas().set_index(["fk_fecha", "matricula"]).sort_index()
+    found = (
+        QUERIES["skill_profile_clusters"](spark, medium_dir)
+        .toPandas()
+        .set_index(["fk_fecha", "matricula"])
+        .sort_index()
+    )
     rated = _valid(medium_db, "capability_counters")
-    kinds = [rated[rated.tipo_capacidad.str.rstrip(" ").str.lower() == category] for category in ("principal", "complementaria")]
-    kinds.append(_valid(medium_db, "staged_ratings").query("kind == 'comportamiento'").rename(columns={"fecha": "fk_fecha"}))
-    expected = pd.concat([rows.groupby(["fk_fecha", "matricula"]).n_nivel.mean() for rows in kinds], axis=1).dropna().sort_index()
+    kinds = [
+        rated[rated.tipo_capacidad.str.rstrip(" ").str.lower() == category]
+        for category in ("principal", "complementaria")
+    ]
+    kinds.append(
+        _valid(medium_db, "staged_ratings").query("kind == 'comportamiento'").rename(columns={"fecha": "fk_fecha"})
+    )
+    expected = (
+        pd.concat([rows.groupby(["fk_fecha", "matricula"]).n_nivel.mean() for rows in kinds], axis=1)
+        .dropna()
+        .sort_index()
+    )
     points = found[list(MEANS)].to_numpy()
     assert list(found.index) == list(expected.index) and np.allclose(points, expected)
 
@@ -118,7 +144,11 @@ def test_comments_predict_their_level(spark, medium_dir, medium_db):
 
 def test_comment_model_copes_with_levels_that_never_occur(spark):
     wordings = (("needs help", 1), ("leads others", 4))
-    ratings = [rating("p", "c1", level, comentario=text, id_carga=load, fecha=load) for load in (1, 2) for text, level in wordings]
+    ratings = [
+        rating("p", "c1", level, comentario=text, id_carga=load, fecha=load)
+        for load in (1, 2)
+        for text, level in wordings
+    ]
     found = dict(rows_of(check_comments(staging_of(spark, ratings).standing()).select("n_nivel", "predicted")))
     assert found == pytest.approx({1: 1, 4: 4}, abs=0.1)
 
@@ -131,7 +161,11 @@ def test_a_single_person_is_one_cluster_and_has_no_forecast(spark):
 
 def test_a_planted_assessment_ranks_first_and_a_steady_star_does_not(spark):
     rng, ratings = random.Random(9), []
-    for person, ability in {"star": 5, "planted": 1, **{f"p{number}": rng.randint(1, 2) for number in range(40)}}.items():
+    for person, ability in {
+        "star": 5,
+        "planted": 1,
+        **{f"p{number}": rng.randint(1, 2) for number in range(40)},
+    }.items():
         for period in (1, 2, 3):
             for rater in ("lead", "peer"):
                 level = 5 if (person, period, rater) == ("planted", 3, "peer") else ability

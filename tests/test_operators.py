@@ -18,7 +18,7 @@ from skillgrade.operators.groups import (
     with_sorted_positions,
 )
 from skillgrade.operators.joins import BROADCAST_ROWS, fits_broadcast
-from skillgrade.operators.linear import solve
+from skillgrade.operators.linear import approach_solution
 from skillgrade.operators.neighbours import nearest_sets
 from skillgrade.sources.tables import literal_table
 from tests import plain
@@ -57,7 +57,9 @@ def test_positions_equal_a_window(spark, skewed):
 def test_size_checks(spark):
     assert fits_broadcast(spark.range(0), spark.range(1_000))
     assert not fits_broadcast(spark.range(10**12))
-    assert not fits_broadcast(spark.range(BROADCAST_ROWS // 10).selectExpr("repeat('x', if(id = 7, 100000, 1)) AS text"))
+    assert not fits_broadcast(
+        spark.range(BROADCAST_ROWS // 10).selectExpr("repeat('x', if(id = 7, 100000, 1)) AS text")
+    )
     with pytest.raises(ValueError, match="loads"):
         collect_control_rows(spark.range(CONTROL_ROWS + 1), "loads")
 
@@ -85,40 +87,62 @@ def test_chains_with_loops_tails_and_great_depth(spark):
         parents[f"tail{number}"] = rng.choice(list(parents))
     parents |= {f"any{number}": f"any{(number + rng.randrange(1, 80)) % 80}" for number in range(80)}
     weights = {node: rng.randint(0, 1) for node in parents}
-    links = _frame(spark, [(node, parent, weights[node]) for node, parent in parents.items()], node="string", parent="string", weight="bigint")
+    links = _frame(
+        spark,
+        [(node, parent, weights[node]) for node, parent in parents.items()],
+        node="string",
+        parent="string",
+        weight="bigint",
+    )
     found = rows_of(roll_up_chains(links, nodes_per_block=5))
     assert found == sorted((node, *totals) for node, totals in plain.chain_totals(parents, weights).items())
 
 
-def test_solve_meets_its_tolerance(spark):
+def test_every_approximate_solution_keeps_its_error_bound(spark):
     rng = np.random.default_rng(2)
     couplings = np.triu(rng.normal(size=(30, 30)) * (rng.random((30, 30)) < 0.2), 1)
     matrix = couplings + couplings.T
     matrix += np.diag(np.abs(matrix).sum(axis=1) + 1)
     targets = rng.normal(size=30)
-    entries = _frame(spark, [(i, j, value) for (i, j), value in np.ndenumerate(matrix) if value], unknown="int", other="int", value="double")
-    solved = solve(entries, _frame(spark, enumerate(targets), unknown="int", value="double"), tolerance=1e-3)
-    assert np.abs(np.array(rows_of(solved))[:, 1] - np.linalg.solve(matrix, targets)).max() <= 1e-3
+    entries = _frame(
+        spark,
+        [(i, j, value) for (i, j), value in np.ndenumerate(matrix) if value],
+        unknown="int",
+        other="int",
+        value="double",
+    )
+    for solved, bound in approach_solution(entries, _frame(spark, enumerate(targets), unknown="int", value="double")):
+        assert np.abs(np.array(rows_of(solved))[:, 1] - np.linalg.solve(matrix, targets)).max() <= bound
+        if bound <= 1e-3:
+            break
 
 
 def _neighbours(spark, sets: dict, quality: float) -> list[tuple]:
-    members = _frame(spark, [(member, sorted(items)) for member, items in sets.items()], member="string", items="array<bigint>")
+    members = _frame(
+        spark, [(member, sorted(items)) for member, items in sets.items()], member="string", items="array<bigint>"
+    )
     return rows_of(nearest_sets(members, k=5, threshold=0.5, quality=quality))
 
 
 def test_nearest_sets_at_full_quality_finds_the_true_similarities(spark):
     rng = random.Random(4)
     sets = {f"m{number}": set(rng.sample(range(24), rng.randint(3, 14))) for number in range(250)}
-    sets |= {f"copy{number}": {1, 2, 3} for number in range(120)} | {"large": set(range(100, 200)), "larger": set(range(99, 200))}
+    sets |= (
+        {f"copy{number}": {1, 2, 3} for number in range(120)}
+        | {"large": set(range(100, 200)), "larger": set(range(99, 200))}
+    )
     found = _neighbours(spark, sets, quality=1.0)
     assert sorted((member, rank, value) for member, _, rank, value in found) == sorted(
         (member, rank, value) for member, _, rank, value in plain.nearest(sets, 5, 0.5)
     )
-    assert all(one != other and value == len(sets[one] & sets[other]) / len(sets[one] | sets[other]) for one, other, _, value in found)
+    assert all(
+        one != other and value == len(sets[one] & sets[other]) / len(sets[one] | sets[other])
+        for one, other, _, value in found
+    )
 
 
 def test_dense_sets_need_no_exact_search(spark, monkeypatch):
-    monkeypatch.delattr("skillgrade.operators.neighbours._exact_candidates")
+    monkeypatch.delattr("skillgrade.operators.neighbours._possible_pairs")
     rng = random.Random(6)
     sets = {f"m{number}": set(rng.sample(range(11), rng.randint(5, 9))) for number in range(500)}
     found, true = _neighbours(spark, sets, quality=0.92), plain.nearest(sets, 5, 0.5)

@@ -45,7 +45,11 @@ def test_reports_push_the_standing_loads_into_the_scan_and_limit_groups_before_t
 def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spark):
     one = staging_of(spark, [rating("p", "c1", 3)])
     copies = spark.range(200_000).select(
-        *(F.lit(value).cast(kind).alias(name) for (name, kind), value in zip(one.capabilities.dtypes, one.capabilities.first())), "id"
+        *(
+            F.lit(value).cast(kind).alias(name)
+            for (name, kind), value in zip(one.capabilities.dtypes, one.capabilities.first())
+        ),
+        "id",
     )
     flood = copies.withColumn("matricula", F.expr("if(id % 100 = 0, string(id), 'shared')")).drop("id")
     small_limits = {
@@ -53,7 +57,8 @@ def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spa
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with settings(spark, NO_AUTOMATIC_BROADCAST | small_limits):
-        counted = explain_capabilities(KeyedRatings.from_staging(replace(one, capabilities=flood), catalog_of(spark)))
+        catalog = catalog_of(spark)
+        counted = explain_capabilities(KeyedRatings.from_staging(replace(one, capabilities=flood), catalog), catalog)
         largest = counted.agg(F.max("my3_core"))
         assert largest.collect()[0][0] == 198_000
     assert "skew=true" in plan_of(largest)

@@ -26,11 +26,16 @@ def test_unmatched_names(spark, rough_dir, rough_db):
     used = Counter()
     for row in stated(rough_db, "staged_ratings").to_pylist():
         used.update(use for use in (("chapter", row["chapter"]), (row["kind"], row["item"])) if use[1] is not None)
-    dimensions = {name: rough_db.sql(f"FROM d_{name} WHERE descripcion IS NOT NULL").fetchall() for name in {name for name, _ in used}}
+    dimensions = {
+        name: rough_db.sql(f"FROM d_{name} WHERE descripcion IS NOT NULL").fetchall()
+        for name in {name for name, _ in used}
+    }
     expected = []
     for (dimension, name), n_rows in used.items():
         if all(_fold(name) != _fold(known) for _, known in dimensions[dimension]):
-            edits, key, known = min((plain.edit_distance(_fold(name), _fold(known)), key, known) for key, known in dimensions[dimension])
+            edits, key, known = min(
+                (plain.edit_distance(_fold(name), _fold(known)), key, known) for key, known in dimensions[dimension]
+            )
             expected.append((dimension, name, n_rows, *((key, known, edits) if edits <= 3 else (None, None, None))))
     assert rows_of(QUERIES["unmatched_names"](spark, rough_dir)) == sorted(expected)
 
@@ -55,7 +60,9 @@ def test_words_come_from_the_whole_comment_in_composed_form(spark):
 def test_calibration_groups(spark, rough_dir, rough_db):
     edges = []
     for row in _standing_ratings(rough_db):
-        if ids := [(row["fecha"], row[name]) for name in ("matricula", "matricula_calificador") if row[name] is not None]:
+        if ids := [
+            (row["fecha"], row[name]) for name in ("matricula", "matricula_calificador") if row[name] is not None
+        ]:
             edges.append((ids[0], ids[-1]))
     expected = [(*node, min(group)[1], len(group)) for node, group in plain.components(edges).items()]
     assert rows_of(QUERIES["calibration_groups"](spark, rough_dir)) == sorted(expected)
@@ -97,16 +104,21 @@ def test_coverage_estimates(spark, rough_dir, rough_db):
     exact = rough_db.sql(
         """SELECT ['period_chapter', 'period', 'chapter', 'all'][grouping(fecha, folded) + 1], fecha, folded, count(*),
                   count(DISTINCT matricula), count(DISTINCT matricula_calificador)
-           FROM (SELECT *, lower(rtrim(chapter, ' ')) AS folded FROM resultado_capacidad) GROUP BY CUBE (fecha, folded)"""
+           FROM (SELECT *, lower(rtrim(chapter, ' ')) AS folded FROM resultado_capacidad)
+           GROUP BY CUBE (fecha, folded)"""
     )
-    for found, true in zip(rows_of(QUERIES["approx_people_covered"](spark, rough_dir)), rows_of(exact.to_arrow_table()), strict=True):
+    for found, true in zip(
+        rows_of(QUERIES["approx_people_covered"](spark, rough_dir)), rows_of(exact.to_arrow_table()), strict=True
+    ):
         assert found[:4] == true[:4]
         assert all(abs(estimate - count) <= max(2, 0.05 * count) for estimate, count in zip(found[4:], true[4:]))
 
 
 def test_coverage_summaries_of_overlapping_parts_combine(spark):
     columns = ("1 AS fecha", "'a' AS chapter", "string(id) AS matricula", "string(NULL) AS matricula_calificador")
-    first, second = (summarise_coverage(spark.range(start, start + 200_000).selectExpr(*columns)) for start in (0, 100_000))
+    first, second = (
+        summarise_coverage(spark.range(start, start + 200_000).selectExpr(*columns)) for start in (0, 100_000)
+    )
     total = combine_coverage(first.union(second)).where("grain = 'all'").first()
     assert (total.n_ratings, total.raters) == (400_000, 0) and abs(total.people - 300_000) < 15_000
 
@@ -130,11 +142,19 @@ def test_score_quantiles(spark, medium_dir, medium_db):
 def test_heavy_ids(spark, medium_dir, medium_db):
     ratings = stated(medium_db, "staged_ratings")
     total = ratings.num_rows
-    counts = Counter((name, value) for name in ("matricula", "matricula_calificador") for value in ratings[name].drop_null().to_pylist())
+    counts = Counter(
+        (name, value)
+        for name in ("matricula", "matricula_calificador")
+        for value in ratings[name].drop_null().to_pylist()
+    )
     found = rows_of(QUERIES["approx_heavy_ids"](spark, medium_dir))
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= {row[:2] for row in found}
     for *key, estimate, n_total in found:
-        assert n_total == total and counts[tuple(key)] >= 0.005 * total and abs(estimate - counts[tuple(key)]) <= 0.002 * total
+        assert (
+            n_total == total
+            and counts[tuple(key)] >= 0.005 * total
+            and abs(estimate - counts[tuple(key)]) <= 0.002 * total
+        )
 
 
 def test_heavy_ids_among_far_more_ids_than_the_sketch_holds(spark):

@@ -1,4 +1,7 @@
-"""Hand-worked cases for both ladders under both profiles. The role has three core and five complementary capabilities."""
+"""Hand-worked cases for both ladders under both profiles.
+
+The role has three core and five complementary capabilities.
+"""
 
 import random
 from dataclasses import replace
@@ -64,12 +67,16 @@ def _case_ratings() -> tuple[list[dict], list[dict]]:
             who = {"matricula_calificador": str(rater)}
             capabilities += [rating(case, name, domain, **who) for name in CAPABILITIES if domain is not None]
             for name, level in zip(("b1", "b2", "b3", "b5"), levels.split()):
-                behaviours.append(rating(case, None if "?" in level else name, None if level == "N" else int(level.strip("?")), **who))
+                behaviours.append(
+                    rating(case, None if "?" in level else name, None if level == "N" else int(level.strip("?")), **who)
+                )
     return capabilities, behaviours
 
 
 def _by_warehouse(spark, capabilities, behaviours=(), **catalog) -> set[tuple]:
-    scores = KeyedRatings.from_staging(staging_of(spark, capabilities, behaviours), catalog_of(spark, **catalog)).scores()
+    scores = KeyedRatings.from_staging(
+        staging_of(spark, capabilities, behaviours), catalog_of(spark, **catalog)
+    ).scores()
     return set(rows_of(scores.select("matricula", "domain_level", "overall_level")))
 
 
@@ -101,7 +108,10 @@ def test_missing_ids_typed_domain_rows_and_two_roles(spark):
     capabilities = [rating(person, name, 5) for person in (None, "two roles") for name in CAPABILITIES]
     capabilities += [rating("two roles", "c1", 5, rol="Intern"), rating("typed", "c1", 0)]
     behaviours = [rating("typed", "Domain expertise", 5)]
-    assert _by_warehouse(spark, capabilities, behaviours) == {(None, 5, 5), ("two roles", 5, 5), ("two roles", 0, 5), ("typed", 0, 5)}
+    assert (
+        _by_warehouse(spark, capabilities, behaviours)
+        == {(None, 5, 5), ("two roles", 5, 5), ("two roles", 0, 5), ("typed", 0, 5)}
+    )
     assert _by_workbook(spark, capabilities, behaviours) == {(None, 0, 0), ("two roles", 5, 5), ("typed", 0, 5)}
 
 
@@ -112,13 +122,15 @@ def test_warehouse_lookups_fold_names_and_keep_unmatched_rows(spark):
         rating("expired", "c2", 0),
         rating("unknown", " c1", 5, chapter="Dáta"),
     ]
-    ratings = KeyedRatings.from_staging(staging_of(spark, rows), catalog_of(spark, versions))
+    catalog = catalog_of(spark, versions)
+    ratings = KeyedRatings.from_staging(staging_of(spark, rows), catalog)
     assert rows_of(ratings.capability_rows().select("matricula", "fk_chapter", "fk_capacidad", "nivel")) == [
         ("expired", 1, 2, "No evidenciado"),
         ("loose", 1, 1, None),
         ("unknown", None, None, "Master"),
     ]
-    assert rows_of(explain_capabilities(ratings).select("matricula", "tipo_capacidad", "n_cores", "my5_core")) == [
+    explained = explain_capabilities(ratings, catalog)
+    assert rows_of(explained.select("matricula", "tipo_capacidad", "n_cores", "my5_core")) == [
         ("expired", None, 2, 0),
         ("loose", "Principal", 2, 2),
         ("loose", "Principal", 2, 2),
@@ -151,7 +163,11 @@ def test_sheets_match_on_joined_text_and_exact_categories(spark):
 
 
 def test_behaviour_sheet_puts_domain_rows_first_and_keeps_files_apart(spark):
-    capabilities = [rating("q", "c1", 5, row_index=200_000), rating("p", "c1", 0, row_index=7), rating("p", "c1", 5, source_file="b.xlsx")]
+    capabilities = [
+        rating("q", "c1", 5, row_index=200_000),
+        rating("p", "c1", 0, row_index=7),
+        rating("p", "c1", 5, source_file="b.xlsx"),
+    ]
     sheets = sheets_of(spark, capabilities, [rating("p", "b1", 2, evidencia="seen")])
     sheet = in_sheet_order(behaviour_results(sheets, sheets.tallies()))
     assert rows_of(sheet.select("source_file", "position", "matricula", "competencia", "n_nivel", "evidencia")) == [
@@ -184,7 +200,9 @@ def test_profiles_agree_on_complete_assessments_and_raising_a_rating_lowers_nobo
 
 def test_results_depend_neither_on_partitioning_nor_on_broadcasting(spark):
     staging, catalog = staging_of(spark, *_case_ratings()), catalog_of(spark)
-    scattered = replace(staging, capabilities=staging.capabilities.repartition(7), behaviours=staging.behaviours.repartition(3))
+    scattered = replace(
+        staging, capabilities=staging.capabilities.repartition(7), behaviours=staging.behaviours.repartition(3)
+    )
     assert_same_rows(
         KeyedRatings.from_staging(scattered, replace(catalog, is_small=False)).scores(),
         KeyedRatings.from_staging(staging, catalog).scores(),

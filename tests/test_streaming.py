@@ -82,7 +82,13 @@ def test_requests_are_finished_after_a_stop_and_see_loads_staged_later(spark, tm
     stream = RequestStream(lambda: Loader(staging_of(spark, staged), catalog, stores[-1]))
 
     def ask(*requests: tuple[int, int]) -> str:
-        return land(**{REQUESTS: [{"id_solicitud": number, "id_carga": load, "accion_carga": "EXPERTISE"} for number, load in requests]})
+        return land(
+            **{
+                REQUESTS: [
+                    {"id_solicitud": number, "id_carga": load, "accion_carga": "EXPERTISE"} for number, load in requests
+                ]
+            }
+        )
 
     with pytest.raises(StreamingQueryException, match="Outage"):
         stream.start(ask((20, 1))).awaitTermination()
@@ -106,7 +112,12 @@ def test_each_workbook_is_scored_once_however_old(spark, tmp_path, crash):
     workbook = xlsx({CAPABILITY_SHEET.name: rated, BEHAVIOUR_SHEET.name: row_xml(*BEHAVIOUR_SHEET.required)})
     stream = WorkbookStream(spark, str(inbox), str(tmp_path / "catalog.xlsx"), str(tmp_path / "job"))
 
-    for name, content in {"a #1 100%.xlsx": workbook, "old/b.xlsx": workbook, "empty.xlsx": b"", "text.xlsx": b"made up"}.items():
+    for name, content in {
+        "a #1 100%.xlsx": workbook,
+        "old/b.xlsx": workbook,
+        "empty.xlsx": b"",
+        "text.xlsx": b"made up",
+    }.items():
         (inbox / name).write_bytes(content)
     crash(stream.start)
     (inbox / "ancient.xlsx").write_bytes(workbook)

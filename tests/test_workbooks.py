@@ -1,14 +1,13 @@
 """Reading, naming and writing workbooks, checked with hand-built files and a second, independent reader."""
 
 import io
+import random
 import re
 import zipfile
 from collections import Counter
 from pathlib import Path
 
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -16,8 +15,6 @@ from skillgrade.plans.output_names import RESULT_PREFIX, choose_output_names
 from skillgrade.plans.result_workbooks import SheetTooLong, export_sheets, read_results
 from skillgrade.plans.workbook_batch import WorkbookBatch
 from skillgrade.plans.workbook_staging import period_ended_by
-from skillgrade.queries import QUERIES
-from skillgrade.schemas import NAMED_ASSESSMENT
 from skillgrade.scoring.workbook import Sheets
 from skillgrade.sources.files import unpack
 from skillgrade.sources.rating_workbooks import (
@@ -31,9 +28,9 @@ from skillgrade.sources.rating_workbooks import (
     read_catalog,
 )
 from skillgrade.sources.tables import literal_table
-from skillgrade.sources.xlsx import MAX_ROWS, Workbook, write_workbook
+from skillgrade.sources.xlsx import MAX_ROWS
 from tests.builders import cells_of, rating, row_xml, sheets_of, xlsx
-from tests.support import assert_same_rows, connect, put, rows_of, settings, stated
+from tests.support import assert_same_rows, connect, put, rows_of, run_queries, settings, stated
 
 WHO = ("p", "Dev", "lead", "LIDER", "Data")
 
@@ -75,11 +72,16 @@ def test_every_kind_of_cell_and_every_kind_of_unusable_file(spark, tmp_path):
         "flipped.xlsx": (good.replace(b"hint", b"hunt"), "unreadable"),
         "broken row.xlsx": (_rating_workbook(row_xml(*WHO) + "<row><c>"), "unreadable"),
         "one sheet.xlsx": (xlsx({CAPABILITY_SHEET.name: ""}), "missing_sheet"),
-        "lower case.xlsx": (xlsx({sheet.name: row_xml(*map(str.lower, sheet.required)) for sheet in RATING_SHEETS}), "missing_column"),
+        "lower case.xlsx": (
+            xlsx({sheet.name: row_xml(*map(str.lower, sheet.required)) for sheet in RATING_SHEETS}),
+            "missing_column",
+        ),
         **dict.fromkeys(["B.XLSX", "c.xls", "~$a.xlsx", "_a.xlsx", ".a.xlsx", "old/a.xlsx"], (good, "skipped")),
     }
     inbox = Inbox.read(spark, _lay_out(tmp_path, {name: content for name, (content, _) in files.items()}))
-    assert dict(rows_of(inbox.report().select("name", "status"))) == {name: status for name, (_, status) in files.items()}
+    assert (
+        dict(rows_of(inbox.report().select("name", "status"))) == {name: status for name, (_, status) in files.items()}
+    )
     assert rows_of(ratings_in(inbox.scan, CAPABILITY_SHEET).select("row_index", "matricula", "n_nivel")) == [
         (0, "Núñez", 2.5),
         (1, "700", None),
@@ -94,7 +96,11 @@ def test_every_kind_of_cell_and_every_kind_of_unusable_file(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("content", "error"),
-    [(None, FileNotFoundError), (xlsx({"Other": ""}), UnusableCatalog), (xlsx({CATALOG_SHEET.name: row_xml("ROL")}), UnusableCatalog)],
+    [
+        (None, FileNotFoundError),
+        (xlsx({"Other": ""}), UnusableCatalog),
+        (xlsx({CATALOG_SHEET.name: row_xml("ROL")}), UnusableCatalog),
+    ],
     ids=["no file", "no sheet", "no column"],
 )
 def test_a_faulty_catalog_stops_the_job(spark, tmp_path, content, error):
@@ -102,16 +108,15 @@ def test_a_faulty_catalog_stops_the_job(spark, tmp_path, content, error):
         read_catalog(spark, f"{_lay_out(tmp_path, {'c.xlsx': content} if content else {})}/c.xlsx")
 
 
-@given(st.text(st.sampled_from("_x0Df8\x00\x0b￿ \n\té😀"), min_size=1))
-def test_characters_that_xml_cannot_hold_survive(text):
-    stream = io.BytesIO()
-    write_workbook(stream, [("s", [row_xml(text)])], "stamp")
-    assert list(Workbook(stream.getvalue()).rows("s")) == [[text]]
-
-
 def test_exported_text_stays_text_and_blank_rows_stay(spark, tmp_path):
-    notes = ["=1+1", "007", " a\r\nb\t", "<&>\"'", "_x0041_", "\x01😀", "é" * 40_000]
-    behaviours = [rating("p", "b1", 2.5, evidencia=note) for note in notes] + [{"source_file": "a.xlsx", "evidencia": ""}]
+    rng, awkward = (
+        random.Random(1), ["_", "x", "_x00", "0D", "d800", "\x00", "\x0b", "\uffff", " ", "\n", "é", "😀", "<>"]
+    )
+    notes = ["=1+1", "007", " a\r\nb\t", "<&>\"'", "_x0041_", "é" * 40_000]
+    notes += ["".join(rng.choices(awkward, k=rng.randint(1, 12))) for _ in range(2_000)]
+    behaviours = (
+        [rating("p", "b1", 2.5, evidencia=note) for note in notes] + [{"source_file": "a.xlsx", "evidencia": ""}]
+    )
     manifest = export_sheets(sheets_of(spark, [], behaviours), str(tmp_path))
     sheet = read_results(manifest).where("sheet_no = 2").select("position", "n_nivel", "note")
     assert rows_of(sheet) == [(place, 2.5, note) for place, note in enumerate(notes)] + [(len(notes), None, None)]
@@ -127,9 +132,13 @@ def test_a_sheet_that_would_be_too_long_is_refused_before_any_write(spark, tmp_p
 
 def test_output_names_fill_gaps_and_compare_exactly(spark):
     taken = {"a.xlsx": [1, 3], "b.xlsx": [0, "01", 10**30], "1_a.xlsx": range(1, 300), "A.xlsx": [2], "other.xlsx": [1]}
-    existing = [{"name": f"{RESULT_PREFIX}_{number}_{name}.xlsx"} for name, numbers in taken.items() for number in numbers]
+    existing = [
+        {"name": f"{RESULT_PREFIX}_{number}_{name}.xlsx"} for name, numbers in taken.items() for number in numbers
+    ]
     inputs = [{"source_file": name} for name in ("a.xlsx", "a.xlsx", "b.xlsx", "1_a.xlsx", "c (1).*.xlsx")]
-    chosen = choose_output_names(literal_table(spark, inputs, {"source_file": "string"}), literal_table(spark, existing, {"name": "string"}))
+    chosen = choose_output_names(
+        literal_table(spark, inputs, {"source_file": "string"}), literal_table(spark, existing, {"name": "string"})
+    )
     assert dict(rows_of(chosen.drop("output_name"))) == {"a.xlsx": 2, "b.xlsx": 1, "1_a.xlsx": 300, "c (1).*.xlsx": 1}
 
 
@@ -150,7 +159,7 @@ def batch(spark, tmp_path):
 
 def test_a_resumed_batch_keeps_extra_columns_and_existing_files(batch, tmp_path):
     stopped = batch()
-    stopped.write(stopped.reserve().where("source_file = 'b.xlsx'"))
+    stopped.begin().write(stopped.manifest.read().where("source_file = 'b.xlsx'"), stopped.stamp())
     so_far = {path: path.read_bytes() for path in (tmp_path / "out").iterdir()}
     batch().run()
 
@@ -175,13 +184,13 @@ def test_a_resumed_batch_keeps_extra_columns_and_existing_files(batch, tmp_path)
 
 def test_a_repeated_task_accepts_its_own_file_but_not_a_foreign_one(batch, tmp_path):
     run = batch()
-    manifest = run.reserve()
+    export = run.begin()
     for _ in range(2):
-        run.write(manifest.where("source_file = 'a.xlsx'"))
+        export.write(run.manifest.read().where("source_file = 'a.xlsx'"), run.stamp())
     foreign = tmp_path / "out" / f"{RESULT_PREFIX}_1_b.xlsx.xlsx"
     foreign.write_bytes(b"somebody else's")
     with pytest.raises(PythonException, match="not written by this run"):
-        run.write(manifest)
+        run.run()
     assert foreign.read_bytes() == b"somebody else's"
 
 
@@ -191,9 +200,18 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
 
 
 def test_a_file_belongs_to_the_half_year_that_last_ended_in_utc(spark):
-    expected = {"2024-06-29 23:59:59": 20231231, "2024-06-30 00:00:00": 20240630, "2024-12-30 23:00:00": 20240630, "2024-12-31 01:00:00": 20241231}
+    expected = {
+        "2024-06-29 23:59:59": 20231231,
+        "2024-06-30 00:00:00": 20240630,
+        "2024-12-30 23:00:00": 20240630,
+        "2024-12-31 01:00:00": 20241231,
+    }
     with settings(spark, {"spark.sql.session.timeZone": "America/Lima"}):
-        moments = spark.range(1).select(F.explode(F.lit(list(expected))).alias("utc")).withColumn("at", F.expr("timestamp(utc || 'Z')"))
+        moments = (
+            spark.range(1)
+            .select(F.explode(F.lit(list(expected))).alias("utc"))
+            .withColumn("at", F.expr("timestamp(utc || 'Z')"))
+        )
         assert dict(rows_of(moments.select("utc", period_ended_by("at")))) == expected
 
 
@@ -212,14 +230,21 @@ class Archive:
         self.entries = self._typed(cells_of(catalog["contenido"])[CATALOG_SHEET.name])
         self.usable = [name for name, status in self.statuses.items() if status == "ok"]
         put(self.db, "hoja_categoria", self.entries)
-        for sheet, kind, table in zip(RATING_SHEETS, ("capacidad", "comportamiento"), ("hoja_capacidades", "hoja_comportamiento")):
+        for sheet, kind, table in zip(
+            RATING_SHEETS, ("capacidad", "comportamiento"), ("hoja_capacidades", "hoja_comportamiento")
+        ):
             rows = [row for row in self.ratings if row["sheet"] == sheet.name]
             put(self.db, table, rows)
-            cut = (row | {kind: row["item"], "n_nivel": None if row["n_nivel"] is None else int(row["n_nivel"])} for row in rows)
+            cut = (
+                row | {kind: row["item"], "n_nivel": None if row["n_nivel"] is None else int(row["n_nivel"])}
+                for row in rows
+            )
             put(self.db, f"resultado_{kind}", cut)
 
     def free_paths(self, name: str) -> list[tuple[int, str]]:
-        paths = ((number, f"Resultado/{RESULT_PREFIX}_{number}_{name}.xlsx") for number in range(1, len(self.files) + 3))
+        paths = (
+            (number, f"Resultado/{RESULT_PREFIX}_{number}_{name}.xlsx") for number in range(1, len(self.files) + 3)
+        )
         taken = {file["ruta"] for file in self.files}
         return [(number, path) for number, path in paths if path not in taken]
 
@@ -239,7 +264,9 @@ class Archive:
         if any(set(sheet.required) - set(sheets[sheet.name][0]) for sheet in RATING_SHEETS):
             return "missing_column"
         day = int(file["modificado_en"].strftime("%Y%m%d"))
-        period = max(end for year in range(2000, 2100) for end in (year * 10_000 + 630, year * 10_000 + 1231) if end <= day)
+        period = max(
+            end for year in range(2000, 2100) for end in (year * 10_000 + 630, year * 10_000 + 1231) if end <= day
+        )
         for sheet, item in zip(RATING_SHEETS, ("capacidad", "competencia")):
             place = {"source_file": name, "sheet": sheet.name, "fecha": period, "id_carga": period}
             self.ratings += [row | place | {"item": row[item]} for row in self._typed(sheets[sheet.name])]
@@ -263,46 +290,60 @@ def archive(medium_dir):
     return Archive(medium_dir)
 
 
-def test_validation_of_the_archived_folder(spark, medium_dir, archive):
-    sizes = {file["ruta"]: len(file["contenido"]) for file in archive.files}
-    expected = [(f"Excel_entrada/{name}", status, sizes[f"Excel_entrada/{name}"]) for name, status in archive.statuses.items()]
-    assert rows_of(QUERIES["workbook_validation"](spark, medium_dir)) == sorted(expected)
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    batches = ["stream_workbook_inbox", "workbook_batch_restart", "workbook_batch_rerun", "workbook_batch"]
+    reads = ["workbook_validation", "workbook_read_ratings", "workbook_read_catalog", "workbook_output_names"]
+    return run_queries(spark, medium_dir, [*batches, "workbooks_to_warehouse", *reads])
+
+
+def test_validation_of_the_archived_folder(results, archive):
+    sizes = {file["ruta"].removeprefix("Excel_entrada/"): len(file["contenido"]) for file in archive.files}
+    expected = [(f"Excel_entrada/{name}", status, sizes[name]) for name, status in archive.statuses.items()]
+    assert rows_of(results["workbook_validation"].result()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("name", "source"), [("workbook_read_ratings", "ratings"), ("workbook_read_catalog", "entries")])
-def test_ingest_of_the_archived_workbooks(spark, medium_dir, archive, name, source):
-    result = QUERIES[name](spark, medium_dir)
-    columns = result.columns
+@pytest.mark.parametrize(
+    ("name", "source"), [("workbook_read_ratings", "ratings"), ("workbook_read_catalog", "entries")]
+)
+def test_ingest_of_the_archived_workbooks(results, archive, name, source):
+    result = results[name].result()
+    columns = result.column_names
     assert rows_of(result) == sorted(tuple(map(row.get, columns)) for row in getattr(archive, source))
 
 
-def test_output_names_of_the_archived_folder(spark, medium_dir, medium_db, archive):
+def test_output_names_of_the_archived_folder(results, medium_db, archive):
+    in_tables = medium_db.sql(
+        "SELECT source_file FROM hoja_capacidades UNION SELECT source_file FROM hoja_comportamiento"
+    )
     names = {name for name, status in archive.statuses.items() if status != "skipped"}
-    names |= {name for (name,) in medium_db.sql("SELECT source_file FROM hoja_capacidades UNION SELECT source_file FROM hoja_comportamiento").fetchall()}
-    assert rows_of(QUERIES["workbook_output_names"](spark, medium_dir)) == sorted((name, *archive.free_paths(name)[0]) for name in names)
+    names |= {name for (name,) in in_tables.fetchall()}
+    expected = [(name, *archive.free_paths(name)[0]) for name in names]
+    assert rows_of(results["workbook_output_names"].result()) == sorted(expected)
 
 
-def test_batch_over_the_archived_folder(spark, medium_dir, archive):
-    result = QUERIES["workbook_batch"](spark, medium_dir).toArrow()
-    assert_same_rows(result.drop_columns("output_path"), stated(archive.db, "overall_level_workbook").drop_columns("position"))
+def test_batch_over_the_archived_folder(results, archive):
+    result = results["workbook_batch"].result()
+    expected = stated(archive.db, "overall_level_workbook").drop_columns("position")
+    assert_same_rows(result.drop_columns("output_path"), expected)
     assert all(path == archive.free_paths(name)[0][1] for name, path in set(rows_of(result.select([0, 1]))))
 
 
-def test_stream_over_the_archived_folder(spark, medium_dir, archive):
+def test_stream_over_the_archived_folder(results, archive):
     expected = stated(archive.db, "overall_level_workbook").drop_columns("position")
-    assert_same_rows(QUERIES["stream_workbook_inbox"](spark, medium_dir), expected)
+    assert_same_rows(results["stream_workbook_inbox"].result(), expected)
 
 
-def test_a_rerun_takes_the_next_free_number(spark, medium_dir, archive):
+def test_a_rerun_takes_the_next_free_number(results, archive):
     lengths = archive.sheet_lengths()
     expected = [(name, run, *archive.free_paths(name)[run - 1], *lengths[name]) for name in lengths for run in (1, 2)]
-    assert rows_of(QUERIES["workbook_batch_rerun"](spark, medium_dir)) == sorted(expected)
+    assert rows_of(results["workbook_batch_rerun"].result()) == sorted(expected)
 
 
-def test_a_restart_gives_each_input_one_result(spark, medium_dir, archive):
+def test_a_restart_gives_each_input_one_result(results, archive):
     expected = [(archive.free_paths(name)[0][1], name, *lengths) for name, lengths in archive.sheet_lengths().items()]
-    assert rows_of(QUERIES["workbook_batch_restart"](spark, medium_dir)) == sorted(expected)
+    assert rows_of(results["workbook_batch_restart"].result()) == sorted(expected)
 
 
-def test_staged_workbooks_are_scored_by_the_warehouse_rules(spark, medium_dir, archive):
-    assert_same_rows(QUERIES["workbooks_to_warehouse"](spark, medium_dir), stated(archive.db, "warehouse_backfill"))
+def test_staged_workbooks_are_scored_by_the_warehouse_rules(results, archive):
+    assert_same_rows(results["workbooks_to_warehouse"].result(), stated(archive.db, "warehouse_backfill"))
