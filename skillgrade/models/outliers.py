@@ -11,45 +11,74 @@ from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.sources.workspace import materialize, materialize_measured
 
-_GROUPS = {"person": ["matricula"], "period": ["fk_fecha", "matricula"], "role": ["fk_fecha", "fk_chapter", "rol_key"]}
-GAPS = ("history_gap", "rater_gap", "role_gap")
+_GROUPS = {"career": ["matricula"], "period": ["fk_fecha", "matricula"], "role": ["fk_fecha", "fk_chapter", "rol_key"]}
+_MOMENTS = {"n": "1", "sum": "mean_level", "squares": "mean_level * mean_level"}
 
+# A yardstick is one group of assessments without a smaller one that holds the assessment itself.
+YARDSTICKS = {"history": ("career", "period"), "rater": ("period", "own"), "role": ("role", "own")}
 
-def rank_unusual(standing: Standing, catalog: Catalog, review_from: float = 3.0) -> DataFrame:
+# A yardstick's own spread is blended with the typical one, as if that came from so many more assessments.
+_PRIOR_ASSESSMENTS = 10
+_LEAST_VARIANCE = 0.01
+
+
+def rank_unusual(standing: Standing, catalog: Catalog, flag_from: float = 3.0) -> DataFrame:
     """Every assessment with valid ratings, ranked within its period from the most unusual.
 
-    Its mean level is compared with up to three yardsticks that leave it out: the person's assessments
-    in other periods, their other assessments in this one, and the other assessments of the role. Each
-    gap is measured in units of that gap's typical size. Fitting any one yardstick is an explanation,
-    so ``score`` is the smallest of them, weighted up by how many there are and down for few ratings.
+    Its mean level is compared with up to three yardsticks: the person's assessments in other periods,
+    their other assessments in this one, and the other assessments of the role. Each gap is measured
+    against that yardstick's spread, so a shared id, which mixes many people, does not top the list.
+    Fitting any one yardstick is an explanation, so ``score`` is the smallest of these surprises,
+    weighted up by how many yardsticks there are and down for few ratings.
     """
-    ratings = standing.identified().ratings().where(on_scale()).withColumnRenamed("fecha", "fk_fecha")
-    named = ratings.groupBy("fk_fecha", *NAMED_ASSESSMENT).agg(F.count("*").alias("n"), F.sum("n_nivel").alias("total"))
-    keyed = catalog.with_keys(named, "chapter").groupBy("fk_fecha", *KEYED_ASSESSMENT).agg(
-        F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_level")
-    )
-    compared = materialize(keyed.withColumn("rol_key", fold("rol")), "assessments")
-    for name, keys in _GROUPS.items():
-        totals = {f"{name}_n": F.count("*"), f"{name}_sum": F.sum("mean_level")}
+    assessments = materialize(_mean_levels(standing, catalog), "assessments")
+    compared = assessments.withColumn("rol_key", fold("rol"))
+    for group, keys in _GROUPS.items():
+        totals = {f"{group}_{moment}": F.expr(f"sum({term})") for moment, term in _MOMENTS.items()}
         compared = with_group_totals(shared(compared), keys, totals, KEYED_ASSESSMENT)
+    compared = compared.withColumns({f"own_{moment}": F.expr(term) for moment, term in _MOMENTS.items()})
+
+    measures = (column for yardstick in YARDSTICKS for column in _against(yardstick))
     gaps, typical = materialize_measured(
-        compared.selectExpr(
-            *keyed.columns,
-            "mean_level - try_divide(person_sum - period_sum, person_n - period_n) AS history_gap",
-            "mean_level - try_divide(period_sum - mean_level, period_n - 1) AS rater_gap",
-            "mean_level - try_divide(role_sum - mean_level, role_n - 1) AS role_gap",
-        ),
+        compared.select(*assessments.columns, *measures),
         "gaps",
-        **{gap: F.sqrt(F.avg(F.col(gap) * F.col(gap))) for gap in GAPS},
+        **{yardstick: F.avg(F.col(f"{yardstick}_gap") ** 2) for yardstick in YARDSTICKS},
     )
-    scored = gaps.withColumn("score", _score(typical)).withColumn("needs_review", F.col("score") >= review_from)
+    shown = (*assessments.columns, *(f"{yardstick}_gap" for yardstick in YARDSTICKS))
+    scored = gaps.select(*shown, _score(typical).alias("score")).withColumn("flagged", F.col("score") >= flag_from)
     ranked = with_sorted_positions(scored, ["fk_fecha"], [F.desc("score"), *KEYED_ASSESSMENT])
-    return ranked.select(*scored.columns, (F.col("position") + 1).alias("review_rank"))
+    return ranked.select(*scored.columns, (F.col("position") + 1).alias("unusual_rank"))
+
+
+def _mean_levels(standing: Standing, catalog: Catalog) -> DataFrame:
+    ratings = standing.identified().ratings().where(on_scale()).withColumnRenamed("fecha", "fk_fecha")
+    named = ratings.groupBy("fk_fecha", *NAMED_ASSESSMENT).agg(F.count("*").alias("n"), F.sum("n_nivel").alias("total"))
+    return (
+        catalog.with_keys(named, "chapter")
+        .groupBy("fk_fecha", *KEYED_ASSESSMENT)
+        .agg(F.sum("n").alias("n_ratings"), (F.sum("total") / F.sum("n")).alias("mean_level"))
+    )
+
+
+def _against(yardstick: str) -> list[Column]:
+    """The gap to the yardstick's mean, which is null if it is empty, its size, and its scatter about that mean."""
+    whole, left_out = YARDSTICKS[yardstick]
+    size, total, squares = (F.col(f"{whole}_{moment}") - F.col(f"{left_out}_{moment}") for moment in _MOMENTS)
+    mean = F.try_divide(total, size)
+    return [
+        (F.col("mean_level") - mean).alias(f"{yardstick}_gap"),
+        size.alias(f"{yardstick}_size"),
+        F.greatest(squares - total * mean, F.lit(0.0)).alias(f"{yardstick}_scatter"),
+    ]
 
 
-def _score(typical: dict[str, float | None]) -> Column:
-    surprises = [F.abs(gap) / max(typical[gap] or 0.0, 0.1) for gap in GAPS]
-    n_yardsticks = sum(F.isnotnull(gap).cast("int") for gap in GAPS)
+def _score(typical_variance: dict[str, float | None]) -> Column:
+    surprises = []
+    for yardstick in YARDSTICKS:
+        prior = _PRIOR_ASSESSMENTS * max(typical_variance[yardstick] or 0.0, _LEAST_VARIANCE)
+        variance = (prior + F.col(f"{yardstick}_scatter")) / (_PRIOR_ASSESSMENTS + F.col(f"{yardstick}_size") - 1)
+        surprises.append(F.abs(f"{yardstick}_gap") / F.sqrt(variance))
+    n_yardsticks = sum(F.isnotnull(f"{yardstick}_gap").cast("int") for yardstick in YARDSTICKS)
     reliability = F.col("n_ratings") / (F.col("n_ratings") + 1)
     return F.round(F.coalesce(F.least(*surprises) * F.sqrt(n_yardsticks * reliability), F.lit(0.0)), 6)
 

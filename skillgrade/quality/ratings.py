@@ -53,32 +53,51 @@ def quarantine(staging: Staging, catalog: Catalog, path: str) -> DataFrame:
     return save(find_faults(staging, catalog).withColumn("outcome", outcome), path, ["outcome"])
 
 
+def _cut_into_pieces(names: DataFrame, n_pieces: int) -> DataFrame:
+    """One row for each ``piece`` of a text of that ``length``, with its ``start`` from 0 and its ``width``."""
+    return names.selectExpr("*", f"explode(sequence(0, {n_pieces - 1})) AS piece").selectExpr(
+        "*",
+        f"int(piece * length div {n_pieces}) AS start",
+        f"int((piece + 1) * length div {n_pieces} - piece * length div {n_pieces}) AS width",
+    )
+
+
 def suggest_names(staging: Staging, catalog: Catalog, max_edits: int = 3) -> DataFrame:
     """The staged names without a dimension key, each with the closest known name within ``max_edits``.
 
-    Names are counted first, so each spelling is compared once, and only with names of about its length.
+    Names are counted first, so each spelling is looked at once. Cut a known name into one piece more
+    than there are edits, and one piece must survive intact, shifted by no more than the edits before
+    it. Only names that share such a piece are compared (Li et al. 2011, "Pass-Join").
     """
     used = staging.ratings().selectExpr("stack(2, 'chapter', chapter, kind, item) AS (dimension, raw_name)")
     counted = used.where("raw_name IS NOT NULL").groupBy("dimension", "raw_name").agg(F.count("*").alias("n_rows"))
     known = _known_names(catalog)
-    unknown = counted.withColumn("name", fold("raw_name")).join(
-        catalog.lookup(known), ["dimension", "name"], "left_anti"
+    folded = counted.withColumn("name", fold("raw_name"))
+    unknown = folded.join(catalog.lookup(known), ["dimension", "name"], "left_anti")
+
+    pieces = _cut_into_pieces(known.withColumn("length", F.length("name")), max_edits + 1).selectExpr(
+        "dimension",
+        "length",
+        "piece",
+        "substr(name, start + 1, width) AS text",
+        "name AS known_name",
+        "key",
+        "spelling",
     )
-
-    lengths = F.sequence(F.length("name") - max_edits, F.length("name") + max_edits)
-    by_length = known.selectExpr("dimension", "length(name) AS length", "name AS known_name", "key", "spelling")
-    candidates = unknown.withColumn("length", F.explode(lengths)).join(
-        catalog.lookup(by_length), ["dimension", "length"], "left"
+    lengths = F.explode(F.sequence(F.length("name") - max_edits, F.length("name") + max_edits))
+    probes = (
+        _cut_into_pieces(unknown.withColumn("length", lengths), max_edits + 1)
+        .selectExpr("*", "explode(sequence(-piece, piece)) AS shift")
+        .where(f"start + shift >= 0 AND abs(length(name) - length - shift) <= {max_edits} - piece")
+        .selectExpr("*", "substr(name, start + shift + 1, width) AS text")
     )
-    measured = candidates.withColumn("edits", F.levenshtein("name", "known_name", max_edits))
-    closest = F.min(F.when(F.col("edits") >= 0, F.struct("edits", "key", "spelling")))
-    return (
-        measured.groupBy("dimension", "raw_name", "n_rows")
-        .agg(closest.alias("closest"))
-        .selectExpr(
-            "* EXCEPT (closest)", "closest.key AS suggested_key", "closest.spelling AS suggested_name", "closest.edits"
-        )
+    candidates = probes.join(catalog.lookup(pieces), ["dimension", "length", "piece", "text"], "left")
+    measured = candidates.withColumn("edits", F.levenshtein("name", "known_name"))
+    suggestion = F.struct("edits", F.col("key").alias("suggested_key"), F.col("spelling").alias("suggested_name"))
+    closest = measured.groupBy(*counted.columns).agg(
+        F.min(F.when(F.col("edits") <= max_edits, suggestion)).alias("best")
     )
+    return closest.select(*counted.columns, "best.suggested_key", "best.suggested_name", "best.edits")
 
 
 def find_repeats(staging: Staging) -> DataFrame:

@@ -54,7 +54,7 @@ class Catalog:
         return Catalog.of(versions, *self.dimensions.values())
 
     def lookup(self, table: DataFrame) -> DataFrame:
-        """Mark a table that has at most one row per catalog or dimension row as a join's small side."""
+        """Mark a table whose size is bounded by that of the catalog and dimensions as a join's small side."""
         return broadcast_if(self.is_small, table)
 
     def dimension(self, name: str) -> DataFrame:

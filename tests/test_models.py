@@ -172,6 +172,6 @@ def test_a_planted_assessment_ranks_first_and_a_steady_star_does_not(spark):
                 who = {"id_carga": period, "fecha": period, "matricula_calificador": rater}
                 ratings += [rating(person, name, level - rng.randint(0, 1), **who) for name in CAPABILITIES]
     ranked = rank_unusual(staging_of(spark, ratings).standing(), catalog_of(spark)).toPandas()
-    assert sorted(ranked.review_rank) == sorted(list(range(1, 85)) * 3)
-    flagged = ranked[ranked.needs_review][["fk_fecha", "matricula", "matricula_calificador", "review_rank"]]
+    assert sorted(ranked.unusual_rank) == sorted(list(range(1, 85)) * 3)
+    flagged = ranked[ranked.flagged][["fk_fecha", "matricula", "matricula_calificador", "unusual_rank"]]
     assert flagged.values.tolist() == [[3, "planted", "peer", 1]]

@@ -1,5 +1,6 @@
 """Reports that SQL does not state: checked against brute force, or against the bounds they promise."""
 
+import random
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -40,15 +41,17 @@ def test_unmatched_names(spark, rough_dir, rough_db):
     assert rows_of(QUERIES["unmatched_names"](spark, rough_dir)) == sorted(expected)
 
 
-def test_edits_count_code_points(spark):
-    staging = staging_of(spark, [rating("p", "c1", 3, chapter=name) for name in ("Dá😀a", "ñandú", "Datá", "Data😀😀😀😀")])
-    found = suggest_names(staging, catalog_of(spark, chapters=("Data", "nandu", "DATA")))
-    assert set(rows_of(found.select("raw_name", "suggested_key", "edits"))) == {
-        ("Dá😀a", 1, 2),
-        ("ñandú", 2, 2),
-        ("Datá", 1, 1),
-        ("Data😀😀😀😀", None, None),
-    }
+def test_suggestions_miss_no_close_name_and_count_code_points(spark):
+    rng = random.Random(2)
+    names = list(dict.fromkeys("".join(rng.choices("aé😀b", k=rng.randint(0, 14))) for _ in range(1_200)))
+    known, typed = names[:40], names[40:]
+    expected = []
+    for name in typed:
+        edits, key = min((plain.edit_distance(name, other), key) for key, other in enumerate(known, 1))
+        expected.append((name, key, edits) if edits <= 3 else (name, None, None))
+    staging = staging_of(spark, [rating("p", "c1", 3, chapter=name) for name in typed])
+    found = suggest_names(staging, catalog_of(spark, chapters=known))
+    assert rows_of(found.select("raw_name", "suggested_key", "edits")) == sorted(expected)
 
 
 def test_words_come_from_the_whole_comment_in_composed_form(spark):
