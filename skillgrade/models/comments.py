@@ -42,13 +42,13 @@ def check_comments(standing: Standing, tolerance: float = 2.0) -> DataFrame:
     levels = [level for level in LEVELS if seen[f"n_{level}"]]
     if levels:
         model = NaiveBayes(labelCol="n_nivel", weightCol="count", smoothing=0.1).fit(_with_features(wordings))
-        judged = model.transform(_with_features(commented.where(is_last))).withColumn(
+        latest = model.transform(_with_features(commented.where(is_last))).withColumn(
             "chances", vector_to_array("probability")
         )
         expected = sum(level * F.col("chances")[place] for place, level in enumerate(levels))
     else:
-        judged, expected = commented.where(F.lit(False)), F.lit(0.0)
-    predicted = judged.select(*commented.columns, clamp_to_scale(expected).alias("predicted"))
+        latest, expected = commented.where(F.lit(False)), F.lit(0.0)
+    predicted = latest.select(*commented.columns, clamp_to_scale(expected).alias("predicted"))
     return predicted.withColumn("contradicts", F.abs(F.col("predicted") - F.col("n_nivel")) >= tolerance)
 
 

@@ -15,6 +15,7 @@ from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.workspace import materialize_measured
 
+_PERSON = ["fk_fecha", "matricula"]
 _WEIGHTS = {"core": "as_core", "complementary": "as_complementary", "behaviour": "as_behaviour"}
 MEANS = tuple(f"{kind}_mean" for kind in _WEIGHTS)
 _LOWEST = tuple(f"{kind}_lowest" for kind in _WEIGHTS)
@@ -28,9 +29,8 @@ def rating_profiles(standing: Standing, catalog: Catalog) -> DataFrame:
     for kind, weight in _WEIGHTS.items():
         measures[f"{kind}_mean"] = F.expr(f"try_divide(sum({weight} * n_nivel), sum({weight}))")
         measures[f"{kind}_lowest"] = F.expr(f"min(if({weight} > 0, n_nivel, NULL))")
-    return aggregate(
-        stack([KeyedRatings.from_staging(valid, catalog).capabilities, behaviours]), ["fk_fecha", "matricula"], measures
-    )
+    ratings = stack([KeyedRatings.from_staging(valid, catalog).capabilities, behaviours])
+    return aggregate(ratings, _PERSON, measures)
 
 
 def _headroom() -> Column:
@@ -46,50 +46,48 @@ def _headroom() -> Column:
     return F.array(*(F.coalesce(sign - level, F.lit(0.0)) for sign in signs), *(flag.cast("double") for flag in flags))
 
 
+def _moves(standing: Standing, catalog: Catalog) -> DataFrame:
+    """People below the top level who are scored again next period, with their ``signs`` and whether they ``rose``."""
+    people = published_people(standing, catalog).join(rating_profiles(standing, catalog), _PERSON, "left")
+    timeline = Window.partitionBy("matricula").orderBy("step")
+    next_level = F.when(F.lead("step").over(timeline) == F.col("step") + 1, F.lead("overall_level").over(timeline))
+    return (
+        people.withColumn("step", standing.step_of("fk_fecha"))
+        .withColumns({"rose": next_level > F.col("overall_level"), "signs": _headroom()})
+        .where(F.isnotnull("rose") & (F.col("overall_level") < LEVELS[-1]))
+        .select(*_PERSON, "overall_level", "rose", "step", "signs")
+    )
+
+
 def forecast_rises(standing: Standing, catalog: Catalog) -> DataFrame:
     """The chance of a higher overall level in the last period, as it would have been forecast before it.
 
-    A logistic regression learns from all earlier moves. ``rose`` says what then happened.
+    A logistic regression learns from all earlier moves, so it takes three periods to get any rows.
+    ``rose`` says what then happened.
     """
-    people = published_people(standing, catalog).join(
-        rating_profiles(standing, catalog), ["fk_fecha", "matricula"], "left"
-    )
-    timeline = Window.partitionBy("matricula").orderBy("step")
-    next_level = F.when(F.lead("step").over(timeline) == F.col("step") + 1, F.lead("overall_level").over(timeline))
-    described = people.withColumn("step", standing.step_of("fk_fecha")).select(
-        "fk_fecha",
-        "matricula",
-        "overall_level",
-        (next_level > F.col("overall_level")).alias("rose"),
-        "step",
-        _headroom().alias("signs"),
-    )
-    is_past = F.col("step") < len(standing.periods) - 2
-    examples, past = materialize_measured(
-        described.where(
-            F.isnotnull("rose") & (F.col("overall_level") < LEVELS[-1]) & F.lit(len(standing.periods) >= 3)
-        ),
-        "examples",
+    forecast_step = len(standing.periods) - 2
+    is_past = F.col("step") < forecast_step
+    moves, past = materialize_measured(
+        _moves(standing, catalog).where(F.lit(forecast_step > 0)),
+        "moves",
         moves=F.count_if(is_past),
         rises=F.count_if(is_past & F.col("rose")),
     )
-    examples = examples.withColumns({"features": array_to_vector("signs"), "label": F.col("rose").cast("double")})
-
     if 0 < past["rises"] < past["moves"]:
-        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples.where(is_past))
+        columns = {"features": array_to_vector("signs"), "label": F.col("rose").cast("double")}
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(moves.where(is_past).withColumns(columns))
+        # model.transform would serialise the session, which Spark 4.1 cannot do once it has observed metrics.
         terms = (F.col("signs")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
         probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With one outcome or none to learn from, the rule of succession is all there is.
         probability = F.lit((past["rises"] + 1) / (past["moves"] + 2))
-    return examples.where(~is_past).select(
-        "fk_fecha", "matricula", "overall_level", "rose", probability.alias("probability")
-    )
+    return moves.where(~is_past).select(*_PERSON, "overall_level", "rose", probability.alias("probability"))
 
 
 def cluster_profiles(standing: Standing, catalog: Catalog, k: int = 6, seed: int = 7) -> DataFrame:
     """Group the people who have all three means by k-means. Clusters are numbered from the weakest up."""
-    profiles = rating_profiles(standing, catalog).select("fk_fecha", "matricula", *MEANS).dropna()
+    profiles = rating_profiles(standing, catalog).select(*_PERSON, *MEANS).dropna()
     points, found = materialize_measured(profiles, "profiles", n=F.count("*"))
     if not found["n"]:
         return points.withColumn("cluster", F.lit(0))

@@ -54,7 +54,7 @@ def merge_edition(resolved: DataFrame, versions: DataFrame, end_date: int) -> Da
     old = versions.withColumns({"rol_key": fold("rol"), "category_key": fold("subcategoria_capacidad")})
 
     is_confirmed = F.isnotnull("category")
-    reviewed = old.join(wanted.drop("rol"), statement, "left").withColumns(
+    existing = old.join(wanted.drop("rol"), statement, "left").withColumns(
         {
             "action": F.when(F.isnotnull("fk_fecha_fin"), "history").when(is_confirmed, "kept").otherwise("closed"),
             "fk_fecha_fin": F.coalesce("fk_fecha_fin", F.when(~is_confirmed, end_date)),
@@ -63,7 +63,7 @@ def merge_edition(resolved: DataFrame, versions: DataFrame, end_date: int) -> Da
     added = wanted.join(old.where("fk_fecha_fin IS NULL"), statement, "left_anti").withColumns(
         {"subcategoria_capacidad": F.col("category"), "action": F.lit("added")}
     )
-    return stack([reviewed, added]).select(*MERGED)
+    return stack([existing, added]).select(*MERGED)
 
 
 def _catalog_table(spark: SparkSession, folder: str) -> PublishedTable:

@@ -1,6 +1,7 @@
 """Requests to the loader: one at a time, or a whole log of them in one pass."""
 
 import logging
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,14 +46,14 @@ def serve(loader: Loader, requests: DataFrame) -> DataFrame:
     last_request = dict(collect_control_rows(last_requests, "requested loads"))
     loads = loader.staging.only(last_request).validate()
 
-    accepted = sorted(
-        (load for load in loads if load.verdict == ACCEPTED), key=lambda load: last_request[load.id_carga]
-    )
-    winners = {
-        load.fk_fecha: Change(LOAD, load.fk_fecha, load.id_carga, last_request[load.id_carga]) for load in accepted
-    }
+    wanted = [
+        Change(LOAD, load.fk_fecha, load.id_carga, last_request[load.id_carga])
+        for load in loads
+        if load.verdict == ACCEPTED
+    ]
+    last_per_period = {change.fk_fecha: change for change in sorted(wanted, key=attrgetter("id_solicitud"))}
     stored = loader.store.changes()
-    loader.publish([change for period, change in winners.items() if _is_due(change, stored.get(period))])
+    loader.publish([change for period, change in last_per_period.items() if _is_due(change, stored.get(period))])
 
     known = {name: OUTCOMES[name] for name in ("id_carga", "verdict", "fk_fecha")}
     verdicts = literal_table(requests.sparkSession, [load._asdict() for load in loads], known)
@@ -74,16 +75,20 @@ def _is_due(wanted: Change, stored: Change | None) -> bool:
     return wanted.id_solicitud > stored.id_solicitud
 
 
+def _overall_rows_per_load(loader: Loader, load_ids: list[int]) -> DataFrame:
+    """A load has one overall row per keyed assessment, so one that was never scored can still be counted."""
+    ratings = loader.staging.only(load_ids).ratings().withColumnRenamed("fecha", "fk_fecha")
+    named = ratings.select("id_carga", "fk_fecha", *NAMED_ASSESSMENT).distinct()
+    keyed = loader.catalog.with_keys(named, "chapter").select("id_carga", "fk_fecha", *KEYED_ASSESSMENT).distinct()
+    return keyed.groupBy("id_carga", "fk_fecha").agg(F.count("*").alias("rows_written"))
+
+
 def serve_and_account(loader: Loader, requests: DataFrame) -> DataFrame:
     """Serve a log of new requests, and tell how many overall rows each deleted and wrote in its turn."""
     stored_before = loader.store.read(OVERALL).groupBy("fk_fecha").agg(F.count("*").alias("rows_before"))
     outcomes = serve(loader, requests)
-
-    loaded_ids = outcomes.where(F.col("outcome") == LOADED).select("id_carga").distinct()
-    staged = loader.staging.only(row.id_carga for row in collect_control_rows(loaded_ids, "requested loads"))
-    named = staged.ratings().select("id_carga", F.col("fecha").alias("fk_fecha"), *NAMED_ASSESSMENT).distinct()
-    keyed = loader.catalog.with_keys(named, "chapter").select("id_carga", "fk_fecha", *KEYED_ASSESSMENT).distinct()
-    sizes = keyed.groupBy("id_carga", "fk_fecha").agg(F.count("*").alias("rows_written"))
+    loaded = outcomes.where(F.col("outcome") == LOADED).select("id_carga").distinct()
+    sizes = _overall_rows_per_load(loader, [row.id_carga for row in collect_control_rows(loaded, "requested loads")])
 
     turn = Window.partitionBy("fk_fecha").orderBy("id_solicitud")
     accounts = outcomes.join(sizes, ["id_carga", "fk_fecha"]).join(stored_before, "fk_fecha", "left").select(

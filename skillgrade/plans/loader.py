@@ -61,7 +61,7 @@ class Loader:
         """Publish the standing load of every period in one pass, and return the verdict on every load.
 
         The outcome is that of running all accepted loads in order, but replaced ones are never scored.
-        With ``before``, only lower load ids take part.
+        Stored periods without a staged load stay. With ``before``, only lower load ids take part.
         """
         staging = self.staging if before is None else self.staging.where(F.col("id_carga") < before)
         loads = staging.validate()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skillgrade.functions.text import parse_decimal
+from skillgrade.operators.groups import aggregate
 from skillgrade.operators.joins import stack
 from skillgrade.plans.output_names import choose_output_names
 from skillgrade.schemas import NAMED_ASSESSMENT
@@ -36,6 +37,7 @@ MANIFEST = {
     **dict.fromkeys(SHEET_LENGTHS, "bigint"),
 }
 
+_SHEET_NAMES = [sheet.name for sheet in RESULT_SHEETS]
 _ORDER = ("part", "row_index", "catalog_row")
 _HEADER_PART = -1
 _PACKED_ROW_BYTES = 50
@@ -80,9 +82,7 @@ class ResultExport:
         """
         spark = self.files.sparkSession
         totals = (F.sum("n_capability_rows"), F.expr("sum(n_domain_rows + n_behaviour_ratings)"), F.count("*"))
-        lengths = self._tallies.groupBy("source_file").agg(
-            *(total.alias(name) for name, total in zip(SHEET_LENGTHS, totals))
-        )
+        lengths = aggregate(self._tallies, ["source_file"], dict(zip(SHEET_LENGTHS, totals)))
         manifest = (
             choose_output_names(self.files, list_files(spark, output_dir))
             .withColumn("path", F.concat(F.lit(f"{Folder(spark, output_dir).uri}/"), "output_name"))
@@ -119,8 +119,7 @@ class ResultExport:
             overall_results(self._tallies).withColumn("cells", F.array(*who, level)),
         )
         rows = stack([self._headers(), *(body.withColumn("sheet_no", F.lit(no)) for no, body in enumerate(bodies, 1))])
-        names = [sheet.name for sheet in RESULT_SHEETS]
-        write_workbooks(rows.select("source_file", "sheet_no", *_ORDER, "cells"), targets, names, _ORDER, stamp)
+        write_workbooks(rows.select("source_file", "sheet_no", *_ORDER, "cells"), targets, _SHEET_NAMES, _ORDER, stamp)
 
     def _headers(self) -> DataFrame:
         def marked(names: Column, others: Column, suffix: str) -> Column:
@@ -173,21 +172,24 @@ def read_results(files: DataFrame, sheets: Sequence[SheetSpec] = RESULT_SHEETS)
     records = scan_workbooks(files, sheets).records
     fault = F.raise_error(F.format_string("the result of %s is unusable: %s", "source_file", "reason"))
 
-    def by_sheet(values: Sequence[Column | int | None]) -> Column:
-        return F.coalesce(*(F.when(F.col("sheet") == sheet.name, value) for sheet, value in zip(RESULT_SHEETS, values)))
-
-    def cell(*headers: str) -> Column:
-        places = ([place for place, title in enumerate(sheet.headers) if title in headers] for sheet in RESULT_SHEETS)
-        return by_sheet([F.col("cells")[found[0]] if found else None for found in places])
+    def under(*titles: str) -> Column:
+        """The cell under whichever of the titles the row's sheet has."""
+        cells = [
+            F.when(F.col("sheet") == sheet.name, F.col("cells")[sheet.headers.index(title)])
+            for sheet in RESULT_SHEETS
+            for title in titles
+            if title in sheet.headers
+        ]
+        return F.coalesce(*cells)
 
     return records.where(F.when(F.col("status") != OK, fault).otherwise(F.col("row_index") >= 0)).select(
         "source_file",
-        by_sheet([1, 2, 3]).alias("sheet_no"),
+        F.array_position(_texts(_SHEET_NAMES), F.col("sheet")).cast("int").alias("sheet_no"),
         F.col("row_index").alias("position"),
-        *(F.col("cells")[place].alias(name) for place, name in enumerate(NAMED_ASSESSMENT)),
-        cell("CAPACIDAD", "COMPETENCIA").alias("item"),
-        parse_decimal(cell("N_NIVEL")).alias("n_nivel"),
-        cell("OBSERVACION_x", "EVIDENCIA").alias("note"),
+        *(under(name.upper()).alias(name) for name in NAMED_ASSESSMENT),
+        under("CAPACIDAD", "COMPETENCIA").alias("item"),
+        parse_decimal(under("N_NIVEL")).alias("n_nivel"),
+        under("OBSERVACION_x", "EVIDENCIA").alias("note"),
     )
 
 

@@ -15,14 +15,14 @@ WITH resolved AS (
 ), versions AS (
     SELECT *, (fk_chapter, lower(rtrim(rol, ' ')), fk_capacidad, lower(rtrim(subcategoria_capacidad, ' '))) AS claim
     FROM f_capacidad_categoria
-), reviewed AS (
+), existing AS (
     SELECT * EXCLUDE (claim),
            CASE WHEN fk_fecha_fin IS NOT NULL THEN 'history'
                 WHEN EXISTS (FROM winners WHERE winners.claim = versions.claim) THEN 'kept'
                 ELSE 'closed' END AS action
     FROM versions
 )
-SELECT * REPLACE (if(action = 'closed', 20241231, fk_fecha_fin) AS fk_fecha_fin) FROM reviewed
+SELECT * REPLACE (if(action = 'closed', 20241231, fk_fecha_fin) AS fk_fecha_fin) FROM existing
 UNION ALL
 SELECT fk_chapter, rol, fk_capacidad, category, NULL, 'added'
 FROM winners

@@ -1,5 +1,5 @@
 -- uses: overall_level_warehouse, warehouse_load_validation
-WITH judged AS (
+WITH decided AS (
     SELECT id_solicitud, id_carga,
            CASE WHEN lower(rtrim(accion_carga, ' ')) IS DISTINCT FROM 'expertise' THEN 'ignored'
                 WHEN verdict IS NULL THEN 'empty'
@@ -13,5 +13,5 @@ WITH judged AS (
 )
 SELECT id_solicitud, id_carga, outcome, period AS fk_fecha, lag(rows_written, 1, 0) OVER turn AS rows_deleted, rows_written,
        period IS NOT NULL AND lead(id_solicitud) OVER turn IS NULL AS in_force
-FROM judged
+FROM decided
 WINDOW turn AS (PARTITION BY period ORDER BY id_solicitud)

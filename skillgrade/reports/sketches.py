@@ -7,7 +7,7 @@ from skillgrade.functions.levels import on_scale
 from skillgrade.functions.text import fold
 from skillgrade.scoring.staging import Staging, Standing
 from skillgrade.sources.tables import read_table
-from skillgrade.sources.workspace import materialize
+from skillgrade.sources.workspace import new_folder, save
 
 _IDS = {"people": "matricula", "raters": "matricula_calificador"}
 
@@ -77,9 +77,8 @@ def find_heavy_ids(staging: Staging, share: float = 0.01) -> DataFrame:
 
 def approx_people_covered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct people and raters at four grains, from stored summaries that can be combined."""
-    return combine_coverage(
-        materialize(summarise_coverage(read_table(spark, data_dir, "resultado_capacidad")), "coverage")
-    )
+    summaries = summarise_coverage(read_table(spark, data_dir, "resultado_capacidad"))
+    return combine_coverage(save(summaries, new_folder(spark, "coverage-summaries")))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ WITH counted AS (
            (SELECT count(DISTINCT fecha) FROM resultado_capacidad c WHERE c.id_carga = l.id_carga) AS n_periods,
            (SELECT min(fecha) FROM resultado_capacidad c WHERE c.id_carga = l.id_carga) AS period
     FROM (SELECT id_carga FROM resultado_capacidad UNION SELECT id_carga FROM resultado_comportamiento) l
-), judged AS (
+), decided AS (
     SELECT *,
            CASE WHEN n_capability_rows = 0 THEN 'no_capabilities'
                 WHEN n_dated < n_capability_rows THEN 'null_period'
@@ -18,6 +18,6 @@ WITH counted AS (
     FROM counted
 )
 SELECT id_carga, verdict, CASE WHEN verdict = 'accepted' THEN period END AS fk_fecha,
-       id_carga IN (SELECT max(id_carga) FROM judged WHERE verdict = 'accepted' GROUP BY period) AS standing,
+       id_carga IN (SELECT max(id_carga) FROM decided WHERE verdict = 'accepted' GROUP BY period) AS standing,
        n_capability_rows, n_behaviour_rows
-FROM judged
+FROM decided

@@ -39,37 +39,31 @@ def number_cell(name: str) -> Column:
     return F.expr(f"named_struct('text', CAST(`{name}` AS string), 'is_number', abs(double(`{name}`)) < double('inf'))")
 
 
-def _row_xml(cells: str) -> Column:
-    """An array of cells as a ``<row>``. Text is always an inline string, so it never becomes a number or formula."""
-
-    def cell_xml(cell: Column, place: Column) -> Column:
-        letters = F.concat(
-            *(
-                F.when(place >= start, F.char(65 + F.floor((place - start) / run) % 26)).otherwise("")
-                for start, run in _LETTERS
-            )
-        )
-        text = cell["text"]
-        for character, entity in _ENTITIES.items():
-            text = F.replace(text, F.lit(character), F.lit(entity))
-        content = F.when(cell["is_number"], F.concat(F.lit("><v>"), cell["text"], F.lit("</v></c>"))).when(
-            cell["text"] != "",
-            F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), text, F.lit("</t></is></c>")),
-        )
-        return F.concat(F.lit('<c r="'), letters, F.lit(f'{_ROW_NO}"'), content)
+def _cell_xml(cell: Column, place: Column) -> Column:
+    """A ``<c>`` element, or null for a blank. Text is an inline string, so it never becomes a number or formula."""
+    letters = [
+        F.when(place >= start, F.char(ord("A") + F.floor((place - start) / run) % 26)).otherwise("")
+        for start, run in _LETTERS
+    ]
+    escaped = cell["text"]
+    for character, entity in _ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    as_number = F.concat(F.lit("><v>"), cell["text"], F.lit("</v></c>"))
+    as_text = F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
+    content = F.when(cell["is_number"], as_number).when(cell["text"] != "", as_text)
+    return F.concat(F.lit('<c r="'), *letters, F.lit(f'{_ROW_NO}"'), content)
 
-    return F.concat(F.lit(f'<row r="{_ROW_NO}">'), F.array_join(F.transform(cells, cell_xml), ""), F.lit("</row>"))
 
+def _spell_first(piece: Column, place: Column) -> Column:
+    """Every piece but the first starts with an unwritable character, which is replaced by its code."""
+    spelled = F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
+    return F.when(place == 0, piece).otherwise(spelled)
 
-def _spelled_out(xml: Column) -> Column:
-    """Cut the text before each unwritable character, and spell that character by its code."""
 
-    def spell(piece: Column, place: Column) -> Column:
-        return F.when(place == 0, piece).otherwise(
-            F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
-        )
-
-    return F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), spell), "")
+def _row_xml(cells: Column) -> Column:
+    xml = F.concat(F.lit(f'<row r="{_ROW_NO}">'), F.array_join(F.transform(cells, _cell_xml), ""), F.lit("</row>"))
+    spelled = F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), _spell_first), "")
+    return F.when(F.array_join(cells["text"], "").rlike(_UNWRITABLE), spelled).otherwise(xml)
 
 
 def write_workbooks(
@@ -88,28 +82,27 @@ def write_workbooks(
     too_long = F.raise_error(F.format_string(f"a result sheet of %s has more than {MAX_ROWS} rows", "source_file"))
     label = F.when(F.col("row_no") > MAX_ROWS, too_long).otherwise(F.col("row_no").cast("string"))
     lines = (
-        rows.select("source_file", "sheet_no", *order, _spelled_out(_row_xml("cells")).alias("xml"))
+        rows.select("source_file", "sheet_no", *order, _row_xml(F.col("cells")).alias("xml"))
         .repartition("source_file")
         .join(targets.select("source_file", "path"), "source_file")
         .withColumn("row_no", row_no)
         .sortWithinPartitions("source_file", "sheet_no", *order)
         .select("path", "sheet_no", F.replace("xml", F.lit(_ROW_NO), label))
     )
+    for_each_partition(lines, partial(_pack, sheet_names=sheet_names, stamp=stamp))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> None:
-        in_order = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
-        for path, of_file in groupby(in_order, itemgetter(0)):
-            sheets = (
-                (sheet_names[sheet_no - 1], map("".join, batched(map(itemgetter(2), of_sheet), _ROWS_PER_PIECE)))
-                for sheet_no, of_sheet in groupby(of_file, itemgetter(1))
-            )
-            if (
-                not create_file(path, partial(write_workbook, sheets=sheets, stamp=stamp))
-                and not _has_stamp(path, stamp)
-            ):
-                raise FileExistsError(f"{path} was not written by this run and is left as it is")
 
-    for_each_partition(lines, pack)
+def _pack(batches: Iterator[pa.RecordBatch], sheet_names: Sequence[str], stamp: str) -> None:
+    """Turn sorted lines of path, sheet number and XML into files. One that lacks a sheet is never published."""
+    lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
+    for path, of_file in groupby(lines, itemgetter(0)):
+        sheets = (
+            (name, map("".join, batched(map(itemgetter(2), of_sheet), _ROWS_PER_PIECE)))
+            for name, (_, of_sheet) in zip(sheet_names, groupby(of_file, itemgetter(1)), strict=True)
+        )
+        is_new = create_file(path, partial(write_workbook, sheets=sheets, stamp=stamp))
+        if not is_new and not _has_stamp(path, stamp):
+            raise FileExistsError(f"{path} was not written by this run and is left as it is")
 
 
 def still_unwritten(targets: DataFrame, stamp: str) -> DataFrame:
@@ -117,9 +110,8 @@ def still_unwritten(targets: DataFrame, stamp: str) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(
-                pa.array([not _has_stamp(path, stamp) for path in batch["path"].to_pylist()], pa.bool_())
-            )
+            is_missing = [not _has_stamp(path, stamp) for path in batch["path"].to_pylist()]
+            yield batch.filter(pa.array(is_missing, pa.bool_()))
 
     return targets.mapInArrow(check, targets.schema)
 

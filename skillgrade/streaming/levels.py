@@ -34,12 +34,9 @@ class LiveLevels:
         self._path = path
         self._catalog = catalog
         self._with_behaviours = with_behaviours
-        counters = (
-            *CAPABILITY_COUNTERS,
-            *REQUIREMENTS,
-            "n_domain_rows",
-            *(BEHAVIOUR_COUNTERS if with_behaviours else ()),
-        )
+        counters = [*CAPABILITY_COUNTERS, *REQUIREMENTS, "n_domain_rows"]
+        if with_behaviours:
+            counters += BEHAVIOUR_COUNTERS
         schema = {"id_carga": "bigint", **OVERALL_FACT, **dict.fromkeys(counters, "bigint")}
         self._table = PublishedTable(spark, f"{path}/levels", schema, ["id_carga"])
 
@@ -63,9 +60,8 @@ class LiveLevels:
             return
         arrived, loads = stage_batch(tally(evidence, WAREHOUSE.assessment_key, WAREHOUSE))
         stored, people = self._table.read(loads), arrived.select(*WAREHOUSE.person_key).distinct()
-        mentioned, others = (
-            join_null_safe(stored, people, WAREHOUSE.person_key, how) for how in ("left_semi", "left_anti")
-        )
+        mentioned = join_null_safe(stored, people, WAREHOUSE.person_key, "left_semi")
+        others = join_null_safe(stored, people, WAREHOUSE.person_key, "left_anti")
 
         of_assessment = {name: F.max(name) for name in (*REQUIREMENTS, "n_domain_rows")}
         tallies = shared(add_up(stack([mentioned, arrived]), WAREHOUSE.assessment_key, **of_assessment))
