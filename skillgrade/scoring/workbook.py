@@ -21,7 +21,7 @@ COMPLEMENTARY = "COMPLEMENTARIA"
 
 # A result sheet is ordered by ``part``, then ``row_index``: what stems from capabilities comes first.
 _CAPABILITY_PART, _BEHAVIOUR_PART = 0, 1
-_ROWS_PER_BLOCK = 65_536
+_ROWS_PER_BLOCK = 4_096
 
 
 @dataclass(frozen=True)
