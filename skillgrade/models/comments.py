@@ -17,9 +17,8 @@ _TERM_SLOTS = 1 << 17
 
 def _with_features(comments: DataFrame) -> DataFrame:
     """Which words and pairs of adjacent words occur anywhere in the comment."""
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(
-        comments.withColumn("words", words("comentario"))
-    )
+    split = comments.withColumn("words", words("comentario"))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(split)
     hashing = HashingTF(numFeatures=_TERM_SLOTS, binary=True, inputCol="terms", outputCol="features")
     return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
@@ -42,9 +41,8 @@ def check_comments(standing: Standing, tolerance: float = 2.0) -> DataFrame:
     levels = [level for level in LEVELS if seen[f"n_{level}"]]
     if levels:
         model = NaiveBayes(labelCol="n_nivel", weightCol="count", smoothing=0.1).fit(_with_features(wordings))
-        latest = model.transform(_with_features(commented.where(is_last))).withColumn(
-            "chances", vector_to_array("probability")
-        )
+        classified = model.transform(_with_features(commented.where(is_last)))
+        latest = classified.withColumn("chances", vector_to_array("probability"))
         expected = sum(level * F.col("chances")[place] for place, level in enumerate(levels))
     else:
         latest, expected = commented.where(F.lit(False)), F.lit(0.0)

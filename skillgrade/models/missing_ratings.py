@@ -15,7 +15,8 @@ from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.workspace import materialize, materialize_measured, new_folder, save
 
-CELL = ("fk_fecha", "matricula", "fk_capacidad")
+_PERSON = ["fk_fecha", "matricula"]
+CELL = (*_PERSON, "fk_capacidad")
 
 # How many cells it takes until an effect is trusted half as much as its own mean.
 _CAPABILITY_PRIOR, _PERSON_PRIOR, _PERIOD_PRIOR = 20.0, 1.0, 2.0
@@ -36,7 +37,7 @@ class LevelModel:
 
     @classmethod
     def fit(cls, cells: DataFrame, mean: float) -> "LevelModel":
-        by_period = cells.groupBy("fk_fecha", "matricula").agg(
+        by_period = cells.groupBy(*_PERSON).agg(
             F.count("*").alias("n"), F.sum(F.col("actual") - mean).alias("excess")
         )
         person = Window.partitionBy("matricula")
@@ -45,17 +46,12 @@ class LevelModel:
         abilities = materialize(by_period.select("fk_fecha", "matricula", ability.alias("ability")), "abilities")
 
         ease = F.sum(F.col("actual") - mean - F.col("ability")) / (F.count("*") + _CAPABILITY_PRIOR)
-        return cls(
-            mean,
-            abilities,
-            cells.join(abilities, ["fk_fecha", "matricula"]).groupBy("fk_capacidad").agg(ease.alias("ease")),
-        )
+        by_capability = cells.join(abilities, _PERSON).groupBy("fk_capacidad").agg(ease.alias("ease"))
+        return cls(mean, abilities, materialize(by_capability, "ease"))
 
-    def predict(self, cells: DataFrame, catalog: Catalog) -> DataFrame:
+    def predict(self, cells: DataFrame) -> DataFrame:
         """Add ``predicted``. An unseen person or capability counts as an average one."""
-        known = cells.join(self.abilities, ["fk_fecha", "matricula"], "left").join(
-            catalog.lookup(self.ease), "fk_capacidad", "left"
-        )
+        known = cells.join(self.abilities, _PERSON, "left").join(self.ease, "fk_capacidad", "left")
         estimate = self.mean + F.coalesce("ability", F.lit(0.0)) + F.coalesce("ease", F.lit(0.0))
         return known.select(*cells.columns, clamp_to_scale(estimate).alias("predicted"))
 
@@ -74,8 +70,8 @@ def estimate_unrated(standing: Standing, catalog: Catalog, estimates_path: str)
     model = LevelModel.fit(cells.where(~is_held_out()), found["mean"])
 
     required = catalog.with_keys(find_unrated(standing.identified(), catalog), "capacidad").select(*CELL).distinct()
-    save(model.predict(required.join(cells, list(CELL), "left_anti"), catalog), estimates_path)
-    return model.predict(cells.where(is_held_out()), catalog)
+    save(model.predict(required.join(cells, list(CELL), "left_anti")), estimates_path)
+    return model.predict(cells.where(is_held_out()))
 
 
 def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,13 +83,12 @@ def update_catalog(edition: DataFrame, catalog: Catalog, folder: str, end_date:
     """
     spark = edition.sparkSession
     stored, versions = _catalog_table(spark, folder), stored_versions(catalog, folder)
+    rejected = PublishedTable(spark, f"{folder}/rejected_rows", REJECTED)
     resolved = resolve_edition(edition, catalog)
     together(
         spark,
         lambda: stored.replace(merge_edition(resolved, versions, end_date), mark=end_date),
-        lambda: PublishedTable(spark, f"{folder}/rejected_rows", REJECTED).replace(
-            resolved.where("reason IS NOT NULL")
-        ),
+        lambda: rejected.replace(resolved.where("reason IS NOT NULL")),
     )
     return stored.read()
 
@@ -115,6 +114,5 @@ def warehouse_rescore(spark: SparkSession, data_dir: str, end_date: int = DEFAUL
     merged, _ = together(
         spark, lambda: update_catalog(edition, loader.catalog, new_folder(spark, "catalog"), end_date), loader.backfill
     )
-    return rescore_and_compare(
-        Loader(loader.staging, loader.catalog.with_versions(merged.drop("action")), loader.store)
-    )
+    updated = loader.catalog.with_versions(merged.drop("action"))
+    return rescore_and_compare(Loader(loader.staging, updated, loader.store))

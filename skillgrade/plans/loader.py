@@ -107,10 +107,9 @@ class Loader:
         if not changes:
             return
         rated = self.store.tables[BEHAVIOUR].read(wanted).where(F.col("origin") == RATED)
+        ratings = KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog)
         with self.store.changing([change._replace(action=RESCORE) for change in changes]):
-            self._store_levels(
-                KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog), [], []
-            )
+            self._store_levels(ratings)
 
     def resume(self) -> list[Change]:
         """Finish every change that the journal shows as begun but not finished, and return them."""
@@ -131,7 +130,10 @@ class Loader:
         """The stored periods in ascending order."""
         return sorted(period for period, change in self.store.changes().items() if change.action != WITHDRAW)
 
-    def _store_levels(self, ratings: KeyedRatings, rated: Sequence[DataFrame], clearing: Sequence[int]) -> None:
+    def _store_levels(
+        self, ratings: KeyedRatings, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()
+    ) -> None:
+        """Score once, and write the overall fact and the computed behaviour rows, with any ``rated`` ones."""
         scores = materialize(ratings.scores(), "scores")
         computed = domain_rows(scores).withColumn("origin", F.lit(COMPUTED))
         together(

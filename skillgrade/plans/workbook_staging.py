@@ -51,9 +51,8 @@ def stage_workbooks(inbox: Inbox, staging_dir: str) -> Staging:
             .withColumnRenamed("competencia", "comportamiento")
             .join(periods, "source_file")
         )
-        return save(
-            conform(rows.withColumns(derived), INPUTS[table], table), f"{staging_dir}/{table}.parquet", ["id_carga"]
-        )
+        staged = conform(rows.withColumns(derived), INPUTS[table], table)
+        return save(staged, f"{staging_dir}/{table}.parquet", partition_by=["id_carga"])
 
     capabilities, behaviours, _ = together(
         inbox.files.sparkSession,
@@ -75,8 +74,7 @@ def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     # Restored files are new, so the time that dates each one comes from the archive.
     restored = inbox.files.drop("modificado_en").withColumn("ruta", F.concat(F.lit(f"{INPUT_FOLDER}/"), "name"))
     dated = replace(inbox, files=restored.join(archive.select("ruta", "modificado_en"), "ruta"))
-    loader = Loader(
-        stage_workbooks(dated, new_folder(spark, "staging")), catalog, FactStore(spark, new_folder(spark, "facts"))
-    )
+    staging = stage_workbooks(dated, new_folder(spark, "staging"))
+    loader = Loader(staging, catalog, FactStore(spark, new_folder(spark, "facts")))
     loader.backfill()
     return loader.store.read(OVERALL)

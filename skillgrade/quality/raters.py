@@ -24,16 +24,12 @@ def find_careless_raters(ratings: DataFrame, flat_from: int = 5, pasted_from: in
         F.count("*").alias("n_assessments"), F.count_if("is_flat").alias("n_flat")
     )
 
-    comments = ratings.where(~is_blank("comentario")).groupBy(
-        *rater, F.lower(F.trim("comentario")).alias("top_comment")
-    )
-    counted = comments.agg(F.count("*").alias("top_comment_rows"))
+    comments = ratings.where(~is_blank("comentario")).withColumn("top_comment", F.lower(F.trim("comentario")))
+    counted = comments.groupBy(*rater, "top_comment").agg(F.count("*").alias("top_comment_rows"))
     favourites = top_per_group(counted, rater, [F.desc("top_comment_rows"), "top_comment"], 1, "place").drop("place")
 
     habits = flatness.join(favourites, rater, "left").fillna(0, ["top_comment_rows"])
-    return habits.where(
-        (F.col("top_comment_rows") >= pasted_from) | F.expr("n_flat >= 2 AND 2 * n_flat >= n_assessments")
-    )
+    return habits.where(f"top_comment_rows >= {pasted_from} OR (n_flat >= 2 AND 2 * n_flat >= n_assessments)")
 
 
 def find_reciprocal_pairs(staging: Staging, high: float = 4) -> DataFrame:
@@ -49,9 +45,8 @@ def find_reciprocal_pairs(staging: Staging, high: float = 4) -> DataFrame:
         measures += [F.count(level).alias(f"n_{direction}"), F.avg(level).alias(f"mean_{direction}")]
     ratings = staging.ratings().where(on_scale() & (rated != rater))
     pairs = ratings.groupBy("fecha", F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b")).agg(*measures)
-    return pairs.where("n_a_to_b > 0 AND n_b_to_a > 0").withColumn(
-        "mutual_high", F.least("mean_a_to_b", "mean_b_to_a") >= high
-    )
+    mutual = pairs.where("n_a_to_b > 0 AND n_b_to_a > 0")
+    return mutual.withColumn("mutual_high", F.least("mean_a_to_b", "mean_b_to_a") >= high)
 
 
 def careless_raters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,8 @@ def vary_thresholds(
 
     Assessments with equal counters fare alike in every scenario, so each distinct case is scored once.
     """
-    pooled = pool(
-        add_up(KeyedRatings.from_staging(standing, catalog).capability_tallies(), standard_key(WAREHOUSE)), WAREHOUSE
-    )
+    tallies = KeyedRatings.from_staging(standing, catalog).capability_tallies()
+    pooled = pool(add_up(tallies, standard_key(WAREHOUSE)), WAREHOUSE)
     cases = pooled.groupBy("fk_fecha", "domain_level", *REQUIREMENTS, *CAPABILITY_COUNTERS).agg(
         F.sum("n_domain_rows").alias("n")
     )

@@ -31,6 +31,9 @@ _LISTING_TYPES = {
 }
 _FILES_PER_BATCH = 10_000
 
+# A file is written under such a name first. A task that is killed leaves its draft behind.
+_DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
+
 # Hadoop spells paths without escapes, so a name may hold "%", "#" or "?" and is not a true URI.
 _HADOOP_PATH = re.compile(r"(?P<scheme>[\w+.-]+):(?://(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -86,13 +89,14 @@ def _publish(system: fs.FileSystem, draft: str, path: str) -> bool:
 
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Every file in a folder with its full ``path`` and relative ``name``; none if the folder is absent."""
+    """Every file but drafts in a folder, with its full ``path`` and relative ``name``; none if it is absent."""
     qualified = Folder(spark, folder).uri
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(qualified)
         entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-        for files in batched((entry for entry in entries if entry.is_file), _FILES_PER_BATCH):
+        finished = (entry for entry in entries if entry.is_file and not _DRAFT.fullmatch(entry.base_name))
+        for files in batched(finished, _FILES_PER_BATCH):
             names = [file.path.removeprefix(f"{root}/") for file in files]
             paths = [f"{qualified}/{name}" for name in names]
             columns = [paths, names, [file.size for file in files], [file.mtime for file in files]]

@@ -45,6 +45,8 @@ _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 class Number(str):
     """The plain decimal text of a number cell. A whole number is just its digits."""
 
+    __slots__ = ()
+
 
 class Workbook:
     """Cell values of one workbook. Formulas give their stored value; blanks and errors give None."""
@@ -57,6 +59,7 @@ class Workbook:
         relations = self._relations(main)
         book = ElementTree.fromstring(self._archive.read(main))
         self._tags = {name: book.tag.removesuffix("workbook") + name for name in ("si", "row", "is", "v", "t", "r")}
+        self._seen = {}
         self.sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (relation,) = (value for name, value in sheet.items() if name.endswith("}id"))
@@ -98,11 +101,11 @@ class Workbook:
         return _unescape(stored)
 
     def _rich_text(self, item: ElementTree.Element) -> str:
-        """Plain text or the joined runs of rich text, without phonetic hints."""
+        """Plain text or the joined runs of rich text, without phonetic hints. Repeats share their memory."""
         text = item.findtext(self._tags["t"], "")
         for run in item.findall(self._tags["r"]):
             text += run.findtext(self._tags["t"], "")
-        return _unescape(text) if "_x" in text else text
+        return _unescape(text) if "_x" in text else self._seen.setdefault(text, text)
 
     def _elements(self, part: str | zipfile.ZipInfo, name: str) -> Iterator[ElementTree.Element]:
         tag = self._tags[name]

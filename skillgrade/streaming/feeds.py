@@ -44,24 +44,24 @@ def start_batches(
 
 
 def is_applied(table: PublishedTable, batch_id: int) -> bool:
-    """Whether a table whose mark is its last batch already holds this one."""
+    """Whether a table whose mark is its last batch already holds this one. Only the last can be replayed."""
     last = table.mark()
-    return last is not None and batch_id <= last
+    if last is not None and batch_id < last:
+        raise RuntimeError(f"batch {batch_id} follows batch {last}: the checkpoint does not belong to these tables")
+    return batch_id == last
 
 
 def stage_batch(rows: DataFrame) -> tuple[DataFrame, list[int]]:
     """Store what a batch was reduced to, and name the loads that it mentions."""
     stored = materialize(rows, "batch")
-    return (
-        stored, [row.id_carga for row in collect_control_rows(stored.select("id_carga").distinct(), "loads in a batch")]
-    )
+    loads = collect_control_rows(stored.select("id_carga").distinct(), "loads in a batch")
+    return stored, [load.id_carga for load in loads]
 
 
 def in_waves(rows: DataFrame, arrival: Column, waves: int = WAVES) -> list[DataFrame]:
     """Cut all rows into consecutive parts of about equal size, by a numeric ``arrival`` that is never null."""
-    cuts = rows.select(arrival.alias("arrival")).approxQuantile(
-        "arrival", [wave / waves for wave in range(1, waves)], 0.01
-    )
+    shares = [wave / waves for wave in range(1, waves)]
+    cuts = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, relativeError=0.01)
     bounds = [float("-inf"), *(cuts or [0.0] * (waves - 1)), float("inf")]
     return [rows.where((arrival > low) & (arrival <= high)) for low, high in pairwise(bounds)]
 

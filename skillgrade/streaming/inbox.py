@@ -62,7 +62,7 @@ class WorkbookStream:
         self._spark = spark
         self._input_dir = Folder(spark, input_dir).uri
         self._path = path
-        self._catalog, _ = read_catalog(spark, catalog_file)
+        self._catalog_file = catalog_file
         self.tables = {
             name: PublishedTable(spark, f"{path}/{name}", {**schema, "batch_id": "bigint"}, ["batch_id"])
             for name, schema in _TABLES.items()
@@ -81,12 +81,16 @@ class WorkbookStream:
         return start_batches(named.where(is_input("source_file")), self.apply, self._path, every)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Score one batch of files, and append to the tables that do not have it yet."""
+        """Score one batch of files against the catalog as it is now, and append to the tables that lack it."""
         pending = [name for name, table in self.tables.items() if not is_applied(table, batch_id)]
         if not pending:
             return
-        scan = WorkbookScan(materialize(scan_workbooks(files, RATING_SHEETS).records, "cells"))
-        sheets = Sheets.of(*(ratings_in(scan, sheet) for sheet in RATING_SHEETS), self._catalog)
+        scan, (catalog, _) = together(
+            self._spark,
+            lambda: WorkbookScan(materialize(scan_workbooks(files, RATING_SHEETS).records, "cells")),
+            lambda: read_catalog(self._spark, self._catalog_file),
+        )
+        sheets = Sheets.of(*(ratings_in(scan, sheet) for sheet in RATING_SHEETS), catalog)
         tallies = materialize(sheets.tallies(), "tallies")
         unusable = scan.verdicts().where(F.col("status") != OK).unionByName(self._new_empty_files())
         results = (

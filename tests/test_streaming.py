@@ -74,6 +74,8 @@ def test_progress_survives_a_stop_between_its_two_tables(spark, tmp_path, land,
     land(**{BEHAVIOURS: [rating("p", "b1", 1, chapter="DATA "), rating(None, "b1", 1)]})
     progress.start(landing).awaitTermination()
     assert rows_of(progress.read()) == [(1, 20240630, "data", 1, 1, 1, 4, 1)]
+    with pytest.raises(RuntimeError, match="checkpoint does not belong"):
+        progress.apply(spark.range(0), batch_id=0)
 
 
 def test_requests_are_finished_after_a_stop_and_see_loads_staged_later(spark, tmp_path, land):

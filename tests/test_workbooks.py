@@ -16,7 +16,7 @@ from skillgrade.plans.result_workbooks import SheetTooLong, export_sheets, read_
 from skillgrade.plans.workbook_batch import WorkbookBatch
 from skillgrade.plans.workbook_staging import period_ended_by
 from skillgrade.scoring.workbook import Sheets
-from skillgrade.sources.files import unpack
+from skillgrade.sources.files import create_file, list_files, unpack
 from skillgrade.sources.rating_workbooks import (
     BEHAVIOUR_SHEET,
     CAPABILITY_SHEET,
@@ -194,6 +194,17 @@ def test_a_repeated_task_accepts_its_own_file_but_not_a_foreign_one(batch, tmp_p
     assert foreign.read_bytes() == b"somebody else's"
 
 
+def test_a_half_written_file_is_never_seen(spark, tmp_path):
+    def fail_halfway(stream) -> None:
+        stream.write(b"half")
+        assert len(list(tmp_path.iterdir())) == 1 and list_files(spark, str(tmp_path)).isEmpty()
+        raise OSError("disk full")
+
+    with pytest.raises(OSError, match="disk full"):
+        create_file(f"file:{tmp_path}/a.xlsx", fail_halfway)
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out of the folder"):
         unpack(spark.sql("SELECT '../escaped' AS ruta, X'00' AS contenido"), str(tmp_path / "share"))
