@@ -2,32 +2,35 @@
 
 from collections.abc import Iterator
 from itertools import batched, count
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import join_salted
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.workspace import materialize_measured
 
 send_with_tasks(__name__)
 
 _BATCHES_PER_CHUNK = 100
+_BATCH_ROWS = 10_000
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER_CHUNK) -> DataFrame:
-    """Label every ``node`` of the undirected text edges ``a``, ``b`` with some node of its ``component``.
+    """Label every ``node`` of the undirected edges ``a``, ``b`` with some node of its ``component``.
 
     In each pass, tasks collapse bounded chunks of edges to stars. Stars that share a node are then
     linked through the one with the lowest random priority, and those links are the next, smaller
     graph. The number of passes grows with the logarithm of the size, not with the length of chains,
     and a hub's edges are never gathered: a node has one row per chunk that saw it.
     """
-    merges = []
+    merges, kind = [], edges.schema["a"].dataType.simpleString()
     for seed in count():
         stars = edges.select("a", "b").mapInArrow(
-            lambda batches: _stars(batches, batches_per_chunk), "node string, root string"
+            lambda batches: _stars(batches, batches_per_chunk), f"node {kind}, root {kind}"
         )
         by_priority = Window.partitionBy("node").orderBy(F.xxhash64("root", F.lit(seed)), "root")
         chosen = {"component": F.first("root").over(by_priority), "is_first": F.row_number().over(by_priority) == 1}
@@ -37,11 +40,13 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = _BATCHES_PER
         if not found["links"]:
             break
         edges = merged.where(is_link).selectExpr("component AS a", "root AS b").distinct().hint("rebalance", "a")
+        edges = edges.coalesce(ceil(found["links"] / (batches_per_chunk * _BATCH_ROWS)))
 
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("node AS component", "component AS final")
-        labels = merge.join(later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        relabelled = join_salted(merge, later, ["component"], ["node"], "left")
+        labels = relabelled.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

@@ -28,6 +28,18 @@ def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which one key may hold most, to a ``table`` with few rows a key. Null keys match.
+
+    The table's rows are copied to just those slices of their key that hold any of ``rows``.
+    """
+    sliced = salted(rows, spread_by)
+    copies = join_null_safe(sliced.select(*keys, SALT).distinct(), table, keys)
+    return join_null_safe(sliced, copies, [*keys, SALT], how).drop(SALT)
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Let several branches of one plan share the scans and shuffles behind ``rows``.
 
