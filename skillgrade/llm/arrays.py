@@ -17,6 +17,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_HALF = LOW_BYTES[4]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -60,6 +61,15 @@ def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
 
 
+def least_in_windows(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` consecutive hashes, the position of the one with the least high half, leftmost on ties."""
+    least, covered = hashes & ~LOW_HALF | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        shift = min(covered, width - covered)
+        least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
+    return (least & LOW_HALF).view(np.int64)
+
+
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes that start at each position, as one number. Bytes past the end count as zero."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
