@@ -29,17 +29,18 @@ UNIT_SIGNS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min
 
 _UNITS = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SIGNS]
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[%$€£¥]"
-_WORD, _NUMBER, _UNIT, _NAME = range(4)
+_NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
+_VIEWS = ("tokens", "template")
 _SEED_TOKENS = 5
 
 
-def _slot_type(written: Column, token: Column) -> Column:
+def _template_token(written: Column, token: Column) -> Column:
     is_capitalised = (written != token) & (F.substring(written, 2, 1) == F.substring(token, 2, 1))
     return (
         F.when(F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS), _NUMBER)
         .when(token.isin(_UNITS), _UNIT)
         .when(is_capitalised, _NAME)
-        .otherwise(_WORD)
+        .otherwise(token)
     )
 
 
@@ -49,37 +50,27 @@ def _once(array: Column) -> Column:
 
 
 def _canonical(texts: DataFrame, key: str) -> DataFrame:
-    """Each text's ``tokens`` and their slot ``types``."""
+    """Each text's ``tokens``, and the same as a ``template``."""
     written = texts.select(key, _once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("written"))
     tokens = written.select(key, "written", _once(F.transform("written", lambda token: F.lower(token))).alias("tokens"))
-    return tokens.select(key, "tokens", _once(F.zip_with("written", "tokens", _slot_type)).alias("types"))
+    return tokens.select(key, "tokens", _once(F.zip_with("written", "tokens", _template_token)).alias("template"))
 
 
-def _hashed(rows: DataFrame, start: Column, width: Column, longest: int) -> DataFrame:
-    """Add the hash ``window`` of ``width`` tokens from ``start``, once per view. Without slots there is one view."""
-    tokens, types = (
-        [F.when(width > shift, F.col(column)[start + shift]) for shift in range(longest)]
-        for column in ("tokens", "types")
-    )
-    has_slot = F.greatest(F.lit(_WORD), *types) != _WORD
-    views = rows.withColumn("is_template", F.explode(F.when(has_slot, F.lit([False, True])).otherwise(F.lit([False]))))
-    parts = []
-    for token, slot_type in zip(tokens, types):
-        is_slot = F.col("is_template") & (slot_type != _WORD)
-        parts += F.when(is_slot, slot_type), F.when(~is_slot, token)
-    return views.withColumn("window", F.xxhash64(*parts))
+def _hashes(start: Column, width: Column | int) -> Column:
+    return F.array(*(F.xxhash64(F.slice(view, start + 1, width)) for view in _VIEWS))
 
 
-def _sliced(rows: DataFrame, start: Column, width: Column) -> DataFrame:
-    return rows.withColumns({column: F.slice(column, start + 1, width) for column in ("tokens", "types")})
+def _sliced(rows: DataFrame, start: Column, width: Column | int) -> DataFrame:
+    return rows.withColumns({view: F.slice(view, start + 1, width) for view in _VIEWS})
 
 
-def _windows(canonical: DataFrame, widths: Column, longest: int, last_start: int | None = None) -> DataFrame:
-    """A row for each view of each window, with its start ``at``, its hash, and only its own tokens and types."""
+def _windows(canonical: DataFrame, widths: Column, last_start: int | None = None) -> DataFrame:
+    """A row for each view of each window, with its start ``at``, its hash, and only its own tokens."""
     rows = canonical.withColumns({"width": F.explode(widths), "n_tokens": F.size("tokens")}).where("n_tokens >= width")
     last = F.least(F.col("n_tokens") - F.col("width"), F.lit(last_start))
     rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    return _sliced(_hashed(rows, F.col("at"), F.col("width"), longest), F.col("at"), F.col("width"))
+    rows = rows.select("*", F.posexplode(_hashes(F.col("at"), F.col("width"))).alias("view", "window"))
+    return _sliced(rows, F.col("at"), F.col("width"))
 
 
 def _seeded_stretches(canonical: DataFrame, seeds: DataFrame, seed: int, stride: int, longest: int) -> DataFrame:
@@ -89,9 +80,9 @@ def _seeded_stretches(canonical: DataFrame, seeds: DataFrame, seed: int, stride:
     """
     last = F.size("tokens") - (stride - 1 + seed)
     rows = canonical.where(last >= 0).withColumn("base", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
-    probes = _hashed(rows, F.col("base") + (stride - 1), F.lit(seed), seed)
-    stretches = _sliced(probes, F.col("base"), F.lit(stride - 1 + longest)).join(sized(seeds), "window", "semi")
-    return stretches.select("doc_id", "base", "tokens", "types")
+    probes = rows.withColumn("window", F.explode(_hashes(F.col("base") + (stride - 1), seed)))
+    stretches = _sliced(probes, F.col("base"), stride - 1 + longest).join(sized(seeds), "window", "semi")
+    return stretches.select("doc_id", "base", *_VIEWS)
 
 
 def _window_hits(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
@@ -99,18 +90,19 @@ def _window_hits(docs: DataFrame, benchmark: DataFrame, window: int, min_words:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text")).distinct()
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"), "text")
     items = _canonical(items, "item").where(F.size("tokens") >= min_words)
-    index = _windows(items, F.array(F.least(F.lit(window), F.size("tokens"))), window)
-    n_words = F.size(F.filter("types", lambda slot_type: slot_type == _WORD))
-    index = store(index.where(~F.col("is_template") | (n_words >= min_words)), "benchmark-windows")
+    index = _windows(items, F.array(F.least(F.lit(window), F.size("tokens"))))
+    n_words = F.size(F.filter("template", lambda token: ~token.isin(_NUMBER, _UNIT, _NAME)))
+    index = store(index.where((F.col("view") == 0) | (n_words >= min_words)), "benchmark-windows")
 
     widths = index.agg(F.collect_set("width")).first()[0] or [window]
     seed = min(*widths, _SEED_TOKENS)
     stride = min(widths) - seed + 1
-    seeds = store(_windows(items, F.lit([seed]), seed).select("window").distinct(), "benchmark-seeds")
+    seeds = store(_windows(items, F.lit([seed])).select("window").distinct(), "benchmark-seeds")
     stretches = _seeded_stretches(_canonical(id_and_text(docs), "doc_id"), seeds, seed, stride, window)
-    windows = _windows(stretches, F.lit(widths), window, stride - 1)
-    windows = windows.select("doc_id", (F.col("base") + F.col("at")).alias("at"), "window", "tokens")
-    return windows.join(sized(index.withColumnsRenamed({"at": "item_at", "tokens": "item_tokens"})), "window")
+    windows = _windows(stretches, F.lit(widths), stride - 1)
+    windows = windows.selectExpr("doc_id", "base + at AS at", "view", "window", "tokens AS new")
+    index = sized(index).withColumnsRenamed({"at": "item_at", "tokens": "old"})
+    return windows.join(index, ["view", "window"])
 
 
 def _union(column: Column | str) -> Column:
@@ -132,12 +124,12 @@ def benchmark_matches(
     A template window needs ``min_words`` tokens that are not slots, and shorter items match nothing.
     """
     hits = _window_hits(docs, benchmark, window, min_words)
-    slots = F.arrays_zip(F.col("types").alias("type"), F.col("item_tokens").alias("old"), F.col("tokens").alias("new"))
-    covered = F.sequence("item_at", F.col("item_at") + F.size("types") - 1)
-    alignments = hits.groupBy("doc_id", "item", "n_tokens", "is_template", F.col("at") - F.col("item_at")).agg(
-        _union(covered).alias("covered"), _union(F.filter(slots, lambda slot: slot.type != _WORD)).alias("slots")
+    slots = F.filter(F.arrays_zip("template", "old", "new"), lambda slot: slot.template != slot.old)
+    covered = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
+    alignments = hits.groupBy("doc_id", "item", "n_tokens", "view", F.col("at") - F.col("item_at")).agg(
+        _union(covered).alias("covered"), _union(slots).alias("slots")
     )
-    names = F.filter("slots", lambda slot: slot.type == _NAME)
+    names = F.filter("slots", lambda slot: slot.template == _NAME)
     consistent = alignments.where(_is_function(F.col("slots"), "old") & _is_function(names, "new"))
     matches = consistent.groupBy("doc_id", "item", "n_tokens").agg(
         F.size(_union("covered")).alias("n_covered"),
