@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import on_scale
-from skillgrade.operators.groups import shared, with_group_totals
+from skillgrade.operators.groups import join_salted, shared, with_group_totals
 from skillgrade.operators.joins import stack
 from skillgrade.operators.linear import approach_solution
 from skillgrade.scoring.staging import Standing
@@ -59,7 +59,7 @@ def adjust_for_raters(
 
 def _levels(pairs: DataFrame, effects: DataFrame, mean: float, penalty: float) -> DataFrame:
     unexplained = F.sum(F.col("total") - F.col("n") * (mean + F.col("effect")))
-    return pairs.join(effects, _RATER).groupBy(*_PERSON).agg(
+    return join_salted(pairs, effects, [_RATER], _PERSON).groupBy(*_PERSON).agg(
         F.sum("n").alias("n_ratings"),
         (F.sum("total") / F.sum("n")).alias("raw_mean"),
         (mean + unexplained / (F.sum("n") + penalty)).alias("adjusted_level"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import COMPETENT, LEVELS
 from skillgrade.functions.text import fold
+from skillgrade.operators.joins import broadcast_if, fits_broadcast
 from skillgrade.operators.neighbours import nearest_sets
 from skillgrade.scoring.staging import Standing
 from skillgrade.session import together
@@ -32,38 +33,42 @@ def _as_sets(mastered: DataFrame, names: DataFrame, holder: Sequence[str]) -> Da
     return mastered.join(names, "name").groupBy(*holder).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def find_stand_ins(
-    ratings: DataFrame, top: int = 5, threshold: float = 0.5, min_strengths: int = 3, quality: float = 0.92
-) -> DataFrame:
-    """Each person's colleagues with the most similar strengths, which are capabilities ever rated 4 or 5.
-
-    See ``nearest_sets`` for what ``quality`` guarantees.
-    """
+def find_stand_ins(ratings: DataFrame, top: int = 5, threshold: float = 0.5, min_strengths: int = 3) -> DataFrame:
+    """Each person's colleagues with the most similar strengths, which are capabilities ever rated 4 or 5."""
     mastered = _mastered(ratings, ["matricula"], COMPETENT + 1)
     people = _as_sets(mastered, _numbered(mastered), ["matricula"]).where(F.size("items") >= min_strengths)
-    neighbours = nearest_sets(materialize(people.toDF("member", "items"), "strengths"), top, threshold, quality)
+    neighbours = nearest_sets(materialize(people.toDF("member", "items"), "strengths"), top, threshold)
     return neighbours.toDF("matricula", "similar_id", "similar_rank", "similarity")
 
 
+def deal_baskets(baskets: DataFrame) -> DataFrame:
+    """A row for each item ``a`` of each distinct basket, with the basket's ``weight`` and its ``later`` items.
+
+    The rows are dealt out by basket and item, so the pairs and triples of a huge basket arise in many tasks.
+    """
+    weighted = baskets.groupBy("items").agg(F.count("*").alias("weight"))
+    firsts = materialize(weighted, "baskets").selectExpr("*", "posexplode(items) AS (place, a)")
+    rows = firsts.selectExpr("weight", "a", "slice(items, place + 2, size(items)) AS later")
+    return rows.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "later")
+
+
 def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
     """The pairs ``a, b`` and triples ``a, b, c`` of items that lie in at least ``support`` baskets.
 
-    Sets grow level by level as in Apriori, so only frequent pairs are extended. Equal baskets are
-    expanded once, with a weight.
+    As in Apriori, an item is extended only by those it is frequently paired with. Pairs and triples are
+    counted where they arise, and only the counts are shuffled.
     """
 
-    def extend(rows: DataFrame, item: str) -> DataFrame:
-        picked = rows.selectExpr("*", f"posexplode(items) AS (place, {item})")
-        return picked.withColumn("items", F.expr("slice(items, place + 2, size(items))")).drop("place")
-
     def frequent(rows: DataFrame, *items: str) -> DataFrame:
         return rows.groupBy(*items).agg(F.sum("weight").alias("n_baskets")).where(F.col("n_baskets") >= support)
 
-    weighted = materialize(baskets.groupBy("items").agg(F.count("*").alias("weight")), "baskets")
-    with_pairs = extend(extend(weighted, "a"), "b")
-    pairs = materialize(frequent(with_pairs, "a", "b"), "pairs")
-    with_triples = extend(with_pairs.join(pairs, ["a", "b"], "left_semi"), "c")
-    return pairs, frequent(with_triples.join(pairs.selectExpr("a", "b AS c"), ["a", "c"], "left_semi"), "a", "b", "c")
+    firsts = deal_baskets(baskets)
+    pairs = materialize(frequent(firsts.withColumn("b", F.explode("later")), "a", "b"), "pairs")
+    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    hopeful = firsts.join(broadcast_if(fits_broadcast(pairs), partners), "a")
+    hopeful = hopeful.selectExpr("weight", "a", "array_intersect(later, partners) AS later")
+    seconds = hopeful.selectExpr("*", "posexplode(later) AS (place, b)")
+    return pairs, frequent(seconds.selectExpr("*", "explode(slice(later, place + 2, size(later))) AS c"), "a", "b", "c")
 
 
 def mine_rules(

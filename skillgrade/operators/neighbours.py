@@ -3,94 +3,57 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgrade.operators.groups import top_per_group
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.operators.groups import join_salted, top_per_group
+from skillgrade.sources.workspace import materialize
 
-# The near search leaves out up to two items of a set, and is skipped for sets that are larger than this.
-_LARGEST_NEAR_SET = 64
-_MAX_LANES = 64
 
-
-def nearest_sets(members: DataFrame, k: int, threshold: float, quality: float) -> DataFrame:
+def nearest_sets(members: DataFrame, k: int, threshold: float, bands: int = 20, crowd: int = 10) -> DataFrame:
     """For each ``member``, up to ``k`` others whose ``items`` have a similarity of at least ``threshold``.
 
-    ``items`` is a sorted array of distinct numbers, in which rare items should have the low ones.
-    The result has ``member``, ``neighbour``, ``rank`` and the exact ``similarity``. The similarities
-    are guaranteed to sum to at least ``quality`` times those of the true best neighbours.
+    ``items`` is a sorted array of distinct numbers. The result has ``member``, ``neighbour``, ``rank`` and
+    the exact ``similarity``.
 
-    Members with equal sets are searched for once. A search of linear cost finds all near neighbours
-    and bounds what it can have missed. The larger the data, the nearer the neighbours, and that bound
-    alone then proves the quality. Otherwise the sets that fall short get an exact search as well.
+    Members with equal sets are searched for once. In each of the MinHash ``bands`` a set falls into the bucket
+    of its least hash, and a bucket of more than ``crowd`` sets is split by the next hash, as often as it takes.
+    No set is dropped, and each is compared with at most ``bands * crowd`` others. Unless closer sets crowd in,
+    a pair of similarity ``s`` is missed with probability ``(1 - s) ** bands``.
     """
     sets = materialize(_distinct_sets(members, k + 1), "sets")
-
-    # A set that the near search missed differs by at least three items on one side.
-    ceiling = f"if(size + 2 > {_LARGEST_NEAR_SET}, 1D, size / (size + 3))"
-    found = [f"coalesce(-get(best, {place}).negated, 0D)" for place in range(1, k + 1)]
-    surplus = F.expr(" + ".join(f"{value} - {quality} * greatest({value}, {ceiling})" for value in found))
-    near, totals = materialize_measured(
-        _best(_near_pairs(sets, k + 1), sets, k + 1, threshold).join(sets, "id").withColumn("surplus", surplus),
-        "near",
-        surplus=F.expr("coalesce(sum(copies * surplus), 0D)"),
-    )
-
-    best = near.select("items", "best")
-    if totals["surplus"] < 0:
-        searched = _best(_possible_pairs(near.where("surplus < 0"), sets, threshold), sets, k + 1, threshold)
-        best = (
-            near.where("surplus >= 0").select("items", "best").union(searched.join(sets, "id").select("items", "best"))
-        )
+    best = _best(bucket_pairs(sets, bands, crowd), sets, k + 1, threshold).join(sets, "id").select("items", "best")
     others = F.expr(f"slice(filter(best, entry -> entry.neighbour != member), 1, {k})")
-    ranked = members.join(best, "items").select("member", F.posexplode(others).alias("place", "entry"))
+    found = join_salted(members, best, ["items"], ["member"])
+    ranked = found.select("member", F.posexplode(others).alias("place", "entry"))
     return ranked.selectExpr("member", "entry.neighbour", "place + 1 AS rank", "-entry.negated AS similarity")
 
 
 def _distinct_sets(members: DataFrame, keep: int) -> DataFrame:
-    """Each set with its ``size``, its number of ``copies`` and its ``firsts``, of which the first is its ``id``."""
+    """Each set with its ``firsts``, the lowest of its members, of which the first is its ``id``."""
     firsts = top_per_group(members, ["items"], ["member"], keep, "place")
     named = firsts.groupBy("items").agg(F.sort_array(F.collect_list("member")).alias("firsts"))
-    counted = named.join(members.groupBy("items").count(), "items")
-    return counted.selectExpr("firsts[0] AS id", "items", "size(items) AS size", "firsts", "count AS copies")
+    return named.selectExpr("firsts[0] AS id", "items", "firsts")
 
 
-def _near_pairs(sets: DataFrame, keep: int) -> DataFrame:
-    """Pair sets that become equal when each loses up to two items.
+def bucket_pairs(sets: DataFrame, bands: int, crowd: int) -> DataFrame:
+    """The distinct ``id`` and ``other_id`` of different or equal sets that share a bucket.
 
-    Of all sets around one common part, the smallest are the most similar to any of them. Keeping only
-    the first ``keep`` by size and id therefore loses no neighbour, however crowded the part is.
+    A bucket of ``depth`` d holds the sets with the same d least hashes. One step past its size a set is alone.
     """
-    rest = "array_except(items, array(get(items, one), get(items, another)))"
-    parts = (
-        sets.selectExpr("*", f"explode(sequence(-1, if(size > {_LARGEST_NEAR_SET}, -1, size - 1))) AS one")
-        .selectExpr("*", "explode(sequence(-1, greatest(one - 1, -1))) AS another")
-        .selectExpr("id", "size", f"xxhash64({rest}) AS part")
-    )
-    smallest = top_per_group(parts, ["part"], ["size", "id"], keep, "place")
-    return parts.join(smallest.selectExpr("part", "id AS other_id"), "part")
+    hashes = "sort_array(transform(items, item -> xxhash64(band, item))) AS hashes"
+    banded = sets.hint("rebalance").selectExpr("id", "items", f"explode(sequence(1, {bands})) AS band")
+    paths = banded.selectExpr("id", "band", hashes).selectExpr("*", "explode(sequence(1, size(hashes) + 1)) AS depth")
+    paths = paths.selectExpr("id", "band", "depth", "xxhash64(depth, slice(hashes, 1, depth)) AS bucket")
 
-
-def _possible_pairs(wanted: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pair sets of compatible size that share one of their rarest items, as any similar enough pair must.
-
-    The wanted sets are dealt into lanes and the index is repeated in each, so a common item is split.
-    """
-    tasks = sets.sparkSession.sparkContext.defaultParallelism
-    lanes = min(tasks, _MAX_LANES)
-    rarest = f"posexplode(slice(items, 1, size - int(ceil(size * {threshold})) + 1))"
-    probes = wanted.selectExpr("id", "size", f"pmod(hash(id), {lanes}) AS lane", f"{rarest} AS (place, item)")
-    index = sets.selectExpr("id AS other_id", "size AS other_size", f"{rarest} AS (other_place, item)")
-    in_lanes = index.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS lane")
-    # From their first common item on, both sets must have enough items left to reach the threshold.
-    can_reach = (
-        f"least(size - place, other_size - other_place) * (1 + {threshold}) >= (size + other_size) * {threshold}"
-    )
-    return probes.repartition(tasks, "item", "lane").join(in_lanes, ["item", "lane"]).where(can_reach)
+    # One row more than a bucket may hold shows that it is crowded, so a large one is never gathered.
+    tried = top_per_group(paths, ["bucket"], ["id"], crowd + 1, "place").groupBy("bucket", "band", "depth")
+    roomy = tried.agg(F.collect_list("id").alias("ids")).where(F.size("ids") <= crowd)
+    widest = roomy.withColumn("id", F.explode("ids")).groupBy("id", "band").agg(F.min_by("ids", "depth").alias("ids"))
+    return widest.select("id", F.explode("ids").alias("other_id")).distinct()
 
 
 def _best(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:
     """Per set, its ``best`` entries of negated similarity and neighbour. The first is a member of its own."""
     others = sets.selectExpr("id AS other_id", "items AS others", "firsts")
-    compared = pairs.select("id", "other_id").distinct().join(others, "other_id").join(sets.select("id", "items"), "id")
+    compared = pairs.join(others, "other_id").join(sets.select("id", "items"), "id")
     common = F.size(F.array_intersect("items", "others"))
     measured = compared.withColumn("negated", -common / (F.size("items") + F.size("others") - common))
     closest = top_per_group(measured, ["id"], ["negated", "other_id"], keep, "place").where(f"negated <= -{threshold}")
