@@ -1,51 +1,62 @@
 """Whether a load's ratings look like those of the period before, as a last check before it is published."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrade.functions.levels import LEVELS, on_scale
+from skillgrade.functions.levels import LEVELS
 from skillgrade.functions.text import fold
-from skillgrade.operators.groups import shared
+from skillgrade.operators.groups import aggregate
 from skillgrade.scoring.staging import ACCEPTED, Staging
-from skillgrade.sources.tables import literal_table
+from skillgrade.sources.workspace import materialize
+
+COMPARED, NEW, VANISHED, NO_BASELINE = "compared", "new", "vanished", "no_baseline"
 
 
-def measure_drift(staging: Staging) -> DataFrame:
-    """Per accepted load and folded chapter, how its valid capability levels differ from its baseline's.
+def measure_drift(staging: Staging, tolerance: float = 0.1) -> DataFrame:
+    """Per accepted load and folded chapter of it or its baseline, how their valid capability levels differ.
 
-    The baseline is the standing load of the latest earlier period. ``mean_shift`` is the change in
-    the mean level. ``moved_share`` is the share of ratings that would need another level to make the
+    The baseline is the standing load of the latest earlier period, and null is a chapter like any other.
+    ``status`` says whether both have the chapter, only one does, or there is no baseline. ``mean_shift`` is the
+    change in the mean level. ``moved_share`` is the share of ratings that would need another level to make the
     two distributions equal, so it also shows a changed scale that leaves the mean alone.
+
+    A chapter is ``flagged`` if it is new or vanished, has valid levels on one side only, or moved by more
+    than ``tolerance`` plus what chance explains in samples of its size.
     """
-    accepted = [load for load in staging.validate() if load.verdict == ACCEPTED]
-    standing = {load.fk_fecha: load.id_carga for load in accepted if load.standing}
-    baseline_of = {later: standing[earlier] for earlier, later in pairwise(sorted(standing))}
-    pairs = literal_table(
-        staging.capabilities.sparkSession,
-        [{"id_carga": load.id_carga, "baseline_load": baseline_of.get(load.fk_fecha)} for load in accepted],
-        {"id_carga": "bigint", "baseline_load": "bigint"},
-    )
+    standing, verdicts = staging.standing(), materialize(staging.verdicts(), "verdicts")
+    earlier = standing.period_at(standing.step_of("fk_fecha") - 1).alias("fk_fecha")
+    baselines = verdicts.where("standing").selectExpr("fk_fecha", "id_carga AS baseline_load")
+    pairs = verdicts.where(F.col("verdict") == ACCEPTED).select("id_carga", earlier).join(baselines, "fk_fecha", "left")
+    sides = pairs.selectExpr("*", "stack(2, id_carga, true, baseline_load, false) AS (side, is_new)")
+
+    at_level = {f"at_{level}": F.count_if(F.col("n_nivel") == level) for level in LEVELS}
+    keys = [F.col("id_carga").alias("side"), fold("chapter").alias("chapter")]
+    profiles = aggregate(staging.capabilities, keys, at_level).join(sides, "side")
+    counts = F.array(*at_level)
+    both = {"new": F.max(F.when(F.col("is_new"), counts)), "old": F.max(F.when(~F.col("is_new"), counts))}
+    compared = aggregate(profiles, ["id_carga", "baseline_load", "chapter"], both)
 
-    ratings = staging.only(load.id_carga for load in accepted).capabilities.where(on_scale())
-    shares = F.array(*(F.count_if(F.col("n_nivel") == level) / F.count("*") for level in LEVELS))
-    profiles = shared(
-        ratings.groupBy("id_carga", fold("chapter").alias("chapter")).agg(
-            F.count("*").alias("n_ratings"), F.avg("n_nivel").alias("mean"), shares.alias("shares")
-        )
+    n_new, n_old = (F.coalesce(sum(F.col(side)[level] for level in LEVELS), F.lit(0)) for side in both)
+    gains = [F.try_divide(F.col("new")[level], n_new) - F.try_divide(F.col("old")[level], n_old) for level in LEVELS]
+    moved = sum(map(F.abs, gains)) / 2
+    status = (
+        F.when(F.isnull("baseline_load"), NO_BASELINE)
+        .when(F.isnull("old"), NEW)
+        .when(F.isnull("new"), VANISHED)
+        .otherwise(COMPARED)
     )
-    baselines = profiles.toDF("baseline_load", "chapter", "n_baseline", "baseline_mean", "baseline_shares")
-    compared = profiles.join(pairs, "id_carga").join(baselines, ["baseline_load", "chapter"])
-    moved = sum(F.abs(F.col("shares")[level] - F.col("baseline_shares")[level]) for level in LEVELS) / 2
+    by_chance = F.sqrt(sum(F.try_divide(F.lit(1), n) for n in (n_new, n_old)))
+    has_moved = F.coalesce(moved > tolerance + by_chance, n_new + n_old > 0)
     return compared.select(
         "id_carga",
         "baseline_load",
         "chapter",
-        "n_ratings",
-        "n_baseline",
-        (F.col("mean") - F.col("baseline_mean")).alias("mean_shift"),
+        status.alias("status"),
+        n_new.alias("n_ratings"),
+        n_old.alias("n_baseline"),
+        sum(level * gain for level, gain in zip(LEVELS, gains)).alias("mean_shift"),
         moved.alias("moved_share"),
+        (status.isin(NEW, VANISHED) | ((status == COMPARED) & has_moved)).alias("flagged"),
     )
 
 
