@@ -67,7 +67,10 @@ class Catalog:
 
     def with_keys(self, rows: DataFrame, *names: str) -> DataFrame:
         """Look names up. An unknown name gives a null key; one under several keys gives a row for each."""
-        return self._with_keys_of_folded(rows.withColumns({f"{name}_key": fold(name) for name in names}), *names)
+        for name in names:
+            keys = self.lookup(self.dimension(name).drop(name))
+            rows = rows.withColumn(f"{name}_key", fold(name)).join(keys, f"{name}_key", "left")
+        return rows
 
     def with_names(self, rows: DataFrame, *names: str) -> DataFrame:
         """Look keys up. An unknown key gives a null name."""
@@ -78,7 +81,7 @@ class Catalog:
     @cached_property
     def entries(self) -> DataFrame:
         """The rows in force, with names. Repeated rows stay repeated, and count as often."""
-        named = self.with_names(self._gathered(self.versions.where("fk_fecha_fin IS NULL")), "chapter", "capacidad")
+        named = self.with_names(self.versions.where("fk_fecha_fin IS NULL"), "chapter", "capacidad")
         category = fold("subcategoria_capacidad")
         flags = {
             "as_core": category.eqNullSafe(CORE.lower()).cast("bigint"),
@@ -109,24 +112,9 @@ class Catalog:
     def resolve(self, ratings: DataFrame) -> DataFrame:
         """Add keys, folded names, weights and requirements to staged capability ratings.
 
-        Folding three names and looking them up four times is most of the cost of scoring. Nearly all
-        ratings are spelled just like the catalog, and those get every answer from a single lookup.
+        Weights and requirements are unique by their keys, so Spark drops these lookups where nothing reads them.
         """
-        names = ("chapter", "rol", "capacidad")
-        if not self.is_small:
-            return self.with_standards(
-                self.with_keys(ratings, "chapter", "capacidad").withColumn("rol_key", fold("rol"))
-            )
-        answers = ("fk_chapter", "fk_capacidad", *ENTRY, *WEIGHTS, *REQUIREMENTS)
-        known = self._unambiguous_entries().selectExpr(
-            *self.scope, *names, *(f"{name} AS known_{name}" for name in answers)
-        )
-        tried = ratings.join(self.lookup(known.distinct()), [*self.scope, *names], "left")
-        folded = tried.withColumns({f"{name}_key": F.when(F.isnull("known_as_core"), fold(name)) for name in names})
-        looked_up = self.with_standards(self._with_keys_of_folded(folded, "chapter", "capacidad"))
-        return looked_up.selectExpr(
-            *ratings.columns, *(f"coalesce(known_{name}, {name}) AS {name}" for name in answers)
-        )
+        return self.with_standards(self.with_keys(ratings, "chapter", "capacidad").withColumn("rol_key", fold("rol")))
 
     def with_categories(self, ratings: DataFrame) -> DataFrame:
         """One row per resolved rating and matching entry, with its ``tipo_capacidad`` and weights of 0 or 1."""
@@ -150,26 +138,6 @@ class Catalog:
         in_force = by_period.withColumn("fk_fecha_fin", F.lit(None).cast("int"))
         return replace(self.with_versions(in_force), scope=("fk_fecha",))
 
-    def _with_keys_of_folded(self, rows: DataFrame, *names: str) -> DataFrame:
-        for name in names:
-            rows = rows.join(self.lookup(self.dimension(name).drop(name)), f"{name}_key", "left")
-        return rows
-
-    def _unambiguous_entries(self) -> DataFrame:
-        """The entries whose names each stand under one key only, with their weights and requirements."""
-        entry, role = (Window.partitionBy(*self.scope, *keys) for keys in (ENTRY, ROLE))
-        weights = {weight: F.sum(weight).over(entry) for weight in WEIGHTS}
-        requirements = {name: F.sum(weight).over(role) for name, weight in REQUIREMENTS.items()}
-        entries = self.entries.withColumns(weights | requirements)
-        for name in ("chapter", "capacidad"):
-            repeated = self._gathered(self.dimension(name)).groupBy(f"{name}_key").count().where("count > 1")
-            entries = entries.join(self.lookup(repeated), f"{name}_key", "left_anti")
-        return entries
-
-    def _gathered(self, table: DataFrame) -> DataFrame:
-        """A table that was measured to be small goes into one partition, where grouping needs no shuffle."""
-        return table.coalesce(1) if self.is_small else table
-
 
 def current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows without an end date, with chapter and capability names in place of keys."""

@@ -85,6 +85,12 @@ class Sheets:
         )
         return stack([self.capability_evidence(), behaviours])
 
+    def capability_tallies(self) -> DataFrame:
+        """The part of ``tallies`` that domain levels need, without reading the behaviours."""
+        evidence = self.capability_evidence()
+        tallies = tally(evidence, WORKBOOK.assessment_key, WORKBOOK, row_index=F.min("capability_row"))
+        return tallies.withColumn("part", F.lit(_CAPABILITY_PART))
+
     def tallies(self) -> DataFrame:
         """One tally per assessment, with where it first appears and how many result rows it brings."""
         first_capability = F.min("capability_row")
@@ -164,13 +170,13 @@ def workbook_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_level_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's capability ratings with their category and the person's domain level."""
     sheets = Sheets.open(spark, data_dir)
-    return capability_results(sheets, tally(sheets.capability_evidence(), WORKBOOK.assessment_key, WORKBOOK))
+    return capability_results(sheets, sheets.capability_tallies())
 
 
 def behaviour_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's behaviour results: the computed domain rows, then the behaviour ratings."""
     sheets = Sheets.open(spark, data_dir)
-    return in_sheet_order(behaviour_results(sheets, sheets.tallies()))
+    return in_sheet_order(behaviour_results(sheets, sheets.capability_tallies()))
 
 
 def overall_level_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
