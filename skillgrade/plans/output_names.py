@@ -8,20 +8,30 @@ from skillgrade.sources.rating_workbooks import INPUT_FOLDER, OUTPUT_FOLDER, is_
 from skillgrade.sources.tables import read_tables
 
 # A result is named <prefix>_<version>_<input name>.xlsx. The input's name keeps its own extension.
-RESULT_PREFIX = "Resultados_Expertise"
+DEFAULT_PREFIX = "Resultado"
 
-_RESULT_NAME = rf"(?s)\A{RESULT_PREFIX}_([1-9][0-9]{{0,17}})_(.*)\.xlsx\z"
+_PREFIX = r"(?s)\A(.+?)_[0-9]+_.*\.xlsx\z"
+_AFTER_PREFIX = r"(?s)\A_([1-9][0-9]{0,17})_(.*)\.xlsx\z"
 
 
-def choose_output_names(inputs: DataFrame, existing: DataFrame) -> DataFrame:
+def usual_prefix(existing: DataFrame) -> str:
+    """The prefix that most results with these ``name``s have, the least on a tie, or else the default."""
+    prefixes = existing.where(F.col("name").rlike(_PREFIX)).groupBy(F.regexp_extract("name", _PREFIX, 1).alias("prefix"))
+    usual = prefixes.count().orderBy(F.desc("count"), "prefix").first()
+    return usual.prefix if usual else DEFAULT_PREFIX
+
+
+def choose_output_names(inputs: DataFrame, existing: DataFrame, prefix: str | None = None) -> DataFrame:
     """Give each distinct ``source_file`` the smallest ``version`` whose ``output_name`` is no existing ``name``.
 
     That version is 1 or follows one that is taken, so those are the only candidates, however many
-    results an input has and however high their numbers are.
+    results an input has and however high their numbers are. Without a ``prefix``, the ``usual_prefix`` is kept.
     """
-    results = existing.where(F.col("name").rlike(_RESULT_NAME)).select(
-        F.regexp_extract("name", _RESULT_NAME, 2).alias("source_file"),
-        F.regexp_extract("name", _RESULT_NAME, 1).cast("bigint").alias("taken"),
+    prefix = prefix or usual_prefix(existing)
+    rest = F.substr("name", F.lit(len(prefix) + 1))
+    results = existing.where(F.col("name").startswith(prefix) & rest.rlike(_AFTER_PREFIX)).select(
+        F.regexp_extract(rest, _AFTER_PREFIX, 2).alias("source_file"),
+        F.regexp_extract(rest, _AFTER_PREFIX, 1).cast("bigint").alias("taken"),
     )
     mentions = [
         inputs.selectExpr("source_file", "1L AS version", "true AS is_input"),
@@ -36,7 +46,7 @@ def choose_output_names(inputs: DataFrame, existing: DataFrame) -> DataFrame:
     return chosen.where("is_input").select(
         "source_file",
         F.col("version").cast("int"),
-        F.concat(F.lit(f"{RESULT_PREFIX}_"), "version", F.lit("_"), "source_file", F.lit(".xlsx")).alias("output_name"),
+        F.concat(F.lit(f"{prefix}_"), "version", F.lit("_"), "source_file", F.lit(".xlsx")).alias("output_name"),
     )
 
 

@@ -5,7 +5,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from skillgrade.functions.text import parse_decimal
 from skillgrade.operators.groups import aggregate
@@ -14,10 +13,16 @@ from skillgrade.plans.output_names import choose_output_names
 from skillgrade.schemas import NAMED_ASSESSMENT
 from skillgrade.scoring.workbook import Sheets, behaviour_results, capability_results, overall_results
 from skillgrade.sources.files import list_files
-from skillgrade.sources.rating_workbooks import ASSESSMENT_HEADERS, BEHAVIOUR_SHEET, CAPABILITY_SHEET, CATALOG_SHEET
+from skillgrade.sources.rating_workbooks import (
+    ASSESSMENT_HEADERS,
+    BEHAVIOUR_SHEET,
+    CAPABILITY_SHEET,
+    CATALOG_SHEET,
+    ratings_in,
+)
 from skillgrade.sources.state import Folder
-from skillgrade.sources.workbook_reader import EXTRAS, OK, SheetSpec, scan_workbooks, spread
-from skillgrade.sources.workbook_writer import number_cell, text_cell, write_workbooks
+from skillgrade.sources.workbook_reader import EXTRAS, OK, SheetSpec, WorkbookScan, scan_workbooks, spread
+from skillgrade.sources.workbook_writer import number_cell, text_cell, typed_cell, write_workbooks
 from skillgrade.sources.workspace import materialize, materialize_measured, new_folder
 from skillgrade.sources.xlsx import MAX_ROWS
 
@@ -41,6 +46,7 @@ _SHEET_NAMES = [sheet.name for sheet in RESULT_SHEETS]
 _ORDER = ("part", "row_index", "catalog_row")
 _HEADER_PART = -1
 _PACKED_ROW_BYTES = 50
+_EMPTY_RESULT_BYTES = 3_000
 
 
 class SheetTooLong(ValueError):
@@ -66,16 +72,25 @@ class ResultExport:
     @classmethod
     def from_tables(cls, sheets: Sheets) -> "ResultExport":
         """An export of sheets whose further columns are ordinary columns, the same for every file."""
-        capabilities, capability_extras = _pack_extras(sheets.capabilities, CAPABILITY_SHEET)
-        behaviours, behaviour_extras = _pack_extras(sheets.behaviours, BEHAVIOUR_SHEET)
-        catalog, catalog_extras = _pack_extras(sheets.catalog, CATALOG_SHEET)
+        capabilities, capability_extras = pack_extras(sheets.capabilities, CAPABILITY_SHEET)
+        behaviours, behaviour_extras = pack_extras(sheets.behaviours, BEHAVIOUR_SHEET)
+        catalog, catalog_extras = pack_extras(sheets.catalog, CATALOG_SHEET)
         names = stack([capabilities, behaviours]).select("source_file").distinct()
         files = names.withColumns(
             {"capability_extras": _texts(capability_extras), "behaviour_extras": _texts(behaviour_extras)}
         )
         return cls(Sheets.of(capabilities, behaviours, catalog), files, catalog_extras)
 
-    def plan(self, output_dir: str) -> DataFrame:
+    @classmethod
+    def from_scan(cls, scan: WorkbookScan, catalog: DataFrame, catalog_extras: Sequence[str]) -> "ResultExport":
+        """An export of scanned rating workbooks, each with whatever further columns it has."""
+        sheets = Sheets.of(ratings_in(scan, CAPABILITY_SHEET), ratings_in(scan, BEHAVIOUR_SHEET), catalog)
+        files = scan.extra_headers(CAPABILITY_SHEET, "capability_extras").join(
+            scan.extra_headers(BEHAVIOUR_SHEET, "behaviour_extras"), "source_file"
+        )
+        return cls(sheets, files, catalog_extras)
+
+    def plan(self, output_dir: str, prefix: str | None = None) -> DataFrame:
         """The stored ``MANIFEST``: a free name in ``output_dir`` for each result, and its sheets' lengths.
 
         The lengths come from the tallies, so a file that is too long is refused before its rows are moved.
@@ -84,7 +99,7 @@ class ResultExport:
         totals = (F.sum("n_capability_rows"), F.expr("sum(n_domain_rows + n_behaviour_ratings)"), F.count("*"))
         lengths = aggregate(self._tallies, ["source_file"], dict(zip(SHEET_LENGTHS, totals)))
         manifest = (
-            choose_output_names(self.files, list_files(spark, output_dir))
+            choose_output_names(self.files, list_files(spark, output_dir), prefix)
             .withColumn("path", F.concat(F.lit(f"{Folder(spark, output_dir).uri}/"), "output_name"))
             .join(lengths, "source_file", "left")
             .fillna(0, SHEET_LENGTHS)
@@ -147,19 +162,15 @@ def _texts(values: Sequence[str]) -> Column:
 
 
 def _extra_cells(name: str) -> Column:
-    return F.expr(
-        f"coalesce(transform({name}, cell -> named_struct('text', cell.text, 'is_number', cell.is_number)), array())"
-    )
+    return F.expr(f"coalesce(transform({name}, cell -> named_struct('text', cell.text, 'kind', cell.kind)), array())")
 
 
-def _pack_extras(rows: DataFrame, sheet: SheetSpec) -> tuple[DataFrame, list[str]]:
+def pack_extras(rows: DataFrame, sheet: SheetSpec) -> tuple[DataFrame, list[str]]:
+    """The rows with their undeclared columns packed as ``extras``, and the headers of those columns."""
     declared = ["source_file", "row_index", *map(str.lower, sheet.required)]
     further = [field for field in rows.schema if field.name not in declared]
-    cells = []
-    for field in further:
-        is_numeric = isinstance(field.dataType, NumericType)
-        cell = number_cell(field.name) if is_numeric else text_cell(F.col(f"`{field.name}`").cast("string"))
-        cells.append(F.struct(F.lit(field.name.upper()), cell["text"], cell["is_number"]))
+    typed = {field.name.upper(): typed_cell(field) for field in further}
+    cells = [F.struct(F.lit(header), cell["text"], cell["kind"]) for header, cell in typed.items()]
     packed = rows.withColumn("extras", F.array(*cells).cast(EXTRAS)).drop(*(field.name for field in further))
     return packed, [field.name.upper() for field in further]
 
@@ -195,14 +206,14 @@ def read_results(files: DataFrame, sheets: Sequence[SheetSpec] = RESULT_SHEETS)
 
 def spread_manifest(manifest: DataFrame) -> DataFrame:
     """Deal a manifest's workbooks out to tasks, judging their size by their rows."""
-    (n_rows,) = manifest.selectExpr(f"sum({' + '.join(SHEET_LENGTHS)})").first()
-    return spread(manifest, (n_rows or 0) * _PACKED_ROW_BYTES)
+    sized = manifest.withColumn("n_bytes", sum(map(F.col, SHEET_LENGTHS)) * _PACKED_ROW_BYTES + _EMPTY_RESULT_BYTES)
+    return spread(sized, sized.agg(F.sum("n_bytes")).first()[0]).drop("n_bytes")
 
 
-def export_sheets(sheets: Sheets, output_dir: str) -> DataFrame:
+def export_sheets(sheets: Sheets, output_dir: str, prefix: str | None = None) -> DataFrame:
     """Score sheets that are already rows, write one result workbook per source file, and return the manifest."""
     export = ResultExport.from_tables(sheets)
-    manifest = export.plan(output_dir)
+    manifest = export.plan(output_dir, prefix)
     export.write(manifest, stamp=uuid4().hex)
     return manifest
 

@@ -17,22 +17,17 @@ from skillgrade.plans.result_workbooks import (
     spread_manifest,
 )
 from skillgrade.schemas import NAMED_ASSESSMENT
-from skillgrade.scoring.workbook import Sheets
 from skillgrade.session import together
 from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.rating_workbooks import (
-    BEHAVIOUR_SHEET,
-    CAPABILITY_SHEET,
     CATALOG_FILE,
     INPUT_FOLDER,
     OUTPUT_FOLDER,
     UNUSABLE,
     Inbox,
-    ratings_in,
     read_catalog,
     restore_share,
 )
-from skillgrade.sources.workbook_reader import spread
 from skillgrade.sources.workbook_writer import still_unwritten
 from skillgrade.sources.workspace import materialize, new_folder
 
@@ -45,15 +40,23 @@ class WorkbookBatch:
     The run first stores a manifest that reserves a name for every result, and only then writes.
     Running with the same ``run_dir`` again writes just the results that are still missing, under the
     reserved names. A new ``run_dir`` is a new run, which adds a further numbered result per input.
+    Result names start with ``prefix``, by default the one that the output folder mostly has.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, catalog_file: str, output_dir: str, run_dir: str | None = None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        catalog_file: str,
+        output_dir: str,
+        run_dir: str | None = None,
+        prefix: str | None = None,
     ):
         self.spark = spark
         self.input_dir = input_dir
         self.catalog_file = catalog_file
         self.output_dir = output_dir
+        self.prefix = prefix
         self.run_dir = run_dir or new_folder(spark, "batch")
         self.manifest = PublishedTable(spark, f"{self.run_dir}/manifest", MANIFEST)
         self.unusable = PublishedTable(spark, f"{self.run_dir}/unusable_workbooks", UNUSABLE)
@@ -80,7 +83,9 @@ class WorkbookBatch:
         """Read the inputs, store the unusable ones and the manifest, and return the export that is due."""
         inbox, export = self._read()
         manifest, _ = together(
-            self.spark, lambda: export.plan(self.output_dir), lambda: self.unusable.replace(inbox.unusable())
+            self.spark,
+            lambda: export.plan(self.output_dir, self.prefix),
+            lambda: self.unusable.replace(inbox.unusable()),
         )
         self.manifest.replace(manifest, mark=uuid4().hex)
         log.info("the manifest of this run is in %s", self.run_dir)
@@ -88,7 +93,7 @@ class WorkbookBatch:
 
     def _what_is_left(self) -> tuple[ResultExport, DataFrame]:
         log.info("resuming the run in %s", self.run_dir)
-        missing = materialize(still_unwritten(spread(self.manifest.read()), self.stamp()), "missing")
+        missing = materialize(still_unwritten(spread_manifest(self.manifest.read()), self.stamp()), "missing")
         _, export = self._read(only=missing)
         if lost := missing.join(export.files, "source_file", "left_anti").first():
             raise FileNotFoundError(f"{lost.source_file} is no longer a usable input, so the run cannot be finished")
@@ -100,12 +105,7 @@ class WorkbookBatch:
             lambda: Inbox.read(self.spark, self.input_dir, only=only),
             lambda: read_catalog(self.spark, self.catalog_file),
         )
-        scan = inbox.scan
-        sheets = Sheets.of(ratings_in(scan, CAPABILITY_SHEET), ratings_in(scan, BEHAVIOUR_SHEET), catalog)
-        files = scan.extra_headers(CAPABILITY_SHEET, "capability_extras").join(
-            scan.extra_headers(BEHAVIOUR_SHEET, "behaviour_extras"), "source_file"
-        )
-        return inbox, ResultExport(sheets, files, catalog_extras)
+        return inbox, ResultExport.from_scan(inbox.scan, catalog, catalog_extras)
 
 
 def count_result_rows(files: DataFrame) -> DataFrame:

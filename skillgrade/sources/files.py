@@ -88,21 +88,50 @@ def _publish(system: fs.FileSystem, draft: str, path: str) -> bool:
     return True
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder. A mounted one is streamed; Arrow lists a remote one in one piece."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as found:
+            for some in batched(found, _FILES_PER_BATCH):
+                yield from system.get_file_info([entry.path for entry in some])
+
+
+def _files_below(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    for entry in _entries(system, folder):
+        yield from [entry] if entry.is_file else _files_below(system, entry.path)
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
-    """Every file but drafts in a folder, with its full ``path`` and relative ``name``; none if it is absent."""
+    """Every file but drafts in a folder, with its full ``path`` and relative ``name``; none if it is absent.
+
+    One task lists the top level. Subfolders are dealt out to other tasks, which go through one folder at a time.
+    """
     qualified = Folder(spark, folder).uri
 
-    def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _locate(qualified)
-        entries = system.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=recursive))
-        finished = (entry for entry in entries if entry.is_file and not _DRAFT.fullmatch(entry.base_name))
-        for files in batched(finished, _FILES_PER_BATCH):
+    def as_rows(entries: Iterator[fs.FileInfo], root: str) -> Iterator[pa.RecordBatch]:
+        for files in batched((entry for entry in entries if not _DRAFT.fullmatch(entry.base_name)), _FILES_PER_BATCH):
             names = [file.path.removeprefix(f"{root}/") for file in files]
             paths = [f"{qualified}/{name}" for name in names]
-            columns = [paths, names, [file.size for file in files], [file.mtime for file in files]]
+            columns = [paths, names, [file.size if file.is_file else None for file in files], [f.mtime for f in files]]
             yield pa.record_batch(columns, schema=pa.schema(_LISTING_TYPES))
 
-    return spark.range(1, numPartitions=1).mapInArrow(listing, LISTING)
+    def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _locate(qualified)
+        return as_rows(_entries(system, root), root)
+
+    def with_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _locate(qualified)
+        for batch in batches:
+            yield batch.cast(pa.schema(_LISTING_TYPES))
+            for name in batch["name"].filter(batch["n_bytes"].is_null()).to_pylist():
+                yield from as_rows(_files_below(system, f"{root}/{name}"), root)
+
+    entries = spark.range(1, numPartitions=1).mapInArrow(top_level, LISTING)
+    if recursive:
+        entries = entries.repartition("name").mapInArrow(with_subfolders, LISTING)
+    return entries.where("n_bytes IS NOT NULL")
 
 
 def for_each_partition(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:

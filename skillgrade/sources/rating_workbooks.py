@@ -61,10 +61,11 @@ class Inbox:
         folder: str,
         sheets: Sequence[SheetSpec] = RATING_SHEETS,
         only: DataFrame | None = None,
+        with_rows: bool = True,
     ) -> "Inbox":
         """List the folder and read every input once, or ``only`` those named as its ``source_file``.
 
-        An unusable file is noted and stops nothing.
+        An unusable file is noted and stops nothing. Without ``with_rows`` only the verdicts are stored.
         """
         if not Folder(spark, folder).exists():
             raise FileNotFoundError(f"there is no input folder {folder}")
@@ -74,11 +75,19 @@ class Inbox:
         files, listed = materialize_measured(listing, "files", size=F.sum(F.when(is_input("name"), F.col("n_bytes"))))
         inputs = spread(files.where(is_input("name")).withColumnRenamed("name", "source_file"), listed["size"])
         unusable = F.count_if(F.col("status") != OK)
-        records, found = materialize_measured(scan_workbooks(inputs, sheets).records, "cells", unusable=unusable)
+        scan = scan_workbooks(inputs, sheets, with_rows)
+        records, found = materialize_measured(scan.records, "cells", unusable=unusable)
         if found["unusable"]:
             log.warning("%d workbooks in %s are unusable", found["unusable"], folder)
         return cls(files, WorkbookScan(records))
 
+    def ratings(self, sheets: Sequence[SheetSpec] = RATING_SHEETS) -> DataFrame:
+        """The rows of both rating sheets, with their ``sheet`` and the rated name as ``item``."""
+        return stack(
+            ratings_in(self.scan, sheet).withColumnRenamed(item, "item").withColumn("sheet", F.lit(sheet.name))
+            for sheet, item in zip(sheets, ("capacidad", "competencia"))
+        )
+
     def report(self) -> DataFrame:
         """One row per file at any depth, with its ``status`` and the ``reason`` why it is unusable."""
         verdicts = self.scan.verdicts().withColumnRenamed("source_file", "name")
@@ -118,7 +127,7 @@ def restore_share(spark: SparkSession, data_dir: str, *archives: str) -> str:
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files of the input folder are usable rating workbooks, and why the others are not."""
-    inbox = Inbox.read(spark, f"{restore_share(spark, data_dir, 'archivos')}/{INPUT_FOLDER}")
+    inbox = Inbox.read(spark, f"{restore_share(spark, data_dir, 'archivos')}/{INPUT_FOLDER}", with_rows=False)
     return inbox.report().select(F.concat(F.lit(f"{INPUT_FOLDER}/"), "name").alias("ruta"), "status", "n_bytes")
 
 
@@ -129,11 +138,7 @@ def workbook_read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     share = restore_share(spark, data_dir, "archivos")
     inbox = Inbox.read(spark, f"{share}/{INPUT_FOLDER}", sheets)
     inbox.unusable().write.parquet(f"{share}/unusable_workbooks")
-    rows = stack(
-        ratings_in(inbox.scan, sheet).withColumnRenamed(item, "item").withColumn("sheet", F.lit(sheet.name))
-        for sheet, item in zip(sheets, ("capacidad", "competencia"))
-    )
-    return rows.select(
+    return inbox.ratings(sheets).select(
         "source_file", "sheet", "row_index", *NAMED_ASSESSMENT, "item", "n_nivel", *map(str.lower, notes)
     )
 

@@ -6,19 +6,19 @@ from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.files import open_file
-from skillgrade.sources.xlsx import DAMAGE, Number, Workbook
+from skillgrade.sources.xlsx import DAMAGE, TEXT, Workbook
 
 send_with_tasks(__name__)
 
 OK, UNREADABLE, MISSING_SHEET, MISSING_COLUMN = "ok", "unreadable", "missing_sheet", "missing_column"
 
 # The undeclared cells of a row, in the order of the sheet's columns.
-EXTRAS = "array<struct<name:string,text:string,is_number:boolean>>"
+EXTRAS = "array<struct<name:string,text:string,kind:string>>"
 
 # A scan gives one record per file, with its status, and one per sheet row, with its cells.
 _SCAN = (
@@ -29,11 +29,12 @@ _SCAN_TYPES = {
     **dict.fromkeys(("source_file", "status", "reason", "sheet"), pa.string()),
     "row_index": pa.int64(),
     "cells": pa.list_(pa.string()),
-    "extras": pa.list_(pa.struct({"name": pa.string(), "text": pa.string(), "is_number": pa.bool_()})),
+    "extras": pa.list_(pa.struct(dict.fromkeys(("name", "text", "kind"), pa.string()))),
 }
 _HEADER_INDEX = -1
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 16 * 1024 * 1024
+_TASKS_PER_LANE = 64
 
 
 @dataclass(frozen=True)
@@ -79,24 +80,34 @@ class WorkbookScan:
         return self.records.where(F.col("sheet") == spec.name)
 
 
-def spread(files: DataFrame, total_bytes: int | None = None) -> DataFrame:
-    """Deal a list of files out to enough tasks to fill the cluster and keep each task short."""
+def spread(files: DataFrame, total_bytes: int | None) -> DataFrame:
+    """Deal files with ``path`` and ``n_bytes`` out to enough tasks to fill the cluster, with equal bytes each.
+
+    Files are hashed into lanes of a few tasks, and each lane is cut by its running total of bytes.
+    """
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil((total_bytes or 0) / _BYTES_PER_TASK))
-    return files.repartition(tasks, "path")
+    lanes, width = math.ceil(tasks / _TASKS_PER_LANE), min(tasks, _TASKS_PER_LANE)
+    lane, size = F.pmod(F.xxhash64("path"), F.lit(lanes)), F.col("n_bytes") + 1
+    in_lane = Window.partitionBy(lane)
+    midpoint = F.sum(size).over(in_lane.orderBy(size.desc(), "path")) - size / 2
+    task = lane * width + F.floor(midpoint / F.sum(size).over(in_lane) * width)
+    return files.withColumn("task", task.cast("int")).repartitionById(lanes * width, "task").drop("task")
 
 
-def scan_workbooks(files: DataFrame, specs: Sequence[SheetSpec]) -> WorkbookScan:
+def scan_workbooks(files: DataFrame, specs: Sequence[SheetSpec], with_rows: bool = True) -> WorkbookScan:
     """Read the given sheets of ``files``, which have ``source_file`` and either ``content`` or ``path``.
 
     A file gives all its rows or none, so one that breaks off halfway is never half scored. Only
     damage inside a file makes it unusable; a failure of the storage fails the task, which is retried.
+    Without ``with_rows`` the sheets are still parsed to their end, but only the verdicts are kept.
     """
     source = "content" if "content" in files.columns else "path"
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for name, given in zip(batch["source_file"].to_pylist(), batch[source]):
-                yield from _file_records(name, given.as_py() if source == "content" else _fetch(given.as_py()), specs)
+                content = given.as_py() if source == "content" else _fetch(given.as_py())
+                yield from _file_records(name, content, specs, with_rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(records(batches), _ROWS_PER_BATCH):
@@ -110,15 +121,20 @@ def _fetch(path: str) -> bytes:
         return stream.read()
 
 
-def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec]) -> Iterator[tuple]:
+def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_rows: bool) -> Iterator[tuple]:
     try:
         workbook = Workbook(content)
-        sheets = {spec.name: list(workbook.rows(spec.name)) or [[]] for spec in specs if spec.name in workbook.sheets}
+        sheets = {
+            spec.name: [row for number, row in enumerate(workbook.rows(spec.name)) if with_rows or not number] or [[]]
+            for spec in specs
+            if spec.name in workbook.sheets
+        }
+        workbook.check_unread_parts()
         status, reason = _verdict(sheets, specs)
     except DAMAGE as error:
         status, reason = UNREADABLE, f"{type(error).__name__}: {error}"
     yield name, status, reason, None, None, None, None
-    if status == OK:
+    if status == OK and with_rows:
         for spec in specs:
             yield from _sheet_records(name, sheets[spec.name], spec)
 
@@ -140,8 +156,20 @@ def _sheet_records(name: str, rows: list[list], spec: SheetSpec) -> Iterator[tup
     header = rows[0] + [None] * (width - len(rows[0]))
     # An absent optional column points at one more, always blank, cell.
     declared = [header.index(title) if title in header else width for title in spec.headers]
-    others = [(place, title or f"Unnamed: {place}") for place, title in enumerate(header) if place not in declared]
+    others = [(place, title) for place, title in enumerate(_distinct_titles(header)) if place not in declared]
     for row_index, row in enumerate(rows, _HEADER_INDEX):
         cells = row + [None] * (width + 1 - len(row))
-        extras = [(title, cells[place], isinstance(cells[place], Number)) for place, title in others]
+        extras = [(title, cells[place], getattr(cells[place], "kind", TEXT)) for place, title in others]
         yield name, None, None, spec.name, row_index, [cells[place] for place in declared], extras
+
+
+def _distinct_titles(header: list[str | None]) -> Iterator[str]:
+    """A blank header is named after its place. Repeats of ``X`` become ``X.1``, ``X.2`` and so on, where free."""
+    titles = [title or f"Unnamed: {place}" for place, title in enumerate(header)]
+    taken, last_number = set(titles), {}
+    for title in titles:
+        number = last_number.get(title, -1) + 1
+        while number and f"{title}.{number}" in taken:
+            number += 1
+        last_number[title] = number
+        yield f"{title}.{number}" if number else title

@@ -1,17 +1,32 @@
 """A distributed xlsx sink: Spark routes, orders and renders the rows, and tasks only pack them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
+from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.files import create_file, for_each_partition, open_file
-from skillgrade.sources.xlsx import MAX_ROWS, read_stamp, write_workbook
+from skillgrade.sources.state import Folder
+from skillgrade.sources.xlsx import (
+    BOOLEAN,
+    DATE,
+    DATE_STYLE,
+    DATE_TIME_STYLE,
+    DAY_ZERO,
+    MAX_ROWS,
+    NUMBER,
+    TEXT,
+    read_stamp,
+    write_workbook,
+)
 
 send_with_tasks(__name__)
 
@@ -29,14 +44,32 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _UNWRITABLE = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
 
 
+def _cell(text: Column | str, kind: Column) -> Column:
+    return F.named_struct(F.lit("text"), text, F.lit("kind"), kind)
+
+
 def text_cell(text: Column | str) -> Column:
     """A cell that holds text. Null and empty text leave it blank."""
-    return F.named_struct(F.lit("text"), text, F.lit("is_number"), F.lit(False))
+    return _cell(text, F.lit(TEXT))
 
 
 def number_cell(name: str) -> Column:
     """A cell that holds the number in column ``name``. The format has no infinity, so that is text."""
-    return F.expr(f"named_struct('text', CAST(`{name}` AS string), 'is_number', abs(double(`{name}`)) < double('inf'))")
+    number = F.col(f"`{name}`")
+    return _cell(number.cast("string"), F.when(F.abs(number.cast("double")) < float("inf"), NUMBER).otherwise(TEXT))
+
+
+def typed_cell(field: StructField) -> Column:
+    """A cell that holds a column's value as a number, a date, a boolean or else as text."""
+    value = F.col(f"`{field.name}`")
+    match field.dataType:
+        case NumericType():
+            return number_cell(field.name)
+        case DateType():
+            return _cell(F.datediff(value, F.lit(DAY_ZERO)).cast("string"), F.lit(DATE))
+        case BooleanType():
+            return _cell(F.upper(value.cast("string")), F.lit(BOOLEAN))
+    return text_cell(value.cast("string"))
 
 
 def _cell_xml(cell: Column, place: Column) -> Column:
@@ -48,9 +81,19 @@ def _cell_xml(cell: Column, place: Column) -> Column:
     escaped = cell["text"]
     for character, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    as_number = F.concat(F.lit("><v>"), cell["text"], F.lit("</v></c>"))
+    text, kind = cell["text"], cell["kind"]
+
+    def stored(attribute: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{attribute}><v>"), value, F.lit("</v></c>"))
+
     as_text = F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
-    content = F.when(cell["is_number"], as_number).when(cell["text"] != "", as_text)
+    content = (
+        F.when(kind == TEXT, F.when(text != "", as_text))
+        .when(kind == NUMBER, stored("", text))
+        .when(kind == BOOLEAN, stored(' t="b"', (text == "TRUE").cast("int")))
+        .when(text.contains("."), stored(f' s="{DATE_TIME_STYLE}"', text))
+        .otherwise(stored(f' s="{DATE_STYLE}"', text))
+    )
     return F.concat(F.lit('<c r="'), *letters, F.lit(f'{_ROW_NO}"'), content)
 
 
@@ -92,6 +135,25 @@ def write_workbooks(
     for_each_partition(lines, partial(_pack, sheet_names=sheet_names, stamp=stamp))
 
 
+def write_sheets(
+    sheets: Mapping[str, tuple[Sequence[str], DataFrame]], files: DataFrame, order: Sequence[str], folder: str
+) -> None:
+    """Write a new workbook into ``folder`` for each distinct ``source_file`` of ``files``, under that name.
+
+    ``sheets`` gives each sheet's headers, and its rows with ``source_file``, ``cells`` and the ``order`` columns.
+    """
+    target, names, parts = Folder(files.sparkSession, folder), files.select("source_file").distinct(), []
+    for sheet_no, (headers, rows) in enumerate(sheets.values(), 1):
+        header = names.withColumn("cells", F.array(*(text_cell(F.lit(title)) for title in headers)))
+        body = rows.select("source_file", "cells", *order, F.lit(True).alias("is_body"))
+        parts.append(stack([header, body]).withColumn("sheet_no", F.lit(sheet_no)))
+    not_a_name = F.raise_error(F.format_string("%s is a path and not a name", "source_file"))
+    name = F.when(F.col("source_file").contains("/"), not_a_name).otherwise(F.col("source_file"))
+    target.create()
+    targets = names.withColumn("path", F.concat(F.lit(f"{target.uri}/"), name))
+    write_workbooks(stack(parts), targets, list(sheets), ["is_body", *order], stamp=uuid4().hex)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], sheet_names: Sequence[str], stamp: str) -> None:
     """Turn sorted lines of path, sheet number and XML into files. One that lacks a sheet is never published."""
     lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))

@@ -6,6 +6,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from datetime import date
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import quoteattr
@@ -41,20 +42,53 @@ _CONTENT = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 # Characters that XML cannot hold are spelled _xHHHH_. Half a surrogate pair is no character, and stays as it is.
 _ESCAPED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
+# The built-in number formats that show a date or time, and what does not count in a custom format.
+_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
+_DAYS_FROM_1900_TO_1904 = 1462
+
+# The styles that written workbooks have beside the plain one.
+DATE_STYLE, DATE_TIME_STYLE = 1, 2
+_STYLES = (
+    '<fonts><font/></fonts><fills><fill><patternFill patternType="none"/></fill></fills><borders><border/></borders>'
+    '<cellStyleXfs><xf/></cellStyleXfs><cellXfs><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/>'
+    '<xf numFmtId="22" applyNumberFormat="1"/></cellXfs>'
+)
+
+TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
+DAY_ZERO = date(1899, 12, 30)
+
 
 class Number(str):
     """The plain decimal text of a number cell. A whole number is just its digits."""
 
     __slots__ = ()
+    kind = NUMBER
+
+
+class Date(str):
+    """The plain decimal text of a date cell, in days since ``DAY_ZERO``."""
+
+    __slots__ = ()
+    kind = DATE
+
+
+class Boolean(str):
+    """``TRUE`` or ``FALSE`` from a boolean cell."""
+
+    __slots__ = ()
+    kind = BOOLEAN
 
 
 class Workbook:
-    """Cell values of one workbook. Formulas give their stored value; blanks and errors give None."""
+    """Cell values of one workbook. Formulas give their stored value; blanks and errors give None.
+
+    Any value but text has a ``kind``.
+    """
 
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
-        if damaged := self._archive.testzip():
-            raise ValueError(f"{damaged} is damaged")
+        self._unread = set(self._archive.namelist())
         main = dict(self._relations("").values())["officeDocument"]
         relations = self._relations(main)
         book = ElementTree.fromstring(self._archive.read(main))
@@ -63,9 +97,20 @@ class Workbook:
         self.sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             (relation,) = (value for name, value in sheet.items() if name.endswith("}id"))
-            self.sheets[sheet.get("name")] = self._archive.getinfo(relations[relation][1])
+            self.sheets[sheet.get("name")] = self._archive.getinfo(relations[relation][1]).filename
         strings = dict(relations.values()).get("sharedStrings")
         self._strings = [self._rich_text(item) for item in self._elements(strings, "si")] if strings else []
+        styles = dict(relations.values()).get("styles")
+        self._date_styles = _date_styles(self._archive.read(styles)) if styles in self._unread else set()
+        from_1904 = any(options.get("date1904") in ("1", "true") for options in book.iterfind("{*}workbookPr"))
+        self._date_shift = _DAYS_FROM_1900_TO_1904 * from_1904
+
+    def check_unread_parts(self) -> None:
+        """Test the checksums of the other parts. Those that were parsed have been tested on the way."""
+        for part in self._unread:
+            with self._archive.open(part) as stream:
+                while stream.read(1 << 20):
+                    pass
 
     def rows(self, sheet: str) -> Iterator[list[str | None]]:
         """The sheet's rows from the first, each up to its last value. Rows left out come as empty lists."""
@@ -94,10 +139,12 @@ class Workbook:
             return None
         if kind == "s":
             return self._strings[int(stored)]
+        if kind == "n" and self._date_styles and cell.get("s") in self._date_styles:
+            return Date(_decimal(float(stored) + self._date_shift))
         if kind == "n":
-            return Number(int(stored) if stored.isdigit() else np.format_float_positional(float(stored), trim="-"))
+            return Number(int(stored) if stored.isdigit() else _decimal(float(stored)))
         if kind == "b":
-            return "FALSE" if stored == "0" else "TRUE"
+            return Boolean("FALSE" if stored == "0" else "TRUE")
         return _unescape(stored)
 
     def _rich_text(self, item: ElementTree.Element) -> str:
@@ -107,8 +154,9 @@ class Workbook:
             text += run.findtext(self._tags["t"], "")
         return _unescape(text) if "_x" in text else self._seen.setdefault(text, text)
 
-    def _elements(self, part: str | zipfile.ZipInfo, name: str) -> Iterator[ElementTree.Element]:
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
         tag = self._tags[name]
+        self._unread.discard(part)
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
                 if element.tag == tag:
@@ -138,6 +186,22 @@ class _ColumnIndexes(dict):
         return self.setdefault(letters, number - 1)
 
 
+def _date_styles(part: bytes) -> set[str]:
+    """The numbers of the cell styles that show a date or a time."""
+    styles = ElementTree.fromstring(part)
+    formats = _DATE_FORMATS | {
+        int(custom.attrib["numFmtId"])
+        for custom in styles.iterfind("{*}numFmts/{*}numFmt")
+        if set(_FORMAT_LITERALS.sub("", custom.get("formatCode", "")).lower()) & set("dmyhs")
+    }
+    cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
+    return {str(number) for number, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
+
+
+def _decimal(number: float) -> str:
+    return np.format_float_positional(number, trim="-")
+
+
 def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text)
 
@@ -146,10 +210,12 @@ def write_workbook(stream: BinaryIO, sheets: Iterable[tuple[str, Iterable[str]]]
     """Pack named sheets, each given as pieces of ``<row>`` XML. ``stamp`` becomes the archive's comment."""
     with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         archive.comment = stamp.encode()
-        listed = linked = typed = ""
+        archive.writestr("xl/styles.xml", f'<styleSheet xmlns="{_MAIN}">{_STYLES}</styleSheet>')
+        listed, linked = "", f'<Relationship Id="styles" Type="{_RELATIONS}/styles" Target="styles.xml"/>'
+        typed = f'<Override PartName="/xl/styles.xml" ContentType="{_CONTENT}.styles+xml"/>'
         for number, (name, pieces) in enumerate(sheets, 1):
             part = f"worksheets/sheet{number}.xml"
-            with archive.open(f"xl/{part}", "w") as sheet:
+            with archive.open(f"xl/{part}", "w", force_zip64=True) as sheet:
                 sheet.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
                 sheet.writelines(piece.encode() for piece in pieces)
                 sheet.write(b"</sheetData></worksheet>")

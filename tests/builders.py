@@ -106,19 +106,20 @@ def row_xml(*values: str | float | None) -> str:
     return f"<row>{cells}</row>"
 
 
-def xlsx(sheets: Mapping[str, str], shared_strings: str = "") -> bytes:
+def xlsx(sheets: Mapping[str, str], shared_strings: str = "", styles: str = "") -> bytes:
     """A workbook from the row XML of its sheets, with unusual part names that must be looked up."""
     links = [(f"s{number}", "worksheet", f"/book/tab{number}.xml") for number in range(len(sheets))]
     listed = "".join(f'<sheet name="{name}" r:id="s{number}"/>' for number, name in enumerate(sheets))
     parts = {
         "book/main.xml": f'<workbook {_MAIN} xmlns:r="{_RELATIONS}"><sheets>{listed}</sheets></workbook>',
         "book/texts.xml": f"<sst {_MAIN}>{shared_strings}</sst>",
+        "book/looks.xml": f"<styleSheet {_MAIN}>{styles}</styleSheet>",
     }
     for number, rows in enumerate(sheets.values()):
         parts[f"book/tab{number}.xml"] = f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
     for part, relations in (
         ("_rels/.rels", [("m", "officeDocument", "book/main.xml")]),
-        ("book/_rels/main.xml.rels", [*links, ("t", "sharedStrings", "texts.xml")]),
+        ("book/_rels/main.xml.rels", [*links, ("t", "sharedStrings", "texts.xml"), ("l", "styles", "looks.xml")]),
     ):
         lines = (
             f'<Relationship Id="{key}" Type="{_RELATIONS}/{kind}" Target="{target}"/>'
