@@ -1,0 +1,66 @@
+"""Tables that a stream appends to, so that a batch writes what it brings and not what is already stored."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skillgrade.operators.groups import join_salted
+from skillgrade.operators.joins import fits_broadcast, join_null_safe
+from skillgrade.schemas import Schema
+from skillgrade.sources.published import PublishedTable
+from skillgrade.sources.tables import conform
+from skillgrade.sources.workspace import materialize_measured
+
+
+class BatchTable:
+    """Rows with the ``batch_id`` that brought them, stored in a few runs of consecutive batches.
+
+    A batch becomes a new run and takes in the latest runs for as long as they are at most twice its size. So the
+    number of runs, and of times that a row is rewritten, grows only with the logarithm of the table's size.
+    ``fold`` reduces rows that replace or add to each other, on reading and whenever runs are merged.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: Schema, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
+        self._schema = {**schema, "batch_id": "bigint"}
+        self._runs = PublishedTable(spark, path, {**self._schema, "run": "bigint"}, ["run"])
+        self._fold = fold
+
+    def has(self, batch_id: int) -> bool:
+        """Whether the table already holds this batch. Only the last one can be replayed."""
+        last = self._state()["batch_id"]
+        if batch_id < last:
+            raise RuntimeError(f"batch {batch_id} follows batch {last}: the checkpoint does not belong to these tables")
+        return batch_id == last
+
+    def read(self) -> DataFrame:
+        return self._fold(self._runs.read().drop("run"))
+
+    def read_like(self, arrived: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+        """The rows whose ``keys`` occur in the stored table ``arrived``. The first key must never be null.
+
+        Its range reaches the scan, so files of other loads are skipped. A large group is split by ``spread_by``.
+        """
+        low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
+        rows, wanted = self._runs.read().drop("run").where(F.col(keys[0]).between(low, high)), arrived.select(*keys)
+        if fits_broadcast(wanted):
+            return self._fold(join_null_safe(rows, F.broadcast(wanted), keys, "left_semi"))
+        return self._fold(join_salted(rows, wanted.distinct(), keys, spread_by, "left_semi"))
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch and its number in one step."""
+        rows = conform(rows.withColumn("batch_id", F.lit(batch_id)), self._schema, "a batch")
+        rows, found = materialize_measured(rows, "batch", size=F.count("*"))
+        size, runs, taken_in = found["size"], self._state()["runs"], []
+        while runs and runs[-1]["size"] <= 2 * size:
+            size += runs[-1]["size"]
+            taken_in.append(runs.pop()["run"])
+        if taken_in:
+            rows = self._fold(rows.unionByName(self._runs.read(taken_in).drop("run")))
+        state = {"batch_id": batch_id, "runs": [*runs, {"run": batch_id, "size": size}]}
+        self._runs.replace(rows.withColumn("run", F.lit(batch_id)), clearing=taken_in, mark=state)
+
+    def _state(self) -> dict:
+        return self._runs.mark() or {"batch_id": -1, "runs": []}

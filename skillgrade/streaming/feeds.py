@@ -8,23 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from skillgrade.operators.groups import collect_control_rows
 from skillgrade.schemas import INPUTS, ddl
 from skillgrade.session import together
-from skillgrade.sources.published import PublishedTable
-from skillgrade.sources.workspace import materialize, new_folder
+from skillgrade.sources.state import Folder
+from skillgrade.sources.workspace import new_folder
 
 WAVES = 3
+BATCH_BYTES = 16 << 30
 
 
-def watch(spark: SparkSession) -> DataStreamReader:
-    """A file stream that takes every file. By default Spark skips those a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "365000d")
+def watch(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A file stream that takes every file, a backlog in batches of at most ``batch_bytes``.
+
+    By default Spark would skip files that are a week older than the newest.
+    """
+    return spark.readStream.options(maxFileAge="365000d", maxBytesPerTrigger=batch_bytes)
 
 
-def read_feed(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+def read_feed(spark: SparkSession, landing_dir: str, table: str, batch_bytes: int) -> DataFrame:
     """The rows of the Parquet files that land in ``<landing_dir>/<table>``, with the table's schema."""
-    return watch(spark).schema(ddl(INPUTS[table])).parquet(f"{landing_dir}/{table}")
+    return watch(spark, batch_bytes).schema(ddl(INPUTS[table])).parquet(f"{landing_dir}/{table}")
 
 
 def start_batches(
@@ -43,19 +46,13 @@ def start_batches(
     )
 
 
-def is_applied(table: PublishedTable, batch_id: int) -> bool:
-    """Whether a table whose mark is its last batch already holds this one. Only the last can be replayed."""
-    last = table.mark()
-    if last is not None and batch_id < last:
-        raise RuntimeError(f"batch {batch_id} follows batch {last}: the checkpoint does not belong to these tables")
-    return batch_id == last
-
-
-def stage_batch(rows: DataFrame) -> tuple[DataFrame, list[int]]:
-    """Store what a batch was reduced to, and name the loads that it mentions."""
-    stored = materialize(rows, "batch")
-    loads = collect_control_rows(stored.select("id_carga").distinct(), "loads in a batch")
-    return stored, [load.id_carga for load in loads]
+def files_of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The ``path`` of each file that a stream with one source took into a batch, from its checkpoint."""
+    log = Folder(spark, f"{path}/_checkpoint/sources/0")
+    name = str(batch_id) if log.has(str(batch_id)) else f"{batch_id}.compact"
+    entries = spark.read.schema("path string, batchId long").json(f"{log.uri}/{name}")
+    unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    return entries.where(F.col("batchId") == batch_id).select(F.regexp_replace(unescaped, ":///", ":/").alias("path"))
 
 
 def in_waves(rows: DataFrame, arrival: Column, waves: int = WAVES) -> list[DataFrame]:

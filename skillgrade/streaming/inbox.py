@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skillgrade.schemas import NAMED_ASSESSMENT
 from skillgrade.scoring.workbook import Sheets, behaviour_results, capability_results, overall_results
 from skillgrade.session import together
-from skillgrade.sources.files import list_files, unpack
-from skillgrade.sources.published import PublishedTable
+from skillgrade.sources.files import unpack
 from skillgrade.sources.rating_workbooks import (
     CATALOG_FILE,
     INPUT_FOLDER,
@@ -25,7 +24,8 @@ from skillgrade.sources.state import Folder
 from skillgrade.sources.tables import read_table
 from skillgrade.sources.workbook_reader import EXTRAS, OK, UNREADABLE, WorkbookScan, scan_workbooks
 from skillgrade.sources.workspace import materialize, new_folder
-from skillgrade.streaming.feeds import in_waves, is_applied, start_batches, watch
+from skillgrade.streaming.batch_tables import BatchTable
+from skillgrade.streaming.feeds import BATCH_BYTES, files_of_batch, in_waves, start_batches, watch
 
 _FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ROW = {"source_file": "string", "row_index": "bigint", **dict.fromkeys(NAMED_ASSESSMENT, "string")}
@@ -55,7 +55,7 @@ _TABLES = {
 class WorkbookStream:
     """Appends the rows of each new workbook's three result sheets to ``tables`` of the same names.
 
-    Every batch has a partition of its own in each table, so a replayed batch adds nothing twice.
+    Each table knows its last batch, so a replayed batch adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, catalog_file: str, path: str):
@@ -63,26 +63,22 @@ class WorkbookStream:
         self._input_dir = Folder(spark, input_dir).uri
         self._path = path
         self._catalog_file = catalog_file
-        self.tables = {
-            name: PublishedTable(spark, f"{path}/{name}", {**schema, "batch_id": "bigint"}, ["batch_id"])
-            for name, schema in _TABLES.items()
-        }
+        self.tables = {name: BatchTable(spark, f"{path}/{name}", schema) for name, schema in _TABLES.items()}
 
-    def start(self, every: str | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the input folder. Files must appear there whole."""
         files = (
-            watch(self._spark)
+            watch(self._spark, batch_bytes)
             .format("binaryFile")
             .schema(_FILES)
             .option("recursiveFileLookup", True)
             .load(self._input_dir)
         )
-        named = files.select(F.substr("path", F.lit(len(self._input_dir) + 2)).alias("source_file"), "content")
-        return start_batches(named.where(is_input("source_file")), self.apply, self._path, every)
+        return start_batches(self._inputs(files).select("source_file", "content"), self.apply, self._path, every)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
         """Score one batch of files against the catalog as it is now, and append to the tables that lack it."""
-        pending = [name for name, table in self.tables.items() if not is_applied(table, batch_id)]
+        pending = [name for name, table in self.tables.items() if not table.has(batch_id)]
         if not pending:
             return
         scan, (catalog, _) = together(
@@ -92,21 +88,25 @@ class WorkbookStream:
         )
         sheets = Sheets.of(*(ratings_in(scan, sheet) for sheet in RATING_SHEETS), catalog)
         tallies = materialize(sheets.tallies(), "tallies")
-        unusable = scan.verdicts().where(F.col("status") != OK).unionByName(self._new_empty_files())
+        unusable = scan.verdicts().where(F.col("status") != OK).unionByName(self._empty_files(scan, batch_id))
         results = (
             capability_results(sheets, tallies),
             behaviour_results(sheets, tallies),
             overall_results(tallies),
             unusable,
         )
-        batches = {name: rows.withColumn("batch_id", F.lit(batch_id)) for name, rows in zip(_TABLES, results)}
-        together(self._spark, *(partial(self.tables[name].replace, batches[name], mark=batch_id) for name in pending))
+        batches = dict(zip(_TABLES, results))
+        together(self._spark, *(partial(self.tables[name].append, batches[name], batch_id) for name in pending))
 
-    def _new_empty_files(self) -> DataFrame:
-        """Spark gives no row for a file of zero bytes, so those are found by listing the folder."""
-        empty = list_files(self._spark, self._input_dir).where(is_input("name") & (F.col("n_bytes") == 0))
-        verdicts = empty.selectExpr("name AS source_file", f"'{UNREADABLE}' AS status", "'the file is empty' AS reason")
-        return verdicts.join(self.tables["unusable_workbooks"].read(), "source_file", "left_anti")
+    def _inputs(self, files: DataFrame) -> DataFrame:
+        named = files.withColumn("source_file", F.substr("path", F.lit(len(self._input_dir) + 2)))
+        return named.where(is_input("source_file"))
+
+    def _empty_files(self, scan: WorkbookScan, batch_id: int) -> DataFrame:
+        """Spark gives no row for a file of zero bytes, so those are the batch's files that were not scanned."""
+        arrived = self._inputs(files_of_batch(self._spark, self._path, batch_id))
+        empty = arrived.join(scan.verdicts(), "source_file", "left_anti")
+        return empty.selectExpr("source_file", f"'{UNREADABLE}' AS status", "'the file is empty' AS reason")
 
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skillgrade.functions.ladders import BEHAVIOUR_COUNTERS, CAPABILITY_COUNTERS, REQUIREMENTS
 from skillgrade.functions.levels import result_label
-from skillgrade.operators.groups import SALT, shared
-from skillgrade.operators.joins import join_null_safe, stack
+from skillgrade.operators.groups import SALT, shared, top_per_group
+from skillgrade.operators.joins import stack
 from skillgrade.schemas import INPUTS, OVERALL_FACT
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.pooling import add_up, attach_slices, pool_slices, standard_key, tally
 from skillgrade.scoring.profiles import WAREHOUSE
 from skillgrade.scoring.staging import Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings
-from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.tables import literal_table, read_table
-from skillgrade.sources.workspace import new_folder
-from skillgrade.streaming.feeds import is_applied, load_arrival, read_feed, replay, stage_batch, start_batches
+from skillgrade.sources.workspace import materialize, new_folder
+from skillgrade.streaming.batch_tables import BatchTable
+from skillgrade.streaming.feeds import BATCH_BYTES, load_arrival, read_feed, replay, start_batches
 
 CAPABILITIES, BEHAVIOURS = "resultado_capacidad", "resultado_comportamiento"
 
@@ -26,7 +26,7 @@ class LiveLevels:
     """A stored table with one row per assessment: its domain level or, ``with_behaviours``, its overall level.
 
     Each row also keeps the assessment's own tally. A batch adds to the tallies and scores the people
-    it mentions again, so no rating is read twice, and loads that it does not mention are not touched.
+    it mentions again, so no rating is read twice. Only assessments whose tally or level changed are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: Catalog, with_behaviours: bool):
@@ -38,16 +38,16 @@ class LiveLevels:
         if with_behaviours:
             counters += BEHAVIOUR_COUNTERS
         schema = {"id_carga": "bigint", **OVERALL_FACT, **dict.fromkeys(counters, "bigint")}
-        self._table = PublishedTable(spark, f"{path}/levels", schema, ["id_carga"])
+        self._table = BatchTable(spark, f"{path}/levels", schema, _latest)
 
     def read(self) -> DataFrame:
         return self._table.read().select("id_carga", *OVERALL_FACT)
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the staging tables' folders in ``landing_dir``."""
-        capabilities = read_feed(self._spark, landing_dir, CAPABILITIES)
+        capabilities = read_feed(self._spark, landing_dir, CAPABILITIES, batch_bytes)
         if self._with_behaviours:
-            staging = Staging(capabilities, read_feed(self._spark, landing_dir, BEHAVIOURS))
+            staging = Staging(capabilities, read_feed(self._spark, landing_dir, BEHAVIOURS, batch_bytes))
             evidence = KeyedRatings.from_staging(staging, self._catalog).evidence()
         else:
             staging = Staging(capabilities, literal_table(self._spark, [], INPUTS[BEHAVIOURS]))
@@ -56,20 +56,24 @@ class LiveLevels:
 
     def apply(self, evidence: DataFrame, batch_id: int) -> None:
         """Add one batch of evidence, unless the table already has it."""
-        if is_applied(self._table, batch_id):
+        if self._table.has(batch_id):
             return
-        arrived, loads = stage_batch(tally(evidence, WAREHOUSE.assessment_key, WAREHOUSE))
-        stored, people = self._table.read(loads), arrived.select(*WAREHOUSE.person_key).distinct()
-        mentioned = join_null_safe(stored, people, WAREHOUSE.person_key, "left_semi")
-        others = join_null_safe(stored, people, WAREHOUSE.person_key, "left_anti")
+        arrived = materialize(tally(evidence, WAREHOUSE.assessment_key, WAREHOUSE), "tallies")
+        mentioned = self._table.read_like(arrived, WAREHOUSE.person_key, WAREHOUSE.assessment)
+        both = stack([mentioned.withColumnRenamed("n_nivel", "old_level"), arrived.withColumn("is_new", F.lit(True))])
 
-        of_assessment = {name: F.max(name) for name in (*REQUIREMENTS, "n_domain_rows")}
-        tallies = shared(add_up(stack([mentioned, arrived]), WAREHOUSE.assessment_key, **of_assessment))
+        of_assessment = {name: F.max(name) for name in (*REQUIREMENTS, "n_domain_rows", "old_level", "is_new")}
+        tallies = shared(add_up(both, WAREHOUSE.assessment_key, **of_assessment))
         level = F.col("overall_level" if self._with_behaviours else "domain_level")
         levels = pool_slices(tallies, WAREHOUSE).select(
             *standard_key(WAREHOUSE), SALT, level.alias("n_nivel"), result_label(level).alias("nivel")
         )
-        self._table.replace(stack([others, attach_slices(tallies, levels, WAREHOUSE)]), mark=batch_id)
+        changed = attach_slices(tallies, levels, WAREHOUSE).where("is_new OR NOT n_nivel <=> old_level")
+        self._table.append(changed, batch_id)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return top_per_group(versions, WAREHOUSE.assessment_key, [F.desc("batch_id")], 1, "age").drop("age")
 
 
 def stream_domain_level(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from skillgrade.plans.dispatch import OUTCOMES, serve
 from skillgrade.plans.loader import Loader
 from skillgrade.schemas import OVERALL_FACT
 from skillgrade.sources.facts import OVERALL
-from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.tables import literal_table, read_table
-from skillgrade.streaming.feeds import is_applied, read_feed, replay, start_batches
+from skillgrade.streaming.batch_tables import BatchTable
+from skillgrade.streaming.feeds import BATCH_BYTES, read_feed, replay, start_batches
 
 REQUESTS = "solicitud_carga"
 
@@ -29,20 +29,20 @@ class RequestStream:
         self._open_loader = open_loader
         self._store = open_loader().store
         self._path = f"{self._store.path}/requests"
-        self.outcomes = PublishedTable(self._store.spark, self._path, {**OUTCOMES, "batch_id": "bigint"}, ["batch_id"])
+        self.outcomes = BatchTable(self._store.spark, self._path, OUTCOMES)
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the requests' folder in ``landing_dir``."""
-        return start_batches(read_feed(self._store.spark, landing_dir, REQUESTS), self.apply, self._path, every)
+        requests = read_feed(self._store.spark, landing_dir, REQUESTS, batch_bytes)
+        return start_batches(requests, self.apply, self._path, every)
 
     def apply(self, requests: DataFrame, batch_id: int) -> None:
         """Serve one batch of requests, unless its outcomes are already recorded."""
-        if not is_applied(self.outcomes, batch_id):
-            outcomes = serve(self._open_loader(), requests)
-            self.outcomes.replace(outcomes.withColumn("batch_id", F.lit(batch_id)), mark=batch_id)
+        if not self.outcomes.has(batch_id):
+            self.outcomes.append(serve(self._open_loader(), requests), batch_id)
 
     def overall_by_request(self) -> DataFrame:
-        """The stored overall fact, with the request that put each period there."""
+        """The stored overall fact, with the highest request that was served for each period."""
         changes = [change._asdict() for change in self._store.changes().values()]
         requests = literal_table(self._store.spark, changes, {"fk_fecha": "int", "id_solicitud": "bigint"})
         return self._store.read(OVERALL).join(requests, "fk_fecha").select(*OVERALL_FACT, "id_solicitud")

@@ -1,16 +1,19 @@
 """How far a rating campaign has got, per load and chapter."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skillgrade.functions.text import fold
 from skillgrade.operators.groups import aggregate
-from skillgrade.schemas import PEOPLE
+from skillgrade.operators.joins import stack
+from skillgrade.schemas import PEOPLE, Schema
 from skillgrade.scoring.staging import Staging
-from skillgrade.sources.published import PublishedTable
-from skillgrade.sources.workspace import new_folder
-from skillgrade.streaming.feeds import is_applied, load_arrival, read_feed, replay, stage_batch, start_batches
+from skillgrade.sources.workspace import materialize, new_folder
+from skillgrade.streaming.batch_tables import BatchTable
+from skillgrade.streaming.feeds import BATCH_BYTES, load_arrival, read_feed, replay, start_batches
 from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES
 
 _GROUP = {"id_carga": "bigint", "fecha": "int", "chapter": "string"}
@@ -29,42 +32,46 @@ _PROGRESS = {
 }
 
 
+def _summing_table(spark: SparkSession, path: str, keys: Schema, counters: Iterable[str]) -> BatchTable:
+    totals = {name: F.sum(name) for name in counters} | {"batch_id": F.max("batch_id")}
+    schema = {**keys, **dict.fromkeys(counters, "bigint")}
+    return BatchTable(spark, path, schema, lambda rows: aggregate(rows, list(keys), totals))
+
+
+def _progress(assessments: DataFrame, sign: int) -> DataFrame:
+    return aggregate(assessments, list(_GROUP), {name: sign * F.expr(sql) for name, sql in _PROGRESS.items()})
+
+
 class CampaignProgress:
     """Stored counts of finished and half-done assessments, over a table of what each has brought so far."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._seen = PublishedTable(
-            spark, f"{path}/assessments", _ASSESSMENT | dict.fromkeys(_SEEN, "bigint"), ["id_carga"]
-        )
-        self._counts = PublishedTable(
-            spark, f"{path}/progress", _GROUP | dict.fromkeys(_PROGRESS, "bigint"), ["id_carga"]
-        )
+        self._seen = _summing_table(spark, f"{path}/assessments", _ASSESSMENT, _SEEN)
+        self._counts = _summing_table(spark, f"{path}/progress", _GROUP, _PROGRESS)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().drop("batch_id")
 
-    def start(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+    def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the staging tables' folders in ``landing_dir``."""
-        staging = Staging(*(read_feed(self._spark, landing_dir, table) for table in (CAPABILITIES, BEHAVIOURS)))
+        feeds = (read_feed(self._spark, landing_dir, table, batch_bytes) for table in (CAPABILITIES, BEHAVIOURS))
+        staging = Staging(*feeds)
         ratings = staging.ratings().withColumn("chapter", fold("chapter")).select(*_ASSESSMENT, "kind", "n_nivel")
         return start_batches(ratings, self.apply, self._path, every)
 
     def apply(self, ratings: DataFrame, batch_id: int) -> None:
-        """Add one batch, and count the loads that it mentions again."""
-        if is_applied(self._counts, batch_id):
+        """Add the difference that one batch makes to the counts, and only then the batch to what was seen."""
+        if self._seen.has(batch_id):
             return
-        arrived, loads = stage_batch(
-            aggregate(ratings, list(_ASSESSMENT), {name: F.expr(sql) for name, sql in _SEEN.items()})
-        )
-        if not is_applied(self._seen, batch_id):
-            so_far = self._seen.read(loads).unionByName(arrived)
-            self._seen.replace(
-                aggregate(so_far, list(_ASSESSMENT), {name: F.sum(name) for name in _SEEN}), mark=batch_id
-            )
-        counts = aggregate(self._seen.read(loads), list(_GROUP), {name: F.expr(sql) for name, sql in _PROGRESS.items()})
-        self._counts.replace(counts, mark=batch_id)
+        keys = list(_ASSESSMENT)
+        arrived = materialize(aggregate(ratings, keys, {name: F.expr(sql) for name, sql in _SEEN.items()}), "seen")
+        if not self._counts.has(batch_id):
+            before = self._seen.read_like(arrived, keys, ["batch_id"])
+            after = aggregate(stack([before, arrived]), keys, {name: F.sum(name) for name in _SEEN})
+            self._counts.append(stack([_progress(after, 1), _progress(before, -1)]), batch_id)
+        self._seen.append(arrived, batch_id)
 
 
 def stream_campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,6 +11,7 @@ from skillgrade.plans.recovery_drills import FailingStore, Outage
 from skillgrade.sources.facts import CAPABILITY, FactStore
 from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.rating_workbooks import BEHAVIOUR_SHEET, CAPABILITY_SHEET, CATALOG_SHEET
+from skillgrade.streaming.batch_tables import BatchTable
 from skillgrade.streaming.inbox import WorkbookStream
 from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES, LiveLevels
 from skillgrade.streaming.loads import REQUESTS, RequestStream
@@ -67,6 +69,25 @@ def test_levels_rise_and_fall_and_a_replayed_batch_counts_once(spark, tmp_path,
     assert stored() == [("p", "lead", 1), ("p", "peer", 1), ("q", "lead", 0)]
 
 
+@pytest.mark.parametrize("job", ["levels", "progress"])
+def test_a_batch_of_one_rating_does_not_rewrite_its_load(spark, tmp_path, land, job):
+    path = tmp_path / "job"
+    levels = LiveLevels(spark, str(path), catalog_of(spark), with_behaviours=True)
+    stream = levels if job == "levels" else CampaignProgress(spark, str(path))
+    stream.start(land(**{CAPABILITIES: [rating(f"p{n}", "c1", 3) for n in range(99)], BEHAVIOURS: []})).awaitTermination()
+    before = set(path.rglob("*.parquet"))
+    stream.start(land(**{BEHAVIOURS: [rating("p7", "b1", 2)]})).awaitTermination()
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(path.rglob("*.parquet")) - before) <= 2
+
+
+def test_a_batch_table_keeps_few_runs(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint"})
+    for batch_id in range(9):
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert rows_of(table.read()) == [(number, number) for number in range(9)]
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+
+
 def test_progress_survives_a_stop_between_its_two_tables(spark, tmp_path, land, crash):
     progress = CampaignProgress(spark, str(tmp_path / "job"))
     landing = land(**{CAPABILITIES: [rating("p", "c1", None), rating("q", "c1", 2)], BEHAVIOURS: []})
@@ -124,8 +145,10 @@ def test_each_workbook_is_scored_once_however_old(spark, tmp_path, crash):
     crash(stream.start)
     (inbox / "ancient.xlsx").write_bytes(workbook)
     os.utime(inbox / "ancient.xlsx", (86_400, 86_400))
-    stream.start().awaitTermination()
+    (inbox / "late + empty.xlsx").touch()
+    stream.start(batch_bytes=1).awaitTermination()
 
     for name, table in stream.tables.items():
-        expected = ["empty.xlsx", "text.xlsx"] if name == "unusable_workbooks" else ["a #1 100%.xlsx", "ancient.xlsx"]
+        unusable = ["empty.xlsx", "late + empty.xlsx", "text.xlsx"]
+        expected = unusable if name == "unusable_workbooks" else ["a #1 100%.xlsx", "ancient.xlsx"]
         assert [row[0] for row in rows_of(table.read().select("source_file"))] == expected
