@@ -1,18 +1,17 @@
 """Requests to the loader: one at a time, or a whole log of them in one pass."""
 
 import logging
-from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrade.functions.text import fold
-from skillgrade.operators.groups import collect_control_rows
 from skillgrade.plans.loader import LOAD, Loader, LoadRefused
 from skillgrade.schemas import KEYED_ASSESSMENT, NAMED_ASSESSMENT
 from skillgrade.scoring.staging import ACCEPTED
 from skillgrade.sources.facts import OVERALL, Change
-from skillgrade.sources.tables import literal_table, read_table
+from skillgrade.sources.tables import read_table
+from skillgrade.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,21 +41,14 @@ def serve(loader: Loader, requests: DataFrame) -> DataFrame:
     come late or twice.
     """
     is_ours = fold("accion_carga").eqNullSafe(SCORING_ACTION.lower())
-    last_requests = requests.where(is_ours).groupBy("id_carga").agg(F.max("id_solicitud"))
-    last_request = dict(collect_control_rows(last_requests, "requested loads"))
-    loads = loader.staging.only(last_request).validate()
-
-    wanted = [
-        Change(LOAD, load.fk_fecha, load.id_carga, last_request[load.id_carga])
-        for load in loads
-        if load.verdict == ACCEPTED
-    ]
-    last_per_period = {change.fk_fecha: change for change in sorted(wanted, key=attrgetter("id_solicitud"))}
-    stored = loader.store.changes()
-    loader.publish([change for period, change in last_per_period.items() if _is_due(change, stored.get(period))])
-
-    known = {name: OUTCOMES[name] for name in ("id_carga", "verdict", "fk_fecha")}
-    verdicts = literal_table(requests.sparkSession, [load._asdict() for load in loads], known)
+    asked = requests.where(is_ours).groupBy("id_carga").agg(F.max("id_solicitud").alias("last_request"))
+    verdicts = materialize(loader.staging.where(_within(asked)).verdicts().join(asked, "id_carga"), "verdicts")
+
+    accepted = verdicts.where(F.col("verdict") == ACCEPTED)
+    winners = accepted.groupBy("fk_fecha").agg(F.max_by("id_carga", "last_request"), F.max("last_request"))
+    wanted, stored = (Change(LOAD, *winner) for winner in winners.collect()), loader.store.changes()
+    loader.publish([change for change in wanted if _is_due(change, stored.get(change.fk_fecha))])
+
     outcome = (
         F.when(~is_ours, IGNORED)
         .when(F.isnull("verdict"), EMPTY)
@@ -67,6 +59,11 @@ def serve(loader: Loader, requests: DataFrame) -> DataFrame:
     return requests.join(verdicts, "id_carga", "left").withColumns({"outcome": outcome, **details}).select(*OUTCOMES)
 
 
+def _within(loads: DataFrame) -> Column:
+    """The range of these loads' ids, as literals with which a scan skips the files of other loads."""
+    return F.col("id_carga").between(*loads.agg(F.min("id_carga"), F.max("id_carga")).first())
+
+
 def _is_due(wanted: Change, stored: Change | None) -> bool:
     if stored is None or stored.id_solicitud is None:
         return True
@@ -75,9 +72,9 @@ def _is_due(wanted: Change, stored: Change | None) -> bool:
     return wanted.id_solicitud > stored.id_solicitud
 
 
-def _overall_rows_per_load(loader: Loader, load_ids: list[int]) -> DataFrame:
+def _overall_rows_per_load(loader: Loader, loads: DataFrame) -> DataFrame:
     """A load has one overall row per keyed assessment, so one that was never scored can still be counted."""
-    ratings = loader.staging.only(load_ids).ratings().withColumnRenamed("fecha", "fk_fecha")
+    ratings = loader.staging.where(_within(loads)).ratings().withColumnRenamed("fecha", "fk_fecha")
     named = ratings.select("id_carga", "fk_fecha", *NAMED_ASSESSMENT).distinct()
     keyed = loader.catalog.with_keys(named, "chapter").select("id_carga", "fk_fecha", *KEYED_ASSESSMENT).distinct()
     return keyed.groupBy("id_carga", "fk_fecha").agg(F.count("*").alias("rows_written"))
@@ -87,8 +84,7 @@ def serve_and_account(loader: Loader, requests: DataFrame) -> DataFrame:
     """Serve a log of new requests, and tell how many overall rows each deleted and wrote in its turn."""
     stored_before = loader.store.read(OVERALL).groupBy("fk_fecha").agg(F.count("*").alias("rows_before"))
     outcomes = serve(loader, requests)
-    loaded = outcomes.where(F.col("outcome") == LOADED).select("id_carga").distinct()
-    sizes = _overall_rows_per_load(loader, [row.id_carga for row in collect_control_rows(loaded, "requested loads")])
+    sizes = _overall_rows_per_load(loader, outcomes.where(F.col("outcome") == LOADED))
 
     turn = Window.partitionBy("fk_fecha").orderBy("id_solicitud")
     accounts = outcomes.join(sizes, ["id_carga", "fk_fecha"]).join(stored_before, "fk_fecha", "left").select(

@@ -58,17 +58,20 @@ class Loader:
         return load
 
     def backfill(self, before: int | None = None) -> list[Load]:
-        """Publish the standing load of every period in one pass, and return the verdict on every load.
+        """Publish the standing load of every period in one pass, and return those loads.
 
         The outcome is that of running all accepted loads in order, but replaced ones are never scored.
-        Stored periods without a staged load stay. With ``before``, only lower load ids take part.
+        Stored periods without a staged load stay, and refused loads are noted in the store's ``refusals``.
+        With ``before``, only lower load ids take part.
         """
         staging = self.staging if before is None else self.staging.where(F.col("id_carga") < before)
-        loads = staging.validate()
-        if refused := {str(load.id_carga): load.verdict for load in loads if load.verdict != ACCEPTED}:
-            log.warning("refused loads: %s", refused)
-            self.store.refusals.update(refused)
-        self.publish([Change(LOAD, load.fk_fecha, load.id_carga) for load in loads if load.standing])
+        verdicts = materialize(staging.verdicts(), "verdicts")
+        loads = sorted(Load(*row) for row in verdicts.where("standing").collect())
+        together(
+            self.store.spark,
+            lambda: self.store.refusals.replace(verdicts.where(F.col("verdict") != ACCEPTED)),
+            lambda: self.publish([Change(LOAD, load.fk_fecha, load.id_carga) for load in loads]),
+        )
         return loads
 
     def publish(self, changes: Sequence[Change]) -> None:
@@ -145,7 +148,7 @@ class Loader:
 
 def before_last_load(loader: Loader) -> int | None:
     """Bring the facts to where they stood before the highest accepted load, and return that load's id."""
-    last = max((load.id_carga for load in loader.staging.validate() if load.verdict == ACCEPTED), default=None)
+    (last,) = loader.staging.verdicts().where(F.col("verdict") == ACCEPTED).agg(F.max("id_carga")).first()
     if last is not None:
         loader.backfill(before=last)
     return last
@@ -169,9 +172,11 @@ def warehouse_delete_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the oldest period after a backfill, and count each fact's rows per period before and after."""
     loader = Loader.open(spark, data_dir)
     loader.backfill()
-    before = loader.store.read_all().withColumn("is_before", F.lit(True))
+
+    def counted(name: str) -> DataFrame:
+        return loader.store.read_all().groupBy("fact", "fk_fecha").agg(F.count("*").alias(name))
+
+    before = materialize(counted("rows_before"), "counts")
     loader.withdraw(min(loader.periods(), default=None))
-    after = loader.store.read_all().withColumn("is_before", F.lit(False))
-    return stack([before, after]).groupBy("fact", "fk_fecha").agg(
-        F.count_if("is_before").alias("rows_before"), F.count_if(~F.col("is_before")).alias("rows_after")
-    )
+    loader.store.expire()
+    return before.join(counted("rows_after"), ["fact", "fk_fecha"], "left").fillna({"rows_after": 0})

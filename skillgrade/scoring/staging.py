@@ -11,15 +11,18 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillgrade.operators.groups import collect_control_rows
 from skillgrade.operators.joins import stack
+from skillgrade.schemas import INPUTS
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.session import together
+from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.tables import read_tables
 
 ACCEPTED = "accepted"
 KINDS = ("capacidad", "comportamiento")
 
+Loads = Iterable[int] | None
+
 
 class Load(NamedTuple):
     """What validation found out about one load. Only an accepted load has a period."""
@@ -90,11 +93,11 @@ class Staging:
 
     def validate(self) -> list[Load]:
         """Every load with its verdict, in ascending order."""
-        return sorted(Load(*row) for row in collect_control_rows(self.verdicts(), "staged loads"))
+        return sorted(Load(*row) for row in self.verdicts().collect())
 
     def standing(self) -> "Standing":
         """The load that stands for each period."""
-        loads = [Load(*row) for row in collect_control_rows(self.verdicts().where("standing"), "periods")]
+        loads = [Load(*row) for row in self.verdicts().where("standing").collect()]
         rows = self.only(load.id_carga for load in loads)
         return Standing(rows.capabilities, rows.behaviours, tuple(sorted(load.fk_fecha for load in loads)))
 
@@ -121,10 +124,26 @@ class Standing(Staging):
         return F.lit(list(self.periods)).cast("array<int>")
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> tuple[Staging, Catalog]:
-    """All staged ratings of a data folder, and its catalog."""
+class StagingStore:
+    """Both staging tables under one folder, each replaceable by load."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        names = (f"resultado_{kind}" for kind in KINDS)
+        self.tables = {name: PublishedTable(spark, f"{path}/{name}", INPUTS[name], ["id_carga"]) for name in names}
+
+    def read(self) -> Staging:
+        return Staging(*(table.read() for table in self.tables.values()))
+
+    def replace(self, staging: Staging) -> None:
+        """Add the given loads, or replace them where they are stored."""
+        for table, rows in zip(self.tables.values(), staging.by_kind().values()):
+            table.replace(rows)
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, loads: Loads = None) -> tuple[Staging, Catalog]:
+    """The staged ratings of a data folder, or those of some ``loads`` only, and its catalog."""
     staging, catalog = together(spark, lambda: Staging.open(spark, data_dir), lambda: Catalog.open(spark, data_dir))
-    return staging, catalog
+    return staging if loads is None else staging.only(loads), catalog
 
 
 def open_standing(spark: SparkSession, data_dir: str) -> tuple[Standing, Catalog]:

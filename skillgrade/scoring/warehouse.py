@@ -20,7 +20,7 @@ from skillgrade.schemas import BEHAVIOUR_FACT, CAPABILITY_FACT, OVERALL_FACT
 from skillgrade.scoring.catalog import WEIGHTS, Catalog
 from skillgrade.scoring.pooling import score_assessments, score_people, tally
 from skillgrade.scoring.profiles import WAREHOUSE
-from skillgrade.scoring.staging import Staging, open_warehouse
+from skillgrade.scoring.staging import Loads, Staging, open_warehouse
 
 
 @dataclass(frozen=True)
@@ -120,37 +120,38 @@ def explain_behaviours(ratings: KeyedRatings) -> DataFrame:
     return counted.select(*WAREHOUSE.assessment_key, "fk_comportamiento", "n_nivel", *BEHAVIOUR_COUNTERS)
 
 
-def _all_loads(spark: SparkSession, data_dir: str) -> KeyedRatings:
-    return KeyedRatings.from_staging(*open_warehouse(spark, data_dir))
+def _ratings(spark: SparkSession, data_dir: str, loads: Loads) -> KeyedRatings:
+    """Naming the loads here skips the others' files. A filter on the scores would not reach the scan."""
+    return KeyedRatings.from_staging(*open_warehouse(spark, data_dir, loads))
 
 
-def capability_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def capability_fact(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """Every staged capability rating with its dimension keys and level label."""
-    return _all_loads(spark, data_dir).capability_rows()
+    return _ratings(spark, data_dir, loads).capability_rows()
 
 
-def capability_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def capability_counters(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """The evidence behind each domain level, rating by rating."""
-    staging, catalog = open_warehouse(spark, data_dir)
+    staging, catalog = open_warehouse(spark, data_dir, loads)
     return explain_capabilities(KeyedRatings.from_staging(staging, catalog), catalog)
 
 
-def domain_level_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_level_warehouse(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """The domain level of each assessment of every staged load."""
-    return result_rows(_all_loads(spark, data_dir).domain_scores(), "domain_level")
+    return result_rows(_ratings(spark, data_dir, loads).domain_scores(), "domain_level")
 
 
-def behaviour_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_fact(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """Every staged behaviour rating, keyed and labelled, plus one computed domain row per assessment."""
-    ratings = _all_loads(spark, data_dir)
+    ratings = _ratings(spark, data_dir, loads)
     return ratings.behaviour_rows().unionByName(domain_rows(ratings.domain_scores()))
 
 
-def behaviour_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+def behaviour_counters(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """The evidence behind each overall level, row by row."""
-    return explain_behaviours(_all_loads(spark, data_dir))
+    return explain_behaviours(_ratings(spark, data_dir, loads))
 
 
-def overall_level_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_level_warehouse(spark: SparkSession, data_dir: str, loads: Loads = None) -> DataFrame:
     """The overall level of each assessment of every staged load."""
-    return result_rows(_all_loads(spark, data_dir).scores(), "overall_level")
+    return result_rows(_ratings(spark, data_dir, loads).scores(), "overall_level")

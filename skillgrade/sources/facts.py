@@ -21,7 +21,7 @@ RATED, COMPUTED = "rated", "computed"
 
 
 class Change(NamedTuple):
-    """The last thing done to a period, with the load it then holds and the request that asked for it."""
+    """The last thing done to a period, with the load it then holds and the highest request served for it."""
 
     action: str
     fk_fecha: int
@@ -33,14 +33,14 @@ class Change(NamedTuple):
 class FactStore:
     """The tables ``f_resultado_<fact>`` under one folder, each replaceable by period.
 
-    ``refusals`` gives the reason for each load that a backfill left out.
+    ``refusals`` gives the reason for each load that the last backfill left out.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._journal = Register(spark, f"{path}/_journal")
-        self.refusals = Register(spark, f"{path}/refused_loads")
+        self.refusals = PublishedTable(spark, f"{path}/refused_loads", {"id_carga": "bigint", "verdict": "string"})
         self.tables = {}
         for fact, schema in FACTS.items():
             split = {"origin": "string"} if fact == BEHAVIOUR else {}
@@ -61,13 +61,30 @@ class FactStore:
         """Replace the partitions that occur in ``rows``, and everything stored for ``periods``."""
         self.tables[fact].replace(rows, clearing=periods)
 
+    def serve_as(self, prefix: str) -> None:
+        """Show the facts to ordinary SQL as the tables ``<prefix>_<fact>``, and keep these current from now on."""
+        for fact, table in self.tables.items():
+            table.serve_as(f"{prefix}_{fact}")
+
+    def expire(self) -> list[str]:
+        """Remove what this run wrote and has since replaced or withdrawn. Return such folders of earlier runs."""
+        return [folder for table in self.tables.values() for folder in table.expire()]
+
     def changes(self) -> dict[int, Change]:
         """The last change to each period. An unfinished one may have left the three tables out of step."""
         return {int(period): Change(**entry) for period, entry in self._journal.read().items()}
 
     @contextmanager
     def changing(self, changes: Sequence[Change]) -> Iterator[None]:
-        """Record the changes as begun, and as finished if the block ends without an error."""
+        """Record the changes as begun, and as finished if the block ends without an error.
+
+        A change that no request asked for keeps its period's highest request, so a late one cannot undo it.
+        """
+        served = {period: change.id_solicitud for period, change in self.changes().items()}
+        changes = [
+            change._replace(id_solicitud=served.get(change.fk_fecha)) if change.id_solicitud is None else change
+            for change in changes
+        ]
         self._record(changes, finished=False)
         yield
         self._record(changes, finished=True)

@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced a partition at a time without deleting anything."""
+"""Parquet tables that are replaced a partition at a time, and never in place."""
 
 from collections.abc import Iterable, Sequence
 from typing import Any
@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrade.schemas import Schema, ddl
+from skillgrade.sources.metastore import point_table_at
 from skillgrade.sources.state import Folder, Register
 from skillgrade.sources.tables import conform, literal_table
 
@@ -24,6 +25,7 @@ class PublishedTable:
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
         self._manifest = Register(spark, f"{path}/_manifest")
+        self._own_writes: list[str] = []
 
     def read(self, only: Iterable[int] | None = None) -> DataFrame:
         """The rows in force, or ``only`` those with the given values in the first partition column."""
@@ -44,14 +46,15 @@ class PublishedTable:
         """
         write = f"write={uuid4().hex}"
         target = f"{self._folder.uri}/{write}"
+        self._own_writes.append(write)
         conform(rows, self.schema, self._folder.uri).write.partitionBy(*self.partition_by).parquet(target)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         written = Folder(self.spark, target).glob(pattern) if pattern else [""]
-        self._manifest.update({"partitions": self._without(clearing) | dict.fromkeys(written, write), "mark": mark})
+        self._commit({"partitions": self._without(clearing) | dict.fromkeys(written, write), "mark": mark})
 
     def withdraw(self, values: Iterable[int]) -> None:
         """Take the rows with the given values in the first partition column out of the table."""
-        self._manifest.update({"partitions": self._without(values)})
+        self._commit({"partitions": self._without(values)})
 
     def mark(self) -> Any:
         """The mark of the last write, or None."""
@@ -59,9 +62,32 @@ class PublishedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no longer count, for a retention job to expire while no write is running."""
+        return [f"{self._folder.uri}/{name}" for name in self._superseded()]
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this object wrote, and return those that earlier runs left.
+
+        DataFrames that were read from the removed folders stop working.
+        """
+        for name in self._superseded():
+            if name.partition("/")[0] in self._own_writes:
+                self._folder.remove(name)
+        return self.superseded()
+
+    def serve_as(self, name: str) -> None:
+        """Show the rows in force to ordinary SQL as table ``name``. Every later write keeps that table current."""
+        self._commit({"served_as": name})
+
+    def _commit(self, changes: dict[str, Any]) -> None:
+        self._manifest.update(changes)
+        if name := self._manifest.read().get("served_as"):
+            folders = {part: f"{self._folder.uri}/{write}/{part}" for part, write in self._partitions().items()}
+            point_table_at(self.spark, name, self._folder.uri, self.schema, self.partition_by, folders)
+
+    def _superseded(self) -> list[str]:
         in_force = {f"{write}/{name}".rstrip("/") for name, write in self._partitions().items()}
         stored = self._folder.glob("/".join(f"{column}=*" for column in ("write", *self.partition_by)))
-        return [f"{self._folder.uri}/{name}" for name in stored if name not in in_force]
+        return [name for name in stored if name not in in_force]
 
     def _partitions(self) -> dict[str, str]:
         return self._manifest.read().get("partitions", {})

@@ -30,6 +30,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made itself."""
+        self._system.delete(self._child(name), True)
+
     def read_json(self, name: str) -> Any:
         stream = self._system.open(self._child(name))
         try:

@@ -95,7 +95,7 @@ def test_the_latest_request_wins_whatever_its_load_or_arrival(spark, loader):
 
 def test_withdrawing_leaves_readable_facts(loader):
     loader.backfill()
-    assert sorted(loader.store.refusals.read()) == ["4", "5", "6", "7"]
+    assert [load for load, _ in rows_of(loader.store.refusals.read())] == [4, 5, 6, 7]
     for period in (None, 19990101, JUNE, JUNE):
         loader.withdraw(period)
     assert rows_of(loader.store.read_all().select("fk_fecha").distinct()) == [(DECEMBER,)]

@@ -8,18 +8,13 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgrade.models.strengths import deal_baskets
 from skillgrade.operators.chains import roll_up_chains
 from skillgrade.operators.components import connected_components
-from skillgrade.operators.groups import (
-    CONTROL_ROWS,
-    collect_control_rows,
-    with_group_totals,
-    with_positions,
-    with_sorted_positions,
-)
-from skillgrade.operators.joins import BROADCAST_ROWS, fits_broadcast
+from skillgrade.operators.groups import join_salted, with_group_totals, with_positions, with_sorted_positions
+from skillgrade.operators.joins import BROADCAST_ROWS, fits_broadcast, join_null_safe
 from skillgrade.operators.linear import approach_solution
-from skillgrade.operators.neighbours import nearest_sets
+from skillgrade.operators.neighbours import bucket_pairs, nearest_sets
 from skillgrade.sources.tables import literal_table
 from tests import plain
 from tests.support import assert_same_rows, rows_of, settings
@@ -60,8 +55,18 @@ def test_size_checks(spark):
     assert not fits_broadcast(
         spark.range(BROADCAST_ROWS // 10).selectExpr("repeat('x', if(id = 7, 100000, 1)) AS text")
     )
-    with pytest.raises(ValueError, match="loads"):
-        collect_control_rows(spark.range(CONTROL_ROWS + 1), "loads")
+
+
+def test_a_salted_join_equals_the_plain_one(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, NULL, id % 50) AS key")
+    table = spark.range(40).selectExpr("nullif(id % 30, 7) AS key", "id AS value")
+    assert_same_rows(join_salted(rows, table, ["key"], ["id"], "left"), join_null_safe(rows, table, ["key"], "left"))
+
+
+def test_a_huge_basket_is_expanded_by_many_tasks(spark):
+    rows = deal_baskets(spark.sql("SELECT sequence(1L, 300L) AS items"))
+    work = rows.groupBy(F.spark_partition_id()).agg(F.expr("sum(size(later) * size(later))")).collect()
+    assert len(work) == 8 and max(row[1] for row in work) < 0.25 * sum(row[1] for row in work)
 
 
 def test_components_of_a_long_path_a_hub_and_loners_in_small_chunks(spark):
@@ -117,21 +122,21 @@ def test_every_approximate_solution_keeps_its_error_bound(spark):
             break
 
 
-def _neighbours(spark, sets: dict, quality: float) -> list[tuple]:
+def _neighbours(spark, sets: dict, **search: int) -> list[tuple]:
     members = _frame(
         spark, [(member, sorted(items)) for member, items in sets.items()], member="string", items="array<bigint>"
     )
-    return rows_of(nearest_sets(members, k=5, threshold=0.5, quality=quality))
+    return rows_of(nearest_sets(members, k=5, threshold=0.5, **search))
 
 
-def test_nearest_sets_at_full_quality_finds_the_true_similarities(spark):
+def test_nearest_sets_with_roomy_buckets_finds_the_true_similarities(spark):
     rng = random.Random(4)
     sets = {f"m{number}": set(rng.sample(range(24), rng.randint(3, 14))) for number in range(250)}
     sets |= (
         {f"copy{number}": {1, 2, 3} for number in range(120)}
         | {"large": set(range(100, 200)), "larger": set(range(99, 200))}
     )
-    found = _neighbours(spark, sets, quality=1.0)
+    found = _neighbours(spark, sets, crowd=300)
     assert sorted((member, rank, value) for member, _, rank, value in found) == sorted(
         (member, rank, value) for member, _, rank, value in plain.nearest(sets, 5, 0.5)
     )
@@ -141,9 +146,23 @@ def test_nearest_sets_at_full_quality_finds_the_true_similarities(spark):
     )
 
 
-def test_dense_sets_need_no_exact_search(spark, monkeypatch):
-    monkeypatch.delattr("skillgrade.operators.neighbours._possible_pairs")
+def test_crowded_buckets_are_split_and_still_give_near_neighbours(spark):
     rng = random.Random(6)
     sets = {f"m{number}": set(rng.sample(range(11), rng.randint(5, 9))) for number in range(500)}
-    found, true = _neighbours(spark, sets, quality=0.92), plain.nearest(sets, 5, 0.5)
+    found, true = _neighbours(spark, sets), plain.nearest(sets, 5, 0.5)
     assert sum(row[-1] for row in found) >= 0.92 * sum(row[-1] for row in true)
+
+
+@pytest.mark.parametrize("n_unrelated", [0, 200])
+def test_neighbours_do_not_depend_on_unrelated_members(spark, n_unrelated):
+    sets = {"a": set(range(70)), "b": set(range(1, 71)), "c": set(range(100, 112)), "d": set(range(100, 109))}
+    found = _neighbours(spark, sets | {f"m{number}": {500, 501, 502} for number in range(n_unrelated)})
+    assert [row[:2] for row in found if row[0] in sets] == [("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")]
+
+
+def test_candidates_grow_in_proportion_to_the_sets(spark):
+    rng = random.Random(8)
+    distinct = {tuple(sorted(rng.sample(range(30), 6))) for _ in range(4_000)}
+    sets = _frame(spark, list(enumerate(map(list, distinct))), id="bigint", items="array<bigint>")
+    few, many = (bucket_pairs(some, bands=10, crowd=10).count() for some in (sets.where("id < 500"), sets))
+    assert many < 12 * few

@@ -42,6 +42,20 @@ def test_reports_push_the_standing_loads_into_the_scan_and_limit_groups_before_t
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+@pytest.mark.parametrize(("name", "n_joins"), [("capability_fact", 2), ("person_levels", 8)])
+def test_only_the_lookups_that_a_result_needs_are_joined(spark, small_dir, name, n_joins):
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert len(re.findall(r"\w+Join ", plan)) == n_joins
+    assert ("subcategoria_capacidad" in plan) == (name != "capability_fact")
+
+
+def test_scoring_one_load_pushes_it_into_the_scans(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(QUERIES["overall_level_warehouse"](spark, small_dir, loads=[4131]))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "/resultado_" in line]
+    assert scans and all("EqualTo(id_carga,4131)" in scan for scan in scans)
+
+
 def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spark):
     one = staging_of(spark, [rating("p", "c1", 3)])
     copies = spark.range(200_000).select(
