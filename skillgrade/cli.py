@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from skillgrade.plans.catalog_update import stored_versions, update_catalog
 from skillgrade.plans.current_levels import CurrentLevels
+from skillgrade.plans.dimension_repair import repair_names
 from skillgrade.plans.dispatch import dispatch
+from skillgrade.plans.erasure import erase_people
 from skillgrade.plans.loader import Loader, LoadRefused
 from skillgrade.plans.result_workbooks import SheetTooLong
 from skillgrade.plans.workbook_batch import WorkbookBatch
@@ -20,6 +22,7 @@ from skillgrade.session import build_session
 from skillgrade.sources.facts import FactStore
 from skillgrade.sources.rating_workbooks import Inbox, UnusableCatalog, read_catalog
 from skillgrade.sources.tables import MissingColumns
+from skillgrade.streaming.feeds import BATCH_BYTES
 from skillgrade.streaming.inbox import WorkbookStream
 from skillgrade.streaming.levels import LiveLevels
 from skillgrade.streaming.loads import RequestStream
@@ -46,6 +49,10 @@ _OPTIONS = {
     "run-dir": (str, "folder for the run's manifest; give the same one again to resume"),
     "landing": (str, "folder with one subfolder of arriving Parquet files per table"),
     "every": (str, "keep running at this interval, such as '1 minute'; by default stop when caught up"),
+    "batch-bytes": (int, "most bytes of input that one batch of a stream takes"),
+    "prefix": (str, "what result names start with; by default as most results in the output folder do"),
+    "tables": (str, "what the three table names start with, such as skills.f_resultado"),
+    "ids": (str, "Parquet table with the people to erase in column matricula"),
 }
 
 
@@ -69,9 +76,12 @@ def request(spark: SparkSession, args: Arguments) -> None:
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
-    """Publish every period from the staging history, and print the verdict on each load."""
-    for checked in _loader(spark, args).backfill():
-        print(checked.id_carga, "published" if checked.standing else checked.verdict)
+    """Publish every period from the staging history, and print the published and the refused loads."""
+    loader = _loader(spark, args)
+    for published in loader.backfill():
+        print(published.id_carga, "published")
+    for refused in loader.store.refusals.read().orderBy("id_carga").toLocalIterator():
+        print(*refused)
 
 
 def withdraw(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +100,29 @@ def resume(spark: SparkSession, args: Arguments) -> None:
         print("finished", change.action, "of", change.fk_fecha)
 
 
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Register the facts as tables for ordinary SQL. Later commands keep them current."""
+    FactStore(spark, args.facts).serve_as(args.tables)
+
+
+def superseded(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders of the facts that no longer count, for a retention job to remove."""
+    for table in FactStore(spark, args.facts).tables.values():
+        for folder in table.superseded():
+            print(folder)
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase people from the facts, and print the superseded folders that must still be removed."""
+    for folder in erase_people(spark.read.parquet(args.ids), FactStore(spark, args.facts).tables.values()):
+        print(folder)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Write a new data folder in which every staged name has a dimension key."""
+    repair_names(Staging.open(spark, args.staging or args.data), _catalog(spark, args), args.output)
+
+
 def merge_catalog(spark: SparkSession, args: Arguments) -> None:
     """Merge the catalog workbook into the versioned catalog."""
     edition, _ = read_catalog(spark, args.catalog_file)
@@ -105,7 +138,7 @@ def current_levels(spark: SparkSession, args: Arguments) -> None:
 
 def workbooks(spark: SparkSession, args: Arguments) -> None:
     """Score a folder of rating workbooks and write a numbered result for each."""
-    batch = WorkbookBatch(spark, args.inputs, args.catalog_file, args.output, args.run_dir)
+    batch = WorkbookBatch(spark, args.inputs, args.catalog_file, args.output, args.run_dir, args.prefix)
     print(f"{batch.run().count()} results and {batch.unusable.read().count()} unusable workbooks; see {batch.run_dir}")
 
 
@@ -116,23 +149,24 @@ def stage(spark: SparkSession, args: Arguments) -> None:
 
 def watch_requests(spark: SparkSession, args: Arguments) -> None:
     """Publish loads as their requests arrive."""
-    RequestStream(lambda: _loader(spark, args)).start(args.landing, args.every).awaitTermination()
+    RequestStream(lambda: _loader(spark, args)).start(args.landing, args.every, args.batch_bytes).awaitTermination()
 
 
 def watch_workbooks(spark: SparkSession, args: Arguments) -> None:
     """Score rating workbooks as they arrive, into three tables."""
-    WorkbookStream(spark, args.inputs, args.catalog_file, args.output).start(args.every).awaitTermination()
+    stream = WorkbookStream(spark, args.inputs, args.catalog_file, args.output)
+    stream.start(args.every, args.batch_bytes).awaitTermination()
 
 
 def watch_levels(spark: SparkSession, args: Arguments) -> None:
     """Keep provisional overall levels current as ratings arrive."""
     levels = LiveLevels(spark, args.output, _catalog(spark, args), with_behaviours=True)
-    levels.start(args.landing, args.every).awaitTermination()
+    levels.start(args.landing, args.every, args.batch_bytes).awaitTermination()
 
 
 def watch_progress(spark: SparkSession, args: Arguments) -> None:
     """Keep counts of finished and half-done assessments current as ratings arrive."""
-    CampaignProgress(spark, args.output).start(args.landing, args.every).awaitTermination()
+    CampaignProgress(spark, args.output).start(args.landing, args.every, args.batch_bytes).awaitTermination()
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -153,24 +187,28 @@ def _parser() -> argparse.ArgumentParser:
         for name in (*required, *optional):
             kind, meaning = _OPTIONS[name]
             command.add_argument(f"--{name}", type=kind, required=name in required, help=meaning)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, batch_bytes=BATCH_BYTES)
         return command
 
-    warehouse, sources = ["data", "facts"], ["staging", "catalog-store"]
+    warehouse, sources, pace = ["data", "facts"], ["staging", "catalog-store"], ["every", "batch-bytes"]
     add(load, [*warehouse, "load-id"], sources)
     add(request, [*warehouse, "action", "load-id"], sources)
     add(backfill, warehouse, sources)
     add(withdraw, [*warehouse, "period"], sources)
     add(rescore, warehouse, [*sources, "period"])
     add(resume, warehouse, sources)
+    add(serve, ["facts", "tables"])
+    add(superseded, ["facts"])
+    add(erase, ["facts", "ids"])
+    add(repair, ["data", "output"], sources)
     add(merge_catalog, ["data", "catalog-file", "catalog-store", "end-date"])
     add(current_levels, ["data", "output"], sources)
-    add(workbooks, ["inputs", "catalog-file", "output"], ["run-dir"])
+    add(workbooks, ["inputs", "catalog-file", "output"], ["run-dir", "prefix"])
     add(stage, ["inputs", "output"])
-    add(watch_requests, [*warehouse, "landing"], [*sources, "every"])
-    add(watch_workbooks, ["inputs", "catalog-file", "output"], ["every"])
-    add(watch_levels, ["data", "landing", "output"], ["catalog-store", "every"])
-    add(watch_progress, ["landing", "output"], ["every"])
+    add(watch_requests, [*warehouse, "landing"], [*sources, *pace])
+    add(watch_workbooks, ["inputs", "catalog-file", "output"], pace)
+    add(watch_levels, ["data", "landing", "output"], ["catalog-store", *pace])
+    add(watch_progress, ["landing", "output"], pace)
     add(query, ["data"], ["output"]).add_argument(
         "name", choices=QUERIES, metavar="name", help="see the queries command"
     )

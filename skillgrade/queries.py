@@ -8,11 +8,15 @@ from skillgrade.models.rater_bias import rater_bias_adjustment
 from skillgrade.models.strengths import approx_similar_people, capability_associations
 from skillgrade.plans.catalog_update import catalog_version_merge, warehouse_rescore
 from skillgrade.plans.current_levels import current_level_upsert
+from skillgrade.plans.dimension_repair import warehouse_dimension_repair
 from skillgrade.plans.dispatch import warehouse_dispatch
+from skillgrade.plans.erasure import warehouse_erase_people
 from skillgrade.plans.loader import warehouse_backfill, warehouse_delete_period, warehouse_load
 from skillgrade.plans.output_names import workbook_output_names
+from skillgrade.plans.rating_forms import workbook_rating_forms
 from skillgrade.plans.recovery_drills import warehouse_load_restart, workbook_batch_restart
 from skillgrade.plans.result_workbooks import workbook_export
+from skillgrade.plans.sql_access import warehouse_sql_report
 from skillgrade.plans.workbook_batch import workbook_batch, workbook_batch_rerun
 from skillgrade.plans.workbook_staging import workbooks_to_warehouse
 from skillgrade.quality.catalogs import catalog_audit, sheet_match_audit
@@ -92,6 +96,10 @@ TOPICS = {
         workbooks_to_warehouse,
         catalog_version_merge,
         current_level_upsert,
+        warehouse_dimension_repair,
+        warehouse_erase_people,
+        warehouse_sql_report,
+        workbook_rating_forms,
     ),
     "Data quality": (
         rating_quarantine,

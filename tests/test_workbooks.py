@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from skillgrade.plans.output_names import RESULT_PREFIX, choose_output_names
+from skillgrade.plans.output_names import DEFAULT_PREFIX, choose_output_names, usual_prefix
 from skillgrade.plans.result_workbooks import SheetTooLong, export_sheets, read_results
 from skillgrade.plans.workbook_batch import WorkbookBatch
-from skillgrade.plans.workbook_staging import period_ended_by
+from skillgrade.plans.workbook_staging import period_ended_by, stage_workbooks
 from skillgrade.scoring.workbook import Sheets
 from skillgrade.sources.files import create_file, list_files, unpack
 from skillgrade.sources.rating_workbooks import (
@@ -28,11 +28,12 @@ from skillgrade.sources.rating_workbooks import (
     read_catalog,
 )
 from skillgrade.sources.tables import literal_table
-from skillgrade.sources.xlsx import MAX_ROWS
+from skillgrade.sources.xlsx import MAX_ROWS, Workbook
 from tests.builders import cells_of, rating, row_xml, sheets_of, xlsx
 from tests.support import assert_same_rows, connect, put, rows_of, run_queries, settings, stated
 
 WHO = ("p", "Dev", "lead", "LIDER", "Data")
+RESULT_PREFIX = "Team_scores (v.2)"
 
 
 def _rating_workbook(capabilities: str = "", extra_headers: tuple = (), shared_strings: str = "") -> bytes:
@@ -142,6 +143,46 @@ def test_output_names_fill_gaps_and_compare_exactly(spark):
     assert dict(rows_of(chosen.drop("output_name"))) == {"a.xlsx": 2, "b.xlsx": 1, "1_a.xlsx": 300, "c (1).*.xlsx": 1}
 
 
+def test_the_usual_prefix_is_the_most_frequent_and_shortest(spark):
+    def usual(*names: str) -> str:
+        return usual_prefix(literal_table(spark, [{"name": name} for name in names], {"name": "string"}))
+
+    assert usual("b_c_1_2_x.xlsx", "b_c_01_y.xlsx", "a_1_x.xlsx", "a_1_x.txt", "a_x.xlsx") == "b_c"
+    assert (usual("b_1_x.xlsx", "a_1_x.xlsx"), usual("notes.xlsx")) == ("a", DEFAULT_PREFIX)
+
+
+def test_validation_stores_no_cells_and_staging_stores_the_unusable(spark, tmp_path):
+    folder = _lay_out(tmp_path / "in", {"a.xlsx": _rating_workbook(row_xml(*WHO, "c1", 4) * 50), "b.xlsx": b""})
+    assert Inbox.read(spark, folder, with_rows=False).scan.records.count() == 2
+    stage_workbooks(Inbox.read(spark, folder), f"{tmp_path}/out")
+    assert spark.read.parquet(f"{tmp_path}/out/resultado_capacidad.parquet").count() == 50
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unusable_workbooks").drop("reason")) == [("b.xlsx", "unreadable")]
+
+
+def test_dates_booleans_and_repeated_headers_pass_through(spark, tmp_path):
+    styles = (
+        '<numFmts><numFmt numFmtId="170" formatCode="dd/mm/yyyy hh:mm"/>'
+        '<numFmt numFmtId="171" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
+        '<cellXfs><xf/><xf numFmtId="171"/><xf numFmtId="170"/><xf numFmtId="14"/></cellXfs>'
+    )
+    cells = [f'<c s="{style}"><v>{value}</v></c>' for style, value in ((3, 45473), (2, 45473.5), (1, 12))]
+    header = row_xml(*CAPABILITY_SHEET.required, "X", "X", None, "X.1", "ROL")
+    rated = header + row_xml(*WHO, "c1", 4, *cells, '<c t="b"><v>0</v></c>', "007")
+    sheets = {CAPABILITY_SHEET.name: rated, BEHAVIOUR_SHEET.name: row_xml(*BEHAVIOUR_SHEET.required)}
+    catalog = xlsx({CATALOG_SHEET.name: row_xml(*CATALOG_SHEET.required)})
+    _lay_out(tmp_path, {"in/a.xlsx": xlsx(sheets, styles=styles), "catalog.xlsx": catalog})
+    WorkbookBatch(spark, *(str(tmp_path / name) for name in ("in", "catalog.xlsx", "out")), prefix="Own").run()
+
+    titles, values = Workbook((tmp_path / "out" / "Own_1_a.xlsx.xlsx").read_bytes()).rows("f_resultado_capacidad")
+    assert [(title, value, getattr(value, "kind", "text")) for title, value in zip(titles, values)][7:12] == [
+        ("X", "45473", "date"),
+        ("X.2", "45473.5", "date"),
+        ("Unnamed: 9", "12", "number"),
+        ("X.1", "FALSE", "boolean"),
+        ("ROL.1", "007", "text"),
+    ]
+
+
 @pytest.fixture
 def batch(spark, tmp_path):
     wide = tuple(f"E{number}" for number in range(30))
@@ -253,10 +294,9 @@ class Archive:
             put(self.db, f"resultado_{kind}", cut)
 
     def free_paths(self, name: str) -> list[tuple[int, str]]:
-        paths = (
-            (number, f"Resultado/{RESULT_PREFIX}_{number}_{name}.xlsx") for number in range(1, len(self.files) + 3)
-        )
         taken = {file["ruta"] for file in self.files}
+        ((start, _),) = Counter(re.split("_[0-9]", path)[0] for path in taken if "Resultado/" in path).most_common(1)
+        paths = ((number, f"{start}_{number}_{name}.xlsx") for number in range(1, len(self.files) + 3))
         return [(number, path) for number, path in paths if path not in taken]
 
     def sheet_lengths(self) -> dict[str, list[int]]:
@@ -305,7 +345,7 @@ def archive(medium_dir):
 def results(spark, medium_dir):
     batches = ["stream_workbook_inbox", "workbook_batch_restart", "workbook_batch_rerun", "workbook_batch"]
     reads = ["workbook_validation", "workbook_read_ratings", "workbook_read_catalog", "workbook_output_names"]
-    return run_queries(spark, medium_dir, [*batches, "workbooks_to_warehouse", *reads])
+    return run_queries(spark, medium_dir, [*batches, "workbooks_to_warehouse", "workbook_rating_forms", *reads])
 
 
 def test_validation_of_the_archived_folder(results, archive):
@@ -330,6 +370,7 @@ def test_output_names_of_the_archived_folder(results, medium_db, archive):
     names = {name for name, status in archive.statuses.items() if status != "skipped"}
     names |= {name for (name,) in in_tables.fetchall()}
     expected = [(name, *archive.free_paths(name)[0]) for name in names]
+    assert any(version > 1 for _, version, _ in expected)
     assert rows_of(results["workbook_output_names"].result()) == sorted(expected)
 
 
@@ -358,3 +399,26 @@ def test_a_restart_gives_each_input_one_result(results, archive):
 
 def test_staged_workbooks_are_scored_by_the_warehouse_rules(results, archive):
     assert_same_rows(results["workbooks_to_warehouse"].result(), stated(archive.db, "warehouse_backfill"))
+
+
+def test_each_lead_gets_a_blank_form_for_their_people(results, medium_db, archive):
+    ratings = stated(medium_db, "standing_capabilities").to_pylist()
+    last = max(row["fecha"] for row in ratings)
+    led = {
+        (row["matricula_calificador"], row["matricula"], row["rol"], row["chapter"])
+        for row in ratings
+        if row["fecha"] == last and (row["rol_calificador"] or "").rstrip(" ").lower() == "lider"
+    }
+    others = medium_db.sql("SELECT descripcion FROM d_comportamiento WHERE pk_comportamiento <> 4").fetchall()
+    forms = {}
+    for lead, person, role, chapter in (who for who in led if all(who[:2])):
+        entries = archive.entries if role and chapter else []
+        listed = [entry["capacidad"] for entry in entries if (entry["rol"], entry["chapter"]) == (role, chapter)]
+        for sheet, items in zip(RATING_SHEETS, (listed, [name for (name,) in others])):
+            forms.setdefault((lead, sheet.name), set()).update((person, role, chapter, item) for item in items if item)
+    expected = [
+        (*form, index, person, role, "LIDER", chapter, item, None)
+        for form, rows in sorted(forms.items())
+        for index, (person, role, chapter, item) in enumerate(sorted(rows, key=lambda row: [v or "" for v in row]))
+    ]
+    assert rows_of(results["workbook_rating_forms"].result()) == expected != []
