@@ -34,7 +34,7 @@ def _tree_output(rows: np.ndarray, features: np.ndarray, thresholds: np.ndarray,
 def fit_boosted_trees(
     rows: np.ndarray,
     labels: np.ndarray,
-    n_trees: int = 80,
+    n_trees: int = 100,
     depth: int = 6,
     learning_rate: float = 0.25,
     row_share: float = 0.1,

@@ -1,7 +1,7 @@
 """Generated pages with a known main text, to train the extractor where no labelled pages are at hand.
 
-The words are filler. What matters is the variety of layouts: semantic tags, telling class names or meaningless
-ones, and the usual menus, notices, adverts, sidebars, forms and comments around and inside the article.
+The words are filler. What matters is the variety of layouts: semantic tags, telling class names, meaningless
+ones or tables, and the usual menus, notices, adverts, sidebars, forms and comments around and in the article.
 """
 
 import random
@@ -35,7 +35,7 @@ _PARTS = {
 }
 
 
-def sample_layouts(spark: SparkSession, n_pages: int = 1200) -> DataFrame:
+def sample_layouts(spark: SparkSession, n_pages: int = 1600) -> DataFrame:
     """``n_pages`` rows of ``html`` and its main ``text``, the same on every call."""
     return spark.range(n_pages).mapInArrow(_page_rows, "html string, text string")
 
@@ -55,7 +55,7 @@ def sample_page(seed: int) -> tuple[str, str]:
 class _Page:
     def __init__(self, rng: random.Random):
         self._rng = rng
-        self._style = rng.choice(["semantic", "semantic", "named", "named", "opaque"])
+        self._style = rng.choice(["semantic"] * 4 + ["named"] * 4 + ["opaque"] * 2 + ["tables"])
         self._paragraph_words = rng.choice([12, 40, 80, 150])
         self.main_text = []
 
@@ -79,10 +79,14 @@ class _Page:
 
     def _part(self, part: str, inner: str, is_labelled: bool = False) -> str:
         tag, names = _PARTS[part]
+        if self._style == "tables" and not is_labelled:
+            cell = self._rng.choice(["<td>{}</td>", "<tr><td>{}</td></tr>"]).format(inner)
+            return f"<table>{inner if '</td>' in inner else cell}</table>"
         if self._style == "semantic" and tag != "div" and (not part.startswith("comment") or self._rng.random() < 0.1):
             return f"<{tag}>{inner}</{tag}>"
         is_opaque = not is_labelled and (self._style == "opaque" or self._rng.random() < 0.08)
-        tag = tag if self._style == "semantic" or part == "form" else "div"
+        if part != "form" and (self._style != "semantic" or tag == "div"):
+            tag = self._rng.choice(["div", "div", "section" if "<" in inner else "p"])
         return f'<{tag} class="{"x1" if is_opaque else self._rng.choice(names.split())}">{inner}</{tag}>'
 
     def _perhaps_in(self, part: str, inner: str, chance: float = 0.5) -> str:
@@ -101,16 +105,18 @@ class _Page:
         outer, item = self._rng.choice([("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "{} | "), ("{}", "<p>{}</p>")])
         return outer.format(self._several(1, 8, lambda: item.format(f"<a>{self._words(1, most_words)}</a>")))
 
-    def _menu(self) -> str:
-        return self._part("menu", self._links())
+    def _menu(self, is_labelled: bool = False) -> str:
+        return self._part("menu", self._links(), is_labelled)
 
     def _header(self) -> str:
-        name = self._rng.choice(["<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>"])
+        name = self._rng.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>"])
         extras = self._some(0.4, lambda: self._prose(3, 12), self._menu, self._form)
         return self._part("header", name.format(self._words(1, 3)) + extras)
 
-    def _footer(self) -> str:
-        return self._part("footer", self._some(0.5, self._links) + self._several(1, 2, lambda: self._prose(3, 40)))
+    def _footer(self, is_labelled: bool = False) -> str:
+        links = self._some(0.3, self._links) + self._some(0.3, lambda: f"<a>{self._words(1, 3)}</a>")
+        small_print = self._several(1, 2, lambda: self._prose(2, self._rng.choice([8, 40])))
+        return self._part("footer", self._rng.choice([links + small_print, small_print + links]), is_labelled)
 
     def _notice(self, is_labelled: bool = False) -> str:
         answer = self._rng.choice(["<button>ok</button>", "<a>ok</a>", ""])
@@ -144,9 +150,10 @@ class _Page:
         thread = ("<ol>{}</ol>" if is_list else "{}").format(self._several(1, 7, comment))
         return self._part("comments", self._caption() + thread + self._some(0.3, self._form), is_labelled)
 
-    def _block(self, tag: str, least: int, most: int, ending: str = "") -> str:
+    def _block(self, tag: str, least: int, most: int, ending: str = "", link_chance: float = 0.01) -> str:
         inner = self._words(least, most) + self._some(0.15, lambda: f" <a>{self._words(1, 5)}</a>") + ending
         self.main_text.append(re.sub("</?a>", "", inner))
+        inner = self._some(link_chance, lambda: f"<a>{self.main_text[-1]}</a>") or inner
         return f"<{tag}>{inner}</{tag}>" if tag else f"{inner}<br><br>"
 
     def _article(self) -> str:
@@ -159,12 +166,13 @@ class _Page:
             return f"<tr>{self._several(2, 3, lambda: self._block('td', 1, 5))}</tr>"
 
         def inset() -> str:
-            boxes = self._advert, self._advert, self._teaser, self._form, self._sidebar, self._notice
-            return self._rng.choice(boxes)(is_labelled=True)
+            boxes = self._advert, self._teaser, self._form, self._sidebar, self._notice, self._footer, self._menu
+            return self._rng.choice([*boxes, self._advert])(is_labelled=True)
 
         others = [
             lambda: self._block("h2", 1, 9),
             lambda: f"<ul>{self._several(2, 5, lambda: self._block('li', 1, 20))}</ul>",
+            lambda: f"<ul>{self._several(2, 4, lambda: self._block('li', 2, 9, link_chance=0.7))}</ul>",
             lambda: f"<blockquote>{self._block('p', 5, 50, '.')}</blockquote>",
             lambda: self._block(self._rng.choice(["pre", "blockquote"]), 3, 40),
             lambda: f"<figure><img>{self._block('figcaption', 3, 15)}</figure>",
@@ -175,7 +183,7 @@ class _Page:
             inset,
         ]
         makers = [paragraph] * 8 + self._rng.sample(others, self._rng.choice([0, 2, 5]))
-        title = self._some(0.9, lambda: self._block(self._rng.choice(["h1"] * 9 + ["h2"]), 1, 12))
+        title = self._some(0.9, lambda: self._block(self._rng.choice(["h1"] * 4 + ["h2"]), 1, 12))
         title += self._some(0.2, lambda: self._part("byline", self._words(2, 8), is_labelled=True))
         body = paragraph() + self._several(0, self._rng.choice([1, 5, 12, 25]), lambda: self._rng.choice(makers)())
         body = self._rng.choice(["{}", "{}", "<div>{}</div>", '<div class="entry-content">{}</div>']).format(body)
