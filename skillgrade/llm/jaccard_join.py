@@ -90,7 +90,8 @@ class JaccardJoin:
         stars = self._verified(hopeful.selectExpr("pivot.node AS a", "node AS b"))
         components = store(connected_components(stars), "components")
 
-        holders = self._holders.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        holders = self._holders.join(components, "node", "left")
+        holders = holders.withColumn("component", F.coalesce("component", "node"))
         own = F.when(F.col("node") == F.col("pivot.node"), F.col("component"))
         holders = store(with_group_min(holders, "gram", own, "home", ["node"]).drop("pivot", "rarity"), "holders")
         return stars.unionByName(self._verified(self._partners(holders.where("component != home"), holders)))

@@ -78,14 +78,16 @@ def remove_repeats(
     if not 0 < min_bytes <= _WINDOWS_PER_STEP:
         raise ValueError(f"min_bytes must be between 1 and {_WINDOWS_PER_STEP}")
     corpus = Blocks.deal(docs, block_bytes)
-    pieces = corpus.with_counts(
-        lambda chunk: _anchored(Texts(chunk["text"]), min_bytes).keys, partial(_shared_pieces, min_bytes, crowd), _PIECES
-    )
+    pieces = corpus.with_counts(partial(_anchor_keys, min_bytes), partial(_shared_pieces, min_bytes, crowd), _PIECES)
     in_order = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     spans = in_order.mapInArrow(partial(_repeated_spans, min_bytes), "doc_id long, start long, end long")
     return cut_spans(corpus, spans, min_bytes)
 
 
+def _anchor_keys(length: int, docs: pa.Table) -> np.ndarray:
+    return _anchored(Texts(docs["text"]), length).keys
+
+
 def _anchored(texts: Texts, length: int) -> _Pieces:
     """All windows that lie within one text, in runs that share an anchor."""
     anchor_bytes = 1 << max(length // 3, 1).bit_length() - 1

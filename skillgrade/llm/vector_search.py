@@ -128,7 +128,7 @@ def _search_shard(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
         is_candidate &= query_ids[:, None] != ids[bucket]
 
         row, column, product = _verified(queries, vectors[bucket], is_candidate, bars, highest * _SLACK, k)
-        query, vector, score = np.append(query, row), np.append(vector, bucket.start + column), np.append(score, product)
+        query, vector, score = map(np.append, (query, vector, score), (row, bucket.start + column, product))
         order = np.lexsort((ids[vector], -score, query))
         rank = ranges(0, np.bincount(query))
         bars[query[order[rank == k - 1]]] = score[order[rank == k - 1]]

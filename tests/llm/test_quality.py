@@ -32,7 +32,8 @@ def test_features_approximate_the_gaussian_kernel():
 def test_summed_equations_give_the_ridge_solution(spark):
     rng = np.random.default_rng(1)
     points, labels = rng.normal(size=(200, len(STATISTICS))), rng.integers(2, size=200)
-    examples = table(spark, zip(points.tolist(), labels.tolist()), 5, statistics=pa.list_(pa.float64()), label=pa.int32())
+    rows = zip(points.tolist(), labels.tolist())
+    examples = table(spark, rows, 5, statistics=pa.list_(pa.float64()), label=pa.int32())
     model = fit_quality_model(examples.select("statistics", "label"), n_features=40, ridge=0.3)
     z = model.features.of(pa.record_batch({"statistics": list(points)}))
     assert model.weights == pytest.approx(np.linalg.solve(z.T @ z + 0.3 * np.eye(40), z.T @ (labels - labels.mean())))
