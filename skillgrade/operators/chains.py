@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import join_salted
 from skillgrade.operators.joins import stack
 from skillgrade.sources.workspace import materialize, materialize_measured
 
@@ -67,8 +68,9 @@ def _double(state: DataFrame, span: int) -> DataFrame:
         F.sum("size").alias("more_size"), F.sum("weight").alias("more_weight"), F.max("height").alias("more_height")
     )
     ahead = state.selectExpr("node AS target", "jump AS far_jump", "lowest AS far_lowest", "to_lowest AS far_to_lowest")
-    # A finished node looks itself up, which keeps the many null jumps out of a single partition.
-    joined = state.join(below, "node", "left").withColumn("target", F.coalesce("jump", "node")).join(ahead, "target")
+    # A finished node looks itself up. The jumps of all others may converge on a few nodes of one loop.
+    looking = state.withColumn("target", F.coalesce("jump", "node"))
+    joined = join_salted(looking, ahead, ["target"], ["node"]).join(below, "node", "left")
     return joined.withColumn("moved", F.col("far_lowest") < F.col("lowest")).selectExpr(
         "node",
         "parent",

@@ -5,11 +5,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import with_group_totals
 from skillgrade.operators.joins import stack
 from skillgrade.sources.workspace import materialize, materialize_measured
 
 _MAX_PASSES = 1_000
-_VECTORS = ("diagonal", "margin", "solution", "residual", "direction", "direction_image")
+_ENTRIES_PER_SLICE = 100_000
+_VECTORS = ("degree", "diagonal", "margin", "solution", "residual", "direction", "direction_image")
 
 
 def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[DataFrame, float]]:
@@ -23,9 +25,17 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
     largest ratio of a row's residual to its margin, so the caller can stop on a guarantee.
     """
     matrix = materialize(entries.groupBy("unknown", "other").agg(F.sum("value").alias("value")), "matrix")
-    couplings = matrix.where("unknown != other")
+
+    # The entries of an unknown that is coupled to very many are cut into slices, and its value is sent to each.
+    last_slice = f"bigint(degree) DIV {_ENTRIES_PER_SLICE}"
+    counted = with_group_totals(matrix, ["other"], {"degree": F.count("*")}, ["unknown"]).where("unknown != other")
+    sliced = counted.selectExpr("unknown", "other", "value", f"pmod(xxhash64(unknown), {last_slice} + 1) AS slice")
+    couplings = materialize(sliced, "couplings")
     of_rows = matrix.selectExpr(
-        "unknown", "if(unknown = other, value, 0) AS diagonal", "if(unknown = other, value, -abs(value)) AS margin"
+        "unknown",
+        "1D AS degree",
+        "if(unknown = other, value, 0) AS diagonal",
+        "if(unknown = other, value, -abs(value)) AS margin",
     )
     sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in _VECTORS]
     zeros = ("0D AS solution", "0D AS direction", "0D AS direction_image")
@@ -34,8 +44,10 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
 
     last_fit = last_step = None
     for _ in range(_MAX_PASSES):
-        scaled = state.selectExpr("unknown AS other", "residual / diagonal AS scaled")
-        from_others = couplings.join(scaled, "other").selectExpr("unknown", "value * scaled AS image")
+        scaled = state.selectExpr(
+            "unknown AS other", "residual / diagonal AS scaled", f"explode(sequence(0, {last_slice})) AS slice"
+        )
+        from_others = couplings.join(scaled, ["other", "slice"]).selectExpr("unknown", "value * scaled AS image")
         terms = stack([state.selectExpr("unknown", *_VECTORS, "residual AS image"), from_others])
         state, found = materialize_measured(
             terms.groupBy("unknown").agg(*sums, F.expr("sum(image) AS image")),

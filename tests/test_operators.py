@@ -103,7 +103,8 @@ def test_chains_with_loops_tails_and_great_depth(spark):
     assert found == sorted((node, *totals) for node, totals in plain.chain_totals(parents, weights).items())
 
 
-def test_every_approximate_solution_keeps_its_error_bound(spark):
+def test_every_approximate_solution_keeps_its_error_bound(spark, monkeypatch):
+    monkeypatch.setattr("skillgrade.operators.linear._ENTRIES_PER_SLICE", 3)
     rng = np.random.default_rng(2)
     couplings = np.triu(rng.normal(size=(30, 30)) * (rng.random((30, 30)) < 0.2), 1)
     matrix = couplings + couplings.T
