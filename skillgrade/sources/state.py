@@ -34,10 +34,10 @@ class Folder:
         """Remove a subfolder that the caller has made itself."""
         self._system.delete(self._child(name), True)
 
-    def read_json(self, name: str) -> Any:
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
@@ -71,7 +71,7 @@ class Register:
         self._folder.create_json(f"{last + 1}.json", self._edition(last) | changes)
 
     def _edition(self, number: int) -> dict[str, Any]:
-        return self._folder.read_json(f"{number}.json") if number else {}
+        return json.loads(self._folder.read(f"{number}.json")) if number else {}
 
     def _last(self) -> int:
         """Found by doubling and halving, so that a long-lived stream never lists its whole history."""

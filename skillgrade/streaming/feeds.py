@@ -1,5 +1,6 @@
 """Starting the streaming jobs on landing folders, and replaying stored history through them."""
 
+import json
 from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
@@ -48,11 +49,17 @@ def start_batches(
 
 def files_of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """The ``path`` of each file that a stream with one source took into a batch, from its checkpoint."""
-    log = Folder(spark, f"{path}/_checkpoint/sources/0")
-    name = str(batch_id) if log.has(str(batch_id)) else f"{batch_id}.compact"
-    entries = spark.read.schema("path string, batchId long").json(f"{log.uri}/{name}")
+    checkpoint = Folder(spark, f"{path}/_checkpoint")
+
+    def last_listing(batch: int) -> int:
+        return json.loads(checkpoint.read(f"offsets/{batch}").splitlines()[-1])["logOffset"] if batch >= 0 else -1
+
+    listings = list(range(last_listing(batch_id - 1) + 1, last_listing(batch_id) + 1))
+    names = (f"sources/0/{listing}" for listing in listings)
+    logs = [f"{checkpoint.uri}/{name}{'' if checkpoint.has(name) else '.compact'}" for name in names]
+    entries = spark.read.schema("path string, batchId long").json(logs).where(F.col("batchId").isin(listings))
     unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return entries.where(F.col("batchId") == batch_id).select(F.regexp_replace(unescaped, ":///", ":/").alias("path"))
+    return entries.select(F.regexp_replace(unescaped, ":///", ":/").alias("path")).distinct()
 
 
 def in_waves(rows: DataFrame, arrival: Column, waves: int = WAVES) -> list[DataFrame]:

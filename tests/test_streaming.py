@@ -74,7 +74,8 @@ def test_a_batch_of_one_rating_does_not_rewrite_its_load(spark, tmp_path, land,
     path = tmp_path / "job"
     levels = LiveLevels(spark, str(path), catalog_of(spark), with_behaviours=True)
     stream = levels if job == "levels" else CampaignProgress(spark, str(path))
-    stream.start(land(**{CAPABILITIES: [rating(f"p{n}", "c1", 3) for n in range(99)], BEHAVIOURS: []})).awaitTermination()
+    load = [rating(f"p{number}", "c1", 3) for number in range(99)]
+    stream.start(land(**{CAPABILITIES: load, BEHAVIOURS: []})).awaitTermination()
     before = set(path.rglob("*.parquet"))
     stream.start(land(**{BEHAVIOURS: [rating("p7", "b1", 2)]})).awaitTermination()
     assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(path.rglob("*.parquet")) - before) <= 2
