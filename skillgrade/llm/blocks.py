@@ -47,7 +47,7 @@ class Blocks:
         digests = texts.select("doc_id", F.unhex(F.md5("text")).alias("digest"), F.octet_length("text").alias("size"))
         per_id = F.min("digest").alias("digest"), F.sum("size").alias("size")
         digests = store(digests.groupBy("doc_id").agg(*per_id), "digests")
-        originals = with_group_min(digests, "digest", F.col("doc_id"), "original", ["doc_id"])
+        originals = with_group_min(digests, ["digest"], F.col("doc_id"), "original", ["doc_id"])
         copies = store(originals.where("original < doc_id").select("doc_id", "original"), "copies")
         n_bytes = digests.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0]
         return cls(texts, copies, _block_count(docs.sparkSession, n_bytes, block_bytes))

@@ -54,9 +54,11 @@ def salt(*spread_by: str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).alias("salt")
 
 
-def with_group_min(rows: DataFrame, key: str, value: Column, name: str, spread_by: Sequence[str]) -> DataFrame:
+def with_group_min(
+    rows: DataFrame, keys: Sequence[str], value: Column, name: str, spread_by: Sequence[str]
+) -> DataFrame:
     """Add each group's least ``value`` to all its rows. No task sees more than one slice of a group."""
     sliced = rows.select("*", salt(*spread_by))
-    least = sliced.groupBy(key, "salt").agg(F.min(value).alias(name))
-    least = least.withColumn(name, F.min(name).over(Window.partitionBy(key)))
-    return sliced.join(least, [key, "salt"]).drop("salt")
+    least = sliced.groupBy(*keys, "salt").agg(F.min(value).alias(name))
+    least = least.withColumn(name, F.min(name).over(Window.partitionBy(*keys)))
+    return sliced.join(least, [*keys, "salt"]).drop("salt")

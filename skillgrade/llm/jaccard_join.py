@@ -5,9 +5,9 @@ falls into one segment per fragment. The overlap of two documents is counted fra
 partial overlaps are summed per pair.
 
 Pairs come from the same order: two similar sets must share one of their first few n-grams. The holders of such
-an n-gram are first compared with one central holder only, which links up a family of near copies in linear time.
-All pairs that this leaves in different components, and that could reach the threshold, are compared after that.
-So the components are exactly those of the full join.
+an n-gram are first compared only with a central holder of their own size, and these pivots with each other, which
+links up a family of near copies in linear time. All pairs that this leaves in different components, and that could
+reach the threshold, are compared after that. So the components are exactly those of the full join.
 """
 
 from fractions import Fraction
@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrade.llm.arrays import changes, list_column, owners
@@ -23,6 +23,7 @@ from skillgrade.llm.blocks import BLOCK_BYTES, Blocks, CountOf
 from skillgrade.llm.corpus import read_corpus_table, salt, store, with_group_min
 from skillgrade.llm.shingles import as_sets, shingle_sets
 from skillgrade.operators.components import connected_components
+from skillgrade.operators.groups import join_salted
 from skillgrade.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -49,11 +50,11 @@ def similarity_classes(
     join = JaccardJoin(corpus, width, threshold)
     sizes = join.sets.select(F.col("node").alias("original"), F.col("node").alias("doc_id"), "size")
     members = sizes.unionByName(corpus.copies, allowMissingColumns=True)
-    members = store(with_group_min(members, "original", F.col("size"), "n_shingles", ["doc_id"]), "members")
+    members = store(with_group_min(members, ["original"], F.col("size"), "n_shingles", ["doc_id"]), "members")
 
     equal = members.where("n_shingles > 0 AND original < doc_id").selectExpr("original AS a", "doc_id AS b")
     labels = store(connected_components(join.spanning_links().unionByName(equal)), "classes")
-    least = with_group_min(labels, "component", F.col("node"), "component_id", ["node"])
+    least = with_group_min(labels, ["component"], F.col("node"), "component_id", ["node"])
     classes = members.join(least.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return classes.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
@@ -80,21 +81,19 @@ class JaccardJoin:
         # If an n-gram is the first that two sets share, their overlap is at most what follows in either: the reach.
         prefix = F.posexplode(F.slice(F.flatten("segments"), 1, F.col("n_prefix"))).alias("at", "gram")
         prefixes = self._linkable.select("node", "size", "rarity", "n_shared", prefix)
-        prefixes = prefixes.selectExpr("gram", "node", "size", "rarity", "n_shared - at AS reach")
-        holder = F.struct(F.col("size") - F.col("reach"), "rarity", "node", "size", "reach")
-        self._holders = store(with_group_min(prefixes, "gram", holder, "pivot", ["node"]), "prefixes")
+        self._holders = prefixes.selectExpr("gram", "node", "size", "rarity", "n_shared - at AS reach")
 
     def spanning_links(self) -> DataFrame:
         """Links ``a``, ``b`` that connect whatever all links connect."""
-        hopeful = self._holders.where((F.col("node") != F.col("pivot.node")) & self._may_link("pivot"))
-        stars = self._verified(hopeful.selectExpr("pivot.node AS a", "node AS b"))
-        components = store(connected_components(stars), "components")
+        stars = self._verified(self._stars())
+        holders = self._holders.drop("rarity").join(store(connected_components(stars), "components"), "node", "left")
+        holders = store(holders.withColumn("component", F.coalesce("component", "node")), "holders")
 
-        holders = self._holders.join(components, "node", "left")
-        holders = holders.withColumn("component", F.coalesce("component", "node"))
-        own = F.when(F.col("node") == F.col("pivot.node"), F.col("component"))
-        holders = store(with_group_min(holders, "gram", own, "home", ["node"]).drop("pivot", "rarity"), "holders")
-        return stars.unionByName(self._verified(self._partners(holders.where("component != home"), holders)))
+        # Of two holders in different components, at least one lies outside their n-gram's largest.
+        shares = holders.groupBy("gram", "component").count().groupBy("gram")
+        homes = shares.agg(F.max(F.struct("count", "component")).component.alias("home"), F.count("*").alias("n_parts"))
+        split = store(join_salted(holders, homes.where("n_parts > 1"), ["gram"], ["node"]), "split-holders")
+        return stars.unionByName(self._verified(self._partners(split.where("component != home"), split)))
 
     def links(self) -> DataFrame:
         """Every link ``a``, ``b`` once. A family of near copies has as many of them as it has pairs."""
@@ -108,6 +107,16 @@ class JaccardJoin:
     def _may_link(self, other: str) -> Column:
         return self._reaches(F.least("reach", f"{other}.reach"), F.col("size") + F.col(f"{other}.size"))
 
+    def _stars(self) -> DataFrame:
+        """Each holder with the pivot of its size, and each pivot with the next smaller and the most central one."""
+        holder = F.struct("rarity", "node", "size", "reach")
+        led = store(with_group_min(self._holders, ["gram", "size"], holder, "pivot", ["node"]), "pivots")
+        of_gram = Window.partitionBy("gram")
+        others = F.array(F.lag("pivot").over(of_gram.orderBy("size")), F.min("pivot").over(of_gram))
+        pivots = led.where("node = pivot.node").withColumn("others", others).withColumn("pivot", F.explode("others"))
+        hopeful = led.unionByName(pivots.drop("others")).where("node != pivot.node").where(self._may_link("pivot"))
+        return hopeful.selectExpr("pivot.node AS a", "node AS b")
+
     def _partners(self, seekers: DataFrame, holders: DataFrame) -> DataFrame:
         """The holders in other components that each seeker may link with.
 

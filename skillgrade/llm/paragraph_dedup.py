@@ -106,7 +106,7 @@ def remove_repeated_paragraphs(
         "doc_id", "start", "end", F.coalesce(F.unhex(F.hex("component")), "digest").alias("class")
     )
     place = F.struct("doc_id", "start")
-    removed = with_group_min(members, "class", place, "first", ["doc_id"]).where(place != F.col("first"))
+    removed = with_group_min(members, ["class"], place, "first", ["doc_id"]).where(place != F.col("first"))
     cut = cut_spans(corpus, store(removed.select("doc_id", "start", "end"), "removals"), min_copy_bytes=1)
     return cut.select("doc_id", "n_bytes", "spans", F.col("kept").cast("string").alias("text"))
 
@@ -114,7 +114,7 @@ def remove_repeated_paragraphs(
 def _links(paragraphs: DataFrame, rules: ParagraphRules, block_bytes: int) -> DataFrame:
     """Verified links that connect all colliding paragraphs which are alike."""
     members = paragraphs.select("node", "rarity", F.explode("bands").alias("band"))
-    members = with_group_min(members, "band", F.struct("rarity", "node"), "pivot", ["node"])
+    members = with_group_min(members, ["band"], F.struct("rarity", "node"), "pivot", ["node"])
     spokes = store(members.selectExpr("band", "pivot.node AS a", "node AS b").where("a != b"), "collisions")
 
     pairs = join_salted(spokes.select("a", "b").distinct(), paragraphs.selectExpr("node AS a", "text"), ["a"], ["b"])

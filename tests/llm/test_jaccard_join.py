@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from math import comb
 
 import pytest
 
@@ -53,10 +54,13 @@ def test_every_link_at_a_low_threshold(spark, texts):
     assert sorted(links) == sorted(all_links({key: shingle_set(text, 2) for key, text in distinct.items()}, "0.5"))
 
 
-def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+# Without the original, the few copies that just miss the pivot must be compared with all that might take them.
+@pytest.mark.parametrize("lengths, most_pairs", [((60, 110, 150), 1500), ((60, 110), 0.02 * comb(1500, 2))])
+def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, lengths, most_pairs):
     rng, compared, verify = random.Random(10), [], JaccardJoin._verified
     original = prose(rng, 150)
-    family = documents(spark, enumerate(edited(rng, original, rng.randint(1, 5)) for _ in range(1500)))
+    openings = [" ".join(original.split()[:length]) for length in lengths]
+    family = documents(spark, enumerate([*openings, *(edited(rng, original, rng.randint(1, 5)) for _ in range(1500))]))
 
     def counted(join, candidates):
         compared.append(candidates.distinct().count())
@@ -64,7 +68,7 @@ def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
 
     monkeypatch.setattr(JaccardJoin, "_verified", counted)
     assert JaccardJoin(Blocks.deal(family), 4, 0.85).spanning_links().count() > 300
-    assert sum(compared) < 5 * 1500
+    assert sum(compared) < most_pairs
 
 
 def test_sample_corpus(spark, small_dir):
