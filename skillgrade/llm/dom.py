@@ -64,6 +64,7 @@ _TAG_FLAGS = {
 _BOILERPLATE = sum(_FLAGS[name] for name in _SUGGESTS if name != "content")
 
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -85,8 +86,8 @@ class _Reader(HTMLParser):
         self._after_break = False
 
     def read(self, html: str) -> None:
-        # Marked sections mean nothing in HTML, and the standard parser refuses unknown ones.
-        self.feed(html.replace("<![", "<!_["))
+        # Marked sections and endless numeric references mean nothing in HTML, but the standard parser fails on them.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!_[")))
         self.close()
         while self._open:
             self._close()

@@ -55,6 +55,7 @@ def texts_of(extract, pages):
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c -->x<div>y</div>z", ["x", "y", "z"]),
         ("<p hidden>a</p><p>b<span style='display: none'>c</span></i></div>d", ["bd"]),
         ("<ul><li><b>a<li>b</ul><![odd]>c &lt;p&gt;", ["a", "b", "c <p>"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="endless reference"),
     ],
 )
 def test_blocks_of_broken_markup(page, blocks):
