@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.operators.groups import join_salted
 from skillgrade.operators.joins import stack
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.sources.workspace import materialize, materialize_measured, release
 
 _LOOP_NODES_PER_BLOCK = 65_536
 
@@ -39,12 +39,14 @@ def roll_up_chains(links: DataFrame, nodes_per_block: int = _LOOP_NODES_PER_BLOC
     # The nodes that jumps land on dwindle until only those on loops are left.
     span, landed_before = 1, None
     while True:
+        earlier = state
         state, found = materialize_measured(
             _double(state, span),
             "chains",
             landed=F.count_if("landed_on"),
             moved=F.expr("count_if(landed_on AND moved)"),
         )
+        release(earlier)
         if found["landed"] in (0, landed_before) and not found["moved"]:
             break
         span, landed_before = span * 2, found["landed"]

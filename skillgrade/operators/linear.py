@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.operators.groups import with_group_totals
 from skillgrade.operators.joins import stack
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.sources.workspace import materialize, materialize_measured, release
 
 _MAX_PASSES = 1_000
 _ENTRIES_PER_SLICE = 100_000
@@ -19,6 +19,7 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
 
     The system must be symmetric and strictly diagonally dominant. ``entries`` has ``unknown``,
     ``other`` and ``value``, and ``targets`` has ``unknown`` and ``value``. Repeated positions add up.
+    A solution can be read only until the next one is asked for.
 
     This is the conjugate gradient method with diagonal scaling, in the form of Chronopoulos and Gear
     (1989), whose sums can all be taken while a pass is written. Dominance bounds every error by the
@@ -49,6 +50,7 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
         )
         from_others = couplings.join(scaled, ["other", "slice"]).selectExpr("unknown", "value * scaled AS image")
         terms = stack([state.selectExpr("unknown", *_VECTORS, "residual AS image"), from_others])
+        earlier = state
         state, found = materialize_measured(
             terms.groupBy("unknown").agg(*sums, F.expr("sum(image) AS image")),
             "unknowns",
@@ -56,6 +58,7 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
             curvature=F.expr("sum(image * residual / diagonal)"),
             error=F.expr("coalesce(max(abs(residual) / margin), 0D)"),
         )
+        release(earlier)
         yield state.select("unknown", "solution"), found["error"]
 
         fit = found["fit"]

@@ -62,7 +62,8 @@ def _new_members(unmatched: DataFrame, catalog: Catalog) -> DataFrame:
     in_use = stack([_members(catalog), catalog.versions.selectExpr(pointed_at)])
     highest = in_use.groupBy("dimension").agg(F.max("member_key").alias("highest"))
     names = unmatched.where("suggested_name IS NULL").select("dimension", fold("raw_name").alias("descripcion"))
-    numbered = with_sorted_positions(names.distinct(), ["dimension"], ["descripcion"]).join(highest, "dimension", "left")
+    numbered = with_sorted_positions(names.distinct(), ["dimension"], ["descripcion"])
+    numbered = numbered.join(highest, "dimension", "left")
     key = f"greatest(highest, {DOMAIN_KEY}) + 1 + position AS member_key"
     return materialize(numbered.selectExpr("dimension", key, "descripcion"), "members")
 

@@ -16,8 +16,8 @@ _AFTER_PREFIX = r"(?s)\A_([1-9][0-9]{0,17})_(.*)\.xlsx\z"
 
 def usual_prefix(existing: DataFrame) -> str:
     """The prefix that most results with these ``name``s have, the least on a tie, or else the default."""
-    prefixes = existing.where(F.col("name").rlike(_PREFIX)).groupBy(F.regexp_extract("name", _PREFIX, 1).alias("prefix"))
-    usual = prefixes.count().orderBy(F.desc("count"), "prefix").first()
+    prefixes = existing.where(F.col("name").rlike(_PREFIX)).select(F.regexp_extract("name", _PREFIX, 1).alias("prefix"))
+    usual = prefixes.groupBy("prefix").count().orderBy(F.desc("count"), "prefix").first()
     return usual.prefix if usual else DEFAULT_PREFIX
 
 

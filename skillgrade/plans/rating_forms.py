@@ -38,8 +38,8 @@ def write_rating_forms(ratings: DataFrame, catalog: DataFrame, behaviours: DataF
         people.withColumn("items", others).withColumn("item", F.explode("items")),
     )
     cells = F.array(*map(text_cell, (*NAMED_ASSESSMENT, "item")))
-    contents = {spec.name: (spec.required, rows.withColumn("cells", cells)) for spec, rows in zip(RATING_SHEETS, sheets)}
-    write_sheets(contents, people, _ORDER, output_dir)
+    filled = {spec.name: (spec.required, rows.withColumn("cells", cells)) for spec, rows in zip(RATING_SHEETS, sheets)}
+    write_sheets(filled, people, _ORDER, output_dir)
 
 
 def workbook_rating_forms(spark: SparkSession, data_dir: str) -> DataFrame:

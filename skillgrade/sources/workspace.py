@@ -1,18 +1,23 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
-What is written here outlives any executor. The library never deletes it; expire the folder with the
-same retention policy as Spark's own checkpoints.
+What is written here outlives any executor. Iterative jobs release each pass once the next is stored.
+Expire the rest of the folder with the same retention policy as Spark's own checkpoints.
 """
 
 import tempfile
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from skillgrade.sources.state import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MADE_HERE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,7 +43,16 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder."""
-    return save(rows, new_folder(rows.sparkSession, purpose))
+    path = new_folder(rows.sparkSession, purpose)
+    stored = save(rows, path)
+    _MADE_HERE[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the folder of a table that ``materialize`` returned in this run and that nothing reads any more."""
+    parent, _, name = _MADE_HERE.pop(stored).rpartition("/")
+    Folder(stored.sparkSession, parent).remove(name)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -175,3 +175,12 @@ def test_a_planted_assessment_ranks_first_and_a_steady_star_does_not(spark):
     assert sorted(ranked.unusual_rank) == sorted(list(range(1, 85)) * 3)
     flagged = ranked[ranked.flagged][["fk_fecha", "matricula", "matricula_calificador", "unusual_rank"]]
     assert flagged.values.tolist() == [[3, "planted", "peer", 1]]
+
+
+def test_every_sample_assessment_is_ranked_and_few_are_flagged(spark, medium_dir, medium_db):
+    facts = stated(medium_db, "warehouse_backfill").to_pandas()
+    ranked = QUERIES["unusual_assessments"](spark, medium_dir).toPandas()
+    assert len(ranked.merge(facts)) == len(ranked) > 0.95 * facts.matricula.count()
+    assert 0 < ranked.flagged.mean() < 0.05
+    for _, period in ranked.sort_values("unusual_rank").groupby("fk_fecha"):
+        assert period.unusual_rank.tolist() == list(range(1, len(period) + 1)) and period.score.is_monotonic_decreasing

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.queries import QUERIES
 from skillgrade.scoring.warehouse import KeyedRatings, explain_capabilities
-from skillgrade.sources.workspace import CHECKPOINT_SETTING, materialize, new_folder
+from skillgrade.sources.workspace import CHECKPOINT_SETTING, materialize, new_folder, release
 from tests.builders import catalog_of, rating, staging_of
 from tests.support import plan_of, settings
 
@@ -42,9 +43,11 @@ def test_reports_push_the_standing_loads_into_the_scan_and_limit_groups_before_t
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize(("name", "n_joins"), [("capability_fact", 2), ("person_levels", 8)])
+@pytest.mark.parametrize(("name", "n_joins"), [("capability_fact", 2), ("domain_level_warehouse", 9)])
 def test_only_the_lookups_that_a_result_needs_are_joined(spark, small_dir, name, n_joins):
-    plan = plan_of(QUERIES[name](spark, small_dir))
+    result = QUERIES[name](spark, small_dir)
+    result.collect()
+    plan = plan_of(result)
     assert len(re.findall(r"\w+Join ", plan)) == n_joins
     assert ("subcategoria_capacidad" in plan) == (name != "capability_fact")
 
@@ -78,9 +81,14 @@ def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spa
     assert "skew=true" in plan_of(largest)
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark):
-    (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
+def test_scratch_tables_go_to_the_shared_folder_and_only_they_can_be_released(spark):
+    stored = materialize(spark.range(3), "numbers")
+    (file, *_) = stored.inputFiles()
     assert spark.conf.get(CHECKPOINT_SETTING) in file
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(file))
+    release(stored)
+    assert not Path(file.removeprefix("file://")).parent.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():

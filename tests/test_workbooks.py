@@ -156,7 +156,8 @@ def test_validation_stores_no_cells_and_staging_stores_the_unusable(spark, tmp_p
     assert Inbox.read(spark, folder, with_rows=False).scan.records.count() == 2
     stage_workbooks(Inbox.read(spark, folder), f"{tmp_path}/out")
     assert spark.read.parquet(f"{tmp_path}/out/resultado_capacidad.parquet").count() == 50
-    assert rows_of(spark.read.parquet(f"{tmp_path}/out/unusable_workbooks").drop("reason")) == [("b.xlsx", "unreadable")]
+    unusable = spark.read.parquet(f"{tmp_path}/out/unusable_workbooks")
+    assert rows_of(unusable.drop("reason")) == [("b.xlsx", "unreadable")]
 
 
 def test_dates_booleans_and_repeated_headers_pass_through(spark, tmp_path):
