@@ -108,6 +108,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 def chunks[Rows: (pa.RecordBatch, pa.Table)](batches: Iterable[Rows], column: str = "text") -> Iterator[Rows]:
     """The same rows in batches of about ``CHUNK_BYTES`` of text, which bounds a task's working memory."""
     for batch in batches:
+        # A reused worker would otherwise keep the high-water mark of every job that it has run.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for rows in slices(pc.binary_length(batch[column]).to_numpy(), CHUNK_BYTES):
             yield batch[rows]
 

@@ -24,8 +24,8 @@ from skillgrade.session import send_with_tasks
 send_with_tasks(__name__)
 
 _LETTER, _DIGIT, _SIGN, _APOSTROPHE, _WIDE, _MAYBE_BLANK, _SPACE, _BREAK = range(8)
-_CACHED_PRETOKENS = 1 << 21
-_CACHED_IDS = 1 << 24
+_CACHED_PRETOKENS = 1 << 20
+_CACHED_IDS = 1 << 22
 
 
 def default_tokenizer() -> str:

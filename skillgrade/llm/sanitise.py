@@ -30,7 +30,7 @@ send_with_tasks(__name__)
 
 _TERM = re.compile(r"[^\W_]+")
 _STEM_LETTERS = 3
-_TERMS_PER_FLUSH = 1 << 20
+_TERMS_PER_FLUSH = 1 << 19
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 # Every identifier contains one of these, so other texts need no closer look.
