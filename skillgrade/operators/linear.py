@@ -41,7 +41,7 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
     sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in _VECTORS]
     zeros = ("0D AS solution", "0D AS direction", "0D AS direction_image")
     start = stack([of_rows, targets.selectExpr("unknown", "value AS residual", *zeros)]).groupBy("unknown").agg(*sums)
-    state = materialize(start, "unknowns")
+    state = stored = materialize(start, "unknowns")
 
     last_fit = last_step = None
     for _ in range(_MAX_PASSES):
@@ -50,7 +50,6 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
         )
         from_others = couplings.join(scaled, ["other", "slice"]).selectExpr("unknown", "value * scaled AS image")
         terms = stack([state.selectExpr("unknown", *_VECTORS, "residual AS image"), from_others])
-        earlier = state
         state, found = materialize_measured(
             terms.groupBy("unknown").agg(*sums, F.expr("sum(image) AS image")),
             "unknowns",
@@ -58,7 +57,8 @@ def approach_solution(entries: DataFrame, targets: DataFrame) -> Iterator[tuple[
             curvature=F.expr("sum(image * residual / diagonal)"),
             error=F.expr("coalesce(max(abs(residual) / margin), 0D)"),
         )
-        release(earlier)
+        release(stored)
+        stored = state
         yield state.select("unknown", "solution"), found["error"]
 
         fit = found["fit"]
