@@ -82,6 +82,12 @@ class Blocks:
         """``use`` each block's documents, in order of id, with the ``notes`` that carry their ``doc_id``."""
         return self._apply(self._blocked(notes), lambda docs, own: use(_one_per_id(docs), own), schema)
 
+    def with_noted_chunks(
+        self, notes: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Like ``with_notes``, for just the documents that have any, and a chunk of them at a time."""
+        return self.with_notes(notes, partial(_use_noted, use, _empty_table(schema)), schema)
+
 
 def _block_count(spark: SparkSession, n_bytes: int | None, block_bytes: int) -> int:
     return max(ceil((n_bytes or 0) / block_bytes), spark.sparkContext.defaultParallelism)
@@ -103,6 +109,15 @@ def _original_chunks(docs: pa.Table, notes: pa.Table) -> Iterator[pa.Table]:
     return chunks([_one_per_id(docs, notes["doc_id"].drop_null().to_numpy())])
 
 
+def _use_noted(
+    use: Callable[[pa.Table, pa.Table], pa.Table], empty: pa.Table, docs: pa.Table, notes: pa.Table
+) -> pa.Table:
+    noted = notes["doc_id"].to_numpy()
+    parts = chunks([docs.filter(np.isin(docs["doc_id"].to_numpy(), noted))] if len(noted) else [])
+    used = (use(part, notes.filter(np.isin(noted, part["doc_id"].to_numpy()))).cast(empty.schema) for part in parts)
+    return pa.concat_tables([empty, *used])
+
+
 def _shortened(keys: np.ndarray, n_ranges: int) -> np.ndarray:
     """Each key's range in the high half of a number, and the key's own low half in the other."""
     return ((keys >> 32) * np.uint64(n_ranges) & ~LOW_HALF) | (keys & LOW_HALF)

@@ -7,7 +7,8 @@ join of its members settles it, so no bucket is capped or expanded into all pair
 and each component keeps its first occurrence.
 
 A passage is often pasted into the middle of a paragraph. So excerpts of fixed length, which start where the words
-themselves say and thus at the same place in every copy, take part as paragraphs of their own.
+themselves say and thus at the same place in every copy, take part as paragraphs of their own. A removed run of
+excerpts then grows to the ends of the passage that it shares with its first occurrence.
 """
 
 from dataclasses import dataclass
@@ -35,6 +36,7 @@ from skillgrade.llm.arrays import (
 from skillgrade.llm.blocks import BLOCK_BYTES, Blocks, CountOf
 from skillgrade.llm.corpus import read_corpus_table, store, with_group_min
 from skillgrade.llm.jaccard_join import JaccardJoin
+from skillgrade.llm.passages import passage_ends
 from skillgrade.llm.shingles import as_sets, overlaps, shingles
 from skillgrade.llm.spans import cut_spans
 from skillgrade.operators.components import connected_components
@@ -80,6 +82,11 @@ class ParagraphRules:
         if not (self.min_words > 0 and 0 < self.width <= self.excerpt_words <= self.passage_words):
             raise ValueError("word counts must be positive, and an excerpt between a shingle and a passage")
 
+    @property
+    def slack_words(self) -> int:
+        """The most words that lie before a passage's first whole excerpt, or after its last."""
+        return self.passage_words + 1 - self.excerpt_words
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame, rules: ParagraphRules = ParagraphRules(), block_bytes: int = BLOCK_BYTES
@@ -87,7 +94,8 @@ def remove_repeated_paragraphs(
     """``doc_id``, ``n_bytes``, the removed ``spans`` in UTF-8 bytes, and the ``text`` that is left.
 
     Of paragraphs that are alike, directly or through others, the one in the smallest ``doc_id`` stays, and
-    within a document the first. An exact copy of an earlier document is removed whole.
+    within a document the first. An exact copy of an earlier document is removed whole, and so is a repeated
+    passage, from the first to the last word that it shares with its first occurrence.
 
     A null text comes back empty. Rows without ``doc_id`` are left out, rows with the same one are one document,
     other columns are ignored, and an empty table gives no rows.
@@ -103,11 +111,14 @@ def remove_repeated_paragraphs(
     places = found.select("doc_id", "start", "end", "digest", F.col("text").isNull().alias("is_excerpt"))
     members = join_salted(places.where("NOT is_excerpt"), classes, ["digest"], ["doc_id"], "left")
     members = members.unionByName(places.where("is_excerpt"), allowMissingColumns=True).select(
-        "doc_id", "start", "end", F.coalesce(F.unhex(F.hex("component")), "digest").alias("class")
+        "doc_id", "start", "end", "is_excerpt", F.coalesce(F.unhex(F.hex("component")), "digest").alias("class")
     )
     place = F.struct("doc_id", "start")
     removed = with_group_min(members, ["class"], place, "first", ["doc_id"]).where(place != F.col("first"))
-    cut = cut_spans(corpus, store(removed.select("doc_id", "start", "end"), "removals"), min_copy_bytes=1)
+    span, origin = ("doc_id", "start", "end"), ("first.doc_id AS first_id", "first.start AS first_start")
+    removed = store(removed.selectExpr(*span, "is_excerpt", *origin), "removals")
+    ends = passage_ends(corpus, removed.where("is_excerpt"), rules.excerpt_words, rules.slack_words)
+    cut = cut_spans(corpus, removed.select(*span).unionByName(ends), min_copy_bytes=1)
     return cut.select("doc_id", "n_bytes", "spans", F.col("kept").cast("string").alias("text"))
 
 
@@ -180,7 +191,7 @@ class _Chunk:
         """First word and digest of each excerpt. One starts at the least shingle of every stretch of words."""
         rules = self.rules
         hashes, _ = shingles(words, np.array([len(words)]), rules.width)
-        least = least_in_windows(hashes, rules.passage_words + 2 - rules.excerpt_words)
+        least = least_in_windows(hashes, rules.slack_words + 1)
         first = least[changes(least)]
         first = first[first + rules.excerpt_words <= bounds[np.searchsorted(bounds, first, "right")]]
         return first, _digests(hashes, first, first + rules.excerpt_words - rules.width + 1)

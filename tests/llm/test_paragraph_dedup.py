@@ -60,8 +60,24 @@ def test_passages_inside_paragraphs_and_odd_rows(spark):
     for key, text in hosts.items():
         start = text.encode().index(passages[key % 30].encode())
         end = start + len(passages[key % 30].encode())
-        assert bool(found[key].spans) == (key >= 30)
-        assert all(start <= span.start < span.end <= end for span in found[key].spans)
+        assert [tuple(span) for span in found[key].spans] == ([(start, end)] if key >= 30 else [])
+
+
+def test_a_passage_goes_whole_whatever_its_spacing_and_place(spark):
+    rng = random.Random(15)
+    words = prose(rng, 120).split()
+    texts = {0: " ".join(words)}
+    expected = dict(texts)
+    for key in range(1, 300):
+        start = rng.choice([0, rng.randrange(70)])
+        part = words[start : rng.choice([120, rng.randint(start + 51, 120)])]
+        before, after = rng.choice([(f"before{key} ", ""), ("", f" after{key}"), (f"before{key} ", f" after{key}")])
+        spaced = "".join(word + rng.choice([" ", "  ", "\t", "\n"]) for word in part).rstrip()
+        texts[key], expected[key] = before + spaced + after, before + after
+
+    no_paragraphs = ParagraphRules(min_words=5000)
+    found = remove_repeated_paragraphs(documents(spark, texts.items()), no_paragraphs, block_bytes=10_000)
+    assert {key: row["text"] for key, row in by_id(found).items()} == expected
 
 
 def test_empty_table(spark):
