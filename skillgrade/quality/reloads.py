@@ -1,30 +1,29 @@
 """What each reload of a period changed against the load it replaces."""
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillgrade.operators.joins import broadcast_if, fits_broadcast
 from skillgrade.schemas import NAMED_ASSESSMENT
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import ACCEPTED, Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings
-from skillgrade.sources.tables import literal_table
+from skillgrade.sources.workspace import materialize
 
 _PAIR = ("id_carga", "previous_load")
-_SIDES = {"side": "bigint", "id_carga": "bigint", "previous_load": "bigint", "is_new": "boolean"}
 
 
 def _reloads(staging: Staging) -> tuple[Staging, DataFrame]:
     """The accepted loads that replace one or are replaced, and one row for either ``side`` of each pair."""
-    accepted = sorted((load.fk_fecha, load.id_carga) for load in staging.validate() if load.verdict == ACCEPTED)
-    sides = [
-        {"side": side, "id_carga": new, "previous_load": old, "is_new": side == new}
-        for (old_period, old), (period, new) in pairwise(accepted)
-        if old_period == period
-        for side in (old, new)
-    ]
-    return staging.only({row["side"] for row in sides}), literal_table(staging.capabilities.sparkSession, sides, _SIDES)
+    previous = F.lag("id_carga").over(Window.partitionBy("fk_fecha").orderBy("id_carga"))
+    accepted = staging.verdicts().where(F.col("verdict") == ACCEPTED)
+    pairs = accepted.select("id_carga", previous.alias("previous_load")).where("previous_load IS NOT NULL")
+    sides = pairs.withColumn("side", F.explode(F.array(*_PAIR))).withColumn("is_new", F.expr("side = id_carga"))
+    sides = materialize(sides, "reloads")
+    is_small = fits_broadcast(sides)
+    involved = broadcast_if(is_small, sides.selectExpr("side AS id_carga"))
+    reloaded = Staging(*(rows.join(involved, "id_carga", "left_semi") for rows in staging.by_kind().values()))
+    return reloaded, broadcast_if(is_small, sides)
 
 
 def _paired(rows: DataFrame, sides: DataFrame) -> DataFrame:
