@@ -1,11 +1,13 @@
 """A distributed scan of xlsx files: tasks take the files apart, and Spark types and shapes the cells."""
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, islice
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,14 +123,32 @@ def _fetch(path: str) -> bytes:
         return stream.read()
 
 
+class _HeldSheet:
+    """A sheet's rows, kept back until the whole file has proved sound. All but the last batch are compressed."""
+
+    def __init__(self, rows: Iterator[list], with_rows: bool):
+        self.header = next(rows, [])
+        self.width, self._last_filled = len(self.header), 0
+        self._earlier, self._latest = [], [self.header]
+        for number, row in enumerate((row for row in rows if with_rows), 1):
+            if len(self._latest) == _ROWS_PER_BATCH:
+                self._earlier.append(zlib.compress(cloudpickle.dumps(self._latest), 1))
+                self._latest = []
+            self._latest.append(row)
+            if row:
+                self.width, self._last_filled = max(self.width, len(row)), number
+
+    def rows(self, keep_blank_tail: bool) -> Iterator[list]:
+        """The header, then the rows below it."""
+        earlier = chain.from_iterable(cloudpickle.loads(zlib.decompress(batch)) for batch in self._earlier)
+        return islice(chain(earlier, self._latest), None if keep_blank_tail else self._last_filled + 1)
+
+
 def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_rows: bool) -> Iterator[tuple]:
     try:
         workbook = Workbook(content)
-        sheets = {
-            spec.name: [row for number, row in enumerate(workbook.rows(spec.name)) if with_rows or not number] or [[]]
-            for spec in specs
-            if spec.name in workbook.sheets
-        }
+        present = (spec.name for spec in specs if spec.name in workbook.sheets)
+        sheets = {sheet: _HeldSheet(workbook.rows(sheet), with_rows) for sheet in present}
         workbook.check_unread_parts()
         status, reason = _verdict(sheets, specs)
     except DAMAGE as error:
@@ -139,25 +159,23 @@ def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_ro
             yield from _sheet_records(name, sheets[spec.name], spec)
 
 
-def _verdict(sheets: dict[str, list[list]], specs: Sequence[SheetSpec]) -> tuple[str, str | None]:
+def _verdict(sheets: dict[str, _HeldSheet], specs: Sequence[SheetSpec]) -> tuple[str, str | None]:
     if absent := [spec.name for spec in specs if spec.name not in sheets]:
         return MISSING_SHEET, f"no sheet {', '.join(absent)}"
     if absent := [
-        f"{spec.name}.{name}" for spec in specs for name in spec.required if name not in sheets[spec.name][0]
+        f"{spec.name}.{name}" for spec in specs for name in spec.required if name not in sheets[spec.name].header
     ]:
         return MISSING_COLUMN, f"no column {', '.join(absent)}"
     return OK, None
 
 
-def _sheet_records(name: str, rows: list[list], spec: SheetSpec) -> Iterator[tuple]:
-    while len(rows) > 1 and not rows[-1] and not spec.keep_blank_tail:
-        rows.pop()
-    width = max(map(len, rows))
-    header = rows[0] + [None] * (width - len(rows[0]))
+def _sheet_records(name: str, sheet: _HeldSheet, spec: SheetSpec) -> Iterator[tuple]:
+    width = sheet.width
+    header = sheet.header + [None] * (width - len(sheet.header))
     # An absent optional column points at one more, always blank, cell.
     declared = [header.index(title) if title in header else width for title in spec.headers]
     others = [(place, title) for place, title in enumerate(_distinct_titles(header)) if place not in declared]
-    for row_index, row in enumerate(rows, _HEADER_INDEX):
+    for row_index, row in enumerate(sheet.rows(spec.keep_blank_tail), _HEADER_INDEX):
         cells = row + [None] * (width + 1 - len(row))
         extras = [(title, cells[place], getattr(cells[place], "kind", TEXT)) for place, title in others]
         yield name, None, None, spec.name, row_index, [cells[place] for place in declared], extras

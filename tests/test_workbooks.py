@@ -95,6 +95,17 @@ def test_every_kind_of_cell_and_every_kind_of_unusable_file(spark, tmp_path):
     ]
 
 
+def test_a_long_sheet_gives_all_its_rows_or_none(spark, tmp_path):
+    rows = "".join(row_xml(*WHO, "c1", 3, number) for number in range(25_000)) + row_xml(*WHO, "c1", 3, None, "wider")
+    # The row that breaks off is made up for the test.
+    endings = {"whole.xlsx": '<row r="45000"/>', "broken.xlsx": "<row><c>"}
+    files = {name: _rating_workbook(rows + ending, ("COUNT",)) for name, ending in endings.items()}
+    found = Inbox.read(spark, _lay_out(tmp_path, files)).scan.rows(CAPABILITY_SHEET)
+    cells = found.selectExpr("source_file", "row_index", "extras[0].text AS a", "extras[0].kind", "extras[1].text AS b")
+    expected = [("whole.xlsx", number, str(number), "number", None) for number in range(25_000)]
+    assert rows_of(cells) == [*expected, ("whole.xlsx", 25_000, None, "text", "wider")]
+
+
 @pytest.mark.parametrize(
     ("content", "error"),
     [
