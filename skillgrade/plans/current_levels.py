@@ -8,6 +8,7 @@ from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import ACCEPTED, Load, Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.published import PublishedTable
+from skillgrade.sources.tables import literal_table
 from skillgrade.sources.workspace import new_folder
 
 PERSON_LEVEL = {
@@ -35,12 +36,7 @@ class CurrentLevels:
 
     def update(self, staging: Staging, catalog: Catalog) -> list[Load]:
         """Score the accepted loads that are new to the table in one pass, then merge them in order."""
-        applied = self._applied()
-        pending = [
-            load
-            for load in staging.validate()
-            if load.verdict == ACCEPTED and (load.fk_fecha not in applied or load.id_carga > applied[load.fk_fecha])
-        ]
+        pending = self._pending(staging)
         if pending:
             ratings = staging.only(load.id_carga for load in pending).identified()
             self._by_load.replace(KeyedRatings.from_staging(ratings, catalog).people())
@@ -48,6 +44,14 @@ class CurrentLevels:
             self._merge(load)
         return pending
 
+    def _pending(self, staging: Staging) -> list[Load]:
+        """The accepted loads above the one that the table reflects for their period. No other is fetched."""
+        accepted = staging.verdicts().where(F.col("verdict") == ACCEPTED)
+        marks = [{"fk_fecha": period, "applied": load_id} for period, load_id in self._applied().items()]
+        applied = literal_table(accepted.sparkSession, marks, {"fk_fecha": "int", "applied": "bigint"})
+        new = accepted.join(applied, "fk_fecha", "left").where("applied IS NULL OR id_carga > applied")
+        return sorted(Load(*row) for row in new.select(*Load._fields).collect())
+
     def _applied(self) -> dict[int, int]:
         return dict(self._current.mark() or [])
 
