@@ -8,14 +8,13 @@ through, columns beyond those of a document are dropped, and no documents give n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrade.llm.corpus import read_corpus_table, store, without
+from skillgrade.llm.corpus import one_row_per_id, read_corpus_table, store, without
 from skillgrade.llm.decontamination import benchmark_matches
 from skillgrade.llm.jaccard_join import similarity_classes
 from skillgrade.llm.packing import pack_documents
 from skillgrade.llm.pretokens import default_tokenizer
 from skillgrade.llm.quality import classify_quality, is_held_out
 from skillgrade.llm.sanitise import sanitise
-from skillgrade.operators.groups import top_per_group
 
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -30,8 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Keep the smallest id, once, of each group that is linked by sharing 80 percent of five-word shingles."""
     classes = similarity_classes(docs, width=5, threshold=0.8)
     kept = without(docs.select(*DOCUMENT), classes.where("component_id < doc_id"))
-    judged_first = [F.md5(F.coalesce("text", F.lit(""))), *DOCUMENT[2:]]
-    return top_per_group(kept, ["doc_id"], judged_first, 1, "copy").drop("copy")
+    return one_row_per_id(kept, [F.md5(F.coalesce("text", F.lit(""))), *DOCUMENT[2:]])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import top_per_group
 from skillgrade.operators.joins import broadcast_if, fits_broadcast
 from skillgrade.sources.workspace import materialize
 
@@ -49,6 +50,13 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti")
 
 
+def one_row_per_id(docs: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Of the rows with one ``doc_id``, the first in ``order``. Only rows that do share an id are sorted."""
+    repeated = sized(store(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"))
+    firsts = top_per_group(docs.join(repeated, "doc_id", "left_semi"), ["doc_id"], order, 1, "_copy").drop("_copy")
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(firsts)
+
+
 def salt(*spread_by: str) -> Column:
     """A repeatable number below ``SALTS`` that cuts a large group into slices."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).alias("salt")

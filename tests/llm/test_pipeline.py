@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import DOCUMENT, STAGES
-from skillgrade.llm.corpus import store
+from skillgrade.llm.corpus import one_row_per_id, store
 from skillgrade.llm.identifiers import find_identifiers
 from skillgrade.llm.pretokens import default_tokenizer
 from tests.llm.support import ODD_TEXTS, all_links, by_id, edited, least_reachable, shingle_set, table
@@ -60,6 +60,14 @@ def test_one_document_of_each_group_stays(outputs):
     assert not {COPY, NEAR_COPY} & set(kept)
 
 
+def test_rows_that_share_an_id_become_their_first(spark):
+    rows = [(1, "alone"), (2, "b"), (2, "a"), (3, None), *[(4, "same")] * 500]
+    docs = table(spark, rows, doc_id=pa.int64(), text=pa.string())
+    kept = one_row_per_id(docs, ["text"])
+    assert kept.columns == docs.columns
+    assert sorted(kept.select("doc_id", "text").collect()) == [(1, "alone"), (2, "a"), (3, None), (4, "same")]
+
+
 def test_leaks_go(outputs):
     before, after = set(by_id(outputs["near_duplicates"])), set(by_id(outputs["decontamination"]))
     assert LEAK in before - after and len(after) > 0.9 * len(before)
