@@ -37,15 +37,13 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _MAY_IDENTIFY = r"@[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]|[0-9]([ -]?[0-9]){15}|\+[0-9]"
 
 
-def sanitise(
-    docs: DataFrame, threshold: float = 0.9, context_terms: int = 25, min_texts: int = 2, carry: Sequence[str] = ()
-) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, context_terms: int = 25, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the sanitised ``text``, its ``spans``, and a struct ``carried`` of the columns in ``carry``.
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points of the original text. The kinds are those
     of the identifiers, then ``generalised`` and ``removed``. A term co-occurs with an entity if it stands within
-    ``context_terms`` terms of it, and the pair is judged once ``min_texts`` different texts show it: one text,
-    however often copied, is no evidence. A revealing term is changed throughout each document in which it
+    ``context_terms`` terms of it, and every such pair is judged, also if only one text
+    shows it. A revealing term is changed throughout each document in which it
     stands near the entity. Documents without an identifier are never changed.
 
     A null text comes back empty. Overlapping spans are all reported and masked as one, under the kind that
@@ -60,7 +58,7 @@ def sanitise(
     )
     contexts = store(near, "contexts")
 
-    revealing = sized(store(disclosures(texts, contexts, min_texts).where(F.col("disclosure") >= threshold), "risks"))
+    revealing = sized(store(disclosures(texts, contexts).where(F.col("disclosure") >= threshold), "risks"))
     found = contexts.select("doc_id", "entity", F.explode("terms").alias("term")).join(revealing, ["entity", "term"])
     to_change = found.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, spans: {_SPANS}>")
@@ -69,11 +67,10 @@ def sanitise(
     return clean.unionByName(changed.select("doc_id", "new.text", "new.spans", "carried"))
 
 
-def disclosures(texts: DataFrame, contexts: DataFrame, min_texts: int) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the pairs that co-occur in at least ``min_texts`` texts."""
-    pairs = contexts.select("digest", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count("*").alias("n_both"), F.count_distinct("digest").alias("n_texts"))
-    pairs = store(pairs.where(F.col("n_texts") >= min_texts), "co-occurrences")
+def disclosures(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``entity``, ``term`` and ``disclosure`` of the pairs that co-occur."""
+    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
+    pairs = store(pairs.agg(F.count("*").alias("n_both")), "co-occurrences")
     wanted = sized(store(pairs.select("term").distinct(), "terms"))
     tallies = texts.select("text").mapInArrow(_term_tallies, "term string, n_docs long").join(wanted, "term", "semi")
     terms = tallies.groupBy("term").agg(F.sum("n_docs").alias("n_term"))

@@ -72,13 +72,16 @@ def text_of(rows: list[dict], doc_id: int) -> str:
 
 
 def test_revealing_terms_are_generalised_or_removed(sanitised):
-    # Both terms occur only beside the address. "dep" begins a common word as well, and "zyx" does not.
-    assert text_of(sanitised, 1) == "The dep*’s desk, [REMOVED]: [EMAIL]"
-    assert text_of(sanitised, 2) == "Write to the DEP* of [REMOVED] at [EMAIL]"
+    # The changed terms occur only with the address. "dep" and "des" begin other words as well, and "zyx" does not.
+    assert text_of(sanitised, 1) == "The dep*’[REMOVED] des*, [REMOVED]: [EMAIL]"
+    assert text_of(sanitised, 2) == "[REMOVED] to the DEP* of [REMOVED] at [EMAIL]"
 
 
-def test_copies_of_one_text_are_no_evidence(sanitised):
-    assert text_of(sanitised, 3) == text_of(sanitised, 4) == "The quvelle sent [CARD] from [IP]"
+def test_terms_of_an_identifier_in_only_one_text_are_judged(spark, sanitised):
+    assert text_of(sanitised, 3) == text_of(sanitised, 4) == "The [REMOVED] sen* [CARD] fro* [IP]"
+    # The name and the address are made up for the test.
+    rows = [(0, "write to Quvelle at q@example.org"), *((n, "write to us at home") for n in range(1, 32))]
+    assert by_id(sanitise(documents(spark, rows)))[0]["text"] == "write to [REMOVED] at [EMAIL]"
 
 
 def test_overlapping_spans_are_masked_as_one(sanitised):
