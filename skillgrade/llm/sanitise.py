@@ -11,9 +11,7 @@ documents. Terms are runs of letters and digits, in lower case.
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from skillgrade.llm.arrays import Texts, binary_column, changes, chunks, owners, ranges, true_runs
 from skillgrade.llm.corpus import id_and_text, read_corpus_table, sized, store
 from skillgrade.llm.identifiers import KINDS, find_identifiers
+from skillgrade.operators.groups import join_salted, with_group_totals
 from skillgrade.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -33,18 +32,18 @@ _STEM_LETTERS = 3
 _TERMS_PER_FLUSH = 1 << 19
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_CONTENTS = "digest long, copies long, entities array<string>, terms array<string>"
 # Every identifier contains one of these, so other texts need no closer look.
 _MAY_IDENTIFY = r"@[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]|[0-9]([ -]?[0-9]){15}|\+[0-9]"
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, context_terms: int = 25, carry: Sequence[str] = ()) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.9, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the sanitised ``text``, its ``spans``, and a struct ``carried`` of the columns in ``carry``.
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points of the original text. The kinds are those
-    of the identifiers, then ``generalised`` and ``removed``. A term co-occurs with an entity if it stands within
-    ``context_terms`` terms of it, and every such pair is judged, also if only one text
-    shows it. A revealing term is changed throughout each document in which it
-    stands near the entity. Documents without an identifier are never changed.
+    of the identifiers, then ``generalised`` and ``removed``. A term co-occurs with an entity wherever one document
+    holds both, and the pair is judged even if only one text shows it. A revealing term is changed throughout every
+    document that holds the entity. Documents without an identifier are never changed.
 
     A null text comes back empty. Overlapping spans are all reported and masked as one, under the kind that
     starts first. Rows without ``doc_id`` are left out, repeated rows are each counted and returned, other
@@ -52,34 +51,55 @@ def sanitise(docs: DataFrame, threshold: float = 0.9, context_terms: int = 25, c
     """
     texts = id_and_text(docs, F.struct("doc_id", *carry).alias("carried"))
     has_identifier = F.arrow_udf(_has_identifier, "boolean")("text")
-    exposed = store(texts.where(has_identifier), "exposed")
-    near = exposed.select("doc_id", "text", F.xxhash64("text").alias("digest")).mapInArrow(
-        partial(_contexts, context_terms), "doc_id long, digest long, entity string, terms array<string>"
-    )
-    contexts = store(near, "contexts")
+    exposed = store(texts.where(has_identifier).withColumn("digest", F.xxhash64("text")), "exposed")
+    distinct = exposed.groupBy("digest", "text").agg(F.count("*").alias("copies"))
+    contents = store(distinct.mapInArrow(_contents, _CONTENTS), "contents")
 
-    revealing = sized(store(disclosures(texts, contexts).where(F.col("disclosure") >= threshold), "risks"))
-    found = contexts.select("doc_id", "entity", F.explode("terms").alias("term")).join(revealing, ["entity", "term"])
-    to_change = found.groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
+    to_change = store(_revealing_terms(texts, contents, threshold), "risks")
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, spans: {_SPANS}>")
-    changed = exposed.join(to_change, "doc_id", "left").withColumn("new", rewrite("text", "terms"))
+    changed = join_salted(exposed, to_change, ["digest"], ["doc_id"], "left")
+    changed = changed.withColumn("new", rewrite("text", "terms"))
     clean = texts.where(~has_identifier).select("doc_id", "text", F.array().cast(_SPANS).alias("spans"), "carried")
     return clean.unionByName(changed.select("doc_id", "new.text", "new.spans", "carried"))
 
 
-def disclosures(texts: DataFrame, contexts: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the pairs that co-occur."""
-    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    pairs = store(pairs.agg(F.count("*").alias("n_both")), "co-occurrences")
-    wanted = sized(store(pairs.select("term").distinct(), "terms"))
-    tallies = texts.select("text").mapInArrow(_term_tallies, "term string, n_docs long").join(wanted, "term", "semi")
-    terms = tallies.groupBy("term").agg(F.sum("n_docs").alias("n_term"))
-    entities = contexts.groupBy("entity").agg((F.count("*") / texts.count()).alias("p_entity"))
+def _revealing_terms(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """Per ``digest``, the ``terms`` of that text whose disclosure of one of its entities reaches ``threshold``."""
+    n_docs = max(texts.count(), 1)
+
+    def may_reveal(most_shared: str) -> Column:
+        # Solved from the formula: a more frequent term misses the threshold even if it shares so many documents.
+        return F.col("n_term") <= F.ceil(n_docs * F.pow(F.col(most_shared) / n_docs, threshold))
+
+    uses = contents.select("digest", "copies", F.explode("terms").alias("term"))
+    rare = store(_term_counts(texts, uses).where(may_reveal("n_exposed")).drop("n_exposed"), "rare-terms")
+    pairs = uses.join(rare, "term").join(_entity_classes(contents), "digest").where(may_reveal("n_entity"))
+    pairs = store(pairs, "co-occurrences")
+    counted = pairs.groupBy("holders", "term", "n_entity", "n_term").agg(F.sum("copies").alias("n_both"))
 
-    information = -F.log("p_entity")
+    information = -F.log(F.col("n_entity") / n_docs)
     mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    return pairs.join(terms, "term").join(entities, "entity").select("entity", "term", disclosure.alias("disclosure"))
+    found = pairs.join(counted.where(disclosure >= threshold), ["holders", "term"], "semi")
+    return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
+
+
+def _term_counts(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each ``term`` of ``uses`` with ``n_term``, its number of documents, and ``n_exposed``, those with an entity."""
+    wanted = store(uses.groupBy("term").agg(F.sum("copies").alias("n_exposed")), "terms")
+    tallies = texts.select("text").mapInArrow(_term_tallies, "term string, n_docs long").join(sized(wanted), "term")
+    return tallies.groupBy("term", "n_exposed").agg(F.sum("n_docs").alias("n_term"))
+
+
+def _entity_classes(contents: DataFrame) -> DataFrame:
+    """Per ``digest``, its entities as ``holders``, a hash of the texts that hold one, and ``n_entity`` documents.
+
+    Entities in exactly the same texts have the same disclosures, so a long list of addresses is judged as one.
+    """
+    held = contents.select("digest", "copies", F.explode("entities").alias("entity"))
+    measures = {"n_entity": F.sum("copies"), "holders": F.bit_xor("digest")}
+    totals = with_group_totals(held, ["entity"], measures, ["digest"], holders=F.bit_xor)
+    return totals.select("digest", "holders", "n_entity").distinct()
 
 
 def _has_identifier(texts: pa.Array) -> pa.Array:
@@ -106,27 +126,16 @@ def _terms_outside(text: str, identifiers: list[tuple]) -> tuple[list[tuple[int,
     return places, _lowered([text[start:end] for start, end in places])
 
 
-def _contexts(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each entity of each text, with the distinct terms near it and their generalisations."""
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct entities, and all its terms and their generalisations as ``_term_tallies`` counts them."""
     for chunk in chunks(batches):
-        rows, entities, neighbours = [], [], []
-        for row, text in enumerate(chunk["text"].to_pylist()):
-            identifiers, near = list(find_identifiers(text)), {}
-            places, terms = _terms_outside(text, identifiers)
-            for _, start, end, entity in identifiers:
-                first, last = bisect_left(places, (start,)), bisect_right(places, (end,))
-                near.setdefault(entity, set()).update(terms[max(first - reach, 0) : last + reach])
-            rows += [row] * len(near)
-            entities += near
-            neighbours += ([*own, *set(map(_stem, own))] for own in near.values())
-        yield pa.record_batch(
-            [
-                *chunk.select(["doc_id", "digest"]).take(pa.array(rows, pa.int64())).columns,
-                pa.array(entities, pa.string()),
-                pa.array(neighbours, pa.list_(pa.string())),
-            ],
-            ["doc_id", "digest", "entity", "terms"],
-        )
+        entities, terms = [], []
+        for text in chunk["text"].to_pylist():
+            own = set(_lowered(list(set(_TERM.findall(text)))))
+            entities.append(list({entity for *_, entity in find_identifiers(text)}))
+            terms.append([*own, *set(map(_stem, own))])
+        lists = (pa.array(column, pa.list_(pa.string())) for column in (entities, terms))
+        yield pa.record_batch([chunk["digest"], chunk["copies"], *lists], ["digest", "copies", "entities", "terms"])
 
 
 def _in_term(data: np.ndarray) -> np.ndarray:

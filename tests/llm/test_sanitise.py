@@ -2,7 +2,9 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from math import log
 
 import pyarrow as pa
 import pytest
@@ -112,5 +114,37 @@ def test_spans_of_the_sample_corpus(spark, medium_dir):
         assert [row[f"n_{kind}"] for kind in PLAIN] == [sum(span[0] == kind for span in spans) for kind in PLAIN]
 
 
+def test_a_name_far_from_its_address_is_masked_in_every_text(spark):
+    # The name and the address are made up for the test. Some texts hold the name only within the address.
+    filler = "and so on " * 20
+    rows = [(n, f"Zyxworth {filler * n}zyxworth@example.org") for n in range(6)]
+    rows += [(n, f"{filler * n}zyxworth@example.org") for n in range(6, 20)]
+    found = by_id(sanitise(documents(spark, [*rows, *((n, filler) for n in range(20, 200))])))
+    assert [found[n]["text"] for n in range(6)] == [f"[REMOVED] {filler * n}[EMAIL]" for n in range(6)]
+
+
+def test_changed_terms_are_those_of_judging_all_pairs(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    texts = {doc.doc_id: doc.text for doc in docs.collect()}
+    places = {key: {m.span(): m[0].lower() for m in re.finditer(r"[^\W_]+", text)} for key, text in texts.items()}
+    entities = {key: {found[3] for found in find_identifiers(text)} for key, text in texts.items()}
+    n_term = Counter(term for own in places.values() for term in set(own.values()))
+    n_entity = Counter(entity for own in entities.values() for entity in own)
+    n_both = Counter((entity, term) for key in texts for entity in entities[key] for term in set(places[key].values()))
+
+    def reveals(term: str, entity: str) -> bool:
+        return 1 + log(n_both[entity, term] / n_term[term]) / log(len(texts) / n_entity[entity]) >= 0.9
+
+    expected = {
+        (key, start, end)
+        for key, text in texts.items()
+        for (start, end), term in places[key].items()
+        if any(reveals(term, entity) for entity in entities[key])
+        and not any(first < end and start < last for _, first, last in plain_spans(text))
+    }
+    spans = sanitise(docs).selectExpr("doc_id", "inline(spans)").collect()
+    assert {(span.doc_id, span.start, span.end) for span in spans if span.kind not in PLAIN} == expected != set()
+
+
 def test_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
