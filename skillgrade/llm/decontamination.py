@@ -73,6 +73,42 @@ def _windows(canonical: DataFrame, widths: Column, last_start: int | None = None
     return _sliced(rows, F.col("at"), F.col("width"))
 
 
+def _is_fixed(token: Column) -> Column:
+    return ~token.isin(_NUMBER, _UNIT, _NAME)
+
+
+def _template_windows(items: DataFrame, window: int, min_words: int) -> DataFrame:
+    """Like ``_windows`` for the template view, with each window lengthened until it holds ``min_words`` fixed words.
+
+    It grows in every shortest way, to the left, the right or both, so a partial copy is covered to both its ends.
+    An item with too few fixed words is one window.
+    """
+    n_tokens, fixed = F.size("template"), F.col("fixed")
+    width = F.least(F.lit(window), n_tokens)
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("at"), (end - start).alias("width"))
+
+    def lengthened(at: Column) -> Column:
+        n_inside = F.size(F.filter(F.slice("template", at + 1, width), _is_fixed))
+        n_before = F.size(F.filter(fixed, lambda place: place < at))
+        lowest = F.greatest(n_before + n_inside - min_words, F.lit(0))
+        grown = F.transform(
+            F.sequence(lowest, F.least(n_before, F.size(fixed) - min_words)),
+            lambda first: span(F.least(at, fixed[first]), F.greatest(at + width, fixed[first + (min_words - 1)] + 1)),
+        )
+        return (
+            F.when(n_inside >= min_words, F.array(span(at, at + width)))
+            .when(F.size(fixed) >= min_words, grown)
+            .otherwise(F.array(span(F.lit(0), n_tokens)))
+        )
+
+    places = F.filter(F.sequence(F.lit(0), n_tokens - 1), lambda place: _is_fixed(F.get("template", place)))
+    spans = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n_tokens - width), lengthened)))
+    rows = items.withColumn("fixed", _once(places)).select(*items.columns, n_tokens.alias("n_tokens"), F.inline(spans))
+    return _sliced(rows, F.col("at"), F.col("width")).withColumns({"view": F.lit(1), "window": F.xxhash64("template")})
+
+
 def _seeded_stretches(canonical: DataFrame, seeds: DataFrame, seed: int, stride: int, longest: int) -> DataFrame:
     """The stretches of documents, from ``base``, in which one of the next ``stride`` windows may match.
 
@@ -90,19 +126,20 @@ def _window_hits(docs: DataFrame, benchmark: DataFrame, window: int, min_words:
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text")).distinct()
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"), "text")
     items = _canonical(items, "item").where(F.size("tokens") >= min_words)
-    index = _windows(items, F.array(F.least(F.lit(window), F.size("tokens"))))
-    n_words = F.size(F.filter("template", lambda token: ~token.isin(_NUMBER, _UNIT, _NAME)))
-    index = store(index.where((F.col("view") == 0) | (n_words >= min_words)), "benchmark-windows")
+    literal = _windows(items, F.array(F.least(F.lit(window), F.size("tokens")))).where("view = 0")
+    index = store(literal.unionByName(_template_windows(items, window, min_words)), "benchmark-windows")
 
     widths = index.agg(F.collect_set("width")).first()[0] or [window]
     seed = min(*widths, _SEED_TOKENS)
     stride = min(widths) - seed + 1
     seeds = store(_windows(items, F.lit([seed])).select("window").distinct(), "benchmark-seeds")
-    stretches = _seeded_stretches(_canonical(id_and_text(docs), "doc_id"), seeds, seed, stride, window)
+    stretches = _seeded_stretches(_canonical(id_and_text(docs), "doc_id"), seeds, seed, stride, max(widths))
     windows = _windows(stretches, F.lit(widths), stride - 1)
     windows = windows.selectExpr("doc_id", "base + at AS at", "view", "window", "tokens AS new")
     index = sized(index).withColumnsRenamed({"at": "item_at", "tokens": "old"})
-    return windows.join(index, ["view", "window"])
+    # Slots alone say nothing: "Who is Ada Lovelace" and "This is New York" have the same template.
+    n_unchanged = F.size(F.filter(F.arrays_zip("old", "new"), lambda pair: pair.old == pair.new))
+    return windows.join(index, ["view", "window"]).where(n_unchanged >= F.least("width", F.lit(min_words)))
 
 
 def _union(column: Column | str) -> Column:
@@ -121,7 +158,9 @@ def benchmark_matches(
 
     Matching windows of ``window`` tokens must cover ``min_tokens`` tokens of the item, or all of a shorter
     one. ``coverage`` is the share covered, and ``reparameterised`` says whether a slot holds another value.
-    A template window needs ``min_words`` tokens that are not slots, and shorter items match nothing.
+    A template window is lengthened, up to the whole item, until it holds ``min_words`` tokens that are not slots.
+    A copy of an item with fewer must leave that many tokens unchanged, slots included. Items of fewer than
+    ``min_words`` tokens match nothing.
     """
     hits = _window_hits(docs, benchmark, window, min_words)
     slots = F.filter(F.arrays_zip("template", "old", "new"), lambda slot: slot.template != slot.old)

@@ -66,6 +66,32 @@ def test_lookalike_is_left_alone(verdicts, case, name):
     assert not any(verdicts[10 * case + shift]["contaminated"] for shift in range(5))
 
 
+def test_copies_of_questions_that_are_mostly_slots(spark):
+    train = "A train travels {} km in {} hours. How many km does it travel in {} hours?"
+    run = "{} runs {} km in {} minutes. How many km in {} minutes?"
+    convert = "Convert {} km to miles and {} kg to pounds"
+    series = "first read {} {} {} {} {} then add them to {} {} {} {} {} and stop there"
+    items = [train.format(120, 2, 5), run.format("Tom", 5, 20, 60), convert.format(5, 3), series.format(*range(10))]
+    cases = [
+        (train.format(300, 4, 7), 0, 1.0),
+        (run.format("Noor", 8, 30, 90), 1, 1.0),
+        (convert.format(12, 40), 2, 1.0),
+        (" ".join(series.format(*range(20, 30)).split()[2:-3]), 3, 14 / 19),
+        ("Noor runs 8 km in 30 minutes. How many miles in 2 hours?", None, 0.0),
+        (" ".join(map(str, range(50, 80))), None, 0.0),
+        ("This is New York", None, 0.0),
+    ]
+    rng, texts, expected = random.Random(9), {}, {}
+    for case, (text, *verdict) in enumerate(cases):
+        for shift in range(5):
+            texts[10 * case + shift] = f"{prose(rng, shift)} {text} {prose(rng, shift % 2 * 30)}"
+            expected[10 * case + shift] = verdict
+    known = benchmark(spark, enumerate([*items, "Who is Ada Lovelace"]))
+    found = by_id(find_contamination(documents(spark, texts.items()), known))
+    assert sum(row["reparameterised"] for row in found.values()) == 20
+    assert {key: [row["item_id"], row["coverage"]] for key, row in found.items()} == expected
+
+
 def test_odd_rows(verdicts, texts):
     assert set(verdicts) == set(texts)
     assert (verdicts[0]["n_items"], verdicts[999]["n_items"], verdicts[999]["coverage"]) == (2, 1, 1.0)
