@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgrade.operators.groups import join_salted, top_per_group
+from skillgrade.operators.groups import join_salted, shared, top_per_group
 from skillgrade.sources.workspace import materialize
 
 
@@ -15,8 +15,9 @@ def nearest_sets(members: DataFrame, k: int, threshold: float, bands: int = 20,
 
     Members with equal sets are searched for once. In each of the MinHash ``bands`` a set falls into the bucket
     of its least hash, and a bucket of more than ``crowd`` sets is split by the next hash, as often as it takes.
-    No set is dropped, and each is compared with at most ``bands * crowd`` others. Unless closer sets crowd in,
-    a pair of similarity ``s`` is missed with probability ``(1 - s) ** bands``.
+    A split can part a set from all its neighbours, so it also meets ``crowd + 1`` sets of its last crowded bucket,
+    drawn anew in each band. Each set is thus compared with at most ``2 * bands * crowd`` others. Unless other sets
+    crowd in, a pair of similarity ``s`` is missed with probability ``(1 - s) ** bands``.
     """
     sets = materialize(_distinct_sets(members, k + 1), "sets")
     best = _best(bucket_pairs(sets, bands, crowd), sets, k + 1, threshold).join(sets, "id").select("items", "best")
@@ -37,17 +38,23 @@ def bucket_pairs(sets: DataFrame, bands: int, crowd: int) -> DataFrame:
     """The distinct ``id`` and ``other_id`` of different or equal sets that share a bucket.
 
     A bucket of ``depth`` d holds the sets with the same d least hashes. One step past its size a set is alone.
+    A set meets all of its first roomy bucket, and those gathered for the crowded ``parent`` of that bucket.
     """
     hashes = "sort_array(transform(items, item -> xxhash64(band, item))) AS hashes"
     banded = sets.hint("rebalance").selectExpr("id", "items", f"explode(sequence(1, {bands})) AS band")
     paths = banded.selectExpr("id", "band", hashes).selectExpr("*", "explode(sequence(1, size(hashes) + 1)) AS depth")
-    paths = paths.selectExpr("id", "band", "depth", "xxhash64(depth, slice(hashes, 1, depth)) AS bucket")
+    bucket = "xxhash64(depth, slice(hashes, 1, depth)) AS bucket"
+    parent = "xxhash64(depth - 1, slice(hashes, 1, depth - 1)) AS parent"
+    paths = paths.selectExpr("id", "depth", bucket, parent)
 
     # One row more than a bucket may hold shows that it is crowded, so a large one is never gathered.
-    tried = top_per_group(paths, ["bucket"], ["id"], crowd + 1, "place").groupBy("bucket", "band", "depth")
-    roomy = tried.agg(F.collect_list("id").alias("ids")).where(F.size("ids") <= crowd)
-    widest = roomy.withColumn("id", F.explode("ids")).groupBy("id", "band").agg(F.min_by("ids", "depth").alias("ids"))
-    return widest.select("id", F.explode("ids").alias("other_id")).distinct()
+    tried = top_per_group(paths, ["bucket"], [F.xxhash64("bucket", "id"), "id"], crowd + 1, "place")
+    buckets = shared(tried.groupBy("bucket", "parent", "depth").agg(F.collect_list("id").alias("ids")))
+    crowded = buckets.where(F.size("ids") > crowd).selectExpr("bucket AS parent", "ids AS near")
+    roomy = buckets.where(F.size("ids") <= crowd).join(crowded, "parent", "left")
+    widest = roomy.where("depth = 1 OR near IS NOT NULL")
+    met = widest.selectExpr("explode(ids) AS id", "array_union(ids, coalesce(near, ids)) AS others")
+    return met.select("id", F.explode("others").alias("other_id")).distinct()
 
 
 def _best(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:

@@ -154,6 +154,14 @@ def test_crowded_buckets_are_split_and_still_give_near_neighbours(spark):
     assert sum(row[-1] for row in found) >= 0.92 * sum(row[-1] for row in true)
 
 
+@pytest.mark.parametrize("n_variants", [100, 300])
+def test_variants_of_a_common_core_all_get_neighbours(spark, n_variants):
+    sets = {f"m{number}": {*range(8), 100 + number} for number in range(n_variants)}
+    found, true = _neighbours(spark, sets), plain.nearest(sets, 5, 0.5)
+    assert len(found) == len(true)
+    assert sorted((row[0], *row[2:]) for row in found) == sorted((row[0], *row[2:]) for row in true)
+
+
 @pytest.mark.parametrize("n_unrelated", [0, 200])
 def test_neighbours_do_not_depend_on_unrelated_members(spark, n_unrelated):
     sets = {"a": set(range(70)), "b": set(range(1, 71)), "c": set(range(100, 112)), "d": set(range(100, 109))}
