@@ -64,9 +64,10 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[i
 class ParagraphRules:
     """What counts as a repeated paragraph.
 
-    A paragraph is a line of at least ``min_words`` words. Two are alike if their sets of ``width``-word shingles
-    reach the Jaccard ``threshold``, and such a pair collides with a probability of at least ``recall``. Any
-    repeated passage of more than ``passage_words`` words holds a whole excerpt of ``excerpt_words``.
+    A paragraph is a line of at least ``min_words`` words, or a run of consecutive shorter lines that together have
+    so many. Two are alike if their sets of ``width``-word shingles reach the Jaccard ``threshold``, and such a pair
+    collides with a probability of at least ``recall``. Any repeated passage of more than ``passage_words`` words
+    holds a whole excerpt of ``excerpt_words``.
     """
 
     width: int = 5
@@ -164,7 +165,7 @@ class _Chunk:
         self.rules, self.texts = rules, Texts(docs["text"])
         word_starts, word_ends, words = self.texts.words()
 
-        starts, ends = true_runs(self.texts.data != ord("\n"), self.texts.bounds)
+        starts, ends = self._joined_lines(word_starts)
         first = np.searchsorted(word_starts, starts)
         n_words = np.diff(first, append=len(words))
         is_long = n_words >= rules.min_words
@@ -175,6 +176,15 @@ class _Chunk:
         first, self.excerpt_digests = self._excerpts(words, bounds_of(self.texts.count(word_starts)))
         self.excerpt_starts, self.excerpt_ends = word_starts[first], word_ends[first + rules.excerpt_words - 1]
 
+    def _joined_lines(self, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each long line, and of each run of short lines in a text. Blank lines end no run."""
+        starts, ends = true_runs(self.texts.data != ord("\n"), self.texts.bounds)
+        n_words = np.diff(np.searchsorted(word_starts, starts), append=len(word_starts))
+        starts, ends, n_words = (values[n_words > 0] for values in (starts, ends, n_words))
+        is_long = n_words >= self.rules.min_words
+        begins = is_long | np.roll(is_long, 1) | changes(np.searchsorted(self.texts.bounds, starts, "right"))
+        return starts[begins], ends[np.roll(begins, -1)]
+
     def _bands(self) -> np.ndarray:
         n_bands, n_rows = tune_bands(self.rules.threshold, self.rules.recall)
         multipliers = np.random.default_rng(0).integers(1 << 32, size=(n_bands, n_rows), dtype=np.uint32) | 1

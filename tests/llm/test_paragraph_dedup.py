@@ -80,5 +80,20 @@ def test_a_passage_goes_whole_whatever_its_spacing_and_place(spark):
     assert {key: row["text"] for key, row in by_id(found).items()} == expected
 
 
+def test_an_edited_passage_in_short_lines_is_one_paragraph(spark):
+    rng = random.Random(16)
+    passage = prose(rng, 27)
+    texts = {0: f"{passage} ending"}
+    expected = dict(texts)
+    for key in range(1, 13):
+        words = f"{passage} ending{key}".split()
+        lines = ["\n", "\n\n", "\n \n"][key % 3].join(" ".join(words[at : at + key]) for at in range(0, 28, key))
+        before, after = (f"{prose(rng, 40)}\n", f"\n{prose(rng, 40)}") if key > 6 else ("", "")
+        texts[key], expected[key] = before + lines + after, before + after
+
+    found = remove_repeated_paragraphs(documents(spark, texts.items()))
+    assert {key: row["text"] for key, row in by_id(found).items()} == expected
+
+
 def test_empty_table(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
