@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,9 +32,10 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently and return their results in order.
 
     All of them end before the first failure is raised, so nothing keeps writing behind the caller.
+    Their scratch tables belong to the caller's step.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -1,11 +1,16 @@
 """Scratch space in the cluster's shared checkpoint folder.
 
-What is written here outlives any executor. Iterative jobs release each pass once the next is stored.
-Expire the rest of the folder with the same retention policy as Spark's own checkpoints.
+What is written here outlives any executor, but not the step that needs it. A table belongs to the innermost
+``scratch`` block or ``scoped`` function, and is removed when that ends unless the step's result still reads it.
+Then it passes to the block around it. Outside every block a table stays, like one of Spark's own checkpoints.
 """
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import fields, is_dataclass
+from functools import wraps
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -16,9 +21,72 @@ from skillgrade.sources.state import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+
+class Scratch:
+    """The tables that ``materialize`` has made for one step, by the unique names of their folders."""
+
+    def __init__(self, outer: "Scratch | None" = None):
+        self._outer = outer
+        self._tables: dict[str, Folder] = {}
+
+    def add(self, root: Folder, name: str) -> None:
+        self._tables[name] = root
+
+    def keep[Result](self, result: Result) -> Result:
+        """Let the tables outlive this step that ``result`` reads: a DataFrame, or a tuple or dataclass of some."""
+        for name in self._read_by(result):
+            root = self._tables.pop(name)
+            if self._outer:
+                self._outer.add(root, name)
+        return result
+
+    def sweep(self, *needed: DataFrame) -> None:
+        """Remove this step's tables now, except those that the ``needed`` frames read."""
+        for name in set(self._tables) - self._read_by(needed):
+            self._tables.pop(name).remove(name)
+
+    def _read_by(self, result: Any) -> set[str]:
+        frames = _frames_in(result) if self._tables else ()
+        return {file.split("/")[-2] for frame in frames for file in frame.inputFiles()} & set(self._tables)
+
+
+_STEP: ContextVar[Scratch | None] = ContextVar("step", default=None)
 _MADE_HERE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
+def _frames_in(value: Any) -> Iterator[DataFrame]:
+    if isinstance(value, DataFrame):
+        yield value
+    elif isinstance(value, tuple | list):
+        for part in value:
+            yield from _frames_in(part)
+    elif is_dataclass(value):
+        yield from _frames_in([getattr(value, field.name) for field in fields(value)])
+
+
+@contextmanager
+def scratch() -> Iterator[Scratch]:
+    """A block whose scratch tables are removed when it ends or fails, except those it was told to ``keep``."""
+    step = Scratch(_STEP.get())
+    token = _STEP.set(step)
+    try:
+        yield step
+    finally:
+        _STEP.reset(token)
+        step.sweep()
+
+
+def scoped[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make a function leave only those scratch tables behind that its result reads."""
+
+    @wraps(job)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        with scratch() as step:
+            return step.keep(job(*arguments, **options))
+
+    return run
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -31,10 +99,23 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for output that stays."""
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
+def new_table_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for the files of one unpartitioned scratch table, which belongs to the current step."""
+    path = new_folder(spark, purpose)
+    if step := _STEP.get():
+        step.add(*_root_and_name(spark, path))
+    return path
+
+
+def _root_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    root, _, name = path.rpartition("/")
+    return Folder(spark, root), name
+
+
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as read from there."""
     rows.write.partitionBy(*partition_by).parquet(path)
@@ -43,16 +124,16 @@ def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFr
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to the shared folder."""
-    path = new_folder(rows.sparkSession, purpose)
+    path = new_table_folder(rows.sparkSession, purpose)
     stored = save(rows, path)
     _MADE_HERE[stored] = path
     return stored
 
 
 def release(stored: DataFrame) -> None:
-    """Remove the folder of a table that ``materialize`` returned in this run and that nothing reads any more."""
-    parent, _, name = _MADE_HERE.pop(stored).rpartition("/")
-    Folder(stored.sparkSession, parent).remove(name)
+    """Remove a table that ``materialize`` returned in this run and that nothing reads any more, ahead of its step."""
+    root, name = _root_and_name(stored.sparkSession, _MADE_HERE.pop(stored))
+    root.remove(name)
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
