@@ -7,7 +7,8 @@ go through Arrow's file systems.
 
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 from itertools import batched
 from operator import methodcaller
 from typing import BinaryIO
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.state import Folder
+from skillgrade.sources.workspace import new_table_folder
 
 send_with_tasks(__name__)
 
@@ -103,19 +105,60 @@ def _files_below(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
         yield from [entry] if entry.is_file else _files_below(system, entry.path)
 
 
+def files_in(qualified: str) -> Iterator[fs.FileInfo]:
+    """The files but drafts that lie directly in a folder."""
+    return (entry for entry in _entries(*_locate(qualified)) if entry.is_file and not _is_draft(entry.path))
+
+
+def _is_draft(path: str) -> bool:
+    return bool(_DRAFT.fullmatch(path.rpartition("/")[2]))
+
+
+def _listed(qualified: str, files: Sequence[tuple[str, int | None, datetime | int | None]]) -> pa.RecordBatch:
+    rows = ((f"{qualified}/{name}", name, size, moment) for name, size, moment in files)
+    return pa.record_batch([list(column) for column in zip(*rows)], schema=pa.schema(_LISTING_TYPES))
+
+
+def _facts(entry: fs.FileInfo, root: str) -> tuple[str, int | None, datetime | None]:
+    return entry.path.removeprefix(f"{root}/"), entry.size if entry.is_file else None, entry.mtime
+
+
+def describe_files(qualified: str, names: Sequence[str]) -> pa.RecordBatch:
+    """Rows of ``LISTING`` for some names in a folder. The size is null where there is no such file."""
+    system, root = _locate(qualified)
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"{qualified} cannot be reached")
+    return _listed(qualified, [_facts(entry, root) for entry in system.get_file_info([f"{root}/{n}" for n in names])])
+
+
 def list_files(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
     """Every file but drafts in a folder, with its full ``path`` and relative ``name``; none if it is absent.
 
-    One task lists the top level. Subfolders are dealt out to other tasks, which go through one folder at a time.
+    However large the folder is, no process holds more than one page of its entries.
     """
-    qualified = Folder(spark, folder).uri
+    location = Folder(spark, folder)
+    lister = _list_mounted if location.uri.startswith("file:") else _list_remote
+    return lister(spark, location, recursive)
+
+
+def _list_remote(spark: SparkSession, folder: Folder, recursive: bool) -> DataFrame:
+    """Follow the store's own pages through Hadoop's client, and add each to a scratch table as it comes."""
+    pages = new_table_folder(spark, "listing")
+    Folder(spark, pages).create()
+    found = folder.walk(recursive) if folder.exists() else ()
+    files = ((name, size, 1000 * millis) for name, size, millis in found if not _is_draft(name))
+    for page in batched(files, _FILES_PER_BATCH):
+        spark.createDataFrame(pa.table(_listed(folder.uri, page))).coalesce(1).write.mode("append").parquet(pages)
+    return spark.read.schema(LISTING).parquet(pages)
+
+
+def _list_mounted(spark: SparkSession, folder: Folder, recursive: bool) -> DataFrame:
+    """One task streams the top level. Subfolders are dealt out to other tasks, which stream them in turn."""
+    qualified = folder.uri
 
     def as_rows(entries: Iterator[fs.FileInfo], root: str) -> Iterator[pa.RecordBatch]:
-        for files in batched((entry for entry in entries if not _DRAFT.fullmatch(entry.base_name)), _FILES_PER_BATCH):
-            names = [file.path.removeprefix(f"{root}/") for file in files]
-            paths = [f"{qualified}/{name}" for name in names]
-            columns = [paths, names, [file.size if file.is_file else None for file in files], [f.mtime for f in files]]
-            yield pa.record_batch(columns, schema=pa.schema(_LISTING_TYPES))
+        files = (_facts(entry, root) for entry in entries if not _is_draft(entry.path))
+        return (_listed(qualified, page) for page in batched(files, _FILES_PER_BATCH))
 
     def top_level(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _locate(qualified)

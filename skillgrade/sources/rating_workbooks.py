@@ -72,13 +72,18 @@ class Inbox:
         listing = list_files(spark, folder, recursive=True)
         if only is not None:
             listing = listing.join(only.selectExpr("source_file AS name"), "name", "left_semi")
+        return cls.of(listing, sheets, with_rows)
+
+    @classmethod
+    def of(cls, listing: DataFrame, sheets: Sequence[SheetSpec] = RATING_SHEETS, with_rows: bool = True) -> "Inbox":
+        """Read the inputs among some rows of ``list_files``."""
         files, listed = materialize_measured(listing, "files", size=F.sum(F.when(is_input("name"), F.col("n_bytes"))))
         inputs = spread(files.where(is_input("name")).withColumnRenamed("name", "source_file"), listed["size"])
         unusable = F.count_if(F.col("status") != OK)
         scan = scan_workbooks(inputs, sheets, with_rows)
         records, found = materialize_measured(scan.records, "cells", unusable=unusable)
         if found["unusable"]:
-            log.warning("%d workbooks in %s are unusable", found["unusable"], folder)
+            log.warning("%d workbooks are unusable", found["unusable"])
         return cls(files, WorkbookScan(records))
 
     def ratings(self, sheets: Sequence[SheetSpec] = RATING_SHEETS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Small pieces of job state on the same storage as the tables, through Spark's Hadoop client."""
 
 import json
+from collections.abc import Callable, Iterator
 from typing import Any
 from uuid import uuid4
 
@@ -27,6 +28,13 @@ class Folder:
         matches = self._system.globStatus(self._child(pattern)) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.uri}/") for match in matches)
 
+    def walk(self, recursive: bool) -> Iterator[tuple[str, int, int]]:
+        """Relative path, size and time of change in milliseconds of each file, fetched as the store pages them."""
+        files = self._system.listFiles(self._new_path(self.uri), recursive)
+        while files.hasNext():
+            file = files.next()
+            yield file.getPath().toString().removeprefix(f"{self.uri}/"), file.getLen(), file.getModificationTime()
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
@@ -49,6 +57,18 @@ class Folder:
             stream.write(json.dumps(value, indent=1, sort_keys=True).encode())
         finally:
             stream.close()
+        self._publish(draft, name)
+
+    def create_folder(self, name: str, write: Callable[[str], object]) -> None:
+        """Let ``write`` fill a new subfolder at the path it is given. Readers see the folder only once it is whole."""
+        draft = f".{uuid4().hex}.draft"
+        try:
+            write(f"{self.uri}/{draft}")
+            self._publish(self._child(draft), name)
+        finally:
+            self.remove(draft)
+
+    def _publish(self, draft: object, name: str) -> None:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another job")
 

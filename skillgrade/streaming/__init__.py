@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored results current as ratings, requests and workbooks arrive.
 
-Nothing is ever too late to count, so no state could be evicted by a watermark. The jobs therefore keep
-their state in the result tables, and store each batch's number in the same step as its rows, which
-makes a batch that is replayed after a failure harmless.
+What a job has seen so far lives in Spark's keyed state, so a batch reads none of the stored results and costs only
+as much as it brings. Nothing is ever too late to count, and so there is no watermark. Each batch adds one partition
+to plain Parquet tables, and one that is replayed after a failure finds its partition already there.
 """

@@ -1,6 +1,5 @@
 """Starting the streaming jobs on landing folders, and replaying stored history through them."""
 
-import json
 from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import pairwise
@@ -11,8 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from skillgrade.schemas import INPUTS, ddl
 from skillgrade.session import together
-from skillgrade.sources.state import Folder
-from skillgrade.sources.workspace import new_folder
+from skillgrade.sources.workspace import new_folder, scoped
 
 WAVES = 3
 BATCH_BYTES = 16 << 30
@@ -34,34 +32,22 @@ def read_feed(spark: SparkSession, landing_dir: str, table: str, batch_bytes: in
 def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], path: str, every: str | None
 ) -> StreamingQuery:
-    """Hand a stream to ``apply`` batch by batch, carrying on from the checkpoint kept under ``path``.
+    """Hand a stream's new and changed rows to ``apply`` batch by batch, carrying on from the checkpoint under ``path``.
 
     With ``every``, such as ``"1 minute"``, the query keeps running. Without, it stops once it has caught up.
+    A batch's scratch tables go when it ends. Spark updates its state as the rows are read, so if the stream has any,
+    ``apply`` must read them exactly once, even in a replayed batch whose results are already stored.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply)
+        stream.writeStream.foreachBatch(scoped(apply))
+        .outputMode("update")
         .option("checkpointLocation", f"{path}/_checkpoint")
         .trigger(**trigger)
         .start()
     )
 
 
-def files_of_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The ``path`` of each file that a stream with one source took into a batch, from its checkpoint."""
-    checkpoint = Folder(spark, f"{path}/_checkpoint")
-
-    def last_listing(batch: int) -> int:
-        return json.loads(checkpoint.read(f"offsets/{batch}").splitlines()[-1])["logOffset"] if batch >= 0 else -1
-
-    listings = list(range(last_listing(batch_id - 1) + 1, last_listing(batch_id) + 1))
-    names = (f"sources/0/{listing}" for listing in listings)
-    logs = [f"{checkpoint.uri}/{name}{'' if checkpoint.has(name) else '.compact'}" for name in names]
-    entries = spark.read.schema("path string, batchId long").json(logs).where(F.col("batchId").isin(listings))
-    unescaped = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return entries.select(F.regexp_replace(unescaped, ":///", ":/").alias("path")).distinct()
-
-
 def in_waves(rows: DataFrame, arrival: Column, waves: int = WAVES) -> list[DataFrame]:
     """Cut all rows into consecutive parts of about equal size, by a numeric ``arrival`` that is never null."""
     shares = [wave / waves for wave in range(1, waves)]

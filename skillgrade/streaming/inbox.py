@@ -15,6 +15,7 @@ from skillgrade.sources.rating_workbooks import (
     INPUT_FOLDER,
     RATING_SHEETS,
     UNUSABLE,
+    Inbox,
     is_input,
     ratings_in,
     read_catalog,
@@ -22,12 +23,12 @@ from skillgrade.sources.rating_workbooks import (
 )
 from skillgrade.sources.state import Folder
 from skillgrade.sources.tables import read_table
-from skillgrade.sources.workbook_reader import EXTRAS, OK, UNREADABLE, WorkbookScan, scan_workbooks
+from skillgrade.sources.workbook_reader import EXTRAS, UNREADABLE
 from skillgrade.sources.workspace import materialize, new_folder
-from skillgrade.streaming.batch_tables import BatchTable
-from skillgrade.streaming.feeds import BATCH_BYTES, files_of_batch, in_waves, start_batches, watch
+from skillgrade.streaming.arrivals import read_arrivals
+from skillgrade.streaming.feeds import BATCH_BYTES, in_waves, start_batches
+from skillgrade.streaming.outputs import StreamOutput
 
-_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ROW = {"source_file": "string", "row_index": "bigint", **dict.fromkeys(NAMED_ASSESSMENT, "string")}
 _TABLES = {
     "f_resultado_capacidad": {
@@ -55,59 +56,55 @@ _TABLES = {
 class WorkbookStream:
     """Appends the rows of each new workbook's three result sheets to ``tables`` of the same names.
 
-    Each table knows its last batch, so a replayed batch adds nothing twice.
+    A name is scored once, also if its file is later saved again. Files must appear in the folder whole.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, catalog_file: str, path: str):
         self._spark = spark
-        self._input_dir = Folder(spark, input_dir).uri
+        self._input_dir = input_dir
         self._path = path
         self._catalog_file = catalog_file
-        self.tables = {name: BatchTable(spark, f"{path}/{name}", schema) for name, schema in _TABLES.items()}
+        self.tables = {name: StreamOutput(spark, f"{path}/{name}", schema) for name, schema in _TABLES.items()}
 
     def start(self, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
-        """Follow the input folder. Files must appear there whole."""
-        files = (
-            watch(self._spark, batch_bytes)
-            .format("binaryFile")
-            .schema(_FILES)
-            .option("recursiveFileLookup", True)
-            .load(self._input_dir)
-        )
-        return start_batches(self._inputs(files).select("source_file", "content"), self.apply, self._path, every)
+        """Follow the input folder. Without ``every``, the query has caught up and stopped when it is returned."""
+        if not Folder(self._spark, self._input_dir).exists():
+            raise FileNotFoundError(f"there is no input folder {self._input_dir}")
+        files = read_arrivals(self._spark, self._input_dir, f"{self._path}/_pages", batch_bytes).where(is_input("name"))
+        # Spark's trigger for catching up would end after one batch of a source that is written in Python.
+        query = start_batches(files, self._score, self._path, every or "0 seconds")
+        if not every:
+            try:
+                query.processAllAvailable()
+            finally:
+                query.stop()
+        return query
 
-    def apply(self, files: DataFrame, batch_id: int) -> None:
+    def _score(self, files: DataFrame, batch_id: int) -> None:
         """Score one batch of files against the catalog as it is now, and append to the tables that lack it."""
+        files = materialize(files, "arrivals")
         pending = [name for name, table in self.tables.items() if not table.has(batch_id)]
-        if not pending:
+        if not pending or files.isEmpty():
             return
-        scan, (catalog, _) = together(
+        inbox, (catalog, _) = together(
             self._spark,
-            lambda: WorkbookScan(materialize(scan_workbooks(files, RATING_SHEETS).records, "cells")),
+            lambda: Inbox.of(files.where("n_bytes IS NOT NULL")),
             lambda: read_catalog(self._spark, self._catalog_file),
         )
-        sheets = Sheets.of(*(ratings_in(scan, sheet) for sheet in RATING_SHEETS), catalog)
+        gone = files.where("n_bytes IS NULL").selectExpr(
+            "name AS source_file", f"'{UNREADABLE}' AS status", "'the file had gone before it was read' AS reason"
+        )
+        sheets = Sheets.of(*(ratings_in(inbox.scan, sheet) for sheet in RATING_SHEETS), catalog)
         tallies = materialize(sheets.tallies(), "tallies")
-        unusable = scan.verdicts().where(F.col("status") != OK).unionByName(self._empty_files(scan, batch_id))
         results = (
             capability_results(sheets, tallies),
             behaviour_results(sheets, tallies),
             overall_results(tallies),
-            unusable,
+            inbox.unusable().unionByName(gone),
         )
         batches = dict(zip(_TABLES, results))
         together(self._spark, *(partial(self.tables[name].append, batches[name], batch_id) for name in pending))
 
-    def _inputs(self, files: DataFrame) -> DataFrame:
-        named = files.withColumn("source_file", F.substr("path", F.lit(len(self._input_dir) + 2)))
-        return named.where(is_input("source_file"))
-
-    def _empty_files(self, scan: WorkbookScan, batch_id: int) -> DataFrame:
-        """Spark gives no row for a file of zero bytes, so those are the batch's files that were not scanned."""
-        arrived = self._inputs(files_of_batch(self._spark, self._path, batch_id))
-        empty = arrived.join(scan.verdicts(), "source_file", "left_anti")
-        return empty.selectExpr("source_file", f"'{UNREADABLE}' AS status", "'the file is empty' AS reason")
-
 
 def stream_workbook_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the archived workbooks arrive in waves, oldest first, and return the stored overall levels."""

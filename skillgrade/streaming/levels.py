@@ -4,29 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skillgrade.functions.ladders import BEHAVIOUR_COUNTERS, CAPABILITY_COUNTERS, REQUIREMENTS
+from skillgrade.functions.ladders import REQUIREMENTS, behaviour_counts, capability_counts
 from skillgrade.functions.levels import result_label
-from skillgrade.operators.groups import SALT, shared, top_per_group
+from skillgrade.operators.groups import aggregate, join_salted
 from skillgrade.operators.joins import stack
-from skillgrade.schemas import INPUTS, OVERALL_FACT
+from skillgrade.schemas import INPUTS, OVERALL_FACT, Schema
 from skillgrade.scoring.catalog import Catalog
-from skillgrade.scoring.pooling import add_up, attach_slices, pool_slices, standard_key, tally
+from skillgrade.scoring.pooling import pool, standard_key
 from skillgrade.scoring.profiles import WAREHOUSE
 from skillgrade.scoring.staging import Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.tables import literal_table, read_table
 from skillgrade.sources.workspace import materialize, new_folder
-from skillgrade.streaming.batch_tables import BatchTable
 from skillgrade.streaming.feeds import BATCH_BYTES, load_arrival, read_feed, replay, start_batches
+from skillgrade.streaming.outputs import StreamOutput
 
 CAPABILITIES, BEHAVIOURS = "resultado_capacidad", "resultado_comportamiento"
 
 
+def _schema(*columns: str) -> Schema:
+    return {name: OVERALL_FACT.get(name, "bigint") for name in columns}
+
+
 class LiveLevels:
-    """A stored table with one row per assessment: its domain level or, ``with_behaviours``, its overall level.
+    """The stored level of every assessment: its domain level or, ``with_behaviours``, its overall level.
 
-    Each row also keeps the assessment's own tally. A batch adds to the tallies and scores the people
-    it mentions again, so no rating is read twice. Only assessments whose tally or level changed are written.
+    Spark's state holds each person's counters, and the few different requirements of their roles. A batch writes
+    the new ``levels`` of the people that it mentions, and the ``assessments`` that it mentions. The two are stored
+    apart, so one more rating of a person with a million assessments still writes two rows and moves them all.
+
+    A rating is weighed by the catalog as it was when the job started. Use a new ``path`` after the catalog changes.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: Catalog, with_behaviours: bool):
@@ -34,46 +41,48 @@ class LiveLevels:
         self._path = path
         self._catalog = catalog
         self._with_behaviours = with_behaviours
-        counters = [*CAPABILITY_COUNTERS, *REQUIREMENTS, "n_domain_rows"]
-        if with_behaviours:
-            counters += BEHAVIOUR_COUNTERS
-        schema = {"id_carga": "bigint", **OVERALL_FACT, **dict.fromkeys(counters, "bigint")}
-        self._table = BatchTable(spark, f"{path}/levels", schema, _latest)
+        self._counters = capability_counts() | (behaviour_counts() if with_behaviours else {})
+        # A person has one overall level, but a domain level for each pair of requirements.
+        self._level_key = WAREHOUSE.person_key if with_behaviours else standard_key(WAREHOUSE)
+        self.levels = StreamOutput(spark, f"{path}/levels", _schema(*self._level_key, "n_nivel", "nivel"))
+        self.assessments = StreamOutput(spark, f"{path}/assessments", _schema(*WAREHOUSE.assessment_key, *REQUIREMENTS))
 
     def read(self) -> DataFrame:
-        return self._table.read().select("id_carga", *OVERALL_FACT)
+        """One row per assessment with its level as of the last batch."""
+        assessments = self.assessments.latest(WAREHOUSE.assessment_key)
+        levels = self.levels.latest(self._level_key)
+        return join_salted(assessments, levels, self._level_key, WAREHOUSE.assessment).select("id_carga", *OVERALL_FACT)
 
     def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the staging tables' folders in ``landing_dir``."""
+        evidence = self._evidence(landing_dir, batch_bytes)
+        standards = F.collect_set(F.when(F.isnotnull("as_core"), F.struct(*REQUIREMENTS)))
+        people = aggregate(evidence, WAREHOUSE.person_key, self._counters | {"standards": standards})
+        assessments = aggregate(evidence, WAREHOUSE.assessment_key, {name: F.max(name) for name in REQUIREMENTS})
+        return start_batches(stack([people, assessments]), self._store, self._path, every)
+
+    def _evidence(self, landing_dir: str, batch_bytes: int) -> DataFrame:
         capabilities = read_feed(self._spark, landing_dir, CAPABILITIES, batch_bytes)
         if self._with_behaviours:
             staging = Staging(capabilities, read_feed(self._spark, landing_dir, BEHAVIOURS, batch_bytes))
-            evidence = KeyedRatings.from_staging(staging, self._catalog).evidence()
-        else:
-            staging = Staging(capabilities, literal_table(self._spark, [], INPUTS[BEHAVIOURS]))
-            evidence = KeyedRatings.from_staging(staging, self._catalog).capability_evidence()
-        return start_batches(evidence, self.apply, self._path, every)
-
-    def apply(self, evidence: DataFrame, batch_id: int) -> None:
-        """Add one batch of evidence, unless the table already has it."""
-        if self._table.has(batch_id):
-            return
-        arrived = materialize(tally(evidence, WAREHOUSE.assessment_key, WAREHOUSE), "tallies")
-        mentioned = self._table.read_like(arrived, WAREHOUSE.person_key, WAREHOUSE.assessment)
-        both = stack([mentioned.withColumnRenamed("n_nivel", "old_level"), arrived.withColumn("is_new", F.lit(True))])
-
-        of_assessment = {name: F.max(name) for name in (*REQUIREMENTS, "n_domain_rows", "old_level", "is_new")}
-        tallies = shared(add_up(both, WAREHOUSE.assessment_key, **of_assessment))
-        level = F.col("overall_level" if self._with_behaviours else "domain_level")
-        levels = pool_slices(tallies, WAREHOUSE).select(
-            *standard_key(WAREHOUSE), SALT, level.alias("n_nivel"), result_label(level).alias("nivel")
-        )
-        changed = attach_slices(tallies, levels, WAREHOUSE).where("is_new OR NOT n_nivel <=> old_level")
-        self._table.append(changed, batch_id)
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    return top_per_group(versions, WAREHOUSE.assessment_key, [F.desc("batch_id")], 1, "age").drop("age")
+            return KeyedRatings.from_staging(staging, self._catalog).evidence()
+        staging = Staging(capabilities, literal_table(self._spark, [], INPUTS[BEHAVIOURS]))
+        return KeyedRatings.from_staging(staging, self._catalog).capability_evidence()
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        """Write what a batch changed in the state. Levels go first, so that no stored assessment lacks one."""
+        changed = materialize(changed, "changes")
+        self.levels.append(self._scored(changed.where("standards IS NOT NULL")), batch_id)
+        self.assessments.append(changed.where("standards IS NULL"), batch_id)
+
+    def _scored(self, people: DataFrame) -> DataFrame:
+        """Score people as a batch job would, from one tally with their counters and one for each of their standards."""
+        counted = people.selectExpr(*WAREHOUSE.person_key, *self._counters, "0L AS n_domain_rows")
+        standards = people.selectExpr(*WAREHOUSE.person_key, "inline(standards)", "1L AS n_domain_rows")
+        pooled = pool(stack([counted, standards]).fillna(0, list(self._counters)), WAREHOUSE)
+        level, n_domain_rows = ("overall_level", 0) if self._with_behaviours else ("domain_level", 1)
+        levels = pooled.where(F.col("n_domain_rows") == n_domain_rows)
+        return levels.withColumns({"n_nivel": F.col(level), "nivel": result_label(level)})
 
 
 def stream_domain_level(spark: SparkSession, data_dir: str) -> DataFrame:

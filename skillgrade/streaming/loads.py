@@ -11,8 +11,8 @@ from skillgrade.plans.loader import Loader
 from skillgrade.schemas import OVERALL_FACT
 from skillgrade.sources.facts import OVERALL
 from skillgrade.sources.tables import literal_table, read_table
-from skillgrade.streaming.batch_tables import BatchTable
 from skillgrade.streaming.feeds import BATCH_BYTES, read_feed, replay, start_batches
+from skillgrade.streaming.outputs import StreamOutput
 
 REQUESTS = "solicitud_carga"
 
@@ -29,7 +29,7 @@ class RequestStream:
         self._open_loader = open_loader
         self._store = open_loader().store
         self._path = f"{self._store.path}/requests"
-        self.outcomes = BatchTable(self._store.spark, self._path, OUTCOMES)
+        self.outcomes = StreamOutput(self._store.spark, f"{self._path}/outcomes", OUTCOMES)
 
     def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the requests' folder in ``landing_dir``."""

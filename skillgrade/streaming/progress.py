@@ -1,7 +1,8 @@
 """How far a rating campaign has got, per load and chapter."""
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,69 +10,70 @@ from pyspark.sql.streaming import StreamingQuery
 from skillgrade.functions.text import fold
 from skillgrade.operators.groups import aggregate
 from skillgrade.operators.joins import stack
-from skillgrade.schemas import PEOPLE, Schema
-from skillgrade.scoring.staging import Staging
+from skillgrade.schemas import PEOPLE
+from skillgrade.scoring.staging import KINDS, Staging
+from skillgrade.session import send_with_tasks
 from skillgrade.sources.workspace import materialize, new_folder
-from skillgrade.streaming.batch_tables import BatchTable
 from skillgrade.streaming.feeds import BATCH_BYTES, load_arrival, read_feed, replay, start_batches
 from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES
+from skillgrade.streaming.outputs import StreamOutput
+
+send_with_tasks(__name__)
 
 _GROUP = {"id_carga": "bigint", "fecha": "int", "chapter": "string"}
-_ASSESSMENT = {**_GROUP, **dict.fromkeys(PEOPLE, "string")}
-_SEEN = {
-    "n_capabilities": "count_if(kind = 'capacidad')",
-    "n_behaviours": "count_if(kind = 'comportamiento')",
-    "n_blank": "count_if(n_nivel IS NULL)",
-}
-_PROGRESS = {
-    "n_paired": "count_if(n_capabilities > 0 AND n_behaviours > 0)",
-    "n_capability_only": "count_if(n_behaviours = 0)",
-    "n_behaviour_only": "count_if(n_capabilities = 0)",
-    "n_rows": "sum(n_capabilities + n_behaviours)",
-    "n_blank": "sum(n_blank)",
-}
+_COUNTS = ("n_paired", "n_capability_only", "n_behaviour_only", "n_rows", "n_blank")
+_EITHER = "either"
+
 
+def count_progress(staging: Staging) -> DataFrame:
+    """Finished and half-done assessments, ratings and blank ratings per load, period and folded chapter.
 
-def _summing_table(spark: SparkSession, path: str, keys: Schema, counters: Iterable[str]) -> BatchTable:
-    totals = {name: F.sum(name) for name in counters} | {"batch_id": F.max("batch_id")}
-    schema = {**keys, **dict.fromkeys(counters, "bigint")}
-    return BatchTable(spark, path, schema, lambda rows: aggregate(rows, list(keys), totals))
+    An assessment leaves one count for another when its second kind of rating arrives. Its first rating of each kind,
+    and of either, happens only once, though. So these firsts are counted, and no count is ever taken back.
+    """
+    ratings = staging.ratings().withColumn("chapter", fold("chapter"))
+    seen = ratings.select(*_GROUP, *PEOPLE, "kind")
+    # A stream's dropDuplicates has no step before the shuffle, so each task thins out its own rows.
+    seen = seen.mapInArrow(_distinct_in_batches, seen.schema)
+    firsts = seen.withColumn("first_of", F.explode(F.array("kind", F.lit(_EITHER)))).drop("kind").dropDuplicates()
+    events = stack([firsts.drop(*PEOPLE), ratings.select(*_GROUP, F.isnull("n_nivel").alias("is_blank"))])
 
+    with_capabilities, with_behaviours, begun = (F.count_if(F.col("first_of") == kind) for kind in (*KINDS, _EITHER))
+    counts = (
+        with_capabilities + with_behaviours - begun,
+        begun - with_behaviours,
+        begun - with_capabilities,
+        F.count("is_blank"),
+        F.count_if("is_blank"),
+    )
+    return aggregate(events, list(_GROUP), dict(zip(_COUNTS, counts)))
 
-def _progress(assessments: DataFrame, sign: int) -> DataFrame:
-    return aggregate(assessments, list(_GROUP), {name: sign * F.expr(sql) for name, sql in _PROGRESS.items()})
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+        yield from distinct.cast(batch.schema).to_batches()
 
 
 class CampaignProgress:
-    """Stored counts of finished and half-done assessments, over a table of what each has brought so far."""
+    """Keeps ``count_progress`` stored. Spark's state remembers the assessments, and a batch writes changed counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._seen = _summing_table(spark, f"{path}/assessments", _ASSESSMENT, _SEEN)
-        self._counts = _summing_table(spark, f"{path}/progress", _GROUP, _PROGRESS)
+        self.counts = StreamOutput(spark, f"{path}/progress", _GROUP | dict.fromkeys(_COUNTS, "bigint"))
 
     def read(self) -> DataFrame:
-        return self._counts.read().drop("batch_id")
+        """The counts as of the last batch."""
+        return self.counts.latest(list(_GROUP))
 
     def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the staging tables' folders in ``landing_dir``."""
         feeds = (read_feed(self._spark, landing_dir, table, batch_bytes) for table in (CAPABILITIES, BEHAVIOURS))
-        staging = Staging(*feeds)
-        ratings = staging.ratings().withColumn("chapter", fold("chapter")).select(*_ASSESSMENT, "kind", "n_nivel")
-        return start_batches(ratings, self.apply, self._path, every)
-
-    def apply(self, ratings: DataFrame, batch_id: int) -> None:
-        """Add the difference that one batch makes to the counts, and only then the batch to what was seen."""
-        if self._seen.has(batch_id):
-            return
-        keys = list(_ASSESSMENT)
-        arrived = materialize(aggregate(ratings, keys, {name: F.expr(sql) for name, sql in _SEEN.items()}), "seen")
-        if not self._counts.has(batch_id):
-            before = self._seen.read_like(arrived, keys, ["batch_id"])
-            after = aggregate(stack([before, arrived]), keys, {name: F.sum(name) for name in _SEEN})
-            self._counts.append(stack([_progress(after, 1), _progress(before, -1)]), batch_id)
-        self._seen.append(arrived, batch_id)
+        return start_batches(count_progress(Staging(*feeds)), self._store, self._path, every)
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        self.counts.append(materialize(changed, "changes"), batch_id)
 
 
 def stream_campaign_progress(spark: SparkSession, data_dir: str) -> DataFrame:

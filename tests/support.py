@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillgrade.queries import QUERIES
 from skillgrade.schemas import INPUTS
 from skillgrade.sources.tables import literal_table
+from skillgrade.sources.workspace import CHECKPOINT_SETTING
 from skillgrade.statements import statement
 
 
@@ -66,6 +67,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def scratch_tables(spark: SparkSession) -> set[str]:
+    """The names of the library's folders in the session's checkpoint folder."""
+    return {folder.name for folder in Path(spark.conf.get(CHECKPOINT_SETTING)).glob(f"*-{'[0-9a-f]' * 32}")}
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan; after an action on ``result``, the one that adaptive execution ended with."""
     with redirect_stdout(io.StringIO()) as text:

@@ -4,20 +4,20 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from skillgrade.plans.loader import Loader
 from skillgrade.plans.recovery_drills import FailingStore, Outage
 from skillgrade.sources.facts import CAPABILITY, FactStore
-from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.rating_workbooks import BEHAVIOUR_SHEET, CAPABILITY_SHEET, CATALOG_SHEET
-from skillgrade.streaming.batch_tables import BatchTable
+from skillgrade.streaming.arrivals import read_arrivals
 from skillgrade.streaming.inbox import WorkbookStream
 from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES, LiveLevels
 from skillgrade.streaming.loads import REQUESTS, RequestStream
+from skillgrade.streaming.outputs import StreamOutput
 from skillgrade.streaming.progress import CampaignProgress
-from tests.builders import COMPLEMENTARIES, CORES, catalog_of, rating, row_xml, staging_of, xlsx
-from tests.support import rows_of, table_of
+from tests.builders import COMPLEMENTARIES, CORES, VERSIONS, catalog_of, rating, row_xml, staging_of, xlsx
+from tests.support import rows_of, scratch_tables, table_of
 
 
 @pytest.fixture
@@ -35,14 +35,14 @@ def crash(monkeypatch):
     """Run a query that dies right after a table's write, before Spark can record the batch as done."""
 
     def run(start) -> None:
-        replace = PublishedTable.replace
+        append = StreamOutput.append
 
-        def replace_and_die(*arguments, **options):
-            replace(*arguments, **options)
+        def append_and_die(*arguments):
+            append(*arguments)
             raise Outage
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Outage"):
-            patch.setattr(PublishedTable, "replace", replace_and_die)
+            patch.setattr(StreamOutput, "append", append_and_die)
             start().awaitTermination()
 
     return run
@@ -69,27 +69,74 @@ def test_levels_rise_and_fall_and_a_replayed_batch_counts_once(spark, tmp_path,
     assert stored() == [("p", "lead", 1), ("p", "peer", 1), ("q", "lead", 0)]
 
 
+def test_a_rating_in_one_role_moves_the_domain_level_of_the_other(spark, tmp_path, land):
+    catalog = catalog_of(spark, [*VERSIONS, VERSIONS[0] | {"rol": "Ops"}])
+    levels = LiveLevels(spark, str(tmp_path / "job"), catalog, with_behaviours=False)
+    assert levels.read().isEmpty()
+    landing = land(**{CAPABILITIES: [rating(None, "c1", 1, rol="Ops"), rating(None, "c1", 5, rol="unknown")]})
+    levels.start(landing).awaitTermination()
+    assert rows_of(levels.read().select("rol", "n_nivel")) == [("Ops", 0), ("unknown", 0)]
+    levels.start(land(**{CAPABILITIES: [rating(None, "c2", 3)]})).awaitTermination()
+    assert rows_of(levels.read().select("rol", "n_nivel")) == [("Dev", 0), ("Ops", 3), ("unknown", 0)]
+
+
 @pytest.mark.parametrize("job", ["levels", "progress"])
-def test_a_batch_of_one_rating_does_not_rewrite_its_load(spark, tmp_path, land, job):
-    path = tmp_path / "job"
+def test_one_more_rating_of_a_large_person_reads_nothing_stored_and_writes_two_rows(
+    spark, tmp_path, land, job, monkeypatch
+):
+    path, scratch_before = tmp_path / "job", scratch_tables(spark)
     levels = LiveLevels(spark, str(path), catalog_of(spark), with_behaviours=True)
     stream = levels if job == "levels" else CampaignProgress(spark, str(path))
-    load = [rating(f"p{number}", "c1", 3) for number in range(99)]
+    load = [rating("shared", "c1", 3, matricula_calificador=f"lead {number}") for number in range(99)]
     stream.start(land(**{CAPABILITIES: load, BEHAVIOURS: []})).awaitTermination()
     before = set(path.rglob("*.parquet"))
-    stream.start(land(**{BEHAVIOURS: [rating("p7", "b1", 2)]})).awaitTermination()
-    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(path.rglob("*.parquet")) - before) <= 2
-
-
-def test_a_batch_table_keeps_few_runs(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), {"id": "bigint"})
-    for batch_id in range(9):
-        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
-    assert rows_of(table.read()) == [(number, number) for number in range(9)]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
 
-
-def test_progress_survives_a_stop_between_its_two_tables(spark, tmp_path, land, crash):
+    monkeypatch.delattr(StreamOutput, "read")
+    query = stream.start(land(**{BEHAVIOURS: [rating("shared", "b1", 1, matricula_calificador="lead 7")]}))
+    query.awaitTermination()
+    monkeypatch.undo()
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in set(path.rglob("*.parquet")) - before) <= 2
+    state = query.lastProgress.stateOperators
+    assert sum(part.numRowsTotal for part in state) >= 100 and sum(part.numRowsUpdated for part in state) == 2
+    assert scratch_tables(spark) == scratch_before
+    if job == "levels":
+        assert rows_of(levels.read().groupBy("n_nivel").count()) == [(1, 99)]
+
+
+def test_an_output_is_plain_parquet_and_takes_each_batch_whole_and_once(spark, tmp_path):
+    output = StreamOutput(spark, str(tmp_path), {"id": "bigint"})
+    output.append(spark.range(2), 0)
+    with pytest.raises(PySparkException):
+        output.append(spark.range(0, 8, numPartitions=8).selectExpr("if(id = 7, raise_error('lost'), id) AS id"), 1)
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 0)]
+    for _ in range(2):
+        output.append(spark.range(5, 6), 1)
+    assert rows_of(output.read()) == rows_of(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 0), (5, 1)]
+
+
+def test_a_new_file_changes_one_page_of_the_listing_and_comes_alone(spark, tmp_path):
+    folder, log, batches = tmp_path / "in", tmp_path / "log", []
+    folder.mkdir()
+
+    def deliver(*names: str) -> None:
+        for name in names:
+            (folder / name).touch()
+        writer = read_arrivals(spark, str(folder), str(log), batch_bytes=1 << 20, page_files=16).writeStream
+        writer = writer.foreachBatch(lambda files, _: batches.append(sorted(row.name for row in files.collect())))
+        query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+
+    early = sorted(f"{number}.xlsx" for number in range(200))
+    deliver()
+    deliver(*early)
+    n_pages = len(list(log.iterdir()))
+    deliver("late.xlsx")
+    assert [batch for batch in batches if batch] == [early, ["late.xlsx"]]
+    assert n_pages > 5 and len(list(log.iterdir())) == n_pages + 1
+
+
+def test_progress_survives_a_stop_after_its_write(spark, tmp_path, land, crash):
     progress = CampaignProgress(spark, str(tmp_path / "job"))
     landing = land(**{CAPABILITIES: [rating("p", "c1", None), rating("q", "c1", 2)], BEHAVIOURS: []})
     crash(lambda: progress.start(landing))
@@ -97,7 +144,7 @@ def test_progress_survives_a_stop_between_its_two_tables(spark, tmp_path, land,
     progress.start(landing).awaitTermination()
     assert rows_of(progress.read()) == [(1, 20240630, "data", 1, 1, 1, 4, 1)]
     with pytest.raises(RuntimeError, match="checkpoint does not belong"):
-        progress.apply(spark.range(0), batch_id=0)
+        progress.counts.append(spark.range(0), batch_id=0)
 
 
 def test_requests_are_finished_after_a_stop_and_see_loads_staged_later(spark, tmp_path, land):
@@ -153,3 +200,17 @@ def test_each_workbook_is_scored_once_however_old(spark, tmp_path, crash):
         unusable = ["empty.xlsx", "late + empty.xlsx", "text.xlsx"]
         expected = unusable if name == "unusable_workbooks" else ["a #1 100%.xlsx", "ancient.xlsx"]
         assert [row[0] for row in rows_of(table.read().select("source_file"))] == expected
+
+
+def test_a_workbook_that_vanishes_during_an_outage_is_reported(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "fleeting.xlsx").touch()
+    stream = WorkbookStream(spark, str(tmp_path / "in"), str(tmp_path / "catalog.xlsx"), str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="no catalog workbook"):
+        stream.start()
+    (tmp_path / "in" / "fleeting.xlsx").unlink()
+    (tmp_path / "catalog.xlsx").write_bytes(xlsx({CATALOG_SHEET.name: row_xml(*CATALOG_SHEET.required)}))
+    stream.start()
+    assert rows_of(stream.tables["unusable_workbooks"].read().select("source_file", "reason")) == [
+        ("fleeting.xlsx", "the file had gone before it was read")
+    ]
