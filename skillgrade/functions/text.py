@@ -1,5 +1,8 @@
 """How names are compared and how typed text becomes a value."""
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,28 @@ def fold(name: Column | str) -> Column:
     return F.lower(F.rtrim(name))
 
 
+def fold_accents(name: Column | str) -> Column:
+    """A folded name in Unicode form NFD without its combining diacritical marks, so that "Diseño" is "diseno".
+
+    Spark has no such function, so names that are not plain ASCII go to Python, where each batch has few distinct ones.
+    """
+
+    @F.pandas_udf("string")
+    def unaccented(names: pd.Series) -> pd.Series:
+        marks, distinct = dict.fromkeys(range(0x300, 0x370)), names.dropna().unique()
+        return names.map({name: unicodedata.normalize("NFD", name).translate(marks) for name in distinct}.get)
+
+    folded = fold(name)
+    return F.coalesce(unaccented(F.when(F.octet_length(folded) > F.length(folded), folded)), folded)
+
+
+# The rules for comparing names: case (c) and accents (a) are each sensitive (s) or insensitive (i). Each gives the form
+# in which equal names are the same text. Trailing spaces never count. Joins on Spark's own collated types would not
+# broadcast, and its accent-blind ones also ignore differences that these rules keep.
+COLLATIONS = {"cs_as": F.rtrim, "ci_as": fold, "ci_ai": fold_accents}
+DEFAULT_COLLATION = "ci_as"
+
+
 def is_blank(text: Column | str) -> Column:
     """True for null, empty text and text made only of spaces."""
     return F.coalesce(F.trim(text), F.lit("")) == ""

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgrade.operators.joins import join_null_safe
+from skillgrade.operators.joins import join_null_safe, stack
 from skillgrade.sources.workspace import materialize
 
 SALT = "_salt"
@@ -48,6 +48,44 @@ def shared(rows: DataFrame) -> DataFrame:
     return rows.where((F.spark_partition_id() >= 0) | (F.expr("hash(*)") == 0))
 
 
+def shared_aggregate(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``shared`` for the result of an aggregation, but filters on its ``keys`` still pass on to the scans.
+
+    The branches share their shuffle as long as all get the same filters. The tests here are always true, and only keep
+    every measure in use. Each names one column: Spark would derive a copy of a wider one for every set of its aliases.
+    """
+    return totals.where(" AND ".join(f"hash({name}) >= {-(2**31)}" for name in totals.columns if name not in keys))
+
+
+def with_values_of(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give ``rows`` the other columns of a ``table`` that has one row for each of their ``keys``. Null keys match.
+
+    Spark does not carry a filter on a key across a null-safe join, but it does push one through a window and into
+    both sides of a union. A key's rows meet in one task, so salt the keys first.
+    """
+    own = [name for name in rows.columns if name not in keys]
+    # New names let Spark tidy the first side of the union as it does the second, so that they can share a shuffle.
+    renamed = [F.col(name).alias(f"_{name}") for name in (*keys, *own)]
+    values = [name for name in table.columns if name not in keys]
+    both = stack([rows.select(*renamed, F.lit(True).alias("_is_row")), table.select(*renamed[: len(keys)], *values)])
+    of_key = Window.partitionBy(*(f"_{key}" for key in keys))
+    filled = both.withColumns({name: F.max(name).over(of_key) for name in values}).where("_is_row")
+    return filled.select(*(F.col(f"_{name}").alias(name) for name in rows.columns), *values)
+
+
+def with_totals_in_one_pass(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    """Add each group's additive ``measures`` to all its rows, which are computed and shuffled only once.
+
+    A slice is what one input partition holds of a group, so even a flood of identical rows is spread. The slices'
+    totals are read from the same shuffle that brings the rows to the join.
+    """
+    slice_of_group = F.struct(*keys, (F.spark_partition_id() % SALTS).alias(SALT))
+    dealt = shared(rows.withColumn("_slice", slice_of_group).drop(*keys).repartition("_slice"))
+    group = Window.partitionBy(*(f"_slice.{key}" for key in keys))
+    totals = aggregate(dealt, ["_slice"], measures).withColumns({name: F.sum(name).over(group) for name in measures})
+    return dealt.join(totals, "_slice").select("*", "_slice.*").select(*rows.columns, *measures)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

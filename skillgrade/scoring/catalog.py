@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrade.functions.ladders import REQUIREMENTS
-from skillgrade.functions.text import fold
+from skillgrade.functions.text import COLLATIONS, DEFAULT_COLLATION
 from skillgrade.operators.groups import aggregate
 from skillgrade.operators.joins import broadcast_if, fits_broadcast, join_null_safe
 from skillgrade.sources.tables import read_tables
@@ -25,19 +25,21 @@ WEIGHTS = tuple(REQUIREMENTS.values())
 
 @dataclass(frozen=True)
 class Catalog:
-    """Lookups between names, keys and categories. A ``*_key`` column holds a folded name.
+    """Lookups between names, keys and categories. A ``*_key`` column holds a name in the collation's form.
 
     Attributes:
         versions: Rows of ``f_capacidad_categoria``. Those without an end date are in force.
         dimensions: The ``d_<name>`` tables by name.
         is_small: Whether the tables were measured to be small enough to broadcast.
         scope: Further columns of ``versions`` on which a rating must match an entry.
+        collation: The rule by which names are compared, one of ``COLLATIONS``. By default they are folded.
     """
 
     versions: DataFrame
     dimensions: Mapping[str, DataFrame]
     is_small: bool
     scope: tuple[str, ...] = ()
+    collation: str = DEFAULT_COLLATION
 
     @classmethod
     def of(cls, versions: DataFrame, chapters: DataFrame, capabilities: DataFrame, behaviours: DataFrame) -> "Catalog":
@@ -51,7 +53,17 @@ class Catalog:
 
     def with_versions(self, versions: DataFrame) -> "Catalog":
         """Another catalog over the same dimensions."""
-        return Catalog.of(versions, *self.dimensions.values())
+        return Catalog.of(versions, *self.dimensions.values()).under(self.collation)
+
+    def under(self, collation: str) -> "Catalog":
+        """The same catalog with another rule for comparing names, roles and categories."""
+        if collation not in COLLATIONS:
+            raise ValueError(f"the collation must be one of {', '.join(COLLATIONS)}")
+        return replace(self, collation=collation)
+
+    def key(self, name: Column | str) -> Column:
+        """The form in which a name is compared."""
+        return COLLATIONS[self.collation](name)
 
     def lookup(self, table: DataFrame) -> DataFrame:
         """Mark a table whose size is bounded by that of the catalog and dimensions as a join's small side."""
@@ -62,14 +74,14 @@ class Catalog:
         return self.dimensions[name].select(
             F.col(f"pk_{name}").alias(f"fk_{name}"),
             F.col("descripcion").alias(name),
-            fold("descripcion").alias(f"{name}_key"),
+            self.key("descripcion").alias(f"{name}_key"),
         )
 
     def with_keys(self, rows: DataFrame, *names: str) -> DataFrame:
         """Look names up. An unknown name gives a null key; one under several keys gives a row for each."""
         for name in names:
             keys = self.lookup(self.dimension(name).drop(name))
-            rows = rows.withColumn(f"{name}_key", fold(name)).join(keys, f"{name}_key", "left")
+            rows = rows.withColumn(f"{name}_key", self.key(name)).join(keys, f"{name}_key", "left")
         return rows
 
     def with_names(self, rows: DataFrame, *names: str) -> DataFrame:
@@ -82,12 +94,13 @@ class Catalog:
     def entries(self) -> DataFrame:
         """The rows in force, with names. Repeated rows stay repeated, and count as often."""
         named = self.with_names(self.versions.where("fk_fecha_fin IS NULL"), "chapter", "capacidad")
-        category = fold("subcategoria_capacidad")
+        category = self.key("subcategoria_capacidad")
         flags = {
-            "as_core": category.eqNullSafe(CORE.lower()).cast("bigint"),
-            "as_complementary": category.eqNullSafe(COMPLEMENTARY.lower()).cast("bigint"),
+            "as_core": category.eqNullSafe(self.key(F.lit(CORE))).cast("bigint"),
+            "as_complementary": category.eqNullSafe(self.key(F.lit(COMPLEMENTARY))).cast("bigint"),
         }
-        return named.withColumns({"rol_key": fold("rol"), "tipo_capacidad": F.col("subcategoria_capacidad"), **flags})
+        names = {"rol_key": self.key("rol"), "tipo_capacidad": F.col("subcategoria_capacidad")}
+        return named.withColumns(names | flags)
 
     @cached_property
     def weights(self) -> DataFrame:
@@ -114,7 +127,8 @@ class Catalog:
 
         Weights and requirements are unique by their keys, so Spark drops these lookups where nothing reads them.
         """
-        return self.with_standards(self.with_keys(ratings, "chapter", "capacidad").withColumn("rol_key", fold("rol")))
+        keyed = self.with_keys(ratings, "chapter", "capacidad")
+        return self.with_standards(keyed.withColumn("rol_key", self.key("rol")))
 
     def with_categories(self, ratings: DataFrame) -> DataFrame:
         """One row per resolved rating and matching entry, with its ``tipo_capacidad`` and weights of 0 or 1."""
@@ -128,7 +142,7 @@ class Catalog:
         A version holds from the day after the entry's previous version ended through its own end date.
         """
         entry = ["fk_chapter", "rol_key", "fk_capacidad"]
-        versions = self.versions.withColumn("rol_key", fold("rol"))
+        versions = self.versions.withColumn("rol_key", self.key("rol"))
         previous_end = F.lag("fk_fecha_fin").over(Window.partitionBy(*entry).orderBy(F.asc_nulls_last("fk_fecha_fin")))
         spans = versions.select(*entry, "fk_fecha_fin").distinct().withColumn("previous_end", previous_end)
         held = spans.withColumn("fk_fecha", F.explode(F.lit(list(periods)).cast("array<int>"))).where(

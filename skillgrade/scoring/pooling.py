@@ -24,7 +24,7 @@ from skillgrade.functions.ladders import (
     highest_rung,
     overall_ladder,
 )
-from skillgrade.operators.groups import SALT, aggregate, salted, shared
+from skillgrade.operators.groups import SALT, aggregate, salted, shared_aggregate, with_values_of
 from skillgrade.operators.joins import join_null_safe
 from skillgrade.scoring.profiles import Profile
 
@@ -96,10 +96,12 @@ def score_assessments(tallies: DataFrame, profile: Profile, keep: Sequence[str]
     """One row per assessment tally with the person's pooled counters and levels, and its own ``keep``.
 
     An assessment without capability ratings has no domain level, even if others in its slice do.
+    A filter on the result's scope or person reaches the scan of the ratings.
     """
-    tallies = shared(tallies)
+    tallies = shared_aggregate(tallies, profile.assessment_key)
     own = dict.fromkeys([*profile.assessment_key, *standard_key(profile), "n_domain_rows", *keep])
-    scored = attach_slices(tallies.selectExpr(*own), pool_slices(tallies, profile), profile)
+    assessments, slices = salted(tallies.selectExpr(*own), profile.assessment), pool_slices(tallies, profile)
+    scored = with_values_of(assessments, slices.drop("n_domain_rows"), [*standard_key(profile), SALT])
     return scored.withColumn("domain_level", F.expr("if(n_domain_rows > 0, domain_level, NULL)"))
 
 

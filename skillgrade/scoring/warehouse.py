@@ -13,8 +13,7 @@ from skillgrade.functions.ladders import (
     capability_counts,
 )
 from skillgrade.functions.levels import DOMAIN_KEY, rating_label, result_label
-from skillgrade.functions.text import fold
-from skillgrade.operators.groups import shared, with_group_totals
+from skillgrade.operators.groups import shared, with_group_totals, with_totals_in_one_pass
 from skillgrade.operators.joins import stack
 from skillgrade.schemas import BEHAVIOUR_FACT, CAPABILITY_FACT, OVERALL_FACT
 from skillgrade.scoring.catalog import WEIGHTS, Catalog
@@ -43,7 +42,7 @@ class KeyedRatings:
     def from_facts(cls, capabilities: DataFrame, behaviours: DataFrame, catalog: Catalog) -> "KeyedRatings":
         """Take the ratings back from stored facts. A stored period holds one load, so its id is left null."""
         no_load = F.lit(None).cast("bigint")
-        named = catalog.with_names(capabilities, "chapter", "capacidad").withColumn("rol_key", fold("rol"))
+        named = catalog.with_names(capabilities, "chapter", "capacidad").withColumn("rol_key", catalog.key("rol"))
         return cls(*(rows.withColumn("id_carga", no_load) for rows in (catalog.with_standards(named), behaviours)))
 
     def capability_rows(self) -> DataFrame:
@@ -56,12 +55,14 @@ class KeyedRatings:
 
     def capability_evidence(self) -> DataFrame:
         return self.capabilities.selectExpr(
-            *WAREHOUSE.assessment_key, "n_nivel AS capability_level", *REQUIREMENTS, *WEIGHTS
+            *WAREHOUSE.assessment_key, "fk_capacidad AS fk_item", "n_nivel AS capability_level", *REQUIREMENTS, *WEIGHTS
         )
 
     def evidence(self) -> DataFrame:
         """One row per rating of either kind, in the form that ``scoring.pooling`` counts."""
-        behaviours = _as_evidence(self.behaviours).selectExpr(*WAREHOUSE.assessment_key, "behaviour_level", "is_domain")
+        behaviours = _as_evidence(self.behaviours).selectExpr(
+            *WAREHOUSE.assessment_key, "fk_comportamiento AS fk_item", "behaviour_level", "is_domain"
+        )
         return stack([self.capability_evidence(), behaviours])
 
     def capability_tallies(self) -> DataFrame:
@@ -104,11 +105,10 @@ def domain_rows(scores: DataFrame) -> DataFrame:
 
 def explain_capabilities(ratings: KeyedRatings, catalog: Catalog) -> DataFrame:
     """One row per rating and matching catalog entry, with the requirements and the person's counters."""
-    evidence = ratings.capabilities.drop("capacidad").withColumn("capability_level", F.col("n_nivel"))
-    counted = with_group_totals(
-        catalog.with_categories(evidence), WAREHOUSE.person_key, capability_counts(), WAREHOUSE.assessment
-    )
-    return catalog.with_names(counted.drop("capacidad_key"), "capacidad").select(
+    details = "fk_capacidad", "tipo_capacidad", "n_nivel AS capability_level", *REQUIREMENTS, *WEIGHTS
+    evidence = catalog.with_categories(ratings.capabilities).selectExpr(*WAREHOUSE.assessment_key, *details)
+    counted = with_totals_in_one_pass(evidence, WAREHOUSE.person_key, capability_counts())
+    return catalog.with_names(counted.withColumnRenamed("capability_level", "n_nivel"), "capacidad").select(
         *WAREHOUSE.assessment_key, "capacidad", "tipo_capacidad", "n_nivel", *REQUIREMENTS, *CAPABILITY_COUNTERS
     )
 
@@ -121,7 +121,6 @@ def explain_behaviours(ratings: KeyedRatings) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str, loads: Loads) -> KeyedRatings:
-    """Naming the loads here skips the others' files. A filter on the scores would not reach the scan."""
     return KeyedRatings.from_staging(*open_warehouse(spark, data_dir, loads))
 
 

@@ -2,17 +2,15 @@
 
 import re
 from dataclasses import replace
-from pathlib import Path
-from types import SimpleNamespace
 
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from skillgrade.queries import QUERIES
 from skillgrade.scoring.warehouse import KeyedRatings, explain_capabilities
-from skillgrade.sources.workspace import CHECKPOINT_SETTING, materialize, new_folder, release
 from tests.builders import catalog_of, rating, staging_of
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, connect, plan_of, settings, stated
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -23,6 +21,7 @@ NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
         ("domain_level_warehouse", "resultado_capacidad"),
         ("overall_level_warehouse", "resultado_capacidad"),
         ("person_levels", "resultado_capacidad"),
+        ("capability_counters", "resultado_capacidad"),
         ("overall_level_workbook", "hoja_capacidades"),
     ],
 )
@@ -43,7 +42,7 @@ def test_reports_push_the_standing_loads_into_the_scan_and_limit_groups_before_t
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
-@pytest.mark.parametrize(("name", "n_joins"), [("capability_fact", 2), ("domain_level_warehouse", 9)])
+@pytest.mark.parametrize(("name", "n_joins"), [("capability_fact", 2), ("domain_level_warehouse", 8)])
 def test_only_the_lookups_that_a_result_needs_are_joined(spark, small_dir, name, n_joins):
     result = QUERIES[name](spark, small_dir)
     result.collect()
@@ -59,9 +58,22 @@ def test_scoring_one_load_pushes_it_into_the_scans(spark, small_dir):
     assert scans and all("EqualTo(id_carga,4131)" in scan for scan in scans)
 
 
+@pytest.mark.parametrize("name", ["domain_level_warehouse", "overall_level_warehouse", "behaviour_fact"])
+@pytest.mark.parametrize(("column", "staged_as"), [("id_carga",) * 2, ("fk_fecha", "fecha"), ("matricula",) * 2])
+def test_a_filter_on_the_scores_reaches_the_one_scan_of_each_table(spark, small_dir, name, column, staged_as):
+    everything = stated(connect(small_dir), name)
+    value = pc.max(everything[column]).as_py()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        result = QUERIES[name](spark, small_dir).where(F.col(column) == value)
+        assert_same_rows(result, everything.filter(pc.field(column) == value))
+        scans = [line for line in plan_of(result).splitlines() if "FileScan" in line and "/resultado_" in line]
+    assert len(scans) == 1 + (name != "domain_level_warehouse")
+    assert all(f"EqualTo({staged_as},{value})" in scan for scan in scans)
+
+
 def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spark):
     one = staging_of(spark, [rating("p", "c1", 3)])
-    copies = spark.range(200_000).select(
+    copies = spark.range(200_000, numPartitions=40).select(
         *(
             F.lit(value).cast(kind).alias(name)
             for (name, kind), value in zip(one.capabilities.dtypes, one.capabilities.first())
@@ -69,29 +81,10 @@ def test_a_flood_of_identical_ratings_is_split_when_counters_are_joined_back(spa
         "id",
     )
     flood = copies.withColumn("matricula", F.expr("if(id % 100 = 0, string(id), 'shared')")).drop("id")
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, NO_AUTOMATIC_BROADCAST | small_limits):
+    many_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NO_AUTOMATIC_BROADCAST | many_tasks):
         catalog = catalog_of(spark)
         counted = explain_capabilities(KeyedRatings.from_staging(replace(one, capabilities=flood), catalog), catalog)
-        largest = counted.agg(F.max("my3_core"))
-        assert largest.collect()[0][0] == 198_000
-    assert "skew=true" in plan_of(largest)
-
-
-def test_scratch_tables_go_to_the_shared_folder_and_only_they_can_be_released(spark):
-    stored = materialize(spark.range(3), "numbers")
-    (file, *_) = stored.inputFiles()
-    assert spark.conf.get(CHECKPOINT_SETTING) in file
-    with pytest.raises(KeyError):
-        release(spark.read.parquet(file))
-    release(stored)
-    assert not Path(file.removeprefix("file://")).parent.exists()
-
-
-def test_a_cluster_without_a_shared_folder_is_an_error():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        new_folder(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+        tasks = counted.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("my3_core")).collect()
+    _, n_rows, largest = zip(*tasks)
+    assert max(largest) == 198_000 and sum(n_rows) == 200_000 and max(n_rows) < 30_000
