@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrade.functions.text import fold
-from skillgrade.plans.loader import LOAD, Loader, LoadRefused
+from skillgrade.plans.loader import Loader, LoadRefused
 from skillgrade.schemas import KEYED_ASSESSMENT, NAMED_ASSESSMENT
 from skillgrade.scoring.staging import ACCEPTED
-from skillgrade.sources.facts import OVERALL, Change
+from skillgrade.sources.facts import LOAD, OVERALL, Change
 from skillgrade.sources.tables import read_table
 from skillgrade.sources.workspace import materialize
 

@@ -1,6 +1,5 @@
 """Erasing people from the staging tables and the facts, without changing anyone else's level."""
 
-import logging
 from collections.abc import Iterable
 from functools import partial
 
@@ -14,23 +13,22 @@ from skillgrade.plans.loader import Loader
 from skillgrade.schemas import PEOPLE
 from skillgrade.scoring.staging import Staging, StagingStore
 from skillgrade.session import together
-from skillgrade.sources.published import PublishedTable
-from skillgrade.sources.workspace import materialize, new_folder
-
-log = logging.getLogger(__name__)
+from skillgrade.sources.facts import CopiesRemain, FactTable
+from skillgrade.sources.workspace import materialize, new_folder, scoped
 
 _IDS = ("matricula", "matricula_calificador")
 _ACTIVE_SINCE = 20240630
 
 
-def erase_people(ids: DataFrame, tables: Iterable[PublishedTable]) -> list[str]:
+@scoped
+def erase_people(ids: DataFrame, tables: Iterable[FactTable]) -> None:
     """Erase the people in column ``matricula`` of ``ids``, compared folded, from stored ratings and facts.
 
     Their own rows go. Where they rated someone else the row stays, without its rater and comment, and no level
     is computed again. Only partitions that mention them are rewritten, so doing it twice changes nothing.
 
-    Superseded folders that this run wrote are removed. Those of earlier runs are returned, and the erasure is
-    complete only once they have been removed as well.
+    Superseded folders that this run wrote are removed. If earlier runs left any, they are raised in
+    ``CopiesRemain``: the erasure is complete only once they have been removed and it runs without an error.
     """
     listed, tables = materialize(ids.select(fold("matricula").alias("id")).dropna().distinct(), "ids"), list(tables)
     is_small = fits_broadcast(listed)
@@ -44,19 +42,17 @@ def erase_people(ids: DataFrame, tables: Iterable[PublishedTable]) -> list[str]:
                 rows = join_salted(rows, flags, ["id"], [*PEOPLE, "n_nivel"], "left")
         return rows
 
-    def erase(table: PublishedTable) -> None:
+    def erase(table: FactTable) -> None:
         is_rated, is_rater = (F.isnotnull(f"{column}_listed") for column in _IDS)
-        touched = marked(table.read()).where(is_rated | is_rater).agg(F.collect_set(table.partition_by[0])).first()[0]
-        if touched:
+        mentions = marked(table.read()).where(is_rated | is_rater).select(table.partition_by[0]).distinct()
+        if touched := [value for (value,) in mentions.collect()]:
             given = [column for column in ("matricula_calificador", "comentario") if column in table.schema]
             blanked = {column: F.when(~is_rater, F.col(column)) for column in given}
             table.replace(marked(table.read(touched)).where(~is_rated).withColumns(blanked), clearing=touched)
 
     together(ids.sparkSession, *(partial(erase, table) for table in tables))
-    left = [folder for table in tables for folder in table.expire()]
-    if left:
-        log.warning("%d superseded folders of earlier runs may still hold the erased rows", len(left))
-    return left
+    if left := [folder for table in tables for folder in table.expire()]:
+        raise CopiesRemain(left)
 
 
 def absent_since(staging: Staging, period: int) -> DataFrame:
@@ -66,7 +62,7 @@ def absent_since(staging: Staging, period: int) -> DataFrame:
     return recent.where("matricula IS NOT NULL AND n_recent = 0").select("matricula")
 
 
-def _census(tables: dict[str, PublishedTable], *measures: Column) -> DataFrame:
+def _census(tables: dict[str, FactTable], *measures: Column) -> DataFrame:
     rows = stack(
         table.read().withColumnRenamed("fk_fecha", "fecha").withColumn("table_name", F.lit(name))
         for name, table in tables.items()

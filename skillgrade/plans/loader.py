@@ -6,18 +6,29 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skillgrade.functions.text import DEFAULT_COLLATION
 from skillgrade.operators.joins import stack
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import ACCEPTED, Load, Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings, domain_rows, result_rows
 from skillgrade.session import together
-from skillgrade.sources.facts import BEHAVIOUR, CAPABILITY, COMPUTED, OVERALL, RATED, Change, FactStore
-from skillgrade.sources.workspace import materialize, new_folder
+from skillgrade.sources.catalog_tables import UnsuitableTable
+from skillgrade.sources.facts import (
+    BEHAVIOUR,
+    CAPABILITY,
+    COMPUTED,
+    LOAD,
+    OVERALL,
+    RATED,
+    RESCORE,
+    WITHDRAW,
+    Change,
+    FactStore,
+)
+from skillgrade.sources.workspace import materialize, new_folder, scoped
 
 log = logging.getLogger(__name__)
 
-LOAD, WITHDRAW, RESCORE = "load", "withdraw", "rescore"
-
 
 class LoadRefused(ValueError):
     """A load failed validation. Nothing was written."""
@@ -41,9 +52,15 @@ class Loader:
         self.store = store
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> "Loader":
-        """A loader from the tables in ``data_dir`` to ``facts_dir``, by default a new scratch folder."""
-        return cls(*open_warehouse(spark, data_dir), FactStore(spark, facts_dir or new_folder(spark, "facts")))
+    def open(
+        cls, spark: SparkSession, data_dir: str, facts_dir: str | None = None, collation: str = DEFAULT_COLLATION
+    ) -> "Loader":
+        """A loader from the tables in ``data_dir`` to ``facts_dir``, by default a new scratch folder.
+
+        Either may be ``db:<database>``. ``collation`` is the rule by which names are compared.
+        """
+        staging, catalog = open_warehouse(spark, data_dir)
+        return cls(staging, catalog.under(collation), FactStore.open(spark, facts_dir or new_folder(spark, "facts")))
 
     def load(self, load_id: int | None) -> Load | None:
         """Validate and score one load, and replace its period. An id without staged rows does nothing."""
@@ -57,6 +74,7 @@ class Loader:
         self.publish([Change(LOAD, load.fk_fecha, load.id_carga)])
         return load
 
+    @scoped
     def backfill(self, before: int | None = None) -> list[Load]:
         """Publish the standing load of every period in one pass, and return those loads.
 
@@ -91,12 +109,7 @@ class Loader:
 
     def withdraw(self, period: int | None) -> None:
         """Take a period out of all three facts. One that is not stored is left alone."""
-        last = self.store.changes().get(period)
-        if last is None or (last.action == WITHDRAW and last.finished):
-            return
-        with self.store.changing([last._replace(action=WITHDRAW, id_carga=None)]):
-            for table in self.store.tables.values():
-                table.withdraw([period])
+        self.store.withdraw([period])
 
     def rescore(self, periods: Iterable[int] | None = None) -> None:
         """Compute the levels of stored periods again under this loader's catalog.
@@ -104,7 +117,10 @@ class Loader:
         Only the facts are read, so staging may have been cleared since. What raters gave is not rewritten.
         """
         wanted = self.periods() if periods is None else sorted(set(periods) & set(self.periods()))
-        changes = [change for period, change in self.store.changes().items() if period in wanted]
+        journal = self.store.changes()
+        changes = [journal.get(period, Change(RESCORE, period)) for period in wanted]
+        if "origin" not in self.store.tables[BEHAVIOUR].schema:
+            raise UnsuitableTable("this behaviour fact does not tell computed rows from rated ones; use a backfill")
         if any(change.action != RESCORE and not change.finished for change in changes):
             raise RuntimeError("a load is unfinished; resume it before rescoring")
         if not changes:
@@ -124,20 +140,20 @@ class Loader:
                 raise RuntimeError(f"load {change.id_carga} is no longer staged as period {change.fk_fecha}")
         self.publish(loads)
         self.rescore(change.fk_fecha for change in unfinished if change.action == RESCORE)
-        for change in unfinished:
-            if change.action == WITHDRAW:
-                self.withdraw(change.fk_fecha)
+        self.store.withdraw(change.fk_fecha for change in unfinished if change.action == WITHDRAW)
         return unfinished
 
     def periods(self) -> list[int]:
         """The stored periods in ascending order."""
-        return sorted(period for period, change in self.store.changes().items() if change.action != WITHDRAW)
+        return self.store.periods()
 
+    @scoped
     def _store_levels(
         self, ratings: KeyedRatings, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()
     ) -> None:
         """Score once, and write the overall fact and the computed behaviour rows, with any ``rated`` ones."""
-        scores = materialize(ratings.scores(), "scores")
+        # A scoring task holds some people of every period, and would otherwise write a file for each.
+        scores = materialize(ratings.scores().hint("rebalance", "fk_fecha"), "scores")
         computed = domain_rows(scores).withColumn("origin", F.lit(COMPUTED))
         together(
             self.store.spark,
@@ -172,11 +188,7 @@ def warehouse_delete_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw the oldest period after a backfill, and count each fact's rows per period before and after."""
     loader = Loader.open(spark, data_dir)
     loader.backfill()
-
-    def counted(name: str) -> DataFrame:
-        return loader.store.read_all().groupBy("fact", "fk_fecha").agg(F.count("*").alias(name))
-
-    before = materialize(counted("rows_before"), "counts")
+    before = materialize(loader.store.census("rows_before"), "counts")
     loader.withdraw(min(loader.periods(), default=None))
     loader.store.expire()
-    return before.join(counted("rows_after"), ["fact", "fk_fecha"], "left").fillna({"rows_after": 0})
+    return before.join(loader.store.census("rows_after"), ["fact", "fk_fecha"], "left").fillna({"rows_after": 0})

@@ -1,8 +1,3 @@
 -- Once the last load has run on top of the earlier ones, every period holds its standing load.
--- uses: capability_fact, behaviour_fact, overall_level_warehouse, standing_loads
-SELECT fact, fk_fecha, matricula, rol, matricula_calificador, rol_calificador, fk_chapter, fk_capacidad,
-       fk_comportamiento, n_nivel, nivel, flag_conocimiento, comentario
-FROM (SELECT 'capacidad' AS fact, * FROM capability_fact
-      UNION ALL BY NAME SELECT 'comportamiento' AS fact, * FROM behaviour_fact
-      UNION ALL BY NAME SELECT 'expertise' AS fact, * FROM overall_level_warehouse)
-SEMI JOIN standing_loads USING (id_carga)
+-- uses: fact_rows, standing_loads
+SELECT * EXCLUDE (id_carga) FROM fact_rows SEMI JOIN standing_loads USING (id_carga)

@@ -1,6 +1,6 @@
 """The three stored fact tables, and the journal that tells whether they are in step."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from skillgrade.operators.joins import stack
 from skillgrade.schemas import BEHAVIOUR_FACT, CAPABILITY_FACT, KEYED_ASSESSMENT, OVERALL_FACT
+from skillgrade.sources.catalog_tables import CatalogTable
+from skillgrade.sources.metastore import home_of
 from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.state import Register
+from skillgrade.sources.tables import DATABASE, read_named
 
 CAPABILITY, BEHAVIOUR, OVERALL = "capacidad", "comportamiento", "expertise"
 FACTS = {CAPABILITY: CAPABILITY_FACT, BEHAVIOUR: BEHAVIOUR_FACT, OVERALL: OVERALL_FACT}
@@ -19,36 +22,72 @@ FACTS = {CAPABILITY: CAPABILITY_FACT, BEHAVIOUR: BEHAVIOUR_FACT, OVERALL: OVERAL
 # same. A rescore then replaces the computed rows and does not touch the others.
 RATED, COMPUTED = "rated", "computed"
 
+LOAD, WITHDRAW, RESCORE = "load", "withdraw", "rescore"
+
+
+class CopiesRemain(RuntimeError):
+    """Rows that must leave storage are still in these ``folders``, which an earlier run wrote."""
+
+    def __init__(self, folders: Sequence[str]):
+        super().__init__(f"{len(folders)} folders of earlier runs still hold rows that are no longer in force")
+        self.folders = folders
+
 
 class Change(NamedTuple):
     """The last thing done to a period, with the load it then holds and the highest request served for it."""
 
     action: str
-    fk_fecha: int
+    fk_fecha: int | None
     id_carga: int | None = None
     id_solicitud: int | None = None
     finished: bool = False
 
 
+FactTable = PublishedTable | CatalogTable
+
+
+def _published(spark: SparkSession, fact: str, path: str) -> PublishedTable:
+    split = {"origin": "string"} if fact == BEHAVIOUR else {}
+    return PublishedTable(spark, path, {**FACTS[fact], **split}, ["fk_fecha", *split])
+
+
 class FactStore:
     """The tables ``f_resultado_<fact>`` under one folder, each replaceable by period.
 
     ``refusals`` gives the reason for each load that the last backfill left out.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, tables: Mapping[str, FactTable] | None = None):
         self.spark = spark
         self.path = path
         self._journal = Register(spark, f"{path}/_journal")
         self.refusals = PublishedTable(spark, f"{path}/refused_loads", {"id_carga": "bigint", "verdict": "string"})
-        self.tables = {}
-        for fact, schema in FACTS.items():
-            split = {"origin": "string"} if fact == BEHAVIOUR else {}
-            self.tables[fact] = PublishedTable(
-                spark, f"{path}/f_resultado_{fact}", {**schema, **split}, ["fk_fecha", *split]
-            )
-
-    def read(self, fact: str, periods: Iterable[int] | None = None) -> DataFrame:
+        self.tables = tables or {fact: _published(spark, fact, f"{path}/f_resultado_{fact}") for fact in FACTS}
+
+    @classmethod
+    def named(cls, spark: SparkSession, names: Mapping[str, str]) -> "FactStore":
+        """The facts that Spark's catalog knows by these names.
+
+        Each is either a view that a store serves, or an ordinary table that is partitioned by ``fk_fecha``.
+        Ordinary tables get their journal in a hidden folder inside the capability fact's.
+        """
+        tables = {}
+        for fact, name in names.items():
+            read_named(spark, name, FACTS[fact])
+            home = home_of(spark, name)
+            tables[fact] = _published(spark, fact, home) if home else CatalogTable(spark, name, FACTS[fact], "fk_fecha")
+        first = tables[CAPABILITY]
+        path = first.uri.rpartition("/")[0] if isinstance(first, PublishedTable) else f"{first.uri}/_loader"
+        return cls(spark, path, tables)
+
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "FactStore":
+        """The store in a folder or, for ``db:<database>``, the tables ``f_resultado_<fact>`` of that database."""
+        if not location.startswith(DATABASE):
+            return cls(spark, location)
+        return cls.named(spark, {fact: f"{location.removeprefix(DATABASE)}.f_resultado_{fact}" for fact in FACTS})
+
+    def read(self, fact: str, periods: Iterable[int | None] | None = None) -> DataFrame:
         return self.tables[fact].read(periods).drop("origin")
 
     def read_all(self) -> DataFrame:
@@ -57,12 +96,28 @@ class FactStore:
         details = ("fk_capacidad", "fk_comportamiento", "n_nivel", "nivel", "flag_conocimiento", "comentario")
         return rows.select("fact", "fk_fecha", *KEYED_ASSESSMENT, *details)
 
-    def replace(self, fact: str, rows: DataFrame, periods: Iterable[int] = ()) -> None:
+    def census(self, name: str) -> DataFrame:
+        """The number of rows per fact and period, in column ``name``."""
+        return self.read_all().groupBy("fact", "fk_fecha").agg(F.count("*").alias(name))
+
+    def periods(self) -> list[int]:
+        """The periods that any of the facts has rows for, in ascending order. Rows without a period are in none."""
+        return sorted(self._held() - {None})
+
+    def withdraw(self, periods: Iterable[int | None]) -> None:
+        """Take periods out of all three facts; None stands for the rows without one. Absent ones are left alone."""
+        unfinished = {period for period, change in self.changes().items() if not change.finished}
+        if due := (self._held() | unfinished).intersection(periods):
+            with self.changing([Change(WITHDRAW, period) for period in due]):
+                for table in self.tables.values():
+                    table.withdraw(due)
+
+    def replace(self, fact: str, rows: DataFrame, periods: Iterable[int | None] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and everything stored for ``periods``."""
         self.tables[fact].replace(rows, clearing=periods)
 
     def serve_as(self, prefix: str) -> None:
-        """Show the facts to ordinary SQL as the tables ``<prefix>_<fact>``, and keep these current from now on."""
+        """Show the facts to ordinary SQL as the views ``<prefix>_<fact>``, and keep these current from now on."""
         for fact, table in self.tables.items():
             table.serve_as(f"{prefix}_{fact}")
 
@@ -70,9 +125,9 @@ class FactStore:
         """Remove what this run wrote and has since replaced or withdrawn. Return such folders of earlier runs."""
         return [folder for table in self.tables.values() for folder in table.expire()]
 
-    def changes(self) -> dict[int, Change]:
+    def changes(self) -> dict[int | None, Change]:
         """The last change to each period. An unfinished one may have left the three tables out of step."""
-        return {int(period): Change(**entry) for period, entry in self._journal.read().items()}
+        return {entry["fk_fecha"]: Change(**entry) for entry in self._journal.read().values()}
 
     @contextmanager
     def changing(self, changes: Sequence[Change]) -> Iterator[None]:
@@ -89,5 +144,8 @@ class FactStore:
         yield
         self._record(changes, finished=True)
 
+    def _held(self) -> set[int | None]:
+        return set().union(*(table.values() for table in self.tables.values()))
+
     def _record(self, changes: Sequence[Change], finished: bool) -> None:
         self._journal.update({str(change.fk_fecha): change._replace(finished=finished)._asdict() for change in changes})

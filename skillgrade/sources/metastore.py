@@ -1,36 +1,83 @@
-"""External tables that show ordinary SQL a chosen set of partition folders."""
+"""Tables and views in Spark's catalog that show ordinary SQL a chosen set of partition folders."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
+from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
 from skillgrade.schemas import Schema, ddl
 
+# What a partition folder has in place of a null value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The property in which a view names the folder of the table that it shows.
+HOME_PROPERTY = "skillgrade.home"
 
-def point_table_at(
-    spark: SparkSession, name: str, home: str, schema: Schema, partition_by: Sequence[str], folders: Mapping[str, str]
+
+def partition_name(column: str, value: int | None) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
+def partition_value(name: str) -> int | None:
+    """The value in the first level of a partition's name."""
+    value = name.partition("/")[0].partition("=")[2]
+    return None if value == NULL_PARTITION else int(value)
+
+
+def literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+
+
+def _tests(partition: str, operator: str) -> list[str]:
+    levels = (level.split("=", 1) for level in partition.split("/"))
+    return [f"{column} {operator} {'NULL' if value == NULL_PARTITION else literal(value)}" for column, value in levels]
+
+
+def partition_clause(partition: str) -> str:
+    return f"PARTITION ({', '.join(_tests(partition, '='))})"
+
+
+def partitions_of(spark: SparkSession, table: str) -> set[str]:
+    return {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def details_of(spark: SparkSession, table: str, partition: str | None = None) -> dict[str, str]:
+    """What the catalog knows of a table or one of its partitions, such as its ``Provider`` and ``Location``."""
+    lines = spark.sql(f"DESCRIBE EXTENDED {table} {partition_clause(partition) if partition else ''}").collect()
+    details = dropwhile(lambda line: not line.col_name.startswith("# Detailed"), lines)
+    # A partition's own location comes before that of its table.
+    return {line.col_name: line.data_type for line in reversed(list(details))}
+
+
+def home_of(spark: SparkSession, name: str) -> str | None:
+    """The folder behind a view that ``show_partitions`` made; None for any other table or view."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(HOME_PROPERTY)
+
+
+def show_partitions(
+    spark: SparkSession, view: str, home: str, schema: Schema, partition_by: Sequence[str], partitions: Collection[str]
 ) -> None:
-    """Make table ``name`` consist of ``folders``, given by partition as in ``fk_fecha=20240630``.
+    """Make ``view`` show just these ``partitions`` of the folder ``home``, each given as in ``write=1/fk_fecha=2``.
 
-    The table is external, so dropping it or one of its partitions removes no file.
+    They are first added to the external table ``<view>_writes``. One statement then switches the view from the old
+    set to the new, so SQL never sees a mixture of the two, and a query that began earlier keeps the set it began with.
     """
+    columns = {**schema, **{column: "string" for column in partition_by if column not in schema}}
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING parquet "
-        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_literal(home)}"
+        f"CREATE TABLE IF NOT EXISTS {view}_writes ({ddl(columns)}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION {literal(home)}"
     )
-    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    for partition, folder in folders.items():
-        action = f"{_clause(partition)} SET" if partition in known else f"ADD {_clause(partition)}"
-        spark.sql(f"ALTER TABLE {name} {action} LOCATION {_literal(folder)}")
-    for partition in known - set(folders):
-        spark.sql(f"ALTER TABLE {name} DROP {_clause(partition)}")
-    spark.catalog.refreshTable(name)
-
-
-def _literal(text: str) -> str:
-    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))
+    if new := sorted(set(partitions) - partitions_of(spark, f"{view}_writes")):
+        spark.sql(f"ALTER TABLE {view}_writes ADD {' '.join(map(partition_clause, new))}")
+    chosen = " OR ".join(" AND ".join(_tests(partition, "<=>")) for partition in sorted(partitions))
+    query = f"SELECT {', '.join(schema)} FROM {view}_writes WHERE {chosen or 'false'}"
+    # CREATE OR REPLACE would drop the view for a moment.
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+    else:
+        spark.sql(f"CREATE VIEW {view} TBLPROPERTIES ({literal(HOME_PROPERTY)} = {literal(home)}) AS {query}")
 
 
-def _clause(partition: str) -> str:
-    values = (level.split("=", 1) for level in partition.split("/"))
-    return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in values)})"
+def forget_other_partitions(spark: SparkSession, view: str, partitions: Collection[str]) -> None:
+    """Put all but these partitions beyond the reach of SQL. The table is external, so no file is removed."""
+    if old := sorted(partitions_of(spark, f"{view}_writes") - set(partitions)):
+        spark.sql(f"ALTER TABLE {view}_writes DROP {', '.join(map(partition_clause, old))}")

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrade.schemas import Schema, ddl
-from skillgrade.sources.metastore import point_table_at
+from skillgrade.sources.metastore import forget_other_partitions, partition_name, partition_value, show_partitions
 from skillgrade.sources.state import Folder, Register
 from skillgrade.sources.tables import conform, literal_table
 
@@ -24,35 +24,40 @@ class PublishedTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
+        self.uri = self._folder.uri
         self._manifest = Register(spark, f"{path}/_manifest")
         self._own_writes: list[str] = []
 
-    def read(self, only: Iterable[int] | None = None) -> DataFrame:
+    def read(self, only: Iterable[int | None] | None = None) -> DataFrame:
         """The rows in force, or ``only`` those with the given values in the first partition column."""
         partitions = self._partitions()
         if only is not None:
             partitions = {name: partitions[name] for name in self._under(partitions, only)}
-        if not partitions:
-            return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{ddl(self.schema)}, write string").option("basePath", self._folder.uri)
-        paths = [f"{self._folder.uri}/{write}/{name}" for name, write in partitions.items()]
-        return reader.parquet(*paths).selectExpr(*self.schema)
+        return self._scan([f"{write}/{name}" for name, write in partitions.items()])
+
+    def read_stored(self) -> DataFrame:
+        """Every row that the table's files still hold, whether it is in force or not."""
+        return self._scan(self._stored())
 
-    def replace(self, rows: DataFrame, clearing: Iterable[int] = (), mark: Any = None) -> None:
+    def values(self) -> set[int | None]:
+        """The values in the first partition column of the rows in force."""
+        return set(map(partition_value, self._partitions()))
+
+    def replace(self, rows: DataFrame, clearing: Iterable[int | None] = (), mark: Any = None) -> None:
         """Replace the partitions that occur in ``rows``; all of the table if it has no partitions.
 
         The values in ``clearing`` lose their old rows even where ``rows`` brings none. ``mark`` is
         stored in the same step, so that a job can tell after a restart whether this write happened.
         """
         write = f"write={uuid4().hex}"
-        target = f"{self._folder.uri}/{write}"
+        target = f"{self.uri}/{write}"
         self._own_writes.append(write)
-        conform(rows, self.schema, self._folder.uri).write.partitionBy(*self.partition_by).parquet(target)
+        conform(rows, self.schema, self.uri).write.partitionBy(*self.partition_by).parquet(target)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         written = Folder(self.spark, target).glob(pattern) if pattern else [""]
         self._commit({"partitions": self._without(clearing) | dict.fromkeys(written, write), "mark": mark})
 
-    def withdraw(self, values: Iterable[int]) -> None:
+    def withdraw(self, values: Iterable[int | None]) -> None:
         """Take the rows with the given values in the first partition column out of the table."""
         self._commit({"partitions": self._without(values)})
 
@@ -62,7 +67,7 @@ class PublishedTable:
 
     def superseded(self) -> list[str]:
         """The folders that no longer count, for a retention job to expire while no write is running."""
-        return [f"{self._folder.uri}/{name}" for name in self._superseded()]
+        return [f"{self.uri}/{name}" for name in self._superseded()]
 
     def expire(self) -> list[str]:
         """Remove the superseded folders that this object wrote, and return those that earlier runs left.
@@ -72,31 +77,52 @@ class PublishedTable:
         for name in self._superseded():
             if name.partition("/")[0] in self._own_writes:
                 self._folder.remove(name)
+        if view := self._show():
+            forget_other_partitions(self.spark, view, self._in_force())
         return self.superseded()
 
     def serve_as(self, name: str) -> None:
-        """Show the rows in force to ordinary SQL as table ``name``. Every later write keeps that table current."""
+        """Show the rows in force to ordinary SQL as the view ``name``. Every later write switches it in one step."""
+        is_taken = any(map(self.spark.catalog.tableExists, (name, f"{name}_writes")))
+        if is_taken and self._manifest.read().get("served_as") != name:
+            raise FileExistsError(f"the name {name} is in use for something else")
         self._commit({"served_as": name})
 
     def _commit(self, changes: dict[str, Any]) -> None:
         self._manifest.update(changes)
-        if name := self._manifest.read().get("served_as"):
-            folders = {part: f"{self._folder.uri}/{write}/{part}" for part, write in self._partitions().items()}
-            point_table_at(self.spark, name, self._folder.uri, self.schema, self.partition_by, folders)
+        self._show()
+
+    def _show(self) -> str | None:
+        """Bring the table's view up to date if it has one, and return its name."""
+        if view := self._manifest.read().get("served_as"):
+            show_partitions(self.spark, view, self.uri, self.schema, ("write", *self.partition_by), self._in_force())
+        return view
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(f"{ddl(self.schema)}, write string").option("basePath", self.uri)
+        return reader.parquet(*(f"{self.uri}/{folder}" for folder in folders)).selectExpr(*self.schema)
+
+    def _in_force(self) -> set[str]:
+        return {f"{write}/{name}".rstrip("/") for name, write in self._partitions().items()}
+
+    def _stored(self) -> list[str]:
+        return self._folder.glob("/".join(f"{column}=*" for column in ("write", *self.partition_by)))
 
     def _superseded(self) -> list[str]:
-        in_force = {f"{write}/{name}".rstrip("/") for name, write in self._partitions().items()}
-        stored = self._folder.glob("/".join(f"{column}=*" for column in ("write", *self.partition_by)))
-        return [name for name in stored if name not in in_force]
+        # A job that was killed while writing leaves its rows in a working folder of Spark's.
+        unfinished = self._folder.glob("write=*/_temporary") if self.partition_by else []
+        return sorted({*self._stored(), *unfinished} - self._in_force())
 
     def _partitions(self) -> dict[str, str]:
         return self._manifest.read().get("partitions", {})
 
-    def _under(self, names: Iterable[str], values: Iterable[int]) -> set[str]:
-        tops = {f"{self.partition_by[0]}={value}" for value in values}
+    def _under(self, names: Iterable[str], values: Iterable[int | None]) -> set[str]:
+        tops = {partition_name(self.partition_by[0], value) for value in values}
         return {name for name in names if name.split("/")[0] in tops}
 
-    def _without(self, values: Iterable[int]) -> dict[str, str]:
+    def _without(self, values: Iterable[int | None]) -> dict[str, str]:
         partitions = self._partitions()
         dropped = self._under(partitions, values)
         return {name: write for name, write in partitions.items() if name not in dropped}

@@ -9,6 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from skillgrade.schemas import INPUTS, Schema
 from skillgrade.session import together
 
+# What stands before the name of a database where a folder is expected, as in ``db:staging``.
+DATABASE = "db:"
+
+
+class MissingTable(LookupError):
+    """Spark's catalog has no table of the given name."""
+
 
 class MissingColumns(ValueError):
     """An input lacks columns that the job needs."""
@@ -26,8 +33,21 @@ def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
     return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
 
 
+def read_named(spark: SparkSession, table: str, schema: Schema) -> DataFrame:
+    """The declared columns of a table or view of Spark's catalog, as it is now and not as the session last saw it."""
+    if not spark.catalog.tableExists(table):
+        raise MissingTable(f"there is no table {table}")
+    spark.catalog.refreshTable(table)
+    return conform(spark.table(table), schema, table)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, which may be one file or a partitioned folder."""
+    """The input table ``<data_dir>/<name>.parquet``, which may be one file or a partitioned folder.
+
+    With ``db:<database>`` in place of a folder, it is the table ``<database>.<name>`` of Spark's catalog.
+    """
+    if data_dir.startswith(DATABASE):
+        return read_named(spark, f"{data_dir.removeprefix(DATABASE)}.{name}", INPUTS[name])
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUTS[name], name)
 
 

@@ -14,13 +14,19 @@ def _text(name: str) -> str:
     return path.read_text(encoding="utf-8").strip()
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    headers = [line.removeprefix(_USES) for line in _text(name).splitlines() if line.startswith(_USES)]
+def _prerequisites(text: str) -> list[str]:
+    headers = [line.removeprefix(_USES) for line in text.splitlines() if line.startswith(_USES)]
     used = [part.strip() for header in headers for part in header.split(",")]
-    return [*(step for part in used for step in _with_prerequisites(part)), name]
+    return [step for part in used for step in (*_prerequisites(_text(part)), part)]
+
+
+def runnable(text: str) -> str:
+    """One statement for ``text``, with everything it uses as common table expressions."""
+    steps = {step: _text(step) for step in _prerequisites(text)} | {"result": text}
+    named = ",\n".join(f"{step} AS (\n{body}\n)" for step, body in steps.items())
+    return f"WITH {named}\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:
-    """One runnable statement for ``name``, with everything it uses as common table expressions."""
-    steps = ",\n".join(f"{step} AS (\n{_text(step)}\n)" for step in dict.fromkeys(_with_prerequisites(name)))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    """The runnable statement of that name."""
+    return runnable(_text(name))

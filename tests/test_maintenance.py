@@ -1,19 +1,25 @@
 """Serving, expiring, erasing and repairing stored data, and checking loads for drift, on made-up ratings."""
 
+import re
+import shutil
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from skillgrade.operators.joins import stack
 from skillgrade.plans.dimension_repair import repair_names, warehouse_dimension_repair
 from skillgrade.plans.dispatch import serve
 from skillgrade.plans.erasure import erase_people
 from skillgrade.plans.loader import Loader
+from skillgrade.plans.reconcile import reconcile_facts
+from skillgrade.plans.retention import count_stored, keep_latest
 from skillgrade.quality.drift import measure_drift
 from skillgrade.scoring.staging import StagingStore
-from skillgrade.sources.facts import CAPABILITY, FACTS, OVERALL, FactStore
+from skillgrade.sources.facts import BEHAVIOUR, CAPABILITY, FACTS, OVERALL, CopiesRemain, FactStore
 from tests.builders import CAPABILITIES, VERSIONS, catalog_of, rating, staging_of
-from tests.support import connect, rows_of, stated, table_of
+from tests.support import connect, plan_of, rows_of, stated, table_of
 
 JUNE, DECEMBER = 20240630, 20241231
 
@@ -42,6 +48,72 @@ def test_sql_sees_the_rows_in_force_after_every_change(spark, loader):
             assert rows_of(spark.sql(f"SELECT {', '.join(stored.columns)} FROM {prefix}_{fact}")) == rows_of(stored)
 
 
+def test_sql_never_sees_half_a_reload(spark, loader, monkeypatch):
+    prefix, run_sql, seen = f"facts_{uuid4().hex}", spark.sql, []
+    loader.load(1)
+    table = loader.store.tables[BEHAVIOUR]
+    table.serve_as(prefix)
+    begun_earlier = spark.table(prefix).select("matricula")
+
+    def run_and_look(statement: str):
+        result = run_sql(statement)
+        seen.append(rows_of(run_sql(f"SELECT matricula FROM {prefix}")))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "sql", run_and_look)
+        loader.backfill()
+    before, after = [("Al",)], [("Cy",), ("Di",), ("Ed",)]
+    assert len(seen) > 2 and seen == [before] * (len(seen) - 1) + [after] and rows_of(begun_earlier) == before
+    assert re.search(r"PartitionFilters: \[.*fk_fecha", plan_of(spark.table(prefix).where(f"fk_fecha = {JUNE}")))
+
+    table.expire()
+    assert rows_of(spark.table(f"{prefix}_writes").select("matricula")) == after
+    with pytest.raises(FileExistsError, match="in use"):
+        loader.store.tables[OVERALL].serve_as(prefix)
+
+
+def test_retention_succeeds_only_once_storage_holds_just_the_rows_in_force(spark, loader, tmp_path):
+    Loader(loader.staging, loader.catalog, FactStore(spark, loader.store.path)).load(1)
+    loader.backfill()
+    with pytest.raises(CopiesRemain) as left:
+        keep_latest(loader.store, 1)
+    assert _values_on_disk(tmp_path) & {"Al", "Cy", "Di"} == {"Al", "Di"}
+    assert (OVERALL, JUNE, 1) in rows_of(count_stored(loader.store, "n"))
+
+    for folder in left.value.folders:
+        shutil.rmtree(folder.removeprefix("file:"))
+    files = set(tmp_path.rglob("*"))
+    assert keep_latest(FactStore(spark, loader.store.path), 1) == [DECEMBER] and set(tmp_path.rglob("*")) == files
+    assert rows_of(count_stored(loader.store, "n")) == rows_of(loader.store.census("n"))
+
+
+def test_reconciling_repairs_just_the_periods_that_differ(spark, loader, tmp_path):
+    loader.backfill()
+    store, right = loader.store, rows_of(loader.store.read_all())
+    untouched, june = store.read(OVERALL, [DECEMBER]).inputFiles(), store.read(CAPABILITY, [JUNE])
+    # Faults made up for the test: two more copies of a row, a changed comment, and rows in no or an unknown period.
+    copies = june.where("matricula = 'Cy'")
+    store.replace(CAPABILITY, stack([copies, copies, june.withColumn("comentario", F.upper("comentario"))]))
+    store.replace(OVERALL, store.read(OVERALL, [DECEMBER]).withColumn("fk_fecha", F.expr("explode(array(NULL, 1))")))
+
+    report = reconcile_facts(loader, str(tmp_path / "dry"), repair=False)
+    assert report.where("repaired OR rows_after != rows_before").isEmpty()
+    report = rows_of(reconcile_facts(loader, str(tmp_path / "first")))
+    assert [row for row in report if row[0] != BEHAVIOUR] == [
+        (CAPABILITY, JUNE, 4, 2, 3, 1, 2, True, 2),
+        (CAPABILITY, DECEMBER, 1, 1, 0, 0, 0, False, 1),
+        (OVERALL, None, 1, 0, 1, 0, 1, True, 0),
+        (OVERALL, 1, 1, 0, 1, 0, 1, True, 0),
+        (OVERALL, JUNE, 2, 2, 0, 0, 0, True, 2),
+        (OVERALL, DECEMBER, 1, 1, 0, 0, 0, False, 1),
+    ]
+    written = spark.read.parquet(str(tmp_path / "first" / CAPABILITY)).select("comentario", "n_surplus", "n_missing")
+    assert rows_of(written) == [(None, 2, 0), ("MADE-UP REMARK", 1, 0), ("made-up remark", 0, 1)]
+    assert rows_of(store.read_all()) == right and store.read(OVERALL, [DECEMBER]).inputFiles() == untouched
+    assert reconcile_facts(loader, str(tmp_path / "second")).where("repaired").isEmpty()
+
+
 def test_expiry_removes_only_what_this_run_wrote_and_replaced(spark, loader, tmp_path):
     Loader(loader.staging, loader.catalog, FactStore(spark, loader.store.path)).load(1)
     foreign = tmp_path / "the facts" / "f_resultado_expertise" / "notes.txt"
@@ -75,13 +147,14 @@ def test_erasure_leaves_no_copy_and_can_be_repeated(spark, loader, tmp_path):
     staged.replace(loader.staging)
     loader.backfill()
     ids, tables = spark.sql("SELECT 'cy' AS matricula"), (staged.tables | loader.store.tables).values()
-    assert erase_people(ids, tables) == []
+    erase_people(ids, tables)
 
     left = loader.store.read(CAPABILITY).select("matricula", "matricula_calificador", "comentario", "n_nivel")
     assert rows_of(left) == [("Di", "lead", None, 3), ("Ed", None, None, 3)]
     files, values = set(tmp_path.rglob("*.parquet")), _values_on_disk(tmp_path)
     assert "Al" in values and not values & {"Cy", "CY ", "made-up remark"}
-    assert erase_people(ids, tables) == [] and set(tmp_path.rglob("*.parquet")) == files
+    erase_people(ids, tables)
+    assert set(tmp_path.rglob("*.parquet")) == files
 
 
 def test_misspellings_are_corrected_and_unknown_names_get_unused_keys(spark, tmp_path):
