@@ -21,7 +21,7 @@ from skillgrade.sources.rating_workbooks import (
 )
 from skillgrade.sources.tables import conform, read_table
 from skillgrade.sources.workbook_reader import SheetSpec
-from skillgrade.sources.workspace import new_folder, save
+from skillgrade.sources.workspace import new_folder, save, scoped
 
 
 def period_ended_by(moment: str) -> Column:
@@ -63,6 +63,13 @@ def stage_workbooks(inbox: Inbox, staging_dir: str) -> Staging:
     return Staging(capabilities, behaviours)
 
 
+def dated_by_archive(inbox: Inbox, archive: DataFrame) -> Inbox:
+    """An inbox of restored files, which are all new, with the times of change that their archive table has."""
+    restored = inbox.files.drop("modificado_en").withColumn("ruta", F.concat(F.lit(f"{INPUT_FOLDER}/"), "name"))
+    return replace(inbox, files=restored.join(archive.select("ruta", "modificado_en"), "ruta"))
+
+
+@scoped
 def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and publish the archived workbooks by the warehouse rules, and return the stored overall fact."""
     inbox, catalog, archive = together(
@@ -71,10 +78,7 @@ def workbooks_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Catalog.open(spark, data_dir),
         lambda: read_table(spark, data_dir, "archivos"),
     )
-    # Restored files are new, so the time that dates each one comes from the archive.
-    restored = inbox.files.drop("modificado_en").withColumn("ruta", F.concat(F.lit(f"{INPUT_FOLDER}/"), "name"))
-    dated = replace(inbox, files=restored.join(archive.select("ruta", "modificado_en"), "ruta"))
-    staging = stage_workbooks(dated, new_folder(spark, "staging"))
+    staging = stage_workbooks(dated_by_archive(inbox, archive), new_folder(spark, "staging"))
     loader = Loader(staging, catalog, FactStore(spark, new_folder(spark, "facts")))
     loader.backfill()
     return loader.store.read(OVERALL)

@@ -4,6 +4,7 @@ import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import batched, chain, islice
 
 import pyarrow as pa
@@ -22,13 +23,13 @@ OK, UNREADABLE, MISSING_SHEET, MISSING_COLUMN = "ok", "unreadable", "missing_she
 # The undeclared cells of a row, in the order of the sheet's columns.
 EXTRAS = "array<struct<name:string,text:string,kind:string>>"
 
-# A scan gives one record per file, with its status, and one per sheet row, with its cells.
+# A scan gives one record per file, with its status and digest, and one per sheet row, with its cells.
 _SCAN = (
-    "source_file string, status string, reason string, "
+    "source_file string, status string, reason string, digest string, "
     f"sheet string, row_index bigint, cells array<string>, extras {EXTRAS}"
 )
 _SCAN_TYPES = {
-    **dict.fromkeys(("source_file", "status", "reason", "sheet"), pa.string()),
+    **dict.fromkeys(("source_file", "status", "reason", "digest", "sheet"), pa.string()),
     "row_index": pa.int64(),
     "cells": pa.list_(pa.string()),
     "extras": pa.list_(pa.struct(dict.fromkeys(("name", "text", "kind"), pa.string()))),
@@ -67,6 +68,10 @@ class WorkbookScan:
         """One row per file with its ``status`` and, unless that is ok, the ``reason``."""
         return self.records.where("status IS NOT NULL").select("source_file", "status", "reason")
 
+    def digests(self) -> DataFrame:
+        """One row per file with the SHA-256 ``digest`` of its bytes, by which copies can be told."""
+        return self.records.where("status IS NOT NULL").select("source_file", "digest")
+
     def rows(self, spec: SheetSpec) -> DataFrame:
         """The sheet's rows in all usable files: declared columns as lower-case text columns, and ``extras``."""
         declared = (f"cells[{place}] AS `{header.lower()}`" for place, header in enumerate(spec.headers))
@@ -153,7 +158,7 @@ def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_ro
         status, reason = _verdict(sheets, specs)
     except DAMAGE as error:
         status, reason = UNREADABLE, f"{type(error).__name__}: {error}"
-    yield name, status, reason, None, None, None, None
+    yield name, status, reason, sha256(content).hexdigest(), None, None, None, None
     if status == OK and with_rows:
         for spec in specs:
             yield from _sheet_records(name, sheets[spec.name], spec)
@@ -178,7 +183,7 @@ def _sheet_records(name: str, sheet: _HeldSheet, spec: SheetSpec) -> Iterator[tu
     for row_index, row in enumerate(sheet.rows(spec.keep_blank_tail), _HEADER_INDEX):
         cells = row + [None] * (width + 1 - len(row))
         extras = [(title, cells[place], getattr(cells[place], "kind", TEXT)) for place, title in others]
-        yield name, None, None, spec.name, row_index, [cells[place] for place in declared], extras
+        yield name, None, None, None, spec.name, row_index, [cells[place] for place in declared], extras
 
 
 def _distinct_titles(header: list[str | None]) -> Iterator[str]:

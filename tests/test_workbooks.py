@@ -1,16 +1,19 @@
 """Reading, naming and writing workbooks, checked with hand-built files and a second, independent reader."""
 
 import io
+import os
 import random
 import re
 import zipfile
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from skillgrade.plans.consolidation import consolidate_workbooks
 from skillgrade.plans.output_names import DEFAULT_PREFIX, choose_output_names, usual_prefix
 from skillgrade.plans.result_workbooks import SheetTooLong, export_sheets, read_results
 from skillgrade.plans.workbook_batch import WorkbookBatch
@@ -356,6 +359,7 @@ def archive(medium_dir):
 @pytest.fixture(scope="module")
 def results(spark, medium_dir):
     batches = ["stream_workbook_inbox", "workbook_batch_restart", "workbook_batch_rerun", "workbook_batch"]
+    batches += ["workbook_consolidation"]
     reads = ["workbook_validation", "workbook_read_ratings", "workbook_read_catalog", "workbook_output_names"]
     return run_queries(spark, medium_dir, [*batches, "workbooks_to_warehouse", "workbook_rating_forms", *reads])
 
@@ -413,6 +417,54 @@ def test_staged_workbooks_are_scored_by_the_warehouse_rules(results, archive):
     assert_same_rows(results["workbooks_to_warehouse"].result(), stated(archive.db, "warehouse_backfill"))
 
 
+def test_consolidation_of_the_archived_folder(results, archive):
+    files = {file["ruta"].removeprefix("Excel_entrada/"): file for file in archive.files}
+    periods, found = {row["source_file"]: row["fecha"] for row in archive.ratings}, {}
+    for row in stated(archive.db, "workbook_counters").to_pylist():
+        if row["matricula"] is not None:
+            levels = row["source_file"], row["domain_level"], row["overall_level"]
+            found.setdefault((periods[row["source_file"]], row["matricula"]), []).append(levels)
+    expected = []
+    for person, workbooks in sorted(found.items()):
+        latest = max(sorted(workbooks), key=lambda levels: files[levels[0]]["modificado_en"])
+        names, _, overall = zip(*workbooks)
+        n_distinct = len({files[name]["contenido"] for name in names})
+        expected.append((*person, *latest, len(names), n_distinct, min(overall), max(overall), len(set(overall)) > 1))
+    assert rows_of(results["workbook_consolidation"].result()) == expected
+
+
+def test_consolidation_lists_the_workbooks_that_disagree(spark, tmp_path):
+    def workbook(level: int) -> bytes:
+        behaviours = row_xml(*BEHAVIOUR_SHEET.required) + row_xml(*WHO, "b1", level) * 4 + row_xml("q")
+        return xlsx({CAPABILITY_SHEET.name: row_xml(*CAPABILITY_SHEET.required), BEHAVIOUR_SHEET.name: behaviours})
+
+    files = {"early.xlsx": workbook(3), "late.xlsx": workbook(1), "copy.xlsx": workbook(1), "empty.xlsx": b""}
+    folder, output = _lay_out(tmp_path / "in", files), tmp_path / "out"
+    for name in files:
+        os.utime(Path(folder, name), (0, 1_720_000_000 - (name == "early.xlsx")))
+    levels = consolidate_workbooks(Inbox.read(spark, folder), sheets_of(spark, []).catalog, str(output))
+    assert rows_of(levels) == [
+        (20240630, "p", "copy.xlsx", None, 1, 3, 2, 1, 3, True),
+        (20240630, "q", "copy.xlsx", None, 0, 3, 2, 0, 0, False),
+    ]
+    conflicts = spark.read.parquet(f"{output}/conflicts").select("matricula", "source_file", "overall_level")
+    assert rows_of(conflicts) == [("p", "copy.xlsx", 1), ("p", "early.xlsx", 3), ("p", "late.xlsx", 1)]
+    assert rows_of(spark.read.parquet(f"{output}/unusable_workbooks").drop("reason")) == [("empty.xlsx", "unreadable")]
+
+
+@pytest.mark.parametrize("recursive", [False, True])
+def test_a_remote_folder_is_listed_page_by_page_like_a_mounted_one(spark, tmp_path, monkeypatch, recursive):
+    names = ["a #1 100%.xlsx", "_hidden", ".hidden", "sub/deep/b.xlsx", f".{'0' * 32}.draft", "c", "d", "e"]
+    folder, mount = _lay_out(tmp_path, {name: b"x" * size for size, name in enumerate(names)}), uuid4().hex
+    monkeypatch.setattr("skillgrade.sources.files._FILES_PER_BATCH", 2)
+    with settings(spark, {f"fs.viewfs.mounttable.{mount}.link./share": f"file://{folder}"}):
+        remote = list_files(spark, f"viewfs://{mount}/share", recursive)
+        assert list_files(spark, f"viewfs://{mount}/share/absent").isEmpty()
+    facts = "name", "n_bytes", F.unix_seconds("modificado_en")
+    assert rows_of(remote.select(*facts)) == rows_of(list_files(spark, folder, recursive).select(*facts))
+    assert len(remote.inputFiles()) == 3 + recursive
+
+
 def test_each_lead_gets_a_blank_form_for_their_people(results, medium_db, archive):
     ratings = stated(medium_db, "standing_capabilities").to_pylist()
     last = max(row["fecha"] for row in ratings)
