@@ -6,22 +6,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from skillgrade.functions.text import COLLATIONS, DEFAULT_COLLATION
 from skillgrade.plans.catalog_update import stored_versions, update_catalog
+from skillgrade.plans.consolidation import consolidate_workbooks
 from skillgrade.plans.current_levels import CurrentLevels
 from skillgrade.plans.dimension_repair import repair_names
 from skillgrade.plans.dispatch import dispatch
 from skillgrade.plans.erasure import erase_people
 from skillgrade.plans.loader import Loader, LoadRefused
+from skillgrade.plans.reconcile import reconcile_facts
 from skillgrade.plans.result_workbooks import SheetTooLong
+from skillgrade.plans.retention import keep_latest
 from skillgrade.plans.workbook_batch import WorkbookBatch
 from skillgrade.plans.workbook_staging import stage_workbooks
 from skillgrade.queries import QUERIES, TOPICS
 from skillgrade.scoring.catalog import Catalog
-from skillgrade.scoring.staging import Staging
+from skillgrade.scoring.staging import Staging, StagingStore
 from skillgrade.session import build_session
-from skillgrade.sources.facts import FactStore
+from skillgrade.sources.catalog_tables import UnsuitableTable
+from skillgrade.sources.facts import CopiesRemain, FactStore
 from skillgrade.sources.rating_workbooks import Inbox, UnusableCatalog, read_catalog
-from skillgrade.sources.tables import MissingColumns
+from skillgrade.sources.state import Folder
+from skillgrade.sources.tables import MissingColumns, MissingTable
+from skillgrade.sources.workspace import scratch
 from skillgrade.streaming.feeds import BATCH_BYTES
 from skillgrade.streaming.inbox import WorkbookStream
 from skillgrade.streaming.levels import LiveLevels
@@ -32,13 +39,25 @@ log = logging.getLogger("skillgrade")
 
 Arguments = argparse.Namespace
 
-_BAD_INPUT = (LoadRefused, MissingColumns, UnusableCatalog, SheetTooLong, FileNotFoundError)
+REFUSED, COPIES_REMAIN = 1, 3
+_BAD_INPUT = (
+    LoadRefused,
+    MissingTable,
+    MissingColumns,
+    UnsuitableTable,
+    UnusableCatalog,
+    SheetTooLong,
+    FileNotFoundError,
+)
 
 _OPTIONS = {
-    "data": (str, "folder with the input tables, each as <name>.parquet"),
-    "staging": (str, "folder with the two staging tables, if not the data folder"),
+    "data": (str, "folder with the input tables, each as <name>.parquet; or db:<database>"),
+    "staging": (str, "folder or db:<database> with the two staging tables, if they are not with the other data"),
+    "staging-store": (str, "folder of the staging tables that store-loads maintains"),
     "catalog-store": (str, "folder of the versioned catalog that merge-catalog maintains"),
-    "facts": (str, "folder of the three fact tables"),
+    "facts": (str, "folder of the three fact tables, or db:<database>"),
+    "collation": (str, "whether case (cs, ci) and accents (as, ai) tell names apart; by default only accents do"),
+    "keep": (int, "how many of the latest periods stay"),
     "load-id": (int, "id of a staged load"),
     "action": (str, "the action that the request names"),
     "period": (int, "a period as yyyymmdd"),
@@ -51,18 +70,24 @@ _OPTIONS = {
     "every": (str, "keep running at this interval, such as '1 minute'; by default stop when caught up"),
     "batch-bytes": (int, "most bytes of input that one batch of a stream takes"),
     "prefix": (str, "what result names start with; by default as most results in the output folder do"),
-    "tables": (str, "what the three table names start with, such as skills.f_resultado"),
+    "tables": (str, "what the three view names start with, such as skills.f_resultado"),
     "ids": (str, "Parquet table with the people to erase in column matricula"),
 }
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
-    catalog = Catalog.open(spark, args.data)
+    catalog = Catalog.open(spark, args.data).under(args.collation)
     return catalog.with_versions(stored_versions(catalog, args.catalog_store)) if args.catalog_store else catalog
 
 
+def _staging(spark: SparkSession, args: Arguments) -> Staging:
+    if args.staging_store:
+        return StagingStore(spark, args.staging_store).read()
+    return Staging.open(spark, args.staging or args.data)
+
+
 def _loader(spark: SparkSession, args: Arguments) -> Loader:
-    return Loader(Staging.open(spark, args.staging or args.data), _catalog(spark, args), FactStore(spark, args.facts))
+    return Loader(_staging(spark, args), _catalog(spark, args), FactStore.open(spark, args.facts))
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -101,26 +126,47 @@ def resume(spark: SparkSession, args: Arguments) -> None:
 
 
 def serve(spark: SparkSession, args: Arguments) -> None:
-    """Register the facts as tables for ordinary SQL. Later commands keep them current."""
+    """Register the facts as views for ordinary SQL. Later commands keep them current."""
     FactStore(spark, args.facts).serve_as(args.tables)
 
 
 def superseded(spark: SparkSession, args: Arguments) -> None:
     """Print the folders of the facts that no longer count, for a retention job to remove."""
-    for table in FactStore(spark, args.facts).tables.values():
+    for table in FactStore.open(spark, args.facts).tables.values():
         for folder in table.superseded():
             print(folder)
 
 
+def retain(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw all but the latest periods. Print the folders that still hold old rows, and fail while there are any."""
+    keep_latest(FactStore.open(spark, args.facts), args.keep)
+
+
+def store_loads(spark: SparkSession, args: Arguments) -> None:
+    """Add staged loads to a staging store, from which people can later be erased."""
+    StagingStore(spark, args.staging_store).replace(Staging.open(spark, args.staging))
+
+
 def erase(spark: SparkSession, args: Arguments) -> None:
-    """Erase people from the facts, and print the superseded folders that must still be removed."""
-    for folder in erase_people(spark.read.parquet(args.ids), FactStore(spark, args.facts).tables.values()):
-        print(folder)
+    """Erase people from facts and staging store. Print the folders with old copies, and fail while there are any."""
+    staged = StagingStore(spark, args.staging_store).tables if args.staging_store else {}
+    tables = staged | FactStore.open(spark, args.facts).tables
+    for table in tables.values():
+        if not Folder(spark, table.uri).exists():
+            raise FileNotFoundError(f"there is no table at {table.uri}")
+    erase_people(spark.read.parquet(args.ids), tables.values())
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> None:
+    """Write out where the facts differ from what the staging history gives, and repair those periods."""
+    summary = reconcile_facts(_loader(spark, args), args.output, repair=not args.dry_run)
+    for row in summary.where("n_surplus + n_missing > 0").orderBy("fk_fecha", "fact").toLocalIterator():
+        print(row.fk_fecha, row.fact, f"{row.n_surplus} surplus and {row.n_missing} missing rows")
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Write a new data folder in which every staged name has a dimension key."""
-    repair_names(Staging.open(spark, args.staging or args.data), _catalog(spark, args), args.output)
+    repair_names(_staging(spark, args), _catalog(spark, args), args.output)
 
 
 def merge_catalog(spark: SparkSession, args: Arguments) -> None:
@@ -133,7 +179,7 @@ def merge_catalog(spark: SparkSession, args: Arguments) -> None:
 
 def current_levels(spark: SparkSession, args: Arguments) -> None:
     """Bring the table of each person's latest level up to date."""
-    CurrentLevels(spark, args.output).update(Staging.open(spark, args.staging or args.data), _catalog(spark, args))
+    CurrentLevels(spark, args.output).update(_staging(spark, args), _catalog(spark, args))
 
 
 def workbooks(spark: SparkSession, args: Arguments) -> None:
@@ -147,6 +193,13 @@ def stage(spark: SparkSession, args: Arguments) -> None:
     stage_workbooks(Inbox.read(spark, args.inputs), args.output)
 
 
+def consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Write one level per person and period from a folder of rating workbooks, and the workbooks that disagree."""
+    catalog, _ = read_catalog(spark, args.catalog_file)
+    levels = consolidate_workbooks(Inbox.read(spark, args.inputs), catalog, args.output)
+    print(f"{levels.count()} levels, {levels.where('conflicting').count()} of them from workbooks that disagree")
+
+
 def watch_requests(spark: SparkSession, args: Arguments) -> None:
     """Publish loads as their requests arrive."""
     RequestStream(lambda: _loader(spark, args)).start(args.landing, args.every, args.batch_bytes).awaitTermination()
@@ -186,11 +239,14 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         for name in (*required, *optional):
             kind, meaning = _OPTIONS[name]
-            command.add_argument(f"--{name}", type=kind, required=name in required, help=meaning)
-        command.set_defaults(run=run, batch_bytes=BATCH_BYTES)
+            choices = list(COLLATIONS) if name == "collation" else None
+            command.add_argument(f"--{name}", type=kind, choices=choices, required=name in required, help=meaning)
+        command.set_defaults(run=run, batch_bytes=BATCH_BYTES, collation=DEFAULT_COLLATION)
         return command
 
-    warehouse, sources, pace = ["data", "facts"], ["staging", "catalog-store"], ["every", "batch-bytes"]
+    warehouse, pace = ["data", "facts"], ["every", "batch-bytes"]
+    inputs = ["staging", "staging-store", "catalog-store"]
+    sources = [*inputs, "collation"]
     add(load, [*warehouse, "load-id"], sources)
     add(request, [*warehouse, "action", "load-id"], sources)
     add(backfill, warehouse, sources)
@@ -199,15 +255,19 @@ def _parser() -> argparse.ArgumentParser:
     add(resume, warehouse, sources)
     add(serve, ["facts", "tables"])
     add(superseded, ["facts"])
-    add(erase, ["facts", "ids"])
-    add(repair, ["data", "output"], sources)
+    add(retain, ["facts", "keep"])
+    add(store_loads, ["staging", "staging-store"])
+    add(erase, ["facts", "ids"], ["staging-store"])
+    add(reconcile, [*warehouse, "output"], sources).add_argument("--dry-run", action="store_true", help="only report")
+    add(repair, ["data", "output"], inputs)
     add(merge_catalog, ["data", "catalog-file", "catalog-store", "end-date"])
     add(current_levels, ["data", "output"], sources)
     add(workbooks, ["inputs", "catalog-file", "output"], ["run-dir", "prefix"])
     add(stage, ["inputs", "output"])
+    add(consolidate, ["inputs", "catalog-file", "output"])
     add(watch_requests, [*warehouse, "landing"], [*sources, *pace])
     add(watch_workbooks, ["inputs", "catalog-file", "output"], pace)
-    add(watch_levels, ["data", "landing", "output"], ["catalog-store", *pace])
+    add(watch_levels, ["data", "landing", "output"], ["catalog-store", "collation", *pace])
     add(watch_progress, ["landing", "output"], pace)
     add(query, ["data"], ["output"]).add_argument(
         "name", choices=QUERIES, metavar="name", help="see the queries command"
@@ -217,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the input was refused."""
+    """Run one command. The exit status is 1 if the input was refused, and 3 if the printed folders must be removed."""
     args = _parser().parse_args(argv)
     if args.run is None:
         for topic, queries in TOPICS.items():
@@ -226,8 +286,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        with scratch():
+            args.run(SparkSession.getActiveSession() or build_session(), args)
     except _BAD_INPUT as error:
         log.error("%s", error)
-        return 1
+        return REFUSED
+    except CopiesRemain as error:
+        log.error("%s", error)
+        print(*error.folders, sep="\n")
+        return COPIES_REMAIN
     return 0

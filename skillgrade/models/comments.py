@@ -10,7 +10,7 @@ from skillgrade.functions.levels import LEVELS, clamp_to_scale, on_scale
 from skillgrade.functions.text import is_blank
 from skillgrade.functions.words import words
 from skillgrade.scoring.staging import Standing
-from skillgrade.sources.workspace import materialize_measured
+from skillgrade.sources.workspace import materialize_measured, scoped
 
 _TERM_SLOTS = 1 << 17
 
@@ -23,6 +23,7 @@ def _with_features(comments: DataFrame) -> DataFrame:
     return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
 
 
+@scoped
 def check_comments(standing: Standing, tolerance: float = 2.0) -> DataFrame:
     """The last period's commented ratings, with the level ``predicted`` from the comment alone.
 

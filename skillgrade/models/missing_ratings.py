@@ -13,7 +13,7 @@ from skillgrade.quality.ratings import find_unrated
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.scoring.warehouse import KeyedRatings
-from skillgrade.sources.workspace import materialize, materialize_measured, new_folder, save
+from skillgrade.sources.workspace import materialize, materialize_measured, new_folder, save, scoped
 
 _PERSON = ["fk_fecha", "matricula"]
 CELL = (*_PERSON, "fk_capacidad")
@@ -61,6 +61,7 @@ def is_held_out() -> Column:
     return (F.col("fk_capacidad") % 5 + F.ascii(F.right("matricula", F.lit(1)))) % 5 == 0
 
 
+@scoped
 def estimate_unrated(standing: Standing, catalog: Catalog, estimates_path: str) -> DataFrame:
     """Store estimates for the required cells without a level, and return the model's held-out predictions."""
     ratings = KeyedRatings.from_staging(standing.where(on_scale() & (F.col("matricula") != "")), catalog).capabilities

@@ -9,7 +9,7 @@ from skillgrade.operators.groups import shared, with_group_totals, with_sorted_p
 from skillgrade.schemas import KEYED_ASSESSMENT, NAMED_ASSESSMENT
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import Standing, open_standing
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.sources.workspace import materialize, materialize_measured, scoped
 
 _GROUPS = {"career": ["matricula"], "period": ["fk_fecha", "matricula"], "role": ["fk_fecha", "fk_chapter", "rol_key"]}
 _MOMENTS = {"n": "1", "sum": "mean_level", "squares": "mean_level * mean_level"}
@@ -22,6 +22,7 @@ _PRIOR_ASSESSMENTS = 10
 _LEAST_VARIANCE = 0.01
 
 
+@scoped
 def rank_unusual(standing: Standing, catalog: Catalog, flag_from: float = 3.0) -> DataFrame:
     """Every assessment with valid ratings, ranked within its period from the most unusual.
 

@@ -13,7 +13,7 @@ from skillgrade.reports.levels import published_people
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.scoring.warehouse import KeyedRatings
-from skillgrade.sources.workspace import materialize_measured
+from skillgrade.sources.workspace import materialize_measured, scoped
 
 _PERSON = ["fk_fecha", "matricula"]
 _WEIGHTS = {"core": "as_core", "complementary": "as_complementary", "behaviour": "as_behaviour"}
@@ -59,6 +59,7 @@ def _moves(standing: Standing, catalog: Catalog) -> DataFrame:
     )
 
 
+@scoped
 def forecast_rises(standing: Standing, catalog: Catalog) -> DataFrame:
     """The chance of a higher overall level in the last period, as it would have been forecast before it.
 
@@ -85,6 +86,7 @@ def forecast_rises(standing: Standing, catalog: Catalog) -> DataFrame:
     return moves.where(~is_past).select(*_PERSON, "overall_level", "rose", probability.alias("probability"))
 
 
+@scoped
 def cluster_profiles(standing: Standing, catalog: Catalog, k: int = 6, seed: int = 7) -> DataFrame:
     """Group the people who have all three means by k-means. Clusters are numbered from the weakest up."""
     profiles = rating_profiles(standing, catalog).select(*_PERSON, *MEANS).dropna()

@@ -12,7 +12,7 @@ from skillgrade.operators.groups import join_salted, shared, with_group_totals
 from skillgrade.operators.joins import stack
 from skillgrade.operators.linear import approach_solution
 from skillgrade.scoring.staging import Standing
-from skillgrade.sources.workspace import materialize_measured, new_folder, save
+from skillgrade.sources.workspace import materialize_measured, new_folder, save, scoped
 
 _PERSON = ["fecha", "matricula"]
 _RATER = "matricula_calificador"
@@ -20,6 +20,7 @@ _FEW_RATERS = 8
 _NEGLIGIBLE = 1e-10
 
 
+@scoped
 def adjust_for_raters(
     ratings: DataFrame, effects_path: str, penalty: float = 5.0, accuracy: float = 0.001
 ) -> DataFrame:

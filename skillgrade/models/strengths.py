@@ -13,7 +13,7 @@ from skillgrade.operators.joins import broadcast_if, fits_broadcast
 from skillgrade.operators.neighbours import nearest_sets
 from skillgrade.scoring.staging import Standing
 from skillgrade.session import together
-from skillgrade.sources.workspace import materialize
+from skillgrade.sources.workspace import materialize, scoped
 
 
 def _mastered(ratings: DataFrame, holder: Sequence[str], from_level: int) -> DataFrame:
@@ -33,6 +33,7 @@ def _as_sets(mastered: DataFrame, names: DataFrame, holder: Sequence[str]) -> Da
     return mastered.join(names, "name").groupBy(*holder).agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
+@scoped
 def find_stand_ins(ratings: DataFrame, top: int = 5, threshold: float = 0.5, min_strengths: int = 3) -> DataFrame:
     """Each person's colleagues with the most similar strengths, which are capabilities ever rated 4 or 5."""
     mastered = _mastered(ratings, ["matricula"], COMPETENT + 1)
@@ -52,6 +53,7 @@ def deal_baskets(baskets: DataFrame) -> DataFrame:
     return rows.repartition(int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "later")
 
 
+@scoped
 def _frequent_sets(baskets: DataFrame, support: int) -> tuple[DataFrame, DataFrame]:
     """The pairs ``a, b`` and triples ``a, b, c`` of items that lie in at least ``support`` baskets.
 

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skillgrade.operators.groups import join_salted
 from skillgrade.operators.joins import stack
-from skillgrade.sources.workspace import materialize, materialize_measured, release
+from skillgrade.sources.workspace import materialize, materialize_measured, release, scoped
 
 _LOOP_NODES_PER_BLOCK = 65_536
 
 
+@scoped
 def roll_up_chains(links: DataFrame, nodes_per_block: int = _LOOP_NODES_PER_BLOCK) -> DataFrame:
     """Sum up, for every parent, the other nodes whose chain passes through it.
 

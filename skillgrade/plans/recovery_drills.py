@@ -17,7 +17,7 @@ from skillgrade.sources.facts import CAPABILITY, FactStore
 from skillgrade.sources.files import list_files
 from skillgrade.sources.rating_workbooks import restore_share
 from skillgrade.sources.workbook_reader import spread
-from skillgrade.sources.workspace import materialize, materialize_measured
+from skillgrade.sources.workspace import materialize, materialize_measured, scoped
 
 
 class Outage(RuntimeError):
@@ -52,6 +52,7 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def workbook_batch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the batch when about half its results exist, resume it, and list every file that is new."""
     share = restore_share(spark, data_dir, "archivos", "archivo_catalogo")

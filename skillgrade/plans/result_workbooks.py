@@ -23,7 +23,7 @@ from skillgrade.sources.rating_workbooks import (
 from skillgrade.sources.state import Folder
 from skillgrade.sources.workbook_reader import EXTRAS, OK, SheetSpec, WorkbookScan, scan_workbooks, spread
 from skillgrade.sources.workbook_writer import number_cell, text_cell, typed_cell, write_workbooks
-from skillgrade.sources.workspace import materialize, materialize_measured, new_folder
+from skillgrade.sources.workspace import materialize, materialize_measured, new_folder, scoped
 from skillgrade.sources.xlsx import MAX_ROWS
 
 # The sheets of a result in order, with the headers that each always has and its usual note column.
@@ -210,6 +210,7 @@ def spread_manifest(manifest: DataFrame) -> DataFrame:
     return spread(sized, sized.agg(F.sum("n_bytes")).first()[0]).drop("n_bytes")
 
 
+@scoped
 def export_sheets(sheets: Sheets, output_dir: str, prefix: str | None = None) -> DataFrame:
     """Score sheets that are already rows, write one result workbook per source file, and return the manifest."""
     export = ResultExport.from_tables(sheets)

@@ -29,7 +29,7 @@ from skillgrade.sources.rating_workbooks import (
     restore_share,
 )
 from skillgrade.sources.workbook_writer import still_unwritten
-from skillgrade.sources.workspace import materialize, new_folder
+from skillgrade.sources.workspace import materialize, new_folder, scoped
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +66,7 @@ class WorkbookBatch:
         """A run over a shared folder with the usual layout."""
         return cls(spark, f"{share}/{INPUT_FOLDER}", f"{share}/{CATALOG_FILE}", f"{share}/{OUTPUT_FOLDER}", run_dir)
 
+    @scoped
     def run(self) -> DataFrame:
         """Start or resume the run, and return its manifest once every result exists."""
         if self.stamp() is None:

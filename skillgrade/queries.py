@@ -7,6 +7,7 @@ from skillgrade.models.people import predict_level_rise, skill_profile_clusters
 from skillgrade.models.rater_bias import rater_bias_adjustment
 from skillgrade.models.strengths import approx_similar_people, capability_associations
 from skillgrade.plans.catalog_update import catalog_version_merge, warehouse_rescore
+from skillgrade.plans.consolidation import workbook_consolidation
 from skillgrade.plans.current_levels import current_level_upsert
 from skillgrade.plans.dimension_repair import warehouse_dimension_repair
 from skillgrade.plans.dispatch import warehouse_dispatch
@@ -16,10 +17,12 @@ from skillgrade.plans.output_names import workbook_output_names
 from skillgrade.plans.rating_forms import workbook_rating_forms
 from skillgrade.plans.recovery_drills import warehouse_load_restart, workbook_batch_restart
 from skillgrade.plans.result_workbooks import workbook_export
+from skillgrade.plans.retention import warehouse_retention
 from skillgrade.plans.sql_access import warehouse_sql_report
 from skillgrade.plans.workbook_batch import workbook_batch, workbook_batch_rerun
 from skillgrade.plans.workbook_staging import workbooks_to_warehouse
 from skillgrade.quality.catalogs import catalog_audit, sheet_match_audit
+from skillgrade.quality.collations import warehouse_collation
 from skillgrade.quality.drift import load_drift
 from skillgrade.quality.raters import careless_raters, reciprocal_ratings
 from skillgrade.quality.ratings import missing_required_ratings, rating_quarantine, repeated_ratings, unmatched_names
@@ -100,6 +103,8 @@ TOPICS = {
         warehouse_erase_people,
         warehouse_sql_report,
         workbook_rating_forms,
+        warehouse_retention,
+        workbook_consolidation,
     ),
     "Data quality": (
         rating_quarantine,
@@ -111,6 +116,7 @@ TOPICS = {
         load_drift,
         catalog_audit,
         sheet_match_audit,
+        warehouse_collation,
         careless_raters,
         reciprocal_ratings,
     ),

@@ -1,12 +1,15 @@
 """The command line, end to end."""
 
+import shutil
+
+import duckdb
 import pytest
 
-from skillgrade.cli import main
+from skillgrade.cli import COPIES_REMAIN, REFUSED, main
 from skillgrade.queries import QUERIES
 from skillgrade.sources.facts import OVERALL, FactStore
 from skillgrade.sources.rating_workbooks import CATALOG_FILE, INPUT_FOLDER, restore_share
-from tests.support import assert_same_rows, connect, rows_of, stated
+from tests.support import assert_same_rows, connect, rows_of, scratch_tables, stated
 
 
 @pytest.fixture(scope="module")
@@ -50,8 +53,31 @@ def test_load_merge_rescore_and_withdraw(spark, small_dir, share, tmp_path):
     assert store.read_all().isEmpty()
 
 
-def test_workbooks_are_scored_into_the_output_folder(share, tmp_path, capsys):
+def test_erasing_fails_while_earlier_runs_have_left_copies(spark, small_dir, tmp_path, capsys):
+    stores = ["--facts", f"{tmp_path}/stored/facts", "--staging-store", f"{tmp_path}/stored/staging"]
+    erase = ["erase", *stores, "--ids", f"{tmp_path}/ids"]
+    spark.sql("SELECT 'ext000000' AS matricula").write.parquet(f"{tmp_path}/ids")
+
+    def copies_on_disk() -> int:
+        files = f"read_parquet('{tmp_path}/stored/**/*.parquet', union_by_name = true, hive_partitioning = false)"
+        return len(duckdb.sql(f"FROM {files} WHERE 'EXT000000' IN (matricula, matricula_calificador)"))
+
+    assert main(erase) == REFUSED
+    assert main(["store-loads", "--staging", small_dir, *stores[2:]]) == 0
+    assert main(["backfill", "--data", small_dir, *stores]) == 0
+    capsys.readouterr()
+    assert main(erase) == COPIES_REMAIN and copies_on_disk() > 0
+    for folder in capsys.readouterr().out.splitlines():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert main(erase) == 0 and copies_on_disk() == 0
+    assert main(["retain", *stores[:2], "--keep", "2"]) == COPIES_REMAIN
+    assert len(FactStore(spark, stores[1]).periods()) == 2
+
+
+def test_workbooks_are_scored_into_the_output_folder(spark, share, tmp_path, capsys):
     inputs = ["--inputs", f"{share}/{INPUT_FOLDER}", "--output", f"{tmp_path}/out"]
+    scratch_before = scratch_tables(spark)
     assert main(["workbooks", *inputs, "--catalog-file", f"{share}/absent.xlsx"]) == 1
     assert main(["workbooks", *inputs, "--catalog-file", f"{share}/{CATALOG_FILE}"]) == 0
     assert capsys.readouterr().out.startswith(f"{len(list((tmp_path / 'out').iterdir()))} results")
+    assert [name.partition("-")[0] for name in scratch_tables(spark) - scratch_before] == ["batch"]
