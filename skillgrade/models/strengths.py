@@ -34,11 +34,16 @@ def _as_sets(mastered: DataFrame, names: DataFrame, holder: Sequence[str]) -> Da
 
 
 @scoped
-def find_stand_ins(ratings: DataFrame, top: int = 5, threshold: float = 0.5, min_strengths: int = 3) -> DataFrame:
-    """Each person's colleagues with the most similar strengths, which are capabilities ever rated 4 or 5."""
+def find_stand_ins(
+    ratings: DataFrame, top: int = 5, threshold: float = 0.5, min_strengths: int = 3, **search: int | None
+) -> DataFrame:
+    """Each person's colleagues with the most similar strengths, which are capabilities ever rated 4 or 5.
+
+    ``search`` goes to ``nearest_sets``. With ``crowd=None`` no colleague is missed.
+    """
     mastered = _mastered(ratings, ["matricula"], COMPETENT + 1)
     people = _as_sets(mastered, _numbered(mastered), ["matricula"]).where(F.size("items") >= min_strengths)
-    neighbours = nearest_sets(materialize(people.toDF("member", "items"), "strengths"), top, threshold)
+    neighbours = nearest_sets(materialize(people.toDF("member", "items"), "strengths"), top, threshold, **search)
     return neighbours.toDF("matricula", "similar_id", "similar_rank", "similarity")
 
 

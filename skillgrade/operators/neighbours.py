@@ -7,7 +7,7 @@ from skillgrade.operators.groups import join_salted, shared, top_per_group
 from skillgrade.sources.workspace import materialize
 
 
-def nearest_sets(members: DataFrame, k: int, threshold: float, bands: int = 20, crowd: int = 10) -> DataFrame:
+def nearest_sets(members: DataFrame, k: int, threshold: float, bands: int = 20, crowd: int | None = 10) -> DataFrame:
     """For each ``member``, up to ``k`` others whose ``items`` have a similarity of at least ``threshold``.
 
     ``items`` is a sorted array of distinct numbers. The result has ``member``, ``neighbour``, ``rank`` and
@@ -18,9 +18,13 @@ def nearest_sets(members: DataFrame, k: int, threshold: float, bands: int = 20,
     A split can part a set from all its neighbours, so it also meets ``crowd + 1`` sets of its last crowded bucket,
     drawn anew in each band. Each set is thus compared with at most ``2 * bands * crowd`` others. Unless other sets
     crowd in, a pair of similarity ``s`` is missed with probability ``(1 - s) ** bands``.
+
+    With no ``crowd`` nothing is bounded and the search is exact. It then compares all sets that could reach the
+    threshold, so its cost grows with the square of the largest family of similar sets.
     """
     sets = materialize(_distinct_sets(members, k + 1), "sets")
-    best = _best(bucket_pairs(sets, bands, crowd), sets, k + 1, threshold).join(sets, "id").select("items", "best")
+    pairs = _prefix_pairs(sets, threshold) if crowd is None else bucket_pairs(sets, bands, crowd)
+    best = _best(pairs, sets, k + 1, threshold).join(sets, "id").select("items", "best")
     others = F.expr(f"slice(filter(best, entry -> entry.neighbour != member), 1, {k})")
     found = join_salted(members, best, ["items"], ["member"])
     ranked = found.select("member", F.posexplode(others).alias("place", "entry"))
@@ -57,6 +61,13 @@ def bucket_pairs(sets: DataFrame, bands: int, crowd: int) -> DataFrame:
     return met.select("id", F.explode("others").alias("other_id")).distinct()
 
 
+def _prefix_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """Like ``bucket_pairs``, with every pair that reaches ``threshold``: such sets share one of their first items."""
+    n_first = F.floor(F.size("items") * (1 - threshold) + 1e-9) + 1
+    firsts = sets.select("id", F.explode(F.slice("items", 1, n_first.cast("int"))).alias("item"))
+    return join_salted(firsts, firsts.toDF("other_id", "item"), ["item"], ["id"]).select("id", "other_id").distinct()
+
+
 def _best(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:
     """Per set, its ``best`` entries of negated similarity and neighbour. The first is a member of its own."""
     others = sets.selectExpr("id AS other_id", "items AS others", "firsts")

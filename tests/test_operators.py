@@ -130,14 +130,15 @@ def _neighbours(spark, sets: dict, **search: int) -> list[tuple]:
     return rows_of(nearest_sets(members, k=5, threshold=0.5, **search))
 
 
-def test_nearest_sets_with_roomy_buckets_finds_the_true_similarities(spark):
+@pytest.mark.parametrize("crowd", [300, None])
+def test_nearest_sets_with_roomy_buckets_or_none_finds_the_true_similarities(spark, crowd):
     rng = random.Random(4)
     sets = {f"m{number}": set(rng.sample(range(24), rng.randint(3, 14))) for number in range(250)}
     sets |= (
         {f"copy{number}": {1, 2, 3} for number in range(120)}
         | {"large": set(range(100, 200)), "larger": set(range(99, 200))}
     )
-    found = _neighbours(spark, sets, crowd=300)
+    found = _neighbours(spark, sets, crowd=crowd)
     assert sorted((member, rank, value) for member, _, rank, value in found) == sorted(
         (member, rank, value) for member, _, rank, value in plain.nearest(sets, 5, 0.5)
     )
