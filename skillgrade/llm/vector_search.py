@@ -9,7 +9,7 @@ Otherwise it prunes by length. The products of what remains are computed in full
 
 from collections.abc import Iterator
 from functools import partial
-from math import ceil
+from math import sumprod
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from skillgrade.llm.arrays import owners, ranges
 from skillgrade.llm.corpus import read_corpus_table, sized, store
 from skillgrade.operators.groups import top_per_group, with_sorted_positions
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
@@ -31,19 +32,24 @@ _COORDINATE_COSINE = 0.9
 _FOCUS_COORDINATES = 6
 # Bounds are loosened by this much, so that rounding never prunes a tie.
 _SLACK = 1e-6
+_QUERIES_PER_STEP = 1024
+# An integer score that does not fit 64 bits stands as this, with its sign, until it is known to be in the result.
+_OVERFLOW = 2**63 - 1
 
 
+@scoped
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 1024
+    queries: DataFrame, vectors: DataFrame, k: int, shard_rows: int = 16_384, block_rows: int = 32_768
 ) -> DataFrame:
     """Each query's ``k`` best vectors as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds the vector with its own id. Scores
     are exact integers if both sides hold integers, and doubles otherwise. A task holds one shard of
-    ``shard_rows`` vectors and one block of about ``block_rows`` queries.
+    ``shard_rows`` vectors and one block of ``block_rows`` queries. Queries that can skip about as many shards share
+    a block, and a shard is sent only to the blocks that cannot skip it.
 
     Ties go to the smaller ``vec_id``. Rows whose id or vector is null, or holds a null or non-finite number,
-    take no part, and neither do integer vectors so long that a product could overflow 64 bits. A shorter
+    take no part. It is an error if an integer score of the result itself does not fit 64 bits. A shorter
     vector counts as padded with zeros. Of rows with the same id the greatest vector counts. Other columns are
     ignored, and an empty table on either side gives no rows.
     """
@@ -54,29 +60,35 @@ def top_inner_products(
     shard = F.expr(f"position DIV {shard_rows}").alias("shard")
     shards = store(ranked.select("vec_id", "embedding", "length", shard), "shards")
     longest = store(shards.groupBy("shard").agg(F.max("length").alias("longest")), "shard-lengths")
-    probes = store(_usable(queries, number), "queries")
-    n_shards, n_blocks = max(longest.count(), 1), max(ceil(probes.count() / block_rows), 1)
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
-
-    def search(sent: DataFrame, in_shard: Column) -> DataFrame:
-        cells = shards.where(in_shard).withColumn("block", _each_below(n_blocks)).groupBy("shard", "block")
-        found = cells.cogroup(sent.groupBy("shard", "block")).applyInArrow(
-            partial(_search_shard, k), f"query_id long, vec_id long, score {number}"
-        )
-        return _best(found, k).drop("rank")
-
-    opening = probes.withColumns({"shard": F.lit(0).cast("long"), "bar": F.lit(-np.inf)})
-    first = store(search(opening, F.col("shard") == 0), "first-shard")
+    n_shards = longest.count()
+
+    def in_blocks(probes: DataFrame, *order: Column) -> DataFrame:
+        lined_up = with_sorted_positions(probes, [], [*order, "vec_id"])
+        return store(lined_up.selectExpr(*probes.columns, f"position DIV {block_rows} AS block"), "queries")
+
+    def search(sent: DataFrame) -> DataFrame:
+        wanted = store(sent.groupBy("shard").agg((F.max("block") + 1).alias("n_blocks")), "wanted-shards")
+        cells = shards.join(sized(wanted), "shard").withColumn("block", _each_below(F.col("n_blocks")))
+        found = cells.groupBy("shard", "block").cogroup(sent.groupBy("shard", "block"))
+        scored = found.applyInArrow(partial(_search_shard, k), f"query_id long, vec_id long, score {number}")
+        return _best(scored, k).drop("rank")
+
+    probes = in_blocks(_usable(queries, number))
+    first = store(search(probes.withColumns({"shard": F.lit(0).cast("long"), "bar": F.lit(-np.inf)})), "first-shard")
     bar = F.when(F.count("*") == k, F.min("score").cast("double")).alias("bar")
-    barred = probes.join(first.groupBy(F.col("query_id").alias("vec_id")).agg(bar), "vec_id", "left")
-    sent = barred.fillna({"bar": -np.inf}).withColumn("shard", _each_below(n_shards)).join(sized(longest), "shard")
-    may_improve = (F.col("shard") > 0) & (F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("bar"))
-    rest = search(sent.where(may_improve), F.col("shard") > 0)
-    return _best(first.unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
+    barred = probes.drop("block").join(first.groupBy(F.col("query_id").alias("vec_id")).agg(bar), "vec_id", "left")
+    barred = in_blocks(barred.fillna({"bar": -np.inf}), F.try_divide("bar", "length"))
+    sent = barred.withColumn("shard", _each_below(F.lit(n_shards))).join(sized(longest), "shard")
+    rest = search(sent.where(f"shard > 0 AND length * longest * {1 + _SLACK} >= bar"))
 
+    overflows = F.lit(is_integer) & (F.abs("score") == _OVERFLOW)
+    fault = F.raise_error(F.format_string("the product of %d and %d does not fit 64 bits", "query_id", "vec_id"))
+    score = F.when(overflows, fault).otherwise(F.col("score")).alias("score")
+    return _best(first.unionByName(rest), k).select("query_id", "rank", "vec_id", score)
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -86,7 +98,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _usable(rows: DataFrame, number: str) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{number}>"))
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    usable = rows.where(F.col("vec_id").isNotNull() & (length < (3.03e9 if number == "long" else np.inf)))
+    usable = rows.where(F.col("vec_id").isNotNull() & (length < np.inf))
     return usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding")).withColumn("length", length)
 
 
@@ -110,7 +122,12 @@ def _search_shard(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
     shard = shard.sort_by([("length", "descending"), ("vec_id", "ascending")])
     width = max(pc.max(pc.list_value_length(side["embedding"])).as_py() or 1 for side in (shard, block))
     vectors, ids, lengths = _matrix(shard, width), shard["vec_id"].to_numpy(), shard["length"].to_numpy()
-    queries, query_ids, norms = _matrix(block, width), block["vec_id"].to_numpy(), block["length"].to_numpy()
+    steps = (block.slice(start, _QUERIES_PER_STEP) for start in range(0, max(len(block), 1), _QUERIES_PER_STEP))
+    return pa.concat_tables(_search_buckets(k, vectors, ids, lengths, step) for step in steps)
+
+
+def _search_buckets(k: int, vectors: np.ndarray, ids: np.ndarray, lengths: np.ndarray, block: pa.Table) -> pa.Table:
+    queries, query_ids, norms = _matrix(block, vectors.shape[1]), block["vec_id"].to_numpy(), block["length"].to_numpy()
     bars = block["bar"].to_numpy().copy()
     query, vector, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, vectors.dtype)
 
@@ -174,6 +191,10 @@ def _verified(
     products = np.zeros(len(row), vectors.dtype)
     for of_queries, of_vectors in zip(queries.T, vectors.T):
         products += of_queries[row] * of_vectors[column]
+    if products.dtype.kind == "i":
+        for pair in np.flatnonzero(errors[row] >= _SLACK * _OVERFLOW / 2).tolist():
+            exact = sumprod(queries[row[pair]].tolist(), vectors[column[pair]].tolist())
+            products[pair] = max(-_OVERFLOW, min(exact, _OVERFLOW))
     reaches = products >= bars[row]
     return row[reaches], column[reaches], products[reaches]
 

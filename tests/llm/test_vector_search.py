@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 
 from skillgrade.llm.vector_search import _feasible, nearest_embeddings, top_inner_products
 from tests.llm.support import table
@@ -49,6 +50,23 @@ def test_products_beyond_double_precision_stay_exact(spark):
     assert sorted(top_inner_products(given, given, 2).collect()) == all_products(rows, rows, 2)
 
 
+def test_long_vectors_take_part_and_only_a_score_of_the_result_can_overflow(spark):
+    rows = {1: [5_120_000_000, 0], 2: [3, 1], 3: [2**62, 5 - 2**62], 4: [-(2**62), 0], 5: [0, -1]}
+    query, given = vectors(spark, [(0, [256, 256])]), vectors(spark, rows.items())
+    assert sorted(top_inner_products(query, given, 4).collect()) == all_products({0: [256, 256]}, rows, 4)
+    with pytest.raises(PySparkException, match="of 0 and 4 does not fit"):
+        top_inner_products(query, given, 5).collect()
+
+
+def test_a_shard_is_sent_only_to_the_blocks_that_need_it(spark):
+    rows = {key: [1000 + key if key < 20 else 1, 1] for key in range(2000)}
+    queries = {key: rows[key] for key in range(0, 2000, 20)} | {1: [0, -1]}
+    found = top_inner_products(vectors(spark, queries.items()), vectors(spark, rows.items()), 5, 20, block_rows=10)
+    assert sorted(found.collect()) == all_products(queries, rows, 5)
+    wanted = spark.read.parquet(*(file for file in found.inputFiles() if "wanted-shards" in file))
+    assert sorted(wanted.collect()) == [(shard, 1) for shard in range(1, 100)]
+
+
 def test_coordinates_prune_much_but_no_match():
     directions = np.random.default_rng(5).normal(size=(600, 8))
     directions /= np.linalg.norm(directions, axis=1)[:, None]
