@@ -1,15 +1,18 @@
 """Finds benchmark items in documents, also where their numbers, names and units were changed.
 
 Texts become tokens, without case or punctuation, and are read in two views. The literal view keeps every token.
-The template view has a typed placeholder for each number, unit and capitalised word. Windows of both views are
-hashed and joined with those of the benchmark. Matching windows at one distance from the item's start form an
-alignment, and it counts only if its slots are consistent: a value that the item uses twice must be replaced by
-the same value both times, and different names must stay different.
+The template view has a typed placeholder, a slot, for each unit and for each run of numbers or of capitalised words.
+Windows of both views are hashed and joined with those of the benchmark. Matching windows at one distance from the
+item's start form an alignment, and it counts only if its slots are consistent: a name or unit that the item uses
+twice must be replaced alike both times, and different names must stay different. Two numbers of an item are often
+equal by chance, so their consistency is only reported.
 
 Everything runs as built-in Spark expressions. Only matching windows leave the task that scans a document,
 as long as the benchmark is small enough to broadcast.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +29,23 @@ UNIT_NOUNS = """
     second minute hour day week month year degree watt volt joule calorie cent dollar euro peso rupee
 """.split()
 UNIT_SIGNS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l sec min h hr mph percent yen % $ € £ ¥".split()
+# English words that often open a sentence, where their capital does not make them names.
+OPENERS = """
+    what which who whom whose where when why how a an the this that these those my your his her its our their
+    i you he she it we they there here each every all any some no both either neither many most much few other another
+    is are was were am be do does did has have had can could shall should would might must not
+    and but or so if then because although while since unless as at by for from in into of on to with without
+    after before during about between over under now today yesterday tomorrow first next last later also
+""".split()
 
 _UNITS = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SIGNS]
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[%$€£¥]"
+# Thai, Lao, Myanmar, Khmer, kana and Han are written without spaces, so each of their characters is a token.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3041}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
+_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+){{0,6}}|[%$€£¥{_UNSPACED}]"
 _NUMBER, _UNIT, _NAME = "<number>", "<unit>", "<name>"
-_VIEWS = ("tokens", "template")
-_SEED_TOKENS = 5
+_LITERAL, _TEMPLATE = 0, 1
+_STRETCH = ("keys", "places", "tokens")
+_SEED_KEYS = 5
 
 
 def _template_token(written: Column, token: Column) -> Column:
@@ -39,7 +53,7 @@ def _template_token(written: Column, token: Column) -> Column:
     return (
         F.when(F.ascii(token).between(ord("0"), ord("9")) | token.isin(NUMBER_WORDS), _NUMBER)
         .when(token.isin(_UNITS), _UNIT)
-        .when(is_capitalised, _NAME)
+        .when(is_capitalised & ~token.isin(OPENERS), _NAME)
         .otherwise(token)
     )
 
@@ -49,106 +63,136 @@ def _once(array: Column) -> Column:
     return F.explode(F.array(array))
 
 
-def _canonical(texts: DataFrame, key: str) -> DataFrame:
-    """Each text's ``tokens``, and the same as a ``template``."""
-    written = texts.select(key, _once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("written"))
-    tokens = written.select(key, "written", _once(F.transform("written", lambda token: F.lower(token))).alias("tokens"))
-    return tokens.select(key, "tokens", _once(F.zip_with("written", "tokens", _template_token)).alias("template"))
+def _views(texts: DataFrame, name: str) -> DataFrame:
+    """A row for each ``view`` of each text. Its key ``i`` stands for the ``tokens`` from ``places[i]`` to the next."""
+    written = texts.select(name, _once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("written"))
+    rows = written.withColumn("tokens", _once(F.transform("written", lambda token: F.lower(token))))
+    rows = rows.select(name, "tokens", _once(F.zip_with("written", "tokens", _template_token)).alias("typed"))
+
+    def goes_on(place: Column) -> Column:
+        kind = F.get("typed", place)
+        return F.coalesce(kind.isin(_NAME, _NUMBER) & (kind == F.get("typed", place - 1)), F.lit(False))
 
+    every_place = F.sequence(F.lit(0), F.size("tokens"))
+    rows = rows.withColumn("starts", _once(F.filter(every_place, lambda place: ~goes_on(place))))
+    template = F.transform(F.slice("starts", 1, F.size("starts") - 1), lambda place: F.get("typed", place))
+    views = F.stack(F.lit(2), F.lit(_LITERAL), "tokens", every_place, F.lit(_TEMPLATE), template, "starts")
+    return rows.select(name, "tokens", (F.size("starts") - 1).alias("n_keys"), views.alias("view", "keys", "places"))
 
-def _hashes(start: Column, width: Column | int) -> Column:
-    return F.array(*(F.xxhash64(F.slice(view, start + 1, width)) for view in _VIEWS))
 
+def _hash(start: Column, width: Column) -> Column:
+    return F.xxhash64("view", F.slice("keys", start + 1, width))
 
-def _sliced(rows: DataFrame, start: Column, width: Column | int) -> DataFrame:
-    return rows.withColumns({view: F.slice(view, start + 1, width) for view in _VIEWS})
 
+def _sliced(rows: DataFrame, start: Column, width: Column) -> DataFrame:
+    """The rows with only so many keys from ``start``, and the places and tokens of these."""
+    first, end = F.get("places", start), F.get("places", F.least(start + width, F.size("keys")))
+    tokens = F.slice("tokens", first - F.get("places", 0) + 1, end - first)
+    parts = F.slice("keys", start + 1, width), F.slice("places", start + 1, width + 1), tokens
+    return rows.withColumns(dict(zip(_STRETCH, parts)))
 
-def _windows(canonical: DataFrame, widths: Column, last_start: int | None = None) -> DataFrame:
-    """A row for each view of each window, with its start ``at``, its hash, and only its own tokens."""
-    rows = canonical.withColumns({"width": F.explode(widths), "n_tokens": F.size("tokens")}).where("n_tokens >= width")
-    last = F.least(F.col("n_tokens") - F.col("width"), F.lit(last_start))
-    rows = rows.withColumn("at", F.explode(F.sequence(F.lit(0), last)))
-    rows = rows.select("*", F.posexplode(_hashes(F.col("at"), F.col("width"))).alias("view", "window"))
-    return _sliced(rows, F.col("at"), F.col("width"))
 
+def _as_windows(rows: DataFrame) -> DataFrame:
+    """Rows with ``at`` and ``width``, cut down to that window and with its hash."""
+    return _sliced(rows.withColumn("window", _hash(F.col("at"), F.col("width"))), F.col("at"), F.col("width"))
 
-def _is_fixed(token: Column) -> Column:
-    return ~token.isin(_NUMBER, _UNIT, _NAME)
 
+def _is_slot(key: Column) -> Column:
+    return key.isin(_NUMBER, _UNIT, _NAME)
 
-def _template_windows(items: DataFrame, window: int, min_words: int) -> DataFrame:
-    """Like ``_windows`` for the template view, with each window lengthened until it holds ``min_words`` fixed words.
 
-    It grows in every shortest way, to the left, the right or both, so a partial copy is covered to both its ends.
-    An item with too few fixed words is one window.
+def _item_windows(items: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The shortest windows from and up to each key that hold ``window`` tokens and ``min_words`` fixed words.
+
+    A partial copy is thus covered to both its ends. An item that has no such window is one window itself.
     """
-    n_tokens, fixed = F.size("template"), F.col("fixed")
-    width = F.least(F.lit(window), n_tokens)
+
+    def n_below(array: str, limit: Column) -> Column:
+        return F.size(F.filter(array, lambda value: value < limit))
 
     def span(start: Column, end: Column) -> Column:
         return F.struct(start.alias("at"), (end - start).alias("width"))
 
-    def lengthened(at: Column) -> Column:
-        n_inside = F.size(F.filter(F.slice("template", at + 1, width), _is_fixed))
-        n_before = F.size(F.filter(fixed, lambda place: place < at))
-        lowest = F.greatest(n_before + n_inside - min_words, F.lit(0))
-        grown = F.transform(
-            F.sequence(lowest, F.least(n_before, F.size(fixed) - min_words)),
-            lambda first: span(F.least(at, fixed[first]), F.greatest(at + width, fixed[first + (min_words - 1)] + 1)),
-        )
-        return (
-            F.when(n_inside >= min_words, F.array(span(at, at + width)))
-            .when(F.size(fixed) >= min_words, grown)
-            .otherwise(F.array(span(F.lit(0), n_tokens)))
+    def around(at: Column) -> Column:
+        last_word, end = F.get("fixed", n_below("fixed", at) + (min_words - 1)), F.get("places", at) + window
+        first_word, start = F.get("fixed", n_below("fixed", at + 1) - min_words), F.get("places", at + 1) - window
+        onwards = span(at, F.greatest(last_word + 1, n_below("places", end)))
+        backwards = span(F.least(first_word, n_below("places", start + 1) - 1), at + 1)
+        return F.array(
+            F.when(last_word.isNotNull() & (end <= F.size("tokens")), onwards),
+            F.when(first_word.isNotNull() & (start >= 0), backwards),
         )
 
-    places = F.filter(F.sequence(F.lit(0), n_tokens - 1), lambda place: _is_fixed(F.get("template", place)))
-    spans = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), n_tokens - width), lengthened)))
-    rows = items.withColumn("fixed", _once(places)).select(*items.columns, n_tokens.alias("n_tokens"), F.inline(spans))
-    return _sliced(rows, F.col("at"), F.col("width")).withColumns({"view": F.lit(1), "window": F.xxhash64("template")})
+    every_key = F.sequence(F.lit(0), F.size("keys") - 1)
+    rows = items.withColumn("fixed", _once(F.filter(every_key, lambda at: ~_is_slot(F.get("keys", at)))))
+    rows = rows.withColumn("spans", _once(F.array_distinct(F.array_compact(F.flatten(F.transform(every_key, around))))))
+    spans = F.when(F.size("spans") > 0, F.col("spans")).otherwise(F.array(span(F.lit(0), F.size("keys"))))
+    return _as_windows(rows.select(*items.columns, F.size("tokens").alias("n_tokens"), F.inline(spans)))
 
 
-def _seeded_stretches(canonical: DataFrame, seeds: DataFrame, seed: int, stride: int, longest: int) -> DataFrame:
-    """The stretches of documents, from ``base``, in which one of the next ``stride`` windows may match.
+def _probes(widths: list[int]) -> Column:
+    """How to look for windows of these widths: by a ``seed`` of keys at every ``stride`` keys.
 
-    These windows all contain the same ``seed`` tokens, so one probe rules them all out and no match is lost.
+    The next ``stride`` windows all contain the same seed, so one probe rules them all out and no match is lost.
+    The windows of very short items get a probe of their own, so that they do not slow down the search for the others.
     """
-    last = F.size("tokens") - (stride - 1 + seed)
-    rows = canonical.where(last >= 0).withColumn("base", F.explode(F.sequence(F.lit(0), last, F.lit(stride))))
-    probes = rows.withColumn("window", F.explode(_hashes(F.col("base") + (stride - 1), seed)))
-    stretches = _sliced(probes, F.col("base"), stride - 1 + longest).join(sized(seeds), "window", "semi")
-    return stretches.select("doc_id", "base", *_VIEWS)
+    groups = [width for width in widths if width >= _SEED_KEYS], [width for width in widths if width < _SEED_KEYS]
+    sizes = ((min(*group, _SEED_KEYS), max(min(group) - _SEED_KEYS, 0) + 1, group) for group in groups if group)
+    return F.inline(F.array(*(F.struct(*map(F.lit, probe)) for probe in sizes))).alias("seed", "stride", "widths")
 
 
 def _window_hits(docs: DataFrame, benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
-    """Each pair of a document's window and an item's window that are equal in one of the views."""
+    """Each pair of a document's window and an item's window that are equal in one of the views, with its ``slots``."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text")).distinct()
     items = items.select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("item"), "text")
-    items = _canonical(items, "item").where(F.size("tokens") >= min_words)
-    literal = _windows(items, F.array(F.least(F.lit(window), F.size("tokens")))).where("view = 0")
-    index = store(literal.unionByName(_template_windows(items, window, min_words)), "benchmark-windows")
-
-    widths = index.agg(F.collect_set("width")).first()[0] or [window]
-    seed = min(*widths, _SEED_TOKENS)
-    stride = min(widths) - seed + 1
-    seeds = store(_windows(items, F.lit([seed])).select("window").distinct(), "benchmark-seeds")
-    stretches = _seeded_stretches(_canonical(id_and_text(docs), "doc_id"), seeds, seed, stride, max(widths))
-    windows = _windows(stretches, F.lit(widths), stride - 1)
-    windows = windows.selectExpr("doc_id", "base + at AS at", "view", "window", "tokens AS new")
-    index = sized(index).withColumnsRenamed({"at": "item_at", "tokens": "old"})
-    # Slots alone say nothing: "Who is Ada Lovelace" and "This is New York" have the same template.
-    n_unchanged = F.size(F.filter(F.arrays_zip("old", "new"), lambda pair: pair.old == pair.new))
-    return windows.join(index, ["view", "window"]).where(n_unchanged >= F.least("width", F.lit(min_words)))
+    index = store(_item_windows(_views(items, "item").where("n_keys > 0"), window, min_words), "benchmark-windows")
+
+    probes = _probes(index.agg(F.collect_set("width")).first()[0] or [window])
+    seed, stride, base = F.col("seed"), F.col("stride"), F.col("base")
+    offsets = F.explode(F.sequence(F.lit(0), stride - 1))
+    seeds = index.select("*", probes).where(F.array_contains("widths", F.col("width"))).withColumn("base", offsets)
+    seeds = store(seeds.select(_hash(base, seed).alias("window")).distinct(), "benchmark-seeds")
+
+    last = F.size("keys") - (stride - 1 + seed)
+    texts = _views(id_and_text(docs), "doc_id").drop("n_keys").select("*", probes).where(last >= 0)
+    probed = texts.withColumn("base", F.explode(F.sequence(F.lit(0), last, stride)))
+    probed = probed.withColumn("window", _hash(base + stride - 1, seed))
+    stretches = _sliced(probed, base, stride - 1 + F.array_max("widths")).join(sized(seeds), "window", "semi")
+    spans = stretches.withColumn("width", F.explode("widths")).withColumn("at", offsets)
+    windows = _as_windows(spans.where(F.col("at") + F.col("width") <= F.size("keys"))).selectExpr(
+        "doc_id", "window", "base + at AS doc_at", "places AS doc_places", "tokens AS doc_tokens"
+    )
+
+    def value(side: str, at: Column) -> Column:
+        places = F.col(f"{side}places")
+        return F.slice(f"{side}tokens", places[at] - places[0] + 1, places[at + 1] - places[at])
+
+    def filled(key: Column, at: Column) -> Column:
+        slot = F.struct(key.alias("kind"), value("", at).alias("old"), value("doc_", at).alias("new"))
+        return F.when(_is_slot(key), slot)
+
+    hits = windows.join(sized(index), "window").withColumn("slots", _once(F.array_compact(F.transform("keys", filled))))
+    # Slots alone say nothing: "Describe Ada Lovelace" and "Visit New York" have the same template.
+    n_changed = F.size(F.filter("slots", lambda slot: slot.old != slot.new))
+    return hits.where(F.col("width") - n_changed >= F.least("width", F.lit(min_words)))
 
 
 def _union(column: Column | str) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(column)))
 
 
-def _is_function(slots: Column, of: str) -> Column:
-    """Whether no value in field ``of`` occurs in two different slot pairs."""
-    return F.size(F.array_distinct(slots[of])) == F.size(slots)
+def _any_two(kind: str, clash: Callable[[Column, Column], Column]) -> Column:
+    """Whether any two of an alignment's slots of this kind clash."""
+    return F.exists("slots", lambda a: (a.kind == kind) & F.exists("slots", lambda b: (b.kind == kind) & clash(a, b)))
+
+
+def _values_clash(a: Column, b: Column) -> Column:
+    return (a.old == b.old) & (a.new != b.new)
+
+
+def _names_clash(a: Column, b: Column) -> Column:
+    """Names that share a word are one, as "Mary Ann" and "Mary" are, or "Dear Mary" where a sentence begins."""
+    return (a.old == b.old) & ~F.arrays_overlap(a.new, b.new) | (a.new == b.new) & ~F.arrays_overlap(a.old, b.old)
 
 
 def benchmark_matches(
@@ -156,26 +200,37 @@ def benchmark_matches(
 ) -> DataFrame:
     """A row for each document and benchmark item (``item_id``, ``text``) that it contains, whole or in part.
 
-    Matching windows of ``window`` tokens must cover ``min_tokens`` tokens of the item, or all of a shorter
-    one. ``coverage`` is the share covered, and ``reparameterised`` says whether a slot holds another value.
-    A template window is lengthened, up to the whole item, until it holds ``min_words`` tokens that are not slots.
-    A copy of an item with fewer must leave that many tokens unchanged, slots included. Items of fewer than
-    ``min_words`` tokens match nothing.
+    Matching windows of ``window`` tokens must cover ``min_tokens`` tokens of the item, or all of a shorter one,
+    however short. ``coverage`` is the share covered, ``reparameterised`` says whether some of it matches only with
+    other values, and ``numbers_agree`` whether equal numbers of the item are also equal in the document.
+
+    A template window is lengthened, up to the whole item, until it holds ``min_words`` words that are not slots.
+    A copy of an item with fewer must leave that many words and slots unchanged, or all that there are.
     """
-    hits = _window_hits(docs, benchmark, window, min_words)
-    slots = F.filter(F.arrays_zip("template", "old", "new"), lambda slot: slot.template != slot.old)
-    covered = F.sequence("item_at", F.col("item_at") + F.col("width") - 1)
-    alignments = hits.groupBy("doc_id", "item", "n_tokens", "view", F.col("at") - F.col("item_at")).agg(
-        _union(covered).alias("covered"), _union(slots).alias("slots")
+
+    def tokens_of(places: str) -> Column:
+        return _union(F.sequence(F.array_min(places), F.array_max(places) - 1))
+
+    hits, match = _window_hits(docs, benchmark, window, min_words), ["doc_id", "item", "n_tokens", "n_keys"]
+    alignments = hits.groupBy(*match, "view", F.col("doc_at") - F.col("at")).agg(
+        tokens_of("places").alias("covered"),
+        F.size(tokens_of("doc_places")).alias("n_own"),
+        _union("slots").alias("slots"),
     )
-    names = F.filter("slots", lambda slot: slot.template == _NAME)
-    consistent = alignments.where(_is_function(F.col("slots"), "old") & _is_function(names, "new"))
-    matches = consistent.groupBy("doc_id", "item", "n_tokens").agg(
+    consistent = alignments.where(~_any_two(_NAME, _names_clash) & ~_any_two(_UNIT, _values_clash))
+    matches = consistent.groupBy(*match).agg(
         F.size(_union("covered")).alias("n_covered"),
-        F.bool_or(F.exists("slots", lambda slot: slot.old != slot.new)).alias("reparameterised"),
+        F.size(_union(F.when(F.col("view") == _LITERAL, F.col("covered")))).alias("n_verbatim"),
+        F.sum("n_own").alias("n_own"),
+        F.bool_and(~_any_two(_NUMBER, _values_clash)).alias("numbers_agree"),
     )
-    return matches.where(F.col("n_covered") >= F.least("n_tokens", F.lit(min_tokens))).select(
-        "doc_id", "item.item_id", (F.col("n_covered") / F.col("n_tokens")).alias("coverage"), "reparameterised"
+    # One number of a document covers a whole list in the item, so the document's own tokens must suffice as well.
+    return matches.where(f"n_covered >= least(n_tokens, {min_tokens}) AND n_own >= least(n_keys, {min_tokens})").select(
+        "doc_id",
+        "item.item_id",
+        (F.col("n_covered") / F.col("n_tokens")).alias("coverage"),
+        (F.col("n_verbatim") < F.col("n_covered")).alias("reparameterised"),
+        "numbers_agree",
     )
 
 
@@ -185,9 +240,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **settings: int) -
     The best match has the highest coverage, and ties go to the smallest ``item_id``, null first. A clean
     document has no ``item_id`` and a coverage of 0.
 
-    Null and empty texts match nothing, on either side. Rows without ``doc_id`` are left out, rows with the same
-    one are one document, and a repeated item counts once. Other columns are ignored. An empty benchmark leaves
-    every document clean, and an empty corpus gives no rows.
+    Texts that are null or have no token match nothing, on either side, and very long ones are searched whole. Rows
+    without ``doc_id`` are left out, rows with the same one are one document, and a repeated item counts once. Other
+    columns are ignored. An empty benchmark leaves every document clean, and an empty corpus gives no rows.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "coverage", "reparameterised")).alias("best")
     found = benchmark_matches(docs, benchmark, **settings).groupBy("doc_id").agg(F.count("*").alias("n_items"), best)

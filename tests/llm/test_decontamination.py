@@ -6,7 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
-from skillgrade.llm.decontamination import benchmark_contamination, find_contamination
+from skillgrade.llm.decontamination import benchmark_contamination, benchmark_matches, find_contamination
 from skillgrade.operators import joins
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, with_odd_rows
 from tests.support import plan_of
@@ -25,13 +25,13 @@ LEAKS = {
     "other values": (WALK.format("Émile", "1,200.5", "km", "Noor", "twelve", "km", "Noor", "Émile"), 1, True),
     "thirteen words of an item": (" ".join(PASSAGE.split()[11:24]), 2, False),
     "short item": (SHORT, 3, False),
+    "item of one word": ("Yes!", 5, False),
 }
 CLEAN = {
     "one name becomes two": WALK.format("Ana", 4, "km", "Bo", 9, "km", "Cy", "Di"),
     "two names become one": WALK.format("Ana", 4, "km", "Ana", 9, "km", "Ana", "Ana"),
     "a name where a number was": WALK.format("Ana", "Bo", "Cy", 4, "Di", "Ed", 5, 6),
     "twelve words of an item": " ".join(PASSAGE.split()[11:23]),
-    "a too short item": "yes",
 }
 
 
@@ -92,6 +92,56 @@ def test_copies_of_questions_that_are_mostly_slots(spark):
     assert {key: [row["item_id"], row["coverage"]] for key, row in found.items()} == expected
 
 
+def test_slots_hold_whole_names_and_numbers(spark):
+    apples = "{} has {} apples and buys {} more apples at the market. How many apples does {} have now?"
+    pens = "A shop sells {} pens for {} dollars and {} books for {} dollars. What does a pen cost?"
+    unspaced = "小明有{}个苹果，又买了{}个，现在一共有多少个苹果？"
+    items = [apples.format("Tom", 5, 3, "Tom"), pens.format(2, 6, 2, 10), "Which planet has the longest night?"]
+    items += [unspaced.format(5, 3), "Define osmosis.", f"find the mean of {list(range(20))} and round it down"]
+    cases = {
+        apples.format("Mary Ann", "twenty five", 9, "Mary Ann"): (0, True, True),
+        apples.format("Exercise Four: Little Ana", 7, 9, "Ana"): (0, True, True),
+        apples.format("Mary Ann", 7, 9, "Jo Beth"): None,
+        pens.format(3, 9, 4, 20): (1, True, False),
+        pens.format(3, 9, 3, 20): (1, True, True),
+        "Our planet has the longest night in June": None,
+        f"请回答{unspaced.format(5, 3)}谢谢": (3, False, True),
+        unspaced.format(70, 12): (3, True, True),
+        "First, define osmosis; then rest.": (4, False, True),
+        "Explain osmosis.": None,
+        "find the mean of 7": None,
+    }
+    found = benchmark_matches(documents(spark, enumerate(cases)), benchmark(spark, enumerate(items))).collect()
+    assert sorted(found) == [(key, case[0], 1.0, *case[1:]) for key, case in enumerate(cases.values()) if case]
+
+
+def test_random_rewrites_against_a_pattern_for_each_item(spark):
+    rng = random.Random(10)
+    values = {"N": ["Ana", "Bo Li", "Cy", "Di Van Ek"], "D": ["4", "0.5", "forty two"], "U": ["km", "hours", "%"]}
+    patterns = {kind: "|".join(map(re.escape, own)) for kind, own in values.items()}
+
+    def fill(parts: list[str], slots: list[str]) -> str:
+        return " ".join(f"{slot} {part}" for slot, part in zip(slots, parts))
+
+    def matches(text: str, parts: list[str], kinds: list[str], slots: list[str]) -> bool:
+        found = re.search(fill(parts, [f"({patterns[kind]})" for kind in kinds]), text)
+        pairs = {pair for pair in zip(kinds, slots, found.groups() if found else ()) if pair[0] != "D"}
+        names = [new for kind, _, new in pairs if kind == "N"]
+        return bool(found) and len({old for _, old, _ in pairs}) == len(pairs) and len(set(names)) == len(names)
+
+    items, texts = [], []
+    for _ in range(30):
+        kinds = rng.choices("NNDU", k=3)
+        items.append(([f"x{prose(rng, n)}" for n in (1, 2, 1)], kinds, [rng.choice(values[kind]) for kind in kinds]))
+        for _ in range(15):
+            slots = [rng.choice(values[rng.choice([kind] * 9 + ["D"])]) for kind in kinds]
+            texts.append(f"{prose(rng, rng.randrange(6))} {fill(items[-1][0], slots)} {prose(rng, 3)}")
+    expected = [(key, n) for key, text in enumerate(texts) for n, item in enumerate(items) if matches(text, *item)]
+    known = benchmark(spark, enumerate(fill(parts, slots) for parts, _, slots in items))
+    found = benchmark_matches(documents(spark, enumerate(texts)), known).select("doc_id", "item_id")
+    assert sorted(found.collect()) == expected and 100 < len(expected) < 350
+
+
 def test_odd_rows(verdicts, texts):
     assert set(verdicts) == set(texts)
     assert (verdicts[0]["n_items"], verdicts[999]["n_items"], verdicts[999]["coverage"]) == (2, 1, 1.0)
