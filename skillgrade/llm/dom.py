@@ -55,7 +55,10 @@ _SHAPES = {
     "inset": {"blockquote", "pre", "figure", "figcaption"},
     "bare_text": {""},
 }
-_FLAGS = {name: 1 << bit for bit, name in enumerate([*_SUGGESTS, *_SHAPES])}
+# Words that go with those above in the name of a page's part, and say nothing by themselves.
+_LAYOUT_WORDS = """area articles bar block bottom box buttons col column container global holder inner item items left
+    links list outer page panel posts primary right secondary section site slot stories thread top unit wrap wrapper"""
+_FLAGS = {name: 1 << bit for bit, name in enumerate([*_SUGGESTS, *_SHAPES, "part_by_id", "topic_by_id"])}
 _WORD_FLAGS = {word: _FLAGS[name] for name, words in _SUGGESTS.items() for word in words.split()}
 _TAG_FLAGS = {
     tag: _WORD_FLAGS.get(tag, 0) + sum(_FLAGS[name] for name, tags in _SHAPES.items() if tag in tags)
@@ -63,11 +66,26 @@ _TAG_FLAGS = {
 }
 _BOILERPLATE = sum(_FLAGS[name] for name in _SUGGESTS if name != "content")
 
+_PART_WORDS = frozenset([*_WORD_FLAGS, *_LAYOUT_WORDS.split()]) - {"discussion", "feedback"}
 _ATTRIBUTE_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+def _suggested(tag: str, attribute: str, value: str) -> int:
+    """The flags for the words of one attribute.
+
+    A class says what an element is, but an id is as often an anchor that is named after a topic, like "side-effects".
+    It names a part of the page only if all its words are of that kind, and never on a heading. Nor is a heading a
+    page's header, whatever it is called.
+    """
+    words = {word.lower() for word in _ATTRIBUTE_WORD.findall(value)}
+    flags = sum({_WORD_FLAGS.get(word, 0) for word in words})
+    if attribute == "id" and flags & _BOILERPLATE:
+        return flags | _FLAGS["part_by_id"] if words <= _PART_WORDS and tag not in _HEADINGS else _FLAGS["topic_by_id"]
+    return flags & ~_FLAGS["header"] if tag in _HEADINGS else flags
+
+
 class _Reader(HTMLParser):
     """Appends one page's nodes to ``forest``, in document order. Elements that hold no text are left out.
 
@@ -107,8 +125,7 @@ class _Reader(HTMLParser):
         flags, is_unread = _TAG_FLAGS.get(tag, 0), tag in _UNREAD
         for name, value in attributes:
             if name in ("class", "id", "role", "itemprop", "aria-label"):
-                for word in _ATTRIBUTE_WORD.findall(value or ""):
-                    flags |= _WORD_FLAGS.get(word.lower(), 0)
+                flags |= _suggested(tag, name, value or "")
             elif name == "hidden" or name == "style" and _INVISIBLE_STYLE.search(value or ""):
                 is_unread = True
         if tag in _BLOCKS:
@@ -214,7 +231,7 @@ class Forest:
             return part / np.maximum(whole, 1)
 
         has = {name: flags & flag != 0 for name, flag in _FLAGS.items()}
-        is_boilerplate = flags & _BOILERPLATE != 0
+        is_boilerplate = (flags & _BOILERPLATE != 0) | has["topic_by_id"] & (np.array(self.n_controls) > 0)
         own_chars, own_links = np.array([len(text) for text in self.texts]), np.array(self.link_chars)
         chars, n_blocks = below(own_chars), below(own_chars > 0)
         link_share, page_share = share(below(own_links), chars), share(chars, chars[root])
@@ -258,6 +275,7 @@ class Forest:
             share(chars, chars[parent]),
             of_children(has["paragraph"])[parent],
             of_children(has["headline"])[parent],
+            *(share(of_children(has[shape]), n_children) for shape in ("heading", "paragraph")),
             *(
                 np.where(sibling == node, -1, values[sibling])
                 for sibling in (previous_sibling, next_sibling)

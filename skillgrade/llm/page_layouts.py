@@ -33,9 +33,12 @@ _PARTS = {
     "teaser": ("aside", "related-posts share social tags trending"),
     "byline": ("div", "byline post-meta author"),
 }
+# Words of topics that are also names of page parts, and classes that an article's own subheadings have.
+_TOPIC_WORDS = "advertising author comment cookie discussion feedback form legal popular related search side social"
+_HEADING_CLASSES = "section-header section-head sub-header heading subtitle"
 
 
-def sample_layouts(spark: SparkSession, n_pages: int = 1600) -> DataFrame:
+def sample_layouts(spark: SparkSession, n_pages: int = 2000) -> DataFrame:
     """``n_pages`` rows of ``html`` and its main ``text``, the same on every call."""
     return spark.range(n_pages).mapInArrow(_page_rows, "html string, text string")
 
@@ -85,9 +88,12 @@ class _Page:
         if self._style == "semantic" and tag != "div" and (not part.startswith("comment") or self._rng.random() < 0.1):
             return f"<{tag}>{inner}</{tag}>"
         is_opaque = not is_labelled and (self._style == "opaque" or self._rng.random() < 0.08)
-        if part != "form" and (self._style != "semantic" or tag == "div"):
+        if (part != "form" or is_labelled) and (self._style != "semantic" or tag == "div"):
             tag = self._rng.choice(["div", "div", "section" if "<" in inner else "p"])
-        return f'<{tag} class="{"x1" if is_opaque else self._rng.choice(names.split())}">{inner}</{tag}>'
+        # Only a part that its make-up gives away gets an id that could as well name a topic.
+        vague = ['id="{}-other"'] * (part in ("menu", "form", "teaser", "comments"))
+        label = self._rng.choice(['class="{}"'] * 4 + ['id="{}"'] * 2 + vague)
+        return f"<{tag} {label.format('x1' if is_opaque else self._rng.choice(names.split()))}>{inner}</{tag}>"
 
     def _perhaps_in(self, part: str, inner: str, chance: float = 0.5) -> str:
         return self._part(part, inner) if self._rng.random() < chance else inner
@@ -156,6 +162,17 @@ class _Page:
         inner = self._some(link_chance, lambda: f"<a>{self.main_text[-1]}</a>") or inner
         return f"<{tag}>{inner}</{tag}>" if tag else f"{inner}<br><br>"
 
+    def _anchor(self, chance: float) -> str:
+        """Perhaps an id that is named after a topic, and that may look like the name of a page's part."""
+        pattern = self._rng.choice(["{}-topic", "{}-topic", "topic-and-{}", "topic", "{}"])
+        return self._some(chance, lambda: f' id="{pattern.format(self._rng.choice(_TOPIC_WORDS.split()))}"')
+
+    def _subheading(self) -> str:
+        heading, name = self._block("h2", 1, 9), f' class="{self._rng.choice(_HEADING_CLASSES.split())}"'
+        if self._rng.random() < 0.15:
+            return self._rng.choice([f"<header>{heading}</header>", f"<div{name}>{heading}</div>"])
+        return heading.replace("<h2>", f"<h2{self._anchor(0.3)}{self._some(0.3, lambda: name)}>")
+
     def _article(self) -> str:
         tag = self._rng.choice(["p"] * 8 + ["div", ""])
 
@@ -165,19 +182,24 @@ class _Page:
         def row() -> str:
             return f"<tr>{self._several(2, 3, lambda: self._block('td', 1, 5))}</tr>"
 
+        def section() -> str:
+            holder = self._rng.choice(["section", "section", "div"])
+            return f"<{holder}{self._anchor(0.7)}>{self._subheading()}{self._several(1, 4, paragraph)}</{holder}>"
+
         def inset() -> str:
             boxes = self._advert, self._teaser, self._form, self._sidebar, self._notice, self._footer, self._menu
             return self._rng.choice([*boxes, self._advert])(is_labelled=True)
 
         others = [
-            lambda: self._block("h2", 1, 9),
+            self._subheading,
             lambda: f"<ul>{self._several(2, 5, lambda: self._block('li', 1, 20))}</ul>",
             lambda: f"<ul>{self._several(2, 4, lambda: self._block('li', 2, 9, link_chance=0.7))}</ul>",
             lambda: f"<blockquote>{self._block('p', 5, 50, '.')}</blockquote>",
             lambda: self._block(self._rng.choice(["pre", "blockquote"]), 3, 40),
             lambda: f"<figure><img>{self._block('figcaption', 3, 15)}</figure>",
             lambda: f"<table>{self._several(1, 3, row)}</table>",
-            lambda: f"<section>{self._block('h2', 1, 9)}{self._several(1, 3, paragraph)}</section>",
+            section,
+            section,
             lambda: f"<div>{self._several(1, 3, paragraph)}</div>",
             inset,
             inset,

@@ -86,9 +86,22 @@ def test_hand_written_layouts(extract):
     assert texts_of(extract, PAGES) == [f"Flood\n{FIRST}\n{SECOND}"] * len(PAGES)
 
 
+def test_sections_named_like_page_parts_stay_and_real_boxes_go(extract):
+    topics = "related-work side-effects legal-status search-and-rescue rescue discussion".split()
+    sections = [f"<section id={topic}><h2>Damage</h2><p>{ASIDE}</p></section>" for topic in topics]
+    sections += [f"<h2 {label}>Damage</h2><p>{ASIDE}</p>" for label in ("class=section-header", "id=social-impact")]
+    boxes = [f"<div {label}><h2>More</h2>{LINKS}</div>" for label in ("class=related-posts", "id=related-reading")]
+    boxes += [f"<section id=comments><h2>Views</h2><p>{ASIDE}</section>", f"<div id=signup-now><p>{ASIDE}<input></div>"]
+    pages = [f"<nav>{LINKS}</nav><article>{BODY}{part}</article>" for part in sections + boxes]
+    article = f"Flood\n{FIRST}\n{SECOND}"
+    assert texts_of(extract, pages) == [f"{article}\nDamage\n{ASIDE}"] * len(sections) + [article] * len(boxes)
+
+
 def test_held_out_layouts(extract):
     pages, wanted = zip(*map(sample_page, range(10_000, 10_300)))
-    pairs = [(set(a.split()), set(b.split())) for a, b in zip(texts_of(extract, pages), wanted)]
+    texts = texts_of(extract, pages)
+    assert sum(text == main for text, main in zip(texts, wanted)) >= 270
+    pairs = [(set(a.split()), set(b.split())) for a, b in zip(texts, wanted)]
     right = sum(len(found & main) for found, main in pairs)
     assert right > 0.98 * sum(len(found) for found, _ in pairs) and right > 0.98 * sum(len(main) for _, main in pairs)
 
