@@ -18,6 +18,7 @@ from skillgrade.llm.arrays import list_column
 from skillgrade.llm.corpus import read_corpus_table, store
 from skillgrade.llm.text_statistics import STATISTICS, text_statistics
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
@@ -123,6 +124,7 @@ def isotonic_curve(bins: list[tuple[float, float, int]]) -> tuple[np.ndarray, np
     return np.array([score for score, _, _ in bins]), np.repeat(good / total, n_bins.astype(int))
 
 
+@scoped
 def classify_quality(docs: DataFrame, labels: DataFrame, **settings: float) -> DataFrame:
     """Learn from ``labels`` (``doc_id``, ``quality``) and give every document a ``score`` and ``predicted``.
 
@@ -131,7 +133,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame, **settings: float) -> D
 
     A null text is scored as an empty one. Rows without ``doc_id`` are left out, and so are labels other than
     0 and 1. Of several labels for one document the lowest counts. Repeated rows are each scored, other
-    columns are ignored, and an empty table gives no rows. Without labels every document passes.
+    columns are ignored, and an empty table gives no rows. Without labels every document passes. The statistics of a
+    very long text cover all of it.
     """
     statistics = store(text_statistics(docs), "statistics")
     known = labels.select("doc_id", F.col("quality").cast("int").alias("label")).where("label IN (0, 1)")

@@ -1,14 +1,24 @@
 """The quality classifier against exact algebra and held-out labels."""
 
 import random
+import shutil
 
 import numpy as np
 import pyarrow as pa
 import pytest
-
-from skillgrade.llm.quality import FourierFeatures, classify_quality, fit_quality_model, isotonic_curve, quality_scores
+from pyspark.sql import functions as F
+
+from skillgrade.llm.quality import (
+    FourierFeatures,
+    classify_quality,
+    fit_quality_model,
+    is_held_out,
+    isotonic_curve,
+    quality_scores,
+)
 from skillgrade.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, with_odd_rows, words
+from tests.support import assert_same_rows
 
 
 def labels_of(spark, rows):
@@ -64,6 +74,14 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     assert np.mean([(row.score - row.quality) ** 2 for row in rows]) < 0.02
 
 
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/documents.parquet", tmp_path)
+    flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    assert_same_rows(quality_scores(spark, str(tmp_path)), quality_scores(spark, small_dir))
+
+
 def test_no_labels_and_no_documents(spark):
     assert classify_quality(documents(spark, [(1, "text")]), labels_of(spark, [])).collect() == [(1, 0.5, 1)]
     assert classify_quality(documents(spark, []), labels_of(spark, [(1, 1)])).collect() == []

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from skillgrade.llm import pretokens
 from skillgrade.llm.arrays import HashTable, Texts
-from skillgrade.llm.packing import pack_documents
+from skillgrade.llm.packing import pack_documents, packed_sequences
 from skillgrade.llm.pretokens import Encoder, default_tokenizer
 from skillgrade.llm.token_counts import count_tokens, document_token_counts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_odd_rows
@@ -126,6 +126,22 @@ def test_steps_hold_equal_tokens_of_neighbouring_cost(packing):
             assert len(steps[tier, step]) * tier == 1024 and max(steps[tier, step]) <= min(steps[later])
 
 
+def test_sample_corpus_in_sequences_of_2048(spark, medium_dir, ids_of):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").collect()
+    tokens = {doc.doc_id: np.array([*ids_of(doc.text), 1], "<u4") for doc in docs}
+    pieces, placed, filled = packed_sequences(spark, medium_dir).collect(), Counter(), Counter()
+    for piece in sorted(pieces):
+        own = tokens[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (placed[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(own[piece.start : piece.start + piece.length])
+        placed[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert placed == {key: len(own) for key, own in tokens.items()} and max(filled.values()) == 2048
+    assert sum(2048 - size for size in filled.values() if size.bit_count() > 1) < 0.005 * placed.total()
+
+
 def test_repeated_rows_are_each_packed(spark):
     pieces = pack_documents(documents(spark, [(1, "same"), (1, "same")], 1), default_tokenizer()).pieces.collect()
     assert sorted((piece.start, piece.offset) for piece in pieces) == [(0, 0), (0, 2)]
