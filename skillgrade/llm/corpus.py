@@ -11,10 +11,21 @@ from skillgrade.sources.workspace import materialize
 
 SALTS = 256
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python workers a few megabytes at a time, unless the session has a setting of its own for this.
+
+    Spark's default suits short rows. A batch of texts would reach it, and lies several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder."""
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder, in a session set up for texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
