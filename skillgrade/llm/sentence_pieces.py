@@ -9,7 +9,7 @@ Both directions are one pass without a shuffle. The model file is broadcast once
 
 import os
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from hashlib import sha256
 from pathlib import Path
 
@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from skillgrade.llm.arrays import CHUNK_BYTES, Texts, binary_column, chunks, list_column, slices
 from skillgrade.llm.corpus import id_and_text, read_corpus_table
@@ -75,22 +74,29 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     decoded whole. Every row is answered, all other columns pass through but for an earlier ``text``, and an empty
     table gives no rows.
     """
-    rows = encoded.drop("text")
-    schema = StructType([*rows.schema, StructField("text", StringType())])
-    return rows.mapInArrow(partial(_decode, _share_model(rows.sparkSession, model_path)), schema)
+    decoder = _Decoder(_share_model(encoded.sparkSession, model_path))
+    return encoded.withColumn("text", F.arrow_udf(decoder.decode, "string")("ids"))
 
 
 def _counts(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-def _decode(file: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    model = PieceModel(file.value)
-    for batch in batches:
-        counts = _counts(batch["ids"])
+class _Decoder:
+    """Reads the model once in each task that it is sent to."""
+
+    def __init__(self, file: Broadcast):
+        self._file = file
+
+    @cached_property
+    def _model(self) -> PieceModel:
+        return PieceModel(self._file.value)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        counts, texts = _counts(lists), [pa.array([], pa.string())]
         for rows in slices(counts, CHUNK_BYTES // 4):
-            ids = batch["ids"][rows].flatten().fill_null(-1).to_numpy()
-            yield batch[rows].append_column("text", model.decode(ids, counts[rows]))
+            texts.append(self._model.decode(lists[rows].flatten().fill_null(-1).to_numpy(), counts[rows]))
+        return pa.concat_arrays(texts)
 
 
 def _checksums(lists: pa.Array) -> pa.Array:
