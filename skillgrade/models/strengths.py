@@ -114,6 +114,7 @@ def approx_similar_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stand_ins(Standing.open(spark, data_dir).capabilities)
 
 
+@scoped
 def capability_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which capabilities people tend to master together, as rules for suggesting what to learn next."""
     return mine_rules(Standing.open(spark, data_dir).capabilities)

@@ -119,12 +119,12 @@ class Loader:
         wanted = self.periods() if periods is None else sorted(set(periods) & set(self.periods()))
         journal = self.store.changes()
         changes = [journal.get(period, Change(RESCORE, period)) for period in wanted]
-        if "origin" not in self.store.tables[BEHAVIOUR].schema:
-            raise UnsuitableTable("this behaviour fact does not tell computed rows from rated ones; use a backfill")
         if any(change.action != RESCORE and not change.finished for change in changes):
             raise RuntimeError("a load is unfinished; resume it before rescoring")
         if not changes:
             return
+        if "origin" not in self.store.tables[BEHAVIOUR].schema:
+            raise UnsuitableTable("this behaviour fact does not tell computed rows from rated ones; use a backfill")
         rated = self.store.tables[BEHAVIOUR].read(wanted).where(F.col("origin") == RATED)
         ratings = KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog)
         with self.store.changing([change._replace(action=RESCORE) for change in changes]):
@@ -152,8 +152,9 @@ class Loader:
         self, ratings: KeyedRatings, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()
     ) -> None:
         """Score once, and write the overall fact and the computed behaviour rows, with any ``rated`` ones."""
+        scores = ratings.scores()
         # A scoring task holds some people of every period, and would otherwise write a file for each.
-        scores = materialize(ratings.scores().hint("rebalance", "fk_fecha"), "scores")
+        scores = materialize(scores if len(clearing) == 1 else scores.hint("rebalance", "fk_fecha"), "scores")
         computed = domain_rows(scores).withColumn("origin", F.lit(COMPUTED))
         together(
             self.store.spark,

@@ -43,6 +43,7 @@ def write_rating_forms(ratings: DataFrame, catalog: DataFrame, behaviours: DataF
     write_sheets(filled, people, _ORDER, output_dir)
 
 
+@scoped
 def workbook_rating_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the leads of the last period their blank forms, and return every row as read back from the files."""
     standing, (catalog, _) = together(

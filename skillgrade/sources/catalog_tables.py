@@ -62,7 +62,8 @@ class CatalogTable:
 
     def superseded(self) -> list[str]:
         """The folders with rows that no partition points at any more."""
-        used = {details_of(self.spark, self.name, name)["Location"] for name in partitions_of(self.spark, self.name)}
+        partitions = (details_of(self.spark, self.name, name) for name in partitions_of(self.spark, self.name))
+        used = {Folder(self.spark, details["Location"]).uri for details in partitions}
         stored = (name for level in ("", "_write-*/") for name in self._folder.glob(f"{level}{self._column}=*"))
         unused = (name for name in stored if f"{self.uri}/{name}" not in used and self._folder.glob(f"{name}/*"))
         return [f"{self.uri}/{name}" for name in unused]

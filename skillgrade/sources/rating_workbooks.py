@@ -15,7 +15,7 @@ from skillgrade.sources.files import list_files, unpack
 from skillgrade.sources.state import Folder
 from skillgrade.sources.tables import literal_table, read_tables
 from skillgrade.sources.workbook_reader import OK, SheetSpec, WorkbookScan, scan_workbooks, spread
-from skillgrade.sources.workspace import materialize_measured, new_folder
+from skillgrade.sources.workspace import materialize_measured, new_folder, scoped
 
 log = logging.getLogger(__name__)
 
@@ -136,6 +136,7 @@ def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.report().select(F.concat(F.lit(f"{INPUT_FOLDER}/"), "name").alias("ruta"), "status", "n_bytes")
 
 
+@scoped
 def workbook_read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both rating sheets of every usable workbook as typed rows, with the usual free-text columns."""
     notes = ("OBSERVACION", "EVIDENCIA", "SEDE")

@@ -29,6 +29,9 @@ class Scratch:
         self._outer = outer
         self._tables: dict[str, Folder] = {}
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def add(self, root: Folder, name: str) -> None:
         self._tables[name] = root
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skillgrade.queries import QUERIES
 from skillgrade.schemas import INPUTS
 from skillgrade.sources.tables import literal_table
-from skillgrade.sources.workspace import CHECKPOINT_SETTING
+from skillgrade.sources.workspace import CHECKPOINT_SETTING, scratch
 from skillgrade.statements import statement
 
 
@@ -45,10 +45,17 @@ def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFra
     return literal_table(spark, [dict.fromkeys(INPUTS[name]) | dict(row) for row in rows], INPUTS[name])
 
 
+def _run_tidily(spark: SparkSession, data_dir: str, name: str) -> pa.Table:
+    with scratch() as step:
+        result = step.keep(QUERIES[name](spark, data_dir))
+        assert not list(step), f"{name} leaves scratch tables that its result does not read: {list(step)}"
+    return result.toArrow()
+
+
 def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
     """Finished futures of the queries' Arrow tables. Small queries mostly wait, so a few run side by side."""
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+        return {name: pool.submit(_run_tidily, spark, data_dir, name) for name in names}
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The loader between two databases of the session's catalog, on a few made-up loads."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 from skillgrade.cli import REFUSED, main
 from skillgrade.plans.loader import LoadRefused
 from skillgrade.plans.named_tables import TableNames, load_by_name, loader_by_name
+from skillgrade.plans.recovery_drills import Outage
 from skillgrade.schemas import ddl
 from skillgrade.sources.catalog_tables import UnsuitableTable
 from skillgrade.sources.facts import FACTS, OVERALL, FactStore
@@ -74,6 +76,16 @@ def test_a_load_replaces_its_period_under_the_catalog_as_it_is_now(spark, names,
         loader.rescore()
 
 
+def test_a_stopped_load_into_ordinary_tables_is_resumed(spark, names, monkeypatch):
+    stopped = loader_by_name(spark, names)
+    monkeypatch.setattr(stopped.store.tables[OVERALL], "replace", Mock(side_effect=Outage))
+    with pytest.raises(Outage):
+        stopped.load(3)
+    assert _levels(spark, names.f_resultado_expertise) == [(1, "Old", None), (JUNE, "Gone", None)]
+    assert [change.id_carga for change in loader_by_name(spark, names).resume()] == [3]
+    assert _levels(spark, names.f_resultado_expertise) == [(1, "Old", None), (JUNE, "Cy", 5)]
+
+
 def test_nothing_is_written_if_a_table_or_the_load_is_faulty(spark, names, databases, tmp_path):
     spark.sql(f"CREATE VIEW {databases[0]}.short AS SELECT * EXCEPT (n_nivel) FROM {names.resultado_capacidad}")
     spark.sql(f"CREATE TABLE {databases[1]}.flat ({ddl(FACTS[OVERALL])}) USING parquet")
