@@ -9,6 +9,9 @@ and each component keeps its first occurrence.
 A passage is often pasted into the middle of a paragraph. So excerpts of fixed length, which start where the words
 themselves say and thus at the same place in every copy, take part as paragraphs of their own. A removed run of
 excerpts then grows to the ends of the passage that it shares with its first occurrence.
+
+A near copy takes its own new words with it. Paragraphs are therefore settled first, and nothing that lies in a removed
+near copy counts as a first occurrence: a line or passage is only ever removed in favour of one that stays.
 """
 
 from dataclasses import dataclass
@@ -18,7 +21,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillgrade.llm.arrays import (
@@ -40,12 +43,18 @@ from skillgrade.llm.passages import passage_ends
 from skillgrade.llm.shingles import as_sets, overlaps, shingles
 from skillgrade.llm.spans import cut_spans
 from skillgrade.operators.components import connected_components
-from skillgrade.operators.groups import join_salted
+from skillgrade.operators.groups import join_salted, shared
+from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
-_PARAGRAPHS = "doc_id long, start long, end long, digest binary, text string, rarity double, bands array<long>"
+_FOUND = "doc_id long, start long, end long, kind int, digest binary, text string, rarity double, bands array<long>"
+# What can be removed: a long paragraph, a short one, one line of a run of short lines, and an excerpt.
+_LONG, _SHORT, _INNER, _EXCERPT = range(4)
+_REASONS = ("n_in_copy", "n_in_paragraphs", "n_in_passages", "n_in_short_lines")
+_SPAN = ("doc_id", "start", "end")
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
@@ -64,23 +73,23 @@ def tune_bands(threshold: float, recall: float, max_hashes: int = 64) -> tuple[i
 class ParagraphRules:
     """What counts as a repeated paragraph.
 
-    A paragraph is a line of at least ``min_words`` words, or a run of consecutive shorter lines that together have
-    so many. Two are alike if their sets of ``width``-word shingles reach the Jaccard ``threshold``, and such a pair
-    collides with a probability of at least ``recall``. Any repeated passage of more than ``passage_words`` words
-    holds a whole excerpt of ``excerpt_words``.
+    Every line with a word is a paragraph. So is a run of consecutive lines of fewer than ``long_words`` words, as a
+    whole. Two are alike if their sets of ``width``-word shingles reach the Jaccard ``threshold``, and such a pair
+    collides with a probability of at least ``recall``. A paragraph of fewer words is one shingle. Any repeated passage
+    of more than ``passage_words`` words holds a whole excerpt of ``excerpt_words``.
     """
 
     width: int = 5
     threshold: float = 0.8
     recall: float = 0.999
-    min_words: int = 20
+    long_words: int = 20
     passage_words: int = 50
     excerpt_words: int = 30
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-        if not (self.min_words > 0 and 0 < self.width <= self.excerpt_words <= self.passage_words):
+        if not (self.long_words > 0 and 0 < self.width <= self.excerpt_words <= self.passage_words):
             raise ValueError("word counts must be positive, and an excerpt between a shingle and a passage")
 
     @property
@@ -89,6 +98,7 @@ class ParagraphRules:
         return self.passage_words + 1 - self.excerpt_words
 
 
+@scoped
 def remove_repeated_paragraphs(
     docs: DataFrame, rules: ParagraphRules = ParagraphRules(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -98,31 +108,52 @@ def remove_repeated_paragraphs(
     within a document the first. An exact copy of an earlier document is removed whole, and so is a repeated
     passage, from the first to the last word that it shares with its first occurrence.
 
-    A null text comes back empty. Rows without ``doc_id`` are left out, rows with the same one are one document,
-    other columns are ignored, and an empty table gives no rows.
+    ``n_in_copy``, ``n_in_paragraphs``, ``n_in_passages`` and ``n_in_short_lines`` say how many bytes went for each
+    reason. A byte counts for the first that applies.
+
+    A null text comes back empty, and a very long one is searched whole. Rows without ``doc_id`` are left out, rows
+    with the same one are one document, other columns are ignored, and an empty table gives no rows.
     """
     corpus = Blocks.deal(docs, block_bytes)
-    found = corpus.with_counts(partial(_keys, rules), partial(_colliding, rules), _PARAGRAPHS)
+    found = corpus.with_counts(partial(_keys, rules), partial(_colliding, rules), _FOUND)
     found = store(found, "paragraphs")
     distinct = found.where("text IS NOT NULL").select("digest", "text", "rarity", "bands").dropDuplicates(["digest"])
     distinct = store(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct-paragraphs")
 
     components = connected_components(_links(distinct, rules, block_bytes))
     classes = store(components.join(distinct, "node").select("digest", "component"), "paragraph-classes")
-    places = found.select("doc_id", "start", "end", "digest", F.col("text").isNull().alias("is_excerpt"))
-    members = join_salted(places.where("NOT is_excerpt"), classes, ["digest"], ["doc_id"], "left")
-    members = members.unionByName(places.where("is_excerpt"), allowMissingColumns=True).select(
-        "doc_id", "start", "end", "is_excerpt", F.coalesce(F.unhex(F.hex("component")), "digest").alias("class")
-    )
-    place = F.struct("doc_id", "start")
-    removed = with_group_min(members, ["class"], place, "first", ["doc_id"]).where(place != F.col("first"))
-    span, origin = ("doc_id", "start", "end"), ("first.doc_id AS first_id", "first.start AS first_start")
-    removed = store(removed.selectExpr(*span, "is_excerpt", *origin), "removals")
-    ends = passage_ends(corpus, removed.where("is_excerpt"), rules.excerpt_words, rules.slack_words)
-    cut = cut_spans(corpus, removed.select(*span).unionByName(ends), min_copy_bytes=1)
-    return cut.select("doc_id", "n_bytes", "spans", F.col("kept").cast("string").alias("text"))
-
-
+    places = found.select(*_SPAN, "kind", "digest")
+    paragraphs = join_salted(places.where(F.col("kind") != _EXCERPT), classes, ["digest"], ["doc_id"], "left")
+    paragraphs = store(paragraphs.withColumn("class", F.coalesce(F.unhex(F.hex("component")), "digest")), "members")
+
+    near_copies = _later(paragraphs.where(F.col("kind") != _INNER)).where("digest != first.digest")
+    removed = store(_later(paragraphs, near_copies), "removed-paragraphs")
+    excerpts = places.where(F.col("kind") == _EXCERPT).selectExpr(*_SPAN, "digest AS class")
+    lost = removed.where("digest != first.digest")
+    origin = "first.doc_id AS first_id", "first.start AS first_start"
+    excerpts = store(_later(excerpts, lost).selectExpr(*_SPAN, *origin), "removed-excerpts")
+    passages = stack([excerpts, passage_ends(corpus, excerpts, lost, rules.excerpt_words, rules.slack_words)])
+
+    is_long = F.col("kind") == _LONG
+    cut = cut_spans(corpus, [removed.where(is_long), passages, removed.where(~is_long)], min_copy_bytes=1)
+    shares = (F.col("shares")[number].alias(name) for number, name in enumerate(_REASONS))
+    return cut.select("doc_id", "n_bytes", "spans", *shares, F.col("kept").cast("string").alias("text"))
+
+
+def _later(members: DataFrame, lost: DataFrame | None = None) -> DataFrame:
+    """The spans that lie behind the ``first`` of their ``class``. One that overlaps a ``lost`` span is never first."""
+    first = F.struct(*(name for name in (*_SPAN, "digest") if name in members.columns))
+    if lost is not None:
+        # In this order, the lost spans before a member are those that start before it ends.
+        in_order = Window.partitionBy("doc_id").orderBy(F.coalesce("end", "start"), F.isnull("end"))
+        both = stack([members, lost.selectExpr("doc_id", "start", "end AS lost_until")])
+        members = shared(both.withColumn("lost_until", F.max("lost_until").over(in_order))).where("class IS NOT NULL")
+        first = F.when(F.coalesce(F.col("lost_until") <= F.col("start"), F.lit(True)), first)
+    placed = with_group_min(members, ["class"], first, "first", ["doc_id"])
+    return placed.where("doc_id > first.doc_id OR doc_id = first.doc_id AND start >= first.end")
+
+
+@scoped
 def _links(paragraphs: DataFrame, rules: ParagraphRules, block_bytes: int) -> DataFrame:
     """Verified links that connect all colliding paragraphs which are alike."""
     members = paragraphs.select("node", "rarity", F.explode("bands").alias("band"))
@@ -165,25 +196,26 @@ class _Chunk:
         self.rules, self.texts = rules, Texts(docs["text"])
         word_starts, word_ends, words = self.texts.words()
 
-        starts, ends = self._joined_lines(word_starts)
-        first = np.searchsorted(word_starts, starts)
-        n_words = np.diff(first, append=len(words))
-        is_long = n_words >= rules.min_words
-        self.starts, self.ends = starts[is_long], ends[is_long]
-        self.shingles, self.sizes = shingles(words[np.repeat(is_long, n_words)], n_words[is_long], rules.width)
+        self.starts, self.ends, is_inner = self._paragraphs(word_starts)
+        first, last = np.searchsorted(word_starts, self.starts), np.searchsorted(word_starts, self.ends)
+        self.kinds = np.where(is_inner, _INNER, np.where(last - first >= rules.long_words, _LONG, _SHORT))
+        self.shingles, self.sizes = shingles(words[ranges(first, last - first)], last - first, rules.width)
         self.bands = self._bands()
 
         first, self.excerpt_digests = self._excerpts(words, bounds_of(self.texts.count(word_starts)))
         self.excerpt_starts, self.excerpt_ends = word_starts[first], word_ends[first + rules.excerpt_words - 1]
 
-    def _joined_lines(self, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end of each long line, and of each run of short lines in a text. Blank lines end no run."""
+    def _paragraphs(self, word_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start and end of each paragraph, and whether it is a line within a run. Blank lines end no run."""
         starts, ends = true_runs(self.texts.data != ord("\n"), self.texts.bounds)
         n_words = np.diff(np.searchsorted(word_starts, starts), append=len(word_starts))
         starts, ends, n_words = (values[n_words > 0] for values in (starts, ends, n_words))
-        is_long = n_words >= self.rules.min_words
+        is_long = n_words >= self.rules.long_words
         begins = is_long | np.roll(is_long, 1) | changes(np.searchsorted(self.texts.bounds, starts, "right"))
-        return starts[begins], ends[np.roll(begins, -1)]
+        closes = np.roll(begins, -1)
+        is_inner = ~(begins & closes)
+        starts, ends = np.append(starts[begins], starts[is_inner]), np.append(ends[closes], ends[is_inner])
+        return starts, ends, np.arange(len(starts)) >= begins.sum()
 
     def _bands(self) -> np.ndarray:
         n_bands, n_rows = tune_bands(self.rules.threshold, self.rules.recall)
@@ -233,6 +265,7 @@ def _colliding(rules: ParagraphRules, docs: pa.Table, count_of: CountOf) -> pa.T
             "doc_id": docs["doc_id"].take(doc),
             "start": starts - chunk.texts.bounds[doc],
             "end": ends - chunk.texts.bounds[doc],
+            "kind": np.pad(chunk.kinds[chosen], (0, len(repeated)), constant_values=_EXCERPT),
             "digest": binary_column(digests.ravel(), np.full(len(digests), 2)),
             "text": pa.array(texts + [None] * len(repeated), pa.binary()),
             "rarity": np.pad(-np.log(counts).sum(axis=1), (0, len(repeated))),
@@ -244,14 +277,19 @@ def _colliding(rules: ParagraphRules, docs: pa.Table, count_of: CountOf) -> pa.T
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the paragraphs and passages that repeat earlier ones, and how much it lost."""
+    """Each document without the paragraphs and passages that repeat earlier ones, and how much it lost.
+
+    Short lines also repeat by chance, so they have a flag of their own.
+    """
     cut = remove_repeated_paragraphs(read_corpus_table(spark, data_dir, "documents"))
     n_removed = F.col("n_bytes") - F.octet_length("text")
     return cut.select(
         "doc_id",
-        (n_removed > 0).alias("has_repeats"),
+        (n_removed > F.col("n_in_short_lines")).alias("has_repeats"),
+        (F.col("n_in_short_lines") > 0).alias("has_short_lines"),
         "n_bytes",
         n_removed.alias("n_removed"),
+        *_REASONS,
         F.size("spans").cast("long").alias("n_spans"),
         "text",
     )

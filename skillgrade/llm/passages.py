@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillgrade.llm.arrays import Texts, binary_column, bounds_of
+from skillgrade.llm.arrays import Texts, binary_column, bounds_of, ranges
 from skillgrade.llm.blocks import Blocks
 from skillgrade.llm.corpus import store
 from skillgrade.operators.groups import join_salted
+from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -24,12 +25,13 @@ _FLANKS = "first_id long, first_start long, step int, flank binary"
 _SPANS = "doc_id long, start long, end long"
 
 
-def passage_ends(corpus: Blocks, excerpts: DataFrame, excerpt_words: int, reach: int) -> DataFrame:
+def passage_ends(corpus: Blocks, excerpts: DataFrame, lost: DataFrame, excerpt_words: int, reach: int) -> DataFrame:
     """The spans ``doc_id``, ``start``, ``end`` by which runs of repeated ``excerpts`` go on as in the earlier text.
 
     An excerpt has ``excerpt_words`` words from byte ``start`` to ``end`` of ``doc_id``, and occurs first at
     ``first_start`` of ``first_id``. A passage that goes on for more than ``reach`` words holds a further excerpt.
-    An occurrence is asked once however many repeat it, and its answer is dealt out in salted slices.
+    An occurrence is asked once however many repeat it, and its answer is dealt out in salted slices. It does not
+    vouch for words in the spans that are ``lost``.
     """
     alignment = Window.partitionBy("doc_id", "first_id", F.col("start") - F.col("first_start")).orderBy("start")
     opens = F.coalesce(F.lag("end").over(alignment) <= F.col("start"), F.lit(True))
@@ -38,7 +40,8 @@ def passage_ends(corpus: Blocks, excerpts: DataFrame, excerpt_words: int, reach:
     edges = store(edges.withColumn("step", F.explode("steps")).select("doc_id", "start", *_ORIGIN), "passage-edges")
 
     asked = edges.selectExpr("first_id AS doc_id", "first_start AS start", "step").distinct()
-    flanks = corpus.with_noted_chunks(asked, partial(_answer, excerpt_words, reach), _FLANKS)
+    notes = stack([asked, lost.select("doc_id", "start", "end")])
+    flanks = corpus.with_noted_chunks(notes, partial(_answer, excerpt_words, reach), _FLANKS)
     answered = join_salted(edges, flanks, _ORIGIN, ["doc_id"]).select("doc_id", "start", "step", "flank")
     return corpus.with_noted_chunks(answered, partial(_grow, excerpt_words, reach), _SPANS)
 
@@ -46,10 +49,11 @@ def passage_ends(corpus: Blocks, excerpts: DataFrame, excerpt_words: int, reach:
 class _Flanks:
     """The words before (``step`` -1) or after (``step`` 1) some excerpts.
 
-    ``hashes`` has a row per excerpt, nearest word first, with zeros beyond the end of its document.
+    ``hashes`` has a row per excerpt, nearest word first, with zeros beyond the end of its document and in the
+    ``lost`` spans.
     """
 
-    def __init__(self, excerpt_words: int, reach: int, docs: pa.Table, edges: pa.Table):
+    def __init__(self, excerpt_words: int, reach: int, docs: pa.Table, edges: pa.Table, lost: pa.Table | None = None):
         texts = Texts(docs["text"])
         self.word_starts, self.word_ends, words = texts.words()
         doc = np.searchsorted(docs["doc_id"].to_numpy(), edges["doc_id"].to_numpy())
@@ -60,11 +64,17 @@ class _Flanks:
         beyond = self.outermost[:, None] + self.steps[:, None] * np.arange(1, reach + 1)
         limits = bounds_of(texts.count(self.word_starts))
         is_inside = (beyond >= limits[doc, None]) & (beyond < limits[doc + 1, None])
-        self.hashes = (words.take(beyond, mode="clip").astype(np.uint32) | 1) * is_inside
+        words = words.astype(np.uint32) | 1
+        if lost:
+            bases = texts.bounds[np.searchsorted(docs["doc_id"].to_numpy(), lost["doc_id"].to_numpy())]
+            first, last = np.searchsorted(self.word_starts, bases + [lost["start"].to_numpy(), lost["end"].to_numpy()])
+            words[ranges(first, last - first)] = 0
+        self.hashes = words.take(beyond, mode="clip") * is_inside
 
 
-def _answer(excerpt_words: int, reach: int, docs: pa.Table, edges: pa.Table) -> pa.Table:
-    flanks = binary_column(_Flanks(excerpt_words, reach, docs, edges).hashes.ravel(), np.full(len(edges), reach))
+def _answer(excerpt_words: int, reach: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
+    edges, lost = notes.filter(notes["step"].is_valid()), notes.filter(notes["step"].is_null())
+    flanks = binary_column(_Flanks(excerpt_words, reach, docs, edges, lost).hashes.ravel(), np.full(len(edges), reach))
     return pa.table([edges["doc_id"], edges["start"], edges["step"], flanks], [*_ORIGIN, "flank"])
 
 

@@ -1,52 +1,65 @@
 """Cutting byte spans out of documents."""
 
+from collections.abc import Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgrade.llm.arrays import Texts, binary_column, list_column, true_runs
+from skillgrade.llm.arrays import Texts, binary_column, list_column, owners, true_runs
 from skillgrade.llm.blocks import Blocks
+from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-_CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_CUT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, shares array<long>, kept binary"
 
 
-def cut_spans(corpus: Blocks, spans: DataFrame, min_copy_bytes: int) -> DataFrame:
+def cut_spans(corpus: Blocks, reasons: Sequence[DataFrame], min_copy_bytes: int) -> DataFrame:
     """Each document's ``n_bytes``, its maximal removed ``spans``, and the bytes ``kept``.
 
-    ``spans`` has ``doc_id``, ``start`` and ``end``, and they may overlap. An exact copy of an earlier document
-    is removed whole if it has at least ``min_copy_bytes``.
+    Each of ``reasons`` has spans as ``doc_id``, ``start`` and ``end``, and they may overlap. An exact copy of an
+    earlier document is removed whole if it has at least ``min_copy_bytes``. ``shares`` counts the bytes removed as such
+    a copy, and then those that each reason adds.
     """
     whole = corpus.copies.select("doc_id", F.lit(0).alias("start"), F.lit(-1).alias("end"))
-    notes = spans.select("doc_id", "start", "end").unionByName(whole)
-    return corpus.with_notes(notes, lambda docs, own: _cut(docs, own, min_copy_bytes), _CUT)
-
+    tables = enumerate([whole, *reasons])
+    notes = stack(spans.select("doc_id", "start", "end", F.lit(reason).alias("reason")) for reason, spans in tables)
+    return corpus.with_notes(notes, partial(_cut, min_copy_bytes, len(reasons) + 1), _CUT)
 
-def _cut(docs: pa.Table, spans: pa.Table, min_copy_bytes: int) -> pa.Table:
-    texts = Texts(docs["text"])
-    sizes = np.diff(texts.bounds)
-    doc = np.searchsorted(docs["doc_id"].to_numpy(), spans["doc_id"].to_numpy())
-    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
-    ends = np.where(ends < 0, sizes[doc] * (sizes[doc] >= min_copy_bytes), ends)
 
-    edges = np.concatenate([texts.bounds[doc] + starts, texts.bounds[doc] + ends])
+def _covered(starts: np.ndarray, ends: np.ndarray, n_bytes: int) -> np.ndarray:
+    edges = np.concatenate([starts, ends])
     order = np.argsort(edges, kind="stable")
     depth = np.cumsum(np.where(order < len(starts), 1, -1))
-    is_removed = np.repeat(np.append(False, depth > 0), np.diff(edges[order], prepend=0, append=len(texts.data)))
+    return np.repeat(np.append(False, depth > 0), np.diff(edges[order], prepend=0, append=n_bytes))
+
+
+def _cut(min_copy_bytes: int, n_reasons: int, docs: pa.Table, spans: pa.Table) -> pa.Table:
+    texts = Texts(docs["text"])
+    sizes, reasons = np.diff(texts.bounds), spans["reason"].to_numpy()
+    doc, ends = np.searchsorted(docs["doc_id"].to_numpy(), spans["doc_id"].to_numpy()), spans["end"].to_numpy()
+    ends = np.where(ends < 0, sizes[doc] * (sizes[doc] >= min_copy_bytes), ends)
+    given = texts.bounds[doc] + [spans["start"].to_numpy(), ends]
 
-    starts, ends = true_runs(is_removed, texts.bounds)
-    n_spans = texts.count(starts)
-    doc = np.repeat(np.arange(len(texts)), n_spans)
+    n_removed = np.zeros((len(texts), n_reasons + 1), np.int64)
+    for reason in range(n_reasons):
+        is_removed = _covered(*given[:, reasons <= reason], len(texts.data))
+        starts, ends = true_runs(is_removed, texts.bounds)
+        n_spans = texts.count(starts)
+        doc = owners(n_spans)
+        n_removed[:, reason + 1] = np.bincount(doc, ends - starts, len(texts))
     merged = pa.StructArray.from_arrays([starts - texts.bounds[doc], ends - texts.bounds[doc]], ["start", "end"])
-    n_kept = sizes - np.bincount(doc, ends - starts, len(texts)).astype(np.int64)
+    n_kept = sizes - n_removed[:, -1]
     return pa.table(
         {
             "doc_id": docs["doc_id"],
             "n_bytes": sizes,
             "spans": list_column(merged, n_spans),
+            "shares": list_column(np.diff(n_removed).ravel(), np.full(len(texts), n_reasons)),
             "kept": binary_column(texts.data[~is_removed], n_kept),
         }
     )

@@ -81,7 +81,7 @@ def remove_repeats(
     pieces = corpus.with_counts(partial(_anchor_keys, min_bytes), partial(_shared_pieces, min_bytes, crowd), _PIECES)
     in_order = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
     spans = in_order.mapInArrow(partial(_repeated_spans, min_bytes), "doc_id long, start long, end long")
-    return cut_spans(corpus, spans, min_bytes)
+    return cut_spans(corpus, [spans], min_bytes).drop("shares")
 
 
 def _anchor_keys(length: int, docs: pa.Table) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Paragraph removal against comparing all pairs of paragraphs."""
 
 import random
+import re
+from itertools import groupby
 
 import pytest
 
@@ -50,7 +52,7 @@ def test_passages_inside_paragraphs_and_odd_rows(spark):
     rng = random.Random(14)
     passages = [prose(rng, 51) for _ in range(30)]
     hosts = {key: f"{prose(rng, 80)} {passages[key % 30]} {prose(rng, key % 2 * 80)}" for key in range(90)}
-    clean = {key: f"a short notice on every page\n{prose(rng, 200)}" for key in range(100, 150)}
+    clean = {key: f"a short notice on page {key}\n{prose(rng, 200)}" for key in range(100, 150)}
     clean |= dict(enumerate([*ODD_TEXTS, prose(rng, 200_000)], 200))
     result = remove_repeated_paragraphs(documents(spark, with_odd_rows(hosts | clean | {300: clean[100]}))).collect()
     found = {row.doc_id: row for row in result}
@@ -75,8 +77,8 @@ def test_a_passage_goes_whole_whatever_its_spacing_and_place(spark):
         spaced = "".join(word + rng.choice([" ", "  ", "\t", "\n"]) for word in part).rstrip()
         texts[key], expected[key] = before + spaced + after, before + after
 
-    no_paragraphs = ParagraphRules(min_words=5000)
-    found = remove_repeated_paragraphs(documents(spark, texts.items()), no_paragraphs, block_bytes=10_000)
+    no_near_copies = ParagraphRules(threshold=1)
+    found = remove_repeated_paragraphs(documents(spark, texts.items()), no_near_copies, block_bytes=10_000)
     assert {key: row["text"] for key, row in by_id(found).items()} == expected
 
 
@@ -95,5 +97,59 @@ def test_an_edited_passage_in_short_lines_is_one_paragraph(spark):
     assert {key: row["text"] for key, row in by_id(found).items()} == expected
 
 
+def plain_removal(texts: dict[int, str]) -> dict[int, list[str]]:
+    """The words that stay under the default rules, where no repeat inside a line has 30 to 50 words."""
+    words, blocks, inner = {key: text.split() for key, text in texts.items()}, [], []
+    for key, text in texts.items():
+        found = re.finditer(r"\S.*", text)
+        lines = [(key, len(text[: line.start()].split()), len(text[: line.end()].split())) for line in found]
+        for is_long, run in groupby(lines, lambda line: line[2] - line[1] >= 20):
+            run = list(run)
+            blocks += run if is_long else [(key, run[0][1], run[-1][2])]
+            inner += [] if is_long else run
+    sets = {span: shingle_set(" ".join(words[span[0]][span[1] : span[2]]), 5) for span in blocks + inner}
+    classes, gone, lost = least_reachable(sets, all_links(sets, "0.8")), set(), set()
+    starts = [(key, at) for key, own in words.items() for at in range(len(own) - 50)]
+    passages = {(key, at, at + 51): tuple(words[key][at : at + 51]) for key, at in starts}
+
+    for spans in ({span: classes[span] for span in blocks}, classes, passages):
+        firsts, unusable = {}, set(lost)
+        for span, kind in sorted(spans.items()):
+            places, first = {(span[0], at) for at in range(*span[1:])}, firsts.get(kind)
+            if first and span[:2] >= first[::2]:
+                gone |= places
+                lost |= places if sets.get(span) != sets.get(first) else set()
+            elif not first and not places & unusable:
+                firsts[kind] = span
+    return {key: [word for at, word in enumerate(own) if (key, at) not in gone] for key, own in words.items()}
+
+
+def test_default_rules_keep_one_copy_of_everything(spark):
+    rng = random.Random(18)
+    base, added, tail, notice, verse = (prose(rng, count) for count in (600, 60, 60, 9, 6))
+    poem = "\n".join(prose(rng, 10) for _ in range(12))
+    # Texts 1 and 5 go as near copies, and take with them the first occurrences of what they add.
+    texts = [base, f"{base} {added}\n{tail}", f"{prose(rng, 99)} {added} {tail}", f"{added} {prose(rng, 99)}"]
+    texts += [poem, f"{poem}\n{verse}", verse, f"{verse}\n{prose(rng, 3)}", poem]
+    stock = [notice, *(prose(rng, rng.choice([1, 4, 19, 20, 25, 70])) for _ in range(25))]
+    makers = [
+        lambda: rng.choice(stock),
+        lambda: f"{rng.choice(stock)} w{rng.random()}",
+        lambda: f"{prose(rng, 40)} {rng.choice(stock)} {prose(rng, 40)}",
+    ]
+    for key in range(80):
+        lines = [notice, *(rng.choice(makers)() for _ in range(3))]
+        texts.append("".join(f"{line}\n{key}:{number}\n" for number, line in enumerate(lines)))
+
+    found = by_id(remove_repeated_paragraphs(documents(spark, enumerate(texts)), block_bytes=30_000))
+    assert {key: row["text"].split() for key, row in found.items()} == plain_removal(dict(enumerate(texts)))
+    for passage, holder in ((added, 2), (tail, 1), (verse, 6), (notice, 9)):
+        assert min(key for key, row in found.items() if passage in row["text"]) == holder
+    assert sum(row["text"].split("\n").count(notice) for row in found.values()) == 1
+    shares = {key: list(row.values())[3:7] for key, row in found.items()}
+    assert all(sum(shares[key]) == row["n_bytes"] - len(row["text"].encode()) for key, row in found.items())
+    assert [[bool(share) for share in shares[key]].index(True) for key in (8, 1, 3, 7)] == [0, 1, 2, 3]
+
+
 def test_empty_table(spark):
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
