@@ -5,6 +5,9 @@ have equal anchors at equal distances from their start, so only suffixes that be
 only among those with the same anchor. Most anchors occur once and are dropped. The others travel as pieces, each
 holding the consecutive windows of one anchor. Tasks sort these by the text from the anchor onwards and by the
 text before it, read backwards. Two windows are equal if they agree far enough in both orders.
+
+A common anchor is first sorted in slices. Each slice passes on its first occurrence of every window, and a second sort
+settles between these. No key of either sort has many more rows than the square root of its anchor's count.
 """
 
 from collections.abc import Iterator
@@ -37,12 +40,13 @@ from skillgrade.llm.corpus import read_corpus_table
 from skillgrade.llm.spans import cut_spans
 from skillgrade.llm.suffix_sort import exact_extension, sort_suffixes
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
 _WINDOWS_PER_STEP = 1 << 15
 _BATCHES_PER_SORT = 2
-_PIECES = "key long, doc_id long, start long, end long, lead int, bytes binary"
+_PIECES = "key long, doc_id long, start long, end long, lead int, is_sliced boolean, bytes binary"
 
 
 class _Pieces(NamedTuple):
@@ -62,26 +66,28 @@ def _joined(parts: list[_Pieces]) -> _Pieces:
     return _Pieces(*map(np.concatenate, zip(nothing, *parts)))
 
 
+@scoped
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 100, crowd: int = 50_000, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 100, crowd: int = 512, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` bytes which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further left in the same one. Strings never cross
     documents, may overlap, and are judged on the input. The result has ``doc_id``, ``n_bytes``, the maximal
-    removed ``spans``, and the UTF-8 bytes ``kept``, where a cut may split a character. The windows of an anchor
-    that occurs more than ``crowd`` times are dealt out one by one, which changes no result.
+    removed ``spans``, and the UTF-8 bytes ``kept``, where a cut may split a character. An anchor that occurs more
+    than ``crowd`` times is sorted in slices, which changes no result.
 
-    A null text counts as empty. Rows without ``doc_id`` are left out, rows with the same one are one document,
-    other columns are ignored, and an empty table gives no rows.
+    A null text counts as empty, and a very long one is searched whole, by one task. Rows without ``doc_id`` are left
+    out, rows with the same one are one document, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_bytes <= _WINDOWS_PER_STEP:
         raise ValueError(f"min_bytes must be between 1 and {_WINDOWS_PER_STEP}")
     corpus = Blocks.deal(docs, block_bytes)
     pieces = corpus.with_counts(partial(_anchor_keys, min_bytes), partial(_shared_pieces, min_bytes, crowd), _PIECES)
-    in_order = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    spans = in_order.mapInArrow(partial(_repeated_spans, min_bytes), "doc_id long, start long, end long")
-    return cut_spans(corpus, [spans], min_bytes).drop("shares")
+    for _ in ("within slices", "between slices"):
+        in_order = pieces.repartition("key").sortWithinPartitions("key", "doc_id", "start")
+        pieces = in_order.mapInArrow(partial(_settle, min_bytes), _PIECES)
+    return cut_spans(corpus, [pieces], min_bytes).drop("shares")
 
 
 def _anchor_keys(length: int, docs: pa.Table) -> np.ndarray:
@@ -136,49 +142,81 @@ def _shared_pieces(length: int, crowd: int, docs: pa.Table, count_of: CountOf) -
     pieces = _anchored(texts, length)
     pieces, repeats = _first_and_later(texts, pieces.take(count_of(pieces.keys) > 1), length)
 
-    is_crowded = count_of(pieces.keys) > crowd
-    starts = ranges(pieces.starts[is_crowded], pieces.n_windows[is_crowded])
-    keys = _content_hashes(texts, starts, np.full_like(starts, length))
-    windows, more = _first_and_later(texts, _Pieces(keys, starts, np.ones_like(starts), np.zeros_like(starts)), length)
-
-    repeats, is_repeat = _joined([repeats, more]), np.zeros(len(texts.data), bool)
+    counts = count_of(pieces.keys)
+    n_slices = np.ceil(np.minimum(counts / crowd, np.sqrt(counts))).astype(np.uint64)
+    is_repeat = np.zeros(len(texts.data), bool)
     is_repeat[ranges(repeats.starts, repeats.n_windows)] = True
-    starts, ends = true_runs(is_repeat, texts.bounds)
-    settled = _Pieces(mix(starts.astype(np.uint64)), starts, ends - starts, np.zeros_like(starts))
-
-    rows = _joined([settled, pieces.take(~is_crowded), windows])
-    doc, ends = np.searchsorted(texts.bounds, rows.starts, "right") - 1, rows.starts + rows.n_windows + length - 1
-    data, unsettled = texts.data.tobytes(), slice(len(starts), None)
-    contents = [data[start:end] for start, end in zip(rows.starts[unsettled].tolist(), ends[unsettled].tolist())]
-    return pa.table(
-        {
-            "key": rows.keys.view(np.int64),
-            "doc_id": docs["doc_id"].take(doc),
-            "start": rows.starts - texts.bounds[doc],
-            "end": ends - texts.bounds[doc],
-            "lead": rows.leads,
-            "bytes": pa.array([None] * len(starts) + contents, pa.binary()),
-        }
-    )
-
 
-def _repeated_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated windows, from pieces in order of key and then of their place in the corpus."""
+    source = _Source(texts, docs["doc_id"].to_numpy(), np.zeros(len(texts), np.int64), length)
+    dealt = pieces._replace(keys=pieces.keys + source.spread(pieces.starts) % n_slices * GOLDEN)
+    return pa.Table.from_batches([source.settled(is_repeat), source.unsettled(dealt, n_slices > 1)])
+
+
+class _Source(NamedTuple):
+    """Makes rows of pieces from a buffer whose ``texts`` begin at byte ``offsets`` of the documents ``doc_ids``."""
+
+    texts: Texts
+    doc_ids: np.ndarray
+    offsets: np.ndarray
+    length: int
+
+    def _places(self, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        text = np.searchsorted(self.texts.bounds, starts, "right") - 1
+        return self.doc_ids[text], starts - self.texts.bounds[text] + self.offsets[text]
+
+    def spread(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of each place in the corpus."""
+        doc_ids, places = self._places(starts)
+        return mix(doc_ids.view(np.uint64) * GOLDEN + places.view(np.uint64))
+
+    def settled(self, is_repeat: np.ndarray) -> pa.RecordBatch:
+        """The spans of the windows that start at the marked bytes, as rows without ``bytes``."""
+        starts, ends = true_runs(is_repeat, self.texts.bounds)
+        spans = _Pieces(self.spread(starts), starts, ends - starts, np.zeros_like(starts))
+        return self._rows(spans, np.zeros(len(starts), bool), [None] * len(starts))
+
+    def unsettled(self, pieces: _Pieces, is_sliced: np.ndarray) -> pa.RecordBatch:
+        data, ends = self.texts.data.tobytes(), pieces.starts + pieces.n_windows + self.length - 1
+        return self._rows(pieces, is_sliced, [data[a:b] for a, b in zip(pieces.starts.tolist(), ends.tolist())])
+
+    def _rows(self, pieces: _Pieces, is_sliced: np.ndarray, contents: list) -> pa.RecordBatch:
+        doc_ids, starts = self._places(pieces.starts)
+        return pa.record_batch(
+            {
+                "key": pieces.keys.view(np.int64),
+                "doc_id": doc_ids,
+                "start": starts,
+                "end": starts + pieces.n_windows + self.length - 1,
+                "lead": pieces.leads.astype(np.int32),
+                "is_sliced": is_sliced,
+                "bytes": pa.array(contents, pa.binary()),
+            }
+        )
+
+
+def _settle(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of repeated windows, and the first windows of slices, from pieces in order of key and then of place."""
     carried = []
     for some in batched(batches, _BATCHES_PER_SORT):
         rows = pa.Table.from_batches([*carried, *some])
-        yield from rows.filter(rows["bytes"].is_null()).select(["doc_id", "start", "end"]).to_batches()
-        pieces = rows.filter(rows["bytes"].is_valid())
-        if len(pieces):
+        if len(pieces := rows.filter(rows["bytes"].is_valid())):
             is_repeat, bounds = _repeated_windows(pieces, length)
-            starts, ends = true_runs(is_repeat, bounds)
-            piece = np.searchsorted(bounds, starts, "right") - 1
-            doc_ids, shift = pieces["doc_id"].to_numpy()[piece], pieces["start"].to_numpy()[piece] - bounds[piece]
-            yield pa.record_batch({"doc_id": doc_ids, "start": starts + shift, "end": ends + shift + length - 1})
+            source = _Source(Texts(pieces["bytes"]), pieces["doc_id"].to_numpy(), pieces["start"].to_numpy(), length)
+            windows = ranges(source.texts.bounds[:-1], np.diff(bounds))
+            is_marked = np.zeros_like(source.texts.data, bool)
+            is_marked[windows[is_repeat]] = True
+
+            is_due = pieces["is_sliced"].to_numpy() & (np.arange(len(pieces)) >= sum(map(len, carried)))
+            firsts = windows[is_due.repeat(np.diff(bounds)) & ~is_repeat]
+            ones = np.ones_like(firsts)
+            passed = _Pieces(_content_hashes(source.texts, firsts, length * ones), firsts, ones, 0 * ones)
+            for batch in (source.settled(is_marked), source.unsettled(passed, np.zeros_like(firsts, bool))):
+                yield batch.cast(rows.schema)
 
             # The last key may go on. Only its pieces with a first occurrence can matter to later ones.
             keys = pieces["key"].to_numpy()
             carried = pieces.filter((keys == keys[-1]) & ~np.logical_and.reduceat(is_repeat, bounds[:-1])).to_batches()
+        yield from rows.filter(rows["bytes"].is_null()).to_batches()
 
 
 def _repeated_windows(pieces: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,9 +6,10 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skillgrade.llm.suffix_dedup import remove_repeats, repeated_substrings
+from skillgrade.llm.suffix_dedup import _anchor_keys, _settle, _shared_pieces, remove_repeats, repeated_substrings
 from skillgrade.llm.suffix_sort import BASE, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, with_odd_rows
 from tests.support import plan_of, settings
@@ -61,6 +62,20 @@ def test_removal_is_exact(spark, texts, length, crowd):
     assert sorted(found) == plain_removal(texts, length)
 
 
+def test_a_common_line_is_sorted_in_small_slices():
+    rng = random.Random(13)
+    line = prose(rng, 25)
+    docs = pa.table({"doc_id": range(4000), "text": [f"{prose(rng, 5)} {line} {prose(rng, 5)}" for _ in range(4000)]})
+    keys, counts = np.unique(_anchor_keys(100, docs), return_counts=True)
+    parts = (docs.slice(start, 4) for start in range(0, len(docs), 4))
+    rows = pa.concat_tables(_shared_pieces(100, 64, part, lambda k: counts[keys.searchsorted(k)]) for part in parts)
+    for _ in range(2):
+        assert 30 < np.unique(rows["key"], return_counts=True)[1].max() < 110
+        in_order = rows.sort_by([(name, "ascending") for name in ("key", "doc_id", "start")])
+        rows = pa.Table.from_batches(_settle(100, in_order.to_batches()))
+    assert rows["bytes"].null_count == len(rows)
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     docs = documents(spark, [(1, "first"), (1, "second"), (2, "first"), (3, "second")])
     joined = docs.join(docs.select("doc_id").distinct(), "doc_id")
