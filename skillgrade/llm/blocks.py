@@ -3,13 +3,17 @@
 The documents are dealt once into blocks of bounded size. Each block counts its own keys and sends the counts,
 packed into arrays, to the tasks that own those ranges of keys. These add them up and answer only for keys that
 occur more than once. A key that is everywhere costs one entry per block, and a unique key four bytes.
+
+A task sends at most ``FAN_OUT`` rows. Where there are more blocks than that, the counts travel in several hops, each
+of which sets one more digit of their destination's number.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import md5
-from math import ceil
+from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skillgrade.llm.arrays import LOW_HALF, HashTable, Texts, binary_column, changes, chunks, owners
+from skillgrade.llm.arrays import LOW_HALF, HashTable, Texts, binary_column, bounds_of, changes, chunks, owners, ranges
 from skillgrade.llm.corpus import id_and_text, store, with_group_min
 from skillgrade.session import send_with_tasks
 
 send_with_tasks(__name__)
 
 BLOCK_BYTES = 6 << 20
+FAN_OUT = 512
 _ROW_BYTES = 32
-_COUNTS = "block long, key_range long, keys binary, counts binary"
+_BUNDLES = "block long, senders binary, receivers binary, sizes binary, keys binary, counts binary"
 
 KeysOf = Callable[[pa.Table], np.ndarray]
 CountOf = Callable[[np.ndarray], np.ndarray]
@@ -73,9 +78,12 @@ class Blocks:
         now and then two of them share a count. A count is never too low, and is the same in every block.
         """
         copies = self._blocked(self.copies.select("doc_id"))
-        own_counts = self._apply(copies, partial(_count_block, keys_of, self.count), _COUNTS)
-        totals = own_counts.groupBy("key_range").applyInArrow(_add_up_range, _COUNTS)
-        notes = totals.unionByName(copies, allowMissingColumns=True)
+        first, *later = _strides(self.count)
+        relays = [partial(_relay, stride) for stride in later]
+        bundles = self._apply(copies, partial(_count_block, keys_of, self.count, first), _BUNDLES)
+        for step in (*relays, partial(_add_up_range, first), *relays):
+            bundles = _at_each_stop(bundles, step)
+        notes = bundles.unionByName(copies, allowMissingColumns=True)
         return self._apply(notes, partial(_use_counts, use, self.count, _empty_table(schema)), schema)
 
     def with_notes(self, notes: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -123,44 +131,74 @@ def _shortened(keys: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_ranges) & ~LOW_HALF) | (keys & LOW_HALF)
 
 
-def _packed(blocks: np.ndarray, ranges: np.ndarray, keys: np.ndarray, counts: np.ndarray, n: np.ndarray) -> pa.Table:
-    keys, counts = keys.astype(np.uint32), np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)
-    columns = {"block": blocks, "key_range": ranges, "keys": binary_column(keys, n), "counts": binary_column(counts, n)}
-    return pa.table(columns).filter(n > 0)
+def _strides(n_blocks: int) -> list[int]:
+    """For each hop, the value of the digit of a block's number that it sets."""
+    n_hops = max(ceil(log(n_blocks, FAN_OUT)), 1)
+    return [ceil(n_blocks ** (1 / n_hops)) ** place for place in reversed(range(n_hops))]
+
+
+def _at_each_stop(bundles: DataFrame, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    # Spark reads the function's type hints, and fails on a partial.
+    return bundles.groupBy("block").applyInArrow(lambda arrived: step(arrived), _BUNDLES)
 
 
-def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row that each key came in, the key's low half, and its count."""
-    keys, counts = Texts(rows["keys"]), Texts(rows["counts"])
-    return owners(np.diff(keys.bounds) // 4), keys.data.view(np.uint32), counts.data.view(np.uint32)
+class _Parcels(NamedTuple):
+    """Counts on their way between blocks and ranges. Each parcel has its ``sizes`` of the keys' low halves."""
 
+    senders: np.ndarray
+    receivers: np.ndarray
+    sizes: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
 
-def _count_block(keys_of: KeysOf, n_ranges: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
+    @classmethod
+    def of(cls, bundles: pa.Table) -> "_Parcels":
+        return cls(*(Texts(bundles[name]).data.view(np.uint32) for name in cls._fields))
+
+    def bundled(self, stride: int) -> pa.Table:
+        """One row for each next stop, whose number has the receiver's high digits and the sender's low ones."""
+        stops = (self.receivers // stride * stride + self.senders % stride).astype(np.int64)
+        order = np.flatnonzero(self.sizes)
+        order = order[np.argsort(stops[order], kind="stable")]
+        contents, cuts = ranges(bounds_of(self.sizes)[order], self.sizes[order]), np.flatnonzero(changes(stops[order]))
+        n_parcels = np.diff(cuts, append=len(order))
+        n_keys = np.diff(bounds_of(self.sizes[order])[cuts], append=len(contents))
+        columns = [binary_column(values[order].astype(np.uint32), n_parcels) for values in self[:3]]
+        columns += [binary_column(values[contents], n_keys) for values in self[3:]]
+        return pa.table([stops[order][cuts], *columns], ["block", *self._fields])
+
+
+def _count_block(keys_of: KeysOf, n_ranges: int, stride: int, docs: pa.Table, notes: pa.Table) -> pa.Table:
     own = [_shortened(keys_of(chunk), n_ranges) for chunk in _original_chunks(docs, notes)]
     keys, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *own]), return_counts=True)
     first = np.flatnonzero(changes(keys >> 32))
-    blocks, ranges = np.full(len(first), docs["block"][0].as_py()), (keys[first] >> 32).astype(np.int64)
-    return _packed(blocks, ranges, keys, counts, np.diff(first, append=len(keys)))
+    addresses = np.full(len(first), docs["block"][0].as_py()), (keys[first] >> 32).astype(np.int64)
+    contents = keys.astype(np.uint32), counts.astype(np.uint32)
+    return _Parcels(*addresses, np.diff(first, append=len(keys)), *contents).bundled(stride)
+
+
+def _relay(stride: int, bundles: pa.Table) -> pa.Table:
+    return _Parcels.of(bundles).bundled(stride)
 
 
-def _add_up_range(rows: pa.Table) -> pa.Table:
-    row, keys, counts = _unpacked(rows)
+def _add_up_range(stride: int, bundles: pa.Table) -> pa.Table:
+    senders, receivers, sizes, keys, counts = _Parcels.of(bundles)
     tagged = np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64))
     order, first = (tagged & LOW_HALF).view(np.int64), np.flatnonzero(changes(tagged >> 32))
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(np.add.reduceat(counts[order], first, dtype=np.int64), np.diff(first, append=len(keys)))
+    sums = np.minimum(np.add.reduceat(counts[order], first, dtype=np.uint64), LOW_HALF)
+    totals = np.empty(len(keys), np.uint32)
+    totals[order] = np.repeat(sums, np.diff(first, append=len(keys)))
     repeats = np.flatnonzero(totals > 1)
-    blocks, ranges = rows["block"].to_numpy(), rows["key_range"].to_numpy()
-    return _packed(blocks, ranges, keys[repeats], totals[repeats], np.bincount(row[repeats], minlength=len(rows)))
+    sizes = np.bincount(owners(sizes)[repeats], minlength=len(sizes))
+    return _Parcels(receivers, senders, sizes, keys[repeats], totals[repeats]).bundled(stride)
 
 
 def _use_counts(
     use: Callable[[pa.Table, CountOf], pa.Table], n_ranges: int, empty: pa.Table, docs: pa.Table, notes: pa.Table
 ) -> pa.Table:
-    answers = notes.filter(notes["keys"].is_valid())
-    row, keys, counts = _unpacked(answers)
-    totals = HashTable(2 * len(keys), np.uint32)
-    totals.add(answers["key_range"].to_numpy().astype(np.uint64)[row] << 32 | keys, counts)
+    answers = _Parcels.of(notes.filter(notes["keys"].is_valid()))
+    totals = HashTable(2 * len(answers.keys), np.uint32)
+    totals.add(answers.senders.astype(np.uint64).repeat(answers.sizes) << 32 | answers.keys, answers.counts)
 
     def count_of(wanted: np.ndarray) -> np.ndarray:
         return np.maximum(totals.get(_shortened(wanted, n_ranges)), 1)

@@ -6,8 +6,9 @@ partial overlaps are summed per pair.
 
 Pairs come from the same order: two similar sets must share one of their first few n-grams. The holders of such
 an n-gram are first compared only with a central holder of their own size, and these pivots with each other, which
-links up a family of near copies in linear time. All pairs that this leaves in different components, and that could
-reach the threshold, are compared after that. So the components are exactly those of the full join.
+links up a family of near copies in linear time. A holder that this leaves outside the n-gram's largest component then
+meets the others that it could link with, in ever larger turns, until it has joined that component or has met them
+all. So the components are exactly those of the full join.
 """
 
 from fractions import Fraction
@@ -24,7 +25,9 @@ from skillgrade.llm.corpus import read_corpus_table, salt, store, with_group_min
 from skillgrade.llm.shingles import as_sets, shingle_sets
 from skillgrade.operators.components import connected_components
 from skillgrade.operators.groups import join_salted
+from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
@@ -32,8 +35,10 @@ send_with_tasks(__name__)
 _HASH_BITS = 57
 # A fragment is a quarter of one magnitude.
 _FRAGMENT_BITS = _HASH_BITS - 2
+_FIRST_TURN, _TURN_GROWTH = 512, 16
 
 
+@scoped
 def similarity_classes(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -43,8 +48,8 @@ def similarity_classes(
     ``width``-word shingles have a Jaccard similarity of at least ``threshold``, compared as exact fractions.
 
     A text of fewer words is one shingle. A null or wordless text has none and links with nothing, not even
-    its like. Rows without ``doc_id`` are left out, rows with the same one are one document, other columns are
-    ignored, and an empty table gives no rows.
+    its like. A very long text is compared by all its shingles. Rows without ``doc_id`` are left out, rows with the
+    same one are one document, other columns are ignored, and an empty table gives no rows.
     """
     corpus = Blocks.deal(docs, block_bytes)
     join = JaccardJoin(corpus, width, threshold)
@@ -83,22 +88,37 @@ class JaccardJoin:
         prefixes = self._linkable.select("node", "size", "rarity", "n_shared", prefix)
         self._holders = prefixes.selectExpr("gram", "node", "size", "rarity", "n_shared - at AS reach")
 
+    @scoped
     def spanning_links(self) -> DataFrame:
         """Links ``a``, ``b`` that connect whatever all links connect."""
-        stars = self._verified(self._stars())
+        stars = self._verified(self._stars(), self._linkable)
         holders = self._holders.drop("rarity").join(store(connected_components(stars), "components"), "node", "left")
         holders = store(holders.withColumn("component", F.coalesce("component", "node")), "holders")
 
         # Of two holders in different components, at least one lies outside their n-gram's largest.
         shares = holders.groupBy("gram", "component").count().groupBy("gram")
-        homes = shares.agg(F.max(F.struct("count", "component")).component.alias("home"), F.count("*").alias("n_parts"))
-        split = store(join_salted(holders, homes.where("n_parts > 1"), ["gram"], ["node"]), "split-holders")
-        return stars.unionByName(self._verified(self._partners(split.where("component != home"), split)))
+        largest = F.max(F.struct("count", "component")).component
+        homes = shares.agg(largest.alias("home"), F.count("*").alias("n_parts"), F.sum("count").alias("n_holders"))
+        split = join_salted(holders, homes.where("n_parts > 1"), ["gram"], ["node"])
+        # A holder's place in the queue is drawn from its id alone, so a seeker's n-grams lead to the same few first.
+        drawn = F.shiftrightunsigned(F.xxhash64("node"), 32) / 2**32
+        split = store(split.withColumn("place", drawn * F.col("n_holders")), "split-holders")
+        sets = store(self._linkable.join(split.select("node").distinct(), "node"), "split-sets")
+
+        links, seekers, start, end = [stars], split.where("component != home"), 0, _FIRST_TURN
+        while not seekers.isEmpty():
+            found = self._verified(self._partners(seekers, split.where(f"place >= {start} AND place < {end}")), sets)
+            links.append(found.select("a", "b"))
+            joined = found.select(F.explode(F.array("components", F.reverse("components"))).alias("pair")).distinct()
+            waiting = seekers.where(F.col("n_holders") > end).withColumn("pair", F.array("component", "home"))
+            seekers = store(join_salted(waiting, joined, ["pair"], ["node"], "left_anti"), "seekers")
+            start, end = end, end * _TURN_GROWTH
+        return stack(links)
 
     def links(self) -> DataFrame:
         """Every link ``a``, ``b`` once. A family of near copies has as many of them as it has pairs."""
-        holders = self._holders.withColumn("component", F.col("node"))
-        return self._verified(self._partners(holders, holders))
+        holders = self._holders.selectExpr("*", "node AS component", "CAST(NULL AS long) AS home")
+        return self._verified(self._partners(holders, holders), self._linkable).select("a", "b")
 
     def _reaches(self, overlap: Column, total_size: Column) -> Column:
         top, bottom = self._threshold.as_integer_ratio()
@@ -123,30 +143,35 @@ class JaccardJoin:
         Holders of one size and reach are accepted or refused together, so a seeker pays only for real candidates.
         """
         shape = "gram", "size", "reach"
-        holders = holders.select(*shape, "node", "component", salt("node"))
+        holders = holders.select(*shape, "node", "component", "home", salt("node"))
         shapes = holders.groupBy(*shape).agg(F.collect_set("salt").alias("salts"))
         seekers = seekers.select("gram", F.struct("node", "size", "reach", "component").alias("seeker"))
-        hopeful = seekers.join(shapes, "gram").where(self._may_link("seeker"))
+        hopeful = join_salted(seekers, shapes, ["gram"], ["seeker"]).where(self._may_link("seeker"))
         met = hopeful.select(*shape, "seeker", F.explode("salts").alias("salt")).join(holders, [*shape, "salt"])
         apart = met.where("seeker.component != component")
-        return apart.selectExpr("least(node, seeker.node) AS a", "greatest(node, seeker.node) AS b")
+        # Two seekers find each other, and are put in order. Any other holder goes on the side that may have hubs.
+        sides = F.struct("node", "component"), F.struct("seeker.node", "seeker.component")
+        pair = F.when(F.expr("component <=> home"), F.array(*sides)).otherwise(F.sort_array(F.array(*sides)))
+        return apart.select(pair[0].node.alias("a"), pair[1].node.alias("b"), pair.component.alias("components"))
 
-    def _segments(self, wanted: DataFrame, side: str) -> DataFrame:
+    def _segments(self, sets: DataFrame, wanted: DataFrame, side: str) -> DataFrame:
         """Each wanted row once for every fragment of the set named in column ``side``, with that segment."""
-        sets = self._linkable.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), "segments")
+        sets = sets.select(F.col("node").alias(side), F.col("size").alias(f"{side}_size"), "segments")
         rows = wanted.join(sets, side).select(*wanted.columns, f"{side}_size", F.explode("segments").alias("grams"))
         fragment = F.shiftright(F.col("grams")[0], _FRAGMENT_BITS)
         return rows.withColumn("fragment", fragment).withColumnRenamed("grams", f"{side}_grams")
 
-    def _verified(self, candidates: DataFrame) -> DataFrame:
-        pairs = store(candidates.distinct(), "candidates").select("a", "b", salt("b"))
-        sides = self._segments(pairs, "b").join(
-            self._segments(pairs.select("a", "salt").distinct(), "a"), ["a", "salt", "fragment"]
+    @scoped
+    def _verified(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        """The distinct ``candidates`` whose ``sets`` named ``a`` and ``b`` link."""
+        pairs = store(candidates.distinct(), "candidates").select("*", salt("b"))
+        sides = self._segments(sets, pairs, "b").join(
+            self._segments(sets, pairs.select("a", "salt").distinct(), "a"), ["a", "salt", "fragment"]
         )
         partial_overlap = F.size(F.array_intersect("a_grams", "b_grams"))
-        overlaps = sides.groupBy("a", "b", "a_size", "b_size").agg(F.sum(partial_overlap).alias("overlap"))
+        overlaps = sides.groupBy(*candidates.columns, "a_size", "b_size").agg(F.sum(partial_overlap).alias("overlap"))
         linked = overlaps.where(self._reaches(F.col("overlap"), F.col("a_size") + F.col("b_size")))
-        return store(linked.select("a", "b"), "links")
+        return store(linked.select(*candidates.columns), "links")
 
 
 def _ordered_sets(width: int, threshold: Fraction, docs: pa.Table, count_of: CountOf) -> pa.Table:

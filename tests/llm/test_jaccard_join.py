@@ -3,8 +3,12 @@
 import random
 from math import comb
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from skillgrade.llm import blocks
 from skillgrade.llm.blocks import Blocks
 from skillgrade.llm.jaccard_join import JaccardJoin, near_duplicate_classes, similarity_classes
 from tests.llm.support import (
@@ -54,21 +58,56 @@ def test_every_link_at_a_low_threshold(spark, texts):
     assert sorted(links) == sorted(all_links({key: shingle_set(text, 2) for key, text in distinct.items()}, "0.5"))
 
 
-# Without the original, the few copies that just miss the pivot must be compared with all that might take them.
-@pytest.mark.parametrize("lengths, most_pairs", [((60, 110, 150), 1500), ((60, 110), 0.02 * comb(1500, 2))])
-def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch, lengths, most_pairs):
-    rng, compared, verify = random.Random(10), [], JaccardJoin._verified
-    original = prose(rng, 150)
-    openings = [" ".join(original.split()[:length]) for length in lengths]
-    family = documents(spark, enumerate([*openings, *(edited(rng, original, rng.randint(1, 5)) for _ in range(1500))]))
+def test_counts_that_travel_in_several_hops_are_the_same(spark, texts, monkeypatch):
+    corpus = Blocks.deal(documents(spark, texts.items()), block_bytes=30_000)
+    direct = sorted(JaccardJoin(corpus, 4, 0.85).sets.collect())
+    monkeypatch.setattr(blocks, "FAN_OUT", 4)
+    assert sorted(JaccardJoin(corpus, 4, 0.85).sets.collect()) == direct
 
-    def counted(join, candidates):
-        compared.append(candidates.distinct().count())
-        return verify(join, candidates)
+    senders, receivers = np.divmod(np.arange(50 * 50), 50)
+    parcels = blocks._Parcels(senders, receivers, *np.ones((3, 50 * 50), np.uint32))
+    stops = [blocks._Parcels(*(field[senders == block] for field in parcels)) for block in range(50)]
+    for stride in blocks._strides(50):
+        sent = [held.bundled(stride) for held in stops]
+        assert max(map(len, sent)) <= 4
+        rows = pa.concat_tables(sent)
+        stops = [blocks._Parcels.of(rows.filter(pc.field("block") == stop)) for stop in np.unique(rows["block"])]
+    assert [held.receivers.tolist() for held in stops] == [[block] * 50 for block in range(50)]
 
-    monkeypatch.setattr(JaccardJoin, "_verified", counted)
-    assert JaccardJoin(Blocks.deal(family), 4, 0.85).spanning_links().count() > 300
-    assert sum(compared) < most_pairs
+
+@pytest.fixture
+def n_compared(spark, monkeypatch):
+    """How many pairs it takes to link up so many edits of a text, and its openings of the given lengths."""
+
+    def count(n_copies: int, lengths: tuple) -> int:
+        rng, compared, verify = random.Random(10), [], JaccardJoin._verified
+        original = prose(rng, 150)
+        texts = [" ".join(original.split()[:length]) for length in lengths]
+        texts += [edited(rng, original, rng.randint(1, 5)) for _ in range(n_copies)]
+
+        def counted(join, candidates, sets):
+            compared.append(candidates.distinct().count())
+            return verify(join, candidates, sets)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(JaccardJoin, "_verified", counted)
+            links = JaccardJoin(Blocks.deal(documents(spark, enumerate(texts))), 4, 0.85).spanning_links().collect()
+        if n_copies <= 1500:
+            expected = {row[0]: row[2] for row in expected_rows(dict(enumerate(texts)), 4, "0.85")}
+            assert least_reachable(expected, links) == expected
+        assert len(links) > n_copies / 5
+        return sum(compared)
+
+    return count
+
+
+def test_a_family_of_near_copies_is_not_expanded_into_pairs(n_compared):
+    assert n_compared(1500, (60, 110, 150)) < 1500
+
+
+def test_copies_that_just_miss_the_pivot_cost_the_same_however_large_their_family(n_compared):
+    few, many = n_compared(1500, (60, 110)), n_compared(6000, (60, 110))
+    assert few < 0.02 * comb(1500, 2) and many < 6 * few, (few, many)
 
 
 def test_sample_corpus(spark, small_dir):
