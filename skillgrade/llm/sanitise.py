@@ -8,6 +8,9 @@ entities are the direct identifiers, and the corpus says how much a term ``t`` r
 It is 0 for an unrelated term and 1 for a term that gives the entity away. A term at or above the threshold is
 generalised to its first letters, or removed if those still reveal too much. Probabilities are shares of all
 documents. Terms are runs of letters and digits, in lower case.
+
+Any rare word meets some entity once by chance. So the documents that a plain word shares with an entity are counted
+with an absolute discount. A term written there with a capital or a digit may be a name or a code, and gets none.
 """
 
 import re
@@ -20,10 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.llm.arrays import Texts, binary_column, changes, chunks, owners, ranges, true_runs
-from skillgrade.llm.corpus import id_and_text, read_corpus_table, sized, store
+from skillgrade.llm.corpus import id_and_text, read_corpus_table, store
 from skillgrade.llm.identifiers import KINDS, find_identifiers
 from skillgrade.operators.groups import join_salted, with_group_totals
+from skillgrade.operators.joins import fits_broadcast
 from skillgrade.session import send_with_tasks
+from skillgrade.sources.workspace import scoped
 
 send_with_tasks(__name__)
 
@@ -32,38 +37,42 @@ _STEM_LETTERS = 3
 _TERMS_PER_FLUSH = 1 << 19
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
-_CONTENTS = "digest long, copies long, entities array<string>, terms array<string>"
+_CONTENTS = "digest long, copies long, entities array<string>, terms array<string>, n_plain int"
 # Every identifier contains one of these, so other texts need no closer look.
 _MAY_IDENTIFY = r"@[A-Za-z0-9-]|[0-9]\.[0-9]+\.[0-9]|[0-9]([ -]?[0-9]){15}|\+[0-9]"
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.9, carry: Sequence[str] = ()) -> DataFrame:
+@scoped
+def sanitise(docs: DataFrame, threshold: float = 0.9, discount: float = 0.9, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id``, the sanitised ``text``, its ``spans``, and a struct ``carried`` of the columns in ``carry``.
 
     A span has a ``kind``, and a ``start`` and ``end`` in code points of the original text. The kinds are those
     of the identifiers, then ``generalised`` and ``removed``. A term co-occurs with an entity wherever one document
     holds both, and the pair is judged even if only one text shows it. A revealing term is changed throughout every
-    document that holds the entity. Documents without an identifier are never changed.
+    document that holds the entity. Documents without an identifier are never changed. Of the scratch tables that
+    the result reads, none holds an unmasked text.
 
     A null text comes back empty. Overlapping spans are all reported and masked as one, under the kind that
-    starts first. Rows without ``doc_id`` are left out, repeated rows are each counted and returned, other
-    columns are ignored, and an empty table gives no rows.
+    starts first. A very long text is searched whole, in linear time. Rows without ``doc_id`` are left out, repeated
+    rows are each counted and returned, other columns are ignored, and an empty table gives no rows.
     """
+    if not 0 <= discount < 1:
+        raise ValueError("the discount must be at least 0 and less than one document")
     texts = id_and_text(docs, F.struct("doc_id", *carry).alias("carried"))
     has_identifier = F.arrow_udf(_has_identifier, "boolean")("text")
     exposed = store(texts.where(has_identifier).withColumn("digest", F.xxhash64("text")), "exposed")
     distinct = exposed.groupBy("digest", "text").agg(F.count("*").alias("copies"))
     contents = store(distinct.mapInArrow(_contents, _CONTENTS), "contents")
 
-    to_change = store(_revealing_terms(texts, contents, threshold), "risks")
+    to_change = store(_revealing_terms(texts, contents, threshold, discount), "risks")
     rewrite = F.arrow_udf(_rewrite, f"struct<text: string, spans: {_SPANS}>")
     changed = join_salted(exposed, to_change, ["digest"], ["doc_id"], "left")
-    changed = changed.withColumn("new", rewrite("text", "terms"))
+    changed = changed.withColumn("new", rewrite("text", "terms")).select("doc_id", "new.text", "new.spans", "carried")
     clean = texts.where(~has_identifier).select("doc_id", "text", F.array().cast(_SPANS).alias("spans"), "carried")
-    return clean.unionByName(changed.select("doc_id", "new.text", "new.spans", "carried"))
+    return clean.unionByName(store(changed, "masked"))
 
 
-def _revealing_terms(texts: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+def _revealing_terms(texts: DataFrame, contents: DataFrame, threshold: float, discount: float) -> DataFrame:
     """Per ``digest``, the ``terms`` of that text whose disclosure of one of its entities reaches ``threshold``."""
     n_docs = max(texts.count(), 1)
 
@@ -71,24 +80,36 @@ def _revealing_terms(texts: DataFrame, contents: DataFrame, threshold: float) ->
         # Solved from the formula: a more frequent term misses the threshold even if it shares so many documents.
         return F.col("n_term") <= F.ceil(n_docs * F.pow(F.col(most_shared) / n_docs, threshold))
 
-    uses = contents.select("digest", "copies", F.explode("terms").alias("term"))
+    uses = contents.select("digest", "copies", "n_plain", F.posexplode("terms").alias("place", "term"))
     rare = store(_term_counts(texts, uses).where(may_reveal("n_exposed")).drop("n_exposed"), "rare-terms")
-    pairs = uses.join(rare, "term").join(_entity_classes(contents), "digest").where(may_reveal("n_entity"))
-    pairs = store(pairs, "co-occurrences")
-    counted = pairs.groupBy("holders", "term", "n_entity", "n_term").agg(F.sum("copies").alias("n_both"))
+    classes = store(_entity_classes(contents), "entity-classes")
+    pairs = _with_terms(uses, rare).join(classes, "digest").where(may_reveal("n_entity"))
+    n_both = F.sum("copies") - discount * F.bool_and(F.col("place") < F.col("n_plain")).cast("int")
+    counted = pairs.groupBy("holders", "term", "n_entity", "n_term").agg(n_both.alias("n_both"))
 
     information = -F.log(F.col("n_entity") / n_docs)
     mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
     disclosure = F.coalesce(F.try_divide(mutual_information, information), F.lit(0.0))
-    found = pairs.join(counted.where(disclosure >= threshold), ["holders", "term"], "semi")
+    revealing = store(counted.where(disclosure >= threshold).select("holders", "term"), "revealing-pairs")
+    suspects = _with_terms(uses, store(revealing.select("term").distinct(), "revealing-terms")).join(classes, "digest")
+    found = join_salted(suspects, revealing, ["holders", "term"], ["digest"])
     return found.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
+def _with_terms(uses: DataFrame, stored: DataFrame) -> DataFrame:
+    """Join a table with one row per ``term``: by broadcast if it measures small enough, else in salted slices."""
+    if fits_broadcast(stored):
+        return uses.join(F.broadcast(stored), "term")
+    return join_salted(uses, stored, ["term"], ["digest"])
+
+
 def _term_counts(texts: DataFrame, uses: DataFrame) -> DataFrame:
     """Each ``term`` of ``uses`` with ``n_term``, its number of documents, and ``n_exposed``, those with an entity."""
     wanted = store(uses.groupBy("term").agg(F.sum("copies").alias("n_exposed")), "terms")
-    tallies = texts.select("text").mapInArrow(_term_tallies, "term string, n_docs long").join(sized(wanted), "term")
-    return tallies.groupBy("term", "n_exposed").agg(F.sum("n_docs").alias("n_term"))
+    tallies = texts.select("text").mapInArrow(_term_tallies, "term string, n_docs long")
+    if fits_broadcast(wanted):
+        tallies = tallies.join(F.broadcast(wanted), "term", "semi")
+    return tallies.groupBy("term").agg(F.sum("n_docs").alias("n_term")).join(wanted, "term")
 
 
 def _entity_classes(contents: DataFrame) -> DataFrame:
@@ -127,15 +148,27 @@ def _terms_outside(text: str, identifiers: list[tuple]) -> tuple[list[tuple[int,
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct entities, and all its terms and their generalisations as ``_term_tallies`` counts them."""
+    """Each text's distinct entities, and all its terms and their generalisations as ``_term_tallies`` counts them.
+
+    The first ``n_plain`` are those that the text writes only in lower-case letters.
+    """
     for chunk in chunks(batches):
-        entities, terms = [], []
+        entities, terms, n_plain = [], [], []
         for text in chunk["text"].to_pylist():
-            own = set(_lowered(list(set(_TERM.findall(text)))))
+            written = set(_TERM.findall(text))
+            marked = _with_stems([term for term in written if not (term.islower() and term.isalpha())])
+            plain = _with_stems(list(written)) - marked
             entities.append(list({entity for *_, entity in find_identifiers(text)}))
-            terms.append([*own, *set(map(_stem, own))])
+            terms.append([*plain, *marked])
+            n_plain.append(len(plain))
         lists = (pa.array(column, pa.list_(pa.string())) for column in (entities, terms))
-        yield pa.record_batch([chunk["digest"], chunk["copies"], *lists], ["digest", "copies", "entities", "terms"])
+        columns = [chunk["digest"], chunk["copies"], *lists, pa.array(n_plain, pa.int32())]
+        yield pa.record_batch(columns, ["digest", "copies", "entities", "terms", "n_plain"])
+
+
+def _with_stems(written: list[str]) -> set[str]:
+    terms = _lowered(written)
+    return {*terms, *map(_stem, terms)}
 
 
 def _in_term(data: np.ndarray) -> np.ndarray:

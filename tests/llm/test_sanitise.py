@@ -11,9 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skillgrade.llm import sanitise as sanitising
 from skillgrade.llm.identifiers import find_identifiers
 from skillgrade.llm.sanitise import _has_identifier, personal_data_spans, sanitise
-from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_odd_rows
+from skillgrade.operators import joins
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_odd_rows, words
+from tests.support import scratch_tables
 
 FRAGMENTS = [*"@.-_+ ()aé0195", "a@b.c", "10.0.0.", "256", "4111 1111 1111 1111", "+1 (555) 010", "0000"]
 
@@ -66,7 +69,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def sanitised(spark, texts):
-    return sanitise(documents(spark, with_odd_rows(texts))).toArrow().to_pylist()
+    return sanitise(documents(spark, with_odd_rows(texts)), discount=0).toArrow().to_pylist()
 
 
 def text_of(rows: list[dict], doc_id: int) -> str:
@@ -101,8 +104,8 @@ def test_other_rows_come_back_unchanged(sanitised, texts):
 def test_threshold_is_a_share_of_the_information(spark):
     # The address is in 2 of 32 documents and in half of those with the term: it reveals 3 of its 4 bits.
     rows = [(0, "okapi a@b.co"), (1, "a@b.co okapi"), (2, "okapi"), (3, "okapi"), *((n, "x") for n in range(4, 32))]
-    assert by_id(sanitise(documents(spark, rows), threshold=0.74))[0]["text"] == "[REMOVED] [EMAIL]"
-    assert by_id(sanitise(documents(spark, rows), threshold=0.76))[0]["text"] == "okapi [EMAIL]"
+    assert by_id(sanitise(documents(spark, rows), 0.74, discount=0))[0]["text"] == "[REMOVED] [EMAIL]"
+    assert by_id(sanitise(documents(spark, rows), 0.76, discount=0))[0]["text"] == "okapi [EMAIL]"
 
 
 def test_spans_of_the_sample_corpus(spark, medium_dir):
@@ -123,7 +126,32 @@ def test_a_name_far_from_its_address_is_masked_in_every_text(spark):
     assert [found[n]["text"] for n in range(6)] == [f"[REMOVED] {filler * n}[EMAIL]" for n in range(6)]
 
 
-def test_changed_terms_are_those_of_judging_all_pairs(spark, medium_dir):
+def test_a_plain_word_must_meet_an_address_more_than_once(spark):
+    rows = [(0, "okapi Quvelle b52 q@example.org"), *((n, f"tapir {'so ' * n}z@example.org") for n in range(1, 5))]
+    found = by_id(sanitise(documents(spark, [*rows, *((n, "so") for n in range(5, 500))])))
+    assert [found[n]["text"] for n in (0, 1)] == ["okapi [REMOVED] [REMOVED] [EMAIL]", "[REMOVED] so [EMAIL]"]
+
+
+def test_a_common_footer_stores_no_pairs_and_no_unmasked_text_is_left(spark, monkeypatch):
+    rng, sizes, store = random.Random(4), {}, sanitising.store
+    vocabulary = sorted(set(words(rng, 300)))
+    rows = [(n, " ".join(rng.sample(vocabulary, 100)) + " desk@example.org" * (n % 3 == 0)) for n in range(900)]
+
+    def measured(table, purpose):
+        stored = store(table, purpose)
+        sizes[purpose] = stored.count()
+        return stored
+
+    monkeypatch.setattr(sanitising, "store", measured)
+    before = scratch_tables(spark)
+    assert sanitise(documents(spark, rows)).where("endswith(text, '[EMAIL]')").count() == 300
+    assert max(sizes.values()) < 1000
+    assert [name.partition("-")[0] for name in scratch_tables(spark) - before] == ["masked"]
+
+
+@pytest.mark.parametrize(("discount", "broadcast_rows"), [(0, joins.BROADCAST_ROWS), (0.9, 0)])
+def test_changed_terms_are_those_of_judging_all_pairs(spark, medium_dir, monkeypatch, discount, broadcast_rows):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     texts = {doc.doc_id: doc.text for doc in docs.collect()}
     places = {key: {m.span(): m[0].lower() for m in re.finditer(r"[^\W_]+", text)} for key, text in texts.items()}
@@ -131,9 +159,17 @@ def test_changed_terms_are_those_of_judging_all_pairs(spark, medium_dir):
     n_term = Counter(term for own in places.values() for term in set(own.values()))
     n_entity = Counter(entity for own in entities.values() for entity in own)
     n_both = Counter((entity, term) for key in texts for entity in entities[key] for term in set(places[key].values()))
+    marked = {
+        (entity, term)
+        for key, text in texts.items()
+        for entity in entities[key]
+        for (start, end), term in places[key].items()
+        if text[start:end] != term or not term.isalpha()
+    }
 
     def reveals(term: str, entity: str) -> bool:
-        return 1 + log(n_both[entity, term] / n_term[term]) / log(len(texts) / n_entity[entity]) >= 0.9
+        shared = n_both[entity, term] - discount * ((entity, term) not in marked)
+        return 1 + log(shared / n_term[term]) / log(len(texts) / n_entity[entity]) >= 0.9
 
     expected = {
         (key, start, end)
@@ -142,7 +178,7 @@ def test_changed_terms_are_those_of_judging_all_pairs(spark, medium_dir):
         if any(reveals(term, entity) for entity in entities[key])
         and not any(first < end and start < last for _, first, last in plain_spans(text))
     }
-    spans = sanitise(docs).selectExpr("doc_id", "inline(spans)").collect()
+    spans = sanitise(docs, discount=discount).selectExpr("doc_id", "inline(spans)").collect()
     assert {(span.doc_id, span.start, span.end) for span in spans if span.kind not in PLAIN} == expected != set()
 
 
