@@ -2,7 +2,8 @@
 
 Every stage takes a session, the documents that the stage before kept, and the data folder. All but the last return
 documents again. Rows without ``doc_id`` are dropped, a null text counts as empty, null in any other column passes
-through, columns beyond those of a document are dropped, and no documents give no rows.
+through, columns beyond those of a document are dropped, and no documents give no rows. Very long texts are
+judged whole. A stage leaves only the scratch tables that its result reads.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,19 @@ from skillgrade.llm.packing import pack_documents
 from skillgrade.llm.pretokens import default_tokenizer
 from skillgrade.llm.quality import classify_quality, is_held_out
 from skillgrade.llm.sanitise import sanitise
+from skillgrade.sources.workspace import scoped, scratch
 
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+@scoped
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Repeated rows stay or go together."""
+    """Drop the documents that the quality classifier rejects. Even odds pass, and repeated rows fare alike."""
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     return without(docs.select(*DOCUMENT), classify_quality(docs, labels).where("predicted = 0"))
 
 
+@scoped
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the smallest id, once, of each group that is linked by sharing 80 percent of five-word shingles."""
     classes = similarity_classes(docs, width=5, threshold=0.8)
@@ -32,11 +36,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return one_row_per_id(kept, [F.md5(F.coalesce("text", F.lit(""))), *DOCUMENT[2:]])
 
 
+@scoped
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item, also with other numbers, names or units."""
+    """Drop the documents that contain a benchmark item, also with other numbers, names or units.
+
+    Rows with the same id stay or go together.
+    """
     return without(docs.select(*DOCUMENT), benchmark_matches(docs, read_corpus_table(spark, data_dir, "benchmark")))
 
 
+@scoped
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask identifiers and the terms that give them away, in every row. ``n_chars`` follows the new text."""
     masked = sanitise(docs, carry=["lang", "source"])
@@ -44,8 +53,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return masked.select("doc_id", "text", "carried.lang", "carried.source", n_chars)
 
 
+@scoped
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, its place in a sequence, and that one's tier and step."""
+    """Every piece of every document with its token ids, its place in a sequence, and that one's tier and step.
+
+    Repeated rows are each packed, and pieces of equal length keep their order.
+    """
     packing = pack_documents(docs, default_tokenizer())
     return packing.pieces.join(packing.sequences, "sequence_id").select(*packing.pieces.columns, "tier", "step")
 
@@ -60,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read again.
+
+    All that led to a result is removed once it is stored, so only the packed sequences are left in the end.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir), name)
-    return docs
+    with scratch() as step:
+        for name, stage in STAGES:
+            docs = store(stage(spark, docs, data_dir), name)
+            step.sweep(docs)
+        return step.keep(docs)
