@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import DOCUMENT, STAGES
+from corpus_pipeline import DOCUMENT, STAGES, run
 from skillgrade.llm.corpus import one_row_per_id, store
 from skillgrade.llm.identifiers import find_identifiers
 from skillgrade.llm.pretokens import default_tokenizer
-from tests.llm.support import ODD_TEXTS, all_links, by_id, edited, least_reachable, shingle_set, table
+from tests.llm.support import ODD_TEXTS, all_links, by_id, edited, least_reachable, prose, shingle_set, table
+from tests.support import scratch_tables
 
 COLUMNS = dict(zip(DOCUMENT, [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64()]))
 JUNK, COPY, NEAR_COPY, LEAK, PRIVATE, LONG = range(1000, 1006)
@@ -90,6 +91,24 @@ def test_packed_ids_decode_to_the_masked_texts(outputs):
     assert {key: tokenizer.decode(own[:-1]) for key, own in ids.items()} == masked
 
 
+@pytest.mark.parametrize("name, stage", STAGES[1:])
+def test_odd_rows_given_straight_to_a_stage(spark, small_dir, name, stage):
+    rng = random.Random(19)
+    texts = dict(enumerate([*ODD_TEXTS, prose(rng, 60_000), *[f"{prose(rng, 30)} someone@example.org"] * 2]))
+    rows = [(key, text, None, None, None) for key, text in texts.items()]
+    docs = table(spark, [*rows, rows[0], rows[3], (None, "no id", "en", "web", 5)], **COLUMNS)
+    result = stage(spark, docs, small_dir)
+    assert name == "packing" or result.columns == list(DOCUMENT)
+    kept = sorted(row.doc_id for row in result.collect() if name != "packing" or row.start == 0)
+    assert kept == (list(texts)[:-1] if name == "near_duplicates" else sorted([*texts, 0, 3]))
+
+
+def test_a_run_leaves_only_its_result(spark, small_dir):
+    before = scratch_tables(spark)
+    assert run(spark, small_dir).count() > 0
+    assert [name.partition("-")[0] for name in scratch_tables(spark) - before] == ["packing"]
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_no_documents(spark, small_dir, name, stage):
     assert stage(spark, table(spark, [], **COLUMNS), small_dir).collect() == []
