@@ -24,6 +24,8 @@ _MOVES = {
     _SURPLUS_LEFT: ((0, _SURPLUS_LEFT), (1, _SPENT)),
     _SPENT: ((0, _SPENT),),
 }
+# With the high byte first, the bytes of a path sort like its counts.
+COUNT = np.dtype(">u4")
 _CROWD = 4
 _LETTERS_PER_STEP = 1 << 21
 
@@ -42,9 +44,9 @@ class Words:
         return np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(places.view(np.uint64) * GOLDEN + self.letters))])
 
     def paths(self, n_groups: int) -> np.ndarray:
-        """A row of counts per word. They wrap around at 256, which keeps near counts near."""
+        """A row of counts per word."""
         cells = owners(self.lengths) * n_groups + self.letters % n_groups
-        return np.bincount(cells, minlength=len(self.lengths) * n_groups).astype(np.uint8).reshape(-1, n_groups)
+        return np.bincount(cells, minlength=len(self.lengths) * n_groups).astype(COUNT).reshape(-1, n_groups)
 
     def hash_ends(self, words: np.ndarray, n_first: np.ndarray, n_last: np.ndarray) -> np.ndarray:
         """A hash of each word's first and last so many letters."""
@@ -54,7 +56,7 @@ class Words:
 
 def as_keys(paths: np.ndarray) -> np.ndarray:
     """Each path as one value that sorts like it."""
-    return np.ascontiguousarray(paths).view(f"S{paths.shape[1]}").ravel()
+    return np.ascontiguousarray(paths, COUNT).view(f"S{paths.shape[1] * COUNT.itemsize}").ravel()
 
 
 class Leaves:
@@ -79,7 +81,7 @@ class Trie:
     def __init__(self, paths: np.ndarray):
         self._edges, nodes = [], np.zeros(len(paths), np.int64)
         for counts in paths.T:
-            edges = nodes << 8 | counts
+            edges = nodes << 32 | counts
             nodes = np.searchsorted(edges, edges)
             self._edges.append(np.append(edges, np.iinfo(np.int64).max))
 
@@ -97,10 +99,12 @@ class Trie:
                 yield who, nodes, int(budget == _SURPLUS_LEFT)
                 continue
             for change, left in _MOVES[budget]:
-                wanted = nodes << 8 | ((counts[level, who] + change) & 0xFF)
+                count = counts[level, who] + change
+                wanted = (nodes << 32) + count
                 places = np.searchsorted(self._edges[level], wanted)
                 exists = self._edges[level][places] == wanted
-                yield who[~exists], places[~exists], None
+                ends_here = ~exists & (count >= 0)
+                yield who[ends_here], places[ends_here], None
                 if exists.any():
                     stack.append((level + 1, left, who[exists], places[exists]))
 

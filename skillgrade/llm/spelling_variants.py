@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillgrade.llm.arrays import CHUNK_BYTES, binary_column, hash_spans, ranges, slices
+from skillgrade.llm.arrays import CHUNK_BYTES, binary_column, mix, ranges, slices
 from skillgrade.llm.corpus import id_and_text, store
-from skillgrade.llm.frequency_trie import Leaves, Trie, Words, WordTrie, as_keys
+from skillgrade.llm.frequency_trie import COUNT, Leaves, Trie, Words, WordTrie, as_keys
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.workspace import materialize_measured, scoped
 
@@ -99,7 +99,7 @@ def _roots_of_forms(formed: DataFrame) -> DataFrame:
     return roots.drop("next")
 
 
-def near_words(words: DataFrame, n_groups: int = 13, branch_words: int = 250_000) -> DataFrame:
+def near_words(words: DataFrame, n_groups: int = 13, branch_words: int = 50_000) -> DataFrame:
     """Each pair of a stored table of distinct ``word`` and ``n`` that is one edit apart, once.
 
     The columns are ``word``, ``n``, ``other`` and ``other_n``. The trie has ``n_groups`` levels and a task holds
@@ -122,7 +122,7 @@ def _cuts(words: DataFrame, n_groups: int, n_branches: int) -> np.ndarray:
     paths = words.select(F.arrow_udf(path_of, "binary")("word").alias("path"), F.hash("word").alias("within"))
     branches = paths.repartitionByRange(n_branches, "path", "within").groupBy(F.spark_partition_id())
     firsts = sorted(bytes(row.path) for row in branches.agg(F.min("path").alias("path")).collect())
-    return np.frombuffer(b"".join(firsts[1:]), np.uint8).reshape(-1, n_groups)
+    return np.frombuffer(b"".join(firsts[1:]), COUNT).reshape(-1, n_groups)
 
 
 def _route(cuts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +134,7 @@ def _route(cuts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         words, everyone = Words(batch["word"]), np.arange(len(batch))
         paths = words.paths(n_groups)
         leaves, visits = Leaves(paths), [np.empty(0, np.int64)]
-        leaf = hash_spans(paths.ravel(), everyone * n_groups, np.full(len(batch), n_groups)).astype(np.int32)
+        leaf = (paths * mix(np.arange(1, n_groups + 1, dtype=np.uint64))).sum(axis=1).astype(np.int32)
 
         def rows(who: np.ndarray, branches: np.ndarray, is_visitor: bool) -> pa.RecordBatch:
             added = branches.astype(np.int32), np.full(len(who), is_visitor), leaf[who]

@@ -69,7 +69,7 @@ def test_groups_equal_the_plain_ones(spark, search):
     counts = Counter({word: rng.choice([1, 2, 2, 3, 25]) for word in drawn})
     chain = {"kkkkkkkkk": 2, "kkkkkkkkx": 20, "kkkkkkkxx": 200, "kkkkkkxxx": 2000, "kkkkkxxx": 20_000}
     tie = {"mmmmmmmm": 2, "mmmmmmm😀": 20, "mmmmmmm\uffee": 20}
-    # Counts of one letter that wrap around, and words far longer than any other.
+    # Counts of one letter that fit no byte, and words far longer than any other.
     long = {"z" * 255: 2, "z" * 256: 20, "z" * 512: 2, "yz" * 2000: 20, "yz" * 1000 + "z" + "yz" * 1000: 2}
     counts.update(chain | tie | long)
     found = rows(group_variants(occurrences(spark, counts + Counter({None: 3, "": 3})), **search))
