@@ -230,13 +230,17 @@ class Forest:
         def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
             return part / np.maximum(whole, 1)
 
-        has = {name: flags & flag != 0 for name, flag in _FLAGS.items()}
-        is_boilerplate = (flags & _BOILERPLATE != 0) | has["topic_by_id"] & (np.array(self.n_controls) > 0)
         own_chars, own_links = np.array([len(text) for text in self.texts]), np.array(self.link_chars)
         chars, n_blocks = below(own_chars), below(own_chars > 0)
         link_share, page_share = share(below(own_links), chars), share(chars, chars[root])
         density, n_controls = share(chars, n_blocks), below(np.array(self.n_controls))
-        n_headlines = below(has["headline"])
+
+        # An id that could name a topic names a part of the page after all if its element is a form or mostly links.
+        is_vague = flags & _FLAGS["topic_by_id"] != 0
+        for part, shows in (("form", 2 * n_controls >= n_blocks), ("teaser", link_share > 0.5)):
+            flags = np.where(is_vague & shows, flags & ~_FLAGS["topic_by_id"] | _FLAGS[part], flags)
+        has = {name: flags & flag != 0 for name, flag in _FLAGS.items()}
+        is_boilerplate, n_headlines = flags & _BOILERPLATE != 0, below(has["headline"])
 
         # A label on an element that also holds the headline or a landmark describes the layout, not the element.
         is_apart = is_boilerplate & (n_headlines == 0) & ((below(has["landmark"]) == 0) | has["comment"])
