@@ -1,6 +1,6 @@
 """A trie over words' letter-group counts, searched for whole arrays of words at a time.
 
-Letters fall into groups by their code point. A word's *path* is its number of letters in each successive group, and
+Letters are dealt into groups in turn. A word's *path* is its number of letters in each successive group, and
 the words of one path share a leaf. One edit takes at most one letter from one group and adds at most one to another,
 so the search for near words leaves a word's own path at most once downwards and once upwards.
 """
@@ -26,6 +26,9 @@ _MOVES = {
 }
 # With the high byte first, the bytes of a path sort like its counts.
 COUNT = np.dtype(">u4")
+# The Latin letters by their frequency in English. They are dealt first, and any other by its code point.
+# A rare group near the root would have a small subtree that the search of nearly every word visits.
+_COMMON_FIRST = "etaoinshrdlcumwfgypbvkjxqz"
 _CROWD = 4
 _LETTERS_PER_STEP = 1 << 21
 
@@ -45,7 +48,9 @@ class Words:
 
     def paths(self, n_groups: int) -> np.ndarray:
         """A row of counts per word."""
-        cells = owners(self.lengths) * n_groups + self.letters % n_groups
+        turns = np.arange(max(self.letters.max(initial=0), ord("z")) + 1)
+        turns[list(map(ord, _COMMON_FIRST))] = range(len(_COMMON_FIRST))
+        cells = owners(self.lengths) * n_groups + turns[self.letters] % n_groups
         return np.bincount(cells, minlength=len(self.lengths) * n_groups).astype(COUNT).reshape(-1, n_groups)
 
     def hash_ends(self, words: np.ndarray, n_first: np.ndarray, n_last: np.ndarray) -> np.ndarray:
