@@ -172,9 +172,8 @@ def repair(spark: SparkSession, args: Arguments) -> None:
 def merge_catalog(spark: SparkSession, args: Arguments) -> None:
     """Merge the catalog workbook into the versioned catalog."""
     edition, _ = read_catalog(spark, args.catalog_file)
-    update_catalog(
-        edition, Catalog.open(spark, args.data), args.catalog_store, args.end_date
-    ).groupBy("action").count().show()
+    catalog = Catalog.open(spark, args.data).under(args.collation)
+    update_catalog(edition, catalog, args.catalog_store, args.end_date).groupBy("action").count().show()
 
 
 def current_levels(spark: SparkSession, args: Arguments) -> None:
@@ -245,8 +244,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     warehouse, pace = ["data", "facts"], ["every", "batch-bytes"]
-    inputs = ["staging", "staging-store", "catalog-store"]
-    sources = [*inputs, "collation"]
+    sources = ["staging", "staging-store", "catalog-store", "collation"]
     add(load, [*warehouse, "load-id"], sources)
     add(request, [*warehouse, "action", "load-id"], sources)
     add(backfill, warehouse, sources)
@@ -259,8 +257,8 @@ def _parser() -> argparse.ArgumentParser:
     add(store_loads, ["staging", "staging-store"])
     add(erase, ["facts", "ids"], ["staging-store"])
     add(reconcile, [*warehouse, "output"], sources).add_argument("--dry-run", action="store_true", help="only report")
-    add(repair, ["data", "output"], inputs)
-    add(merge_catalog, ["data", "catalog-file", "catalog-store", "end-date"])
+    add(repair, ["data", "output"], sources)
+    add(merge_catalog, ["data", "catalog-file", "catalog-store", "end-date"], ["collation"])
     add(current_levels, ["data", "output"], sources)
     add(workbooks, ["inputs", "catalog-file", "output"], ["run-dir", "prefix"])
     add(stage, ["inputs", "output"])

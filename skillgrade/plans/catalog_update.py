@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillgrade.functions.text import fold
+from skillgrade.functions.text import COLLATIONS, DEFAULT_COLLATION, fold
 from skillgrade.operators.joins import join_null_safe, stack
 from skillgrade.plans.loader import Loader
 from skillgrade.schemas import INPUTS, KEYED_ASSESSMENT
@@ -27,11 +27,15 @@ _ENTRY = ["fk_chapter", "rol_key", "fk_capacidad"]
 
 
 def resolve_edition(edition: DataFrame, catalog: Catalog) -> DataFrame:
-    """Give catalog sheet rows their keys and warehouse ``category``, or the ``reason`` why they have none."""
+    """Give catalog sheet rows their keys and warehouse ``category``, or the ``reason`` why they have none.
+
+    Names compare by the catalog's collation. A category is also read in any case, since sheets write it in capitals.
+    """
     for name in ("chapter", "capacidad"):
         lowest_keys = catalog.dimension(name).groupBy(f"{name}_key").agg(F.min(f"fk_{name}").alias(f"fk_{name}"))
-        edition = edition.withColumn(f"{name}_key", fold(name)).join(catalog.lookup(lowest_keys), f"{name}_key", "left")
-    typed = fold("subcategoria_capacidad")
+        keyed = edition.withColumn(f"{name}_key", catalog.key(name))
+        edition = keyed.join(catalog.lookup(lowest_keys), f"{name}_key", "left")
+    typed = catalog.key(fold("subcategoria_capacidad"))
     category = F.when(typed == CORE.lower(), CORE).when(typed == COMPLEMENTARY.lower(), COMPLEMENTARY)
     reason = (
         F.when(F.isnull("fk_chapter"), "unknown_chapter")
@@ -39,19 +43,22 @@ def resolve_edition(edition: DataFrame, catalog: Catalog) -> DataFrame:
         .when(F.isnull("rol"), "no_role")
         .when(category.isNull(), "unknown_category")
     )
-    return edition.withColumns({"rol_key": fold("rol"), "category": category, "reason": reason})
+    return edition.withColumns({"rol_key": catalog.key("rol"), "category": category, "reason": reason})
 
 
-def merge_edition(resolved: DataFrame, versions: DataFrame, end_date: int) -> DataFrame:
+def merge_edition(
+    resolved: DataFrame, versions: DataFrame, end_date: int, collation: str = DEFAULT_COLLATION
+) -> DataFrame:
     """The versioned catalog after the edition, with the ``action`` taken on each row.
 
     The edition's last row for an entry decides. A current row that agrees with it is kept, and every
     other one is closed on ``end_date``. Nothing is ever removed, and a second merge changes no value.
     """
+    key = COLLATIONS[collation]
     last = [F.max_by(name, "row_index").alias(name) for name in ("rol", "category")]
-    wanted = resolved.where("reason IS NULL").groupBy(*_ENTRY).agg(*last).withColumn("category_key", fold("category"))
+    wanted = resolved.where("reason IS NULL").groupBy(*_ENTRY).agg(*last).withColumn("category_key", key("category"))
     statement = [*_ENTRY, "category_key"]
-    old = versions.withColumns({"rol_key": fold("rol"), "category_key": fold("subcategoria_capacidad")})
+    old = versions.withColumns({"rol_key": key("rol"), "category_key": key("subcategoria_capacidad")})
 
     is_confirmed = F.isnotnull("category")
     existing = old.join(wanted.drop("rol"), statement, "left").withColumns(
@@ -87,7 +94,7 @@ def update_catalog(edition: DataFrame, catalog: Catalog, folder: str, end_date:
     resolved = resolve_edition(edition, catalog)
     together(
         spark,
-        lambda: stored.replace(merge_edition(resolved, versions, end_date), mark=end_date),
+        lambda: stored.replace(merge_edition(resolved, versions, end_date, catalog.collation), mark=end_date),
         lambda: rejected.replace(resolved.where("reason IS NOT NULL")),
     )
     return stored.read()

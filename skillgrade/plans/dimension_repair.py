@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import DOMAIN_KEY
-from skillgrade.functions.text import fold
 from skillgrade.operators.groups import with_sorted_positions
 from skillgrade.operators.joins import broadcast_if, fits_broadcast, stack
 from skillgrade.plans.loader import Loader
@@ -24,8 +23,9 @@ _COUNTED_IN = dict(zip(DIMENSIONS, (OVERALL, CAPABILITY, BEHAVIOUR)))
 def repair_names(staging: Staging, catalog: Catalog, output_dir: str) -> tuple[Staging, Catalog]:
     """Write a new data folder with corrected staging tables, completed dimensions and the unchanged catalog.
 
-    A name without a key takes the spelling that ``suggest_names`` proposes. Where there is none, its folded form
-    is added to the dimension. New keys follow the order of these names, above every key that is in use.
+    A name without a key takes the spelling that ``suggest_names`` proposes. Where there is none, it is added to the
+    dimension in the form that the catalog's collation compares, so equal names become one member. New keys follow the
+    order of these names, above every key that is in use.
     """
     unmatched = materialize(suggest_names(staging, catalog), "unmatched")
     is_small, added = fits_broadcast(unmatched), _new_members(unmatched, catalog)
@@ -47,7 +47,7 @@ def repair_names(staging: Staging, catalog: Catalog, output_dir: str) -> tuple[S
         partial(save, catalog.versions, f"{output_dir}/f_capacidad_categoria.parquet"),
         *(partial(completed, name) for name in DIMENSIONS),
     )
-    return Staging(capabilities, behaviours), Catalog.of(*catalog_tables)
+    return Staging(capabilities, behaviours), Catalog.of(*catalog_tables).under(catalog.collation)
 
 
 def _members(catalog: Catalog) -> DataFrame:
@@ -62,7 +62,7 @@ def _new_members(unmatched: DataFrame, catalog: Catalog) -> DataFrame:
     pointed_at = "stack(2, 'chapter', fk_chapter, 'capacidad', fk_capacidad) AS (dimension, member_key)"
     in_use = stack([_members(catalog), catalog.versions.selectExpr(pointed_at)])
     highest = in_use.groupBy("dimension").agg(F.max("member_key").alias("highest"))
-    names = unmatched.where("suggested_name IS NULL").select("dimension", fold("raw_name").alias("descripcion"))
+    names = unmatched.where("suggested_name IS NULL").select("dimension", catalog.key("raw_name").alias("descripcion"))
     numbered = with_sorted_positions(names.distinct(), ["dimension"], ["descripcion"])
     numbered = numbered.join(highest, "dimension", "left")
     key = f"greatest(highest, {DOMAIN_KEY}) + 1 + position AS member_key"

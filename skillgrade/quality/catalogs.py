@@ -15,13 +15,13 @@ _NAMES = ("rol", "chapter", "capacidad")
 
 
 def audit_roles(staging: Staging, catalog: Catalog) -> DataFrame:
-    """One row per folded chapter and role that is catalogued or rated.
+    """One row per chapter and role that is catalogued or rated, in the form that the catalog's collation compares.
 
     ``floor_level`` is the domain level of someone in the role without any qualifying rating, and
     ``ceiling_level`` that of someone whom one rater gives top marks on the whole list.
     """
     rated = staging.capabilities.groupBy("chapter", "rol", "matricula").count().dropna(subset=["chapter", "rol"])
-    usage = rated.groupBy(fold("chapter").alias("chapter_key"), fold("rol").alias("rol_key")).agg(
+    usage = rated.groupBy(catalog.key("chapter").alias("chapter_key"), catalog.key("rol").alias("rol_key")).agg(
         F.sum("count").alias("n_ratings"), F.count_distinct("matricula").alias("n_people")
     )
     listed = catalog.entries.dropna(subset=list(ROLE)).groupBy(*ROLE, "capacidad_key").count()

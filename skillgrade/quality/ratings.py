@@ -1,10 +1,13 @@
-"""Faults in the staged ratings: unusable rows, unknown names, repeats and gaps."""
+"""Faults in the staged ratings: unusable rows, unknown names, repeats and gaps.
+
+Names are looked up under the catalog's collation, so a name is unknown here just when a load gives it no key.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import on_scale
-from skillgrade.functions.text import fold, is_blank
+from skillgrade.functions.text import is_blank
 from skillgrade.operators.joins import stack
 from skillgrade.schemas import KEYED_ASSESSMENT, NAMED_ASSESSMENT
 from skillgrade.scoring.catalog import DIMENSIONS, ROLE, Catalog
@@ -31,9 +34,9 @@ def find_faults(staging: Staging, catalog: Catalog) -> DataFrame:
     chapters = known.where("dimension = 'chapter'").selectExpr("name AS known_chapter")
     items = known.selectExpr("dimension", "name AS known_item")
     ratings = staging.ratings()
-    looked_up = ratings.join(catalog.lookup(chapters), fold("chapter") == F.col("known_chapter"), "left").join(
-        catalog.lookup(items), (F.col("kind") == F.col("dimension")) & (fold("item") == F.col("known_item")), "left"
-    )
+    is_chapter = catalog.key("chapter") == F.col("known_chapter")
+    is_item = (F.col("kind") == F.col("dimension")) & (catalog.key("item") == F.col("known_item"))
+    looked_up = ratings.join(catalog.lookup(chapters), is_chapter, "left").join(catalog.lookup(items), is_item, "left")
     checks = {
         "no_period": F.isnull("fecha"),
         "no_person": is_blank("matricula"),
@@ -72,7 +75,7 @@ def suggest_names(staging: Staging, catalog: Catalog, max_edits: int = 3) -> Dat
     used = staging.ratings().selectExpr("stack(2, 'chapter', chapter, kind, item) AS (dimension, raw_name)")
     counted = used.where("raw_name IS NOT NULL").groupBy("dimension", "raw_name").agg(F.count("*").alias("n_rows"))
     known = _known_names(catalog)
-    folded = counted.withColumn("name", fold("raw_name"))
+    folded = counted.withColumn("name", catalog.key("raw_name"))
     unknown = folded.join(catalog.lookup(known), ["dimension", "name"], "left_anti")
 
     pieces = _cut_into_pieces(known.withColumn("length", F.length("name")), max_edits + 1).selectExpr(

@@ -57,7 +57,7 @@ def rank_roles(standing: Standing, catalog: Catalog, top: int = 3) -> DataFrame:
     skills = (
         standing.identified()
         .capabilities.where(on_scale())
-        .groupBy("matricula", fold("capacidad").alias("capacidad_key"))
+        .groupBy("matricula", catalog.key("capacidad").alias("capacidad_key"))
         .agg(F.pmod(latest_and_highest, F.lit(len(LEVELS))).alias("capability_level"))
     )
     listed = catalog.weights.join(catalog.lookup(catalog.requirements), list(ROLE))

@@ -7,12 +7,17 @@ from collections import Counter
 import pytest
 
 from skillgrade.functions.text import COLLATIONS
+from skillgrade.plans.catalog_update import update_catalog
+from skillgrade.plans.dimension_repair import repair_names
 from skillgrade.plans.loader import Loader
+from skillgrade.quality.catalogs import audit_roles
 from skillgrade.quality.collations import warehouse_collation
+from skillgrade.quality.ratings import find_faults
+from skillgrade.reports.development import rank_roles
 from skillgrade.sources.facts import OVERALL, FactStore
 from skillgrade.sources.tables import literal_table
-from tests.builders import CAPABILITIES, catalog_of, rating, staging_of
-from tests.support import connect, put, rows_of, stated
+from tests.builders import CAPABILITIES, ENTRIES, catalog_of, rating, staging_of
+from tests.support import connect, put, rows_of, stated, table_of
 
 _NAMED = "resultado_capacidad resultado_comportamiento f_capacidad_categoria d_chapter d_capacidad d_comportamiento"
 
@@ -74,3 +79,49 @@ def test_the_loader_publishes_under_its_collation(spark, tmp_path, collation, le
     assert rows_of(loader.store.read(OVERALL).select("matricula", "n_nivel")) == list(zip(spellings, levels))
     with pytest.raises(ValueError, match="one of"):
         loader.catalog.under("binary")
+
+
+@pytest.mark.parametrize(("collation", "unknown"), [("cs_as", ["DATA", "Dáta"]), ("ci_as", ["Dáta"]), ("ci_ai", [])])
+def test_audits_know_the_same_names_as_the_loader(spark, collation, unknown):
+    staging = staging_of(spark, [rating("p", "c1", 3, chapter=name) for name in ("Data", "DATA", "Dáta")])
+    catalog = catalog_of(spark).under(collation)
+    faulty = find_faults(staging, catalog).where("faults != ''")
+    assert rows_of(faulty.select("chapter", "faults")) == [(name, "unknown_chapter") for name in unknown]
+    roles = audit_roles(staging, catalog).select("status", "n_ratings")
+    assert rows_of(roles) == [("uncatalogued", 1)] * len(unknown) + [("used", 3 - len(unknown))]
+
+
+@pytest.mark.parametrize(("collation", "fitting"), [("cs_as", "p"), ("ci_as", "pq"), ("ci_ai", "pqr")])
+def test_skills_meet_roles_under_the_collation(spark, collation, fitting):
+    letters = {"p": "c", "q": "C", "r": "ç"}
+    ratings = [rating(who, name.replace("c", letter), 5) for who, letter in letters.items() for name in CAPABILITIES]
+    fits = rank_roles(staging_of(spark, ratings).standing(), catalog_of(spark).under(collation))
+    assert rows_of(fits.select("matricula", "fit_level")) == [(who, 5) for who in fitting]
+
+
+@pytest.mark.parametrize(
+    ("collation", "added"),
+    [("cs_as", ["DISEÑO", "Diseno", "Diseño"]), ("ci_as", ["diseno", "diseño"]), ("ci_ai", ["diseno"])],
+)
+def test_a_repair_adds_one_member_for_names_that_are_equal(spark, tmp_path, collation, added):
+    ratings = [rating("p", "c1", 3, chapter=name) for name in ("Data", "Dáta", "Diseño", "DISEÑO", "Diseno")]
+    staging, catalog = repair_names(staging_of(spark, ratings), catalog_of(spark).under(collation), str(tmp_path))
+    assert [name for _, name in rows_of(catalog.dimensions["chapter"])] == ["Data", *added]
+    keys = rows_of(catalog.with_keys(staging.capabilities, "chapter").select("fk_chapter"))
+    assert len(keys) == len(ratings) and (None,) not in keys
+
+
+@pytest.mark.parametrize(
+    ("collation", "actions"),
+    [
+        ("cs_as", {"kept": 4, "closed": 4, "added": 2}),
+        ("ci_as", {"kept": 6, "closed": 2, "added": 1}),
+        ("ci_ai", {"kept": 8}),
+    ],
+)
+def test_a_catalog_merge_keeps_the_entries_that_are_equal(spark, tmp_path, collation, actions):
+    respelled = dict(enumerate([{"chapter": "DATA"}, {"chapter": "Dáta"}, {"rol": "DEV"}, {"rol": "Dév"}]))
+    rows = ({"row_index": index, **entry, **respelled.get(index, {})} for index, entry in enumerate(ENTRIES))
+    edition, catalog = table_of(spark, "hoja_categoria", rows), catalog_of(spark).under(collation)
+    merged = update_catalog(edition, catalog, str(tmp_path), 20241231)
+    assert dict(merged.groupBy("action").count().collect()) == actions
