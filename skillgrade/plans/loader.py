@@ -1,6 +1,7 @@
 """The warehouse loader: publish, withdraw and rescore periods of the three facts, and finish what stopped."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ class Loader:
     Every change is entered in the store's journal before the first write and ticked off after the
     last. Each write replaces whole periods, so repeating a change is harmless, and that is how
     ``resume`` finishes one that stopped.
+
+    A period keeps the collation of its load through ``resume`` and ``rescore``. Load it again to change that.
     """
 
     def __init__(self, staging: Staging, catalog: Catalog, store: FactStore):
@@ -99,7 +102,7 @@ class Loader:
         periods = [change.fk_fecha for change in changes]
         ratings = KeyedRatings.from_staging(self.staging.only(change.id_carga for change in changes), self.catalog)
         rated = ratings.behaviour_rows().withColumn("origin", F.lit(RATED))
-        with self.store.changing(changes):
+        with self.store.changing([change._replace(collation=self.catalog.collation) for change in changes]):
             together(
                 self.store.spark,
                 lambda: self.store.replace(CAPABILITY, ratings.capability_rows(), periods),
@@ -125,10 +128,11 @@ class Loader:
             return
         if "origin" not in self.store.tables[BEHAVIOUR].schema:
             raise UnsuitableTable("this behaviour fact does not tell computed rows from rated ones; use a backfill")
-        rated = self.store.tables[BEHAVIOUR].read(wanted).where(F.col("origin") == RATED)
-        ratings = KeyedRatings.from_facts(self.store.read(CAPABILITY, wanted), rated, self.catalog)
         with self.store.changing([change._replace(action=RESCORE) for change in changes]):
-            self._store_levels(ratings)
+            for catalog, alike in self._by_collation(changes):
+                due = [change.fk_fecha for change in alike]
+                rated = self.store.tables[BEHAVIOUR].read(due).where(F.col("origin") == RATED)
+                self._store_levels(KeyedRatings.from_facts(self.store.read(CAPABILITY, due), rated, catalog))
 
     def resume(self) -> list[Change]:
         """Finish every change that the journal shows as begun but not finished, and return them."""
@@ -138,7 +142,8 @@ class Loader:
         for change in loads:
             if staged.get(change.id_carga) != change.fk_fecha:
                 raise RuntimeError(f"load {change.id_carga} is no longer staged as period {change.fk_fecha}")
-        self.publish(loads)
+        for catalog, alike in self._by_collation(loads):
+            Loader(self.staging, catalog, self.store).publish(alike)
         self.rescore(change.fk_fecha for change in unfinished if change.action == RESCORE)
         self.store.withdraw(change.fk_fecha for change in unfinished if change.action == WITHDRAW)
         return unfinished
@@ -147,6 +152,13 @@ class Loader:
         """The stored periods in ascending order."""
         return self.store.periods()
 
+    def _by_collation(self, changes: Iterable[Change]) -> list[tuple[Catalog, list[Change]]]:
+        """The catalog under each collation that the changes name, with those changes. The default is its own."""
+        groups = defaultdict(list)
+        for change in changes:
+            groups[change.collation or self.catalog.collation].append(change)
+        return [(self.catalog.under(collation), alike) for collation, alike in groups.items()]
+
     @scoped
     def _store_levels(
         self, ratings: KeyedRatings, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()

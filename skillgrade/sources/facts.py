@@ -34,13 +34,17 @@ class CopiesRemain(RuntimeError):
 
 
 class Change(NamedTuple):
-    """The last thing done to a period, with the load it then holds and the highest request served for it."""
+    """The last thing done to a period, with the load it then holds and the highest request served for it.
+
+    ``collation`` is the rule by which that load's names were compared.
+    """
 
     action: str
     fk_fecha: int | None
     id_carga: int | None = None
     id_solicitud: int | None = None
     finished: bool = False
+    collation: str | None = None
 
 
 FactTable = PublishedTable | CatalogTable

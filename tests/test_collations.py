@@ -10,11 +10,12 @@ from skillgrade.functions.text import COLLATIONS
 from skillgrade.plans.catalog_update import update_catalog
 from skillgrade.plans.dimension_repair import repair_names
 from skillgrade.plans.loader import Loader
+from skillgrade.plans.recovery_drills import FailingStore, Outage
 from skillgrade.quality.catalogs import audit_roles
 from skillgrade.quality.collations import warehouse_collation
 from skillgrade.quality.ratings import find_faults
 from skillgrade.reports.development import rank_roles
-from skillgrade.sources.facts import OVERALL, FactStore
+from skillgrade.sources.facts import CAPABILITY, OVERALL, FactStore
 from skillgrade.sources.tables import literal_table
 from tests.builders import CAPABILITIES, ENTRIES, catalog_of, rating, staging_of
 from tests.support import connect, put, rows_of, stated, table_of
@@ -125,3 +126,17 @@ def test_a_catalog_merge_keeps_the_entries_that_are_equal(spark, tmp_path, colla
     edition, catalog = table_of(spark, "hoja_categoria", rows), catalog_of(spark).under(collation)
     merged = update_catalog(edition, catalog, str(tmp_path), 20241231)
     assert dict(merged.groupBy("action").count().collect()) == actions
+
+
+def test_a_period_keeps_the_collation_of_its_load_through_resume_and_rescore(spark, tmp_path):
+    loads = {1: 20240630, 2: 20241231}
+    rows = [rating("p", name, 5, rol="dév", id_carga=n, fecha=loads[n]) for n in loads for name in CAPABILITIES]
+    staging, catalog = staging_of(spark, rows), catalog_of(spark)
+    with pytest.raises(Outage):
+        Loader(staging, catalog.under("ci_ai"), FailingStore(spark, str(tmp_path), [CAPABILITY])).load(1)
+
+    loader = Loader(staging, catalog, FactStore(spark, str(tmp_path)))
+    loader.load(2)
+    for step in (loader.resume, loader.rescore):
+        step()
+        assert rows_of(loader.store.read(OVERALL).select("fk_fecha", "n_nivel")) == [(loads[1], 5), (loads[2], 0)]
