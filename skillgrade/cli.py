@@ -31,7 +31,7 @@ from skillgrade.sources.tables import MissingColumns, MissingTable
 from skillgrade.sources.workspace import scratch
 from skillgrade.streaming.feeds import BATCH_BYTES
 from skillgrade.streaming.inbox import WorkbookStream
-from skillgrade.streaming.levels import LiveLevels
+from skillgrade.streaming.levels import CatalogChanged, LiveLevels
 from skillgrade.streaming.loads import RequestStream
 from skillgrade.streaming.progress import CampaignProgress
 
@@ -46,6 +46,7 @@ _BAD_INPUT = (
     MissingColumns,
     UnsuitableTable,
     UnusableCatalog,
+    CatalogChanged,
     SheetTooLong,
     FileNotFoundError,
 )
@@ -115,7 +116,7 @@ def withdraw(spark: SparkSession, args: Arguments) -> None:
 
 
 def rescore(spark: SparkSession, args: Arguments) -> None:
-    """Score the stored periods, or one of them, again under the current catalog."""
+    """Score the stored periods, or one of them, again under the current catalog and the collation of their load."""
     _loader(spark, args).rescore(None if args.period is None else [args.period])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skillgrade.functions.ladders import REQUIREMENTS
 from skillgrade.functions.text import COLLATIONS, DEFAULT_COLLATION
 from skillgrade.operators.groups import aggregate
-from skillgrade.operators.joins import broadcast_if, fits_broadcast, join_null_safe
+from skillgrade.operators.joins import broadcast_if, fits_broadcast, join_null_safe, stack
 from skillgrade.sources.tables import read_tables
 
 # The two categories that count towards a domain level, as the warehouse catalog spells them.
@@ -90,6 +90,16 @@ class Catalog:
             rows = rows.join(self.lookup(self.dimension(name)), f"fk_{name}", "left")
         return rows
 
+    @cached_property
+    def fingerprint(self) -> str:
+        """Changes with the collation, the dimensions and the rows in force, but not with their order or the history."""
+        tables = {"versions": self.versions.where("fk_fecha_fin IS NULL"), **self.dimensions}
+        rows = stack(
+            table.select(F.xxhash64(F.lit(name), F.to_json(F.struct(*sorted(table.columns)))).alias("digest"))
+            for name, table in tables.items()
+        )
+        return f"{self.collation}:{rows.selectExpr('sum(CAST(digest AS decimal(38)))').first()[0]}"
+
     @cached_property
     def entries(self) -> DataFrame:
         """The rows in force, with names. Repeated rows stay repeated, and count as often."""

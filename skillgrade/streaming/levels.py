@@ -14,6 +14,7 @@ from skillgrade.scoring.pooling import pool, standard_key
 from skillgrade.scoring.profiles import WAREHOUSE
 from skillgrade.scoring.staging import Staging, open_warehouse
 from skillgrade.scoring.warehouse import KeyedRatings
+from skillgrade.sources.state import Register
 from skillgrade.sources.tables import literal_table, read_table
 from skillgrade.sources.workspace import materialize, new_folder
 from skillgrade.streaming.feeds import BATCH_BYTES, load_arrival, read_feed, replay, start_batches
@@ -22,6 +23,10 @@ from skillgrade.streaming.outputs import StreamOutput
 CAPABILITIES, BEHAVIOURS = "resultado_capacidad", "resultado_comportamiento"
 
 
+class CatalogChanged(ValueError):
+    """A stream's counters were built under another catalog. Nothing was added to them."""
+
+
 def _schema(*columns: str) -> Schema:
     return {name: OVERALL_FACT.get(name, "bigint") for name in columns}
 
@@ -33,7 +38,8 @@ class LiveLevels:
     the new ``levels`` of the people that it mentions, and the ``assessments`` that it mentions. The two are stored
     apart, so one more rating of a person with a million assessments still writes two rows and moves them all.
 
-    A rating is weighed by the catalog as it was when the job started. Use a new ``path`` after the catalog changes.
+    The counters hold ratings as one catalog weighed them, so a restart under another catalog or collation is refused.
+    Use a new ``path`` then, which scores the landing folder from its beginning.
     """
 
     def __init__(self, spark: SparkSession, path: str, catalog: Catalog, with_behaviours: bool):
@@ -55,12 +61,20 @@ class LiveLevels:
 
     def start(self, landing_dir: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
         """Follow the staging tables' folders in ``landing_dir``."""
+        self._keep_to_one_catalog()
         evidence = self._evidence(landing_dir, batch_bytes)
         standards = F.collect_set(F.when(F.isnotnull("as_core"), F.struct(*REQUIREMENTS)))
         people = aggregate(evidence, WAREHOUSE.person_key, self._counters | {"standards": standards})
         assessments = aggregate(evidence, WAREHOUSE.assessment_key, {name: F.max(name) for name in REQUIREMENTS})
         return start_batches(stack([people, assessments]), self._store, self._path, every)
 
+    def _keep_to_one_catalog(self) -> None:
+        register, ours = Register(self._spark, f"{self._path}/_catalog"), {"fingerprint": self._catalog.fingerprint}
+        if not (recorded := register.read()):
+            register.update(ours)
+        elif recorded != ours:
+            raise CatalogChanged(f"{self._path} was begun under another catalog or collation; use a new folder")
+
     def _evidence(self, landing_dir: str, batch_bytes: int) -> DataFrame:
         capabilities = read_feed(self._spark, landing_dir, CAPABILITIES, batch_bytes)
         if self._with_behaviours:

@@ -12,7 +12,7 @@ from skillgrade.sources.facts import CAPABILITY, FactStore
 from skillgrade.sources.rating_workbooks import BEHAVIOUR_SHEET, CAPABILITY_SHEET, CATALOG_SHEET
 from skillgrade.streaming.arrivals import read_arrivals
 from skillgrade.streaming.inbox import WorkbookStream
-from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES, LiveLevels
+from skillgrade.streaming.levels import BEHAVIOURS, CAPABILITIES, CatalogChanged, LiveLevels
 from skillgrade.streaming.loads import REQUESTS, RequestStream
 from skillgrade.streaming.outputs import StreamOutput
 from skillgrade.streaming.progress import CampaignProgress
@@ -80,6 +80,20 @@ def test_a_rating_in_one_role_moves_the_domain_level_of_the_other(spark, tmp_pat
     assert rows_of(levels.read().select("rol", "n_nivel")) == [("Dev", 0), ("Ops", 3), ("unknown", 0)]
 
 
+def test_levels_carry_on_only_under_the_catalog_that_they_began_with(spark, tmp_path, land):
+    def run(catalog, *names: str) -> list[tuple]:
+        levels = LiveLevels(spark, str(tmp_path / "job"), catalog, with_behaviours=False)
+        levels.start(land(**{CAPABILITIES: [rating("p", name, 3) for name in names]})).awaitTermination()
+        return rows_of(levels.read().select("n_nivel"))
+
+    assert run(catalog_of(spark), "c1") == [(0,)]
+    repeated, renamed = catalog_of(spark, VERSIONS + VERSIONS[:1] * 2), catalog_of(spark, chapters=["Design"])
+    for changed in (repeated, renamed, catalog_of(spark).under("cs_as")):
+        with pytest.raises(CatalogChanged):
+            run(changed)
+    assert run(catalog_of(spark, [*reversed(VERSIONS), VERSIONS[0] | {"fk_fecha_fin": 20201231}]), "c2") == [(1,)]
+
+
 @pytest.mark.parametrize("job", ["levels", "progress"])
 def test_one_more_rating_of_a_large_person_reads_nothing_stored_and_writes_two_rows(
     spark, tmp_path, land, job, monkeypatch
