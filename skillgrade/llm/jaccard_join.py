@@ -9,6 +9,9 @@ an n-gram are first compared only with a central holder of their own size, and t
 links up a family of near copies in linear time. A holder that this leaves outside the n-gram's largest component then
 meets the others that it could link with, in ever larger turns, until it has joined that component or has met them
 all. So the components are exactly those of the full join.
+
+Two holders that meet first compare short bitmaps, in which whatever they have in common cancels out (Sandes et al.
+2020, "Bitmap filter"). Near misses within a family thus cost a few instructions each, and no row in a shuffle.
 """
 
 from fractions import Fraction
@@ -36,6 +39,10 @@ _HASH_BITS = 57
 # A fragment is a quarter of one magnitude.
 _FRAGMENT_BITS = _HASH_BITS - 2
 _FIRST_TURN, _TURN_GROWTH = 512, 16
+_BITMAP_WORDS = 16
+_SETS = (
+    "node long, size long, n_shared int, n_prefix int, rarity double, segments array<array<long>>, bitmap array<long>"
+)
 
 
 @scoped
@@ -68,7 +75,8 @@ class JaccardJoin:
     """The join of a corpus's distinct texts with themselves.
 
     ``sets`` has a row per text: its id as ``node``, its ``size``, and in ``segments`` those n-grams that
-    another text has too, in the global order. There are no segments where these are too few for any link.
+    another text has too, in the global order. Each of these flips one bit of its ``bitmap``. There are neither
+    segments nor a bitmap where they are too few for any link.
     """
 
     def __init__(self, corpus: Blocks, width: int, threshold: float):
@@ -78,7 +86,7 @@ class JaccardJoin:
         sets = corpus.with_counts(
             lambda docs: shingle_sets(docs["text"], width)[0],
             partial(_ordered_sets, width, self._threshold),
-            "node long, size long, n_shared int, n_prefix int, rarity double, segments array<array<long>>",
+            _SETS,
         )
         self.sets = store(sets, "ordered-sets")
         self._linkable = self.sets.where("n_prefix > 0")
@@ -107,7 +115,8 @@ class JaccardJoin:
 
         links, seekers, start, end = [stars], split.where("component != home"), 0, _FIRST_TURN
         while not seekers.isEmpty():
-            found = self._verified(self._partners(seekers, split.where(f"place >= {start} AND place < {end}")), sets)
+            in_turn = split.where(f"place >= {start} AND place < {end}")
+            found = self._verified(self._partners(seekers, in_turn, sets), sets)
             links.append(found.select("a", "b"))
             joined = found.select(F.explode(F.array("components", F.reverse("components"))).alias("pair")).distinct()
             waiting = seekers.where(F.col("n_holders") > end).withColumn("pair", F.array("component", "home"))
@@ -118,7 +127,7 @@ class JaccardJoin:
     def links(self) -> DataFrame:
         """Every link ``a``, ``b`` once. A family of near copies has as many of them as it has pairs."""
         holders = self._holders.selectExpr("*", "node AS component", "CAST(NULL AS long) AS home")
-        return self._verified(self._partners(holders, holders), self._linkable).select("a", "b")
+        return self._verified(self._partners(holders, holders, self._linkable), self._linkable).select("a", "b")
 
     def _reaches(self, overlap: Column, total_size: Column) -> Column:
         top, bottom = self._threshold.as_integer_ratio()
@@ -127,6 +136,12 @@ class JaccardJoin:
     def _may_link(self, other: str) -> Column:
         return self._reaches(F.least("reach", f"{other}.reach"), F.col("size") + F.col(f"{other}.size"))
 
+    def _bitmaps_allow(self, other: str) -> Column:
+        """Every bit in which two bitmaps differ takes at least one shared n-gram that only one of the two sets has."""
+        differing = " + ".join(f"bit_count(bitmap[{word}] ^ {other}.bitmap[{word}])" for word in range(_BITMAP_WORDS))
+        most_overlap = F.expr(f"(bigint(n_shared) + {other}.n_shared - ({differing})) DIV 2")
+        return self._reaches(most_overlap, F.col("size") + F.col(f"{other}.size"))
+
     def _stars(self) -> DataFrame:
         """Each holder with the pivot of its size, and each pivot with the next smaller and the most central one."""
         holder = F.struct("rarity", "node", "size", "reach")
@@ -137,18 +152,19 @@ class JaccardJoin:
         hopeful = led.unionByName(pivots.drop("others")).where("node != pivot.node").where(self._may_link("pivot"))
         return hopeful.selectExpr("pivot.node AS a", "node AS b")
 
-    def _partners(self, seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    def _partners(self, seekers: DataFrame, holders: DataFrame, sets: DataFrame) -> DataFrame:
         """The holders in other components that each seeker may link with.
 
         Holders of one size and reach are accepted or refused together, so a seeker pays only for real candidates.
         """
-        shape = "gram", "size", "reach"
+        shape, bitmaps = ("gram", "size", "reach"), sets.select("node", "n_shared", "bitmap")
         holders = holders.select(*shape, "node", "component", "home", salt("node"))
         shapes = holders.groupBy(*shape).agg(F.collect_set("salt").alias("salts"))
-        seekers = seekers.select("gram", F.struct("node", "size", "reach", "component").alias("seeker"))
+        seeker = F.struct("node", "size", "reach", "component", "n_shared", "bitmap").alias("seeker")
+        seekers, holders = seekers.join(bitmaps, "node").select("gram", seeker), holders.join(bitmaps, "node")
         hopeful = join_salted(seekers, shapes, ["gram"], ["seeker"]).where(self._may_link("seeker"))
         met = hopeful.select(*shape, "seeker", F.explode("salts").alias("salt")).join(holders, [*shape, "salt"])
-        apart = met.where("seeker.component != component")
+        apart = met.where("seeker.component != component").where(self._bitmaps_allow("seeker"))
         # Two seekers find each other, and are put in order. Any other holder goes on the side that may have hubs.
         sides = F.struct("node", "component"), F.struct("seeker.node", "seeker.component")
         pair = F.when(F.expr("component <=> home"), F.array(*sides)).otherwise(F.sort_array(F.array(*sides)))
@@ -187,6 +203,9 @@ def _ordered_sets(width: int, threshold: Fraction, docs: pa.Table, count_of: Cou
     holder = owners(n_places)
     cuts = np.flatnonzero(changes(places >> _FRAGMENT_BITS) | changes(holder))
     segments = list_column(places, np.diff(cuts, append=len(places)))
+    bitmaps = np.zeros(may_link.sum() * _BITMAP_WORDS, np.int64)
+    words = (np.cumsum(may_link) - 1)[holder] * _BITMAP_WORDS + (places >> 6) % _BITMAP_WORDS
+    np.bitwise_xor.at(bitmaps, words, 1 << (places & 63))
     return pa.table(
         {
             "node": docs["doc_id"],
@@ -195,6 +214,7 @@ def _ordered_sets(width: int, threshold: Fraction, docs: pa.Table, count_of: Cou
             "n_prefix": np.maximum(n_shared - least_overlap + 1, 0),
             "rarity": -np.bincount(doc, np.log(counts[shared]), len(sizes)) / np.maximum(sizes, 1),
             "segments": list_column(segments, np.bincount(holder[cuts], minlength=len(sizes))),
+            "bitmap": list_column(bitmaps, may_link * _BITMAP_WORDS),
         }
     )
 

@@ -110,6 +110,23 @@ def test_copies_that_just_miss_the_pivot_cost_the_same_however_large_their_famil
     assert few < 0.02 * comb(1500, 2) and many < 6 * few, (few, many)
 
 
+def test_a_family_of_near_misses_is_told_apart_before_any_overlap_is_counted(spark, monkeypatch):
+    rng, compared, verify = random.Random(11), [], JaccardJoin._verified
+    original = prose(rng, 600)
+    texts = [edited(rng, original, 10) for _ in range(400)]
+    texts = dict(enumerate(texts + [edited(rng, text, rng.randint(9, 14)) for text in texts[:40]]))
+
+    def counted(join, candidates, sets):
+        compared.append(candidates.distinct().count())
+        return verify(join, candidates, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    links = JaccardJoin(Blocks.deal(documents(spark, texts.items())), 4, 0.85).spanning_links().collect()
+    expected = {row[0]: row[2] for row in expected_rows(texts, 4, "0.85")}
+    assert least_reachable(expected, links) == expected and 400 < len(set(expected.values())) < len(texts)
+    assert sum(compared) < 5 * len(texts), compared
+
+
 def test_sample_corpus(spark, small_dir):
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     assert sorted(near_duplicate_classes(spark, small_dir).collect()) == expected_rows(texts, 4, "0.85")
