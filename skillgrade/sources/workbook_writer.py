@@ -1,12 +1,15 @@
-"""A distributed xlsx sink: Spark routes, orders and renders the rows, and tasks only pack them."""
+"""A distributed xlsx sink: Spark types, routes, orders and numbers the rows, and tasks spell them as XML."""
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
@@ -30,18 +33,13 @@ from skillgrade.sources.xlsx import (
 
 send_with_tasks(__name__)
 
-_ROWS_PER_PIECE = 1_000
-
-# Stands for the row's number until that is known. Escaped text cannot contain it.
-_ROW_NO = "<>"
-
 # For each of a column's up to three letters: the first column that has it, and how many columns share one.
 _LETTERS = ((702, 676), (26, 26), (0, 1))
 
 # XML's own escapes. It cannot hold most control characters at all, so the xlsx format spells those
 # _xHHHH_, and likewise the "_" of any text that could be taken for such a spelling.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_UNWRITABLE = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
+_UNWRITABLE = re.compile(r"[&<>\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})")
 
 
 def _cell(text: Column | str, kind: Column) -> Column:
@@ -72,65 +70,80 @@ def typed_cell(field: StructField) -> Column:
     return text_cell(value.cast("string"))
 
 
-def _cell_xml(cell: Column, place: Column) -> Column:
-    """A ``<c>`` element, or null for a blank. Text is an inline string, so it never becomes a number or formula."""
-    letters = [
-        F.when(place >= start, F.char(ord("A") + F.floor((place - start) / run) % 26)).otherwise("")
-        for start, run in _LETTERS
-    ]
-    escaped = cell["text"]
-    for character, entity in _ENTITIES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    text, kind = cell["text"], cell["kind"]
-
-    def stored(attribute: str, value: Column) -> Column:
-        return F.concat(F.lit(f"{attribute}><v>"), value, F.lit("</v></c>"))
-
-    as_text = F.concat(F.lit(' t="inlineStr"><is><t xml:space="preserve">'), escaped, F.lit("</t></is></c>"))
-    content = (
-        F.when(kind == TEXT, F.when(text != "", as_text))
-        .when(kind == NUMBER, stored("", text))
-        .when(kind == BOOLEAN, stored(' t="b"', (text == "TRUE").cast("int")))
-        .when(text.contains("."), stored(f' s="{DATE_TIME_STYLE}"', text))
-        .otherwise(stored(f' s="{DATE_STYLE}"', text))
-    )
-    return F.concat(F.lit('<c r="'), *letters, F.lit(f'{_ROW_NO}"'), content)
+def _spelled(match: re.Match) -> str:
+    return _ENTITIES.get(match[0]) or f"_x{ord(match[0]):04X}_"
+
+
+def _cell_start(place: int) -> str:
+    """A ``<c>`` element up to the row number in its address."""
+    return '<c r="' + "".join(chr(ord("A") + (place - start) // run % 26) for start, run in _LETTERS if place >= start)
 
 
-def _spell_first(piece: Column, place: Column) -> Column:
-    """Every piece but the first starts with an unwritable character, which is replaced by its code."""
-    spelled = F.format_string("_x%04X_%s", F.ascii(piece), F.substr(piece, F.lit(2)))
-    return F.when(place == 0, piece).otherwise(spelled)
+def _cell_end(text: str | None, kind: str) -> str | None:
+    """The rest of that element, or None for a blank. Text is an inline string, so it is never a number or formula."""
+    if text is None:
+        return None
+    text = _UNWRITABLE.sub(_spelled, text)
+    if kind == TEXT:
+        return f'" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>' if text else None
+    if kind == NUMBER:
+        return f'"><v>{text}</v></c>'
+    if kind == BOOLEAN:
+        return f'" t="b"><v>{int(text == "TRUE")}</v></c>'
+    return f'" s="{DATE_TIME_STYLE if "." in text else DATE_STYLE}"><v>{text}</v></c>'
 
 
-def _row_xml(cells: Column) -> Column:
-    xml = F.concat(F.lit(f'<row r="{_ROW_NO}">'), F.array_join(F.transform(cells, _cell_xml), ""), F.lit("</row>"))
-    spelled = F.array_join(F.transform(F.split(xml, f"(?={_UNWRITABLE})"), _spell_first), "")
-    return F.when(F.array_join(cells["text"], "").rlike(_UNWRITABLE), spelled).otherwise(xml)
+def _rows_xml(numbers: pa.Array, texts: pa.ListArray, kinds: pa.ListArray) -> pa.Array:
+    """A ``<row>`` element for each row. Each distinct value is spelled once, and Arrow puts the cells together."""
+    widths = pc.list_value_length(texts).fill_null(0).to_numpy()
+    offsets, row = np.append(0, np.cumsum(widths)), np.repeat(np.arange(len(widths)), widths)
+    place = np.arange(len(row)) - offsets[row]
+    text, kind = texts.flatten().dictionary_encode(null_encoding="encode"), kinds.values.dictionary_encode()
+    all_texts, all_kinds = (coded.dictionary.to_numpy(zero_copy_only=False) for coded in (text, kind))
+    kind_no = kind.indices.to_numpy()[kinds.offsets.to_numpy()[row] + place]
+    value = pa.array(text.indices.to_numpy().astype(np.int64) * len(all_kinds) + kind_no).dictionary_encode()
+    of_text, of_kind = np.divmod(value.dictionary.to_numpy(), len(all_kinds))
+
+    ends = pa.array(list(map(_cell_end, all_texts[of_text], all_kinds[of_kind])), pa.string())
+    starts = pa.array(list(map(_cell_start, range(widths.max()))), pa.string())
+    labels = numbers.cast(pa.string())
+    cells = pc.binary_join_element_wise(starts.take(place), labels.take(row), ends.take(value.indices), "")
+    return pc.binary_join_element_wise('<row r="', labels, '">', _joined(cells.fill_null(""), offsets), "</row>", "")
+
+
+def _joined(texts: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), "")
 
 
 def write_workbooks(
-    rows: DataFrame, targets: DataFrame, sheet_names: Sequence[str], order: Sequence[str], stamp: str
+    rows: DataFrame,
+    targets: DataFrame,
+    sheet_names: Sequence[str],
+    order: Sequence[str],
+    stamp: str,
 ) -> None:
     """Write one new workbook per row of ``targets``, which gives each ``source_file`` its ``path``.
 
     ``rows`` holds the ``cells`` of every sheet row, headers included, with ``source_file``,
     ``sheet_no`` from 1 and the ``order`` columns.
 
-    A file is one archive, so one task must write it, but the format bounds its rows. They are rendered
-    before they meet, and the task streams them into the archive in constant memory. Finding a file
+    A file is one archive, so one task must write it, but the format bounds its rows. They are sorted as
+    bare values, and the task streams them into the archive in constant memory. Finding a file
     with the same ``stamp`` means that an earlier attempt finished it; finding any other is an error.
     """
-    row_no = F.row_number().over(Window.partitionBy("source_file", "sheet_no").orderBy(*order))
+    cells = F.col("cells.text").alias("texts"), F.array_join("cells.kind", ",", "").alias("kinds")
+    dealt = rows.select("source_file", "sheet_no", *order, *cells).repartition("source_file")
+    paths = targets.select("source_file", "path")
+    # Spark sorts by the first bytes of the first key where it can, and file names tend to start alike.
+    sheet = ("file_hash", "source_file", "sheet_no")
     too_long = F.raise_error(F.format_string(f"a result sheet of %s has more than {MAX_ROWS} rows", "source_file"))
-    label = F.when(F.col("row_no") > MAX_ROWS, too_long).otherwise(F.col("row_no").cast("string"))
+    row_no = F.when(F.col("row_no") > MAX_ROWS, too_long).otherwise(F.col("row_no"))
     lines = (
-        rows.select("source_file", "sheet_no", *order, _row_xml(F.col("cells")).alias("xml"))
-        .repartition("source_file")
-        .join(targets.select("source_file", "path"), "source_file")
-        .withColumn("row_no", row_no)
-        .sortWithinPartitions("source_file", "sheet_no", *order)
-        .select("path", "sheet_no", F.replace("xml", F.lit(_ROW_NO), label))
+        dealt.withColumn("file_hash", F.xxhash64("source_file"))
+        .withColumn("row_no", F.row_number().over(Window.partitionBy(*sheet).orderBy(*order)))
+        .join(paths.hint("shuffle_hash"), "source_file")
+        .sortWithinPartitions(*sheet, *order)
+        .select("path", "sheet_no", row_no.alias("row_no"), "texts", "kinds")
     )
     for_each_partition(lines, partial(_pack, sheet_names=sheet_names, stamp=stamp))
 
@@ -154,12 +167,20 @@ def write_sheets(
     write_workbooks(stack(parts), targets, list(sheets), ["is_body", *order], stamp=uuid4().hex)
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, int, bytes]]:
+    """The path, the sheet number and the XML of each sheet, or part of one, that a batch of sorted lines holds."""
+    xml = _rows_xml(batch["row_no"], batch["texts"], pc.split_pattern(batch["kinds"], ","))
+    cuts = np.union1d(np.flatnonzero(batch["row_no"].to_numpy() == 1), [0, len(batch)])
+    paths, sheet_nos = (batch[name].take(cuts[:-1]).to_pylist() for name in ("path", "sheet_no"))
+    return zip(paths, sheet_nos, _joined(xml, cuts).cast(pa.binary()).to_pylist())
+
+
 def _pack(batches: Iterator[pa.RecordBatch], sheet_names: Sequence[str], stamp: str) -> None:
-    """Turn sorted lines of path, sheet number and XML into files. One that lacks a sheet is never published."""
-    lines = (line for batch in batches for line in zip(*(column.to_pylist() for column in batch.columns)))
-    for path, of_file in groupby(lines, itemgetter(0)):
+    """Turn sorted and numbered lines into files. One that lacks a sheet is never published."""
+    pieces = (piece for batch in batches if len(batch) for piece in _pieces(batch))
+    for path, of_file in groupby(pieces, itemgetter(0)):
         sheets = (
-            (name, map("".join, batched(map(itemgetter(2), of_sheet), _ROWS_PER_PIECE)))
+            (name, map(itemgetter(2), of_sheet))
             for name, (_, of_sheet) in zip(sheet_names, groupby(of_file, itemgetter(1)), strict=True)
         )
         is_new = create_file(path, partial(write_workbook, sheets=sheets, stamp=stamp))
