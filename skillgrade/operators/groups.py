@@ -5,6 +5,7 @@ a third of a load. These operators cut each group into slices, aggregate the sli
 over the few slice rows only, and join the result back slice by slice.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from skillgrade.sources.workspace import materialize
 
 SALT = "_salt"
 SALTS = 4096
+ROWS_PER_TASK = 500_000
 
 
 def aggregate(rows: DataFrame, keys: Sequence[Column | str], measures: Mapping[str, Column]) -> DataFrame:
@@ -22,6 +24,17 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], measures: Mapping[s
     return rows.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int, per_task: int | None = None) -> DataFrame:
+    """Deal about ``n_rows`` rows out by ``keys``, to enough tasks that each gets ``per_task`` or fewer on average.
+
+    This is for keys with many small groups. Aggregating those before the shuffle saves little, and makes each scan
+    task hold nearly all that it reads. Aggregated after this step, a task holds only its own share of the groups,
+    whatever the session's number of partitions. All rows of one group pass through one task, so keep the keys fine.
+    """
+    n_tasks = math.ceil(n_rows / (per_task or ROWS_PER_TASK))
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Add a repeatable salt. A group gets one slice per distinct ``spread_by`` value, up to ``SALTS``."""
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))

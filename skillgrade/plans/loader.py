@@ -95,8 +95,11 @@ class Loader:
         )
         return loads
 
-    def publish(self, changes: Sequence[Change]) -> None:
-        """Score accepted loads of different periods together, and replace those periods in all facts."""
+    def publish(self, changes: Sequence[Change], scores: DataFrame | None = None) -> None:
+        """Score accepted loads of different periods together, and replace those periods in all facts.
+
+        A caller that has stored the ``scores`` of just these loads under this catalog can give them.
+        """
         if not changes:
             return
         periods = [change.fk_fecha for change in changes]
@@ -106,7 +109,7 @@ class Loader:
             together(
                 self.store.spark,
                 lambda: self.store.replace(CAPABILITY, ratings.capability_rows(), periods),
-                lambda: self._store_levels(ratings, [rated], periods),
+                lambda: self._store_levels(ratings.scores() if scores is None else scores, [rated], periods),
             )
         log.info("published loads %s", [change.id_carga for change in changes])
 
@@ -132,7 +135,7 @@ class Loader:
             for catalog, alike in self._by_collation(changes):
                 due = [change.fk_fecha for change in alike]
                 rated = self.store.tables[BEHAVIOUR].read(due).where(F.col("origin") == RATED)
-                self._store_levels(KeyedRatings.from_facts(self.store.read(CAPABILITY, due), rated, catalog))
+                self._store_levels(KeyedRatings.from_facts(self.store.read(CAPABILITY, due), rated, catalog).scores())
 
     def resume(self) -> list[Change]:
         """Finish every change that the journal shows as begun but not finished, and return them."""
@@ -160,11 +163,8 @@ class Loader:
         return [(self.catalog.under(collation), alike) for collation, alike in groups.items()]
 
     @scoped
-    def _store_levels(
-        self, ratings: KeyedRatings, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()
-    ) -> None:
+    def _store_levels(self, scores: DataFrame, rated: Sequence[DataFrame] = (), clearing: Sequence[int] = ()) -> None:
         """Score once, and write the overall fact and the computed behaviour rows, with any ``rated`` ones."""
-        scores = ratings.scores()
         # A scoring task holds some people of every period, and would otherwise write a file for each.
         scores = materialize(scores if len(clearing) == 1 else scores.hint("rebalance", "fk_fecha"), "scores")
         computed = domain_rows(scores).withColumn("origin", F.lit(COMPUTED))

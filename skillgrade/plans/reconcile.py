@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import in_bounded_tasks
 from skillgrade.operators.joins import stack
 from skillgrade.plans.loader import Loader
 from skillgrade.scoring.staging import Load
@@ -14,13 +15,16 @@ from skillgrade.sources.facts import BEHAVIOUR, CAPABILITY, LOAD, OVERALL, Chang
 from skillgrade.sources.workspace import materialize, save, scoped
 
 
-def differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+def differences(stored: DataFrame, expected: DataFrame, n_expected: int | None = None) -> DataFrame:
     """Each distinct row that the two do not have equally often, with its ``n_surplus`` and ``n_missing`` copies.
 
-    Rows compare in all columns of ``stored``, and nulls are equal. Copies of a row are counted before the shuffle.
+    Rows compare in all columns of ``stored``, and nulls are equal. The number of rows sets that of the tasks,
+    so ``expected`` is counted first unless ``n_expected`` estimates it.
     """
     signed = stored.withColumn("sign", F.lit(1)).union(expected.select(*stored.columns, F.lit(-1)))
-    balances = signed.groupBy(*stored.columns).agg(F.sum("sign").alias("balance")).where("balance != 0")
+    n_rows = stored.count() + (expected.count() if n_expected is None else n_expected)
+    dealt = in_bounded_tasks(signed, stored.columns, n_rows)
+    balances = dealt.groupBy(*stored.columns).agg(F.sum("sign").alias("balance")).where("balance != 0")
     unpartnered = "greatest(balance, 0) AS n_surplus", "greatest(-balance, 0) AS n_missing"
     return balances.selectExpr(*stored.columns, *unpartnered)
 
@@ -45,15 +49,22 @@ def reconcile_facts(loader: Loader, report_dir: str, repair: bool = True) -> Dat
         BEHAVIOUR: ratings.behaviour_rows().unionByName(domain_rows(scores)),
         OVERALL: result_rows(scores, "overall_level"),
     }
+    n_scores = scores.count()
+    sizes = {
+        CAPABILITY: sum(load.n_capability_rows for load in standing),
+        BEHAVIOUR: sum(load.n_behaviour_rows for load in standing) + n_scores,
+        OVERALL: n_scores,
+    }
 
     def reported(fact: str) -> DataFrame:
-        found = save(differences(store.read(fact), expected[fact]), f"{report_dir}/{fact}")
+        found = save(differences(store.read(fact), expected[fact], sizes[fact]), f"{report_dir}/{fact}")
         return found.withColumn("fact", F.lit(fact))
 
     before = materialize(store.census("rows_before"), "census")
     unpartnered = stack(together(store.spark, *(partial(reported, fact) for fact in expected)))
     periods = {period for (period,) in unpartnered.select("fk_fecha").distinct().collect()} if repair else set()
-    loader.publish([Change(LOAD, load.fk_fecha, load.id_carga) for load in standing if load.fk_fecha in periods])
+    due = [Change(LOAD, load.fk_fecha, load.id_carga) for load in standing if load.fk_fecha in periods]
+    loader.publish(due, scores.where(F.col("id_carga").isin([change.id_carga for change in due])))
     store.withdraw(periods.difference(load.fk_fecha for load in standing))
 
     def total(name: str) -> Column:
