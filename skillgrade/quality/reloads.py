@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skillgrade.operators.groups import in_bounded_tasks
 from skillgrade.operators.joins import broadcast_if, fits_broadcast
 from skillgrade.schemas import NAMED_ASSESSMENT
 from skillgrade.scoring.catalog import Catalog
@@ -46,7 +47,8 @@ def compare_ratings(staging: Staging) -> DataFrame:
     """One row per reload and rating whose levels, repeats and nulls included, differ from the load before."""
     reloaded, sides = _reloads(staging)
     rating = (*_PAIR, "kind", *NAMED_ASSESSMENT, "item")
-    by_level = _paired(reloaded.ratings(), sides).groupBy(*rating, "n_nivel").agg(
+    paired = _paired(reloaded.ratings(), sides)
+    by_level = in_bounded_tasks(paired, rating, paired.count()).groupBy(*rating, "n_nivel").agg(
         F.count_if(~F.col("is_new")).alias("n_old"), F.count_if("is_new").alias("n_new")
     )
     compared = by_level.groupBy(*rating).agg(

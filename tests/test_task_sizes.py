@@ -5,6 +5,7 @@ from unittest.mock import Mock, patch
 
 from skillgrade.plans import reconcile
 from skillgrade.plans.loader import Loader
+from skillgrade.quality.reloads import compare_ratings
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources.facts import OVERALL, FactStore
 from tests.builders import catalog_of, rating, staging_of
@@ -30,3 +31,12 @@ def test_reconciling_scores_once_and_compares_in_more_tasks_for_more_rows(spark,
     assert rows_of(loader.store.read_all()) == right and scored.call_count == 1
     (compared,) = (call.args[0] for call in saved.call_args_list if call.args[1].endswith("capacidad"))
     assert _shuffles(plan_of(compared)) == [n]
+
+
+def test_reloads_are_compared_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("skillgrade.operators.groups.ROWS_PER_TASK", 2)
+    n = spark.sparkContext.defaultParallelism + 1
+    ratings = [rating(f"p{no}", "c1", None if no else load, id_carga=load) for no in range(n) for load in (1, 2)]
+    changes = compare_ratings(staging_of(spark, ratings))
+    assert _shuffles(plan_of(changes)) == [n]
+    assert rows_of(changes.select("matricula", "old_level", "new_level")) == [("p0", 1, 2)]
