@@ -32,6 +32,7 @@ _LISTING_TYPES = {
     "modificado_en": pa.timestamp("us", "UTC"),
 }
 _FILES_PER_BATCH = 10_000
+_WRITE_BUFFER_BYTES = 64 * 1024
 
 # A file is written under such a name first. A task that is killed leaves its draft behind.
 _DRAFT = re.compile(r"\.[0-9a-f]{32}\.draft")
@@ -66,7 +67,7 @@ def create_file(qualified: str, write: Callable[[BinaryIO], object]) -> bool:
     draft = f"{folder}/.{uuid4().hex}.draft"
     system.create_dir(folder)
     try:
-        with system.open_output_stream(draft) as stream:
+        with system.open_output_stream(draft, buffer_size=_WRITE_BUFFER_BYTES) as stream:
             write(stream)
         return _publish(system, draft, path)
     finally:

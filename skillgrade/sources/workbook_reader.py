@@ -5,8 +5,9 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import batched, chain, islice
+from itertools import chain, zip_longest
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.files import open_file
-from skillgrade.sources.xlsx import DAMAGE, TEXT, Workbook
+from skillgrade.sources.xlsx import DAMAGE, TEXT, Boolean, Date, Number, Workbook
 
 send_with_tasks(__name__)
 
@@ -28,12 +29,8 @@ _SCAN = (
     "source_file string, status string, reason string, digest string, "
     f"sheet string, row_index bigint, cells array<string>, extras {EXTRAS}"
 )
-_SCAN_TYPES = {
-    **dict.fromkeys(("source_file", "status", "reason", "digest", "sheet"), pa.string()),
-    "row_index": pa.int64(),
-    "cells": pa.list_(pa.string()),
-    "extras": pa.list_(pa.struct(dict.fromkeys(("name", "text", "kind"), pa.string()))),
-}
+_LABELS = ("source_file", "status", "reason", "digest", "sheet")
+_KINDS = {type(None): TEXT, str: TEXT, **{typed: typed.kind for typed in (Number, Date, Boolean)}}
 _HEADER_INDEX = -1
 _ROWS_PER_BATCH = 10_000
 _BYTES_PER_TASK = 16 * 1024 * 1024
@@ -110,15 +107,18 @@ def scan_workbooks(files: DataFrame, specs: Sequence[SheetSpec], with_rows: bool
     """
     source = "content" if "content" in files.columns else "path"
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = _Records()
         for batch in batches:
             for name, given in zip(batch["source_file"].to_pylist(), batch[source]):
                 content = given.as_py() if source == "content" else _fetch(given.as_py())
-                yield from _file_records(name, content, specs, with_rows)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(records(batches), _ROWS_PER_BATCH):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=pa.schema(_SCAN_TYPES))
+                for run in _file_records(name, content, specs, with_rows):
+                    records.add(run)
+                    if len(records) >= _ROWS_PER_BATCH:
+                        yield records.as_batch()
+                        records = _Records()
+        if records:
+            yield records.as_batch()
 
     return WorkbookScan(files.select("source_file", source).mapInArrow(scan, _SCAN))
 
@@ -128,6 +128,50 @@ def _fetch(path: str) -> bytes:
         return stream.read()
 
 
+@dataclass(frozen=True)
+class _Run:
+    """Consecutive records with the same ``_LABELS``, as columns: the declared ones, and the others with ``titles``."""
+
+    labels: tuple[str | None, ...]
+    row_indexes: Sequence[int | None] = (None,)
+    declared: Sequence[tuple] = ()
+    others: Sequence[tuple] = ()
+    titles: Sequence[str] = ()
+
+
+class _Records:
+    """Gathers runs of records in flat lists, which Arrow takes in far faster than lists and structs row by row."""
+
+    def __init__(self):
+        self._labels, self._shapes, self._row_indexes = [], [], []
+        self._cells, self._extras, self._titles = [], [], []
+
+    def __len__(self) -> int:
+        return len(self._row_indexes)
+
+    def add(self, run: _Run) -> None:
+        self._labels.append(run.labels)
+        self._shapes.append((len(run.row_indexes), len(run.declared), len(run.others)))
+        self._row_indexes += run.row_indexes
+        self._cells += chain.from_iterable(zip(*run.declared))
+        self._extras += chain.from_iterable(zip(*run.others))
+        self._titles += list(run.titles) * len(run.row_indexes)
+
+    def as_batch(self) -> pa.RecordBatch:
+        lengths, n_declared, n_others = np.array(self._shapes).T
+        run, row_index = np.repeat(np.arange(len(lengths)), lengths), pa.array(self._row_indexes, pa.int64())
+
+        def per_row(values: pa.Array, widths: np.ndarray) -> pa.Array:
+            offsets = pa.array(np.append(0, np.cumsum(widths[run])), pa.int32())
+            return pa.ListArray.from_arrays(offsets, values, mask=row_index.is_null())
+
+        labels = {name: pa.array(column, pa.string()).take(run) for name, column in zip(_LABELS, zip(*self._labels))}
+        fields = {"name": self._titles, "text": self._extras, "kind": list(map(_KINDS.get, map(type, self._extras)))}
+        extras = pa.StructArray.from_arrays([pa.array(field, pa.string()) for field in fields.values()], list(fields))
+        cells = per_row(pa.array(self._cells, pa.string()), n_declared)
+        return pa.record_batch({**labels, "row_index": row_index, "cells": cells, "extras": per_row(extras, n_others)})
+
+
 class _HeldSheet:
     """A sheet's rows, kept back until the whole file has proved sound. All but the last batch are compressed."""
 
@@ -143,13 +187,17 @@ class _HeldSheet:
             if row:
                 self.width, self._last_filled = max(self.width, len(row)), number
 
-    def rows(self, keep_blank_tail: bool) -> Iterator[list]:
+    def batches(self, keep_blank_tail: bool) -> Iterator[list[list]]:
         """The header, then the rows below it."""
-        earlier = chain.from_iterable(cloudpickle.loads(zlib.decompress(batch)) for batch in self._earlier)
-        return islice(chain(earlier, self._latest), None if keep_blank_tail else self._last_filled + 1)
+        earlier = (cloudpickle.loads(zlib.decompress(batch)) for batch in self._earlier)
+        n_left = self._last_filled + 1
+        for batch in chain(earlier, [self._latest]):
+            if keep_blank_tail or n_left > 0:
+                yield batch if keep_blank_tail else batch[:n_left]
+            n_left -= len(batch)
 
 
-def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_rows: bool) -> Iterator[tuple]:
+def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_rows: bool) -> Iterator[_Run]:
     try:
         workbook = Workbook(content)
         present = (spec.name for spec in specs if spec.name in workbook.sheets)
@@ -158,7 +206,7 @@ def _file_records(name: str, content: bytes, specs: Sequence[SheetSpec], with_ro
         status, reason = _verdict(sheets, specs)
     except DAMAGE as error:
         status, reason = UNREADABLE, f"{type(error).__name__}: {error}"
-    yield name, status, reason, sha256(content).hexdigest(), None, None, None, None
+    yield _Run((name, status, reason, sha256(content).hexdigest(), None))
     if status == OK and with_rows:
         for spec in specs:
             yield from _sheet_records(name, sheets[spec.name], spec)
@@ -174,16 +222,19 @@ def _verdict(sheets: dict[str, _HeldSheet], specs: Sequence[SheetSpec]) -> tuple
     return OK, None
 
 
-def _sheet_records(name: str, sheet: _HeldSheet, spec: SheetSpec) -> Iterator[tuple]:
+def _sheet_records(name: str, sheet: _HeldSheet, spec: SheetSpec) -> Iterator[_Run]:
     width = sheet.width
     header = sheet.header + [None] * (width - len(sheet.header))
     # An absent optional column points at one more, always blank, cell.
     declared = [header.index(title) if title in header else width for title in spec.headers]
-    others = [(place, title) for place, title in enumerate(_distinct_titles(header)) if place not in declared]
-    for row_index, row in enumerate(sheet.rows(spec.keep_blank_tail), _HEADER_INDEX):
-        cells = row + [None] * (width + 1 - len(row))
-        extras = [(title, cells[place], getattr(cells[place], "kind", TEXT)) for place, title in others]
-        yield name, None, None, None, spec.name, row_index, [cells[place] for place in declared], extras
+    others = {place: title for place, title in enumerate(_distinct_titles(header)) if place not in declared}
+    first = _HEADER_INDEX
+    for rows in sheet.batches(spec.keep_blank_tail):
+        columns = list(zip_longest(*rows))
+        columns += [(None,) * len(rows)] * (width + 1 - len(columns))
+        picked = ([columns[place] for place in places] for places in (declared, others))
+        yield _Run((name, None, None, None, spec.name), range(first, first + len(rows)), *picked, list(others.values()))
+        first += len(rows)
 
 
 def _distinct_titles(header: list[str | None]) -> Iterator[str]:

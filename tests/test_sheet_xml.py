@@ -1,5 +1,8 @@
 """Sheets are read and written a distinct value at a time, with the same outcome as cell by cell."""
 
+import io
+import zipfile
+from collections import Counter
 from unittest.mock import Mock, patch
 from xml.etree.ElementTree import ParseError
 
@@ -60,3 +63,13 @@ def test_equal_cells_are_spelled_once(monkeypatch):
     found = Workbook(xlsx({"s": "".join(xml.to_pylist())})).rows("s")
     assert list(found) == [["007", None, "7", texts[3]] * 7] * 100
     assert spell.call_count == 4
+
+
+def test_each_part_of_a_workbook_is_unpacked_once():
+    content = xlsx({"s": _row(1), "other": _row(1)})
+    with patch.object(zipfile.ZipFile, "open", autospec=True, side_effect=zipfile.ZipFile.open) as unpack:
+        book = Workbook(content)
+        list(book.rows("s"))
+        book.check_unread_parts()
+    parts = zipfile.ZipFile(io.BytesIO(content)).namelist()
+    assert Counter(call.args[1] for call in unpack.call_args_list) == Counter(parts)
