@@ -134,7 +134,8 @@ class ResultExport:
             overall_results(self._tallies).withColumn("cells", F.array(*who, level)),
         )
         rows = stack([self._headers(), *(body.withColumn("sheet_no", F.lit(no)) for no, body in enumerate(bodies, 1))])
-        write_workbooks(rows.select("source_file", "sheet_no", *_ORDER, "cells"), targets, _SHEET_NAMES, _ORDER, stamp)
+        (n_rows,) = targets.agg(F.sum(sum(map(F.col, SHEET_LENGTHS)) + len(RESULT_SHEETS))).first()
+        write_workbooks(rows, targets, _SHEET_NAMES, _ORDER, stamp, n_rows or 0)
 
     def _headers(self) -> DataFrame:
         def marked(names: Column, others: Column, suffix: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField
 
+from skillgrade.operators.groups import in_bounded_tasks
 from skillgrade.operators.joins import stack
 from skillgrade.session import send_with_tasks
 from skillgrade.sources.files import create_file, for_each_partition, open_file
@@ -33,6 +34,8 @@ from skillgrade.sources.xlsx import (
 
 send_with_tasks(__name__)
 
+_ROWS_PER_TASK = 200_000
+
 # For each of a column's up to three letters: the first column that has it, and how many columns share one.
 _LETTERS = ((702, 676), (26, 26), (0, 1))
 
@@ -121,19 +124,24 @@ def write_workbooks(
     sheet_names: Sequence[str],
     order: Sequence[str],
     stamp: str,
+    n_rows: int | None = None,
 ) -> None:
     """Write one new workbook per row of ``targets``, which gives each ``source_file`` its ``path``.
 
     ``rows`` holds the ``cells`` of every sheet row, headers included, with ``source_file``,
-    ``sheet_no`` from 1 and the ``order`` columns.
+    ``sheet_no`` from 1 and the ``order`` columns. Their number sets that of the tasks, and is
+    counted unless ``n_rows`` estimates it.
 
     A file is one archive, so one task must write it, but the format bounds its rows. They are sorted as
     bare values, and the task streams them into the archive in constant memory. Finding a file
     with the same ``stamp`` means that an earlier attempt finished it; finding any other is an error.
     """
     cells = F.col("cells.text").alias("texts"), F.array_join("cells.kind", ",", "").alias("kinds")
-    dealt = rows.select("source_file", "sheet_no", *order, *cells).repartition("source_file")
-    paths = targets.select("source_file", "path")
+    n_rows = rows.count() if n_rows is None else n_rows
+    dealt, paths = (
+        in_bounded_tasks(side, ["source_file"], n_rows, _ROWS_PER_TASK)
+        for side in (rows.select("source_file", "sheet_no", *order, *cells), targets.select("source_file", "path"))
+    )
     # Spark sorts by the first bytes of the first key where it can, and file names tend to start alike.
     sheet = ("file_hash", "source_file", "sheet_no")
     too_long = F.raise_error(F.format_string(f"a result sheet of %s has more than {MAX_ROWS} rows", "source_file"))

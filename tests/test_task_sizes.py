@@ -3,13 +3,16 @@
 import re
 from unittest.mock import Mock, patch
 
+from pyspark.sql import functions as F
+
 from skillgrade.plans import reconcile
 from skillgrade.plans.loader import Loader
 from skillgrade.quality.reloads import compare_ratings
 from skillgrade.scoring.warehouse import KeyedRatings
+from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
-from tests.builders import catalog_of, rating, staging_of
-from tests.support import plan_of, rows_of
+from tests.builders import catalog_of, cells_of, rating, staging_of
+from tests.support import plan_of, rows_of, settings
 
 
 def _shuffles(plan: str) -> list[int]:
@@ -40,3 +43,16 @@ def test_reloads_are_compared_in_more_tasks_for_more_rows(spark, monkeypatch):
     changes = compare_ratings(staging_of(spark, ratings))
     assert _shuffles(plan_of(changes)) == [n]
     assert rows_of(changes.select("matricula", "old_level", "new_level")) == [("p0", 1, 2)]
+
+
+def test_more_sheet_rows_are_written_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_writer, "_ROWS_PER_TASK", 4)
+    monkeypatch.setattr(workbook_writer, "for_each_partition", sink := Mock(wraps=workbook_writer.for_each_partition))
+    n = spark.sparkContext.defaultParallelism + 1
+    cells = F.array(workbook_writer.number_cell("id"))
+    rows = spark.range(3 * n).withColumns({"source_file": F.expr(f"string(id % {n})"), "cells": cells})
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.shuffle.partitions": "999"}):
+        workbook_writer.write_sheets({"s": (["N"], rows)}, rows, ["id"], str(tmp_path))
+        assert _shuffles(plan_of(sink.call_args.args[0]))[0] == n
+    for no in range(n):
+        assert [row["N"] for row in cells_of((tmp_path / str(no)).read_bytes())["s"]] == ["N", no, no + n, no + 2 * n]
