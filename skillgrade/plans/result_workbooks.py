@@ -163,7 +163,7 @@ def _texts(values: Sequence[str]) -> Column:
 
 
 def _extra_cells(name: str) -> Column:
-    return F.expr(f"coalesce(transform({name}, cell -> named_struct('text', cell.text, 'kind', cell.kind)), array())")
+    return F.expr(f"coalesce(arrays_zip({name}.text, {name}.kind), array())")
 
 
 def pack_extras(rows: DataFrame, sheet: SheetSpec) -> tuple[DataFrame, list[str]]:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from skillgrade.plans import reconcile
 from skillgrade.plans.loader import Loader
+from skillgrade.plans.result_workbooks import export_sheets, read_results
 from skillgrade.quality.reloads import compare_ratings
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
-from tests.builders import catalog_of, cells_of, rating, staging_of
+from tests.builders import catalog_of, cells_of, rating, sheets_of, staging_of
 from tests.support import plan_of, rows_of, settings
 
 
@@ -56,3 +57,14 @@ def test_more_sheet_rows_are_written_by_more_tasks(spark, tmp_path, monkeypatch)
         assert _shuffles(plan_of(sink.call_args.args[0]))[0] == n
     for no in range(n):
         assert [row["N"] for row in cells_of((tmp_path / str(no)).read_bytes())["s"]] == ["N", no, no + n, no + 2 * n]
+
+
+def test_an_export_sorts_its_rows_once_and_as_bare_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbook_writer, "for_each_partition", sink := Mock(wraps=workbook_writer.for_each_partition))
+    ratings = [rating("p", "c1", 3, observacion="007"), rating("p", "unlisted", 2)]
+    manifest = export_sheets(sheets_of(spark, ratings), str(tmp_path))
+    plan = plan_of(sink.call_args.args[0])
+    assert "inlineStr" not in plan and "transform(extras" not in plan
+    assert len(re.findall(r"Sort \[.*sheet_no", plan)) == 1
+    written = read_results(manifest).where("sheet_no = 1").select("item", "note")
+    assert rows_of(written) == [("c1", "007"), ("unlisted", None)]
