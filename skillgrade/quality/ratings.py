@@ -72,8 +72,9 @@ def suggest_names(staging: Staging, catalog: Catalog, max_edits: int = 3) -> Dat
     than there are edits, and one piece must survive intact, shifted by no more than the edits before
     it. Only names that share such a piece are compared (Li et al. 2011, "Pass-Join").
     """
-    used = staging.ratings().selectExpr("stack(2, 'chapter', chapter, kind, item) AS (dimension, raw_name)")
-    counted = used.where("raw_name IS NOT NULL").groupBy("dimension", "raw_name").agg(F.count("*").alias("n_rows"))
+    pairs = staging.ratings().groupBy("kind", "chapter", "item").count()
+    used = pairs.selectExpr("stack(2, 'chapter', chapter, kind, item) AS (dimension, raw_name)", "count")
+    counted = used.where("raw_name IS NOT NULL").groupBy("dimension", "raw_name").agg(F.sum("count").alias("n_rows"))
     known = _known_names(catalog)
     folded = counted.withColumn("name", catalog.key("raw_name"))
     unknown = folded.join(catalog.lookup(known), ["dimension", "name"], "left_anti")

@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, spark-submit decides where it runs."""
@@ -32,6 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def write_partitions_side_by_side(spark: SparkSession) -> None:
+    """Let a task keep a file open for each of a few partitions, unless the session has its own setting for that.
+
+    Otherwise it sorts all its rows by partition before it writes one, and now it does so only past that many.
+    The setting stays, since another thread's write may have been planned with it.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, "32")
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions concurrently and return their results in order.
 

@@ -17,6 +17,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from skillgrade.session import write_partitions_side_by_side
 from skillgrade.sources.state import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -121,6 +122,8 @@ def _root_and_name(spark: SparkSession, path: str) -> tuple[Folder, str]:
 
 def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return it as read from there."""
+    if partition_by:
+        write_partitions_side_by_side(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

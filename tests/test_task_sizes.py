@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from skillgrade.plans import reconcile
 from skillgrade.plans.loader import Loader
 from skillgrade.plans.result_workbooks import export_sheets, read_results
+from skillgrade.quality.ratings import suggest_names
 from skillgrade.quality.reloads import compare_ratings
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
+from skillgrade.sources.workspace import save
 from tests.builders import catalog_of, cells_of, rating, sheets_of, staging_of
 from tests.support import plan_of, rows_of, settings
 
@@ -68,3 +70,28 @@ def test_an_export_sorts_its_rows_once_and_as_bare_values(spark, tmp_path, monke
     assert len(re.findall(r"Sort \[.*sheet_no", plan)) == 1
     written = read_results(manifest).where("sheet_no = 1").select("item", "note")
     assert rows_of(written) == [("c1", "007"), ("unlisted", None)]
+
+
+def _sorts_before_writing(spark, write) -> bool:
+    """Whether Spark plans a sort for a partitioned insert, once ``write`` has run under the default settings."""
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    write(spark.range(100).selectExpr("id", "id % 40 AS part").coalesce(1))
+    spark.sql("CREATE TABLE by_part (id bigint, part bigint) USING parquet PARTITIONED BY (part)")
+    try:
+        return "Sort [" in spark.sql("EXPLAIN INSERT INTO by_part SELECT id, id % 3 FROM range(9)").first()[0]
+    finally:
+        spark.sql("DROP TABLE by_part")
+
+
+def test_a_copy_by_load_is_saved_without_a_sort(spark, tmp_path):
+    def write(rows):
+        assert rows_of(save(rows, str(tmp_path / "copy"), ["part"])) == rows_of(rows)
+
+    assert not _sorts_before_writing(spark, write)
+
+
+def test_names_are_counted_before_each_rating_becomes_two_rows(spark):
+    ratings = [rating("p", "c9", 3, chapter=chapter) for chapter in ("Dta", "Dta", None)]
+    names = suggest_names(staging_of(spark, ratings, [rating("p", None, 3, chapter="Dta")]), catalog_of(spark))
+    assert re.search(r"Generate stack.*\n.*HashAggregate", plan_of(names))
+    assert rows_of(names.select("raw_name", "n_rows", "suggested_name")) == [("Dta", 3, "Data"), ("c9", 3, "c1")]
