@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skillgrade.functions.ladders import REQUIREMENTS, capability_counts, domain_ladder, highest_rung
 from skillgrade.functions.levels import COMPETENT, LEVELS, on_scale
 from skillgrade.functions.text import fold
-from skillgrade.operators.groups import aggregate, top_per_group, with_sorted_positions
+from skillgrade.operators.groups import aggregate, in_bounded_tasks, top_per_group, with_sorted_positions
 from skillgrade.reports.skills import CORE_SKILL, LEAD, best_core_levels
 from skillgrade.schemas import KEYED_ASSESSMENT
 from skillgrade.scoring.catalog import ROLE, Catalog
@@ -24,7 +24,9 @@ def compare_rater_kinds(staging: Staging) -> DataFrame:
     given_by = {name: F.col("rater") == role for name, role in RATER_COLUMNS.items()}
     given_by["other_level"] = ~F.col("rater").isin(*RATER_COLUMNS.values())
     means = {name: F.avg(F.when(applies, F.col("n_nivel"))) for name, applies in given_by.items()}
-    matrix = aggregate(folded, ["fecha", "matricula", "kind", "item"], {"n_ratings": F.count("*"), **means})
+    keys = ["fecha", "matricula", "kind", "item"]
+    dealt = in_bounded_tasks(folded, keys, staging.ratings().count())
+    matrix = aggregate(dealt, keys, {"n_ratings": F.count("*"), **means})
     return matrix.withColumn("self_gap", F.col("self_level") - F.col("lead_level"))
 
 

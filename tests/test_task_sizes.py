@@ -10,6 +10,7 @@ from skillgrade.plans.loader import Loader
 from skillgrade.plans.result_workbooks import export_sheets, read_results
 from skillgrade.quality.ratings import suggest_names
 from skillgrade.quality.reloads import compare_ratings
+from skillgrade.reports.development import compare_rater_kinds
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
@@ -95,3 +96,12 @@ def test_names_are_counted_before_each_rating_becomes_two_rows(spark):
     names = suggest_names(staging_of(spark, ratings, [rating("p", None, 3, chapter="Dta")]), catalog_of(spark))
     assert re.search(r"Generate stack.*\n.*HashAggregate", plan_of(names))
     assert rows_of(names.select("raw_name", "n_rows", "suggested_name")) == [("Dta", 3, "Data"), ("c9", 3, "c1")]
+
+
+def test_feedback_is_averaged_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("skillgrade.operators.groups.ROWS_PER_TASK", 2)
+    n = spark.sparkContext.defaultParallelism + 1
+    ratings = [rating(f"p{no}", item, level) for no in range(n) for item, level in (("c1", 2), ("C1 ", 3))]
+    matrix = compare_rater_kinds(staging_of(spark, ratings))
+    assert _shuffles(plan_of(matrix)) == [n] and "Aggregate" not in plan_of(matrix).rpartition("Exchange")[2]
+    assert rows_of(matrix.select("item", "n_ratings", "lead_level")) == [("c1", 2, 2.5)] * n
