@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillgrade.functions.levels import COMPETENT, on_scale
 from skillgrade.functions.text import fold
-from skillgrade.operators.groups import top_per_group
+from skillgrade.operators.groups import in_bounded_tasks, top_per_group
 from skillgrade.scoring.catalog import Catalog
 from skillgrade.scoring.staging import Standing, open_standing
 from skillgrade.scoring.warehouse import KeyedRatings
@@ -62,7 +62,8 @@ def rank_experts(ratings: DataFrame, top: int = 10) -> DataFrame:
     by_others = ratings.where(
         on_scale() & (F.col("matricula") != F.col("matricula_calificador")) & F.isnotnull("capacidad")
     )
-    means = by_others.groupBy("fecha", fold("capacidad").alias("capacidad"), "matricula").agg(
+    folded, keys = by_others.withColumn("capacidad", fold("capacidad")), ["fecha", "capacidad", "matricula"]
+    means = in_bounded_tasks(folded, keys, ratings.count()).groupBy(*keys).agg(
         F.avg("n_nivel").alias("mean_level"), F.count("*").alias("n_ratings")
     )
     order = [F.desc("mean_level"), F.desc("n_ratings"), "matricula"]

@@ -11,6 +11,7 @@ from skillgrade.plans.result_workbooks import export_sheets, read_results
 from skillgrade.quality.ratings import suggest_names
 from skillgrade.quality.reloads import compare_ratings
 from skillgrade.reports.development import compare_rater_kinds
+from skillgrade.reports.skills import rank_experts
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
@@ -105,3 +106,12 @@ def test_feedback_is_averaged_in_more_tasks_for_more_rows(spark, monkeypatch):
     matrix = compare_rater_kinds(staging_of(spark, ratings))
     assert _shuffles(plan_of(matrix)) == [n] and "Aggregate" not in plan_of(matrix).rpartition("Exchange")[2]
     assert rows_of(matrix.select("item", "n_ratings", "lead_level")) == [("c1", 2, 2.5)] * n
+
+
+def test_experts_are_averaged_in_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("skillgrade.operators.groups.ROWS_PER_TASK", 2)
+    n = spark.sparkContext.defaultParallelism + 1
+    ratings = [rating(f"p{no}", item, level) for no in range(n) for item, level in (("c1", 2), ("C1 ", 3))]
+    experts = rank_experts(staging_of(spark, ratings).capabilities, top=1)
+    assert _shuffles(plan_of(experts))[-1] == n and "Aggregate" not in plan_of(experts).rpartition("Exchange")[2]
+    assert rows_of(experts.drop("fecha")) == [("c1", 1, "p0", 2.5, 2)]
