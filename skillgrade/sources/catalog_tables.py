@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillgrade.schemas import Schema
+from skillgrade.session import write_partitions_side_by_side
 from skillgrade.sources.metastore import details_of, literal, partition_clause, partition_name, partitions_of
 from skillgrade.sources.state import Folder
 from skillgrade.sources.tables import conform, read_named
@@ -53,6 +54,7 @@ class CatalogTable:
         values = (F.col(field.name) if field.name.lower() in self.schema else F.lit(None) for field in own)
         columns = (value.cast(field.dataType).alias(field.name) for value, field in zip(values, own))
         write = self._new_write()
+        write_partitions_side_by_side(given.sparkSession)
         given.select(*columns).write.format(self._format).partitionBy(self._column).save(write.uri)
         self._point_at(write, write.glob(f"{self._column}=*"), clearing)
 

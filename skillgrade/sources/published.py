@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from skillgrade.schemas import Schema, ddl
+from skillgrade.session import write_partitions_side_by_side
 from skillgrade.sources.metastore import forget_other_partitions, partition_name, partition_value, show_partitions
 from skillgrade.sources.state import Folder, Register
 from skillgrade.sources.tables import conform, literal_table
@@ -52,6 +53,8 @@ class PublishedTable:
         write = f"write={uuid4().hex}"
         target = f"{self.uri}/{write}"
         self._own_writes.append(write)
+        if self.partition_by:
+            write_partitions_side_by_side(rows.sparkSession)
         conform(rows, self.schema, self.uri).write.partitionBy(*self.partition_by).parquet(target)
         pattern = "/".join(f"{column}=*" for column in self.partition_by)
         written = Folder(self.spark, target).glob(pattern) if pattern else [""]

@@ -15,6 +15,7 @@ from skillgrade.reports.skills import rank_experts
 from skillgrade.scoring.warehouse import KeyedRatings
 from skillgrade.sources import workbook_writer
 from skillgrade.sources.facts import OVERALL, FactStore
+from skillgrade.sources.published import PublishedTable
 from skillgrade.sources.workspace import save
 from tests.builders import catalog_of, cells_of, rating, sheets_of, staging_of
 from tests.support import plan_of, rows_of, settings
@@ -115,3 +116,9 @@ def test_experts_are_averaged_in_more_tasks_for_more_rows(spark, monkeypatch):
     experts = rank_experts(staging_of(spark, ratings).capabilities, top=1)
     assert _shuffles(plan_of(experts))[-1] == n and "Aggregate" not in plan_of(experts).rpartition("Exchange")[2]
     assert rows_of(experts.drop("fecha")) == [("c1", 1, "p0", 2.5, 2)]
+
+
+def test_periods_are_published_without_a_sort(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), {"id": "bigint", "part": "bigint"}, ["part"])
+    assert not _sorts_before_writing(spark, table.replace)
+    assert rows_of(table.read()) == [(no, no % 40) for no in range(100)]
